@@ -1,0 +1,101 @@
+"""Clustering methods side by side: all group the same micro-clusters and are scored on all rows."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from themeloom.functions.arrays import to_matrix, to_numpy
+from themeloom.operators.hierarchy import LINKAGES, MicroClusters, condense, nearest_centre
+
+NOISE = -1
+
+_KMEANS_ITERATIONS = 50
+_DENSE_SHARE = 0.02
+_CORE_SHARE = 0.75
+
+
+def _dbscan(micro: MicroClusters) -> np.ndarray:
+    """DBSCAN (Ester et al. 1996) with each micro-cluster weighing as much as its documents.
+
+    A core has ``_DENSE_SHARE`` of all documents within the radius, which is set so that
+    ``_CORE_SHARE`` of the micro-clusters are cores.
+    """
+    distances = micro.centres.distances_from(micro.centres.points)
+    order = distances.argsort(axis=1)
+    dense = micro.sizes[order].cumsum(axis=1) >= max(2, _DENSE_SHARE * micro.sizes.sum())
+    everyone = np.arange(len(order))
+    reach = distances[everyone, order[everyone, dense.argmax(axis=1)]]
+    radius = np.quantile(reach, _CORE_SHARE)
+    near_core = (distances <= radius) & (reach <= radius)
+    groups, before = everyone, None
+    while not np.array_equal(groups, before):
+        groups, before = np.where(near_core, groups, len(order)).min(axis=1), groups
+    return np.where(groups < len(order), np.unique(groups, return_inverse=True)[1], NOISE)
+
+
+def groupings(micro: MicroClusters, count: int) -> dict[str, np.ndarray]:
+    """The cluster of each micro-cluster under each method; DBSCAN finds its own number of them."""
+    points = micro.centres.points
+    means, _ = condense(points, micro.sizes, count, _KMEANS_ITERATIONS)
+    # BIRCH's last phase treats every summary as one point, however many documents it holds.
+    unweighted = micro._replace(sizes=np.ones(len(points)))
+    return {
+        **{linkage: micro.cut([count], linkage)[count] for linkage in LINKAGES},
+        "kmeans": micro.numbered(nearest_centre(points, means)),
+        "birch": unweighted.cut([count])[count],
+        "dbscan": _dbscan(micro),
+    }
+
+
+def compare_methods(micro: MicroClusters, count: int) -> DataFrame:
+    """One row per method with the size, balance, compactness and separation of its clusters.
+
+    ``silhouette`` is the simplified one, which compares a document's distances to its own and to
+    the next centroid. Noise counts as 0, and higher is better.
+    """
+    labels, size = micro.centres.labels, micro.centres.points.shape[1]
+    methods = {
+        name: (clusters, micro.means(clusters))
+        for name, clusters in (groupings(micro, count) if len(labels) else {}).items()
+    }
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = to_matrix(batch["embedding"], size)
+            position = np.searchsorted(labels, to_numpy(batch["micro"]))
+            for name, (clusters, means) in methods.items():
+                distances, cluster = means.distances_from(points), clusters[position]
+                own = cluster[:, None] == means.labels
+                yield pa.record_batch(
+                    {
+                        "method": pa.repeat(name, len(points)),
+                        "cluster": pa.array(cluster, pa.int32(), mask=cluster == NOISE),
+                        "own": np.where(own, distances, 0).sum(axis=1),
+                        "next": np.where(own, np.inf, distances).min(axis=1),
+                    }
+                )
+
+    measured = micro.rows.select("embedding", "micro").mapInArrow(
+        measure, "method string, cluster int, own double, next double"
+    )
+    contrast = "if(cluster IS NULL OR next = double('inf'), 0, try_divide(next - own, greatest(next, own)))"
+    return (
+        measured.groupBy("method", "cluster")
+        .agg(
+            F.expr("count(*) AS documents"),
+            F.expr("sum(own * own) AS squared_error"),
+            F.expr(f"sum({contrast}) AS contrast"),
+        )
+        .groupBy("method")
+        .agg(
+            F.expr("cast(count(cluster) AS int) AS clusters"),
+            F.expr("sum(documents) AS documents"),
+            F.expr("sum(if(cluster IS NULL, documents, 0)) AS noise_documents"),
+            F.expr("max(if(cluster IS NULL, 0, documents)) / sum(documents) AS largest_share"),
+            F.expr("sum(squared_error) AS squared_error"),
+            F.expr("coalesce(sum(contrast), 0) / sum(documents) AS silhouette"),
+        )
+    )
