@@ -18,17 +18,11 @@ from themeloom.sources import exports
 from themeloom.sources.changelog import BatchTable
 from themeloom.sources.processed import FORMATS, check_formats, load_processed, save_processed
 from themeloom.sources.store import Store
-from themeloom.sources.tables import load_all_answers, load_table
+from themeloom.sources.tables import load_all_answers, load_submissions, load_table
 
 _RAW_FIELDS = tuple(exports.REQUIRED_COLUMNS.values())
 
 
-def load_submissions(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
-    """The raw responses of one split, or of both, as submissions."""
-    submissions = cleaning.to_submissions(load_table(spark, data_dir, "responses"))
-    return submissions if split is None else submissions.where(F.col("data_split") == split)
-
-
 def process_submissions(
     store: Store, submissions: DataFrame, formats: Sequence[str] = ("parquet",)
 ) -> DataFrame:

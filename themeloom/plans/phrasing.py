@@ -15,7 +15,7 @@ from themeloom.operators.names import fuse_names, with_name_spans
 from themeloom.operators.phrase_joining import join_phrases, phrase_documents, phrase_table
 from themeloom.operators.phrase_mining import MIN_COUNT, THRESHOLD, Counts, accept_phrases
 from themeloom.operators.spelling import apply_in_order
-from themeloom.plans.cleaning import load_submissions, process_submissions
+from themeloom.plans.cleaning import process_submissions
 from themeloom.runtime import materialize, run_together
 from themeloom.sources.lines import save_lines
 from themeloom.sources.models import load_phrases, model_store, phrases_dataset
@@ -27,6 +27,7 @@ from themeloom.sources.tables import (
     MAIN_ANSWER,
     TRAINING,
     load_all_answers,
+    load_submissions,
     load_table,
     table_path,
 )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from themeloom.operators.cleaning import to_submissions
 from themeloom.runtime import require
 from themeloom.sources import files
 
@@ -88,6 +89,12 @@ def load_all_answers(spark: SparkSession, data_dir: str, spread: bool = False) -
     return spread_small_input(frame, path) if spread else frame
 
 
+def load_submissions(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
+    """Read the raw responses of one split, or of both, in the form that cleaning works on."""
+    submissions = to_submissions(load_table(spark, data_dir, "responses"))
+    return submissions if split is None else submissions.where(F.col("data_split") == split)
+
+
 def load_documents(
     spark: SparkSession, data_dir: str, split: str | None = None, name: str = "phrased_docs"
 ) -> DataFrame:
