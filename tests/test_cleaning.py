@@ -11,7 +11,8 @@ from tests.odd_rows import NEW_YEAR
 from tests.support import as_tuples, assert_same, interrupt, report, versions
 from themeloom.operators.columns import ColumnSpec, apply_specification, columns_of_kind
 from themeloom.plans import cleaning, cleaning_sql
-from themeloom.runtime import small_frame
+from themeloom.runtime import session_settings, small_frame
+from themeloom.sources import exports
 from themeloom.sources.processed import load_processed
 from themeloom.sources.store import Store
 
@@ -157,3 +158,14 @@ def test_merging_resumes_and_is_idempotent(spark, folder, output):
     assert versions(output) == finished
     table = cleaning.MergedResponses(Store(spark, output)).table.read()
     assert_same(table, [(4, "training", 1, 2021, "some essay")])
+
+
+def test_large_exports_are_cut_by_many_tasks_without_changing_a_record(spark, data, tmp_path, monkeypatch):
+    (tmp_path / "training").mkdir()
+    expected = []
+    for export in data.rows("export_files"):
+        (tmp_path / "training" / f"{export['file_id']}.csv").write_bytes((export["csv_text"] or "").encode())
+        expected += [fields for verdict, *fields, _ in plain_text.export_records(export)[1] if verdict != "ragged"]
+    monkeypatch.setattr(exports, "LARGE_FILE_BYTES", 60)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 9_000, "spark.sql.files.openCostInBytes": 0}):
+        assert_same(cleaning.read_export_files(spark, str(tmp_path)).drop("file_id"), expected)

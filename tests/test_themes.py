@@ -15,6 +15,7 @@ from themeloom.plans import themes, themes_sql
         (themes.theme_centroids, themes_sql.CENTROIDS),
         (themes.centroid_distances, themes_sql.DISTANCES_TO_CENTROID),
         (themes.theme_compactness, themes_sql.COMPACTNESS),
+        (themes.centroid_distance_histogram, themes_sql.DISTANCE_HISTOGRAM),
         (themes.assign_nearest_theme, themes_sql.NEAREST_THEMES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),

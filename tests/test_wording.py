@@ -1,7 +1,7 @@
 """Spelling rules, names and lemmas."""
 
-from collections import Counter
-from itertools import pairwise
+from collections import Counter, defaultdict
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
@@ -13,6 +13,9 @@ from tests.plain_text import PlainLanguage, leftmost_longest, raw_essays, whole_
 from tests.support import as_tuples, assert_same, lines, report
 from themeloom.operators.spelling import SpellingRules
 from themeloom.plans import wording, wording_sql
+from themeloom.runtime import small_frame
+from themeloom.sources.models import model_store
+from themeloom.sources.store import Store
 
 _LETTERS = "aAb é.-_"
 
@@ -70,6 +73,7 @@ def test_any_rules_act_like_one_regular_expression_after_another(pairs, text):
     [
         ({}, "X bus X"),
         ({"ignore_case": False}, "X bus us"),
+        ({"exact_case": [0]}, "X bus us"),
         ({"whole_words": False}, "X bX X"),
     ],
 )
@@ -124,3 +128,25 @@ def test_recogniser_beats_a_list_of_seen_names_on_unseen_essays(spark, data, out
     checked = [row for row in found if row.response_id in rewritten]
     assert all(row.name == rewritten[row.response_id][row.start_char : row.end_char] for row in checked)
     assert {"person", "place", "org"} <= {row.kind for row in checked}
+
+
+def test_sentence_ends_are_found_in_unseen_essays_without_punctuation(spark, data, folder, output):
+    plain, unseen, found = PlainLanguage(data), raw_essays(data, data_split="inference"), defaultdict(list)
+    for key, _, lemmas in sorted(as_tuples(wording.parse_sentences_statistical(spark, data.path, output))):
+        found[key].append(lemmas)
+
+    def ends(sentences_of):
+        return {(key, end) for key in unseen for end in accumulate(map(len, sentences_of(key)[:-1]))}
+
+    guessed, true = ends(found.__getitem__), ends(lambda key: plain.lemmatize(unseen[key]))
+    assert 2 * len(guessed & true) / (len(guessed) + len(true)) > 0.85
+
+    texts = ["", "?", "Walkers met Walkers The walkers left"]
+    folder.write("word_lists", [dict(list_name="lemma", entry="walkers", lemma="walker")])
+    folder.write("responses", [dict(response_id=n, resp_motive=text) for n, text in enumerate(texts)])
+    unseen_odds = {"opening_small": -9.0, "opening_capital": -1.0, "closing": 0.0}
+    schema = "word string, opening_small double, opening_capital double, closing double"
+    odds = small_frame(spark, [("the", -9.0, 9.0, 0.0)], schema)
+    model_store(Store(spark, output)).save("segmenter", odds, unseen=unseen_odds)
+    parsed = wording.parse_sentences_statistical(spark, folder.path, models=output)
+    assert_same(parsed, [(2, 0, ["walker", "met", "walkers"]), (2, 1, ["the", "walker", "left"])])

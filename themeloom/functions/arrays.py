@@ -68,6 +68,11 @@ def split_tokens(texts: pa.Array) -> Tokens:
     return tokens.keep(pc.not_equal(tokens.values, ""))
 
 
+def lower_case(forms: pa.Array) -> pa.Array:
+    """Distinct word forms in lower case, by the full Unicode rules that Spark uses and Arrow lacks."""
+    return pa.array([form.lower() for form in forms.to_pylist()], pa.string())
+
+
 def positions_in(values: pa.Array, keys: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The position of each value among ``keys``, or -1 where it is not among them."""
     return to_numpy(pc.index_in(values, contiguous(keys).cast(values.type)).fill_null(-1))

@@ -4,7 +4,7 @@ Spark's regular expressions give no offsets and cost one scan per phrase. An Aho
 automaton finds all phrases in a single scan, however many there are.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Iterable, Sequence
 from typing import NamedTuple
 
 import ahocorasick
@@ -23,8 +23,8 @@ def fold_case(text: str) -> str:
     folded = text.casefold()
     if len(folded) == len(text):
         return folded
-    forms = ((letter.casefold(), letter.lower(), letter) for letter in text)
-    return "".join(next(form for form in choices if len(form) == 1) for choices in forms)
+    choices = ((letter.casefold(), letter.lower(), letter) for letter in set(text))
+    return text.translate({ord(forms[-1]): min(forms, key=len) for forms in choices})
 
 
 def _in_word(character: str) -> bool:
@@ -32,33 +32,55 @@ def _in_word(character: str) -> bool:
 
 
 class PhraseFinder:
-    """Finds phrases wherever no letter, number or underscore stands directly beside them."""
+    """Finds phrases wherever no letter, number or underscore stands directly beside them.
 
-    def __init__(self, phrases: Iterable[str], ignore_case: bool = False, whole_words: bool = True):
-        self._ignore_case, self._whole_words = ignore_case, whole_words
+    The phrases whose numbers are in ``any_case`` match in any case, the others only in their own.
+    """
+
+    def __init__(self, phrases: Sequence[str], any_case: Container[int] = (), whole_words: bool = True):
+        self._phrases, self._any_case, self._whole_words = phrases, any_case, whole_words
+        self.fold = fold_case if any_case else str
+        self.longest = max(map(len, phrases), default=0)
         self._automaton = ahocorasick.Automaton()
-        for number, phrase in enumerate(phrases):
-            key = fold_case(phrase) if ignore_case else phrase
-            _, earlier = self._automaton.get(key, (0, ()))
-            self._automaton.add_word(key, (len(key), (*earlier, number)))
+        for number, key in enumerate(map(self.fold, phrases)):
+            self._automaton.add_word(key, (*self._automaton.get(key, ()), number))
         self._automaton.make_automaton()
 
+    def _scan(self, folded: str) -> Iterable[tuple[int, tuple[int, ...]]]:
+        return self._automaton.iter(folded) if self.longest else ()
+
+    def _holds(self, text: str, start: int, end: int, phrase: int) -> bool:
+        if self._whole_words and (_in_word(text[start - 1 : start]) or _in_word(text[end : end + 1])):
+            return False
+        return phrase in self._any_case or text[start:end] == self._phrases[phrase]
+
+    def occurring(self, folded: str) -> set[int]:
+        """The phrases that a text contains at all, going by its ``fold``."""
+        return {phrase for _, phrases in self._scan(folded) for phrase in phrases}
+
     def find_all(self, text: str) -> list[Match]:
-        """Every match, overlapping ones too."""
-        if not len(self._automaton):
-            return []
-        matches = []
-        searched = fold_case(text) if self._ignore_case else text
-        for last, (length, numbers) in self._automaton.iter(searched):
-            start, end = last + 1 - length, last + 1
-            touching = _in_word(text[start - 1 : start]) or _in_word(text[end : end + 1])
-            if not (self._whole_words and touching):
-                matches += [Match(start, end, number) for number in numbers]
+        """Every match of every phrase, overlapping ones too."""
+        found = (
+            Match(last + 1 - len(self._phrases[phrase]), last + 1, phrase)
+            for last, phrases in self._scan(self.fold(text))
+            for phrase in phrases
+        )
+        return [match for match in found if self._holds(text, *match)]
+
+    def find_one(self, text: str, folded: str, phrase: int) -> list[Match]:
+        """The matches of one phrase, left to right and without overlap."""
+        key, matches, start = self.fold(self._phrases[phrase]), [], 0
+        while (start := folded.find(key, start)) >= 0:
+            if self._holds(text, start, start + len(key), phrase):
+                matches.append(Match(start, start + len(key), phrase))
+                start += len(key)
+            else:
+                start += 1
         return matches
 
 
 def leftmost_longest(matches: Iterable[Match]) -> list[Match]:
-    """Matches without overlap, left to right: the first to start, then longest, then first listed."""
+    """Matches without overlap: the first to start, then the longest, then the first listed."""
     taken, free_from = [], 0
     for match in sorted(matches, key=lambda match: (match.start, -match.end, match.phrase)):
         if match.start >= free_from:

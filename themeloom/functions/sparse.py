@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_BLOCK_CELLS = 200_000
+_BLOCK_CELLS = 500_000
 
 
 class SparseRows(NamedTuple):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 SPACE = r"\p{IsWhite_Space}"
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
+CAPITALISED = r"\A\p{Lu}"
 BYTE_ORDER_MARK = "\ufeff"
 
 # The characters with the Unicode property White_Space.
@@ -104,6 +105,11 @@ def split_sentences(text: Column | str) -> Column:
     return F.split(text, f"[.!?]{SPACE}")
 
 
+def bare_sentences(text: Column | str) -> Column:
+    """The sentences of a text, with hyphenated words joined and punctuation stripped."""
+    return F.transform(split_sentences(join_hyphenated(text)), strip_punctuation)
+
+
 def escape_line_breaks(text: Column | str) -> Column:
     """Write each LF as a backslash and the letter n, so that the text fits on one line."""
     return F.replace(text, F.lit("\n"), F.lit("\\n"))

@@ -8,7 +8,7 @@ a large part of all rows shrinks to one row per year before anything is grouped
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.functions.text import (
@@ -23,6 +23,10 @@ APPLICANT = ["data_split", "applicant_id"]
 APPLICATION = [*APPLICANT, "app_year"]
 SAME_APPLICATION = ("raw_app_year", "essay")
 
+HAS_KEYS = "(applicant_id IS NOT NULL AND app_year IS NOT NULL)"
+# A placeholder is an answer too, as far as counting applications goes.
+IS_APPLICATION = f"{HAS_KEYS} AND essay IS NOT NULL"
+
 # In the order in which the rules apply.
 OUTCOMES = (
     "unanswered",
@@ -48,9 +52,9 @@ SUBMISSION_COLUMNS = (
 PROCESSED_COLUMNS = (*KEY_COLUMNS, ColumnSpec("answer", "freetext", "string"))
 
 
-def to_submissions(responses: DataFrame) -> DataFrame:
+def to_submissions(responses: DataFrame, *extra: ColumnSpec) -> DataFrame:
     """Rename, type and narrow the raw response table."""
-    return apply_specification(responses, SUBMISSION_COLUMNS)
+    return apply_specification(responses, [*SUBMISSION_COLUMNS, *extra])
 
 
 def distinct_answers(responses: DataFrame, column: str, *others: Column | str) -> DataFrame:
@@ -59,20 +63,10 @@ def distinct_answers(responses: DataFrame, column: str, *others: Column | str) -
     return answered.select("response_id", *others, F.col(column).alias("text")).distinct()
 
 
-def has_keys() -> Column:
-    """Whether a submission names an applicant and a year."""
-    return F.col("applicant_id").isNotNull() & F.col("app_year").isNotNull()
-
-
-def is_application() -> Column:
-    """Whether a submission has its keys and an answer, be it only a placeholder."""
-    return has_keys() & F.col("essay").isNotNull()
-
-
 def badly_keyed(submissions: DataFrame) -> DataFrame:
     """The answered submissions whose id or year is unusable, with the ``reason``."""
-    reason = F.when(F.col("applicant_id").isNull(), "bad_id").otherwise("bad_year")
-    return submissions.where(F.col("essay").isNotNull() & ~has_keys()).withColumn("reason", reason)
+    faulty = submissions.where(f"essay IS NOT NULL AND NOT {HAS_KEYS}")
+    return faulty.selectExpr("*", "if(applicant_id IS NULL, 'bad_id', 'bad_year') AS reason")
 
 
 def application_ledger(
@@ -90,23 +84,22 @@ def application_ledger(
         F.max(is_single_character("essay")).alias("single_character"),
         F.max(spells_nothing("essay")).alias("placeholder"),
     )
-    crowded = F.col("answered") & has_keys() & (F.col("applications") > 1)
-    outcome = (
-        F.when(~F.col("answered"), "unanswered")
-        .when(~has_keys(), "bad_key")
-        .when(F.max(crowded).over(Window.partitionBy(*APPLICANT)), "multi_applicant")
-        .when(F.col("single_character"), "single_character")
-        .when(F.col("placeholder"), "placeholder")
-        .otherwise("kept")
-    )
-    return years.select(*APPLICATION, "rows", "applications", "response_id", outcome.alias("outcome"))
+    outcome = f"""
+        CASE WHEN NOT answered THEN 'unanswered'
+             WHEN NOT {HAS_KEYS} THEN 'bad_key'
+             WHEN max(answered AND {HAS_KEYS} AND applications > 1)
+                  OVER (PARTITION BY data_split, applicant_id) THEN 'multi_applicant'
+             WHEN single_character THEN 'single_character'
+             WHEN placeholder THEN 'placeholder'
+             ELSE 'kept' END AS outcome"""
+    return years.selectExpr(*APPLICATION, "rows", "applications", "response_id", outcome)
 
 
 def surviving_applications(submissions: DataFrame, ledger: DataFrame) -> DataFrame:
     """The processed table: one row per application of an applicant who is not excluded."""
     surviving = ledger.where(F.col("outcome").isin("single_character", "placeholder", "kept"))
     return (
-        submissions.where(is_application())
+        submissions.where(IS_APPLICATION)
         .select("response_id", "essay")
         .distinct()
         .join(surviving, "response_id")
@@ -116,22 +109,20 @@ def surviving_applications(submissions: DataFrame, ledger: DataFrame) -> DataFra
 
 def count_outcomes(ledger: DataFrame) -> DataFrame:
     """Rows and distinct applicants per split and outcome, outcomes without rows included."""
-    rejected = F.col("outcome").isin("unanswered", "bad_key")
-    judged = F.when(rejected, F.col("rows")).otherwise(F.col("applications"))
-    shares = F.create_map("outcome", judged, F.lit("duplicate"), F.col("rows") - judged)
-    found = (
-        ledger.select(*APPLICANT, F.explode(shares).alias("outcome", "rows"))
-        .where("rows > 0")
-        .groupBy("data_split", "outcome")
-        .agg(F.array(F.sum("rows"), F.count_distinct("applicant_id")).alias("counts"))
-        .groupBy("data_split")
-        .agg(F.map_from_entries(F.collect_list(F.struct("outcome", "counts"))).alias("found"))
+    judged = "if(outcome IN ('unanswered', 'bad_key'), rows, applications)"
+    rows = {outcome: f"if(outcome = '{outcome}', {judged}, 0)" for outcome in OUTCOMES}
+    rows["duplicate"] = f"rows - {judged}"
+    tallies = (
+        f"struct('{name}' AS outcome, sum({name}) AS row_count, "
+        f"count_if({name} > 0 AND applicant_id IS NOT NULL) AS applicants)"
+        for name in OUTCOMES
     )
-    return found.withColumn("outcome", F.explode(F.lit(list(OUTCOMES)))).selectExpr(
-        "data_split",
-        "outcome",
-        "coalesce(get(found[outcome], 0), 0) AS row_count",
-        "coalesce(get(found[outcome], 1), 0) AS applicants",
+    return (
+        ledger.groupBy(*APPLICANT)
+        .agg(*(F.expr(f"sum({rows[name]}) AS {name}") for name in OUTCOMES))
+        .groupBy("data_split")
+        .agg(F.expr(f"array({', '.join(tallies)}) AS tallies"))
+        .select("data_split", F.inline("tallies"))
     )
 
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import contiguous, split_tokens, to_lists, to_numpy, with_columns
-from themeloom.functions.text import join_hyphenated, split_sentences, strip_punctuation, words
+from themeloom.functions.arrays import Tokens, contiguous, lower_case, split_tokens, to_lists, to_numpy, with_columns
+from themeloom.functions.text import CAPITALISED, bare_sentences, words
 from themeloom.operators.sharing import SideTable, changed_schema
 
 PRONOUN = "-PRON-"
@@ -17,41 +18,44 @@ _POSSESSIVE = r"'s\z"
 _NO_WORD = r"\A(?:.?|\p{Nd}+|['_]+)\z"
 
 
-def _lemmas_of(forms: pa.Array, table: pa.Table) -> pa.Array:
-    """The lemma of each word form, or null for a form that is dropped."""
-    bare = pc.replace_substring_regex(forms, _POSSESSIVE, "")
+def _lemmas_of(tokens: Tokens, table: pa.Table, keep_names: bool) -> pa.Array:
+    """Each token's lemma, or null if it is dropped. A distinct form is looked up only once."""
+    forms = tokens.values.dictionary_encode()
+    bare = pc.replace_substring_regex(lower_case(forms.dictionary), _POSSESSIVE, "")
     listed = contiguous(table["lemma"]).take(pc.index_in(bare, contiguous(table["entry"])))
     lemmas = pc.coalesce(listed.cast(bare.type), bare)
     dropped = pc.or_(pc.match_substring_regex(bare, _NO_WORD), pc.equal(lemmas, PRONOUN))
-    return pc.if_else(dropped, None, lemmas)
+    found = pc.if_else(dropped, None, lemmas).take(forms.indices)
+    if not keep_names:
+        return found
+    capitalised = pc.and_not(pc.match_substring_regex(forms.dictionary, CAPITALISED), dropped)
+    within = pa.array(np.diff(tokens.owner, prepend=-1) == 0)
+    is_name = pc.and_(capitalised.take(forms.indices), within)
+    return pc.if_else(is_name, bare.take(forms.indices), found)
 
 
-def lemmatize(frame: DataFrame, lemmas: SideTable) -> DataFrame:
+def lemmatize(frame: DataFrame, lemmas: SideTable, keep_names: bool = False) -> DataFrame:
     """Replace ``text`` by ``sentence_lines``: its sentences as lower-case lemmas joined by blanks.
 
     Punctuation, possessive endings, numbers, single characters and pronouns are dropped, and so is
-    a sentence that keeps nothing. ``lemmas`` maps an ``entry`` to its ``lemma``; other words stand
-    for themselves. Each distinct word form of a batch is judged and looked up only once.
+    a sentence that keeps nothing. ``lemmas`` maps an ``entry`` to its ``lemma``. Other words stand
+    for themselves, and with ``keep_names`` so do capitalised words within a sentence.
     """
 
     def look_up(batches: Iterable[pa.RecordBatch], table: pa.Table) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = split_tokens(batch["sentences"].flatten())
-            forms = tokens.values.dictionary_encode()
-            found = _lemmas_of(forms.dictionary, table).take(forms.indices)
+            found = _lemmas_of(tokens, table, keep_names)
             lines = tokens._replace(values=found).keep(found.is_valid()).joined()
             filled = pc.not_equal(lines, "")
             owner = to_numpy(pc.list_parent_indices(batch["sentences"]).filter(filled))
             kept = to_lists(lines.filter(filled), owner, batch.num_rows)
             yield with_columns(batch, ["sentences"], sentence_lines=kept)
 
-    sentences = F.transform(
-        split_sentences(join_hyphenated("text")), lambda line: F.lower(strip_punctuation(line))
-    )
-    prepared = frame.withColumn("sentences", sentences).drop("text")
+    prepared = frame.withColumn("sentences", bare_sentences("text")).drop("text")
     wanted = F.transform(
         F.array_distinct(words(F.array_join("sentences", " "))),
-        lambda form: F.regexp_replace(form, _POSSESSIVE, ""),
+        lambda form: F.regexp_replace(F.lower(form), _POSSESSIVE, ""),
     )
     schema = changed_schema(prepared, ["sentences"], "sentence_lines array<string>")
     return lemmas.map(prepared, look_up, schema, "entry", wanted)

@@ -5,33 +5,18 @@ highest digest of the submissions so far. The year is crowded exactly if the two
 and all three figures can be merged in any order.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.functions.text import fingerprint, usable_answer
-from themeloom.operators.cleaning import APPLICANT, APPLICATION, SAME_APPLICATION, is_application
+from themeloom.operators.cleaning import APPLICANT, APPLICATION, IS_APPLICATION, SAME_APPLICATION
 
 STATE_SCHEMA = (
     "data_split string, applicant_id bigint, app_year int, "
-    "state struct<response_id: bigint, lowest: string, highest: string>"
+    "response_id bigint, lowest string, highest string"
 )
 
 
-def _merged_state(among: Column) -> Column:
-    state = F.when(among, F.col("state"))
-    return F.struct(
-        F.min(state["response_id"]).alias("response_id"),
-        F.min(state["lowest"]).alias("lowest"),
-        F.max(state["highest"]).alias("highest"),
-    )
-
-
-def _id_in_table(state: str) -> Column:
-    crowded = F.col(f"{state}.lowest") != F.col(f"{state}.highest")
-    excluded = F.max(crowded).over(Window.partitionBy(*APPLICANT))
-    return F.when(~excluded, F.col(f"{state}.response_id"))
-
-
 def applicants_in(submissions: DataFrame) -> DataFrame:
     """The applicants whose state a batch can change."""
     return submissions.select(*APPLICANT).distinct()
@@ -42,30 +27,38 @@ def advance_state(stored: DataFrame, submissions: DataFrame) -> DataFrame:
 
     ``id_before`` and ``id_after`` tell which response stands for that year in the processed table.
     """
-    digest = fingerprint(*SAME_APPLICATION)
-    state = F.struct("response_id", digest.alias("lowest"), digest.alias("highest"))
-    arrived = submissions.where(is_application()).select(*APPLICATION, state.alias("state"))
-    both = stored.withColumn("known", F.lit(True)).unionByName(arrived.withColumn("known", F.lit(False)))
-    merged = both.groupBy(*APPLICATION).agg(
-        _merged_state(F.col("known")).alias("before"), _merged_state(F.lit(True)).alias("state")
+    arrived = (
+        submissions.where(IS_APPLICATION)
+        .select(*APPLICATION, "response_id", fingerprint(*SAME_APPLICATION).alias("lowest"))
+        .selectExpr("*", "lowest AS highest", "false AS known")
+    )
+    merged = (
+        stored.selectExpr("*", "true AS known")
+        .unionByName(arrived)
+        .groupBy(*APPLICATION)
+        .agg(
+            F.expr("min(response_id) AS response_id"),
+            F.expr("min(lowest) AS lowest"),
+            F.expr("max(highest) AS highest"),
+            F.expr("min(if(known, response_id, null)) AS known_id"),
+            F.expr("max(known AND lowest <> highest) AS was_crowded"),
+        )
     )
-    return merged.select(
-        *APPLICATION,
-        "state",
-        _id_in_table("before").alias("id_before"),
-        _id_in_table("state").alias("id_after"),
+    in_any_year = f"OVER (PARTITION BY {', '.join(APPLICANT)})"
+    return merged.selectExpr(
+        *stored.columns,
+        f"if(max(was_crowded) {in_any_year}, null, known_id) AS id_before",
+        f"if(max(lowest <> highest) {in_any_year}, null, response_id) AS id_after",
     )
 
 
 def table_changes(advanced: DataFrame, submissions: DataFrame) -> DataFrame:
     """The rows to insert into the processed table and, marked ``deleted``, those to take back."""
-    ids = (
-        advanced.where("id_before IS DISTINCT FROM id_after")
-        .selectExpr(*APPLICATION, "stack(2, id_before, true, id_after, false) AS (response_id, deleted)")
-        .where("response_id IS NOT NULL")
-    )
-    essays = submissions.where(is_application()).select("response_id", "essay").distinct()
-    answer = F.when(~F.col("deleted"), usable_answer("essay"))
-    return ids.join(essays, "response_id", "left").select(
-        "response_id", *APPLICATION, answer.alias("answer"), "deleted"
+    either = "stack(2, id_before, true, id_after, false) AS (response_id, deleted)"
+    ids = advanced.where("id_before IS DISTINCT FROM id_after").selectExpr(*APPLICATION, either)
+    essays = submissions.where(IS_APPLICATION).select("response_id", "essay").distinct()
+    return (
+        ids.where("response_id IS NOT NULL")
+        .join(essays, "response_id", "left")
+        .select("response_id", *APPLICATION, usable_answer("essay").alias("answer"), "deleted")
     )

@@ -85,10 +85,10 @@ def interpolated_quantile(value: str, share: float) -> Column:
     return F.sum(F.when(closeness > 0, closeness * F.col(value)))
 
 
-def distinct_values(frame: DataFrame, column: str) -> list:
-    """The values of a column that names batches, such as a year, in ascending order."""
-    rows = collect_bounded(frame.select(column).distinct(), f"list of {column}", MAX_BATCHES)
-    return sorted(value for (value,) in rows)
+def batch_sizes(frame: DataFrame, column: str) -> dict[int, int]:
+    """The rows per value of a column that names batches, such as a year, in ascending order."""
+    sizes = collect_bounded(frame.groupBy(column).count(), f"the list of {column}", MAX_BATCHES)
+    return dict(sorted(sizes))
 
 
 def in_batches(frame: DataFrame, column: str, values: Sequence[int]) -> Iterator[tuple[int, DataFrame]]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from themeloom.functions.text import words
 from themeloom.operators.sharing import join_skewed
-from themeloom.runtime import materialize, run_together
+from themeloom.runtime import materialize, materialize_counted, run_together
 
 MIN_COUNT = 5
 THRESHOLD = 60
@@ -32,8 +32,7 @@ class Counts(NamedTuple):
     @classmethod
     def of(cls, documents: DataFrame, connectors: Sequence[str]) -> "Counts":
         """Count the documents' words and pairs."""
-        table = materialize(count_entries(documents, connectors))
-        return cls(table, table.count())
+        return cls(*materialize_counted(count_entries(documents, connectors)))
 
     def pairs(self, more_than: int = 0) -> DataFrame:
         """The pairs that occur more than so often, with their own counts and those of their words."""
@@ -170,12 +169,11 @@ def estimate_phrases(
     occurrences = word_occurrences(documents, connectors)
     pairs = occurrences.where("last_word IS NOT NULL")
     sketch = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*PAIR), _SKETCH_BITS))
-    word_counts, distinct_pairs = run_together(
+    (word_counts, distinct_words), distinct_pairs = run_together(
         documents.sparkSession,
-        lambda: materialize(occurrences.groupBy("first_word").count()),
+        lambda: materialize_counted(occurrences.groupBy("first_word").count()),
         lambda: pairs.agg(sketch).first()[0],
     )
-    distinct_words = word_counts.count()
     entries = distinct_words + distinct_pairs
     best_case = phrase_score(entries, min_count, F.least("first_count", "last_count"))
     common_words = word_counts.where(F.col("count") > min_count)

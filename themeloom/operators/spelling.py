@@ -3,9 +3,9 @@
 All operators work on a ``text`` column without nulls, keep the other columns and shuffle nothing.
 """
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,29 +19,47 @@ from themeloom.operators.sharing import changed_schema, sum_over_batches
 
 @dataclass(frozen=True)
 class SpellingRules:
-    """Rules in their order of use. An empty ``put`` text deletes what the rule finds."""
+    """Rules in their order of use. An empty ``put`` text deletes what the rule finds.
 
-    numbers: tuple[int, ...]
-    find: tuple[str, ...]
-    put: tuple[str, ...]
+    Rules whose numbers are in ``exact_case`` never ignore case, so that 'US' can spare 'us'.
+    """
+
+    numbers: Sequence[int]
+    find: Sequence[str]
+    put: Sequence[str]
     ignore_case: bool = True
     whole_words: bool = True
+    exact_case: Sequence[int] = ()
+
+    @cached_property
+    def _folded_put(self) -> list[str]:
+        return list(map(self.finder().fold, self.put))
 
     def finder(self) -> PhraseFinder:
         """A finder whose phrase numbers are positions in the rule list."""
-        return PhraseFinder(self.find, self.ignore_case, self.whole_words)
+        any_case = {turn for turn, number in enumerate(self.numbers) if number not in self.exact_case}
+        return PhraseFinder(self.find, any_case if self.ignore_case else (), self.whole_words)
 
     def rewrite(self, finder: PhraseFinder, text: str) -> tuple[str, dict[int, int]]:
         """The text after all rules in turn, and the replacements made by each rule that fired.
 
-        Rules without a match change nothing, so this jumps straight to the next one that has any.
+        One scan tells which rules can match at all. After a replacement only its surroundings are
+        scanned again, for the later rules that it may have fed.
         """
-        fired, turn = {}, -1
-        while waiting := [match for match in finder.find_all(text) if match.phrase > turn]:
-            turn = min(match.phrase for match in waiting)
-            taken = leftmost_longest(match for match in waiting if match.phrase == turn)
-            text = replace_matches(text, taken, self.put)
+        fired, folded = {}, finder.fold(text)
+        waiting = finder.occurring(folded)
+        while waiting:
+            waiting.remove(turn := min(waiting))
+            if not (taken := finder.find_one(text, folded, turn)):
+                continue
             fired[turn] = len(taken)
+            text = replace_matches(text, taken, self.put)
+            folded = replace_matches(folded, taken, self._folded_put)
+            growth = len(self.put[turn]) - len(self.find[turn])
+            for earlier, (start, end, _) in enumerate(taken):
+                first = max(0, start + earlier * growth - finder.longest)
+                nearby = folded[first : end + (earlier + 1) * growth + finder.longest]
+                waiting.update(later for later in finder.occurring(nearby) if later > turn)
         return text, fired
 
 
@@ -81,17 +99,16 @@ def count_hits(frame: DataFrame, rules: SpellingRules) -> DataFrame:
     shape = (3, len(rules.numbers))
 
     def tally(batch: pa.RecordBatch) -> np.ndarray:
-        finder, replacements, texts, alone = rules.finder(), Counter(), Counter(), Counter()
+        finder, counts = rules.finder(), np.zeros(shape)
+        replacements, texts, alone = counts
         for text in batch["text"].to_pylist():
-            free_from = {}
-            for start, end, rule in finder.find_all(text):
-                if start >= free_from.get(rule, 0):
-                    free_from[rule] = end
-                    alone[rule] += 1
-            fired = rules.rewrite(finder, text)[1] if free_from else {}
-            replacements.update(fired)
-            texts.update(fired.keys())
-        return np.array([[tallied[r] for r in range(shape[1])] for tallied in (replacements, texts, alone)])
+            folded = finder.fold(text)
+            for rule in (present := finder.occurring(folded)):
+                alone[rule] += len(finder.find_one(text, folded, rule))
+            for rule, made in rules.rewrite(finder, text)[1].items() if present else ():
+                replacements[rule] += made
+                texts[rule] += 1
+        return counts
 
     totals = sum_over_batches(frame.select("text"), tally, shape).astype(np.int64)
     table = pa.table(

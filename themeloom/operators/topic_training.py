@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import from_matrix, to_matrix, to_numpy
-from themeloom.functions.dirichlet import expected_log, fit_dirichlet
+from themeloom.functions.dirichlet import digamma, expected_log, fit_dirichlet, inverse_digamma
 from themeloom.functions.mixtures import sweep_assignments, term_topic_counts
 from themeloom.functions.vectors import hashed_uniforms
 from themeloom.operators.sharing import SideTable
@@ -88,14 +88,28 @@ def _reweigh(counted: SideTable, topics: int, step: float = 1.0, scale: float =
     return counted.transform(blend, TERM_SCHEMA)
 
 
-def refit_once(bags: DataFrame, model: TopicModel, learn_alpha: bool = False) -> TopicModel:
+def _with_better_eta(model: TopicModel) -> TopicModel:
+    """One fixed-point step (Minka 2000) towards the term prior that best explains the topics."""
+    topics, totals = model.num_topics, model.totals
+    eta_total = model.terms.total(lambda rows: to_numpy(rows["eta"]).sum(keepdims=True), (1,))
+
+    def refit(rows: pa.Table) -> pa.Table:
+        logs = digamma(to_matrix(rows["weights"], topics)) - digamma(totals)
+        eta = inverse_digamma(digamma(eta_total) + logs.mean(axis=1))
+        return rows.set_column(TERM_COLUMNS.index("eta"), "eta", [eta])
+
+    return replace(model, terms=model.terms.transform(refit, TERM_SCHEMA))
+
+
+def refit_once(bags: DataFrame, model: TopicModel, learn_priors: bool = False) -> TopicModel:
     """One pass of batch variational Bayes: the weights are learned anew from this corpus alone."""
     evidence = gather_evidence(bags, model)
-    alpha = model.alpha
-    if learn_alpha and evidence.mean_log_mixture is not None:
-        alpha = fit_dirichlet(evidence.mean_log_mixture, alpha)
     terms = _reweigh(evidence.counted_terms, model.num_topics)
-    return TopicModel(terms, alpha, evidence.documents, model.updates_done + 1)
+    refitted = TopicModel(terms, model.alpha, evidence.documents, model.updates_done + 1)
+    if not learn_priors or evidence.mean_log_mixture is None:
+        return refitted
+    alpha = fit_dirichlet(evidence.mean_log_mixture, model.alpha)
+    return _with_better_eta(replace(refitted, alpha=alpha))
 
 
 def update_model(bags: DataFrame, model: TopicModel) -> TopicModel:
@@ -116,10 +130,10 @@ def update_model(bags: DataFrame, model: TopicModel) -> TopicModel:
 def train_variational(
     bags: DataFrame, dictionary: DataFrame, num_topics: int, passes: int = PASSES, seed: int = SEED
 ) -> TopicModel:
-    """Train by variational Bayes, learning the prior of a document's topics on the way."""
+    """Train by variational Bayes, learning the priors of documents and of topics on the way."""
     model = starting_model(dictionary, num_topics, 1 / num_topics, 1 / num_topics, seed)
     for _ in range(passes):
-        model = refit_once(bags, model, learn_alpha=True)
+        model = refit_once(bags, model, learn_priors=True)
     return model
 
 

@@ -1,29 +1,15 @@
-"""Term vectors: learning them from the corpus, and pooling them into document vectors."""
-
-from collections.abc import Iterable, Iterator, Mapping
+"""Learning term vectors from the corpus itself."""
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import (
-    from_matrix,
-    positions_in,
-    split_tokens,
-    to_matrix,
-    to_numpy,
-    with_columns,
-)
-from themeloom.functions.sparse import SparseRows
+from themeloom.functions.arrays import from_matrix, to_matrix, to_numpy
 from themeloom.functions.vectors import hashed_uniforms
-from themeloom.operators.dictionary import distinct_terms
-from themeloom.operators.sharing import SideTable, changed_schema
+from themeloom.operators.sharing import SideTable
 from themeloom.operators.topic_model import read_bags
 
-# The pretrained encoders in stacking order, with the size of their vectors.
-ENCODERS = {"bidir": 48, "backward": 32, "forward": 32}
 VECTOR_SIZE = 48
 PASSES = 4
 
@@ -31,41 +17,6 @@ _TERM_COLUMNS = ["token_id", "token", "doc_freq"]
 _BASIS_SCHEMA = "token_id bigint, token string, doc_freq bigint, vec array<double>"
 
 
-def pool_vectors(
-    documents: DataFrame, word_vectors: DataFrame, encoders: Mapping[str, int] = ENCODERS
-) -> DataFrame:
-    """Replace ``phrased_text`` by an ``embedding``: the mean term vector per encoder, stacked.
-
-    An encoder that has none of the terms gives zeros. ``known_terms`` counts the occurrences that
-    some encoder has.
-    """
-    sizes = dict(encoders)
-
-    def pool(batches: Iterable[pa.RecordBatch], table: pa.Table) -> Iterator[pa.RecordBatch]:
-        parts = [table.filter(pc.equal(table["encoder"], name)) for name in sizes]
-        matrices = [to_matrix(part["vec"], size) for part, size in zip(parts, sizes.values())]
-        for batch in batches:
-            tokens = split_tokens(batch["phrased_text"])
-            forms = tokens.values.dictionary_encode()
-            means, known = [], np.zeros(len(forms), dtype=bool)
-            for part, matrix in zip(parts, matrices):
-                rows = positions_in(forms.dictionary, part["token"])[to_numpy(forms.indices)]
-                owner = tokens.owner[rows >= 0]
-                shares = 1 / np.bincount(owner)[owner]
-                means.append(SparseRows.of(owner, rows[rows >= 0], shares, tokens.texts).times(matrix))
-                known |= rows >= 0
-            yield with_columns(
-                batch,
-                ["phrased_text"],
-                known_terms=np.bincount(tokens.owner[known], minlength=tokens.texts).astype(np.int32),
-                embedding=from_matrix(np.hstack(means)),
-            )
-
-    table = SideTable.of(word_vectors.where(F.col("encoder").isin(*sizes)), max(sizes.values()))
-    schema = changed_schema(documents, ["phrased_text"], "known_terms int, embedding array<double>")
-    return table.map(documents, pool, schema, "token", distinct_terms())
-
-
 def _refine_basis(bags: DataFrame, basis: SideTable, documents: int, size: int):
     """One step of subspace iteration. Returns the new basis and the singular values."""
 

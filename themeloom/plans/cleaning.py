@@ -11,7 +11,7 @@ from themeloom.functions.text import fingerprint
 from themeloom.operators import cleaning, merging
 from themeloom.operators.columns import ColumnSpec, apply_specification
 from themeloom.operators.lengths import answer_columns
-from themeloom.operators.ordering import in_batches
+from themeloom.operators.ordering import batch_sizes, in_batches
 from themeloom.operators.sharing import collect_bounded
 from themeloom.runtime import materialize, run_together, small_frame
 from themeloom.sources import exports
@@ -152,12 +152,12 @@ def merge_response_batches(spark: SparkSession, data_dir: str, output: str | Non
     """
     merged = MergedResponses(Store.open(spark, output))
     year = F.coalesce(F.year(utc_date("submitted_at")), F.lit(0))
-    needed = {spec.source or spec.name for spec in cleaning.SUBMISSION_COLUMNS}
-    responses = load_table(spark, data_dir, "responses").select(*sorted(needed), year.alias("year"))
-    sizes = dict(sorted(collect_bounded(responses.groupBy("year").count(), "the list of batches")))
+    responses = load_table(spark, data_dir, "responses").withColumn("batch", year)
+    submissions = cleaning.to_submissions(responses, ColumnSpec("batch", "numeric", "int"))
+    sizes = batch_sizes(submissions, "batch")
     waiting = [batch_no for batch_no in sizes if not merged.table.written(batch_no)]
-    for batch_no, batch in in_batches(responses, "year", waiting):
-        merged.merge(batch_no, cleaning.to_submissions(batch))
+    for batch_no, batch in in_batches(submissions, "batch", waiting):
+        merged.merge(batch_no, batch)
 
     history = merged.table.history().groupBy("batch_no", "deleted").count()
     changed = {(no, deleted): rows for no, deleted, rows in collect_bounded(history, "the batch history")}

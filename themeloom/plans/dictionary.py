@@ -20,7 +20,7 @@ from themeloom.operators.dictionary import (
 )
 from themeloom.operators.ordering import number_rows
 from themeloom.operators.sharing import SideTable, join_skewed
-from themeloom.runtime import materialize, run_together
+from themeloom.runtime import materialize, materialize_counted, run_together
 from themeloom.sources.matrices import read_coordinates, save_coordinates
 from themeloom.sources.models import catalogued_terms, key_in_use, model_store
 from themeloom.sources.store import Store, Version
@@ -34,10 +34,10 @@ class Corpus(NamedTuple):
     documents: Version
 
     @classmethod
-    def build(cls, models: Store, documents: DataFrame, key: str = "doc_id") -> "Corpus":
-        """Build and save both for documents that hold a ``key`` and ``phrased_text``."""
+    def build(cls, models: Store, documents: DataFrame) -> "Corpus":
+        """Build and save both from ``phrased_text``; the documents' first column names each bag."""
         dictionary = save_dictionary(models, documents)
-        texts = documents.select(key, "phrased_text")
+        texts = documents.select(documents.columns[0], "phrased_text")
         return cls(dictionary, models.stage("corpus", lambda: to_bags(texts, SideTable.of(dictionary.read()))))
 
     @property
@@ -56,13 +56,9 @@ def save_dictionary(
     """Build and save the dictionary, and report its size before and after the cut."""
     if finished := models.finished("dictionary"):
         return finished
-    frequencies = materialize(document_frequencies(documents))
+    frequencies, found = materialize_counted(document_frequencies(documents))
     most = math.floor(Fraction(str(no_above)) * documents.count()) if no_above < 1 else None
-    saved, found = run_together(
-        models.spark,
-        lambda: models.save("dictionary", cut_dictionary(frequencies, no_below, most, keep_n)),
-        frequencies.count,
-    )
+    saved = models.save("dictionary", cut_dictionary(frequencies, no_below, most, keep_n))
     models.report_figures("dictionary_size", terms_found=found, terms_kept=saved.rows)
     return saved
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from themeloom.operators import phrase_mining
 from themeloom.operators.lemmas import sentence_rows
+from themeloom.operators.ordering import batch_sizes
 from themeloom.operators.phrase_joining import join_phrases, phrase_table
 from themeloom.operators.phrase_mining import MIN_COUNT, THRESHOLD, Counts, accept_phrases
-from themeloom.operators.sharing import collect_bounded
 from themeloom.plans.phrasing import PhraseRun
 from themeloom.runtime import materialize, run_together, small_frame
 from themeloom.sources.lines import save_lines
@@ -113,7 +113,7 @@ def merge_phrase_counts(spark: SparkSession, data_dir: str, output: str | None =
     """
     essays, connectors = _corpus(spark, data_dir)
     models = model_store(Store.open(spark, output))
-    sizes = sorted(map(tuple, collect_bounded(essays.groupBy("app_year").count(), "the list of years")))
+    sizes = list(batch_sizes(essays, "app_year").items())
 
     def save_phrases(as_of: Store, year: int, counts: Counts) -> DataFrame:
         accepted = accept_phrases(counts).select(F.lit(year).alias("as_of_year"), "*")

@@ -34,8 +34,6 @@ from themeloom.sources.tables import (
 
 log = logging.getLogger(__name__)
 
-RAW_INPUTS = ("responses", "term_rules", "word_lists")
-
 # The sentences before any phrase is joined, and after each pass.
 _SENTENCE_STAGES = ("unigram_sentences", "bigram_sentences", "trigram_sentences")
 
@@ -120,6 +118,11 @@ class PhraseRun:
         return self.finish(sentences, first_phrases, unigrams.rows)
 
 
+def load_phrased(store: Store, split: str = TRAINING, column: str = MAIN_ANSWER) -> DataFrame:
+    """The phrased table that a phrasing job saved for one split and answer column."""
+    return store.load(f"{split}/{column}/phrased")
+
+
 def _show_examples(stage: str, sentences: DataFrame) -> None:
     """Log sentences 11 to 20, going by the first column."""
     if log.isEnabledFor(logging.INFO):
@@ -129,10 +132,10 @@ def _show_examples(stage: str, sentences: DataFrame) -> None:
 
 
 def _answers(store: Store, data_dir: str, split: str, processed: str | None) -> DataFrame:
-    if processed:
-        table = load_processed(Store.open(store.spark, processed), split)
-    else:
-        table = process_submissions(store / split, load_submissions(store.spark, data_dir, split))
+    source = Store.open(store.spark, processed) if processed else store / split
+    if not processed:
+        process_submissions(source, load_submissions(store.spark, data_dir, split))
+    table = load_processed(source, split, spread=True)
     return table.where("answer IS NOT NULL").drop("data_split").withColumnRenamed("answer", "text")
 
 

@@ -11,9 +11,14 @@ from themeloom.operators.sharing import collect_bounded
 from themeloom.operators.topic_model import TopicModel, fit_prior, perplexity, variational_bound
 from themeloom.operators.topic_terms import align_topics, describe_topics
 from themeloom.runtime import run_together, small_frame
-from themeloom.sources.models import NUM_TOPICS, key_in_use, load_model
+from themeloom.sources.models import NUM_TOPICS, catalogue, key_in_use, load_model
 from themeloom.sources.tables import TRAINING, load_documents, load_table
 
+_QUALITY_SCHEMA = (
+    "num_topics int, version string, top_terms array<array<string>>, "
+    "c_v double, u_mass double, perp double"
+)
+
 
 def measure_models(documents: DataFrame, models: Sequence[TopicModel]) -> DataFrame:
     """One row per model: its topics' ``top_terms``, both coherences and the perplexity."""
@@ -37,6 +42,7 @@ def measure_models(documents: DataFrame, models: Sequence[TopicModel]) -> DataFr
     rows = [
         (
             model.num_topics,
+            model.version,
             [terms.get((key, topic), []) for topic in range(model.num_topics)],
             c_v.get(key),
             u_mass.get(key),
@@ -44,8 +50,7 @@ def measure_models(documents: DataFrame, models: Sequence[TopicModel]) -> DataFr
         )
         for (key, model), bound in zip(keyed.items(), bounds)
     ]
-    schema = "num_topics int, top_terms array<array<string>>, c_v double, u_mass double, perp double"
-    return small_frame(spark, rows, schema)
+    return small_frame(spark, rows, _QUALITY_SCHEMA)
 
 
 def describe_saved_topics(
@@ -70,6 +75,13 @@ def describe_saved_topics(
     return described.select("model_key", "num_topics", "topic", "term_rank", "token", "probability")
 
 
+def saved_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tabulate both coherences and the perplexity of every saved model on today's documents."""
+    loads = (partial(load_model, spark, data_dir, row.num_topics, row.model_key) for row in catalogue(spark, data_dir))
+    measured = measure_models(load_documents(spark, data_dir, TRAINING), run_together(spark, *loads))
+    return measured.withColumnRenamed("version", "model_key").drop("top_terms")
+
+
 def coherence_umass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each saved topic by how often its top terms share a training document."""
     lists = coherence.listed_terms(load_table(spark, data_dir, "saved_terms"))

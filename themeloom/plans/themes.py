@@ -84,6 +84,14 @@ def theme_compactness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def centroid_distance_histogram(spark: SparkSession, data_dir: str, width: float = 0.1) -> DataFrame:
+    """Count each theme's documents by distance to its centroid, to plot how compact it is."""
+    if width <= 0:
+        raise ValueError("the width of a bin must be positive")
+    bins = _distances(spark, data_dir).groupBy("theme", F.floor(F.col("topic_distance") / width).alias("bin"))
+    return bins.count().selectExpr("theme", "bin", f"bin * {width}D AS from_distance", "count AS documents")
+
+
 def centroid_distance_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Show how alike the themes are by the distances between their centroids."""
     centres = Centres.collect(theme_centroids(spark, data_dir), "theme")

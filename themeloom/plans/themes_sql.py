@@ -30,6 +30,12 @@ SELECT theme, count(*) AS documents, avg(topic_distance) AS mean_distance,
 FROM distances GROUP BY theme
 """
 
+DISTANCE_HISTOGRAM = f"""
+WITH {THEMED_EMBEDDINGS}
+SELECT theme, bin, bin * 0.1::DOUBLE AS from_distance, count(*) AS documents
+FROM (SELECT theme, floor(topic_distance / 0.1)::BIGINT AS bin FROM distances) GROUP BY theme, bin
+"""
+
 DISTANCES_BETWEEN_CENTROIDS = f"""
 WITH {THEMED_EMBEDDINGS}
 SELECT theme AS theme_a, other.theme AS theme_b, list_distance(centroid, other.centroid) AS distance

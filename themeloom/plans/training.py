@@ -14,7 +14,7 @@ from themeloom.operators.topic_model import TopicModel, predictive_perplexity
 from themeloom.operators.topic_terms import probability_rows, top_term_lists, weight_rows
 from themeloom.operators.topic_training import PASSES, TRAINERS, refit_once, update_model
 from themeloom.plans.dictionary import Corpus
-from themeloom.plans.phrasing import RAW_INPUTS, phrase_inference_split, phrase_training_split
+from themeloom.plans.phrasing import load_phrased, phrase_inference_split, phrase_training_split
 from themeloom.plans.quality import measure_models
 from themeloom.runtime import materialize, require, run_together, small_frame
 from themeloom.sources.models import (
@@ -26,6 +26,7 @@ from themeloom.sources.models import (
     save_model,
     topics_dataset,
 )
+from themeloom.sources.processed import PROCESSED
 from themeloom.sources.store import Store
 from themeloom.sources.tables import INFERENCE, MAIN_ANSWER, TRAINING, load_documents, table_path
 
@@ -124,16 +125,22 @@ def train_topic_sweep(
     max_topics: int = 20,
     step: int = 2,
     method: str = "variational",
+    phrased: str | None = None,
+    column: str = MAIN_ANSWER,
 ) -> DataFrame:
     """Train and save one model per topic count, and tabulate their coherence and perplexity.
 
-    ``prefix`` goes before the answer column's name to keep several experiments apart.
+    ``phrased`` is the output folder of a phrasing job, to train on instead of the data folder's
+    documents. ``prefix`` goes before the answer column's name to keep experiments apart.
     """
     started = time.monotonic()
     require(data_dir=data_dir, prefix=prefix)
     topic_counts = _topic_counts(min_topics, max_topics, step)
-    documents = load_documents(spark, data_dir, TRAINING)
-    models = model_store(Store.open(spark, output), prefix + MAIN_ANSWER)
+    if phrased:
+        documents = load_phrased(Store.open(spark, phrased), column=column)
+    else:
+        documents = load_documents(spark, data_dir, TRAINING)
+    models = model_store(Store.open(spark, output), prefix + column)
     corpus = Corpus.build(models, documents)
     quality = _save_quality(models, documents, train_models(models, corpus, topic_counts, method))
     models.report_figures("run_time", seconds=round(time.monotonic() - started, 1))
@@ -212,17 +219,19 @@ def raw_responses_to_topics(
     output: str | None = None,
     num_topics: int = NUM_TOPICS,
     method: str = "variational",
+    processed: str | None = None,
 ) -> DataFrame:
     """Run training from end to end: clean, phrase, train, measure, and describe the topics.
 
     A restart on the same output folder reuses every stage that finished, as long as the input
-    tables are unchanged.
+    tables are unchanged. ``processed`` is the output folder of a cleaning job to start from.
     """
     require(num_topics=num_topics)
-    inputs = [table_path(data_dir, name) for name in RAW_INPUTS]
+    essays = f"{processed}/{PROCESSED}" if processed else table_path(data_dir, "responses")
+    inputs = [essays, table_path(data_dir, "term_rules"), table_path(data_dir, "word_lists")]
     store = Store.open(spark, output).restartable(inputs)
-    documents = phrase_training_split(store, data_dir)
-    corpus = Corpus.build(model_store(store), documents, "response_id")
+    documents = phrase_training_split(store, data_dir, processed)
+    corpus = Corpus.build(model_store(store), documents)
     models = model_store(store).restartable(inputs, method=method)
     (model,) = train_models(models, corpus, [num_topics], method)
     _save_quality(models, documents, [model])
@@ -252,11 +261,13 @@ def update_model_from_raw(
     output: str | None = None,
     models: str | None = None,
     num_topics: int = NUM_TOPICS,
+    processed: str | None = None,
 ) -> DataFrame:
     """Clean and phrase the new raw essays, and continue training the saved model on them."""
     model = load_model(spark, models or data_dir, num_topics)
     store = Store.open(spark, output)
-    return _update(store, phrase_inference_split(store, data_dir, models or data_dir), model)
+    documents = phrase_inference_split(store, data_dir, models or data_dir, processed)
+    return _update(store, documents, model)
 
 
 def refit_saved_model(

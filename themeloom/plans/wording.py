@@ -1,5 +1,6 @@
 """Jobs on the wording of raw essays: spelling rules, names and lemmas."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from themeloom.functions.parsing import parse_year
 from themeloom.operators import names, recognizer, spelling
 from themeloom.operators.cleaning import distinct_answers
 from themeloom.operators.lemmas import lemmatize, sentence_rows
+from themeloom.operators.segmenter import Segmenter, learn_segmenter, restore_sentence_ends
 from themeloom.runtime import materialize
 from themeloom.sources.lines import save_lines
 from themeloom.sources.models import model_store
@@ -24,10 +26,18 @@ def _essays(spark: SparkSession, data_dir: str, split: str | None = None) -> Dat
 
 
 def normalize_terms(
-    spark: SparkSession, data_dir: str, ignore_case: bool = True, whole_words: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    ignore_case: bool = True,
+    whole_words: bool = True,
+    exact_case: Sequence[int] = (),
 ) -> DataFrame:
-    """Unify the spellings of key terms and delete boilerplate, rule after rule."""
-    rules = replace(Language(spark, data_dir).rules, ignore_case=ignore_case, whole_words=whole_words)
+    """Unify the spellings of key terms and delete boilerplate, rule after rule.
+
+    ``exact_case`` lists the numbers of rules that must match in their own case.
+    """
+    rules = Language(spark, data_dir).rules
+    rules = replace(rules, ignore_case=ignore_case, whole_words=whole_words, exact_case=exact_case)
     rewritten = spelling.apply_in_order(_essays(spark, data_dir), rules)
     return rewritten.withColumnRenamed("text", "normalized")
 
@@ -68,6 +78,30 @@ def lemma_sentences(spark: SparkSession, data_dir: str, output: str | None = Non
     lemmatised = materialize(lemmatize(_essays(spark, data_dir), Language(spark, data_dir).lemmas))
     sentences = sentence_rows(lemmatised, "response_id")
     save_lines(Store.open(spark, output), "sentence_lines", sentences, "line")
+    return _as_token_lists(sentences)
+
+
+def parse_sentences_statistical(
+    spark: SparkSession, data_dir: str, output: str | None = None, models: str | None = None
+) -> DataFrame:
+    """Split essays into sentences of lemmas without relying on their punctuation.
+
+    The sentence ends come from a model, which is learned from the training essays unless
+    ``models`` names the output folder of an earlier run. A capitalised word within a sentence is
+    taken for a name and keeps its form.
+    """
+    if models:
+        saved = model_store(Store.open(spark, models)).current("segmenter")
+    else:
+        table, unseen = learn_segmenter(_essays(spark, data_dir, TRAINING))
+        saved = model_store(Store.open(spark, output)).save("segmenter", table, unseen=unseen)
+    segmenter = Segmenter(saved.read(), saved.notes["unseen"])
+    restored = restore_sentence_ends(_essays(spark, data_dir), segmenter)
+    lemmatised = lemmatize(restored, Language(spark, data_dir).lemmas, keep_names=True)
+    return _as_token_lists(sentence_rows(lemmatised, "response_id"))
+
+
+def _as_token_lists(sentences: DataFrame) -> DataFrame:
     return sentences.selectExpr("response_id", "sent_no", "split(line, ' ') AS lemmas")
 
 

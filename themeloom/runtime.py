@@ -11,7 +11,8 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -63,6 +64,31 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def counted(frame: DataFrame) -> tuple[DataFrame, Observation]:
+    """Count a frame's ``rows`` while it is written, without a second pass."""
+    observation = Observation()
+    return frame.observe(observation, F.expr("count(1) AS rows")), observation
+
+
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and also the number of rows."""
+    rows, tally = counted(frame)
+    return materialize(rows), tally.get["rows"]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block; lost partitions are recomputed from lineage."""

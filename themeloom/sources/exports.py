@@ -2,7 +2,7 @@
 
 Exports differ in the order of their columns, while Spark's CSV reader goes by position. So each
 file is one row, and it is cut into records and fields by expressions that follow its own header.
-``read_large_export`` is for a single file that is too large to be one row.
+A file too large to be one row is first cut into its records by many tasks at once.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from themeloom.functions.parsing import parse_id, parse_year
 from themeloom.functions.text import BYTE_ORDER_MARK
+from themeloom.operators.ordering import total_before
+from themeloom.operators.sharing import SideTable, collect_bounded
+from themeloom.runtime import materialize
 from themeloom.sources import files
 from themeloom.sources.tables import INFERENCE, TRAINING, load_table, table_path
 
@@ -21,6 +24,7 @@ REQUIRED_COLUMNS = {
 }
 RECORD_VERDICTS = ("ragged", "bad_id", "bad_year", "unanswered", "good")
 FILE_FAULTS = ("empty", "bad_header")
+LARGE_FILE_BYTES = 16 * 1024 * 1024
 
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 _FIELD = r'((?:"[^"]*+")++|[^,]*+),'
@@ -109,6 +113,35 @@ def _as_exports(raw_files: DataFrame) -> DataFrame:
     )
 
 
+def _cut_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each record of these files as a small file of its own, after a copy of the header.
+
+    Lines are read in parallel. One ends a record if the quotes up to its end are even in number.
+    """
+    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_modification_time AS modificationTime",
+        "_metadata.file_block_start AS range_no",
+        "monotonically_increasing_id() AS line_no",
+        "value AS line",
+        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
+    )
+    quoted = total_before(materialize(lines), "path", "line_no", "quotes", "earlier_quotes")
+    closed = quoted.selectExpr("*", "1 - (earlier_quotes + quotes) % 2 AS ends")
+    in_order = "sort_array(collect_list(struct(range_no, line_no, line))).line"
+    records = materialize(
+        total_before(closed, "path", "line_no", "ends", "record_no")
+        .groupBy("path", "modificationTime", "record_no")
+        .agg(F.array_join(F.expr(in_order), "\n").alias("record"))
+        .where(~F.col("record").isin("", "\r"))
+    )
+    headers = records.groupBy("path").agg(
+        F.min("record_no").alias("header_no"), F.min_by("record", "record_no").alias("header")
+    )
+    headed = records.join(SideTable.of(headers).joinable, "path").where("record_no > header_no")
+    return headed.withColumn("content", F.concat_ws("\n", "header", "record", F.lit("")))
+
+
 def _split_folders(spark: SparkSession, folder: str) -> str:
     if not folder or not files.exists(spark, folder):
         raise FileNotFoundError(f"export folder is missing: {folder}")
@@ -124,8 +157,12 @@ def load_exports(spark: SparkSession, folder: str) -> DataFrame:
     pattern = _split_folders(spark, folder)
     if files.exists(spark, table_path(folder, "export_files")):
         return load_table(spark, folder, "export_files", spread=True)
-    reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_exports(reader.load(pattern, pathGlobFilter="*.csv"))
+    listed = spark.read.load(pattern, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.csv")
+    is_large = F.col("length") > LARGE_FILE_BYTES
+    exports = _as_exports(listed.where(~is_large))
+    if large := collect_bounded(listed.where(is_large).select("path"), "the list of large exports"):
+        return exports.union(_as_exports(_cut_large_files(spark, [row.path for row in large])))
+    return exports
 
 
 def watch_exports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ from themeloom.functions.text import (
     unescape_line_breaks,
     words,
 )
-from themeloom.sources.store import Store, Version, counted
+from themeloom.runtime import counted
+from themeloom.sources.store import Store, Version
 
 
 def save_lines(store: Store, dataset: str, frame: DataFrame, text: Column | str) -> Version:

@@ -3,8 +3,9 @@
 import numpy as np
 from pyspark.sql import DataFrame
 
+from themeloom.runtime import counted
 from themeloom.sources import files
-from themeloom.sources.store import Store, Version, counted
+from themeloom.sources.store import Store, Version
 
 HEADER_FILE = "_header.mtx"
 

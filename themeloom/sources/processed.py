@@ -9,18 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.operators.columns import ColumnSpec
+from themeloom.runtime import counted
 from themeloom.sources import files
-from themeloom.sources.store import Store, Version, counted
+from themeloom.sources.store import Store, Version
+from themeloom.sources.tables import spread_small_input
 
 FORMATS = ("parquet", "csv")
-DATASET = "processed"
+PROCESSED = "processed"
 SPECIFICATION_FILE = "columns.json"
 
 _SPLIT = "data_split"
-# With these options quotes, backslashes, CR, LF and outer blanks come back as they were written.
+# With these options quotes, backslashes, CR, LF, NUL and outer blanks come back unchanged.
 _LOSSLESS_CSV = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
@@ -56,15 +59,15 @@ def save_processed(
         files.write_text(store.spark, f"{path}/{SPECIFICATION_FILE}", described)
         return {**tally.get, "formats": [name for name in FORMATS if name in formats]}
 
-    return store.publish(DATASET, write)
+    return store.publish(PROCESSED, write)
 
 
-def load_processed(store: Store, split: str | None = None, copy: str | None = None) -> DataFrame:
+def load_processed(store: Store, split: str | None = None, copy: str | None = None, spread: bool = False) -> DataFrame:
     """Load the table, or only the files of one split, typed by its saved specification.
 
     ``copy`` names the format to read; by default Parquet is preferred.
     """
-    version = store.current(DATASET)
+    version = store.current(PROCESSED)
     copy = copy or version.notes["formats"][0]
     if copy not in version.notes["formats"]:
         raise FileNotFoundError(f"{version.path} has no {copy} copy")
@@ -75,6 +78,8 @@ def load_processed(store: Store, split: str | None = None, copy: str | None = No
         # Any text that equals nullValue is read as null, so it must be one that cannot occur.
         reader = reader.options(**_LOSSLESS_CSV, nullValue=uuid.uuid4().hex)
     table = reader.format(copy).load(f"{version.path}/{copy}")
+    if spread:
+        table = spread_small_input(table, version.path)
     if split is not None:
         table = table.where(F.col(_SPLIT) == split)
     return table.select(*(F.col(s.name).alias(s.name, metadata={"kind": s.kind}) for s in specs))

@@ -15,12 +15,11 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from themeloom.operators.sharing import collect_bounded
-from themeloom.runtime import scratch_path
+from themeloom.runtime import counted, scratch_path
 from themeloom.sources import files
 
 log = logging.getLogger(__name__)
@@ -52,12 +51,6 @@ class Version:
         return self.spark.read.schema(StructType.fromJson(self.notes["schema"])).parquet(self.path)
 
 
-def counted(frame: DataFrame) -> tuple[DataFrame, Observation]:
-    """Count a frame's rows as they are written, without a second pass."""
-    observation = Observation()
-    return frame.observe(observation, F.expr("count(1) AS rows")), observation
-
-
 @dataclass(frozen=True)
 class Store:
     """The datasets below ``root``.

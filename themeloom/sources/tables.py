@@ -45,7 +45,7 @@ SCHEMAS = {
 }
 
 _MIN_TASK_BYTES = 128 * 1024
-_SPLITTABLE_BYTES_PER_CORE = 8 * 1024 * 1024
+_SPLITTABLE_BYTES_PER_CORE = 4 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -13,13 +13,13 @@ from themeloom.operators.centroids import (
     usable_embeddings,
 )
 from themeloom.operators.dictionary import NO_BELOW
-from themeloom.operators.ordering import distinct_values, in_batches
+from themeloom.operators.ordering import batch_sizes, in_batches
 from themeloom.operators.phrase_joining import phrase_documents, phrase_table
 from themeloom.operators.topic_model import score_documents
 from themeloom.operators.topic_terms import weight_rows
 from themeloom.operators.topic_training import update_model
 from themeloom.operators.vocabulary import combine_sightings, term_sightings
-from themeloom.runtime import run_together
+from themeloom.runtime import materialize, run_together
 from themeloom.sources.changelog import BatchTable
 from themeloom.sources.models import (
     NUM_TOPICS,
@@ -80,7 +80,8 @@ def stream_emerging_terms(
     combine = partial(combine_sightings, keep=NO_BELOW)
 
     def flag(batch: DataFrame, batch_no: int) -> None:
-        changed = sightings.upsert(batch_no, combine(term_sightings(batch, model.terms)), combine).read()
+        arrived = combine(materialize(term_sightings(batch, model.terms)))
+        changed = sightings.upsert(batch_no, arrived, combine).read()
         qualified = changed.where(F.col("doc_freq") >= NO_BELOW).selectExpr(
             "token", "doc_freq", "array_min(earliest) AS first_seen_at", "array_max(earliest) AS qualified_at"
         )
@@ -152,7 +153,7 @@ def stream_update_model(
 
     def update(batch: DataFrame, batch_no: int) -> None:
         nonlocal model
-        years = [year for year in distinct_values(batch, "app_year") if [batch_no, year] > included]
+        years = [year for year in batch_sizes(batch, "app_year") if [batch_no, year] > included]
         for year, bags in in_batches(model.encode(batch, "app_year"), "app_year", years):
             model = update_model(bags, model)
             save_model(versions, model, includes=[batch_no, year])

@@ -10,7 +10,7 @@ from themeloom.functions.parsing import utc_date
 from themeloom.functions.text import is_placeholder, word_count
 from themeloom.operators.cleaning import APPLICATION, badly_keyed, to_submissions
 from themeloom.plans.cleaning import MergedResponses
-from themeloom.runtime import cached, materialize, run_together
+from themeloom.runtime import cached, materialize, run_together, session_settings
 from themeloom.sources import exports
 from themeloom.sources.changelog import BatchTable
 from themeloom.sources.store import Store
@@ -54,7 +54,13 @@ def stream_export_files(
             quarantine.write(batch_no, exports.rejected(batch))
             table.upsert(batch_no, _combine_deliveries(good), _combine_deliveries)
 
-    run_stream(records, store, load, poll_seconds)
+    # Exports are many and small; by default Spark would list each of them in a task of its own.
+    many_small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 64 * 1024,
+    }
+    with session_settings(spark, many_small_files):
+        run_stream(records, store, load, poll_seconds)
     return table.read()
 
 
