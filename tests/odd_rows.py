@@ -54,7 +54,12 @@ SENTENCES = [
 
 def _responses() -> list[dict]:
     rows = [
-        {"applicant_id": 100 + n, "resp_motive": text, "resp_remarks": TEXTS[-n], "data_split": split}
+        {
+            "applicant_id": 100 + n,
+            "resp_motive": text,
+            "resp_remarks": TEXTS[-n],
+            "data_split": split,
+        }
         for split in ("training", "inference")
         for n, text in enumerate(TEXTS)
     ]
@@ -115,7 +120,13 @@ def odd_rows() -> dict[str, list[dict]]:
         "phrased_docs": _documents(),
         "doc_vectors": _embeddings(),
         "export_files": [
-            dict(file_id=n, file_name="a.csv", data_split="training", delivered_at=NEW_YEAR, csv_text=t)
+            dict(
+                file_id=n,
+                file_name="a.csv",
+                data_split="training",
+                delivered_at=NEW_YEAR,
+                csv_text=t,
+            )
             for n, t in enumerate(EXPORTS)
         ],
         "sentence_docs": [
@@ -123,10 +134,12 @@ def odd_rows() -> dict[str, list[dict]]:
             for n, sentences in enumerate(SENTENCES)
         ],
         "term_rules": [
-            {"rule_no": n - 10, "find_text": find, "put_text": put} for n, (find, put) in enumerate(rules)
+            {"rule_no": n - 10, "find_text": find, "put_text": put}
+            for n, (find, put) in enumerate(rules)
         ],
         "word_lists": [
-            {"list_name": "name", "entry": name} for name in ("Port Ash", "Port Ash Bay", "Ash Port", "?!")
+            {"list_name": "name", "entry": name}
+            for name in ("Port Ash", "Port Ash Bay", "Ash Port", "?!")
         ],
         "saved_phrases": [
             dict(first_word=first, middle=middle, last_word=last, pass_no=pass_no, score=99.0)

@@ -14,7 +14,9 @@ log_gamma = np.vectorize(math.lgamma)
 def digamma(x):
     y = np.asarray(x, dtype=float)[..., None] + np.arange(41)
     far = y[..., -1]
-    series = np.log(far) - 1 / (2 * far) - 1 / (12 * far**2) + 1 / (120 * far**4) - 1 / (252 * far**6)
+    series = (
+        np.log(far) - 1 / (2 * far) - 1 / (12 * far**2) + 1 / (120 * far**4) - 1 / (252 * far**6)
+    )
     return series - (1 / y[..., :-1]).sum(axis=-1)
 
 
@@ -27,7 +29,9 @@ class PlainModel:
     """A saved model that handles one document and one occurrence at a time."""
 
     def __init__(self, data: DataFolder, key="lda20"):
-        (model,), terms = (data.rows(name, model_key=key) for name in ("saved_models", "saved_terms"))
+        (model,), terms = (
+            data.rows(name, model_key=key) for name in ("saved_models", "saved_terms")
+        )
         self.alpha = np.array(model["alpha"])
         self.docs_seen, self.updates_done = model["docs_seen"], model["updates_done"]
         self.rows = {term["token"]: row for row, term in enumerate(terms)}
@@ -77,7 +81,9 @@ class PlainModel:
         for text in texts:
             gamma = self.gamma(text)
             likelihoods = self.factors[self.known(text)] @ np.exp(digamma(gamma))
-            bound += (np.log(likelihoods) - digamma(gamma.sum())).sum() - divergence(gamma, self.alpha)
+            bound += (
+                np.log(likelihoods) - digamma(gamma.sum())
+            ).sum() - divergence(gamma, self.alpha)
         return float(bound)
 
     def weight_rows(self):
@@ -118,7 +124,9 @@ def perplexity_against_frequencies(rows, texts):
 
 def usable_embeddings(data: DataFolder):
     """The embedding of each document that has 112 finite numbers."""
-    rows = {r["doc_id"]: np.array(r["embedding"] or [], dtype=float) for r in data.rows("doc_vectors")}
+    rows = {
+        r["doc_id"]: np.array(r["embedding"] or [], dtype=float) for r in data.rows("doc_vectors")
+    }
     return {key: row for key, row in rows.items() if len(row) == 112 and np.isfinite(row).all()}
 
 
@@ -129,7 +137,9 @@ def reduce_points(points, count=12):
 
 
 def squared_error(points, labels):
-    return sum(((points[labels == k] - points[labels == k].mean(axis=0)) ** 2).sum() for k in set(labels))
+    return sum(
+        ((points[labels == k] - points[labels == k].mean(axis=0)) ** 2).sum() for k in set(labels)
+    )
 
 
 def exact_ward(points):

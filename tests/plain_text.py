@@ -151,10 +151,14 @@ class PlainLanguage:
 def essay_sentences(data: DataFolder):
     """The token lists of each lemmatised essay."""
     essays = data.rows("sentence_docs")
-    return {row["essay_id"]: [words(line) for line in row["sentence_lines"] or []] for row in essays}
+    return {
+        row["essay_id"]: [words(line) for line in row["sentence_lines"] or []] for row in essays
+    }
 
 
 def raw_essays(data: DataFolder, **equal):
     """The essay of each response that has one."""
     rows = data.rows("responses", **equal)
-    return {row["response_id"]: row["resp_motive"] for row in rows if row["resp_motive"] is not None}
+    return {
+        row["response_id"]: row["resp_motive"] for row in rows if row["resp_motive"] is not None
+    }

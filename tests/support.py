@@ -26,7 +26,10 @@ def start_session(shared_folder: Path) -> SparkSession:
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.checkpoint.dir", str(shared_folder))
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config(
+            "spark.driver.extraJavaOptions",
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        )
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
         .getOrCreate()
@@ -85,7 +88,9 @@ def _exact_part(value: object) -> str:
 
 def _close(left: object, right: object, tolerance: float) -> bool:
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
-        return len(left) == len(right) and all(_close(*pair, tolerance) for pair in zip(left, right))
+        return (
+            len(left) == len(right) and all(_close(*pair, tolerance) for pair in zip(left, right))
+        )
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right

@@ -32,7 +32,9 @@ def test_job_agrees_with_sql(spark, data, job, statement):
 
 
 def test_length_columns_of_an_earlier_run_are_replaced(spark):
-    stale = small_frame(spark, [("a b  a", 99, 7)], "resp_x string, resp_x_len int, resp_gone_len int")
+    stale = small_frame(
+        spark, [("a b  a", 99, 7)], "resp_x string, resp_x_len int, resp_gone_len int"
+    )
     featured = lengths.with_length_features(stale)
     assert featured.columns == ["resp_x", "resp_x_len", "resp_x_unique_words"]
     assert_same(featured, [("a b  a", 3, 2)])
@@ -41,12 +43,17 @@ def test_length_columns_of_an_earlier_run_are_replaced(spark):
 @given(st.lists(st.integers(0, 500), min_size=1), st.sampled_from([0.0025, 0.1, 0.5, 0.99]))
 def test_minimum_length_is_the_ceiling_of_the_quantile(sizes, share):
     histogram = [(size, sizes.count(size)) for size in sorted(set(sizes))]
-    assert lengths.minimum_length(histogram, share) == math.ceil(round(np.quantile(sizes, share), 9))
+    assert lengths.minimum_length(histogram, share) == math.ceil(
+        round(np.quantile(sizes, share), 9)
+    )
 
 
 def test_threshold_of_one_or_more_is_a_word_count(spark, folder, output):
     texts = ["one two", "one two three", "n/a"]
-    folder.write("responses", [dict(response_id=n, data_split="training", resp_motive=t) for n, t in enumerate(texts)])
+    folder.write(
+        "responses",
+        [dict(response_id=n, data_split="training", resp_motive=t) for n, t in enumerate(texts)],
+    )
     blanked = answers.null_shortest_answers(spark, folder.path, output, threshold=3)
     assert_same(blanked, [(0, "resp_motive", 2, 3, None), (1, "resp_motive", 3, 3, texts[1])])
     first = report(output, "reports/length_cut")[0]
@@ -58,7 +65,9 @@ def test_estimated_quantiles_are_within_their_error(spark, data):
     assert len(estimates) == 2 * len(answers.BASIS_POINTS)
     for split in ("training", "inference"):
         essays = plain_text.raw_essays(data, data_split=split).values()
-        sizes = np.array([len(plain_text.words(e)) for e in essays if not plain_text.is_placeholder(e)])
+        sizes = np.array(
+            [len(plain_text.words(e)) for e in essays if not plain_text.is_placeholder(e)]
+        )
         for _, points, count, words in (row for row in estimates if row[0] == split):
             assert count == len(sizes) and words in sizes
             assert (sizes < words).sum() <= (points + 5) / 10_000 * count

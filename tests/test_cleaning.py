@@ -40,7 +40,10 @@ def test_cleaning_quarantines_and_reports(spark, folder, output):
     folder.write(
         "responses",
         [
-            *(response(n, 7, year, f"essay {n}") for n, year in enumerate(["2014", "2014", "2015"])),
+            *(
+                response(n, 7, year, f"essay {n}")
+                for n, year in enumerate(["2014", "2014", "2015"])
+            ),
             response(4, 8, "2,014.0"),
             response(3, 8, "2,014.0"),
             response(5, 8, "2015", "N/A"),
@@ -55,7 +58,13 @@ def test_cleaning_quarantines_and_reports(spark, folder, output):
     assert_same(quarantine.select("response_id", "reason"), [(6, "bad_id"), (7, "bad_year")])
     removed = {row["outcome"]: int(row["row_count"]) for row in report(output, "reports/removals")}
     assert removed == dict(
-        unanswered=1, bad_key=2, duplicate=1, multi_applicant=3, single_character=0, placeholder=1, kept=1
+        unanswered=1,
+        bad_key=2,
+        duplicate=1,
+        multi_applicant=3,
+        single_character=0,
+        placeholder=1,
+        kept=1,
     )
 
 
@@ -83,7 +92,11 @@ def test_missing_folder_or_format_is_refused(spark, data, tmp_path):
 
 
 def test_specification_renames_types_and_drops(spark):
-    raw = small_frame(spark, [("007", "2,014.0", "03/04/2015", "x"), ("1e3", "abc", "", "y")], "`Applicant ID` string, year string, signed string, note string")
+    raw = small_frame(
+        spark,
+        [("007", "2,014.0", "03/04/2015", "x"), ("1e3", "abc", "", "y")],
+        "`Applicant ID` string, year string, signed string, note string",
+    )
     specification = [
         ColumnSpec("applicant_id", "id", "bigint", source="Applicant ID"),
         ColumnSpec("year", "year", "int"),
@@ -147,8 +160,13 @@ def test_rerun_on_a_folder_of_csv_files_replaces_the_output(spark, tmp_path, out
 
 def test_merging_resumes_and_is_idempotent(spark, folder, output):
     later = NEW_YEAR.replace(year=2022)
-    folder.write("responses", [response(5, 1, submitted_at=NEW_YEAR), response(6, 2, submitted_at=NEW_YEAR)])
-    folder.write("responses", [response(4, 1, submitted_at=later), response(7, 2, essay="new", submitted_at=later)])
+    folder.write(
+        "responses", [response(5, 1, submitted_at=NEW_YEAR), response(6, 2, submitted_at=NEW_YEAR)]
+    )
+    folder.write(
+        "responses",
+        [response(4, 1, submitted_at=later), response(7, 2, essay="new", submitted_at=later)],
+    )
     expected = [(2021, 2, 2, 0, 2), (2022, 2, 1, 2, 1)]
     assert_same(cleaning.merge_response_batches(spark, folder.path, output), expected)
     interrupt(output, "merged_responses")
@@ -160,12 +178,22 @@ def test_merging_resumes_and_is_idempotent(spark, folder, output):
     assert_same(table, [(4, "training", 1, 2021, "some essay")])
 
 
-def test_large_exports_are_cut_by_many_tasks_without_changing_a_record(spark, data, tmp_path, monkeypatch):
+def test_large_exports_are_cut_by_many_tasks_without_changing_a_record(
+    spark, data, tmp_path, monkeypatch
+):
     (tmp_path / "training").mkdir()
     expected = []
     for export in data.rows("export_files"):
-        (tmp_path / "training" / f"{export['file_id']}.csv").write_bytes((export["csv_text"] or "").encode())
-        expected += [fields for verdict, *fields, _ in plain_text.export_records(export)[1] if verdict != "ragged"]
+        (tmp_path / "training" / f"{export['file_id']}.csv").write_bytes(
+            (export["csv_text"] or "").encode()
+        )
+        expected += [
+            fields
+            for verdict, *fields, _ in plain_text.export_records(export)[1]
+            if verdict != "ragged"
+        ]
     monkeypatch.setattr(exports, "LARGE_FILE_BYTES", 60)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 9_000, "spark.sql.files.openCostInBytes": 0}):
+    with session_settings(
+        spark, {"spark.sql.files.maxPartitionBytes": 9_000, "spark.sql.files.openCostInBytes": 0}
+    ):
         assert_same(cleaning.read_export_files(spark, str(tmp_path)).drop("file_id"), expected)

@@ -33,7 +33,10 @@ def test_job_agrees_with_sql(spark, data, job, statement):
 
 def test_dictionary_limits(spark, folder, output):
     texts = [" ".join(f"in{count}" for count in (4, 5, 6, 7, 8) if n < count) for n in range(10)]
-    folder.write("phrased_docs", [dict(doc_id=n, data_split="training", phrased_text=t) for n, t in enumerate(texts)])
+    folder.write(
+        "phrased_docs",
+        [dict(doc_id=n, data_split="training", phrased_text=t) for n, t in enumerate(texts)],
+    )
     kept = dictionary.build_dictionary(spark, folder.path, output, no_above=0.7)
     assert_same(kept, [("in7", 0, 7), ("in6", 1, 6), ("in5", 2, 5)])
     (sizes,) = report(output, "models/resp_motive/reports/dictionary_size")
@@ -59,7 +62,9 @@ def test_sparse_corpus_is_a_coordinate_matrix_that_can_be_listed(spark, data, ou
 
     listed = dictionary.list_dictionary(spark, data.path, output, models=output)
     assert_same(listed, data.sql(dictionary_sql.TERMS_BY_FREQUENCY))
-    first = [(row["token"], int(row["occurrences"])) for row in report(output, "reports/first_document")]
+    first = [
+        (row["token"], int(row["occurrences"])) for row in report(output, "reports/first_document")
+    ]
     assert_same(first, [(token, count) for _, token, row, _, count in cells if row == 1])
 
 
@@ -70,15 +75,22 @@ def test_vocabulary_estimates_are_within_five_percent(spark, data):
     for year, occurrences, year_terms, terms_so_far in estimates:
         so_far |= set(years[year])
         assert occurrences == years[year].total()
-        assert (year_terms, terms_so_far) == pytest.approx((len(years[year]), len(so_far)), rel=0.05)
+        assert (year_terms, terms_so_far) == pytest.approx(
+            (len(years[year]), len(so_far)), rel=0.05
+        )
 
 
 @pytest.mark.parametrize("share", [0.001, 0.02])
 def test_frequent_terms_are_within_their_error(spark, data, share):
     years = terms_by_year(data)
-    found = {(y, t): rest for y, t, *rest in as_tuples(dictionary.approx_frequent_terms(spark, data.path, share))}
+    found = {
+        (y, t): rest
+        for y, t, *rest in as_tuples(dictionary.approx_frequent_terms(spark, data.path, share))
+    }
     for year, counts in years.items():
-        assert all((year, term) in found for term, n in counts.items() if n >= share * counts.total())
+        assert all(
+            (year, term) in found for term, n in counts.items() if n >= share * counts.total()
+        )
     for (year, term), (frequency, total) in found.items():
         assert total == years[year].total() and years[year][term] >= share / 2 * total
         assert abs(frequency - years[year][term]) <= share / 2 * total

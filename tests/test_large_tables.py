@@ -6,7 +6,17 @@ from pyspark.sql import functions as F
 
 from tests.support import as_tuples, assert_same
 from themeloom.operators import ordering, sharing
-from themeloom.plans import dictionary, embeddings, phrases, phrasing, quality, scoring, themes, training, wording
+from themeloom.plans import (
+    dictionary,
+    embeddings,
+    phrases,
+    phrasing,
+    quality,
+    scoring,
+    themes,
+    training,
+    wording,
+)
 from themeloom.runtime import small_frame
 
 
@@ -35,7 +45,9 @@ def test_result_is_the_same_without_broadcasting(spark, data, request, monkeypat
 def test_broadcast_limit_counts_rows_and_bytes(spark, little_broadcast):
     assert sharing.SideTable.of(spark.range(4)).is_small
     assert not sharing.SideTable.of(spark.range(5)).is_small
-    assert not sharing.SideTable.of(spark.range(1).select(F.lit("long" * 200).alias("key"))).is_small
+    assert not sharing.SideTable.of(
+        spark.range(1).select(F.lit("long" * 200).alias("key"))
+    ).is_small
     with pytest.raises(ValueError, match="more than 3 rows"):
         sharing.collect_bounded(spark.range(4), "numbers", limit=3)
 
@@ -53,4 +65,7 @@ def test_ordering_splits_a_group_that_holds_most_rows(spark, many_partitions):
 
     placed = ordering.with_group_positions(frame, "team", ["amount", "id"])
     quantiles = placed.groupBy("team").agg(ordering.interpolated_quantile("amount", 0.9))
-    assert_same(quantiles, [(k, float(np.quantile([a for t, _, a in rows if t == k], 0.9))) for k in range(3)])
+    assert_same(
+        quantiles,
+        [(k, float(np.quantile([a for t, _, a in rows if t == k], 0.9))) for k in range(3)],
+    )

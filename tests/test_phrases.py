@@ -16,7 +16,11 @@ from themeloom.sources.tables import load_table
 
 def cleaned_answers(data, split):
     rows = as_tuples(data.sql(cleaning_sql.CLEAN_RESPONSES))
-    return {(key, *who): answer for key, part, *who, answer in rows if part == split and answer is not None}
+    return {
+        (key, *who): answer
+        for key, part, *who, answer in rows
+        if part == split and answer is not None
+    }
 
 
 @pytest.mark.parametrize(
@@ -35,7 +39,9 @@ def test_job_agrees_with_sql(spark, data, job, statement):
 
 def test_a_new_year_is_merged_without_redoing_the_earlier_ones(spark, data, folder, output):
     folder.copy(data, "word_lists")
-    folder.write("sentence_docs", [row for row in data.rows("sentence_docs") if row["app_year"] < 2024])
+    folder.write(
+        "sentence_docs", [row for row in data.rows("sentence_docs") if row["app_year"] < 2024]
+    )
     phrases.merge_phrase_counts(spark, folder.path, output)
     earlier = versions(output)
     folder.write("sentence_docs", data.rows("sentence_docs", app_year=2024))
@@ -47,7 +53,10 @@ def test_a_new_year_is_merged_without_redoing_the_earlier_ones(spark, data, fold
 def test_estimated_phrases_are_close_to_the_exact_ones(spark, data):
     sentences = [tokens for essay in essay_sentences(data).values() for tokens in essay]
     exact = PlainLanguage(data).learn(sentences, threshold=57)
-    found = {tuple(pair): (n, score) for *pair, n, score in as_tuples(phrases.approx_phrase_mining(spark, data.path))}
+    found = {
+        tuple(pair): (n, score)
+        for *pair, n, score in as_tuples(phrases.approx_phrase_mining(spark, data.path))
+    }
     assert {pair for pair, (_, score) in exact.items() if score > 63} <= set(found)
     for pair, (count, score) in found.items():
         assert count == exact[pair][0] and 60 < score == pytest.approx(exact[pair][1], rel=0.05)
@@ -58,7 +67,11 @@ def test_second_pass_learns_on_joined_sentences(spark, data, output):
     sentences = [tokens for essay in essay_sentences(data).values() for tokens in essay]
     first = plain.learn(sentences)
     second = plain.learn([plain.join(tokens, first) for tokens in sentences])
-    expected = [(n, *pair, *figures) for n, found in ((1, first), (2, second)) for pair, figures in found.items()]
+    expected = [
+        (n, *pair, *figures)
+        for n, found in ((1, first), (2, second))
+        for pair, figures in found.items()
+    ]
     assert second
     assert_same(phrases.learn_trigram_phrases(spark, data.path, output), expected)
     assert_same(load_phrases(spark, output), expected)
@@ -87,7 +100,9 @@ def test_training_essays_are_phrased_with_every_stage_saved(spark, data, output,
     texts = "training/resp_motive"
     assert sorted(lines(output, f"{texts}/term_lines")) == sorted(expected.values())
     assert len(lines(output, f"{texts}/rewritten_lines")) == len(expected)
-    assert int(report(output, f"{texts}/reports/length_cut")[0]["cut"]) == len(answers) - len(expected)
+    assert int(
+        report(output, f"{texts}/reports/length_cut")[0]["cut"]
+    ) == len(answers) - len(expected)
     for stage in ("unigram_sentences", "bigram_sentences", "trigram_sentences"):
         (shown,) = [message for message in caplog.messages if message.startswith(stage)]
         assert len(shown.splitlines()) == 11 and versions(output, f"{texts}/{stage}")
@@ -101,7 +116,9 @@ def test_inference_essays_are_phrased_from_a_processed_table(spark, data, output
     ]
     cleaning.clean_responses(spark, data.path, output)
     before = set(versions(output))
-    assert_same(phrasing.phrase_inference_responses(spark, data.path, output, processed=output), expected)
+    assert_same(
+        phrasing.phrase_inference_responses(spark, data.path, output, processed=output), expected
+    )
     assert set(versions(output)) - before == set(versions(output, "inference"))
 
 
@@ -119,7 +136,9 @@ def test_each_answer_column_gets_its_own_phrases(spark, data):
 
 def test_phrasing_resumes_after_a_stop(spark, data, output):
     plain, essays = PlainLanguage(data), essay_sentences(data)
-    second = plain.learn([plain.join(s, plain.saved[0]) for essay in essays.values() for s in essay])
+    second = plain.learn(
+        [plain.join(s, plain.saved[0]) for essay in essays.values() for s in essay]
+    )
     expected = [(key, plain.phrase(essay, plain.saved[0], second)) for key, essay in essays.items()]
     assert_same(phrasing.resume_phrasing(spark, data.path, output), expected)
 

@@ -44,7 +44,10 @@ def test_one_model_is_found_by_version_and_topic_count(spark, data):
 def test_window_counts_equal_those_of_listed_windows(spark, monkeypatch, width):
     monkeypatch.setattr(coherence, "_BITMAP_WORDS", 20)
     random = np.random.default_rng(width)
-    texts = [random.choice(list("abcz"), n, p=[0.01, 0.02, 0.2, 0.77]).tolist() for n in (0, 1, 64, 65, 700, 2, 300)]
+    texts = [
+        random.choice(list("abcz"), n, p=[0.01, 0.02, 0.2, 0.77]).tolist()
+        for n in (0, 1, 64, 65, 700, 2, 300)
+    ]
     windows = [set(t[s : s + width]) for t in texts for s in range(max(1, len(t) - width + 1))]
     terms = ["a", "b", "c", "absent"]
     expected = [
@@ -65,8 +68,12 @@ def test_perplexity(spark, data):
 
 def test_fitted_prior_explains_the_mean_log_mixture(spark, data):
     model = PlainModel(data)
-    gammas = [model.gamma(text) for text in texts_of(data, data_split="training") if model.known(text)]
-    _, saved, fitted = map(np.array, zip(*sorted(as_tuples(quality.fit_topic_prior(spark, data.path)))))
+    gammas = [
+        model.gamma(text) for text in texts_of(data, data_split="training") if model.known(text)
+    ]
+    _, saved, fitted = map(
+        np.array, zip(*sorted(as_tuples(quality.fit_topic_prior(spark, data.path))))
+    )
     logs = [plain_models.digamma(g) - plain_models.digamma(g.sum()) for g in (fitted, *gammas)]
     assert logs[0] == pytest.approx(np.mean(logs[1:], axis=0), rel=1e-9)
     assert saved.tolist() == model.alpha.tolist()
@@ -87,7 +94,9 @@ def test_special_functions(x):
 @given(st.lists(st.tuples(st.floats(1e-3, 100), st.floats(1e-3, 100)), min_size=2, max_size=30))
 def test_a_dirichlet_is_recovered_from_any_start(pairs):
     truth, start = map(np.array, zip(*pairs))
-    assert dirichlet.fit_dirichlet(dirichlet.expected_log(truth), start) == pytest.approx(truth, rel=1e-6)
+    assert dirichlet.fit_dirichlet(
+        dirichlet.expected_log(truth), start
+    ) == pytest.approx(truth, rel=1e-6)
 
 
 def test_quality_table_of_the_saved_models(spark, data):

@@ -10,10 +10,14 @@ from themeloom.sources.tables import SCHEMAS
 # For each table that grows, a row with nothing but the values that are never null.
 _BARE_ROWS = {
     "responses": dict(response_id=1, data_split="training"),
-    "export_files": dict(file_id=1, file_name="a.csv", data_split="training", delivered_at=NEW_YEAR),
+    "export_files": dict(
+        file_id=1, file_name="a.csv", data_split="training", delivered_at=NEW_YEAR
+    ),
     "entity_spans": dict(response_id=1),
     "sentence_docs": dict(essay_id=1, app_year=2021),
-    "phrased_docs": dict(doc_id=1, applicant_id=1, app_year=2021, data_split="training", phrased_at=NEW_YEAR),
+    "phrased_docs": dict(
+        doc_id=1, applicant_id=1, app_year=2021, data_split="training", phrased_at=NEW_YEAR
+    ),
     "doc_vectors": dict(doc_id=1),
 }
 

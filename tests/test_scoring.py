@@ -37,8 +37,13 @@ def test_inference_scores_and_exports_every_document(spark, data, scored, output
     expected = [(d.doc_id, d.applicant_id, d.weights, d.topic) for d in new]
     assert_same(scoring.infer_topics(spark, data.path, output), expected)
     exported = report(output, "inference/topic_weights_lda20_phrased_docs")
-    assert_same([(int(r["doc_id"]), float(r["topic_19"])) for r in exported], [(d.doc_id, d.weights[19]) for d in new])
-    counted = [tuple(map(int, row.values())) for row in report(output, "inference/reports/dominant_topics")]
+    assert_same(
+        [(int(r["doc_id"]), float(r["topic_19"])) for r in exported],
+        [(d.doc_id, d.weights[19]) for d in new],
+    )
+    counted = [
+        tuple(map(int, row.values())) for row in report(output, "inference/reports/dominant_topics")
+    ]
     assert counted == [(t, sum(d.topic == t for d in new), len(new)) for t in range(20)]
 
 
@@ -46,7 +51,9 @@ def test_raw_essays_are_phrased_and_scored(spark, data, output):
     result, model = scoring.score_raw_responses(spark, data.path, output), PlainModel(data)
     phrased = as_tuples(Store(spark, output).load("inference/resp_motive/phrased"))
     assert phrased
-    assert_same(result, [(key, applicant, *model.score(text)) for key, applicant, _, text in phrased])
+    assert_same(
+        result, [(key, applicant, *model.score(text)) for key, applicant, _, text in phrased]
+    )
 
 
 def test_missing_arguments_and_models_are_refused(spark, data):
@@ -60,7 +67,9 @@ def test_missing_arguments_and_models_are_refused(spark, data):
 
 
 def test_dominant_topic_counts(spark, data, scored):
-    counts, totals = Counter((d.data_split, d.topic) for d in scored), Counter(d.data_split for d in scored)
+    counts, totals = (
+        Counter((d.data_split, d.topic) for d in scored), Counter(d.data_split for d in scored)
+    )
     expected = [(split, t, counts[split, t], totals[split]) for split in totals for t in range(20)]
     assert_same(scoring.dominant_topic_counts(spark, data.path), expected)
 
@@ -77,9 +86,18 @@ def test_sparse_weights(spark, data, scored):
 
 def test_trends(spark, data, informative):
     years = Counter(d.app_year for d in informative)
-    means = {y: np.mean([d.weights for d in informative if d.app_year == y], axis=0).tolist() for y in years}
+    means = {
+        y: np.mean([d.weights for d in informative if d.app_year == y], axis=0).tolist()
+        for y in years
+    }
     expected = [
-        (year, topic, years[year], mean, mean / means[year - 1][topic] if year - 1 in years else None)
+        (
+            year,
+            topic,
+            years[year],
+            mean,
+            mean / means[year - 1][topic] if year - 1 in years else None,
+        )
         for year in years
         for topic, mean in enumerate(means[year])
     ]
@@ -90,7 +108,10 @@ def test_representative_documents(spark, data, informative):
     expected = []
     for topic in range(20):
         ranked = sorted((-round(d.weights[topic], 5), d.doc_id, d) for d in informative)[:10]
-        expected += [(topic, n, d.doc_id, d.applicant_id, d.weights[topic]) for n, (*_, d) in enumerate(ranked, 1)]
+        expected += [
+            (topic, n, d.doc_id, d.applicant_id, d.weights[topic])
+            for n, (*_, d) in enumerate(ranked, 1)
+        ]
     assert_same(scoring.representative_documents(spark, data.path), expected)
 
 
@@ -98,7 +119,9 @@ def test_cooccurrence(spark, data, informative):
     raised = [[t for t, weight in enumerate(d.weights) if weight >= 0.1] for d in informative]
     alone = Counter(topic for topics in raised for topic in topics)
     together = Counter(pair for topics in raised for pair in combinations(topics, 2))
-    expected = [(a, b, n, n * len(raised) / (alone[a] * alone[b])) for (a, b), n in together.items()]
+    expected = [
+        (a, b, n, n * len(raised) / (alone[a] * alone[b])) for (a, b), n in together.items()
+    ]
     assert_same(scoring.topic_cooccurrence(spark, data.path), expected)
 
 

@@ -29,7 +29,11 @@ def test_stages_are_reused_only_for_the_same_inputs_and_settings(spark, tmp_path
     source.write_text("one")
 
     def run(**settings):
-        return Store(spark, output).restartable([str(source)], **settings).stage("a", lambda: spark.range(1))
+        return (
+            Store(spark, output)
+            .restartable([str(source)], **settings)
+            .stage("a", lambda: spark.range(1))
+        )
 
     assert run(size=1) == run(size=1) != run(size=2)
     source.write_text("one more")
@@ -40,7 +44,12 @@ def test_stages_are_reused_only_for_the_same_inputs_and_settings(spark, tmp_path
 def test_batch_table_upserts_deletes_and_compacts(spark, monkeypatch, output):
     monkeypatch.setattr(changelog, "COMPACT_AFTER_BATCHES", 3)
     table = BatchTable(Store(spark, output), "table", "key int, value string", ["key"])
-    batches = [[(1, "a", False), (2, "b", False)], [(1, "c", False)], [(2, None, True)], [(3, "d", False)]]
+    batches = [
+        [(1, "a", False), (2, "b", False)],
+        [(1, "c", False)],
+        [(2, None, True)],
+        [(3, "d", False)],
+    ]
     for batch_no, rows in enumerate(batches):
         frame = runtime.small_frame(spark, rows, "key int, value string, deleted boolean")
         assert table.write(batch_no, frame) == table.write(batch_no, frame)
@@ -54,7 +63,9 @@ def test_batch_table_upserts_deletes_and_compacts(spark, monkeypatch, output):
 
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda name, default: default))
+    session = SimpleNamespace(
+        sparkContext=context, conf=SimpleNamespace(get=lambda name, default: default)
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(session)
 
@@ -67,10 +78,14 @@ def test_command_line_options_follow_the_job():
     arguments = "choose_topic_count data --output out --topic-counts 5 8".split()
     parsed = cli.build_parser().parse_args(arguments)
     assert (parsed.data_dir, parsed.output, parsed.topic_counts) == ("data", "out", [5, 8])
-    assert not cli.build_parser().parse_args("normalize_terms data --no-ignore-case".split()).ignore_case
+    assert not cli.build_parser().parse_args(
+        "normalize_terms data --no-ignore-case".split()
+    ).ignore_case
 
 
 def test_command_line_runs_a_job(spark, data, monkeypatch, output):
-    monkeypatch.setattr(cli, "session_builder", lambda name: SimpleNamespace(getOrCreate=lambda: spark))
+    monkeypatch.setattr(
+        cli, "session_builder", lambda name: SimpleNamespace(getOrCreate=lambda: spark)
+    )
     cli.main(["answer_column_coverage", data.path, "--result", output, "--quiet"])
     assert_same(spark.read.parquet(output), data.sql(answers_sql.COLUMN_COVERAGE))

@@ -47,14 +47,34 @@ def run_in_deliveries(spark, job, data, folder, output, streamed, standing=(), u
 @pytest.mark.parametrize(
     "job, statement, streamed, standing, unfinished",
     [
-        (intake.stream_clean_responses, cleaning_sql.CLEAN_RESPONSES, "responses", [], "cleaning_stream/merged_responses"),
+        (
+            intake.stream_clean_responses,
+            cleaning_sql.CLEAN_RESPONSES,
+            "responses",
+            [],
+            "cleaning_stream/merged_responses",
+        ),
         (intake.stream_daily_intake, intake_sql.DAILY_INTAKE, "responses", [], None),
-        (documents.stream_emerging_terms, documents_sql.EMERGING_TERMS, "phrased_docs", _MODEL, "term_stream/emerging_terms"),
-        (documents.stream_theme_centroids, documents_sql.CENTROIDS_WITH_SPREAD, "doc_vectors", ["phrased_docs"], None),
+        (
+            documents.stream_emerging_terms,
+            documents_sql.EMERGING_TERMS,
+            "phrased_docs",
+            _MODEL,
+            "term_stream/emerging_terms",
+        ),
+        (
+            documents.stream_theme_centroids,
+            documents_sql.CENTROIDS_WITH_SPREAD,
+            "doc_vectors",
+            ["phrased_docs"],
+            None,
+        ),
     ],
     ids=["cleaning", "intake", "terms", "centroids"],
 )
-def test_final_table_agrees_with_sql(spark, data, folder, output, job, statement, streamed, standing, unfinished):
+def test_final_table_agrees_with_sql(
+    spark, data, folder, output, job, statement, streamed, standing, unfinished
+):
     final = run_in_deliveries(spark, job, data, folder, output, streamed, standing, unfinished)
     assert_same(final, data.sql(statement))
 
@@ -63,7 +83,9 @@ def test_arriving_essays_are_phrased_once(spark, data, folder, output):
     job, standing = documents.stream_phrase_documents, ["saved_phrases", "word_lists"]
     final = run_in_deliveries(spark, job, data, folder, output, "sentence_docs", standing)
     plain = PlainLanguage(data)
-    expected = [(key, plain.phrase(essay, *plain.saved)) for key, essay in essay_sentences(data).items()]
+    expected = [
+        (key, plain.phrase(essay, *plain.saved)) for key, essay in essay_sentences(data).items()
+    ]
     assert_same(final.drop("app_year"), expected)
 
 
@@ -90,7 +112,9 @@ def test_no_year_is_skipped_or_learned_twice(spark, data, folder, output):
     forget_last_batch(output)
     interrupt(output, "update_stream/models")
     folder.write("phrased_docs", [row for row in rows if row["app_year"] > 2021])
-    assert_same(documents.stream_update_model(spark, folder.path, output), plain.weight_rows(), 1e-7)
+    assert_same(
+        documents.stream_update_model(spark, folder.path, output), plain.weight_rows(), 1e-7
+    )
     assert len(versions(output)) == len(years)
 
 
@@ -98,7 +122,9 @@ def test_each_landed_export_is_loaded_once(spark, tmp_path, output):
     landing = tmp_path / "landing"
     (landing / "training").mkdir(parents=True)
     header = "Applicant ID,App Year,Motive\n"
-    (landing / "training" / "20210101T000000.000000Z_a.csv").write_text(header + '1,2021,"a,\nb"\nx,2021,c\n')
+    (landing / "training" / "20210101T000000.000000Z_a.csv").write_text(
+        header + '1,2021,"a,\nb"\nx,2021,c\n'
+    )
     (landing / "training" / "wrong.csv").write_text("Applicant ID,Essay\n1,d\n")
     intake.stream_export_files(spark, str(landing), output)
     forget_last_batch(output)
@@ -106,7 +132,9 @@ def test_each_landed_export_is_loaded_once(spark, tmp_path, output):
     earlier = NEW_YEAR - timedelta(days=900)
     (landing / "inference").mkdir()
     for split in ("training", "inference"):
-        (landing / split / "old.csv").write_text('Motive,App Year,Applicant ID\n"a,\nb","2,021",01\n')
+        (landing / split / "old.csv").write_text(
+            'Motive,App Year,Applicant ID\n"a,\nb","2,021",01\n'
+        )
         os.utime(landing / split / "old.csv", (earlier.timestamp(),) * 2)
     assert_same(
         intake.stream_export_files(spark, str(landing), output),

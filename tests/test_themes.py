@@ -25,9 +25,13 @@ def test_job_agrees_with_sql(spark, data, many_partitions, job, statement):
 
 
 def test_theme_documents_are_written_in_order(spark, data, many_partitions, output):
-    assert_same(themes.theme_documents(spark, data.path, output), data.sql(themes_sql.ESSAY_OFFSETS))
+    assert_same(
+        themes.theme_documents(spark, data.path, output), data.sql(themes_sql.ESSAY_OFFSETS)
+    )
     for theme in range(5):
-        essays = sorted((r["doc_id"], r["phrased_text"]) for r in data.rows("phrased_docs", reader_theme=theme))
+        essays = sorted(
+            (r["doc_id"], r["phrased_text"]) for r in data.rows("phrased_docs", reader_theme=theme)
+        )
         expected = "".join(f"{text} " for _, text in essays if text is not None)
         assert text_of(versions(output)[0] / f"theme={theme}") == expected
     assert len(list((versions(output)[0] / "theme=0").glob("part-*"))) > 1
@@ -39,7 +43,9 @@ def test_distance_matrix_is_written_with_its_shape(spark, data, output):
     written = versions(output)[0] / "matrix.tsv"
     matrix = np.loadtxt(written)
     assert written.read_text().startswith(f"#{len(matrix)}\t{len(matrix)}\n")
-    assert matrix.ravel() == pytest.approx([distance for *_, distance in sorted(as_tuples(expected))])
+    assert matrix.ravel() == pytest.approx(
+        [distance for *_, distance in sorted(as_tuples(expected))]
+    )
     assert (matrix == matrix.T).all() and not matrix.diagonal().any()
 
 
@@ -48,7 +54,9 @@ def test_kmeans_from_the_readers_centroids(spark, data, iterations):
     vectors = usable_embeddings(data)
     given = {row["doc_id"]: row["reader_theme"] for row in data.rows("phrased_docs")}
     points, labels = np.array(list(vectors.values())), np.array([given[key] for key in vectors])
-    centres = {theme: points[labels == theme].mean(axis=0) for theme in sorted(set(labels) - {None})}
+    centres = {
+        theme: points[labels == theme].mean(axis=0) for theme in sorted(set(labels) - {None})
+    }
     for _ in range(iterations):
         distances = [np.linalg.norm(points - centre, axis=1) for centre in centres.values()]
         labels = np.array(list(centres))[np.argmin(distances, axis=0)]

@@ -19,11 +19,18 @@ MODELS = "models/resp_motive"
 
 def write_two_planted_themes(folder):
     random = np.random.default_rng(0)
-    texts = [" ".join(f"{'ab'[n % 2]}{term}" for term in random.integers(10, size=30)) for n in range(60)]
+    texts = [
+        " ".join(f"{'ab'[n % 2]}{term}" for term in random.integers(10, size=30)) for n in range(60)
+    ]
     folder.write(
         "phrased_docs",
         [
-            dict(doc_id=n, applicant_id=n, data_split="training" if n < 40 else "inference", phrased_text=text)
+            dict(
+                doc_id=n,
+                applicant_id=n,
+                data_split="training" if n < 40 else "inference",
+                phrased_text=text,
+            )
             for n, text in enumerate(texts)
         ],
     )
@@ -42,11 +49,16 @@ def test_variational_training(spark, data, output):
     assert np.bincount(topics, probabilities) == pytest.approx(np.ones(20))
     saved = load_model(spark, output, 20)
     assert (alphas == saved.alpha[topics]).all() and len(set(alphas)) == 20 and alphas.min() > 0
-    assert {len(row["top_terms"].split()) for row in report(output, f"{MODELS}/reports/top_terms")} == {50}
+    assert {
+        len(row["top_terms"].split()) for row in report(output, f"{MODELS}/reports/top_terms")
+    } == {50}
 
 
 def test_training_by_assignment_places_every_occurrence(spark, data):
-    rows, texts = as_tuples(training.train_lda_assignments(spark, data.path)), texts_of(data, data_split="training")
+    rows, texts = (
+        as_tuples(training.train_lda_assignments(spark, data.path)),
+        texts_of(data, data_split="training"),
+    )
     assert_good_topics([row[:3] for row in rows], texts)
     occurring, placed = Counter(term for text in texts for term in words(text)), Counter()
     for _, token, assigned, frequency in rows:
@@ -69,7 +81,9 @@ def test_sweep_figures_can_be_recomputed_from_the_saved_models(spark, data, fold
     texts = texts_of(data, data_split="training")
     folder.copy(data, "phrased_docs")
     for row in rows:
-        model, key = load_model(spark, output, row.num_topics, name="trial_resp_motive"), str(row.num_topics)
+        model, key = (
+            load_model(spark, output, row.num_topics, name="trial_resp_motive"), str(row.num_topics)
+        )
         folder.write("saved_terms", model.keyed_terms(key).toArrow().to_pylist())
         folder.write("saved_models", [dict(model_key=key, alpha=model.alpha)])
     c_v, u_mass = (
@@ -80,14 +94,18 @@ def test_sweep_figures_can_be_recomputed_from_the_saved_models(spark, data, fold
     for row in rows:
         plain = PlainModel(folder, str(row.num_topics))
         perp = 2 ** (-plain.bound(texts) / sum(len(plain.known(text)) for text in texts))
-        assert (row.c_v, row.u_mass, row.perp) == pytest.approx((c_v[row.num_topics], u_mass[row.num_topics], perp))
+        assert (row.c_v, row.u_mass, row.perp) == pytest.approx(
+            (c_v[row.num_topics], u_mass[row.num_topics], perp)
+        )
         assert (row.documents, row.dictionary_size) == (len(texts), len(dictionary_of(texts)))
         ranked = [sorted(zip(-topic, plain.rows))[:20] for topic in plain.weights.T]
         assert row.top_terms == [[token for _, token in topic] for topic in ranked]
     assert len(report(output, "models/trial_resp_motive/reports/quality")) == 2
 
 
-@pytest.mark.parametrize("wrong", [{"prefix": None}, {"max_topics": None}, {"min_topics": 30}, {"step": 0}])
+@pytest.mark.parametrize(
+    "wrong", [{"prefix": None}, {"max_topics": None}, {"min_topics": 30}, {"step": 0}]
+)
 def test_sweep_refuses_missing_or_empty_settings(spark, data, wrong):
     with pytest.raises(ValueError):
         training.train_topic_sweep(spark, data.path, **wrong)
@@ -97,9 +115,15 @@ def test_resumed_sweep_trains_only_what_is_missing(spark, folder, output):
     write_two_planted_themes(folder)
     for key, year, tokens in [("a", 2019, "uv"), ("b", 2020, "yx"), ("c", 2020, "pq")]:
         saved = dict(num_topics=2, alpha=[0.1, 0.1], docs_seen=1, updates_done=1)
-        folder.write("saved_models", [dict(model_key=key, saved_at=NEW_YEAR.replace(year=year), **saved)])
-        terms = [dict(token_id=n, token=token, weights=[1.0, 2.0 - n]) for n, token in enumerate(tokens)]
-        folder.write("saved_terms", [dict(model_key=key, doc_freq=5, eta=0.1, **term) for term in terms])
+        folder.write(
+            "saved_models", [dict(model_key=key, saved_at=NEW_YEAR.replace(year=year), **saved)]
+        )
+        terms = [
+            dict(token_id=n, token=token, weights=[1.0, 2.0 - n]) for n, token in enumerate(tokens)
+        ]
+        folder.write(
+            "saved_terms", [dict(model_key=key, doc_freq=5, eta=0.1, **term) for term in terms]
+        )
 
     def sweep():
         return sorted(as_tuples(training.resume_topic_sweep(spark, folder.path, output, 1, 3, 1)))
@@ -111,17 +135,27 @@ def test_resumed_sweep_trains_only_what_is_missing(spark, folder, output):
     assert {row[0] for row in sweep() if not row[2]} == {3}
     finished = versions(output)
     assert all(row[2] for row in sweep()) and versions(output) == finished
-    assert [row["num_topics"] for row in report(output, f"{MODELS}/reports/quality")] == ["1", "2", "3"]
+    assert [
+        row["num_topics"] for row in report(output, f"{MODELS}/reports/quality")
+    ] == ["1", "2", "3"]
 
 
 def test_topic_count_is_chosen_on_unseen_documents(spark, data, output):
     texts = texts_of(data, data_split="training")
     known = dictionary_of(texts)
     counts = Counter(term for text in texts for term in words(text) if term in known)
-    unseen = [t for text in texts_of(data, data_split="inference") for t in words(text) if t in known]
+    unseen = [
+        t for text in texts_of(data, data_split="inference") for t in words(text) if t in known
+    ]
     baseline = counts.total() / math.exp(np.mean([math.log(counts[term]) for term in unseen]))
     one, ten = sorted(as_tuples(training.choose_topic_count(spark, data.path, output, (1, 10))))
-    assert one == (1, len(unseen), pytest.approx(baseline), pytest.approx(baseline, rel=0.02), False)
+    assert one == (
+        1,
+        len(unseen),
+        pytest.approx(baseline),
+        pytest.approx(baseline, rel=0.02),
+        False,
+    )
     assert ten[3] < 0.7 * baseline and ten[4]
     (chosen,) = report(output, f"{MODELS}/reports/chosen_model")
     assert load_model(spark, output, 10).version == chosen["version"]
@@ -131,7 +165,9 @@ def test_update_adds_a_version_and_keeps_the_old_one(spark, data, output):
     plain, batch = PlainModel(data), texts_of(data, data_split="inference")
     for models in (None, output):
         plain.update(batch)
-        assert_same(training.update_saved_model(spark, data.path, output, models), plain.weight_rows())
+        assert_same(
+            training.update_saved_model(spark, data.path, output, models), plain.weight_rows()
+        )
     newest = load_model(spark, output)
     assert (newest.docs_seen, newest.updates_done) == (plain.docs_seen, plain.updates_done)
     interrupt(output, f"{MODELS}/20_topics")
@@ -140,7 +176,9 @@ def test_update_adds_a_version_and_keeps_the_old_one(spark, data, output):
 
 def test_update_from_raw_essays(spark, data, output):
     updated, plain = training.update_model_from_raw(spark, data.path, output), PlainModel(data)
-    plain.update([row[-1] for row in as_tuples(Store(spark, output).load("inference/resp_motive/phrased"))])
+    plain.update(
+        [row[-1] for row in as_tuples(Store(spark, output).load("inference/resp_motive/phrased"))]
+    )
     assert_same(updated, plain.weight_rows())
 
 
@@ -148,16 +186,22 @@ def test_refit_goes_on_after_its_last_finished_pass(spark, data, output):
     plain = PlainModel(data)
     for _ in range(3):
         plain.refit(texts_of(data, data_split="training"))
-    assert_same(training.refit_saved_model(spark, data.path, output, passes=3), plain.weight_rows(), 1e-7)
+    assert_same(
+        training.refit_saved_model(spark, data.path, output, passes=3), plain.weight_rows(), 1e-7
+    )
     interrupt(output, f"{MODELS}/20_topics")
     interrupt(output, f"{MODELS}/refit/pass_2")
-    assert_same(training.refit_saved_model(spark, data.path, output, passes=3), plain.weight_rows(), 1e-7)
+    assert_same(
+        training.refit_saved_model(spark, data.path, output, passes=3), plain.weight_rows(), 1e-7
+    )
     assert len(list(versions(output, f"{MODELS}/refit/pass_1")[0].parent.iterdir())) == 1
 
 
 def test_training_from_raw_essays_restarts_and_serves_scoring(spark, data, output):
     rows = as_tuples(training.raw_responses_to_topics(spark, data.path, output))
-    texts = [row[-1] for row in as_tuples(Store(spark, output).load("training/resp_motive/phrased"))]
+    texts = [
+        row[-1] for row in as_tuples(Store(spark, output).load("training/resp_motive/phrased"))
+    ]
     assert_good_topics([(topic, token, p) for topic, token, _, p in rows], texts)
     assert {token: doc_freq for _, token, doc_freq, _ in rows} == dictionary_of(texts)
     finished = versions(output)

@@ -39,7 +39,9 @@ def test_job_agrees_with_sql(spark, data, job, statement):
 def test_lemma_sentences_agree_with_sql_and_are_written(spark, data, output):
     expected = data.sql(wording_sql.LEMMA_SENTENCES)
     assert_same(wording.lemma_sentences(spark, data.path, output), expected)
-    assert sorted(lines(output, "sentence_lines")) == sorted(map(" ".join, expected["lemmas"].to_pylist()))
+    assert sorted(lines(output, "sentence_lines")) == sorted(
+        map(" ".join, expected["lemmas"].to_pylist())
+    )
 
 
 def test_rules_apply_in_order_and_their_hits_are_counted(spark, data):
@@ -58,7 +60,10 @@ def test_rules_apply_in_order_and_their_hits_are_counted(spark, data):
 
 @settings(max_examples=1000, deadline=None)
 @given(
-    st.lists(st.tuples(st.text(_LETTERS, min_size=1, max_size=3), st.text(_LETTERS, max_size=3)), min_size=1),
+    st.lists(
+        st.tuples(st.text(_LETTERS, min_size=1, max_size=3), st.text(_LETTERS, max_size=3)),
+        min_size=1,
+    ),
     st.text(_LETTERS, max_size=60),
 )
 def test_any_rules_act_like_one_regular_expression_after_another(pairs, text):
@@ -94,13 +99,24 @@ def test_longest_rule_wins(spark, data):
 
 def test_listed_names_are_found(spark, data):
     plain = PlainLanguage(data)
-    expected = [(key, *span) for key, text in raw_essays(data).items() for span in plain.find_names(text)]
+    expected = [
+        (key, *span) for key, text in raw_essays(data).items() for span in plain.find_names(text)
+    ]
     assert_same(wording.find_listed_names(spark, data.path), expected)
 
 
 def labels_of(data, essays):
-    reviewed = [r for r in data.rows("entity_spans") if r["spans"] is not None and r["response_id"] in essays]
-    spans = {(r["response_id"], s["start_char"], s["end_char"]) for r in reviewed for s in r["spans"] if s}
+    reviewed = [
+        r
+        for r in data.rows("entity_spans")
+        if r["spans"] is not None and r["response_id"] in essays
+    ]
+    spans = {
+        (r["response_id"], s["start_char"], s["end_char"])
+        for r in reviewed
+        for s in r["spans"]
+        if s
+    }
     labels = {s for s in spans if None not in s and 0 <= s[1] < s[2] <= len(essays[s[0]])}
     return labels, {row["response_id"] for row in reviewed}
 
@@ -115,7 +131,9 @@ def test_recogniser_beats_a_list_of_seen_names_on_unseen_essays(spark, data, out
         judged = {mark for mark in marks if mark[0] in reviewed}
         return 2 * len(judged & labels) / (len(judged) + len(labels))
 
-    listed = [(key, *span[:2]) for key in unseen for span in leftmost_longest(patterns, unseen[key])]
+    listed = [
+        (key, *span[:2]) for key in unseen for span in leftmost_longest(patterns, unseen[key])
+    ]
     marks = sorted(as_tuples(wording.learn_name_recognizer(spark, data.path, output)))
     assert f1(marks) >= f1(listed) > 0.5
     assert float(report(output, "reports/name_recognizer")[0]["f1"]) == pytest.approx(f1(marks))
@@ -126,24 +144,34 @@ def test_recogniser_beats_a_list_of_seen_names_on_unseen_essays(spark, data, out
     plain = PlainLanguage(data)
     rewritten = {key: plain.normalize(text)[0] for key, text in unseen.items()}
     checked = [row for row in found if row.response_id in rewritten]
-    assert all(row.name == rewritten[row.response_id][row.start_char : row.end_char] for row in checked)
+    assert all(
+        row.name == rewritten[row.response_id][row.start_char : row.end_char] for row in checked
+    )
     assert {"person", "place", "org"} <= {row.kind for row in checked}
 
 
 def test_sentence_ends_are_found_in_unseen_essays_without_punctuation(spark, data, folder, output):
-    plain, unseen, found = PlainLanguage(data), raw_essays(data, data_split="inference"), defaultdict(list)
-    for key, _, lemmas in sorted(as_tuples(wording.parse_sentences_statistical(spark, data.path, output))):
+    plain, unseen, found = (
+        PlainLanguage(data), raw_essays(data, data_split="inference"), defaultdict(list)
+    )
+    for key, _, lemmas in sorted(
+        as_tuples(wording.parse_sentences_statistical(spark, data.path, output))
+    ):
         found[key].append(lemmas)
 
     def ends(sentences_of):
-        return {(key, end) for key in unseen for end in accumulate(map(len, sentences_of(key)[:-1]))}
+        return {
+            (key, end) for key in unseen for end in accumulate(map(len, sentences_of(key)[:-1]))
+        }
 
     guessed, true = ends(found.__getitem__), ends(lambda key: plain.lemmatize(unseen[key]))
     assert 2 * len(guessed & true) / (len(guessed) + len(true)) > 0.85
 
     texts = ["", "?", "Walkers met Walkers The walkers left"]
     folder.write("word_lists", [dict(list_name="lemma", entry="walkers", lemma="walker")])
-    folder.write("responses", [dict(response_id=n, resp_motive=text) for n, text in enumerate(texts)])
+    folder.write(
+        "responses", [dict(response_id=n, resp_motive=text) for n, text in enumerate(texts)]
+    )
     unseen_odds = {"opening_small": -9.0, "opening_capital": -1.0, "closing": 0.0}
     schema = "word string, opening_small double, opening_capital double, closing double"
     odds = small_frame(spark, [("the", -9.0, 9.0, 0.0)], schema)

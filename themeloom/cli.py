@@ -27,7 +27,9 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser("themeloom", description="Find the themes in free-text answers.")
+    parser = argparse.ArgumentParser(
+        "themeloom", description="Find the themes in free-text answers."
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)

@@ -37,7 +37,9 @@ class PhraseFinder:
     The phrases whose numbers are in ``any_case`` match in any case, the others only in their own.
     """
 
-    def __init__(self, phrases: Sequence[str], any_case: Container[int] = (), whole_words: bool = True):
+    def __init__(
+        self, phrases: Sequence[str], any_case: Container[int] = (), whole_words: bool = True
+    ):
         self._phrases, self._any_case, self._whole_words = phrases, any_case, whole_words
         self.fold = fold_case if any_case else str
         self.longest = max(map(len, phrases), default=0)
@@ -50,7 +52,9 @@ class PhraseFinder:
         return self._automaton.iter(folded) if self.longest else ()
 
     def _holds(self, text: str, start: int, end: int, phrase: int) -> bool:
-        if self._whole_words and (_in_word(text[start - 1 : start]) or _in_word(text[end : end + 1])):
+        if self._whole_words and (
+            _in_word(text[start - 1 : start]) or _in_word(text[end : end + 1])
+        ):
             return False
         return phrase in self._any_case or text[start:end] == self._phrases[phrase]
 

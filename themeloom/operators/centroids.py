@@ -51,7 +51,9 @@ def usable_embeddings(vectors: DataFrame, size: int = EMBEDDING_SIZE) -> DataFra
 
 def unusable_embeddings(vectors: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
     """All other rows, with the ``reason``."""
-    return vectors.withColumn("reason", embedding_fault("embedding", size)).where("reason IS NOT NULL")
+    return vectors.withColumn("reason", embedding_fault("embedding", size)).where(
+        "reason IS NOT NULL"
+    )
 
 
 def centroids(frame: DataFrame, label: str) -> DataFrame:
@@ -119,7 +121,9 @@ def two_nearest(frame: DataFrame, centres: Centres) -> DataFrame:
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches if len(centres.labels) else ():
-            distances = centres.distances_from(to_matrix(batch["embedding"], centres.points.shape[1]))
+            distances = centres.distances_from(
+                to_matrix(batch["embedding"], centres.points.shape[1])
+            )
             order = np.argsort(distances, axis=1, kind="stable")[:, :2]
             themes, lengths = centres.labels[order], np.take_along_axis(distances, order, axis=1)
             alone = np.full(batch.num_rows, len(centres.labels) == 1)
@@ -136,7 +140,9 @@ def two_nearest(frame: DataFrame, centres: Centres) -> DataFrame:
     return frame.mapInArrow(assign, changed_schema(frame, ["embedding"], added))
 
 
-def _move_centres(frame: DataFrame, centres: Centres, earlier: Centres | None) -> tuple[Centres, bool]:
+def _move_centres(
+    frame: DataFrame, centres: Centres, earlier: Centres | None
+) -> tuple[Centres, bool]:
     """One step of k-means, and whether any row lies with another centre than the step before."""
     count, size = centres.points.shape
 
@@ -173,7 +179,9 @@ def refine_by_kmeans(
             points = to_matrix(batch["embedding"], centres.points.shape[1])
             nearest = assigning.distances_from(points).argmin(axis=1)
             distance = np.linalg.norm(points - centres.points[nearest], axis=1)
-            yield with_columns(batch, ["embedding"], theme=centres.labels[nearest], distance=distance)
+            yield with_columns(
+                batch, ["embedding"], theme=centres.labels[nearest], distance=distance
+            )
 
     schema = changed_schema(frame, ["embedding"], "theme int, distance double")
     return frame.mapInArrow(assign, schema), centres

@@ -12,7 +12,8 @@ from themeloom.operators.hierarchy import LINKAGES, MicroClusters, condense, nea
 
 NOISE = -1
 
-_KMEANS_ITERATIONS = 50
+_KMEANS_RUNS = 10
+_KMEANS_ITERATIONS = 20
 _DENSE_SHARE = 0.02
 _CORE_SHARE = 0.75
 
@@ -36,15 +37,26 @@ def _dbscan(micro: MicroClusters) -> np.ndarray:
     return np.where(groups < len(order), np.unique(groups, return_inverse=True)[1], NOISE)
 
 
+def _kmeans(micro: MicroClusters, count: int) -> np.ndarray:
+    """The best of several runs of k-means from different seeds."""
+    points = micro.centres.points
+
+    def squared_error(means: np.ndarray) -> float:
+        return micro.sizes @ ((points - means[nearest_centre(points, means)]) ** 2).sum(axis=1)
+
+    runs = (
+        condense(points, micro.sizes, count, _KMEANS_ITERATIONS, n)[0] for n in range(_KMEANS_RUNS)
+    )
+    return micro.numbered(nearest_centre(points, min(runs, key=squared_error)))
+
+
 def groupings(micro: MicroClusters, count: int) -> dict[str, np.ndarray]:
     """The cluster of each micro-cluster under each method; DBSCAN finds its own number of them."""
-    points = micro.centres.points
-    means, _ = condense(points, micro.sizes, count, _KMEANS_ITERATIONS)
     # BIRCH's last phase treats every summary as one point, however many documents it holds.
-    unweighted = micro._replace(sizes=np.ones(len(points)))
+    unweighted = micro._replace(sizes=np.ones_like(micro.sizes))
     return {
         **{linkage: micro.cut([count], linkage)[count] for linkage in LINKAGES},
-        "kmeans": micro.numbered(nearest_centre(points, means)),
+        "kmeans": _kmeans(micro, count),
         "birch": unweighted.cut([count])[count],
         "dbscan": _dbscan(micro),
     }
@@ -81,7 +93,9 @@ def compare_methods(micro: MicroClusters, count: int) -> DataFrame:
     measured = micro.rows.select("embedding", "micro").mapInArrow(
         measure, "method string, cluster int, own double, next double"
     )
-    contrast = "if(cluster IS NULL OR next = double('inf'), 0, try_divide(next - own, greatest(next, own)))"
+    contrast = (
+        "if(cluster IS NULL OR next = double('inf'), 0, try_divide(next - own, greatest(next, own)))"
+    )
     return (
         measured.groupBy("method", "cluster")
         .agg(

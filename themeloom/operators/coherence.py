@@ -95,7 +95,11 @@ def count_together(documents: DataFrame, lists: Sequence[Row], width: int) -> Da
         ]
         *names, a, b = zip(*cells)
         size = len(vocabulary)
-        codes = np.minimum(a, b) * size + np.maximum(a, b), np.multiply(a, size + 1), np.multiply(b, size + 1)
+        codes = (
+            np.minimum(a, b) * size + np.maximum(a, b),
+            np.multiply(a, size + 1),
+            np.multiply(b, size + 1),
+        )
         distinct, wanted = np.unique(codes, return_inverse=True)
         pairs = np.column_stack(np.divmod(distinct, size))
         shared, windows = np.zeros(len(pairs), dtype=np.int64), 0
@@ -119,7 +123,9 @@ def u_mass(documents: DataFrame, lists: Sequence[Row]) -> DataFrame:
     """Per topic, the mean log chance of a term in a document that holds one ranked before it."""
     counts = count_together(documents, lists, _WHOLE_DOCUMENT)
     score = f"if(with_a = 0, 0, ln((together / windows + {EPSILON}) / (with_a / windows)))"
-    return counts.groupBy(*TOPIC).agg(F.expr(f"avg({score}) FILTER (WHERE rank_a < rank_b) AS u_mass"))
+    return counts.groupBy(*TOPIC).agg(
+        F.expr(f"avg({score}) FILTER (WHERE rank_a < rank_b) AS u_mass")
+    )
 
 
 def c_v(documents: DataFrame, lists: Sequence[Row], width: int = WINDOW) -> DataFrame:
@@ -132,7 +138,11 @@ def c_v(documents: DataFrame, lists: Sequence[Row], width: int = WINDOW) -> Data
         .withColumn("own", F.expr(f"if(with_a = 0 OR with_b = 0, 0, {npmi})"))
         .withColumn("summed", F.sum("own").over(Window.partitionBy(*TOPIC, "rank_b")))
         .groupBy(*TOPIC, "rank_a")
-        .agg(F.expr("try_divide(sum(own * summed), sqrt(sum(own * own) * sum(summed * summed))) AS cosine"))
+        .agg(
+            F.expr(
+                "try_divide(sum(own * summed), sqrt(sum(own * own) * sum(summed * summed))) AS cosine"
+            )
+        )
         .groupBy(*TOPIC)
         .agg(F.expr("avg(coalesce(cosine, 0)) AS c_v"))
     )
@@ -140,4 +150,6 @@ def c_v(documents: DataFrame, lists: Sequence[Row], width: int = WINDOW) -> Data
 
 def with_model_mean(scores: DataFrame, measure: str) -> DataFrame:
     """Add ``model_<measure>``, the mean of a measure over each model's topics."""
-    return scores.withColumn(f"model_{measure}", F.avg(measure).over(Window.partitionBy("model_key")))
+    return scores.withColumn(
+        f"model_{measure}", F.avg(measure).over(Window.partitionBy("model_key"))
+    )

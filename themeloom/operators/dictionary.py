@@ -33,10 +33,12 @@ def term_statistics(documents: DataFrame) -> DataFrame:
     aggregation instead of a shuffle by document and term.
     """
     listed = documents.select(words("phrased_text").alias("terms")).selectExpr(
-        "size(terms) AS length", "posexplode(concat(terms, array_distinct(terms))) AS (place, token)"
+        "size(terms) AS length",
+        "posexplode(concat(terms, array_distinct(terms))) AS (place, token)",
     )
     return listed.groupBy("token").agg(
-        F.expr("count_if(place >= length) AS doc_freq"), F.expr("count_if(place < length) AS frequency")
+        F.expr("count_if(place >= length) AS doc_freq"),
+        F.expr("count_if(place < length) AS frequency"),
     )
 
 
@@ -56,7 +58,9 @@ def cut_dictionary(
     return numbered.select("token", "token_id", *frequencies.drop("token").columns)
 
 
-def extend_dictionary(stored: DataFrame, frequencies: DataFrame, no_below: int = NO_BELOW) -> DataFrame:
+def extend_dictionary(
+    stored: DataFrame, frequencies: DataFrame, no_below: int = NO_BELOW
+) -> DataFrame:
     """Add a batch's document frequencies to a dictionary; new terms get the next free ids."""
     (highest,) = stored.agg(F.max("token_id")).first()
     batch = frequencies.withColumnRenamed("doc_freq", "added")
@@ -67,7 +71,9 @@ def extend_dictionary(stored: DataFrame, frequencies: DataFrame, no_below: int =
         "if(added IS NULL, 'unchanged', 'updated') AS status",
     )
     fresh = frequencies.where(F.col("doc_freq") >= no_below).join(stored, "token", "left_anti")
-    numbered = number_rows(fresh, ["token"], "token_id", start=0 if highest is None else highest + 1)
+    numbered = number_rows(
+        fresh, ["token"], "token_id", start=0 if highest is None else highest + 1
+    )
     return known.unionByName(numbered.withColumn("status", F.lit("inserted")))
 
 
@@ -90,9 +96,13 @@ def to_bags(documents: DataFrame, dictionary: SideTable) -> DataFrame:
             yield with_columns(
                 batch,
                 ["phrased_text"],
-                token_ids=to_lists(to_numpy(entries["token_id"])[cells % size], owner, tokens.texts),
+                token_ids=to_lists(
+                    to_numpy(entries["token_id"])[cells % size], owner, tokens.texts
+                ),
                 counts=to_lists(counts.astype(np.int32), owner, tokens.texts),
-                unknown_terms=np.bincount(tokens.owner[~known], minlength=tokens.texts).astype(np.int32),
+                unknown_terms=np.bincount(
+                    tokens.owner[~known], minlength=tokens.texts
+                ).astype(np.int32),
             )
 
     added = "token_ids array<bigint>, counts array<int>, unknown_terms int"
@@ -102,7 +112,9 @@ def to_bags(documents: DataFrame, dictionary: SideTable) -> DataFrame:
 
 def bag_cells(bags: DataFrame, *kept: str) -> DataFrame:
     """One row per document and known term: its ``token_id`` and ``occurrences``."""
-    return bags.selectExpr(*kept, "inline(arrays_zip(token_ids, counts)) AS (token_id, occurrences)")
+    return bags.selectExpr(
+        *kept, "inline(arrays_zip(token_ids, counts)) AS (token_id, occurrences)"
+    )
 
 
 def corpus_frequencies(bags: DataFrame) -> DataFrame:

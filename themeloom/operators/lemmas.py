@@ -8,7 +8,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import Tokens, contiguous, lower_case, split_tokens, to_lists, to_numpy, with_columns
+from themeloom.functions.arrays import (
+    Tokens,
+    contiguous,
+    lower_case,
+    split_tokens,
+    to_lists,
+    to_numpy,
+    with_columns,
+)
 from themeloom.functions.text import CAPITALISED, bare_sentences, words
 from themeloom.operators.sharing import SideTable, changed_schema
 

@@ -37,7 +37,9 @@ def length_columns(frame: DataFrame) -> list[str]:
 def answer_columns(frame: DataFrame) -> list[str]:
     """The columns that hold answers, going by their names."""
     derived = length_columns(frame)
-    names = [name for name in frame.columns if name.startswith(ANSWER_PREFIX) and name not in derived]
+    names = [
+        name for name in frame.columns if name.startswith(ANSWER_PREFIX) and name not in derived
+    ]
     if not names:
         raise ValueError(f"no column starts with {ANSWER_PREFIX}")
     return names

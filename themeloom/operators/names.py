@@ -18,7 +18,9 @@ from themeloom.operators.sharing import SideTable, changed_schema
 SPAN = ["start_char", "end_char"]
 
 _SPANS_DDL = "spans array<struct<start_char: int, end_char: int, name: string>>"
-_SPANS_TYPE = pa.list_(pa.struct({"start_char": pa.int32(), "end_char": pa.int32(), "name": pa.string()}))
+_SPANS_TYPE = pa.list_(
+    pa.struct({"start_char": pa.int32(), "end_char": pa.int32(), "name": pa.string()})
+)
 
 
 def name_table(names: DataFrame) -> SideTable:
@@ -48,7 +50,9 @@ def with_name_spans(frame: DataFrame, names: SideTable) -> DataFrame:
 
 def fuse_names(frame: DataFrame) -> DataFrame:
     """Make one token of each of a text's ``spans``, but for a leading 'the'."""
-    return frame.withColumn("text", split_leading_article(fuse_spans("text", "spans"))).drop("spans")
+    return frame.withColumn(
+        "text", split_leading_article(fuse_spans("text", "spans"))
+    ).drop("spans")
 
 
 def span_text() -> Column:

@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from themeloom.operators.sharing import collect_bounded
+from themeloom.operators.sharing import SideTable, collect_bounded
 from themeloom.runtime import materialize, scratch_path
 
 # monotonically_increasing_id() holds the partition above this bit and the row's place below it.
@@ -36,7 +36,9 @@ def number_rows(
     placed = materialize(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = f"cast(shiftright({name}, {_PLACE_BITS}) AS int)"
     sizes = dict(collect_bounded(placed.groupBy(F.expr(partition)).count(), "sorted partitions"))
-    firsts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=start)
+    firsts = accumulate(
+        (sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=start
+    )
     first = f"array({', '.join(f'{number}L' for number in firsts)})[{partition}]"
     return placed.withColumn(name, F.expr(f"{first} + {name} % {2**_PLACE_BITS}"))
 
@@ -60,7 +62,9 @@ def total_before(ranged: DataFrame, group: str, order: str, amount: str, name: s
     carried = earlier("_subtotal", Window.partitionBy(group).orderBy("range_no"))
     within = earlier(amount, Window.partitionBy(group, "range_no").orderBy(order))
     return (
-        ranged.join(subtotals.withColumn("_subtotal", carried), [group, "range_no"])
+        ranged.join(
+            SideTable.of(subtotals.withColumn("_subtotal", carried)).joinable, [group, "range_no"]
+        )
         .withColumn(name, F.col("_subtotal") + within)
         .drop("_subtotal")
     )
@@ -73,7 +77,7 @@ def with_group_positions(frame: DataFrame, group: str, order: Sequence[str]) ->
         F.min("position").alias("_first"), F.count("*").alias("group_size")
     )
     return (
-        numbered.join(extents, group)
+        numbered.join(SideTable.of(extents).joinable, group)
         .withColumn("position", F.col("position") - F.col("_first"))
         .drop("_first")
     )
@@ -91,7 +95,9 @@ def batch_sizes(frame: DataFrame, column: str) -> dict[int, int]:
     return dict(sorted(sizes))
 
 
-def in_batches(frame: DataFrame, column: str, values: Sequence[int]) -> Iterator[tuple[int, DataFrame]]:
+def in_batches(
+    frame: DataFrame, column: str, values: Sequence[int]
+) -> Iterator[tuple[int, DataFrame]]:
     """The rows for each of these values of ``column`` in turn, computing the frame only once.
 
     The rows are written partitioned by that column, so each batch reads no files but its own.

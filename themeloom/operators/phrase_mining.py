@@ -66,7 +66,8 @@ def word_occurrences(documents: DataFrame, connectors: Sequence[str], *kept: str
 def count_entries(documents: DataFrame, connectors: Sequence[str]) -> DataFrame:
     """The ``occurrences`` of each pair and, in rows without a ``last_word``, of each word."""
     entries = word_occurrences(documents, connectors).selectExpr(
-        "first_word", "stack(2, true, null, null, false, middle, last_word) AS (alone, middle, last_word)"
+        "first_word",
+        "stack(2, true, null, null, false, middle, last_word) AS (alone, middle, last_word)",
     )
     found = entries.where("alone OR last_word IS NOT NULL")
     return found.groupBy(*PAIR).agg(F.count("*").alias("occurrences"))
@@ -91,7 +92,9 @@ def phrase_score(entries: int, min_count: int, pair_count: Column | None = None)
     return (occurrences - min_count) * float(entries) / expected
 
 
-def accept_phrases(counts: Counts, min_count: int = MIN_COUNT, threshold: float = THRESHOLD) -> DataFrame:
+def accept_phrases(
+    counts: Counts, min_count: int = MIN_COUNT, threshold: float = THRESHOLD
+) -> DataFrame:
     """The pairs that score above the threshold, with ``pair_count`` and ``score``."""
     if threshold < 0:
         raise ValueError("the phrase threshold must not be negative")

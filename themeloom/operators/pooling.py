@@ -47,8 +47,12 @@ def _stack(
 ) -> DataFrame:
     def pool(batches: Iterable[pa.RecordBatch], table: pa.Table) -> Iterator[pa.RecordBatch]:
         parts = {name: table.filter(pc.equal(table["encoder"], name)) for name in sizes}
-        encoders = {n: make_encoder(n, to_matrix(part["vec"], sizes[n])) for n, part in parts.items()}
-        for batch in (small for big in batches for small in pa.table(big).to_batches(_DOCUMENTS_AT_ONCE)):
+        encoders = {
+            n: make_encoder(n, to_matrix(part["vec"], sizes[n])) for n, part in parts.items()
+        }
+        for batch in (
+            small for big in batches for small in pa.table(big).to_batches(_DOCUMENTS_AT_ONCE)
+        ):
             tokens = split_tokens(batch["phrased_text"])
             forms = tokens.values.dictionary_encode()
             vectors, known = [], np.zeros(len(forms), dtype=bool)
@@ -56,7 +60,9 @@ def _stack(
                 rows = positions_in(forms.dictionary, part["token"])[to_numpy(forms.indices)]
                 owner = tokens.owner[rows >= 0]
                 shares = 1 / np.bincount(owner)[owner]
-                vectors.append(encoders[name](SparseRows.of(owner, rows[rows >= 0], shares, tokens.texts)))
+                vectors.append(
+                    encoders[name](SparseRows.of(owner, rows[rows >= 0], shares, tokens.texts))
+                )
                 known |= rows >= 0
             counts = np.bincount(tokens.owner[known], minlength=tokens.texts).astype(np.int32)
             stacked = from_matrix(np.hstack(vectors))
@@ -88,16 +94,24 @@ def context_layer(encoder: str) -> np.ndarray:
 
 def _context_encoder(name: str, term_vectors: np.ndarray) -> Encoder:
     layer, term_vectors = context_layer(name), term_vectors.astype(np.float32)
-    steps = [side * distance for side in CONTEXTS[name][1] for distance in range(1, CONTEXT_TERMS + 1)]
+    steps = [
+        side * distance for side in CONTEXTS[name][1] for distance in range(1, CONTEXT_TERMS + 1)
+    ]
 
     def encode(documents: SparseRows) -> np.ndarray:
-        pooled, owners = np.zeros((len(documents.sizes), layer.shape[1]), np.float32), documents.rows
+        pooled, owners = (
+            np.zeros((len(documents.sizes), layer.shape[1]), np.float32), documents.rows
+        )
         for start in range(0, len(owners), _TERMS_AT_ONCE):
             places = np.arange(start, min(start + _TERMS_AT_ONCE, len(owners)))
             owner, near = owners[places], places[:, None] + steps
-            inside = (documents.offsets[owner, None] <= near) & (near < documents.offsets[owner + 1, None])
+            inside = (documents.offsets[owner, None] <= near) & (
+                near < documents.offsets[owner + 1, None]
+            )
             fading = (inside * 0.5 ** np.abs(steps)).astype(np.float32)
-            context = np.einsum("ts,tsd->td", fading, term_vectors[documents.columns[near * inside]])
+            context = np.einsum(
+                "ts,tsd->td", fading, term_vectors[documents.columns[near * inside]]
+            )
             hidden = np.hstack([term_vectors[documents.columns[places]], context]) @ layer
             present = np.unique(owner)
             shares = ((owner == present[:, None]) * documents.values[places]).astype(np.float32)

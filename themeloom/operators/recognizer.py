@@ -109,7 +109,9 @@ def learn_recognizer(texts: DataFrame, entity_spans: DataFrame) -> DataFrame:
 def mark_names(texts: DataFrame, recognizer: DataFrame) -> DataFrame:
     """One row per recognised span with its ``name``, ``kind`` and ``confidence``; none overlap."""
     known = recognizer.where("NOT is_shape").selectExpr("cue AS name")
-    marked = join_skewed(_candidates(texts, known), recognizer.where("accepted"), _CUE, "candidates")
+    marked = join_skewed(
+        _candidates(texts, known), recognizer.where("accepted"), _CUE, "candidates"
+    )
     return marked.select(*_PLACE, span_text().alias("name"), "kind", "confidence")
 
 

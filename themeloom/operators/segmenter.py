@@ -15,7 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import lower_case, positions_in, split_tokens, to_numpy, with_columns
+from themeloom.functions.arrays import (
+    lower_case,
+    positions_in,
+    split_tokens,
+    to_numpy,
+    with_columns,
+)
 from themeloom.functions.text import CAPITALISED, bare_sentences, words
 from themeloom.operators.sharing import SideTable, changed_schema
 from themeloom.runtime import materialize
@@ -58,10 +64,14 @@ def learn_segmenter(texts: DataFrame) -> Segmenter:
     """Learn from where each word stands in the sentences of punctuated ``text``."""
 
     def share(hits: str, tries: str, among: str = "true") -> str:
-        return f"coalesce((sum(if({among}, {hits}, 0)) + 1) / (sum(if({among}, {tries}, 0)) + 2), 0.5D)"
+        return (
+            f"coalesce((sum(if({among}, {hits}, 0)) + 1) / (sum(if({among}, {tries}, 0)) + 2), 0.5D)"
+        )
 
     def log_odds(hits: str, tries: str, usual: str) -> str:
-        return f"ln(({hits} + {_SMOOTHING} * {usual}) / ({tries} - {hits} + {_SMOOTHING} * (1 - {usual})))"
+        return (
+            f"ln(({hits} + {_SMOOTHING} * {usual}) / ({tries} - {hits} + {_SMOOTHING} * (1 - {usual})))"
+        )
 
     counts = materialize(_count_places(texts))
     small, ordinary, name, closing = counts.selectExpr(
@@ -73,10 +83,13 @@ def learn_segmenter(texts: DataFrame) -> Segmenter:
     table = counts.selectExpr(
         "word",
         f"{log_odds('small_opens', 'small', f'{small}D')} AS opening_small",
-        log_odds("capital_opens", "capital", f"if(small < capital, {name}D, {ordinary}D)") + " AS opening_capital",
+        log_odds("capital_opens", "capital", f"if(small < capital, {name}D, {ordinary}D)")
+        + " AS opening_capital",
         f"{log_odds('closes', 'small + capital', f'{closing}D')} - {_logit(closing)}D AS closing",
     )
-    return Segmenter(table, {"opening_small": _logit(small), "opening_capital": _logit(name), "closing": 0})
+    return Segmenter(
+        table, {"opening_small": _logit(small), "opening_capital": _logit(name), "closing": 0}
+    )
 
 
 def _logit(chance: float) -> float:

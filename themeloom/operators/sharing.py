@@ -64,6 +64,12 @@ def sum_over_batches(
     return total
 
 
+def commonest(table: DataFrame, key: list[str], frequency: str) -> DataFrame:
+    """As many of a table's most frequent keys as may be broadcast, marked for it."""
+    limit = broadcast_rows(table.sparkSession)
+    return F.broadcast(materialize(table.orderBy(F.desc(frequency), *key).limit(limit)))
+
+
 def join_skewed(
     rows: DataFrame, table: DataFrame, key: list[str], frequency: str, at_most: int | None = None
 ) -> DataFrame:
@@ -76,14 +82,16 @@ def join_skewed(
     limit = broadcast_rows(rows.sparkSession)
     if (at_most is not None and at_most <= limit) or table.count() <= limit:
         return rows.join(F.broadcast(table), key)
-    common = F.broadcast(materialize(table.orderBy(F.desc(frequency), *key).limit(limit)))
+    common = commonest(table, key, frequency)
     rare = rows.join(common, key, "left_anti").join(table, key)
     return rows.join(common, key).unionByName(rare)
 
 
 def changed_schema(frame: DataFrame, drop: list[str], added: str) -> str:
     """The schema of a frame without the ``drop`` columns and with the ``added`` ones at the end."""
-    return ", ".join([*(f"`{name}` {kind}" for name, kind in frame.dtypes if name not in drop), added])
+    return ", ".join(
+        [*(f"`{name}` {kind}" for name, kind in frame.dtypes if name not in drop), added]
+    )
 
 
 class SideTable:
@@ -125,7 +133,9 @@ class SideTable:
     def _broadcast(self) -> Broadcast:
         return self._spark.sparkContext.broadcast(self._content)
 
-    def map(self, rows: DataFrame, kernel: Kernel, schema: str, key: str, wanted: Column) -> DataFrame:
+    def map(
+        self, rows: DataFrame, kernel: Kernel, schema: str, key: str, wanted: Column
+    ) -> DataFrame:
         """Run ``kernel(batches, table)`` over the rows; ``wanted`` lists each row's keys.
 
         A small table is broadcast and nothing is shuffled. Otherwise rows are cut into blocks of
@@ -197,7 +207,9 @@ class SideTable:
             content = self._content.join(summed.drop("overall_row"), key, "left")
             content = content.withColumn("sums", F.coalesce("sums", zeros))
         overall, row_numbers = np.zeros(shape), to_numpy(collected["overall_row"])
-        overall[row_numbers[row_numbers >= 0]] = to_matrix(collected["sums"], width)[row_numbers >= 0]
+        overall[
+            row_numbers[row_numbers >= 0]
+        ] = to_matrix(collected["sums"], width)[row_numbers >= 0]
         return SideTable(self._spark, content), overall
 
     def transform(self, change: Callable[[pa.Table], pa.Table], schema: str) -> "SideTable":
@@ -211,7 +223,9 @@ class SideTable:
 
         return SideTable(self._spark, materialize(self._content.mapInArrow(change_batches, schema)))
 
-    def total(self, measure: Callable[[pa.Table], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    def total(
+        self, measure: Callable[[pa.Table], np.ndarray], shape: tuple[int, ...]
+    ) -> np.ndarray:
         """Add up an array that ``measure`` computes from any part of the table's rows."""
         if self.is_small:
             return measure(self._content)

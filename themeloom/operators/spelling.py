@@ -37,7 +37,9 @@ class SpellingRules:
 
     def finder(self) -> PhraseFinder:
         """A finder whose phrase numbers are positions in the rule list."""
-        any_case = {turn for turn, number in enumerate(self.numbers) if number not in self.exact_case}
+        any_case = {
+            turn for turn, number in enumerate(self.numbers) if number not in self.exact_case
+        }
         return PhraseFinder(self.find, any_case if self.ignore_case else (), self.whole_words)
 
     def rewrite(self, finder: PhraseFinder, text: str) -> tuple[str, dict[int, int]]:
@@ -91,7 +93,9 @@ def apply_longest_first(frame: DataFrame, rules: SpellingRules) -> DataFrame:
                 replacements=pa.array(map(len, taken), pa.int32()),
             )
 
-    return frame.mapInArrow(rewrite, changed_schema(frame, ["text"], "text string, replacements int"))
+    return frame.mapInArrow(
+        rewrite, changed_schema(frame, ["text"], "text string, replacements int")
+    )
 
 
 def count_hits(frame: DataFrame, rules: SpellingRules) -> DataFrame:

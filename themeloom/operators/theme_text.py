@@ -30,15 +30,21 @@ def essay_offsets(ordered: DataFrame) -> DataFrame:
 def _pairs_across_essays(tokenised: DataFrame) -> DataFrame:
     """The last token of each essay with the first token of the next essay that has any."""
     ends = tokenised.selectExpr(
-        "theme", "doc_id", "inline(array((get(tokens, 0), try_element_at(tokens, -1)))) AS (opening, closing)"
+        "theme",
+        "doc_id",
+        "inline(array((get(tokens, 0), try_element_at(tokens, -1)))) AS (opening, closing)",
+    )
+    numbered = number_rows(
+        materialize(ends.where("opening IS NOT NULL")), ["theme", "doc_id"], "place"
     )
-    numbered = number_rows(materialize(ends.where("opening IS NOT NULL")), ["theme", "doc_id"], "place")
     following = numbered.selectExpr("theme", "place - 1 AS place", "opening AS next_opening")
     adjacent = numbered.join(following, ["theme", "place"])
     return adjacent.selectExpr("theme", "concat(closing, ' ', next_opening) AS word")
 
 
-def top_words(essays: DataFrame, count: int = TOP_WORDS, max_share: float = MAX_THEME_SHARE) -> DataFrame:
+def top_words(
+    essays: DataFrame, count: int = TOP_WORDS, max_share: float = MAX_THEME_SHARE
+) -> DataFrame:
     """Each theme's most telling tokens and token pairs, by TF-IDF over the themes' documents.
 
     A word found in more than ``max_share`` of the themes is dropped. The idf is smoothed, and each
@@ -47,7 +53,9 @@ def top_words(essays: DataFrame, count: int = TOP_WORDS, max_share: float = MAX_
     tokens = F.regexp_extract_all(F.lower("phrased_text"), F.lit(f"{WORD_CHARACTER}{{2,}}"), 0)
     tokenised = essays.select("theme", "doc_id", tokens.alias("tokens"))
     themes, across = run_together(
-        essays.sparkSession, essays.select("theme").distinct().count, lambda: _pairs_across_essays(tokenised)
+        essays.sparkSession,
+        essays.select("theme").distinct().count,
+        lambda: _pairs_across_essays(tokenised),
     )
     within = (
         tokenised.selectExpr("theme", "tokens", "posexplode_outer(tokens) AS (place, token)")
@@ -64,4 +72,6 @@ def top_words(essays: DataFrame, count: int = TOP_WORDS, max_share: float = MAX_
     )
     norms = weighted.groupBy("theme").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
     best = top_per_group(weighted, ["theme"], [F.desc("weight"), "word"], count, "word_rank")
-    return best.join(norms, "theme").selectExpr("theme", "word_rank", "word", "weight / norm AS score")
+    return best.join(norms, "theme").selectExpr(
+        "theme", "word_rank", "word", "weight / norm AS score"
+    )

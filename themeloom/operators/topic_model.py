@@ -50,7 +50,9 @@ class TopicModel:
     def totals(self) -> np.ndarray:
         """The sum of each topic's weights."""
         topics = self.num_topics
-        return self.terms.total(lambda rows: to_matrix(rows["weights"], topics).sum(axis=0), (topics,))
+        return self.terms.total(
+            lambda rows: to_matrix(rows["weights"], topics).sum(axis=0), (topics,)
+        )
 
     def keyed_terms(self, key: str | None = None) -> DataFrame:
         """The terms with a ``model_key``, by default the model's version."""
@@ -137,7 +139,9 @@ def _sum_over_corpus(
             figures = np.array([measure(fit(batch, table))], dtype=np.float64)
             yield pa.record_batch({"figures": from_matrix(figures)})
 
-    parts = model.terms.map(bags, measure_all, "figures array<double>", "token_id", F.col("token_ids"))
+    parts = model.terms.map(
+        bags, measure_all, "figures array<double>", "token_id", F.col("token_ids")
+    )
     sums = parts.selectExpr(*(f"coalesce(sum(figures[{index}]), 0D)" for index in range(size)))
     return np.array(sums.first())
 

@@ -21,7 +21,9 @@ def with_known_terms(scored: DataFrame) -> DataFrame:
 
 def one_column_per_topic(scored: DataFrame, num_topics: int, *kept: str) -> DataFrame:
     """The ``kept`` columns and ``topic_0`` onwards, for spreadsheets."""
-    return scored.selectExpr(*kept, *(f"topic_weights[{t}] AS topic_{t}" for t in range(num_topics)))
+    return scored.selectExpr(
+        *kept, *(f"topic_weights[{t}] AS topic_{t}" for t in range(num_topics))
+    )
 
 
 def count_dominant(scored: DataFrame, num_topics: int, *groups: str) -> DataFrame:
@@ -36,7 +38,9 @@ def count_dominant(scored: DataFrame, num_topics: int, *groups: str) -> DataFram
 def main_topics(scored: DataFrame, min_weight: float, *kept: str) -> DataFrame:
     """One row per document and topic of at least ``min_weight``, also rescaled to add up to 1."""
     kept_weight = F.aggregate(
-        F.filter("topic_weights", lambda weight: weight >= min_weight), F.lit(0.0), lambda a, b: a + b
+        F.filter("topic_weights", lambda weight: weight >= min_weight),
+        F.lit(0.0),
+        lambda a, b: a + b,
     )
     rows = scored.withColumn("kept_weight", kept_weight).select(
         *kept, "kept_weight", F.posexplode("topic_weights").alias("topic", "weight")
@@ -53,13 +57,17 @@ def yearly_trends(scored: DataFrame) -> DataFrame:
         .groupBy("app_year", "topic")
         .agg(F.count("*").alias("documents"), F.avg("weight").alias("mean_weight"))
     )
-    year_before = Window.partitionBy("topic").orderBy(F.col("app_year").cast("bigint")).rangeBetween(-1, -1)
+    year_before = (
+        Window.partitionBy("topic").orderBy(F.col("app_year").cast("bigint")).rangeBetween(-1, -1)
+    )
     return means.withColumn("growth", F.col("mean_weight") / F.max("mean_weight").over(year_before))
 
 
 def best_examples(scored: DataFrame, count: int) -> DataFrame:
     """The documents in which each topic weighs most; weights equal to five decimals go by id."""
-    rows = scored.select("doc_id", "applicant_id", F.posexplode("topic_weights").alias("topic", "weight"))
+    rows = scored.select(
+        "doc_id", "applicant_id", F.posexplode("topic_weights").alias("topic", "weight")
+    )
     order = [F.floor(F.col("weight") * 1e5 + 0.5).desc(), "doc_id"]
     ranked = top_per_group(rows, ["topic"], order, count, "doc_rank")
     return ranked.select("topic", "doc_rank", "doc_id", "applicant_id", "weight")

@@ -70,9 +70,13 @@ def gather_evidence(bags: DataFrame, model: TopicModel) -> Evidence:
         overall = np.zeros((3, topics))
         overall[0] = logs[informative].sum(axis=0)
         overall[1:, 0] = informative.sum(), batch.num_rows
-        return fitted.positions, term_topic_counts(fitted.bags, np.exp(logs), fitted.factors), overall
+        return (
+            fitted.positions, term_topic_counts(fitted.bags, np.exp(logs), fitted.factors), overall
+        )
 
-    counted, overall = model.terms.accumulate(bags, tally, (3, topics), "token_id", F.col("token_ids"))
+    counted, overall = model.terms.accumulate(
+        bags, tally, (3, topics), "token_id", F.col("token_ids")
+    )
     informative, documents = overall[1:, 0]
     return Evidence(counted, int(documents), overall[0] / informative if informative else None)
 
@@ -163,9 +167,13 @@ def _reassign(bags: DataFrame, model: TopicModel, sweeps: int) -> TopicModel:
         assigned = term_topic_counts(documents, mixtures, probabilities)
         return positions, assigned, np.full((1, topics), batch.num_rows)
 
-    counted, overall = model.terms.accumulate(bags, tally, (1, topics), "token_id", F.col("token_ids"))
+    counted, overall = model.terms.accumulate(
+        bags, tally, (1, topics), "token_id", F.col("token_ids")
+    )
     terms = _reweigh(counted, topics)
-    return replace(model, terms=terms, docs_seen=int(overall[0, 0]), updates_done=model.updates_done + 1)
+    return replace(
+        model, terms=terms, docs_seen=int(overall[0, 0]), updates_done=model.updates_done + 1
+    )
 
 
 TRAINERS: dict[str, Callable[[DataFrame, DataFrame, int], TopicModel]] = {

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from themeloom.functions.text import words
 from themeloom.operators.dictionary import cut_dictionary, distinct_terms, term_statistics
 from themeloom.operators.ordering import top_per_group
-from themeloom.operators.sharing import SideTable, collect_bounded, join_skewed
+from themeloom.operators.sharing import SideTable, collect_bounded, commonest, join_skewed
 from themeloom.runtime import run_together, small_frame
 
 # A sketch of 2**14 registers counts distinct values with a standard error below 1%.
@@ -29,12 +29,17 @@ def compare_cuts(
     A ``keep_n`` of 0 means no cap.
     """
     ranked, total = run_together(
-        documents.sparkSession, lambda: cut_dictionary(term_statistics(documents), 1), documents.count
+        documents.sparkSession,
+        lambda: cut_dictionary(term_statistics(documents), 1),
+        documents.count,
     )
     borders = ranked.selectExpr(
         "count(*) AS terms",
         *(f"count_if(doc_freq >= {low}) AS end_{low}" for low in set(no_below)),
-        *(f"count_if(doc_freq * 100 > {high * total}) AS start_{high}" for high in set(no_above_percent)),
+        *(
+            f"count_if(doc_freq * 100 > {high * total}) AS start_{high}"
+            for high in set(no_above_percent)
+        ),
     ).first()
     cuts = []
     for low, high, cap in product(no_below, no_above_percent, keep_n):
@@ -44,18 +49,29 @@ def compare_cuts(
 
     held = documents.select("doc_id", F.explode(distinct_terms()).alias("token"))
     best_ranks = [
-        F.expr(f"min(token_id) FILTER (WHERE token_id >= {borders[f'start_{high}']}) AS best_{high}")
+        F.expr(
+            f"min(token_id) FILTER (WHERE token_id >= {borders[f'start_{high}']}) AS best_{high}"
+        )
         for high in set(no_above_percent)
     ]
-    best = join_skewed(held, ranked, ["token"], "doc_freq", borders.terms).groupBy("doc_id").agg(*best_ranks)
+    best = (
+        join_skewed(held, ranked, ["token"], "doc_freq", borders.terms)
+        .groupBy("doc_id")
+        .agg(*best_ranks)
+    )
     filled = [f"count_if(best_{high} < {end})" for _, high, _, _, end in cuts]
-    kept = [f"sum(if(token_id >= {start} AND token_id < {end}, frequency, 0))" for *_, start, end in cuts]
+    kept = [
+        f"sum(if(token_id >= {start} AND token_id < {end}, frequency, 0))"
+        for *_, start, end in cuts
+    ]
     filled_documents, occurrences = run_together(
         documents.sparkSession, best.selectExpr(*filled).first, ranked.selectExpr(*kept).first
     )
     rows = [
         (low, high, cap, end - start, occurring or 0, total - not_empty)
-        for (low, high, cap, start, end), occurring, not_empty in zip(cuts, occurrences, filled_documents)
+        for (low, high, cap, start, end), occurring, not_empty in zip(
+            cuts, occurrences, filled_documents
+        )
     ]
     return small_frame(
         documents.sparkSession,
@@ -74,7 +90,9 @@ def unknown_rates(documents: DataFrame, model_terms: DataFrame) -> DataFrame:
         F.max("doc_freq").alias("doc_freq"),
         *(F.max(F.col("model_key") == model).alias(flag) for model, flag in zip(models, flags)),
     )
-    occurring = documents.select("doc_id", "app_year", F.explode(words("phrased_text")).alias("token"))
+    occurring = documents.select(
+        "doc_id", "app_year", F.explode(words("phrased_text")).alias("token")
+    )
 
     def per_model(template: str) -> str:
         return f"cast(array({', '.join(map(template.format, flags))}) AS array<bigint>)"
@@ -119,8 +137,10 @@ def estimate_growth(documents: DataFrame) -> DataFrame:
     """Distinct terms per year and up to each year, from one mergeable sketch per year."""
     terms = documents.select("app_year", F.explode_outer(words("phrased_text")).alias("token"))
     years = terms.groupBy("app_year").agg(
-        F.count("token").alias("occurrences"), F.hll_sketch_agg("token", _SKETCH_BITS).alias("sketch")
+        F.count("token").alias("occurrences"),
+        F.hll_sketch_agg("token", _SKETCH_BITS).alias("sketch"),
     )
+    # This window has one row per year, so it needs no partitions.
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("app_year"))
     return years.select(
         "app_year",
@@ -148,6 +168,9 @@ def estimate_frequent_terms(documents: DataFrame, share: float) -> DataFrame:
 def term_sightings(documents: DataFrame, dictionary: SideTable) -> DataFrame:
     """One sighting per document and term that the dictionary lacks, at its ``phrased_at``."""
     held = documents.select(F.explode(distinct_terms()).alias("token"), "phrased_at")
+    if not dictionary.is_small:
+        common = commonest(dictionary.frame.select("token", "doc_freq"), ["token"], "doc_freq")
+        held = held.join(common, "token", "left_anti")
     unknown = held.join(dictionary.joinable, "token", "left_anti")
     return unknown.selectExpr("token", "1L AS doc_freq", "array(phrased_at) AS earliest")
 
@@ -160,4 +183,6 @@ def combine_sightings(sightings: DataFrame, keep: int) -> DataFrame:
         .groupBy("token")
         .agg(F.sort_array(F.collect_list("seen_at")).alias("earliest"))
     )
-    return sightings.groupBy("token").agg(F.sum("doc_freq").alias("doc_freq")).join(earliest, "token")
+    return (
+        sightings.groupBy("token").agg(F.sum("doc_freq").alias("doc_freq")).join(earliest, "token")
+    )

@@ -57,7 +57,11 @@ def null_shortest_answers(
         {"words": word_count("answer"), "min_words": minimums[F.col("answer_column")]}
     )
     return measured.selectExpr(
-        "response_id", "answer_column", "words", "min_words", "if(words < min_words, null, answer) AS answer"
+        "response_id",
+        "answer_column",
+        "words",
+        "min_words",
+        "if(words < min_words, null, answer) AS answer",
     )
 
 
@@ -66,7 +70,9 @@ def approx_length_quantiles(
 ) -> DataFrame:
     """Estimate quantiles of essay length per split from a sketch, leaving out placeholders."""
     real = load_table(spark, data_dir, "responses", spread=True).where(~is_placeholder(MAIN_ANSWER))
-    sized = real.select("response_id", "data_split", word_count(MAIN_ANSWER).alias("words")).distinct()
+    sized = real.select(
+        "response_id", "data_split", word_count(MAIN_ANSWER).alias("words")
+    ).distinct()
     shares = [points / 10_000 for points in basis_points]
     splits = sized.groupBy("data_split").agg(
         F.count("*").alias("answers"),

@@ -36,7 +36,9 @@ def process_submissions(
     return _publish(store, cleaning.surviving_applications(submissions, ledger), ledger, formats)
 
 
-def _publish(store: Store, table: DataFrame, ledger: DataFrame, formats: Sequence[str]) -> DataFrame:
+def _publish(
+    store: Store, table: DataFrame, ledger: DataFrame, formats: Sequence[str]
+) -> DataFrame:
     run_together(
         store.spark,
         lambda: save_processed(store, table, cleaning.PROCESSED_COLUMNS, formats),
@@ -46,17 +48,25 @@ def _publish(store: Store, table: DataFrame, ledger: DataFrame, formats: Sequenc
 
 
 def clean_responses(
-    spark: SparkSession, data_dir: str, output: str | None = None, formats: Sequence[str] = ("parquet",)
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    formats: Sequence[str] = ("parquet",),
 ) -> DataFrame:
     """Clean the raw responses: typed keys, no repeats, and nobody who applied twice in a year.
 
     A placeholder still counts as an application, but its answer is null.
     """
-    return process_submissions(Store.open(spark, output), load_submissions(spark, data_dir), formats)
+    return process_submissions(
+        Store.open(spark, output), load_submissions(spark, data_dir), formats
+    )
 
 
 def process_export_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, formats: Sequence[str] = ("parquet",)
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    formats: Sequence[str] = ("parquet",),
 ) -> DataFrame:
     """Turn a folder of CSV exports into the processed training and inference tables.
 
@@ -72,7 +82,9 @@ def process_export_files(
     )
     ledger, _ = run_together(
         spark,
-        lambda: store.save("ledger", cleaning.application_ledger(submissions, ["response_id"])).read(),
+        lambda: store.save(
+            "ledger", cleaning.application_ledger(submissions, ["response_id"])
+        ).read(),
         lambda: store.save("quarantine", exports.rejected(records)),
     )
     table = cleaning.surviving_applications(submissions, ledger).drop("response_id")
@@ -115,7 +127,9 @@ def reload_processed_responses(
     ]
     answered = responses.dropna(how="all", subset=answers)
     store = Store.open(spark, output)
-    save_processed(store, apply_specification(answered, specification).distinct(), specification, formats)
+    save_processed(
+        store, apply_specification(answered, specification).distinct(), specification, formats
+    )
     return load_processed(store, split, "csv" if "csv" in formats else None)
 
 
@@ -126,7 +140,9 @@ def removal_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_applicant_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the applicants excluded for applying more than once in a year, and what they lose."""
-    return cleaning.excluded_applicants(cleaning.application_ledger(load_submissions(spark, data_dir)))
+    return cleaning.excluded_applicants(
+        cleaning.application_ledger(load_submissions(spark, data_dir))
+    )
 
 
 class MergedResponses:
@@ -135,7 +151,9 @@ class MergedResponses:
     def __init__(self, store: Store):
         schema = ", ".join(f"{spec.name} {spec.dtype}" for spec in cleaning.PROCESSED_COLUMNS)
         self.table = BatchTable(store, "merged_responses", schema, ["response_id"])
-        self._state = BatchTable(store, "applicant_years", merging.STATE_SCHEMA, cleaning.APPLICATION)
+        self._state = BatchTable(
+            store, "applicant_years", merging.STATE_SCHEMA, cleaning.APPLICATION
+        )
 
     def merge(self, batch_no: int, submissions: DataFrame) -> None:
         """Insert the batch's applications and take back those that it shows to be invalid."""
@@ -144,7 +162,9 @@ class MergedResponses:
         self.table.write(batch_no, merging.table_changes(advanced, submissions))
 
 
-def merge_response_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_response_batches(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge the responses into the processed table year by year, and count what each year changes.
 
     A batch is a UTC year of submission; rows without a time form batch 0. Batches that the output
@@ -160,7 +180,9 @@ def merge_response_batches(spark: SparkSession, data_dir: str, output: str | Non
         merged.merge(batch_no, batch)
 
     history = merged.table.history().groupBy("batch_no", "deleted").count()
-    changed = {(no, deleted): rows for no, deleted, rows in collect_bounded(history, "the batch history")}
+    changed = {
+        (no, deleted): rows for no, deleted, rows in collect_bounded(history, "the batch history")
+    }
     inserted, deleted = ([changed.get((no, kind), 0) for no in sizes] for kind in (False, True))
     table_rows = accumulate(added - removed for added, removed in zip(inserted, deleted))
     return small_frame(

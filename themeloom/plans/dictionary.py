@@ -38,7 +38,10 @@ class Corpus(NamedTuple):
         """Build and save both from ``phrased_text``; the documents' first column names each bag."""
         dictionary = save_dictionary(models, documents)
         texts = documents.select(documents.columns[0], "phrased_text")
-        return cls(dictionary, models.stage("corpus", lambda: to_bags(texts, SideTable.of(dictionary.read()))))
+        return cls(
+            dictionary,
+            models.stage("corpus", lambda: to_bags(texts, SideTable.of(dictionary.read()))),
+        )
 
     @property
     def bags(self) -> DataFrame:
@@ -76,7 +79,9 @@ def build_dictionary(
     A term must be in at least ``no_below`` documents and at most the share ``no_above`` of them.
     ``keep_n`` keeps only so many of the most widespread.
     """
-    models, documents = model_store(Store.open(spark, output)), load_documents(spark, data_dir, TRAINING)
+    models, documents = (
+        model_store(Store.open(spark, output)), load_documents(spark, data_dir, TRAINING)
+    )
     return save_dictionary(models, documents, no_below, no_above, keep_n).read()
 
 
@@ -101,7 +106,9 @@ def list_dictionary(
         lambda: number_rows(counted, [F.desc("frequency"), "token"], "term_rank", start=1),
         lambda: store.report("first_document", first.select("token", "occurrences")),
     )
-    return ranked.selectExpr("token", "term_rank", "frequency", f"{corpus.documents.rows}L AS documents")
+    return ranked.selectExpr(
+        "token", "term_rank", "frequency", f"{corpus.documents.rows}L AS documents"
+    )
 
 
 def merge_dictionary(
@@ -112,7 +119,9 @@ def merge_dictionary(
     batch = document_frequencies(load_documents(spark, data_dir, INFERENCE))
     inputs = [table_path(data_dir, name) for name in ("phrased_docs", "saved_terms")]
     models = model_store(Store.open(spark, output)).restartable(inputs, model_key=model_key)
-    return models.stage("merged_dictionary", lambda: extend_dictionary(stored, materialize(batch))).read()
+    return models.stage(
+        "merged_dictionary", lambda: extend_dictionary(stored, materialize(batch))
+    ).read()
 
 
 def dictionary_cut_report(
@@ -129,7 +138,9 @@ def dictionary_cut_report(
 
 def write_sparse_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the training documents as a sparse matrix in coordinate form, and read it back."""
-    models, documents = model_store(Store.open(spark, output)), load_documents(spark, data_dir, TRAINING)
+    models, documents = (
+        model_store(Store.open(spark, output)), load_documents(spark, data_dir, TRAINING)
+    )
     corpus = Corpus.build(models, documents)
     bags = number_rows(corpus.documents.read(), ["doc_id"], "matrix_row", start=1)
     cells = bag_cells(bags, "matrix_row").withColumn("matrix_column", F.col("token_id") + 1)
@@ -146,15 +157,23 @@ def write_sparse_corpus(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def bag_of_words_new(spark: SparkSession, data_dir: str, model_key: str = key_in_use()) -> DataFrame:
+def bag_of_words_new(
+    spark: SparkSession, data_dir: str, model_key: str = key_in_use()
+) -> DataFrame:
     """Encode the inference documents with a trained model's dictionary."""
-    dictionary = SideTable.of(catalogued_terms(spark, data_dir, model_key).select("token", "token_id"))
-    return to_bags(load_documents(spark, data_dir, INFERENCE).select("doc_id", "phrased_text"), dictionary)
+    dictionary = SideTable.of(
+        catalogued_terms(spark, data_dir, model_key).select("token", "token_id")
+    )
+    return to_bags(
+        load_documents(spark, data_dir, INFERENCE).select("doc_id", "phrased_text"), dictionary
+    )
 
 
 def unknown_term_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per year how much text each saved dictionary misses, to tell when to retrain."""
-    return vocabulary.unknown_rates(load_documents(spark, data_dir), load_table(spark, data_dir, "saved_terms"))
+    return vocabulary.unknown_rates(
+        load_documents(spark, data_dir), load_table(spark, data_dir, "saved_terms")
+    )
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,9 @@ def apply_saved_phrases(
     essays, connectors = _corpus(spark, data_dir)
     phrases = phrase_table(load_phrases(spark, models or data_dir))
     first = join_phrases(essays.drop("app_year"), phrases, connectors, [1])
-    second = join_phrases(first.withColumn("before", F.col("sentence_lines")), phrases, connectors, [2])
+    second = join_phrases(
+        first.withColumn("before", F.col("sentence_lines")), phrases, connectors, [2]
+    )
     lines = materialize(
         sentence_rows(second, "essay_id", "before")
         .where("line <> ''")
@@ -79,7 +81,9 @@ def apply_saved_phrases(
     )
     store, stages = Store.open(spark, output), ("bigram", "trigram")
     run_together(spark, *(partial(save_lines, store, f"{s}_lines", lines, s) for s in stages))
-    return lines.selectExpr("essay_id", "sent_no", *(f"split({s}, ' ') AS {s}_tokens" for s in stages))
+    return lines.selectExpr(
+        "essay_id", "sent_no", *(f"split({s}, ' ') AS {s}_tokens" for s in stages)
+    )
 
 
 def phrase_threshold_sweep(
@@ -89,7 +93,9 @@ def phrase_threshold_sweep(
     thresholds: Sequence[int] = (60, 500),
 ) -> DataFrame:
     """Compare settings for phrase mining by the phrases they accept and the essays they touch."""
-    return phrase_mining.compare_settings(*_corpus(spark, data_dir), "essay_id", min_counts, thresholds)
+    return phrase_mining.compare_settings(
+        *_corpus(spark, data_dir), "essay_id", min_counts, thresholds
+    )
 
 
 def phrase_model_drift(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
@@ -121,9 +127,15 @@ def merge_phrase_counts(spark: SparkSession, data_dir: str, output: str | None =
 
     counts, steps = None, []
     for merged, (year, _) in enumerate(sizes, start=1):
-        as_of = (models / f"as_of_{year}").restartable([], sizes=sizes[:merged], connectors=connectors)
+        as_of = (models / f"as_of_{year}").restartable(
+            [], sizes=sizes[:merged], connectors=connectors
+        )
         batch = phrase_mining.count_entries(essays.where(F.col("app_year") == year), connectors)
-        stored = as_of.save("counts", phrase_mining.add_counts(counts.table, batch) if counts else batch)
+        stored = as_of.save(
+            "counts", phrase_mining.add_counts(counts.table, batch) if counts else batch
+        )
         counts = Counts(stored.read(), stored.rows)
         steps.append(partial(save_phrases, as_of, year, counts))
-    return reduce(DataFrame.unionByName, run_together(spark, *steps), small_frame(spark, [], _YEARLY_SCHEMA))
+    return reduce(
+        DataFrame.unionByName, run_together(spark, *steps), small_frame(spark, [], _YEARLY_SCHEMA)
+    )

@@ -57,7 +57,9 @@ class PhraseRun:
     def to_sentences(self, answers: DataFrame) -> DataFrame:
         """Apply rules and fuse names in ``text``; keep it as ``rewritten`` and lemmatise it."""
         language = self.language.preloaded()
-        rewritten = fuse_names(with_name_spans(apply_in_order(answers, language.rules), language.names))
+        rewritten = fuse_names(
+            with_name_spans(apply_in_order(answers, language.rules), language.names)
+        )
         return lemmatize(rewritten.withColumn("rewritten", F.col("text")), language.lemmas)
 
     def learn(self, sentences: DataFrame, pass_no: int) -> DataFrame:
@@ -74,7 +76,9 @@ class PhraseRun:
         """Join the phrases of one pass within sentences, and save those."""
 
         def build() -> DataFrame:
-            return join_phrases(sentences, phrase_table(phrases), self.language.connectors, [pass_no])
+            return join_phrases(
+                sentences, phrase_table(phrases), self.language.connectors, [pass_no]
+            )
 
         joined = self.texts.stage(_SENTENCE_STAGES[pass_no], build).read()
         _show_examples(_SENTENCE_STAGES[pass_no], joined)
@@ -83,7 +87,9 @@ class PhraseRun:
     def to_documents(self, sentences: DataFrame, phrases: DataFrame, expected: int) -> DataFrame:
         """Save the phrased table and its terms; fail unless it has the ``expected`` documents."""
         language = self.language
-        documents = phrase_documents(sentences, phrase_table(phrases), language.connectors, language.stop_words)
+        documents = phrase_documents(
+            sentences, phrase_table(phrases), language.connectors, language.stop_words
+        )
         phrased = self.texts.save("phrased", documents, expected_rows=expected).read()
         save_lines(self.texts, "term_lines", phrased, "phrased_text")
         return phrased
@@ -170,7 +176,9 @@ def phrase_training_responses(
     ``processed`` is the output folder of a cleaning job. Without it the responses are cleaned first.
     """
     store = Store.open(spark, output)
-    return phrase_training_split(store, data_dir, processed, min_count=min_count, threshold=threshold)
+    return phrase_training_split(
+        store, data_dir, processed, min_count=min_count, threshold=threshold
+    )
 
 
 def phrase_inference_responses(
@@ -181,10 +189,14 @@ def phrase_inference_responses(
     processed: str | None = None,
 ) -> DataFrame:
     """Phrase new essays with the saved phrases, so that their terms fit the trained dictionary."""
-    return phrase_inference_split(Store.open(spark, output), data_dir, models or data_dir, processed)
+    return phrase_inference_split(
+        Store.open(spark, output), data_dir, models or data_dir, processed
+    )
 
 
-def phrase_all_answer_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def phrase_all_answer_columns(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Phrase the training answers of every answer column, each with phrase models of its own."""
     store, language = Store.open(spark, output), Language(spark, data_dir).preloaded()
     training = load_all_answers(spark, data_dir).where(F.col("data_split") == TRAINING)
@@ -204,8 +216,12 @@ def resume_phrasing(spark: SparkSession, data_dir: str, output: str | None = Non
 
     Running it again on the same output folder redoes only the steps that did not finish.
     """
-    inputs = [table_path(data_dir, name) for name in ("sentence_docs", "saved_phrases", "word_lists")]
+    inputs = [
+        table_path(data_dir, name) for name in ("sentence_docs", "saved_phrases", "word_lists")
+    ]
     sentences = load_table(spark, data_dir, "sentence_docs", spread=True).drop("app_year")
     first_phrases = load_table(spark, data_dir, "saved_phrases").where("pass_no = 1")
     run = PhraseRun(Store.open(spark, output).restartable(inputs), Language(spark, data_dir))
-    return run.finish(sentences, first_phrases, load_table(spark, data_dir, "sentence_docs").count())
+    return run.finish(
+        sentences, first_phrases, load_table(spark, data_dir, "sentence_docs").count()
+    )

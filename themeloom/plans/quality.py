@@ -20,30 +20,31 @@ _QUALITY_SCHEMA = (
 )
 
 
-def measure_models(documents: DataFrame, models: Sequence[TopicModel]) -> DataFrame:
+def measure_models(
+    documents: DataFrame, models: Sequence[TopicModel], num_words: int = coherence.TOP_TERMS
+) -> DataFrame:
     """One row per model: its topics' ``top_terms``, both coherences and the perplexity."""
     spark = documents.sparkSession
     keyed = {str(number): model for number, model in enumerate(models)}
-    lists = coherence.listed_terms(
-        reduce(DataFrame.unionByName, (model.keyed_terms(key) for key, model in keyed.items()))
-    )
+    terms = reduce(DataFrame.unionByName, (model.keyed_terms(key) for key, model in keyed.items()))
+    longer = coherence.listed_terms(terms, max(num_words, coherence.TOP_TERMS))
+    judged = [(key, topic, tokens[: coherence.TOP_TERMS]) for key, topic, tokens in longer]
+    shown = {(key, topic): tokens[:num_words] for key, topic, tokens in longer}
 
-    def mean_of(measure) -> dict[str, float]:
-        scores = measure(documents, lists)
-        return dict(collect_bounded(scores.groupBy("model_key").avg(scores.columns[-1]), "coherence"))
+    def mean_of(scores: DataFrame, measure: str) -> dict[str, float]:
+        return dict(collect_bounded(scores.groupBy("model_key").avg(measure), measure))
 
     c_v, u_mass, *bounds = run_together(
         spark,
-        partial(mean_of, coherence.c_v),
-        partial(mean_of, coherence.u_mass),
+        lambda: mean_of(coherence.c_v(documents, judged), "c_v"),
+        lambda: mean_of(coherence.u_mass(documents, judged), "u_mass"),
         *(partial(variational_bound, model.encode(documents), model) for model in models),
     )
-    terms = {(key, topic): top_terms for key, topic, top_terms in lists}
     rows = [
         (
             model.num_topics,
             model.version,
-            [terms.get((key, topic), []) for topic in range(model.num_topics)],
+            [shown.get((key, topic), []) for topic in range(model.num_topics)],
             c_v.get(key),
             u_mass.get(key),
             perplexity(*bound),
@@ -77,8 +78,13 @@ def describe_saved_topics(
 
 def saved_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate both coherences and the perplexity of every saved model on today's documents."""
-    loads = (partial(load_model, spark, data_dir, row.num_topics, row.model_key) for row in catalogue(spark, data_dir))
-    measured = measure_models(load_documents(spark, data_dir, TRAINING), run_together(spark, *loads))
+    loads = (
+        partial(load_model, spark, data_dir, row.num_topics, row.model_key)
+        for row in catalogue(spark, data_dir)
+    )
+    measured = measure_models(
+        load_documents(spark, data_dir, TRAINING), run_together(spark, *loads)
+    )
     return measured.withColumnRenamed("version", "model_key").drop("top_terms")
 
 
@@ -101,9 +107,13 @@ def model_perplexity(
 ) -> DataFrame:
     """Measure how well the saved model explains the training documents."""
     model = load_model(spark, models or data_dir, num_topics)
-    occurrences, bound = variational_bound(model.encode(load_documents(spark, data_dir, TRAINING)), model)
+    occurrences, bound = variational_bound(
+        model.encode(load_documents(spark, data_dir, TRAINING)), model
+    )
     row = (model.version, occurrences, bound, perplexity(occurrences, bound))
-    return small_frame(spark, [row], "model_key string, occurrences bigint, bound double, perp double")
+    return small_frame(
+        spark, [row], "model_key string, occurrences bigint, bound double, perp double"
+    )
 
 
 def fit_topic_prior(

@@ -24,7 +24,9 @@ def _score_and_publish(
     run_together(
         store.spark,
         lambda: results.save_csv(f"topic_weights_{model.version}_{input_name}", wide),
-        lambda: results.report("dominant_topics", topic_reports.count_dominant(scored, model.num_topics)),
+        lambda: results.report(
+            "dominant_topics", topic_reports.count_dominant(scored, model.num_topics)
+        ),
     )
     return scored
 
@@ -53,7 +55,9 @@ def infer_topics(
     model = load_model(spark, models or data_dir, num_topics, version)
     documents = load_documents(spark, data_dir, INFERENCE, input_name)
     store = Store.open(spark, output)
-    return _score_and_publish(store, documents, model, input_name, "doc_id", "applicant_id").drop("known_terms")
+    return _score_and_publish(
+        store, documents, model, input_name, "doc_id", "applicant_id"
+    ).drop("known_terms")
 
 
 def score_raw_responses(

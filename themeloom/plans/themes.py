@@ -25,8 +25,12 @@ from themeloom.sources.store import Store
 from themeloom.sources.tables import load_table
 
 
-def _essays(spark: SparkSession, data_dir: str, read: bool = True, spread: bool = False) -> DataFrame:
-    essays = load_table(spark, data_dir, "phrased_docs", spread).withColumnRenamed("reader_theme", "theme")
+def _essays(
+    spark: SparkSession, data_dir: str, read: bool = True, spread: bool = False
+) -> DataFrame:
+    essays = load_table(spark, data_dir, "phrased_docs", spread).withColumnRenamed(
+        "reader_theme", "theme"
+    )
     return essays.where("theme IS NOT NULL" if read else "theme IS NULL")
 
 
@@ -48,18 +52,24 @@ def _distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def theme_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one long document per theme, and return where each essay lies in it."""
     ordered = theme_text.in_theme_order(_essays(spark, data_dir))
-    save_grouped_text(Store.open(spark, output), "theme_documents", ordered, "theme", "doc_id", "phrased_text")
+    save_grouped_text(
+        Store.open(spark, output), "theme_documents", ordered, "theme", "doc_id", "phrased_text"
+    )
     return theme_text.essay_offsets(ordered)
 
 
-def theme_top_words(spark: SparkSession, data_dir: str, num_words: int = theme_text.TOP_WORDS) -> DataFrame:
+def theme_top_words(
+    spark: SparkSession, data_dir: str, num_words: int = theme_text.TOP_WORDS
+) -> DataFrame:
     """Describe each theme by its most telling words and word pairs."""
     return theme_text.top_words(_essays(spark, data_dir, spread=True), num_words)
 
 
 def theme_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the embeddings of each theme."""
-    return centroids(_themed_embeddings(spark, data_dir), "theme").select("theme", "documents", "centroid")
+    return centroids(_themed_embeddings(spark, data_dir), "theme").select(
+        "theme", "documents", "centroid"
+    )
 
 
 def centroid_distances(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -84,30 +94,49 @@ def theme_compactness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def centroid_distance_histogram(spark: SparkSession, data_dir: str, width: float = 0.1) -> DataFrame:
+def centroid_distance_histogram(
+    spark: SparkSession, data_dir: str, width: float = 0.1
+) -> DataFrame:
     """Count each theme's documents by distance to its centroid, to plot how compact it is."""
     if width <= 0:
         raise ValueError("the width of a bin must be positive")
-    bins = _distances(spark, data_dir).groupBy("theme", F.floor(F.col("topic_distance") / width).alias("bin"))
-    return bins.count().selectExpr("theme", "bin", f"bin * {width}D AS from_distance", "count AS documents")
+    bins = _distances(spark, data_dir).groupBy(
+        "theme", F.floor(F.col("topic_distance") / width).alias("bin")
+    )
+    return bins.count().selectExpr(
+        "theme", "bin", f"bin * {width}D AS from_distance", "count AS documents"
+    )
 
 
-def centroid_distance_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def centroid_distance_matrix(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Show how alike the themes are by the distances between their centroids."""
     centres = Centres.collect(theme_centroids(spark, data_dir), "theme")
-    save_square_matrix(Store.open(spark, output), "centroid_distances", centres.distances_from(centres.points))
+    save_square_matrix(
+        Store.open(spark, output), "centroid_distances", centres.distances_from(centres.points)
+    )
     return distance_table(spark, centres, "theme")
 
 
-def assign_nearest_theme(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def assign_nearest_theme(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Give every unread essay the theme whose centroid is nearest, and the runner-up."""
-    saved = model_store(Store.open(spark, output)).save("theme_centroids", theme_centroids(spark, data_dir))
-    unread = _embeddings(spark, data_dir).join(_essays(spark, data_dir, read=False), "doc_id", "left_semi")
+    saved = model_store(Store.open(spark, output)).save(
+        "theme_centroids", theme_centroids(spark, data_dir)
+    )
+    unread = _embeddings(spark, data_dir).join(
+        _essays(spark, data_dir, read=False), "doc_id", "left_semi"
+    )
     return two_nearest(unread, Centres.collect(saved.read(), "theme"))
 
 
 def refine_themes_kmeans(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_iterations: int = MAX_ITERATIONS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Spread the readers' themes over all documents by k-means, starting from their centroids."""
     start = Centres.collect(theme_centroids(spark, data_dir), "theme")

@@ -51,7 +51,9 @@ def train_models(
     def train(num_topics: int) -> TopicModel:
         version = models.finished(topics_dataset(num_topics))
         if version is None:
-            version = save_model(models, TRAINERS[method](corpus.bags, corpus.dictionary.read(), num_topics))
+            version = save_model(
+                models, TRAINERS[method](corpus.bags, corpus.dictionary.read(), num_topics)
+            )
         return read_model(version)
 
     return run_together(models.spark, *(partial(train, count) for count in topic_counts))
@@ -65,10 +67,13 @@ def _term_lists(quality: DataFrame) -> DataFrame:
     return quality.select("num_topics", F.posexplode("top_terms").alias("topic", "top_terms"))
 
 
-def _save_quality(models: Store, documents: DataFrame, trained: Sequence[TopicModel]) -> DataFrame:
+def _save_quality(
+    models: Store, documents: DataFrame, trained: Sequence[TopicModel], num_words: int
+) -> DataFrame:
     """Measure the models, and write the quality table and their top terms for people to read."""
-    these = models.restartable([], run=models.run_key, versions=[model.version for model in trained])
-    quality = these.stage("quality", lambda: measure_models(documents, trained)).read()
+    versions = [model.version for model in trained]
+    these = models.restartable([], run=models.run_key, versions=versions, num_words=num_words)
+    quality = these.stage("quality", lambda: measure_models(documents, trained, num_words)).read()
     run_together(
         models.spark,
         lambda: these.report("quality", quality.drop("top_terms")),
@@ -78,7 +83,12 @@ def _save_quality(models: Store, documents: DataFrame, trained: Sequence[TopicMo
 
 
 def _train_one(
-    spark: SparkSession, data_dir: str, output: str | None, num_topics: int, method: str, num_words: int
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    num_topics: int,
+    method: str,
+    num_words: int,
 ) -> tuple[Corpus, TopicModel]:
     require(num_topics=num_topics)
     models = model_store(Store.open(spark, output))
@@ -124,6 +134,7 @@ def train_topic_sweep(
     min_topics: int = 16,
     max_topics: int = 20,
     step: int = 2,
+    num_words: int = 20,
     method: str = "variational",
     phrased: str | None = None,
     column: str = MAIN_ANSWER,
@@ -142,9 +153,12 @@ def train_topic_sweep(
         documents = load_documents(spark, data_dir, TRAINING)
     models = model_store(Store.open(spark, output), prefix + column)
     corpus = Corpus.build(models, documents)
-    quality = _save_quality(models, documents, train_models(models, corpus, topic_counts, method))
+    trained = train_models(models, corpus, topic_counts, method)
+    quality = _save_quality(models, documents, trained, num_words)
     models.report_figures("run_time", seconds=round(time.monotonic() - started, 1))
-    sizes = f"{corpus.documents.rows}L AS documents", f"{corpus.dictionary.rows}L AS dictionary_size"
+    sizes = (
+        f"{corpus.documents.rows}L AS documents", f"{corpus.dictionary.rows}L AS dictionary_size"
+    )
     return quality.selectExpr("num_topics", *sizes, "top_terms", "c_v", "u_mass", "perp")
 
 
@@ -164,19 +178,22 @@ def resume_topic_sweep(
     """
     topic_counts = _topic_counts(min_topics, max_topics, step)
     documents = load_documents(spark, data_dir, TRAINING)
-    models = model_store(Store.open(spark, output)).restartable([table_path(data_dir, "phrased_docs")])
+    models = model_store(Store.open(spark, output)).restartable(
+        [table_path(data_dir, "phrased_docs")]
+    )
     newest = {row.num_topics: row.model_key for row in reversed(catalogue(spark, data_dir))}
     missing = [count for count in topic_counts if count not in newest]
     new = [count for count in missing if not models.finished(topics_dataset(count))]
-    swept = [load_model(spark, data_dir, count, newest[count]) for count in topic_counts if count in newest]
+    swept = [
+        load_model(spark, data_dir, count, newest[count])
+        for count in topic_counts
+        if count in newest
+    ]
     if missing:
         swept += train_models(models, Corpus.build(models, documents), missing)
-    return _term_lists(_save_quality(models, documents, swept)).select(
-        "num_topics",
-        "topic",
-        (~F.col("num_topics").isin(new)).alias("reused"),
-        F.slice("top_terms", 1, num_words).alias("top_terms"),
-    )
+    listed = _term_lists(_save_quality(models, documents, swept, num_words))
+    reused = ~F.col("num_topics").isin(new)
+    return listed.select("num_topics", "topic", reused.alias("reused"), "top_terms")
 
 
 def choose_topic_count(
@@ -198,16 +215,22 @@ def choose_topic_count(
         corpus_frequencies(heldout).withColumnRenamed("frequency", "heldout"), "token_id", "left"
     )
     baseline = frequencies.selectExpr(
-        "coalesce(sum(heldout), 0)", "sum(frequency) / exp(sum(heldout * ln(frequency)) / sum(heldout))"
+        "coalesce(sum(heldout), 0)",
+        "sum(frequency) / exp(sum(heldout * ln(frequency)) / sum(heldout))",
     )
     figures, *scores = run_together(
-        spark, baseline.first, *(partial(predictive_perplexity, heldout, model) for model in trained)
+        spark,
+        baseline.first,
+        *(partial(predictive_perplexity, heldout, model) for model in trained),
     )
     chosen = min(zip(scores, trained), key=lambda scored: scored[0] or math.inf)[1]
     models.report_figures("chosen_model", num_topics=chosen.num_topics, version=chosen.version)
     return small_frame(
         spark,
-        [(model.num_topics, *figures, score, model is chosen) for score, model in zip(scores, trained)],
+        [
+            (model.num_topics, *figures, score, model is chosen)
+            for score, model in zip(scores, trained)
+        ],
         "num_topics int, heldout_occurrences bigint, baseline_perplexity double, "
         "heldout_perplexity double, chosen boolean",
     )
@@ -218,6 +241,7 @@ def raw_responses_to_topics(
     data_dir: str,
     output: str | None = None,
     num_topics: int = NUM_TOPICS,
+    num_words: int = 20,
     method: str = "variational",
     processed: str | None = None,
 ) -> DataFrame:
@@ -234,7 +258,7 @@ def raw_responses_to_topics(
     corpus = Corpus.build(model_store(store), documents)
     models = model_store(store).restartable(inputs, method=method)
     (model,) = train_models(models, corpus, [num_topics], method)
-    _save_quality(models, documents, [model])
+    _save_quality(models, documents, [model], num_words)
     return probability_rows(model.terms.frame, model.totals, "doc_freq")
 
 
@@ -284,9 +308,13 @@ def refit_saved_model(
     """
     model = start = load_model(spark, models or data_dir, num_topics)
     inputs = [table_path(data_dir, "phrased_docs")]
-    saved = model_store(Store.open(spark, output)).restartable(inputs, start=start.version, passes=passes)
+    saved = model_store(Store.open(spark, output)).restartable(
+        inputs, start=start.version, passes=passes
+    )
     stores = [saved / f"refit/pass_{number}" for number in range(1, passes)] + [saved]
-    finished = [version for store in stores if (version := store.finished(topics_dataset(num_topics)))]
+    finished = [
+        version for store in stores if (version := store.finished(topics_dataset(num_topics)))
+    ]
     if finished:
         model = read_model(finished[-1])
     documents = load_documents(spark, data_dir, TRAINING)

@@ -44,7 +44,9 @@ def normalize_terms(
 
 def normalize_terms_longest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unify spellings so that the longest rule wins and no rule hides another."""
-    rewritten = spelling.apply_longest_first(_essays(spark, data_dir), Language(spark, data_dir).rules)
+    rewritten = spelling.apply_longest_first(
+        _essays(spark, data_dir), Language(spark, data_dir).rules
+    )
     return rewritten.withColumnRenamed("text", "normalized")
 
 
@@ -68,8 +70,12 @@ def find_listed_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_mentions_by_year(spark: SparkSession, data_dir: str, num_names: int = 20) -> DataFrame:
     """Rank the names that applicants mention most each year, as candidates for new rules."""
-    responses = load_table(spark, data_dir, "responses").withColumn("app_year", parse_year("app_year"))
-    essays = distinct_answers(responses.where("app_year IS NOT NULL"), MAIN_ANSWER, "applicant_id", "app_year")
+    responses = load_table(spark, data_dir, "responses").withColumn(
+        "app_year", parse_year("app_year")
+    )
+    essays = distinct_answers(
+        responses.where("app_year IS NOT NULL"), MAIN_ANSWER, "applicant_id", "app_year"
+    )
     return names.top_mentions(essays, load_table(spark, data_dir, "entity_spans"), num_names)
 
 
@@ -111,7 +117,9 @@ def _train_recognizer(store: Store, data_dir: str) -> DataFrame:
     return model_store(store).save("name_recognizer", learned).read()
 
 
-def learn_name_recognizer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def learn_name_recognizer(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Learn to mark names from the spans in training essays, and mark the inference essays.
 
     Precision and recall are reported on those inference essays that have spans of their own.

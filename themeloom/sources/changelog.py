@@ -85,7 +85,9 @@ class BatchTable:
 
     def _scan(self, paths: list[str]) -> DataFrame:
         spark, schema = self.store.spark, f"{self.schema}, {DELETED} boolean, batch_no bigint"
-        return spark.read.schema(schema).parquet(*paths) if paths else small_frame(spark, [], schema)
+        return (
+            spark.read.schema(schema).parquet(*paths) if paths else small_frame(spark, [], schema)
+        )
 
     def _save(self, batch_no: int, rows: DataFrame, **notes: object) -> Version:
         numbered = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))

@@ -16,7 +16,7 @@ from themeloom.runtime import materialize
 from themeloom.sources import files
 from themeloom.sources.tables import INFERENCE, TRAINING, load_table, table_path
 
-# The columns that every export must have, and their names once read.
+# The declared schema of an export: the text columns that it must have, and their names once read.
 REQUIRED_COLUMNS = {
     "Applicant ID": "raw_applicant_id",
     "App Year": "raw_app_year",
@@ -165,7 +165,9 @@ def load_exports(spark: SparkSession, folder: str) -> DataFrame:
     return exports
 
 
-def watch_exports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_exports(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The CSV files that land in a folder, as a stream; laid out as for ``load_exports``."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     if files_per_batch is not None:

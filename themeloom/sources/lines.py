@@ -17,7 +17,9 @@ def save_lines(store: Store, dataset: str, frame: DataFrame, text: Column | str)
     """Write one line per row, with line feeds escaped. The version records how many there are."""
     line = F.col("line")
     # Readers drop a byte order mark that opens a file, so a first line that has one gets two.
-    opens_file = F.expr("monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)")
+    opens_file = F.expr(
+        "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)"
+    )
     guarded = F.when(
         opens_file & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)
     ).otherwise(line)

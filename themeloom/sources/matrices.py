@@ -13,7 +13,9 @@ _CELL_SCHEMA = "matrix_row bigint, matrix_column bigint, occurrences int"
 _BANNER = "%%MatrixMarket matrix coordinate integer general"
 
 
-def save_coordinates(store: Store, dataset: str, cells: DataFrame, shape: tuple[int, int]) -> Version:
+def save_coordinates(
+    store: Store, dataset: str, cells: DataFrame, shape: tuple[int, int]
+) -> Version:
     """Write lines of row, column and count, numbered from 1.
 
     The header lies in a file of its own, so that all tasks can write at once. Followed by the part

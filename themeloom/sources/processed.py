@@ -62,7 +62,9 @@ def save_processed(
     return store.publish(PROCESSED, write)
 
 
-def load_processed(store: Store, split: str | None = None, copy: str | None = None, spread: bool = False) -> DataFrame:
+def load_processed(
+    store: Store, split: str | None = None, copy: str | None = None, spread: bool = False
+) -> DataFrame:
     """Load the table, or only the files of one split, typed by its saved specification.
 
     ``copy`` names the format to read; by default Parquet is preferred.

@@ -73,7 +73,9 @@ class Store:
 
     def restartable(self, inputs: Sequence[str], **settings: object) -> "Store":
         """This store, reusing whatever an earlier run finished from the same inputs and settings."""
-        state = [(files.qualified(self.spark, p), files.change_stamp(self.spark, p)) for p in inputs]
+        state = [
+            (files.qualified(self.spark, p), files.change_stamp(self.spark, p)) for p in inputs
+        ]
         identity = repr((state, sorted(settings.items())))
         return replace(self, run_key=hashlib.sha256(identity.encode()).hexdigest())
 

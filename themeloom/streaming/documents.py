@@ -51,7 +51,9 @@ def stream_phrase_documents(
     table = BatchTable(store, "phrased", "essay_id bigint, app_year int, phrased_text string")
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        table.write(batch_no, phrase_documents(batch, phrases, language.connectors, language.stop_words))
+        table.write(
+            batch_no, phrase_documents(batch, phrases, language.connectors, language.stop_words)
+        )
 
     essays = stream_table(spark, data_dir, "sentence_docs", files_per_batch, spread=True)
     run_stream(essays, store, append, poll_seconds)
@@ -83,7 +85,10 @@ def stream_emerging_terms(
         arrived = combine(materialize(term_sightings(batch, model.terms)))
         changed = sightings.upsert(batch_no, arrived, combine).read()
         qualified = changed.where(F.col("doc_freq") >= NO_BELOW).selectExpr(
-            "token", "doc_freq", "array_min(earliest) AS first_seen_at", "array_max(earliest) AS qualified_at"
+            "token",
+            "doc_freq",
+            "array_min(earliest) AS first_seen_at",
+            "array_max(earliest) AS qualified_at",
         )
         flagged.write(batch_no, qualified)
 
@@ -117,7 +122,9 @@ def stream_topic_scores(
     months = BatchTable(store, "monthly_topics", schema, ["month_start", "topic"])
 
     def score(batch: DataFrame, batch_no: int) -> None:
-        scored = scores.write(batch_no, score_documents(batch, model, "doc_id", "phrased_at")).read()
+        scored = scores.write(
+            batch_no, score_documents(batch, model, "doc_id", "phrased_at")
+        ).read()
         parts = scored.select(
             F.trunc(utc_date("phrased_at"), "month").alias("month_start"),
             F.col("dominant_topic").alias("topic"),
@@ -179,12 +186,16 @@ def stream_theme_centroids(
     quarantine = BatchTable(store, "quarantine", f"{SCHEMAS['doc_vectors']}, reason string")
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        arrived = centroids(usable_embeddings(batch).join(themes, "doc_id"), "theme").drop("first_doc_id")
+        arrived = centroids(
+            usable_embeddings(batch).join(themes, "doc_id"), "theme"
+        ).drop("first_doc_id")
         run_together(
             spark,
             lambda: table.upsert(batch_no, arrived, partial(combine_centroids, label="theme")),
             lambda: quarantine.write(batch_no, unusable_embeddings(batch)),
         )
 
-    run_stream(stream_table(spark, data_dir, "doc_vectors", files_per_batch), store, merge, poll_seconds)
+    run_stream(
+        stream_table(spark, data_dir, "doc_vectors", files_per_batch), store, merge, poll_seconds
+    )
     return table.read()

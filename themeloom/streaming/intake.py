@@ -26,7 +26,8 @@ _DELIVERY_SCHEMA = (
 
 def _combine_deliveries(records: DataFrame) -> DataFrame:
     return records.groupBy(*_DELIVERY_KEY).agg(
-        F.sum("deliveries").alias("deliveries"), F.min("first_delivered_at").alias("first_delivered_at")
+        F.sum("deliveries").alias("deliveries"),
+        F.min("first_delivered_at").alias("first_delivered_at"),
     )
 
 
@@ -93,7 +94,9 @@ def stream_clean_responses(
 
 def _distinct_within_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+        yield from pa.table(batch).group_by(
+            batch.schema.names, use_threads=False
+        ).aggregate([]).to_batches()
 
 
 def stream_daily_intake(

@@ -17,7 +17,9 @@ def run_stream(
 
     The last batch may be handed over again after a stop, so the handler must write it only once.
     """
-    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+    trigger = (
+        {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+    )
     query = (
         rows.writeStream.outputMode("update")
         .foreachBatch(handle_batch)
