@@ -39,7 +39,7 @@ EXPORTS = [
     '\ufeff\n"Motive",Extra,"App Year",Applicant ID\r\n\r\n"a ""b"", c\r\n\nd\\",,"2,021.0",11\r\n',
     'Applicant ID,App Year,Motive\n12,2021\n12,2021,a,b\n""\n \n,,\n12,2021,""\n12,2021,""""\n',
     "Applicant ID,App Year,Motive\npending,2021,x y\n13,FY21,x y\n1234567890123456789,2021,x y",
-    "Applicant ID,App Year,Motive\n14,2021,same\n014,2021,same\n15,2021, padded \n15,2021, padded \n",
+    "Applicant ID,App Year,Motive\n14,2021,same\n014,2021,same\n15,2021, pad \n15,2021, pad \n",
     'Applicant ID,App Year,Motive\n16,2021,N/A\n16,2022,"' + 'long, ""long""\n' * 20_000 + '"\n',
 ]
 
@@ -114,6 +114,7 @@ def odd_rows() -> dict[str, list[dict]]:
     rules = [("a a", "a"), ("grün", r"\1 $1"), ("straße", "street"), ("street", "road")]
     phrases = [("x", "", "y", 1), ("y", "", "z", 1), ("x", "", "x", 1), ("x_y", "", "z", 2)]
     phrases.append(("state", "of the of", "mind", 1))
+    names = ["Port Ash", "Port Ash Bay", "Ash Port", "?!"]
     return {
         "responses": _responses(),
         "entity_spans": _spans(),
@@ -138,8 +139,8 @@ def odd_rows() -> dict[str, list[dict]]:
             for n, (find, put) in enumerate(rules)
         ],
         "word_lists": [
-            {"list_name": "name", "entry": name}
-            for name in ("Port Ash", "Port Ash Bay", "Ash Port", "?!")
+            *({"list_name": "name", "entry": name} for name in names),
+            {"list_name": "lemma", "entry": "ordinary", "lemma": None},
         ],
         "saved_phrases": [
             dict(first_word=first, middle=middle, last_word=last, pass_no=pass_no, score=99.0)

@@ -105,7 +105,7 @@ def dictionary_of(texts):
 
 
 def perplexity_against_frequencies(rows, texts):
-    """Perplexity under each text's best mixture of (topic, token, weight), over that without topics."""
+    """Perplexity under each text's best mixture of the topics, over that without topics."""
     tokens = {token: number for number, token in enumerate({token for _, token, _ in rows})}
     topics = np.zeros((len(tokens), 1 + max(topic for topic, _, _ in rows)))
     for topic, token, weight in rows:

@@ -103,7 +103,7 @@ class PlainLanguage:
             bare = regex.sub(r"[^\p{L}\p{N}_'\p{White_Space}]", "", joined)
             forms = [token.lower().removesuffix("'s") for token in words(bare)]
             forms = [f for f in forms if len(f) > 1 and not f.isdecimal() and f.strip("'_")]
-            lemmas = [self.lemmas.get(form, form) for form in forms]
+            lemmas = [self.lemmas.get(form) or form for form in forms]
             sentences.append([lemma for lemma in lemmas if lemma != "-PRON-"])
         return [sentence for sentence in sentences if sentence]
 

@@ -69,7 +69,7 @@ def split_tokens(texts: pa.Array) -> Tokens:
 
 
 def lower_case(forms: pa.Array) -> pa.Array:
-    """Distinct word forms in lower case, by the full Unicode rules that Spark uses and Arrow lacks."""
+    """Word forms in lower case, by the full Unicode rules that Spark uses and Arrow lacks."""
     return pa.array([form.lower() for form in forms.to_pylist()], pa.string())
 
 

@@ -1,4 +1,4 @@
-"""Centroids of document embeddings and distances to them; rows hold ``doc_id`` and ``embedding``."""
+"""Centroids and distances to them, for rows that hold ``doc_id`` and ``embedding``."""
 
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -57,7 +57,7 @@ def unusable_embeddings(vectors: DataFrame, size: int = EMBEDDING_SIZE) -> DataF
 
 
 def centroids(frame: DataFrame, label: str) -> DataFrame:
-    """Per label: its ``documents``, ``centroid``, ``rms_distance`` to that, and ``first_doc_id``."""
+    """Per label: ``documents``, ``centroid``, the ``rms_distance`` to it, and ``first_doc_id``."""
     return (
         frame.select(label, "doc_id", F.posexplode("embedding").alias("place", "value"))
         .groupBy(label, "place")

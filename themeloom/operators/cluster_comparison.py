@@ -94,7 +94,8 @@ def compare_methods(micro: MicroClusters, count: int) -> DataFrame:
         measure, "method string, cluster int, own double, next double"
     )
     contrast = (
-        "if(cluster IS NULL OR next = double('inf'), 0, try_divide(next - own, greatest(next, own)))"
+        "CASE WHEN cluster IS NOT NULL AND next < double('inf') "
+        "THEN try_divide(next - own, greatest(next, own)) END"
     )
     return (
         measured.groupBy("method", "cluster")

@@ -50,7 +50,7 @@ def _window_spans(texts: pa.Array, vocabulary: pa.Array, width: int):
 
 
 def _bitmaps(term: np.ndarray, first: np.ndarray, last: np.ndarray, shape: tuple[int, int]):
-    """For each term, the bits from ``first`` to ``last`` of all its occurrences, in 64-bit words."""
+    """Per term, the bits from ``first`` to ``last`` of its occurrences, in 64-bit words."""
     bitmaps, ones = np.zeros(shape, dtype=np.uint64), ~np.uint64(0)
     while len(term):
         end = np.minimum(last, first | 63)
@@ -132,17 +132,14 @@ def c_v(documents: DataFrame, lists: Sequence[Row], width: int = WINDOW) -> Data
     """Per topic, the mean cosine between each term's NPMI vector and the sum of these vectors."""
     joint = f"(together / windows + {EPSILON})"
     npmi = f"ln({joint} / (with_a / windows * (with_b / windows))) / -ln({joint})"
+    cosine = "try_divide(sum(own * summed), sqrt(sum(own * own) * sum(summed * summed)))"
     return (
         count_together(documents, lists, width)
         .repartition(*TOPIC)
         .withColumn("own", F.expr(f"if(with_a = 0 OR with_b = 0, 0, {npmi})"))
         .withColumn("summed", F.sum("own").over(Window.partitionBy(*TOPIC, "rank_b")))
         .groupBy(*TOPIC, "rank_a")
-        .agg(
-            F.expr(
-                "try_divide(sum(own * summed), sqrt(sum(own * own) * sum(summed * summed))) AS cosine"
-            )
-        )
+        .agg(F.expr(cosine).alias("cosine"))
         .groupBy(*TOPIC)
         .agg(F.expr("avg(coalesce(cosine, 0)) AS c_v"))
     )

@@ -35,7 +35,7 @@ class Counts(NamedTuple):
         return cls(*materialize_counted(count_entries(documents, connectors)))
 
     def pairs(self, more_than: int = 0) -> DataFrame:
-        """The pairs that occur more than so often, with their own counts and those of their words."""
+        """The pairs that occur more than so often, with their counts and their words'."""
         common = self.table.where(F.col("occurrences") > more_than)
         pairs = common.where("last_word IS NOT NULL").withColumnRenamed("occurrences", "pair_count")
         single = common.where("last_word IS NULL").select("first_word", "occurrences")
@@ -44,7 +44,7 @@ class Counts(NamedTuple):
 
 
 def word_occurrences(documents: DataFrame, connectors: Sequence[str], *kept: str) -> DataFrame:
-    """One row per word occurrence with the pair that it opens; nulls after a sentence's last word."""
+    """One row per word occurrence with the pair that it opens, null at a sentence's end."""
     lines = documents.select(*kept, F.explode("sentence_lines").alias("line"))
     tokens = lines.select(*kept, words("line").alias("tokens"))
     places = F.array_compact(
@@ -55,10 +55,11 @@ def word_occurrences(documents: DataFrame, connectors: Sequence[str], *kept: str
         "*", F.posexplode_outer("places").alias("word_no", "place")
     )
     closed = opened.where("place IS NOT NULL").selectExpr("*", "get(places, word_no + 1) AS next")
+    between = "slice(tokens, place + 2, next - place - 1)"
     return closed.selectExpr(
         *kept,
         "get(tokens, place) AS first_word",
-        "if(next = place + 1, '', array_join(slice(tokens, place + 2, next - place - 1), ' ')) AS middle",
+        f"if(next = place + 1, '', array_join({between}, ' ')) AS middle",
         "get(tokens, next) AS last_word",
     )
 
@@ -86,7 +87,7 @@ def _with_word_counts(pairs: DataFrame, word_counts: DataFrame, at_most: int) ->
 
 
 def phrase_score(entries: int, min_count: int, pair_count: Column | None = None) -> Column:
-    """How much more often than chance a pair occurs, discounted so that rare pairs score nothing."""
+    """How much more often than chance a pair occurs, less a discount against rare pairs."""
     occurrences = F.col("pair_count") if pair_count is None else pair_count
     expected = F.col("first_count").cast("double") * F.col("last_count")
     return (occurrences - min_count) * float(entries) / expected

@@ -75,7 +75,7 @@ def reviewed_texts(texts: DataFrame, entity_spans: DataFrame) -> DataFrame:
 
 
 def learn_recognizer(texts: DataFrame, entity_spans: DataFrame) -> DataFrame:
-    """Learn the table of cues, each with its ``confidence``, usual ``kind`` and if it is ``accepted``.
+    """Learn each cue's ``confidence``, its usual ``kind`` and whether it is ``accepted``.
 
     Marking a candidate raises F1 when its chance of being a name exceeds half of F1 (Lipton,
     Elkan and Naryanaswamy 2014). The cut is set so from the F1 of the known texts alone.

@@ -64,14 +64,12 @@ def learn_segmenter(texts: DataFrame) -> Segmenter:
     """Learn from where each word stands in the sentences of punctuated ``text``."""
 
     def share(hits: str, tries: str, among: str = "true") -> str:
-        return (
-            f"coalesce((sum(if({among}, {hits}, 0)) + 1) / (sum(if({among}, {tries}, 0)) + 2), 0.5D)"
-        )
+        hits, tries = (f"coalesce(sum({n}) FILTER (WHERE {among}), 0)" for n in (hits, tries))
+        return f"({hits} + 1) / ({tries} + 2)"
 
     def log_odds(hits: str, tries: str, usual: str) -> str:
-        return (
-            f"ln(({hits} + {_SMOOTHING} * {usual}) / ({tries} - {hits} + {_SMOOTHING} * (1 - {usual})))"
-        )
+        blended = f"({hits} + {_SMOOTHING} * {usual})"
+        return f"ln({blended} / ({tries} + {_SMOOTHING} - {blended}))"
 
     counts = materialize(_count_places(texts))
     small, ordinary, name, closing = counts.selectExpr(

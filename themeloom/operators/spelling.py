@@ -78,7 +78,7 @@ def apply_in_order(frame: DataFrame, rules: SpellingRules) -> DataFrame:
 
 
 def apply_longest_first(frame: DataFrame, rules: SpellingRules) -> DataFrame:
-    """Apply all rules in one scan in which the longest match wins, and count the ``replacements``."""
+    """Apply all rules in one scan where the longest match wins, counting the ``replacements``."""
 
     def rewrite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = rules.finder()

@@ -59,7 +59,7 @@ class TopicModel:
         return self.terms.frame.withColumn("model_key", F.lit(key or self.version))
 
     def encode(self, documents: DataFrame, *kept: str) -> DataFrame:
-        """The documents' ``phrased_text`` as bags of the model's terms, with the ``kept`` columns."""
+        """The ``kept`` columns, and ``phrased_text`` as bags of the model's terms."""
         return to_bags(documents.select(*kept, "phrased_text"), self.terms)
 
 
@@ -80,7 +80,7 @@ class FittedBatch(NamedTuple):
 
 
 def read_bags(batch: pa.RecordBatch, table: pa.Table) -> tuple[SparseRows, np.ndarray]:
-    """A batch's bags with terms numbered within the batch, and each such term's row in the table."""
+    """A batch's bags with terms numbered within the batch, and each term's row in the table."""
     offsets = to_numpy(batch["token_ids"].offsets)
     terms = batch["token_ids"].flatten().dictionary_encode()
     counts = to_numpy(batch["counts"].flatten()).astype(np.float64)
@@ -96,7 +96,7 @@ def batch_fitter(model: TopicModel) -> Callable[[pa.RecordBatch, pa.Table], Fitt
         bags, positions = read_bags(batch, table)
         weights = to_matrix(table["weights"], len(alpha))[positions]
         logs = digamma(weights) - digamma(totals) if len(positions) else weights
-        # Only the ratios between a term's factors matter; scaling them keeps them from underflowing.
+        # Only the ratios between a term's factors matter, so they are scaled against underflow.
         log_scales = logs.max(axis=1)
         factors = np.exp(logs - log_scales[:, None])
         gamma = fit_mixtures(bags, factors, alpha)
@@ -106,7 +106,7 @@ def batch_fitter(model: TopicModel) -> Callable[[pa.RecordBatch, pa.Table], Fitt
 
 
 def score_documents(documents: DataFrame, model: TopicModel, *kept: str) -> DataFrame:
-    """Per document: the ``kept`` columns, ``known_terms``, ``topic_weights`` and ``dominant_topic``.
+    """The ``kept`` columns with ``known_terms``, ``topic_weights`` and ``dominant_topic``.
 
     A document without known terms gets the prior. The lowest topic wins a tie.
     """

@@ -82,7 +82,7 @@ def compare_cuts(
 
 
 def unknown_rates(documents: DataFrame, model_terms: DataFrame) -> DataFrame:
-    """Per model and year: the terms that the model lacks, and the documents it cannot see at all."""
+    """Per model and year: the terms that the model lacks, and the documents it is blind to."""
     sizes = dict(collect_bounded(model_terms.groupBy("model_key").count(), "the list of models"))
     models = sorted(sizes)
     flags = [f"knows_{number}" for number in range(len(models))]
@@ -176,7 +176,7 @@ def term_sightings(documents: DataFrame, dictionary: SideTable) -> DataFrame:
 
 
 def combine_sightings(sightings: DataFrame, keep: int) -> DataFrame:
-    """Per term, its ``doc_freq`` and the ``keep`` ``earliest`` times; the result can be combined again."""
+    """Per term, its ``doc_freq`` and so many ``earliest`` times; results can be combined again."""
     times = sightings.select("token", F.explode("earliest").alias("seen_at"))
     earliest = (
         top_per_group(times, ["token"], ["seen_at"], keep, "place")

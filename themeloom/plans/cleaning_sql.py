@@ -74,11 +74,13 @@ batches AS (
 applications AS (
     SELECT step, data_split, applicant_id, app_year, year_no, resp_motive, min(response_id) AS id
     FROM batches JOIN batched ON batched.batch_year <= batches.batch_year
-    WHERE resp_motive IS NOT NULL AND applicant_id IS NOT NULL AND year_no IS NOT NULL GROUP BY ALL),
+    WHERE resp_motive IS NOT NULL AND applicant_id IS NOT NULL AND year_no IS NOT NULL
+    GROUP BY ALL),
 crowded AS (
     SELECT step, data_split, applicant_id, year_no, count(*) AS n
     FROM applications GROUP BY ALL HAVING n > 1),
-held AS (SELECT step, id FROM applications ANTI JOIN crowded USING (step, data_split, applicant_id)),
+held AS (
+    SELECT step, id FROM applications ANTI JOIN crowded USING (step, data_split, applicant_id)),
 earlier AS (SELECT step + 1 AS step, id FROM held),
 changes AS (
     SELECT step, count(*) - count(earlier.id) AS inserted, count(*) - count(held.id) AS deleted,

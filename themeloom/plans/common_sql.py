@@ -40,7 +40,8 @@ ESSAYS = """
 essays AS (SELECT DISTINCT * FROM responses WHERE resp_motive IS NOT NULL)"""
 
 TERMS = f"""
-terms AS (SELECT * EXCLUDE (phrased_text), unnest({words("phrased_text")}) AS token FROM phrased_docs),
+terms AS (
+    SELECT * EXCLUDE (phrased_text), unnest({words("phrased_text")}) AS token FROM phrased_docs),
 training_terms AS (
     SELECT token, count(DISTINCT doc_id) AS doc_freq, count(*) AS frequency
     FROM terms WHERE data_split = 'training' GROUP BY token),

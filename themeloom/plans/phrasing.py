@@ -173,7 +173,7 @@ def phrase_training_responses(
 ) -> DataFrame:
     """Turn the training essays into phrased documents, learning the phrases on the way.
 
-    ``processed`` is the output folder of a cleaning job. Without it the responses are cleaned first.
+    ``processed`` is the output folder of a cleaning job. Without it cleaning runs first.
     """
     store = Store.open(spark, output)
     return phrase_training_split(

@@ -26,7 +26,8 @@ FROM ranked JOIN saved_models USING (model_key) WHERE term_rank <= 10
 U_MASS_COHERENCE = f"""
 WITH {TERMS}, {_RANKED},
 holders AS (
-    SELECT token, list(DISTINCT doc_id) AS ids FROM terms WHERE data_split = 'training' GROUP BY token),
+    SELECT token, list(DISTINCT doc_id) AS ids
+    FROM terms WHERE data_split = 'training' GROUP BY token),
 counted AS (
     SELECT model_key, topic, len(x.ids) AS with_a, (SELECT n FROM training_size) AS n,
            coalesce(len(list_intersect(x.ids, y.ids)), 0) AS together

@@ -12,9 +12,11 @@ means AS (
     FROM (SELECT theme, generate_subscripts(embedding, 1) AS place, unnest(embedding) AS value
           FROM usable WHERE theme IS NOT NULL)
     GROUP BY ALL),
-centroids AS (SELECT theme, documents, list(mean ORDER BY place) AS centroid FROM means GROUP BY ALL),
+centroids AS (
+    SELECT theme, documents, list(mean ORDER BY place) AS centroid FROM means GROUP BY ALL),
 distances AS (
-    SELECT doc_id, applicant_id, app_year, theme, list_distance(embedding, centroid) AS topic_distance
+    SELECT doc_id, applicant_id, app_year, theme,
+           list_distance(embedding, centroid) AS topic_distance
     FROM usable JOIN centroids USING (theme))"""
 
 CENTROIDS = f"WITH {THEMED_EMBEDDINGS} SELECT * FROM centroids"
@@ -68,16 +70,19 @@ WITH whole AS (
     SELECT reader_theme AS theme, regexp_extract_all(
         lower(string_agg(phrased_text, ' ' ORDER BY doc_id)), '[{WORD_CHARACTER}]{{2,}}') AS tokens
     FROM phrased_docs WHERE reader_theme IS NOT NULL GROUP BY theme),
-placed AS (SELECT theme, generate_subscripts(tokens, 1) AS place, unnest(tokens) AS token FROM whole),
+placed AS (
+    SELECT theme, generate_subscripts(tokens, 1) AS place, unnest(tokens) AS token FROM whole),
 counted AS (
     SELECT theme, word, count(*) AS tf, count(*) OVER (PARTITION BY word) AS df,
            (SELECT count(*) FROM whole) AS n
     FROM (SELECT theme, token AS word FROM placed
           UNION ALL
-          SELECT theme, token || ' ' || lead(token) OVER (PARTITION BY theme ORDER BY place) FROM placed)
+          SELECT theme, token || ' ' || lead(token) OVER (PARTITION BY theme ORDER BY place)
+          FROM placed)
     WHERE word IS NOT NULL GROUP BY theme, word),
 weighted AS (SELECT *, tf * (ln((1 + n) / (1 + df)) + 1) AS weight FROM counted WHERE df <= n / 2)
-SELECT theme, (row_number() OVER (PARTITION BY theme ORDER BY weight DESC, word))::INTEGER AS word_rank,
+SELECT theme,
+       (row_number() OVER (PARTITION BY theme ORDER BY weight DESC, word))::INTEGER AS word_rank,
        word, weight / sqrt(sum(weight * weight) OVER (PARTITION BY theme)) AS score
 FROM weighted QUALIFY word_rank <= 10
 """

@@ -47,7 +47,8 @@ LEMMA_SENTENCES = rf"""
 WITH {ESSAYS},
 split AS (
     SELECT response_id, regexp_split_to_array(
-        regexp_replace(regexp_replace(resp_motive, {_HYPHEN}), {_HYPHEN}), '[.!?][{SPACE}]') AS parts
+        regexp_replace(regexp_replace(resp_motive, {_HYPHEN}), {_HYPHEN}),
+        '[.!?][{SPACE}]') AS parts
     FROM essays),
 sentences AS (
     SELECT response_id, generate_subscripts(parts, 1) AS sentence,

@@ -66,7 +66,7 @@ class BatchTable:
         return self.write(batch_no, rows)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table, or its state before a batch; ``among`` narrows it to some values of its key."""
+        """The table, or its state before a batch; ``among`` narrows it to some keys."""
         paths = self._live_paths(before)
         rows = self._scan(paths)
         names = rows.columns[:-2]

@@ -72,7 +72,7 @@ class Store:
         return replace(self, root=f"{self.root}/{folder}")
 
     def restartable(self, inputs: Sequence[str], **settings: object) -> "Store":
-        """This store, reusing whatever an earlier run finished from the same inputs and settings."""
+        """This store, reusing what an earlier run finished from the same inputs and settings."""
         state = [
             (files.qualified(self.spark, p), files.change_stamp(self.spark, p)) for p in inputs
         ]

@@ -33,7 +33,9 @@ SCHEMAS = {
     "word_vectors": "token string, encoder string, vec array<float>",
     "term_rules": "rule_no bigint, find_text string, put_text string",
     "word_lists": "list_name string, entry string, lemma string",
-    "saved_phrases": "first_word string, middle string, last_word string, pass_no int, score double",
+    "saved_phrases": (
+        "first_word string, middle string, last_word string, pass_no int, score double"
+    ),
     "saved_models": (
         "model_key string, num_topics int, saved_at timestamp, alpha array<double>, "
         "docs_seen bigint, updates_done int"

@@ -56,8 +56,9 @@ def stream_export_files(
             table.upsert(batch_no, _combine_deliveries(good), _combine_deliveries)
 
     # Exports are many and small; by default Spark would list each of them in a task of its own.
+    cores = spark.sparkContext.defaultParallelism
     many_small_files = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         "spark.sql.files.openCostInBytes": 64 * 1024,
     }
     with session_settings(spark, many_small_files):
@@ -131,7 +132,7 @@ def stream_daily_intake(
     table = BatchTable(store, "daily_intake", days.schema.toDDL(), ["submitted_on"])
 
     def upsert(changed_days: DataFrame, batch_no: int) -> None:
-        # Spark saves its state only when the batch is computed, so that must happen on a replay too.
+        # Spark saves its state only when the batch is computed, so a replay must compute it too.
         table.write(batch_no, materialize(changed_days))
 
     run_stream(days, store, upsert, poll_seconds)
