@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import as_tuples, assert_same
-from themeloom.operators import ordering, sharing
+from themeloom.operators import ordering, sharing, side_table
+from themeloom.operators.side_table import LargeTable, SideTable, SmallTable
 from themeloom.plans import (
     dictionary,
     embeddings,
@@ -14,7 +15,7 @@ from themeloom.plans import (
     quality,
     scoring,
     themes,
-    training,
+    updating,
     wording,
 )
 from themeloom.runtime import small_frame
@@ -29,7 +30,7 @@ from themeloom.runtime import small_frame
         phrases.apply_saved_phrases,
         dictionary.unknown_term_rates,
         scoring.infer_topics,
-        training.update_saved_model,
+        updating.update_saved_model,
         quality.model_perplexity,
         embeddings.pool_word_vectors,
         themes.centroid_distances,
@@ -38,16 +39,15 @@ from themeloom.runtime import small_frame
 def test_result_is_the_same_without_broadcasting(spark, data, request, monkeypatch, job):
     broadcast = as_tuples(job(spark, data.path))
     request.getfixturevalue("little_broadcast")
-    monkeypatch.setattr(sharing, "ROWS_PER_BLOCK", 37)
+    monkeypatch.setattr(side_table, "ROWS_PER_BLOCK", 37)
     assert_same(job(spark, data.path), broadcast)
 
 
 def test_broadcast_limit_counts_rows_and_bytes(spark, little_broadcast):
-    assert sharing.SideTable.of(spark.range(4)).is_small
-    assert not sharing.SideTable.of(spark.range(5)).is_small
-    assert not sharing.SideTable.of(
-        spark.range(1).select(F.lit("long" * 200).alias("key"))
-    ).is_small
+    long_key = spark.range(1).select(F.lit("long" * 200).alias("key"))
+    assert isinstance(SideTable.of(spark.range(4)), SmallTable)
+    assert isinstance(SideTable.of(spark.range(5)), LargeTable)
+    assert isinstance(SideTable.of(long_key), LargeTable)
     with pytest.raises(ValueError, match="more than 3 rows"):
         sharing.collect_bounded(spark.range(4), "numbers", limit=3)
 

@@ -42,7 +42,7 @@ def test_one_model_is_found_by_version_and_topic_count(spark, data):
 
 @pytest.mark.parametrize("width", [1, 3, 64, 130])
 def test_window_counts_equal_those_of_listed_windows(spark, monkeypatch, width):
-    monkeypatch.setattr(coherence, "_BITMAP_WORDS", 20)
+    monkeypatch.setattr("themeloom.functions.windows.WORDS_AT_ONCE", 20)
     random = np.random.default_rng(width)
     texts = [
         random.choice(list("abcz"), n, p=[0.01, 0.02, 0.2, 0.77]).tolist()

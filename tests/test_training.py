@@ -10,7 +10,7 @@ from tests.odd_rows import NEW_YEAR
 from tests.plain_models import PlainModel, dictionary_of, perplexity_against_frequencies, texts_of
 from tests.plain_text import words
 from tests.support import as_tuples, assert_same, interrupt, report, versions
-from themeloom.plans import quality_sql, scoring, training
+from themeloom.plans import quality_sql, scoring, training, updating
 from themeloom.sources.models import load_model
 from themeloom.sources.store import Store
 
@@ -81,9 +81,8 @@ def test_sweep_figures_can_be_recomputed_from_the_saved_models(spark, data, fold
     texts = texts_of(data, data_split="training")
     folder.copy(data, "phrased_docs")
     for row in rows:
-        model, key = (
-            load_model(spark, output, row.num_topics, name="trial_resp_motive"), str(row.num_topics)
-        )
+        key = str(row.num_topics)
+        model = load_model(spark, f"{output}/models/trial_resp_motive", row.num_topics)
         folder.write("saved_terms", model.keyed_terms(key).toArrow().to_pylist())
         folder.write("saved_models", [dict(model_key=key, alpha=model.alpha)])
     c_v, u_mass = (
@@ -166,7 +165,7 @@ def test_update_adds_a_version_and_keeps_the_old_one(spark, data, output):
     for models in (None, output):
         plain.update(batch)
         assert_same(
-            training.update_saved_model(spark, data.path, output, models), plain.weight_rows()
+            updating.update_saved_model(spark, data.path, output, models), plain.weight_rows()
         )
     newest = load_model(spark, output)
     assert (newest.docs_seen, newest.updates_done) == (plain.docs_seen, plain.updates_done)
@@ -175,7 +174,7 @@ def test_update_adds_a_version_and_keeps_the_old_one(spark, data, output):
 
 
 def test_update_from_raw_essays(spark, data, output):
-    updated, plain = training.update_model_from_raw(spark, data.path, output), PlainModel(data)
+    updated, plain = updating.update_model_from_raw(spark, data.path, output), PlainModel(data)
     plain.update(
         [row[-1] for row in as_tuples(Store(spark, output).load("inference/resp_motive/phrased"))]
     )
@@ -187,12 +186,12 @@ def test_refit_goes_on_after_its_last_finished_pass(spark, data, output):
     for _ in range(3):
         plain.refit(texts_of(data, data_split="training"))
     assert_same(
-        training.refit_saved_model(spark, data.path, output, passes=3), plain.weight_rows(), 1e-7
+        updating.refit_saved_model(spark, data.path, output, passes=3), plain.weight_rows(), 1e-7
     )
     interrupt(output, f"{MODELS}/20_topics")
     interrupt(output, f"{MODELS}/refit/pass_2")
     assert_same(
-        training.refit_saved_model(spark, data.path, output, passes=3), plain.weight_rows(), 1e-7
+        updating.refit_saved_model(spark, data.path, output, passes=3), plain.weight_rows(), 1e-7
     )
     assert len(list(versions(output, f"{MODELS}/refit/pass_1")[0].parent.iterdir())) == 1
 

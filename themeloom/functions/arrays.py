@@ -1,10 +1,14 @@
 """Conversions between Arrow batches and numpy arrays, whole columns at a time."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+Batches = Iterable[pa.RecordBatch]
 
 # Unicode white space beyond ASCII, in the regular expression dialect of Arrow.
 _WIDE_SPACE = r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
@@ -21,6 +25,10 @@ class Tokens(NamedTuple):
         """The tokens where ``mask`` is true."""
         return Tokens(self.values.filter(mask), self.owner[to_numpy(mask)], self.texts)
 
+    def count_per_text(self, mask: np.ndarray) -> np.ndarray:
+        """For how many of each text's tokens ``mask`` is true."""
+        return np.bincount(self.owner[mask], minlength=self.texts).astype(np.int32)
+
     def joined(self) -> pa.Array:
         """One string per text: its tokens, separated by blanks."""
         return pc.binary_join(to_lists(self.values, self.owner, self.texts), " ")
@@ -60,6 +68,12 @@ def with_columns(batch: pa.RecordBatch, drop: list[str], **columns) -> pa.Record
     return pa.record_batch({**kept, **columns})
 
 
+def changed_schema(frame: DataFrame, drop: list[str], added: str) -> str:
+    """The schema that goes with ``with_columns``; ``added`` declares the appended columns."""
+    kept = [f"`{name}` {kind}" for name, kind in frame.dtypes if name not in drop]
+    return ", ".join([*kept, added])
+
+
 def split_tokens(texts: pa.Array) -> Tokens:
     """Split texts at Unicode white space; a null text has no tokens."""
     plain = pc.replace_substring_regex(texts.cast(pa.string()), _WIDE_SPACE, " ")

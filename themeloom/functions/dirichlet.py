@@ -16,9 +16,8 @@ def digamma(x: np.ndarray) -> np.ndarray:
     y = x + 8.0
     z = 1.0 / (y * y)
     tail = 1 / 240 - z * (1 / 132 - z * (691 / 32760))
-    return np.log(y) - 0.5 / y - z * (
-        1 / 12 - z * (1 / 120 - z * (1 / 252 - z * tail))
-    ) - recurrence
+    series = z * (1 / 12 - z * (1 / 120 - z * (1 / 252 - z * tail)))
+    return np.log(y) - 0.5 / y - series - recurrence
 
 
 def trigamma(x: np.ndarray) -> np.ndarray:

@@ -52,9 +52,8 @@ class PhraseFinder:
         return self._automaton.iter(folded) if self.longest else ()
 
     def _holds(self, text: str, start: int, end: int, phrase: int) -> bool:
-        if self._whole_words and (
-            _in_word(text[start - 1 : start]) or _in_word(text[end : end + 1])
-        ):
+        before, after = text[start - 1 : start], text[end : end + 1]
+        if self._whole_words and (_in_word(before) or _in_word(after)):
             return False
         return phrase in self._any_case or text[start:end] == self._phrases[phrase]
 

@@ -39,6 +39,12 @@ def word_count(text: Column | str) -> Column:
     return F.size(words(text))
 
 
+def has_words(text: Column | str, count: int) -> Column:
+    """Whether a text has at least so many words. The search stops at the last of them."""
+    word = rf"{SPACE}*+[^{SPACE}]++"
+    return F.regexp_like(text, F.lit(rf"\A(?:{word}){{{count}}}+"))
+
+
 def is_single_character(text: Column | str) -> Column:
     """Whether the text is one code point long."""
     return F.length(text) == 1

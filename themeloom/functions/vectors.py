@@ -29,12 +29,11 @@ def squared_distance(left: Column | str, right: Column | str) -> Column:
 
 def hashed_uniforms(key: Column | str, size: int, seed: int) -> Column:
     """``size`` numbers strictly between 0 and 1 that look random but follow from key and seed."""
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(size)),
-        lambda place: (
-            F.pmod(F.xxhash64(key, place, F.lit(seed)), _HASH_RANGE) + 0.5
-        ) / _HASH_RANGE,
-    )
+
+    def uniform(place: Column) -> Column:
+        return (F.pmod(F.xxhash64(key, place, F.lit(seed)), _HASH_RANGE) + 0.5) / _HASH_RANGE
+
+    return F.transform(F.sequence(F.lit(1), F.lit(size)), uniform)
 
 
 def ordered_list(value: str, order: str) -> Column:

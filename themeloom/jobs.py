@@ -17,6 +17,7 @@ from themeloom.plans import (
     scoring,
     themes,
     training,
+    updating,
     wording,
 )
 from themeloom.streaming import documents, intake
@@ -29,6 +30,7 @@ _MODULES = (
     phrasing,
     dictionary,
     training,
+    updating,
     quality,
     scoring,
     embeddings,

@@ -1,6 +1,5 @@
 """Centroids and distances to them, for rows that hold ``doc_id`` and ``embedding``."""
 
-from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -8,10 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import from_matrix, to_matrix, with_columns
+from themeloom.functions.arrays import Batches, changed_schema, from_matrix, to_matrix, with_columns
 from themeloom.functions.sparse import sum_by_label
 from themeloom.functions.vectors import embedding_fault, ordered_list, squared_distance
-from themeloom.operators.sharing import SideTable, changed_schema, collect_bounded, sum_over_batches
+from themeloom.operators.ordering import interpolated_quantile, with_group_positions
+from themeloom.operators.sharing import collect_bounded, sum_over_batches
+from themeloom.operators.side_table import SideTable
+from themeloom.runtime import materialize
 
 EMBEDDING_SIZE = 112
 MAX_CENTRES = 2_000
@@ -35,6 +37,14 @@ class Centres(NamedTuple):
         """One row per label with its ``centroid``."""
         return pa.table({label: self.labels, "centroid": from_matrix(self.points)})
 
+    def distance_matrix(self) -> np.ndarray:
+        """The distances between the centres themselves."""
+        return self.distances_from(self.points)
+
+    def distances_in(self, batch: pa.RecordBatch) -> np.ndarray:
+        """``distances_from`` the embeddings of a batch."""
+        return self.distances_from(to_matrix(batch["embedding"], self.points.shape[1]))
+
     def distances_from(self, points: np.ndarray) -> np.ndarray:
         """The Euclidean distance from each point to each centre, free of cancellation errors."""
         squared = np.empty((len(points), len(self.points)))
@@ -51,9 +61,8 @@ def usable_embeddings(vectors: DataFrame, size: int = EMBEDDING_SIZE) -> DataFra
 
 def unusable_embeddings(vectors: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
     """All other rows, with the ``reason``."""
-    return vectors.withColumn("reason", embedding_fault("embedding", size)).where(
-        "reason IS NOT NULL"
-    )
+    judged = vectors.withColumn("reason", embedding_fault("embedding", size))
+    return judged.where("reason IS NOT NULL")
 
 
 def centroids(frame: DataFrame, label: str) -> DataFrame:
@@ -91,10 +100,15 @@ def combine_centroids(parts: DataFrame, label: str) -> DataFrame:
         .agg(ordered_list("mean", "place").alias("merged"))
     )
     squared = F.col("rms_distance") ** 2 + squared_distance("centroid", "merged")
-    return parts.join(merged, label).groupBy(label).agg(
-        F.sum("documents").alias("documents"),
-        F.first("merged").alias("centroid"),
-        F.sqrt(F.sum(squared * F.col("documents")) / F.sum("documents")).alias("rms_distance"),
+    mean_squared = F.sum(squared * F.col("documents")) / F.sum("documents")
+    return (
+        parts.join(merged, label)
+        .groupBy(label)
+        .agg(
+            F.sum("documents").alias("documents"),
+            F.first("merged").alias("centroid"),
+            F.sqrt(mean_squared).alias("rms_distance"),
+        )
     )
 
 
@@ -105,13 +119,41 @@ def with_centroid_distance(frame: DataFrame, table: SideTable, label: str) -> Da
     return placed.withColumn("topic_distance", distance).drop("embedding", "centroid")
 
 
+def summarise_distances(measured: DataFrame, label: str) -> DataFrame:
+    """Per label: the mean, exact quantiles and maximum of ``topic_distance``, and its least row."""
+    distances = materialize(measured.select(label, "topic_distance", "doc_id"))
+    return (
+        with_group_positions(distances, label, ["topic_distance", "doc_id"])
+        .groupBy(label)
+        .agg(
+            F.count("*").alias("documents"),
+            F.avg("topic_distance").alias("mean_distance"),
+            interpolated_quantile("topic_distance", 0.5).alias("median_distance"),
+            interpolated_quantile("topic_distance", 0.9).alias("p90_distance"),
+            F.max("topic_distance").alias("max_distance"),
+            F.min_by("doc_id", "position").alias("nearest_doc_id"),
+        )
+    )
+
+
+def bin_distances(measured: DataFrame, label: str, width: float) -> DataFrame:
+    """Per label, the ``documents`` in each ``bin`` of ``topic_distance`` that has any."""
+    if width <= 0:
+        raise ValueError("the width of a bin must be positive")
+    return (
+        measured.groupBy(label, F.floor(F.col("topic_distance") / width).alias("bin"))
+        .agg(F.count("*").alias("documents"))
+        .select(label, "bin", (F.col("bin") * float(width)).alias("from_distance"), "documents")
+    )
+
+
 def distance_table(spark: SparkSession, centres: Centres, label: str) -> DataFrame:
     """The distance between each two centres, in both orders."""
     size = len(centres.labels)
     cells = {
         f"{label}_a": np.repeat(centres.labels, size),
         f"{label}_b": np.tile(centres.labels, size),
-        "distance": centres.distances_from(centres.points).ravel(),
+        "distance": centres.distance_matrix().ravel(),
     }
     return spark.createDataFrame(pa.table(cells))
 
@@ -119,11 +161,9 @@ def distance_table(spark: SparkSession, centres: Centres, label: str) -> DataFra
 def two_nearest(frame: DataFrame, centres: Centres) -> DataFrame:
     """Replace ``embedding`` by the nearest and second nearest ``theme`` and their ``distance``."""
 
-    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def assign(batches: Batches) -> Batches:
         for batch in batches if len(centres.labels) else ():
-            distances = centres.distances_from(
-                to_matrix(batch["embedding"], centres.points.shape[1])
-            )
+            distances = centres.distances_in(batch)
             order = np.argsort(distances, axis=1, kind="stable")[:, :2]
             themes, lengths = centres.labels[order], np.take_along_axis(distances, order, axis=1)
             alone = np.full(batch.num_rows, len(centres.labels) == 1)
@@ -174,14 +214,12 @@ def refine_by_kmeans(
         if not changed:
             break
 
-    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def assign(batches: Batches) -> Batches:
         for batch in batches if assigning else ():
-            points = to_matrix(batch["embedding"], centres.points.shape[1])
-            nearest = assigning.distances_from(points).argmin(axis=1)
-            distance = np.linalg.norm(points - centres.points[nearest], axis=1)
-            yield with_columns(
-                batch, ["embedding"], theme=centres.labels[nearest], distance=distance
-            )
+            nearest = assigning.distances_in(batch).argmin(axis=1)
+            theme = centres.labels[nearest]
+            distance = centres.distances_in(batch)[np.arange(batch.num_rows), nearest]
+            yield with_columns(batch, ["embedding"], theme=theme, distance=distance)
 
     schema = changed_schema(frame, ["embedding"], "theme int, distance double")
     return frame.mapInArrow(assign, schema), centres

@@ -1,27 +1,19 @@
 """Row cleaning: which submissions count as applications, and why the others do not.
 
 The operators take *submissions*: rows of ``response_id``, ``data_split``, ``applicant_id``,
-``app_year``, the ``raw_app_year`` as entered and the ``essay``. Decisions are made on digests of
-the essays in a narrow ledger, so that texts are shuffled once at most and a shared account with
-a large part of all rows shrinks to one row per year before anything is grouped by applicant.
+``app_year``, the ``essay``, and a ``digest`` of what was entered, which copies share. Decisions are
+made on the digests in a narrow ledger. So texts are shuffled once at most, and a shared account
+with a large part of all rows shrinks to one row per year before rows are grouped by applicant.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.text import (
-    fingerprint,
-    is_single_character,
-    spells_nothing,
-    usable_answer,
-)
+from themeloom.functions.text import fingerprint, is_single_character, spells_nothing, usable_answer
 from themeloom.operators.columns import ColumnSpec, apply_specification
 
 APPLICANT = ["data_split", "applicant_id"]
 APPLICATION = [*APPLICANT, "app_year"]
-SAME_APPLICATION = ("raw_app_year", "essay")
 
 HAS_KEYS = "(applicant_id IS NOT NULL AND app_year IS NOT NULL)"
 # A placeholder is an answer too, as far as counting applications goes.
@@ -54,7 +46,8 @@ PROCESSED_COLUMNS = (*KEY_COLUMNS, ColumnSpec("answer", "freetext", "string"))
 
 def to_submissions(responses: DataFrame, *extra: ColumnSpec) -> DataFrame:
     """Rename, type and narrow the raw response table."""
-    return apply_specification(responses, [*SUBMISSION_COLUMNS, *extra])
+    typed = apply_specification(responses, [*SUBMISSION_COLUMNS, *extra])
+    return typed.withColumn("digest", fingerprint("raw_app_year", "essay"))
 
 
 def distinct_answers(responses: DataFrame, column: str, *others: Column | str) -> DataFrame:
@@ -65,21 +58,19 @@ def distinct_answers(responses: DataFrame, column: str, *others: Column | str) -
 
 def badly_keyed(submissions: DataFrame) -> DataFrame:
     """The answered submissions whose id or year is unusable, with the ``reason``."""
-    faulty = submissions.where(f"essay IS NOT NULL AND NOT {HAS_KEYS}")
+    faulty = submissions.where(f"essay IS NOT NULL AND NOT {HAS_KEYS}").drop("digest")
     return faulty.selectExpr("*", "if(applicant_id IS NULL, 'bad_id', 'bad_year') AS reason")
 
 
-def application_ledger(
-    submissions: DataFrame, same_when: Sequence[str] = SAME_APPLICATION
-) -> DataFrame:
+def application_ledger(submissions: DataFrame) -> DataFrame:
     """Summarise and judge each applicant's submissions of each year.
 
-    ``rows`` counts the submissions, and ``applications`` those that differ in ``same_when``.
+    ``rows`` counts the submissions, and ``applications`` those that are not copies.
     ``response_id`` is the lowest among them and ``outcome`` is one of ``OUTCOMES``.
     """
     years = submissions.groupBy(*APPLICATION, F.col("essay").isNotNull().alias("answered")).agg(
         F.count("*").alias("rows"),
-        F.count_distinct(fingerprint(*same_when)).alias("applications"),
+        F.count_distinct("digest").alias("applications"),
         F.min("response_id").alias("response_id"),
         F.max(is_single_character("essay")).alias("single_character"),
         F.max(spells_nothing("essay")).alias("placeholder"),

@@ -1,13 +1,11 @@
 """Clustering methods side by side: all group the same micro-clusters and are scored on all rows."""
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import to_matrix, to_numpy
+from themeloom.functions.arrays import Batches, to_matrix, to_numpy
 from themeloom.operators.hierarchy import LINKAGES, MicroClusters, condense, nearest_centre
 
 NOISE = -1
@@ -24,7 +22,7 @@ def _dbscan(micro: MicroClusters) -> np.ndarray:
     A core has ``_DENSE_SHARE`` of all documents within the radius, which is set so that
     ``_CORE_SHARE`` of the micro-clusters are cores.
     """
-    distances = micro.centres.distances_from(micro.centres.points)
+    distances = micro.centres.distance_matrix()
     order = distances.argsort(axis=1)
     dense = micro.sizes[order].cumsum(axis=1) >= max(2, _DENSE_SHARE * micro.sizes.sum())
     everyone = np.arange(len(order))
@@ -74,7 +72,7 @@ def compare_methods(micro: MicroClusters, count: int) -> DataFrame:
         for name, clusters in (groupings(micro, count) if len(labels) else {}).items()
     }
 
-    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Batches) -> Batches:
         for batch in batches:
             points = to_matrix(batch["embedding"], size)
             position = np.searchsorted(labels, to_numpy(batch["micro"]))

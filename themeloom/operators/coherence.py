@@ -1,134 +1,106 @@
 """Topic coherence: how often a topic's top terms occur together in the corpus.
 
 ``u_mass`` (Mimno et al. 2011) counts documents and ``c_v`` (Roeder, Both and Hinneburg 2015)
-sliding windows. Neither windows nor term pairs are ever materialised: a task keeps one bit per
-listed term and window, and counts the bits that two terms share. One pass serves any number of
-models, and its shuffle depends on the lists alone.
+sliding windows. One pass over the text serves any number of models. Tasks count the listed pairs
+in place, so what is shuffled depends on the lists alone and not on the documents.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import positions_in, split_tokens
+from themeloom.functions.arrays import Batches, positions_in, with_columns
+from themeloom.functions.windows import shared_windows
 from themeloom.operators.sharing import collect_bounded
 from themeloom.operators.topic_terms import TOPIC, top_term_lists
 
 TOP_TERMS = 20
 WINDOW = 110
 EPSILON = 1e-12
+MAX_TOPICS = 5_000
 
 _WHOLE_DOCUMENT = 2**40
-_BITMAP_WORDS = 2_000_000
 _COUNTS = ["together", "with_a", "with_b", "windows"]
-_CELL_SCHEMA = pa.schema(
-    {"model_key": pa.string(), "topic": pa.int32(), "rank_a": pa.int32(), "rank_b": pa.int32()}
+_COUNT_SCHEMA = (
+    "model_key string, topic bigint, rank_a bigint, rank_b bigint, "
+    "together bigint, with_a bigint, with_b bigint, windows bigint"
 )
 
 
-def listed_terms(terms: DataFrame, count: int = TOP_TERMS) -> list[Row]:
-    """The ``top_terms`` of every ``model_key`` and ``topic``: what coherence is measured on."""
-    return sorted(collect_bounded(top_term_lists(terms, count), "the list of topics", limit=5_000))
-
-
-def _window_spans(texts: pa.Array, vocabulary: pa.Array, width: int):
-    """Each listed occurrence's term, first window and last window; and the number of windows."""
-    tokens = split_tokens(texts)
-    lengths = np.bincount(tokens.owner, minlength=tokens.texts)
-    windows = np.maximum(lengths - width + 1, 1)
-    term = positions_in(tokens.values, vocabulary)
-    listed = np.flatnonzero(term >= 0)
-    owner = tokens.owner[listed]
-    place = listed - (lengths.cumsum() - lengths)[owner]
-    base = (windows.cumsum() - windows)[owner]
-    first = base + np.maximum(place - width + 1, 0)
-    return term[listed], first, base + np.minimum(place, windows[owner] - 1), int(windows.sum())
-
-
-def _bitmaps(term: np.ndarray, first: np.ndarray, last: np.ndarray, shape: tuple[int, int]):
-    """Per term, the bits from ``first`` to ``last`` of its occurrences, in 64-bit words."""
-    bitmaps, ones = np.zeros(shape, dtype=np.uint64), ~np.uint64(0)
-    while len(term):
-        end = np.minimum(last, first | 63)
-        bits = (ones << (first & 63).astype(np.uint64)) & (ones >> (~end & 63).astype(np.uint64))
-        np.bitwise_or.at(bitmaps.ravel(), term * shape[1] + (first >> 6), bits)
-        more = end < last
-        term, first, last = term[more], end[more] + 1, last[more]
-    return bitmaps
-
-
-def _shared_windows(texts: pa.Array, vocabulary: pa.Array, pairs: np.ndarray, width: int):
-    """How many windows hold both terms of each pair, and how many windows there are."""
-    term, first, last, windows = _window_spans(texts, vocabulary, width)
-    shared = np.zeros(len(pairs), dtype=np.int64)
-    words = max(1, min(_BITMAP_WORDS // len(pairs), windows // 64 + 1))
-    for start in range(0, windows, 64 * words):
-        stop = start + 64 * words - 1
-        inside = slice(np.searchsorted(last, start), np.searchsorted(first, stop, "right"))
-        ends = (np.clip(border[inside], start, stop) - start for border in (first, last))
-        bitmaps = _bitmaps(term[inside], *ends, (len(vocabulary), words))
-        both = bitmaps[pairs[:, 0]] & bitmaps[pairs[:, 1]]
-        shared += np.bitwise_count(both).sum(axis=1, dtype=np.int64)
-    return shared, windows
-
-
-def count_together(documents: DataFrame, lists: Sequence[Row], width: int) -> DataFrame:
-    """For each topic and two ranks of its list: the windows with both terms, with each, and in all.
-
-    A window is a run of ``width`` terms; a shorter document, even an empty one, is one window.
-    """
-    numbers = {term: n for n, term in enumerate({term for *_, terms in lists for term in terms})}
-    vocabulary = pa.array(list(numbers), pa.string())
-    topics = [(key, topic, [numbers[term] for term in terms]) for key, topic, terms in lists]
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not topics:
-            return
-        cells = [
-            (key, topic, rank_a, rank_b, a, b)
-            for key, topic, terms in topics
-            for (rank_a, a), (rank_b, b) in product(enumerate(terms), repeat=2)
-        ]
-        *names, a, b = zip(*cells)
-        size = len(vocabulary)
-        codes = (
-            np.minimum(a, b) * size + np.maximum(a, b),
-            np.multiply(a, size + 1),
-            np.multiply(b, size + 1),
-        )
-        distinct, wanted = np.unique(codes, return_inverse=True)
-        pairs = np.column_stack(np.divmod(distinct, size))
-        shared, windows = np.zeros(len(pairs), dtype=np.int64), 0
-        for batch in batches:
-            in_batch = _shared_windows(batch["phrased_text"], vocabulary, pairs, width)
-            shared, windows = shared + in_batch[0], windows + in_batch[1]
-        columns = [pa.array(values, field.type) for values, field in zip(names, _CELL_SCHEMA)]
-        counts = [*shared[wanted.reshape(3, -1)], np.full(len(cells), windows)]
-        yield pa.record_batch([*columns, *counts], [*_CELL_SCHEMA.names, *_COUNTS])
-
-    schema = "model_key string, topic int, rank_a int, rank_b int, " + ", ".join(
-        f"{name} bigint" for name in _COUNTS
-    )
+class TermList(NamedTuple):
+    """The top terms of one topic, heaviest first."""
+
+    model_key: str
+    topic: int
+    terms: Sequence[str]
+
+
+def listed_terms(terms: DataFrame, count: int = TOP_TERMS) -> list[TermList]:
+    """The top terms of every topic in a table of models' terms."""
+    rows = collect_bounded(top_term_lists(terms, count), "the list of topics", MAX_TOPICS)
+    return sorted(TermList(*row) for row in rows)
+
+
+def _cells(lists: Sequence[TermList]) -> pa.RecordBatch:
+    """One row for each topic and two ranks of its list, with the terms at those ranks."""
+    rows = [
+        (model_key, topic, rank_a, rank_b, term_a, term_b)
+        for model_key, topic, terms in lists
+        for (rank_a, term_a), (rank_b, term_b) in product(enumerate(terms), repeat=2)
+    ]
+    names = [*TOPIC, "rank_a", "rank_b", "term_a", "term_b"]
+    return pa.record_batch([pa.array(column) for column in zip(*rows)], names)
+
+
+def _count_cells(batches: Batches, cells: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    vocabulary = cells["term_a"].unique()
+    size = np.int64(len(vocabulary))
+    a, b = (positions_in(cells[name], vocabulary) for name in ("term_a", "term_b"))
+    # A term alone counts as a pair with itself, and a pair in several lists is counted once.
+    codes = [np.minimum(x, y) * size + np.maximum(x, y) for x, y in ((a, b), (a, a), (b, b))]
+    distinct_codes, pair_numbers = np.unique(codes, return_inverse=True)
+    pairs = np.column_stack(np.divmod(distinct_codes, size))
+    shared, windows = np.zeros(len(pairs), dtype=np.int64), 0
+    for batch in batches:
+        batch_shared, batch_windows = shared_windows(batch[0], vocabulary, pairs, width)
+        shared += batch_shared
+        windows += batch_windows
+    counts = [*shared[pair_numbers.reshape(3, -1)], np.full(len(cells), windows)]
+    return with_columns(cells, ["term_a", "term_b"], **dict(zip(_COUNTS, counts)))
+
+
+def count_together(documents: DataFrame, lists: Sequence[TermList], width: int) -> DataFrame:
+    """For each topic and two ranks: the windows with both terms, with each, and in all."""
+
+    def count(batches: Batches) -> Batches:
+        if lists:
+            yield _count_cells(batches, _cells(lists), width)
+
     # One more, empty partition makes sure that every cell is reported even without documents.
     nothing = documents.sparkSession.range(0, 1, 1, 1).where("id < 0").selectExpr("string(id)")
-    partial = documents.select("phrased_text").union(nothing).mapInArrow(count, schema)
-    return partial.groupBy(*_CELL_SCHEMA.names).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    return (
+        documents.select("phrased_text")
+        .union(nothing)
+        .mapInArrow(count, _COUNT_SCHEMA)
+        .withColumn("topic", F.col("topic").cast("int"))
+        .groupBy(*TOPIC, "rank_a", "rank_b")
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    )
 
 
-def u_mass(documents: DataFrame, lists: Sequence[Row]) -> DataFrame:
+def u_mass(documents: DataFrame, lists: Sequence[TermList]) -> DataFrame:
     """Per topic, the mean log chance of a term in a document that holds one ranked before it."""
-    counts = count_together(documents, lists, _WHOLE_DOCUMENT)
     score = f"if(with_a = 0, 0, ln((together / windows + {EPSILON}) / (with_a / windows)))"
-    return counts.groupBy(*TOPIC).agg(
-        F.expr(f"avg({score}) FILTER (WHERE rank_a < rank_b) AS u_mass")
-    )
+    mean = f"avg({score}) FILTER (WHERE rank_a < rank_b) AS u_mass"
+    return count_together(documents, lists, _WHOLE_DOCUMENT).groupBy(*TOPIC).agg(F.expr(mean))
 
 
-def c_v(documents: DataFrame, lists: Sequence[Row], width: int = WINDOW) -> DataFrame:
+def c_v(documents: DataFrame, lists: Sequence[TermList], width: int = WINDOW) -> DataFrame:
     """Per topic, the mean cosine between each term's NPMI vector and the sum of these vectors."""
     joint = f"(together / windows + {EPSILON})"
     npmi = f"ln({joint} / (with_a / windows * (with_b / windows))) / -ln({joint})"
@@ -147,6 +119,5 @@ def c_v(documents: DataFrame, lists: Sequence[Row], width: int = WINDOW) -> Data
 
 def with_model_mean(scores: DataFrame, measure: str) -> DataFrame:
     """Add ``model_<measure>``, the mean of a measure over each model's topics."""
-    return scores.withColumn(
-        f"model_{measure}", F.avg(measure).over(Window.partitionBy("model_key"))
-    )
+    mean = F.avg(measure).over(Window.partitionBy("model_key"))
+    return scores.withColumn(f"model_{measure}", mean)

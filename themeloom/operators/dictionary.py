@@ -1,16 +1,23 @@
 """Dictionaries and bags of words, over documents that hold ``phrased_text``."""
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import positions_in, split_tokens, to_lists, to_numpy, with_columns
+from themeloom.functions.arrays import (
+    Batches,
+    changed_schema,
+    positions_in,
+    split_tokens,
+    to_lists,
+    to_numpy,
+    with_columns,
+)
+from themeloom.functions.sparse import SparseRows
 from themeloom.functions.text import words
 from themeloom.operators.ordering import number_rows
-from themeloom.operators.sharing import SideTable, changed_schema
+from themeloom.operators.side_table import SideTable
 
 NO_BELOW = 5
 
@@ -62,7 +69,6 @@ def extend_dictionary(
     stored: DataFrame, frequencies: DataFrame, no_below: int = NO_BELOW
 ) -> DataFrame:
     """Add a batch's document frequencies to a dictionary; new terms get the next free ids."""
-    (highest,) = stored.agg(F.max("token_id")).first()
     batch = frequencies.withColumnRenamed("doc_freq", "added")
     known = stored.join(batch, "token", "left").selectExpr(
         "token",
@@ -70,10 +76,9 @@ def extend_dictionary(
         "doc_freq + coalesce(added, 0) AS doc_freq",
         "if(added IS NULL, 'unchanged', 'updated') AS status",
     )
+    (first_free_id,) = stored.selectExpr("coalesce(max(token_id) + 1, 0)").first()
     fresh = frequencies.where(F.col("doc_freq") >= no_below).join(stored, "token", "left_anti")
-    numbered = number_rows(
-        fresh, ["token"], "token_id", start=0 if highest is None else highest + 1
-    )
+    numbered = number_rows(fresh, ["token"], "token_id", start=first_free_id)
     return known.unionByName(numbered.withColumn("status", F.lit("inserted")))
 
 
@@ -84,25 +89,21 @@ def to_bags(documents: DataFrame, dictionary: SideTable) -> DataFrame:
     ``unknown_terms`` counts the occurrences of all others.
     """
 
-    def encode(batches: Iterable[pa.RecordBatch], table: pa.Table) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches, table: pa.Table) -> Batches:
         entries = table.select(["token", "token_id"]).sort_by("token_id")
-        size = max(entries.num_rows, 1)
+        ids = to_numpy(entries["token_id"])
         for batch in batches:
             tokens = split_tokens(batch["phrased_text"])
             entry = positions_in(tokens.values, entries["token"])
-            known = entry >= 0
-            cells, counts = np.unique(tokens.owner[known] * size + entry[known], return_counts=True)
-            owner = cells // size
+            cells = (tokens.owner * len(ids) + entry)[entry >= 0]
+            cells, counts = np.unique(cells, return_counts=True)
+            document, term = np.divmod(cells, len(ids))
             yield with_columns(
                 batch,
                 ["phrased_text"],
-                token_ids=to_lists(
-                    to_numpy(entries["token_id"])[cells % size], owner, tokens.texts
-                ),
-                counts=to_lists(counts.astype(np.int32), owner, tokens.texts),
-                unknown_terms=np.bincount(
-                    tokens.owner[~known], minlength=tokens.texts
-                ).astype(np.int32),
+                token_ids=to_lists(ids[term], document, batch.num_rows),
+                counts=to_lists(counts.astype(np.int32), document, batch.num_rows),
+                unknown_terms=tokens.count_per_text(entry < 0),
             )
 
     added = "token_ids array<bigint>, counts array<int>, unknown_terms int"
@@ -110,11 +111,19 @@ def to_bags(documents: DataFrame, dictionary: SideTable) -> DataFrame:
     return dictionary.map(documents, encode, schema, "token", distinct_terms())
 
 
+def read_bags(batch: pa.RecordBatch, table: pa.Table) -> tuple[SparseRows, np.ndarray]:
+    """A batch's bags with terms numbered within the batch, and each term's row in the table."""
+    offsets = to_numpy(batch["token_ids"].offsets)
+    terms = batch["token_ids"].flatten().dictionary_encode()
+    counts = to_numpy(batch["counts"].flatten()).astype(np.float64)
+    bags = SparseRows(offsets - offsets[0], to_numpy(terms.indices).astype(np.intp), counts)
+    return bags, positions_in(terms.dictionary, table["token_id"])
+
+
 def bag_cells(bags: DataFrame, *kept: str) -> DataFrame:
     """One row per document and known term: its ``token_id`` and ``occurrences``."""
-    return bags.selectExpr(
-        *kept, "inline(arrays_zip(token_ids, counts)) AS (token_id, occurrences)"
-    )
+    cells = F.inline(F.arrays_zip("token_ids", "counts"))
+    return bags.select(*kept, cells.alias("token_id", "occurrences"))
 
 
 def corpus_frequencies(bags: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Sentences of lemmas: the form in which essays enter phrase mining."""
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import (
+    Batches,
     Tokens,
+    changed_schema,
     contiguous,
     lower_case,
     split_tokens,
@@ -18,7 +18,7 @@ from themeloom.functions.arrays import (
     with_columns,
 )
 from themeloom.functions.text import CAPITALISED, bare_sentences, words
-from themeloom.operators.sharing import SideTable, changed_schema
+from themeloom.operators.side_table import SideTable
 
 PRONOUN = "-PRON-"
 
@@ -50,7 +50,7 @@ def lemmatize(frame: DataFrame, lemmas: SideTable, keep_names: bool = False) ->
     for themselves, and with ``keep_names`` so do capitalised words within a sentence.
     """
 
-    def look_up(batches: Iterable[pa.RecordBatch], table: pa.Table) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Batches, table: pa.Table) -> Batches:
         for batch in batches:
             tokens = split_tokens(batch["sentences"].flatten())
             found = _lemmas_of(tokens, table, keep_names)

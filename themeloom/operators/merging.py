@@ -8,8 +8,8 @@ and all three figures can be merged in any order.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.text import fingerprint, usable_answer
-from themeloom.operators.cleaning import APPLICANT, APPLICATION, IS_APPLICATION, SAME_APPLICATION
+from themeloom.functions.text import usable_answer
+from themeloom.operators.cleaning import APPLICANT, APPLICATION, IS_APPLICATION
 
 STATE_SCHEMA = (
     "data_split string, applicant_id bigint, app_year int, "
@@ -27,10 +27,8 @@ def advance_state(stored: DataFrame, submissions: DataFrame) -> DataFrame:
 
     ``id_before`` and ``id_after`` tell which response stands for that year in the processed table.
     """
-    arrived = (
-        submissions.where(IS_APPLICATION)
-        .select(*APPLICATION, "response_id", fingerprint(*SAME_APPLICATION).alias("lowest"))
-        .selectExpr("*", "lowest AS highest", "false AS known")
+    arrived = submissions.where(IS_APPLICATION).selectExpr(
+        *APPLICATION, "response_id", "digest AS lowest", "digest AS highest", "false AS known"
     )
     merged = (
         stored.selectExpr("*", "true AS known")

@@ -3,17 +3,15 @@
 Spans count code points of the ``text`` column from 0 and exclude their end.
 """
 
-from collections.abc import Iterable, Iterator
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import with_columns
+from themeloom.functions.arrays import Batches, changed_schema, with_columns
 from themeloom.functions.matching import PhraseFinder, leftmost_longest
 from themeloom.functions.text import WORD_CHARACTER, fuse_spans, split_leading_article
 from themeloom.operators.ordering import top_per_group
-from themeloom.operators.sharing import SideTable, changed_schema
+from themeloom.operators.side_table import SideTable
 
 SPAN = ["start_char", "end_char"]
 
@@ -36,7 +34,7 @@ def name_table(names: DataFrame) -> SideTable:
 def with_name_spans(frame: DataFrame, names: SideTable) -> DataFrame:
     """Add ``spans``: the names in each text, left to right, longest first and without overlap."""
 
-    def search(batches: Iterable[pa.RecordBatch], table: pa.Table) -> Iterator[pa.RecordBatch]:
+    def search(batches: Batches, table: pa.Table) -> Batches:
         listed = table["name"].unique().to_pylist()
         finder = PhraseFinder(listed)
         for batch in batches:
@@ -50,9 +48,8 @@ def with_name_spans(frame: DataFrame, names: SideTable) -> DataFrame:
 
 def fuse_names(frame: DataFrame) -> DataFrame:
     """Make one token of each of a text's ``spans``, but for a leading 'the'."""
-    return frame.withColumn(
-        "text", split_leading_article(fuse_spans("text", "spans"))
-    ).drop("spans")
+    fused = split_leading_article(fuse_spans("text", "spans"))
+    return frame.withColumn("text", fused).drop("spans")
 
 
 def span_text() -> Column:

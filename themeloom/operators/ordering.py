@@ -7,24 +7,26 @@ which splits any group, and then pass only one subtotal per partition along.
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from themeloom.operators.sharing import SideTable, collect_bounded
+from themeloom.operators.sharing import collect_bounded
+from themeloom.operators.side_table import SideTable
 from themeloom.runtime import materialize, scratch_path
 
-# monotonically_increasing_id() holds the partition above this bit and the row's place below it.
-_PLACE_BITS = 33
 MAX_BATCHES = 10_000
+# Up to this many rows per group, Spark applies a rank limit in each task before the shuffle.
+MAX_TOP_ROWS = 1_000
+# monotonically_increasing_id() holds the partition above this bit and the row's place below it.
+PLACE_BITS = 33
 
 
 def top_per_group(
     frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
-    """The first ``count`` rows of each group, ranked from 1.
-
-    Spark applies such a limit in every task before the shuffle, so the size of a group is free.
-    """
+    """The first ``count`` rows of each group, ranked from 1. Groups may be of any size."""
+    if not 0 < count <= MAX_TOP_ROWS:
+        raise ValueError(f"a top list has 1 to {MAX_TOP_ROWS} rows, not {count}")
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return frame.withColumn(rank, position).where(F.col(rank) <= count)
 
@@ -34,13 +36,12 @@ def number_rows(
 ) -> DataFrame:
     """Number all rows without gaps, in an order that has no ties."""
     placed = materialize(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = f"cast(shiftright({name}, {_PLACE_BITS}) AS int)"
-    sizes = dict(collect_bounded(placed.groupBy(F.expr(partition)).count(), "sorted partitions"))
-    firsts = accumulate(
-        (sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=start
-    )
-    first = f"array({', '.join(f'{number}L' for number in firsts)})[{partition}]"
-    return placed.withColumn(name, F.expr(f"{first} + {name} % {2**_PLACE_BITS}"))
+    partition = f"cast(shiftright({name}, {PLACE_BITS}) AS int)"
+    counted = dict(collect_bounded(placed.groupBy(F.expr(partition)).count(), "sorted partitions"))
+    sizes = [counted.get(number, 0) for number in range(max(counted, default=0))]
+    firsts = ", ".join(f"{first}L" for first in accumulate(sizes, initial=start))
+    number = f"array({firsts})[{partition}] + {name} % {2**PLACE_BITS}"
+    return placed.withColumn(name, F.expr(number))
 
 
 def sort_in_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -48,26 +49,25 @@ def sort_in_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(frame.orderBy(*order).withColumn("range_no", F.spark_partition_id()))
 
 
+def _sum_of_earlier(column: str, window: WindowSpec) -> Column:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+
+
 def total_before(ranged: DataFrame, group: str, order: str, amount: str, name: str) -> DataFrame:
     """For each row, the sum of ``amount`` over the earlier rows of its group.
 
-    ``ranged`` comes from ``sort_in_ranges`` by group and order.
+    ``range_no`` must cut each group into successive ranges of rows, as ``sort_in_ranges`` does.
     """
-
-    def earlier(column: str, window) -> Column:
-        before = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(column).over(before), F.lit(0))
-
-    subtotals = ranged.groupBy(group, "range_no").agg(F.sum(amount).alias("_subtotal"))
-    carried = earlier("_subtotal", Window.partitionBy(group).orderBy("range_no"))
-    within = earlier(amount, Window.partitionBy(group, "range_no").orderBy(order))
-    return (
-        ranged.join(
-            SideTable.of(subtotals.withColumn("_subtotal", carried)).joinable, [group, "range_no"]
-        )
-        .withColumn(name, F.col("_subtotal") + within)
-        .drop("_subtotal")
+    over_ranges = Window.partitionBy(group).orderBy("range_no")
+    within_range = Window.partitionBy(group, "range_no").orderBy(order)
+    carried = (
+        ranged.groupBy(group, "range_no")
+        .agg(F.sum(amount).alias(name))
+        .withColumn(name, _sum_of_earlier(name, over_ranges))
     )
+    joined = ranged.join(SideTable.of(carried).joinable, [group, "range_no"])
+    return joined.withColumn(name, F.col(name) + _sum_of_earlier(amount, within_range))
 
 
 def with_group_positions(frame: DataFrame, group: str, order: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Joining accepted phrases in text: 'state of mind' becomes the one token 'state_of_mind'."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import (
+    Batches,
     Tokens,
+    changed_schema,
     positions_in,
     split_tokens,
     to_lists,
@@ -17,7 +19,7 @@ from themeloom.functions.arrays import (
     with_columns,
 )
 from themeloom.functions.text import words
-from themeloom.operators.sharing import SideTable, changed_schema
+from themeloom.operators.side_table import SideTable
 
 PASSES = (1, 2)
 
@@ -85,7 +87,7 @@ def join_phrases(
     """
     connecting, dropped = pa.array(connectors, pa.string()), pa.array(drop, pa.string())
 
-    def join(batches: Iterable[pa.RecordBatch], table: pa.Table) -> Iterator[pa.RecordBatch]:
+    def join(batches: Batches, table: pa.Table) -> Batches:
         models = [table.filter(pc.equal(table["pass_no"], pass_no)) for pass_no in passes]
         for batch in batches:
             lines = batch["sentence_lines"]

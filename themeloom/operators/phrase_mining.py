@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 
 from themeloom.functions.text import words
 from themeloom.operators.sharing import join_skewed
+from themeloom.operators.vocabulary import SKETCH_BITS
 from themeloom.runtime import materialize, materialize_counted, run_together
 
 MIN_COUNT = 5
 THRESHOLD = 60
 PAIR = ["first_word", "middle", "last_word"]
 
-# A sketch of 2**14 registers counts distinct values with a standard error below 1%.
-_SKETCH_BITS = 14
-
 
 class Counts(NamedTuple):
     """A stored table from ``count_entries``, and its number of rows."""
@@ -172,7 +170,7 @@ def estimate_phrases(
     """
     occurrences = word_occurrences(documents, connectors)
     pairs = occurrences.where("last_word IS NOT NULL")
-    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*PAIR), _SKETCH_BITS))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*PAIR), SKETCH_BITS))
     (word_counts, distinct_words), distinct_pairs = run_together(
         documents.sparkSession,
         lambda: materialize_counted(occurrences.groupBy("first_word").count()),

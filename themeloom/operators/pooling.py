@@ -4,8 +4,7 @@ Both operators replace ``phrased_text`` by an ``embedding`` and by ``known_terms
 occurrences that some encoder has. An encoder that has none of a document's terms gives zeros.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import partial
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import (
+    Batches,
+    changed_schema,
     from_matrix,
     positions_in,
     split_tokens,
@@ -23,109 +24,116 @@ from themeloom.functions.arrays import (
 )
 from themeloom.functions.sparse import SparseRows
 from themeloom.operators.dictionary import distinct_terms
-from themeloom.operators.sharing import SideTable, changed_schema
+from themeloom.operators.side_table import SideTable
 
 # The pretrained encoders in stacking order, with the size of their term vectors.
 ENCODERS = {"bidir": 48, "backward": 32, "forward": 32}
-# For each of them in context: the size of its output, and the sides of a term that it reads.
-CONTEXTS = {"bidir": (3072, (-1, 1)), "backward": (2048, (1,)), "forward": (2048, (-1,))}
-CONTEXT_TERMS = 3
+# For each of them in context: the size of its output, and the places around a term that it reads.
+CONTEXT_SIZES = {"bidir": 3072, "backward": 2048, "forward": 2048}
+CONTEXT_STEPS = {"bidir": (-3, -2, -1, 1, 2, 3), "backward": (1, 2, 3), "forward": (-3, -2, -1)}
 
-_DOCUMENTS_AT_ONCE = 1_000
+_DOCUMENTS_AT_ONCE = 2_000
 _TERMS_AT_ONCE = 256
 
-# Turns documents, whose entries are term rows in text order weighted to add up to 1, into vectors.
-Encoder = Callable[[SparseRows], np.ndarray]
 
+def context_layer(encoder: str) -> np.ndarray:
+    """The fixed random weights from a term's vector and its context to an encoder's output."""
+    inputs = 2 * ENCODERS[encoder]
+    random = np.random.RandomState(list(ENCODERS).index(encoder))
+    weights = random.uniform(-1, 1, (inputs, CONTEXT_SIZES[encoder])) / np.sqrt(inputs)
+    return weights.astype(np.float32)
+
+
+class _MeanEncoder:
+    """Turns documents into vectors. Their entries are terms in text order and add up to 1."""
+
+    number_type = "double"
+
+    def __init__(self, name: str, size: int, word_vectors: pa.Table):
+        own = word_vectors.filter(pc.equal(word_vectors["encoder"], name))
+        self.tokens = own["token"]
+        self.vectors = to_matrix(own["vec"], size)
+
+    def encode(self, documents: SparseRows) -> np.ndarray:
+        return documents.times(self.vectors)
+
+
+class _ContextEncoder(_MeanEncoder):
+    number_type = "float"
+
+    def __init__(self, name: str, size: int, word_vectors: pa.Table):
+        super().__init__(name, size, word_vectors)
+        self.layer = context_layer(name)
+        self.steps = np.array(CONTEXT_STEPS[name])
+
+    def _with_context(self, documents: SparseRows, places: np.ndarray, owner: np.ndarray):
+        near = places[:, None] + self.steps
+        inside = near >= documents.offsets[owner, None]
+        inside &= near < documents.offsets[owner + 1, None]
+        neighbours = self.vectors[documents.columns[near * inside]]
+        context = np.einsum("ts,tsd->td", inside * 0.5 ** np.abs(self.steps), neighbours)
+        return np.hstack([self.vectors[documents.columns[places]], context], dtype=np.float32)
+
+    def encode(self, documents: SparseRows) -> np.ndarray:
+        pooled = np.zeros((len(documents.sizes), self.layer.shape[1]), np.float32)
+        owners = documents.rows
+        for start in range(0, len(owners), _TERMS_AT_ONCE):
+            places = np.arange(start, min(start + _TERMS_AT_ONCE, len(owners)))
+            hidden = self._with_context(documents, places, owners[places]) @ self.layer
+            present = np.unique(owners[places])
+            shares = (owners[places] == present[:, None]) * documents.values[places]
+            pooled[present] += shares.astype(np.float32) @ np.maximum(hidden, 0, out=hidden)
+        return pooled
 
-def _stack(
+
+def _pool_batch(batch: pa.RecordBatch, encoders: Sequence[_MeanEncoder]) -> pa.RecordBatch:
+    tokens = split_tokens(batch["phrased_text"])
+    forms = tokens.values.dictionary_encode()
+    vectors, known = [], np.zeros(len(forms), dtype=bool)
+    for encoder in encoders:
+        rows = positions_in(forms.dictionary, encoder.tokens)[to_numpy(forms.indices)]
+        owner = tokens.owner[rows >= 0]
+        shares = 1 / np.bincount(owner)[owner]
+        vectors.append(encoder.encode(SparseRows.of(owner, rows[rows >= 0], shares, tokens.texts)))
+        known |= rows >= 0
+    return with_columns(
+        batch,
+        ["phrased_text"],
+        known_terms=tokens.count_per_text(known),
+        embedding=from_matrix(np.hstack(vectors)),
+    )
+
+
+def _pool(
     documents: DataFrame,
     word_vectors: DataFrame,
     sizes: Mapping[str, int],
-    make_encoder: Callable[[str, np.ndarray], Encoder],
-    number_type: str,
+    kind: type[_MeanEncoder],
 ) -> DataFrame:
-    def pool(batches: Iterable[pa.RecordBatch], table: pa.Table) -> Iterator[pa.RecordBatch]:
-        parts = {name: table.filter(pc.equal(table["encoder"], name)) for name in sizes}
-        encoders = {
-            n: make_encoder(n, to_matrix(part["vec"], sizes[n])) for n, part in parts.items()
-        }
-        for batch in (
-            small for big in batches for small in pa.table(big).to_batches(_DOCUMENTS_AT_ONCE)
-        ):
-            tokens = split_tokens(batch["phrased_text"])
-            forms = tokens.values.dictionary_encode()
-            vectors, known = [], np.zeros(len(forms), dtype=bool)
-            for name, part in parts.items():
-                rows = positions_in(forms.dictionary, part["token"])[to_numpy(forms.indices)]
-                owner = tokens.owner[rows >= 0]
-                shares = 1 / np.bincount(owner)[owner]
-                vectors.append(
-                    encoders[name](SparseRows.of(owner, rows[rows >= 0], shares, tokens.texts))
-                )
-                known |= rows >= 0
-            counts = np.bincount(tokens.owner[known], minlength=tokens.texts).astype(np.int32)
-            stacked = from_matrix(np.hstack(vectors))
-            yield with_columns(batch, ["phrased_text"], known_terms=counts, embedding=stacked)
+    def pool(batches: Batches, table: pa.Table) -> Batches:
+        encoders = [kind(name, size, table) for name, size in sizes.items()]
+        for batch in batches:
+            for start in range(0, batch.num_rows, _DOCUMENTS_AT_ONCE):
+                yield _pool_batch(batch.slice(start, _DOCUMENTS_AT_ONCE), encoders)
 
     table = SideTable.of(word_vectors.where(F.col("encoder").isin(*sizes)), max(sizes.values()))
-    added = f"known_terms int, embedding array<{number_type}>"
+    added = f"known_terms int, embedding array<{kind.number_type}>"
     schema = changed_schema(documents, ["phrased_text"], added)
     return table.map(documents, pool, schema, "token", distinct_terms())
 
 
-def _mean_encoder(_: str, term_vectors: np.ndarray) -> Encoder:
-    return partial(SparseRows.times, matrix=term_vectors)
-
-
 def pool_vectors(
     documents: DataFrame, word_vectors: DataFrame, encoders: Mapping[str, int] = ENCODERS
 ) -> DataFrame:
     """The mean vector of each document's term occurrences, per encoder."""
-    return _stack(documents, word_vectors, encoders, _mean_encoder, "double")
-
-
-def context_layer(encoder: str) -> np.ndarray:
-    """The fixed random weights from a term's vector and its context to an encoder's output."""
-    inputs, outputs = 2 * ENCODERS[encoder], CONTEXTS[encoder][0]
-    random = np.random.RandomState(list(ENCODERS).index(encoder))
-    return (random.uniform(-1, 1, (inputs, outputs)) / np.sqrt(inputs)).astype(np.float32)
-
-
-def _context_encoder(name: str, term_vectors: np.ndarray) -> Encoder:
-    layer, term_vectors = context_layer(name), term_vectors.astype(np.float32)
-    steps = [
-        side * distance for side in CONTEXTS[name][1] for distance in range(1, CONTEXT_TERMS + 1)
-    ]
-
-    def encode(documents: SparseRows) -> np.ndarray:
-        pooled, owners = (
-            np.zeros((len(documents.sizes), layer.shape[1]), np.float32), documents.rows
-        )
-        for start in range(0, len(owners), _TERMS_AT_ONCE):
-            places = np.arange(start, min(start + _TERMS_AT_ONCE, len(owners)))
-            owner, near = owners[places], places[:, None] + steps
-            inside = (documents.offsets[owner, None] <= near) & (
-                near < documents.offsets[owner + 1, None]
-            )
-            fading = (inside * 0.5 ** np.abs(steps)).astype(np.float32)
-            context = np.einsum(
-                "ts,tsd->td", fading, term_vectors[documents.columns[near * inside]]
-            )
-            hidden = np.hstack([term_vectors[documents.columns[places]], context]) @ layer
-            present = np.unique(owner)
-            shares = ((owner == present[:, None]) * documents.values[places]).astype(np.float32)
-            pooled[present] += shares @ np.maximum(hidden, 0, out=hidden)
-        return pooled
-
-    return encode
+    return _pool(documents, word_vectors, encoders, _MeanEncoder)
 
 
 def pool_in_context(documents: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """The mean over each document's terms of a rectified random layer on the term and its context.
 
     The context is the vectors of the nearest terms, each counting half as much as the one before.
-    Untrained layers of this width over pretrained vectors are a strong stand-in for a trained
-    sentence encoder (Wieting and Kiela 2019).
+    A wide untrained layer over pretrained vectors stands in for a trained sentence encoder, as in
+    Wieting and Kiela (2019).
     """
-    return _stack(documents, word_vectors, ENCODERS, _context_encoder, "float")
+    return _pool(documents, word_vectors, ENCODERS, _ContextEncoder)

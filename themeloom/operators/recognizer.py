@@ -5,17 +5,15 @@ Candidates are texts that were marked repeatedly, and other runs of capitalised
 table of cues with the share of their candidates that really were marked.
 """
 
-from collections.abc import Iterable, Iterator
-
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import with_columns
+from themeloom.functions.arrays import Batches, changed_schema, with_columns
 from themeloom.functions.text import WORD_CHARACTER
 from themeloom.operators.names import SPAN, name_table, span_text, valid_spans, with_name_spans
-from themeloom.operators.sharing import changed_schema, join_skewed
+from themeloom.operators.sharing import join_skewed
 from themeloom.runtime import materialize
 
 MIN_LABELS = 2
@@ -31,7 +29,7 @@ _RUNS_DDL = "runs array<struct<start_char: int, end_char: int, name: string>>"
 def _with_capitalised_runs(frame: DataFrame) -> DataFrame:
     """Add ``runs``: spans of capitalised words, each named by its shape."""
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Batches) -> Batches:
         run, sentence_start = regex.compile(_RUN), regex.compile(_SENTENCE_START)
 
         def shape(found: regex.Match) -> str:
@@ -109,9 +107,8 @@ def learn_recognizer(texts: DataFrame, entity_spans: DataFrame) -> DataFrame:
 def mark_names(texts: DataFrame, recognizer: DataFrame) -> DataFrame:
     """One row per recognised span with its ``name``, ``kind`` and ``confidence``; none overlap."""
     known = recognizer.where("NOT is_shape").selectExpr("cue AS name")
-    marked = join_skewed(
-        _candidates(texts, known), recognizer.where("accepted"), _CUE, "candidates"
-    )
+    accepted = recognizer.where("accepted")
+    marked = join_skewed(_candidates(texts, known), accepted, _CUE, "candidates")
     return marked.select(*_PLACE, span_text().alias("name"), "kind", "confidence")
 
 

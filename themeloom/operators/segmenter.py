@@ -6,7 +6,6 @@ capital says most on an *ordinary* word, one that is mostly written without it.
 """
 
 import math
-from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import (
+    Batches,
+    changed_schema,
     lower_case,
     positions_in,
     split_tokens,
@@ -23,7 +24,7 @@ from themeloom.functions.arrays import (
     with_columns,
 )
 from themeloom.functions.text import CAPITALISED, bare_sentences, words
-from themeloom.operators.sharing import SideTable, changed_schema
+from themeloom.operators.side_table import SideTable
 from themeloom.runtime import materialize
 
 # A word's own counts are blended with this many sightings of an average word of its kind.
@@ -78,16 +79,15 @@ def learn_segmenter(texts: DataFrame) -> Segmenter:
         share("capital_opens", "capital", "small < capital"),
         share("closes", "small + capital"),
     ).first()
+    capital = f"if(small < capital, {name}D, {ordinary}D)"
     table = counts.selectExpr(
         "word",
         f"{log_odds('small_opens', 'small', f'{small}D')} AS opening_small",
-        log_odds("capital_opens", "capital", f"if(small < capital, {name}D, {ordinary}D)")
-        + " AS opening_capital",
+        f"{log_odds('capital_opens', 'capital', capital)} AS opening_capital",
         f"{log_odds('closes', 'small + capital', f'{closing}D')} - {_logit(closing)}D AS closing",
     )
-    return Segmenter(
-        table, {"opening_small": _logit(small), "opening_capital": _logit(name), "closing": 0}
-    )
+    unseen = {"opening_small": _logit(small), "opening_capital": _logit(name), "closing": 0.0}
+    return Segmenter(table, unseen)
 
 
 def _logit(chance: float) -> float:
@@ -98,7 +98,7 @@ def restore_sentence_ends(frame: DataFrame, segmenter: Segmenter) -> DataFrame:
     """Strip the punctuation from ``text`` and put a full stop wherever a sentence likely ends."""
     unseen = segmenter.unseen
 
-    def segment(batches: Iterable[pa.RecordBatch], table: pa.Table) -> Iterator[pa.RecordBatch]:
+    def segment(batches: Batches, table: pa.Table) -> Batches:
         odds = {name: np.append(to_numpy(table[name]), value) for name, value in unseen.items()}
         for batch in batches:
             tokens = split_tokens(batch["text"])

@@ -1,29 +1,26 @@
-"""Every way in which data is collected or broadcast, each behind a check of its size.
+"""Collecting and broadcasting, always behind a check of size.
 
 Dictionaries, phrase models and topic weights grow with the corpus. They are broadcast while they
 fit in ``spark.themeloom.broadcastBytes`` and reach the tasks through joins beyond that.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import contiguous, from_matrix, positions_in, to_matrix, to_numpy
-from themeloom.runtime import materialize
+from themeloom.functions.arrays import Batches, to_numpy
 
 BROADCAST_SETTING = "spark.themeloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 MAX_COLLECTED_ROWS = 200_000
-ROWS_PER_BLOCK = 5_000
-_BYTES_PER_KEY = 128
+MAX_SUMMED_CELLS = 64_000_000
 
-Kernel = Callable[[Iterable[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]]
-Tally = Callable[[pa.RecordBatch, pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]
+_BYTES_PER_KEY = 128
+_MANY_CELLS = 1_000_000
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -51,11 +48,18 @@ def sum_over_batches(
 
     The tasks' sums meet in a shuffle, so only one array is collected however many tasks ran.
     """
-
-    def task_sum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        amounts = sum((measure(batch) for batch in batches), np.zeros(shape)).ravel()
+    if math.prod(shape) > MAX_SUMMED_CELLS:
+        raise ValueError(f"an array of shape {shape} is too large to collect")
+    if math.prod(shape) > _MANY_CELLS:
+        # Each task's sum may be larger than its input, so there should be just one task per core.
+        frame = frame.coalesce(frame.sparkSession.sparkContext.defaultParallelism)
+
+    def task_sum(batches: Batches) -> Batches:
+        amounts = np.zeros(shape)
+        for batch in batches:
+            amounts += measure(batch)
         cells = np.flatnonzero(amounts)
-        yield pa.record_batch({"cell": cells, "amount": amounts[cells]})
+        yield from pa.table({"cell": cells, "amount": amounts.flat[cells]}).to_batches(_MANY_CELLS)
 
     partial = frame.mapInArrow(task_sum, "cell bigint, amount double")
     summed = partial.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
@@ -64,10 +68,14 @@ def sum_over_batches(
     return total
 
 
-def commonest(table: DataFrame, key: list[str], frequency: str) -> DataFrame:
-    """As many of a table's most frequent keys as may be broadcast, marked for it."""
-    limit = broadcast_rows(table.sparkSession)
-    return F.broadcast(materialize(table.orderBy(F.desc(frequency), *key).limit(limit)))
+def common_keys(table: DataFrame, frequency: str) -> DataFrame:
+    """The rows of a table with a high ``frequency``, marked for broadcast.
+
+    Fewer than n rows can each hold more than an n-th of the total, which bounds their number.
+    """
+    (total,) = table.agg(F.sum(frequency)).first()
+    least = (total or 0) // (broadcast_rows(table.sparkSession) + 1)
+    return F.broadcast(table.where(F.col(frequency) > least))
 
 
 def join_skewed(
@@ -75,158 +83,13 @@ def join_skewed(
 ) -> DataFrame:
     """Inner-join rows to a table with one row per key, where a few keys hold most of the rows.
 
-    A table too large to broadcast is split by its ``frequency`` column: the commonest keys are
+    A table too large to broadcast is split by its ``frequency`` column: the common keys are
     broadcast, and only rows with rare keys are shuffled. ``at_most`` is a known bound on the
     table's rows, which saves counting them if it is low enough.
     """
     limit = broadcast_rows(rows.sparkSession)
     if (at_most is not None and at_most <= limit) or table.count() <= limit:
         return rows.join(F.broadcast(table), key)
-    common = commonest(table, key, frequency)
-    rare = rows.join(common, key, "left_anti").join(table, key)
-    return rows.join(common, key).unionByName(rare)
-
-
-def changed_schema(frame: DataFrame, drop: list[str], added: str) -> str:
-    """The schema of a frame without the ``drop`` columns and with the ``added`` ones at the end."""
-    return ", ".join(
-        [*(f"`{name}` {kind}" for name, kind in frame.dtypes if name not in drop), added]
-    )
-
-
-class SideTable:
-    """A keyed table in which tasks look things up: an Arrow table if small, else a DataFrame.
-
-    Callers write one function over Arrow data and need not know which of the two they have.
-    """
-
-    def __init__(self, spark: SparkSession, content: pa.Table | DataFrame):
-        self._spark = spark
-        self._content = content
-
-    @classmethod
-    def of(cls, frame: DataFrame, numbers_per_row: int = 0) -> "SideTable":
-        """Check a frame's size, fetching no more rows than could be broadcast."""
-        spark = frame.sparkSession
-        limit = broadcast_rows(spark, numbers_per_row)
-        head = frame.limit(limit + 1).toArrow()
-        if head.num_rows <= limit and head.nbytes <= broadcast_bytes(spark):
-            return cls(spark, head.combine_chunks())
-        return cls(spark, materialize(frame))
-
-    @property
-    def is_small(self) -> bool:
-        """Whether the table is broadcast."""
-        return isinstance(self._content, pa.Table)
-
-    @cached_property
-    def frame(self) -> DataFrame:
-        """The table as a DataFrame."""
-        return self._spark.createDataFrame(self._content) if self.is_small else self._content
-
-    @property
-    def joinable(self) -> DataFrame:
-        """The table as one side of a join, marked for broadcast if it is small."""
-        return F.broadcast(self.frame) if self.is_small else self.frame
-
-    @cached_property
-    def _broadcast(self) -> Broadcast:
-        return self._spark.sparkContext.broadcast(self._content)
-
-    def map(
-        self, rows: DataFrame, kernel: Kernel, schema: str, key: str, wanted: Column
-    ) -> DataFrame:
-        """Run ``kernel(batches, table)`` over the rows; ``wanted`` lists each row's keys.
-
-        A small table is broadcast and nothing is shuffled. Otherwise rows are cut into blocks of
-        fixed size and each block is sent just the table rows that it wants. A key is asked for
-        once per block, so a key that most rows want makes no hot partition.
-        """
-        if self.is_small:
-            shared = self._broadcast
-            return rows.mapInArrow(lambda batches: kernel(batches, shared.value), schema)
-
-        def run_block(block: pa.Table, table: pa.Table) -> pa.Table:
-            batches = block.drop_columns("_block").combine_chunks().to_batches()
-            found = table.drop_columns("_asked_by").combine_chunks()
-            return pa.Table.from_batches(kernel(batches, found))
-
-        block_no = F.expr(f"monotonically_increasing_id() div {ROWS_PER_BLOCK}")
-        blocks = materialize(rows.withColumn("_block", block_no))
-        asked = blocks.select(F.col("_block").alias("_asked_by"), F.explode(wanted).alias(key))
-        answers = asked.distinct().join(self._content, key)
-        return blocks.groupBy("_block").cogroup(answers.groupBy("_asked_by")).applyInArrow(
-            run_block, schema
-        )
-
-    def accumulate(
-        self, rows: DataFrame, tally: Tally, shape: tuple[int, int], key: str, wanted: Column
-    ) -> tuple["SideTable", np.ndarray]:
-        """In one pass over the rows, add up a vector per table row and an overall matrix.
-
-        ``tally(batch, table)`` returns distinct positions in the table, a vector for each, and
-        the batch's part of the overall matrix, which has the given shape and the vectors' width.
-        The result is this table with the vectors in a new column ``sums``, and that matrix.
-        """
-        height, width = shape
-
-        def task_sums(batches: Iterable[pa.RecordBatch], table: pa.Table):
-            sums, overall = np.zeros((table.num_rows, width)), np.zeros(shape)
-            for batch in batches:
-                positions, vectors, part = tally(batch, table)
-                sums[positions] += vectors
-                overall += part
-            used = np.flatnonzero(sums.any(axis=1))
-            keys = contiguous(table[key]).take(used)
-            yield pa.record_batch(
-                {
-                    key: pa.concat_arrays([keys, pa.nulls(height, keys.type)]),
-                    "overall_row": np.concatenate([np.full(len(used), -1), np.arange(height)]),
-                    "sums": from_matrix(np.vstack([sums[used], overall])),
-                }
-            )
-
-        key_type = rows.select(F.explode(wanted)).schema[0].dataType.simpleString()
-        schema = f"{key} {key_type}, overall_row bigint, sums array<double>"
-        elements = ", ".join(f"sum(sums[{index}])" for index in range(width))
-        summed = (
-            self.map(rows, task_sums, schema, key, wanted)
-            .groupBy(key, "overall_row")
-            .agg(F.expr(f"array({elements}) AS sums"))
-        )
-        if self.is_small:
-            collected = summed.toArrow()
-            self._broadcast.unpersist()
-            padded = np.vstack([to_matrix(collected["sums"], width), np.zeros(width)])
-            aligned = padded[positions_in(contiguous(self._content[key]), collected[key])]
-            content = self._content.append_column("sums", [from_matrix(aligned)])
-        else:
-            summed = materialize(summed)
-            collected = summed.where("overall_row >= 0").toArrow()
-            zeros = F.array_repeat(F.lit(0.0), width)
-            content = self._content.join(summed.drop("overall_row"), key, "left")
-            content = content.withColumn("sums", F.coalesce("sums", zeros))
-        overall, row_numbers = np.zeros(shape), to_numpy(collected["overall_row"])
-        overall[
-            row_numbers[row_numbers >= 0]
-        ] = to_matrix(collected["sums"], width)[row_numbers >= 0]
-        return SideTable(self._spark, content), overall
-
-    def transform(self, change: Callable[[pa.Table], pa.Table], schema: str) -> "SideTable":
-        """A new table from a row-wise function, which may be given the rows in several parts."""
-        if self.is_small:
-            return SideTable(self._spark, change(self._content))
-
-        def change_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from change(pa.table(batch)).to_batches()
-
-        return SideTable(self._spark, materialize(self._content.mapInArrow(change_batches, schema)))
-
-    def total(
-        self, measure: Callable[[pa.Table], np.ndarray], shape: tuple[int, ...]
-    ) -> np.ndarray:
-        """Add up an array that ``measure`` computes from any part of the table's rows."""
-        if self.is_small:
-            return measure(self._content)
-        return sum_over_batches(self._content, lambda batch: measure(pa.table(batch)), shape)
+    common = common_keys(table, frequency)
+    rare_rows = rows.join(common, key, "left_anti")
+    return rows.join(common, key).unionByName(rare_rows.join(table, key))

@@ -3,7 +3,7 @@
 All operators work on a ``text`` column without nulls, keep the other columns and shuffle nothing.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import with_columns
+from themeloom.functions.arrays import Batches, changed_schema, with_columns
 from themeloom.functions.matching import PhraseFinder, leftmost_longest, replace_matches
-from themeloom.operators.sharing import changed_schema, sum_over_batches
+from themeloom.operators.sharing import sum_over_batches
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ class SpellingRules:
 def apply_in_order(frame: DataFrame, rules: SpellingRules) -> DataFrame:
     """Apply each rule once to the result of the one before, so rules can feed or hide others."""
 
-    def rewrite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rewrite(batches: Batches) -> Batches:
         finder = rules.finder()
         for batch in batches:
             texts = [rules.rewrite(finder, text)[0] for text in batch["text"].to_pylist()]
@@ -80,7 +80,7 @@ def apply_in_order(frame: DataFrame, rules: SpellingRules) -> DataFrame:
 def apply_longest_first(frame: DataFrame, rules: SpellingRules) -> DataFrame:
     """Apply all rules in one scan where the longest match wins, counting the ``replacements``."""
 
-    def rewrite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rewrite(batches: Batches) -> Batches:
         finder = rules.finder()
         for batch in batches:
             texts = batch["text"].to_pylist()
@@ -93,9 +93,8 @@ def apply_longest_first(frame: DataFrame, rules: SpellingRules) -> DataFrame:
                 replacements=pa.array(map(len, taken), pa.int32()),
             )
 
-    return frame.mapInArrow(
-        rewrite, changed_schema(frame, ["text"], "text string, replacements int")
-    )
+    schema = changed_schema(frame, ["text"], "text string, replacements int")
+    return frame.mapInArrow(rewrite, schema)
 
 
 def count_hits(frame: DataFrame, rules: SpellingRules) -> DataFrame:
@@ -107,9 +106,10 @@ def count_hits(frame: DataFrame, rules: SpellingRules) -> DataFrame:
         replacements, texts, alone = counts
         for text in batch["text"].to_pylist():
             folded = finder.fold(text)
-            for rule in (present := finder.occurring(folded)):
+            for rule in finder.occurring(folded):
                 alone[rule] += len(finder.find_one(text, folded, rule))
-            for rule, made in rules.rewrite(finder, text)[1].items() if present else ():
+            _, fired = rules.rewrite(finder, text)
+            for rule, made in fired.items():
                 replacements[rule] += made
                 texts[rule] += 1
         return counts

@@ -30,13 +30,10 @@ def essay_offsets(ordered: DataFrame) -> DataFrame:
 def _pairs_across_essays(tokenised: DataFrame) -> DataFrame:
     """The last token of each essay with the first token of the next essay that has any."""
     ends = tokenised.selectExpr(
-        "theme",
-        "doc_id",
-        "inline(array((get(tokens, 0), try_element_at(tokens, -1)))) AS (opening, closing)",
-    )
-    numbered = number_rows(
-        materialize(ends.where("opening IS NOT NULL")), ["theme", "doc_id"], "place"
+        "theme", "doc_id", "get(tokens, 0) AS opening", "try_element_at(tokens, -1) AS closing"
     )
+    worded = materialize(ends).where("opening IS NOT NULL")
+    numbered = number_rows(worded, ["theme", "doc_id"], "place")
     following = numbered.selectExpr("theme", "place - 1 AS place", "opening AS next_opening")
     adjacent = numbered.join(following, ["theme", "place"])
     return adjacent.selectExpr("theme", "concat(closing, ' ', next_opening) AS word")
@@ -72,6 +69,5 @@ def top_words(
     )
     norms = weighted.groupBy("theme").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
     best = top_per_group(weighted, ["theme"], [F.desc("weight"), "word"], count, "word_rank")
-    return best.join(norms, "theme").selectExpr(
-        "theme", "word_rank", "word", "weight / norm AS score"
-    )
+    scored = best.join(norms, "theme").withColumn("score", F.col("weight") / F.col("norm"))
+    return scored.select("theme", "word_rank", "word", "score")

@@ -1,6 +1,6 @@
 """A latent Dirichlet allocation model, and what can be measured with it on bags of words."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -10,7 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import from_matrix, positions_in, to_matrix, to_numpy, with_columns
+from themeloom.functions.arrays import (
+    Batches,
+    changed_schema,
+    from_matrix,
+    to_matrix,
+    to_numpy,
+    with_columns,
+)
 from themeloom.functions.dirichlet import (
     digamma,
     divergence,
@@ -20,8 +27,8 @@ from themeloom.functions.dirichlet import (
 )
 from themeloom.functions.mixtures import fit_mixtures, log_likelihood
 from themeloom.functions.sparse import SparseRows
-from themeloom.operators.dictionary import to_bags
-from themeloom.operators.sharing import SideTable, changed_schema
+from themeloom.operators.dictionary import corpus_frequencies, read_bags, to_bags
+from themeloom.operators.side_table import SideTable
 
 TERM_COLUMNS = ["token_id", "token", "doc_freq", "eta", "weights"]
 TERM_SCHEMA = "token_id bigint, token string, doc_freq bigint, eta double, weights array<double>"
@@ -50,9 +57,11 @@ class TopicModel:
     def totals(self) -> np.ndarray:
         """The sum of each topic's weights."""
         topics = self.num_topics
-        return self.terms.total(
-            lambda rows: to_matrix(rows["weights"], topics).sum(axis=0), (topics,)
-        )
+
+        def column_sums(rows: pa.Table) -> np.ndarray:
+            return to_matrix(rows["weights"], topics).sum(axis=0)
+
+        return self.terms.total(column_sums, (topics,))
 
     def keyed_terms(self, key: str | None = None) -> DataFrame:
         """The terms with a ``model_key``, by default the model's version."""
@@ -79,15 +88,6 @@ class FittedBatch(NamedTuple):
         return self.gamma / self.gamma.sum(axis=1, keepdims=True)
 
 
-def read_bags(batch: pa.RecordBatch, table: pa.Table) -> tuple[SparseRows, np.ndarray]:
-    """A batch's bags with terms numbered within the batch, and each term's row in the table."""
-    offsets = to_numpy(batch["token_ids"].offsets)
-    terms = batch["token_ids"].flatten().dictionary_encode()
-    counts = to_numpy(batch["counts"].flatten()).astype(np.float64)
-    bags = SparseRows(offsets - offsets[0], to_numpy(terms.indices).astype(np.intp), counts)
-    return bags, positions_in(terms.dictionary, table["token_id"])
-
-
 def batch_fitter(model: TopicModel) -> Callable[[pa.RecordBatch, pa.Table], FittedBatch]:
     """A task function that fits a batch's topic mixtures, given the model's rows for its terms."""
     alpha, totals = model.alpha, model.totals
@@ -113,7 +113,7 @@ def score_documents(documents: DataFrame, model: TopicModel, *kept: str) -> Data
     bags, fit = model.encode(documents, *kept), batch_fitter(model)
     encoded = [name for name in bags.columns if name not in kept]
 
-    def score(batches: Iterable[pa.RecordBatch], table: pa.Table) -> Iterator[pa.RecordBatch]:
+    def score(batches: Batches, table: pa.Table) -> Batches:
         for batch in batches:
             fitted = fit(batch, table)
             yield with_columns(
@@ -134,14 +134,13 @@ def _sum_over_corpus(
 ) -> np.ndarray:
     fit = batch_fitter(model)
 
-    def measure_all(batches: Iterable[pa.RecordBatch], table: pa.Table) -> Iterator[pa.RecordBatch]:
+    def measure_all(batches: Batches, table: pa.Table) -> Batches:
         for batch in batches:
             figures = np.array([measure(fit(batch, table))], dtype=np.float64)
             yield pa.record_batch({"figures": from_matrix(figures)})
 
-    parts = model.terms.map(
-        bags, measure_all, "figures array<double>", "token_id", F.col("token_ids")
-    )
+    schema = "figures array<double>"
+    parts = model.terms.map(bags, measure_all, schema, "token_id", F.col("token_ids"))
     sums = parts.selectExpr(*(f"coalesce(sum(figures[{index}]), 0D)" for index in range(size)))
     return np.array(sums.first())
 
@@ -185,6 +184,14 @@ def predictive_perplexity(bags: DataFrame, model: TopicModel) -> float | None:
     return float(np.exp(-explained / occurrences)) if occurrences else None
 
 
+def frequency_perplexity(bags: DataFrame, training_bags: DataFrame) -> tuple[int, float | None]:
+    """The bags' term occurrences, and their perplexity under the terms' shares in training."""
+    counted = corpus_frequencies(bags).withColumnRenamed("frequency", "unseen")
+    both = corpus_frequencies(training_bags).join(counted, "token_id", "left")
+    mean_log = "sum(unseen * ln(frequency)) / sum(unseen)"
+    return both.selectExpr("coalesce(sum(unseen), 0)", f"sum(frequency) / exp({mean_log})").first()
+
+
 def fit_prior(bags: DataFrame, model: TopicModel) -> np.ndarray:
     """The prior that best explains the topic mixtures of the documents that hold a known term."""
 

@@ -10,6 +10,10 @@ from themeloom.operators.ordering import top_per_group
 from themeloom.operators.sharing import sum_over_batches
 
 
+def _each_topic() -> Column:
+    return F.posexplode("topic_weights").alias("topic", "weight")
+
+
 def _share_within(group: str, amount: str) -> Column:
     return F.col(amount) / F.sum(amount).over(Window.partitionBy(group))
 
@@ -21,9 +25,8 @@ def with_known_terms(scored: DataFrame) -> DataFrame:
 
 def one_column_per_topic(scored: DataFrame, num_topics: int, *kept: str) -> DataFrame:
     """The ``kept`` columns and ``topic_0`` onwards, for spreadsheets."""
-    return scored.selectExpr(
-        *kept, *(f"topic_weights[{t}] AS topic_{t}" for t in range(num_topics))
-    )
+    columns = (f"topic_weights[{topic}] AS topic_{topic}" for topic in range(num_topics))
+    return scored.selectExpr(*kept, *columns)
 
 
 def count_dominant(scored: DataFrame, num_topics: int, *groups: str) -> DataFrame:
@@ -42,9 +45,7 @@ def main_topics(scored: DataFrame, min_weight: float, *kept: str) -> DataFrame:
         F.lit(0.0),
         lambda a, b: a + b,
     )
-    rows = scored.withColumn("kept_weight", kept_weight).select(
-        *kept, "kept_weight", F.posexplode("topic_weights").alias("topic", "weight")
-    )
+    rows = scored.withColumn("kept_weight", kept_weight).select(*kept, "kept_weight", _each_topic())
     return rows.where(F.col("weight") >= min_weight).selectExpr(
         *kept, "topic", "weight", "weight / kept_weight AS normalized_weight"
     )
@@ -53,21 +54,17 @@ def main_topics(scored: DataFrame, min_weight: float, *kept: str) -> DataFrame:
 def yearly_trends(scored: DataFrame) -> DataFrame:
     """Each topic's mean weight per ``app_year``, and its ``growth`` over the year just before."""
     means = (
-        scored.select("app_year", F.posexplode("topic_weights").alias("topic", "weight"))
+        scored.select("app_year", _each_topic())
         .groupBy("app_year", "topic")
         .agg(F.count("*").alias("documents"), F.avg("weight").alias("mean_weight"))
     )
-    year_before = (
-        Window.partitionBy("topic").orderBy(F.col("app_year").cast("bigint")).rangeBetween(-1, -1)
-    )
+    year_before = Window.partitionBy("topic").orderBy("app_year").rangeBetween(-1, -1)
     return means.withColumn("growth", F.col("mean_weight") / F.max("mean_weight").over(year_before))
 
 
 def best_examples(scored: DataFrame, count: int) -> DataFrame:
     """The documents in which each topic weighs most; weights equal to five decimals go by id."""
-    rows = scored.select(
-        "doc_id", "applicant_id", F.posexplode("topic_weights").alias("topic", "weight")
-    )
+    rows = scored.select("doc_id", "applicant_id", _each_topic())
     order = [F.floor(F.col("weight") * 1e5 + 0.5).desc(), "doc_id"]
     ranked = top_per_group(rows, ["topic"], order, count, "doc_rank")
     return ranked.select("topic", "doc_rank", "doc_id", "applicant_id", "weight")

@@ -23,10 +23,9 @@ def weight_rows(terms: DataFrame, *kept: str) -> DataFrame:
 
 def probability_rows(terms: DataFrame, totals: Sequence[float], *kept: str) -> DataFrame:
     """One row per ``topic`` and ``token`` of one model, given the sum of each topic's weights."""
-    probability = F.col("weight") / F.lit(list(map(float, totals)))[F.col("topic")]
-    return weight_rows(terms, *kept).select(
-        "topic", "token", *kept, probability.alias("probability")
-    )
+    total = F.lit(np.asarray(totals))[F.col("topic")]
+    probability = (F.col("weight") / total).alias("probability")
+    return weight_rows(terms, *kept).select("topic", "token", *kept, probability)
 
 
 def topic_totals(terms: DataFrame) -> DataFrame:

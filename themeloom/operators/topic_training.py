@@ -18,14 +18,9 @@ from themeloom.functions.arrays import from_matrix, to_matrix, to_numpy
 from themeloom.functions.dirichlet import digamma, expected_log, fit_dirichlet, inverse_digamma
 from themeloom.functions.mixtures import sweep_assignments, term_topic_counts
 from themeloom.functions.vectors import hashed_uniforms
-from themeloom.operators.sharing import SideTable
-from themeloom.operators.topic_model import (
-    TERM_COLUMNS,
-    TERM_SCHEMA,
-    TopicModel,
-    batch_fitter,
-    read_bags,
-)
+from themeloom.operators.dictionary import read_bags
+from themeloom.operators.side_table import SideTable, Tally
+from themeloom.operators.topic_model import TERM_COLUMNS, TERM_SCHEMA, TopicModel, batch_fitter
 
 SEED = 10101010
 PASSES = 10
@@ -35,7 +30,7 @@ ASSIGNMENT_ALPHA = 0.1
 ASSIGNMENT_ETA = 0.01
 
 
-class Evidence(NamedTuple):
+class _Evidence(NamedTuple):
     """What one pass over a corpus found."""
 
     counted_terms: SideTable
@@ -43,15 +38,13 @@ class Evidence(NamedTuple):
     mean_log_mixture: np.ndarray | None
 
 
-def starting_model(
+def _starting_model(
     dictionary: DataFrame, num_topics: int, alpha: float, eta: float, seed: int
 ) -> TopicModel:
     """A model whose topics are random variations on the terms' overall frequencies.
 
     The noise is a hash of token and seed, so it does not depend on ids or on partitioning.
     """
-    if num_topics < 1:
-        raise ValueError("a model needs at least one topic")
     weights = F.transform(
         hashed_uniforms("token", num_topics, seed),
         lambda uniform: 1 - F.log(uniform) * F.col("doc_freq") / num_topics,
@@ -60,25 +53,22 @@ def starting_model(
     return TopicModel(SideTable.of(terms, num_topics), np.full(num_topics, alpha), 0, 0)
 
 
-def gather_evidence(bags: DataFrame, model: TopicModel) -> Evidence:
+def _gather_evidence(bags: DataFrame, model: TopicModel) -> _Evidence:
     """Fit every document's mixture, and count each term's expected occurrences in each topic."""
-    fit, topics = batch_fitter(model), model.num_topics
+    fit = batch_fitter(model)
 
-    def tally(batch: pa.RecordBatch, table: pa.Table):
+    def tally(batch: pa.RecordBatch, table: pa.Table) -> Tally:
         fitted = fit(batch, table)
-        logs, informative = expected_log(fitted.gamma), fitted.bags.sizes > 0
-        overall = np.zeros((3, topics))
-        overall[0] = logs[informative].sum(axis=0)
-        overall[1:, 0] = informative.sum(), batch.num_rows
-        return (
-            fitted.positions, term_topic_counts(fitted.bags, np.exp(logs), fitted.factors), overall
-        )
-
-    counted, overall = model.terms.accumulate(
-        bags, tally, (3, topics), "token_id", F.col("token_ids")
-    )
-    informative, documents = overall[1:, 0]
-    return Evidence(counted, int(documents), overall[0] / informative if informative else None)
+        logs = expected_log(fitted.gamma)
+        counts = term_topic_counts(fitted.bags, np.exp(logs), fitted.factors)
+        informative = logs[fitted.bags.sizes > 0]
+        overall = np.broadcast_arrays(informative.sum(axis=0), len(informative), batch.num_rows)
+        return Tally(fitted.positions, counts, np.array(overall))
+
+    counted, overall = model.terms.accumulate(bags, tally, model.num_topics, overall_rows=3)
+    log_sums, informative, documents = overall
+    mean_log_mixture = log_sums / informative if informative[0] else None
+    return _Evidence(counted, int(documents[0]), mean_log_mixture)
 
 
 def _reweigh(counted: SideTable, topics: int, step: float = 1.0, scale: float = 1.0) -> SideTable:
@@ -107,7 +97,7 @@ def _with_better_eta(model: TopicModel) -> TopicModel:
 
 def refit_once(bags: DataFrame, model: TopicModel, learn_priors: bool = False) -> TopicModel:
     """One pass of batch variational Bayes: the weights are learned anew from this corpus alone."""
-    evidence = gather_evidence(bags, model)
+    evidence = _gather_evidence(bags, model)
     terms = _reweigh(evidence.counted_terms, model.num_topics)
     refitted = TopicModel(terms, model.alpha, evidence.documents, model.updates_done + 1)
     if not learn_priors or evidence.mean_log_mixture is None:
@@ -122,7 +112,7 @@ def update_model(bags: DataFrame, model: TopicModel) -> TopicModel:
     The batch stands in for all documents seen so far, and each step counts less than the one
     before. An empty batch changes nothing.
     """
-    evidence = gather_evidence(bags, model)
+    evidence = _gather_evidence(bags, model)
     if evidence.documents == 0:
         return model
     docs_seen = model.docs_seen + evidence.documents
@@ -135,45 +125,41 @@ def train_variational(
     bags: DataFrame, dictionary: DataFrame, num_topics: int, passes: int = PASSES, seed: int = SEED
 ) -> TopicModel:
     """Train by variational Bayes, learning the priors of documents and of topics on the way."""
-    model = starting_model(dictionary, num_topics, 1 / num_topics, 1 / num_topics, seed)
+    model = _starting_model(dictionary, num_topics, 1 / num_topics, 1 / num_topics, seed)
     for _ in range(passes):
         model = refit_once(bags, model, learn_priors=True)
     return model
 
 
-def train_by_assignment(
-    bags: DataFrame, dictionary: DataFrame, num_topics: int, sweeps: int = SWEEPS, seed: int = SEED
-) -> TopicModel:
-    """Train by reassigning every occurrence to the topics, in fractions, sweep after sweep.
-
-    The fractions are the probabilities from which a Gibbs sampler would draw (Asuncion et al.
-    2009). Tasks exchange their term counts every ``SWEEPS_PER_EXCHANGE`` sweeps (Newman et al.
-    2009) and then rebuild their document counts, so no state per document is ever stored.
-    A weight minus its term's prior is the number of occurrences assigned.
-    """
-    model = starting_model(dictionary, num_topics, ASSIGNMENT_ALPHA, ASSIGNMENT_ETA, seed)
-    for remaining in reversed(range(sweeps, 0, -SWEEPS_PER_EXCHANGE)):
-        model = _reassign(bags, model, min(remaining, SWEEPS_PER_EXCHANGE))
-    return model
-
-
 def _reassign(bags: DataFrame, model: TopicModel, sweeps: int) -> TopicModel:
     alpha, totals, topics = model.alpha, model.totals, model.num_topics
 
-    def tally(batch: pa.RecordBatch, table: pa.Table):
+    def tally(batch: pa.RecordBatch, table: pa.Table) -> Tally:
         documents, positions = read_bags(batch, table)
         probabilities = to_matrix(table["weights"], topics)[positions] / totals
         mixtures = sweep_assignments(documents, probabilities, alpha, sweeps - 1)
         assigned = term_topic_counts(documents, mixtures, probabilities)
-        return positions, assigned, np.full((1, topics), batch.num_rows)
+        return Tally(positions, assigned, np.full((1, topics), batch.num_rows))
 
-    counted, overall = model.terms.accumulate(
-        bags, tally, (1, topics), "token_id", F.col("token_ids")
-    )
+    counted, documents = model.terms.accumulate(bags, tally, topics, overall_rows=1)
     terms = _reweigh(counted, topics)
-    return replace(
-        model, terms=terms, docs_seen=int(overall[0, 0]), updates_done=model.updates_done + 1
-    )
+    return TopicModel(terms, alpha, int(documents[0, 0]), model.updates_done + 1)
+
+
+def train_by_assignment(
+    bags: DataFrame, dictionary: DataFrame, num_topics: int, sweeps: int = SWEEPS, seed: int = SEED
+) -> TopicModel:
+    """Train by reassigning every occurrence to the topics, in fractions, sweep after sweep.
+
+    A fraction follows the document's and the term's counts in the topic, as a Gibbs sampler's
+    chances do (Asuncion et al. 2009). Tasks exchange term counts every ``SWEEPS_PER_EXCHANGE``
+    sweeps (Newman et al. 2009) and then rebuild their document counts, so no state per document is
+    ever stored. A weight minus its term's prior is the number of occurrences assigned.
+    """
+    model = _starting_model(dictionary, num_topics, ASSIGNMENT_ALPHA, ASSIGNMENT_ETA, seed)
+    for remaining in reversed(range(sweeps, 0, -SWEEPS_PER_EXCHANGE)):
+        model = _reassign(bags, model, min(remaining, SWEEPS_PER_EXCHANGE))
+    return model
 
 
 TRAINERS: dict[str, Callable[[DataFrame, DataFrame, int], TopicModel]] = {

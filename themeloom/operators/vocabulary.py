@@ -2,18 +2,66 @@
 
 from collections.abc import Sequence
 from itertools import product
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from themeloom.functions.text import words
 from themeloom.operators.dictionary import cut_dictionary, distinct_terms, term_statistics
 from themeloom.operators.ordering import top_per_group
-from themeloom.operators.sharing import SideTable, collect_bounded, commonest, join_skewed
+from themeloom.operators.sharing import collect_bounded, common_keys, join_skewed
+from themeloom.operators.side_table import LargeTable, SideTable
 from themeloom.runtime import run_together, small_frame
 
 # A sketch of 2**14 registers counts distinct values with a standard error below 1%.
-_SKETCH_BITS = 14
+SKETCH_BITS = 14
+
+_CUT_SCHEMA = (
+    "no_below int, no_above_percent int, keep_n int, "
+    "terms_kept bigint, occurrences_kept bigint, empty_documents bigint"
+)
+
+
+class _Limits(NamedTuple):
+    no_below: int
+    no_above_percent: int
+    keep_n: int
+
+
+def _occurrences(documents: DataFrame, *kept: str) -> DataFrame:
+    return documents.select(*kept, F.explode(words("phrased_text")).alias("token"))
+
+
+def _kept_ids(ranked: DataFrame, all_limits: Sequence[_Limits], documents: int) -> list[range]:
+    """The ids that each set of limits keeps. Ids follow document frequency, so they are a range."""
+    borders = (
+        f"array(count_if(doc_freq * 100 > {limits.no_above_percent * documents}), "
+        f"count_if(doc_freq >= {limits.no_below}))"
+        for limits in all_limits
+    )
+    passing = ranked.selectExpr(*borders).first()
+    return [range(*ends)[: limits.keep_n or None] for limits, ends in zip(all_limits, passing)]
+
+
+def _occurrences_within(ranked: DataFrame, kept: Sequence[range]) -> Row:
+    sums = (
+        f"coalesce(sum(if(token_id BETWEEN {ids.start} AND {ids.stop - 1}, frequency, 0)), 0)"
+        for ids in kept
+    )
+    return ranked.selectExpr(*sums).first()
+
+
+def _documents_within(documents: DataFrame, ranked: DataFrame, kept: Sequence[range]) -> Row:
+    """How many documents hold an id of each range: those whose first id from its start is in it."""
+    held = documents.select("doc_id", F.explode(distinct_terms()).alias("token"))
+    first_ids = (
+        F.expr(f"min(token_id) FILTER (WHERE token_id >= {start}) AS first_from_{start}")
+        for start in {ids.start for ids in kept}
+    )
+    firsts = join_skewed(held, ranked, ["token"], "doc_freq").groupBy("doc_id").agg(*first_ids)
+    counts = (f"count_if(first_from_{ids.start} < {ids.stop})" for ids in kept)
+    return firsts.selectExpr(*counts).first()
 
 
 def compare_cuts(
@@ -24,79 +72,42 @@ def compare_cuts(
 ) -> DataFrame:
     """For each combination of limits: the terms and occurrences kept, and the documents emptied.
 
-    With terms ranked by document frequency, every combination keeps one interval of ranks. A
-    document is summed up by its best rank under each upper limit, so one pass serves them all.
-    A ``keep_n`` of 0 means no cap.
+    Two passes over the text serve any number of combinations. A ``keep_n`` of 0 means no cap.
     """
-    ranked, total = run_together(
-        documents.sparkSession,
-        lambda: cut_dictionary(term_statistics(documents), 1),
-        documents.count,
-    )
-    borders = ranked.selectExpr(
-        "count(*) AS terms",
-        *(f"count_if(doc_freq >= {low}) AS end_{low}" for low in set(no_below)),
-        *(
-            f"count_if(doc_freq * 100 > {high * total}) AS start_{high}"
-            for high in set(no_above_percent)
-        ),
-    ).first()
-    cuts = []
-    for low, high, cap in product(no_below, no_above_percent, keep_n):
-        start = borders[f"start_{high}"]
-        end = max(start, borders[f"end_{low}"])
-        cuts.append((low, high, cap, start, min(end, start + cap) if cap else end))
-
-    held = documents.select("doc_id", F.explode(distinct_terms()).alias("token"))
-    best_ranks = [
-        F.expr(
-            f"min(token_id) FILTER (WHERE token_id >= {borders[f'start_{high}']}) AS best_{high}"
-        )
-        for high in set(no_above_percent)
-    ]
-    best = (
-        join_skewed(held, ranked, ["token"], "doc_freq", borders.terms)
-        .groupBy("doc_id")
-        .agg(*best_ranks)
-    )
-    filled = [f"count_if(best_{high} < {end})" for _, high, _, _, end in cuts]
-    kept = [
-        f"sum(if(token_id >= {start} AND token_id < {end}, frequency, 0))"
-        for *_, start, end in cuts
-    ]
-    filled_documents, occurrences = run_together(
-        documents.sparkSession, best.selectExpr(*filled).first, ranked.selectExpr(*kept).first
+    spark = documents.sparkSession
+    all_limits = [_Limits(*limits) for limits in product(no_below, no_above_percent, keep_n)]
+    total = documents.count()
+    ranked = cut_dictionary(term_statistics(documents), no_below=1)
+    kept = _kept_ids(ranked, all_limits, total)
+    occurrences, holders = run_together(
+        spark,
+        lambda: _occurrences_within(ranked, kept),
+        lambda: _documents_within(documents, ranked, kept),
     )
     rows = [
-        (low, high, cap, end - start, occurring or 0, total - not_empty)
-        for (low, high, cap, start, end), occurring, not_empty in zip(
-            cuts, occurrences, filled_documents
-        )
+        (*limits, len(ids), occurring, total - holding)
+        for limits, ids, occurring, holding in zip(all_limits, kept, occurrences, holders)
     ]
-    return small_frame(
-        documents.sparkSession,
-        rows,
-        "no_below int, no_above_percent int, keep_n int, "
-        "terms_kept bigint, occurrences_kept bigint, empty_documents bigint",
-    )
+    return small_frame(spark, rows, _CUT_SCHEMA)
 
 
 def unknown_rates(documents: DataFrame, model_terms: DataFrame) -> DataFrame:
-    """Per model and year: the terms that the model lacks, and the documents it is blind to."""
+    """Per model and year: the terms that the model lacks, and the documents it is blind to.
+
+    Each token carries one flag per model, so the text is joined once however many models there are.
+    """
     sizes = dict(collect_bounded(model_terms.groupBy("model_key").count(), "the list of models"))
-    models = sorted(sizes)
-    flags = [f"knows_{number}" for number in range(len(models))]
+    flags = {model: f"known_to_{number}" for number, model in enumerate(sorted(sizes))}
     known = model_terms.groupBy("token").agg(
         F.max("doc_freq").alias("doc_freq"),
-        *(F.max(F.col("model_key") == model).alias(flag) for model, flag in zip(models, flags)),
-    )
-    occurring = documents.select(
-        "doc_id", "app_year", F.explode(words("phrased_text")).alias("token")
+        *(F.max(F.col("model_key") == model).alias(flag) for model, flag in flags.items()),
     )
 
-    def per_model(template: str) -> str:
-        return f"cast(array({', '.join(map(template.format, flags))}) AS array<bigint>)"
+    def per_model(aggregate: str) -> Column:
+        each = (F.expr(aggregate.format(known=flag)) for flag in flags.values())
+        return F.array(*each).cast("array<bigint>")
 
+    occurring = _occurrences(documents, "doc_id", "app_year")
     missed = (
         occurring.groupBy("app_year", "token")
         .agg(F.count("*").alias("frequency"))
@@ -104,23 +115,24 @@ def unknown_rates(documents: DataFrame, model_terms: DataFrame) -> DataFrame:
         .groupBy("app_year")
         .agg(
             F.sum("frequency").alias("occurrences"),
-            F.expr(per_model("sum(if({}, 0, frequency))")).alias("missed_occurrences"),
-            F.expr(per_model("count_if({} IS NOT TRUE)")).alias("missed_terms"),
+            per_model("sum(if({known}, 0, frequency))").alias("missed_occurrences"),
+            per_model("count_if({known} IS NOT TRUE)").alias("missed_terms"),
         )
     )
     seen = (
-        join_skewed(occurring, known, ["token"], "doc_freq", sum(sizes.values()))
+        join_skewed(occurring, known, ["token"], "doc_freq", at_most=sum(sizes.values()))
         .groupBy("doc_id")
-        .agg(*(F.max(name).alias(name) for name in ["app_year", *flags]))
+        .agg(*(F.max(name).alias(name) for name in ["app_year", *flags.values()]))
         .groupBy("app_year")
-        .agg(F.expr(per_model("count_if({})")).alias("seen_documents"))
+        .agg(per_model("count_if({known})").alias("seen_documents"))
     )
+    models = F.posexplode(F.lit(list(flags)).cast("array<string>"))
     return (
         documents.groupBy("app_year")
         .agg(F.count("*").alias("documents"))
         .join(missed, "app_year", "left")
         .join(seen, "app_year", "left")
-        .select("*", F.posexplode(F.lit(models).cast("array<string>")).alias("model", "model_key"))
+        .select("*", models.alias("model", "model_key"))
         .selectExpr(
             "model_key",
             "app_year",
@@ -138,7 +150,7 @@ def estimate_growth(documents: DataFrame) -> DataFrame:
     terms = documents.select("app_year", F.explode_outer(words("phrased_text")).alias("token"))
     years = terms.groupBy("app_year").agg(
         F.count("token").alias("occurrences"),
-        F.hll_sketch_agg("token", _SKETCH_BITS).alias("sketch"),
+        F.hll_sketch_agg("token", SKETCH_BITS).alias("sketch"),
     )
     # This window has one row per year, so it needs no partitions.
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("app_year"))
@@ -156,33 +168,32 @@ def estimate_frequent_terms(documents: DataFrame, share: float) -> DataFrame:
     A frequent-items sketch of 16 / share counters is off by less than a quarter of the share, so
     tasks exchange one sketch per year whatever the size of the vocabulary.
     """
-    terms = documents.select("app_year", F.explode(words("phrased_text")).alias("token"))
-    years = terms.groupBy("app_year").agg(
-        F.count("*").alias("total"),
-        F.expr(f"approx_top_k(token, {round(2 / share)}, {round(16 / share)}) AS frequent"),
+    sketch = f"approx_top_k(token, {round(2 / share)}, {round(16 / share)}) AS frequent"
+    return (
+        _occurrences(documents, "app_year")
+        .groupBy("app_year")
+        .agg(F.count("*").alias("total"), F.expr(sketch))
+        .selectExpr("app_year", "inline(frequent) AS (token, frequency)", "total")
+        .where(F.col("frequency") >= 0.75 * share * F.col("total"))
     )
-    listed = years.selectExpr("app_year", "inline(frequent) AS (token, frequency)", "total")
-    return listed.where(F.col("frequency") >= 0.75 * share * F.col("total"))
 
 
 def term_sightings(documents: DataFrame, dictionary: SideTable) -> DataFrame:
     """One sighting per document and term that the dictionary lacks, at its ``phrased_at``."""
     held = documents.select(F.explode(distinct_terms()).alias("token"), "phrased_at")
-    if not dictionary.is_small:
-        common = commonest(dictionary.frame.select("token", "doc_freq"), ["token"], "doc_freq")
-        held = held.join(common, "token", "left_anti")
+    if isinstance(dictionary, LargeTable):
+        held = held.join(common_keys(dictionary.frame, "doc_freq"), "token", "left_anti")
     unknown = held.join(dictionary.joinable, "token", "left_anti")
     return unknown.selectExpr("token", "1L AS doc_freq", "array(phrased_at) AS earliest")
 
 
 def combine_sightings(sightings: DataFrame, keep: int) -> DataFrame:
     """Per term, its ``doc_freq`` and so many ``earliest`` times; results can be combined again."""
+    counts = sightings.groupBy("token").agg(F.sum("doc_freq").alias("doc_freq"))
     times = sightings.select("token", F.explode("earliest").alias("seen_at"))
     earliest = (
         top_per_group(times, ["token"], ["seen_at"], keep, "place")
         .groupBy("token")
         .agg(F.sort_array(F.collect_list("seen_at")).alias("earliest"))
     )
-    return (
-        sightings.groupBy("token").agg(F.sum("doc_freq").alias("doc_freq")).join(earliest, "token")
-    )
+    return counts.join(earliest, "token")

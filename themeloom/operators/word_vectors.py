@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import from_matrix, to_matrix, to_numpy
 from themeloom.functions.vectors import hashed_uniforms
-from themeloom.operators.sharing import SideTable
-from themeloom.operators.topic_model import read_bags
+from themeloom.operators.dictionary import read_bags
+from themeloom.operators.side_table import SideTable, Tally
 
 VECTOR_SIZE = 48
 PASSES = 4
@@ -17,22 +17,24 @@ _TERM_COLUMNS = ["token_id", "token", "doc_freq"]
 _BASIS_SCHEMA = "token_id bigint, token string, doc_freq bigint, vec array<double>"
 
 
-def _refine_basis(bags: DataFrame, basis: SideTable, documents: int, size: int):
+def _refine_basis(
+    bags: DataFrame, basis: SideTable, documents: int, size: int
+) -> tuple[SideTable, np.ndarray]:
     """One step of subspace iteration. Returns the new basis and the singular values."""
 
-    def tally(batch: pa.RecordBatch, table: pa.Table):
+    def tally(batch: pa.RecordBatch, table: pa.Table) -> Tally:
         counts, positions = read_bags(batch, table)
         rarity = np.log1p(documents / to_numpy(table["doc_freq"])[positions])
         weights = np.log1p(counts.values) * rarity[counts.columns]
         unit = counts._replace(values=weights / np.sqrt(counts.row_sums(weights**2))[counts.rows])
         pooled = unit.times(to_matrix(table["vec"], size)[positions])
-        return positions, unit.transposed(len(positions)).times(pooled), np.empty((0, size))
+        return Tally(positions, unit.transposed(len(positions)).times(pooled), np.empty((0, size)))
 
     def cross_products(rows: pa.Table) -> np.ndarray:
         sums = to_matrix(rows["sums"], size)
         return sums.T @ sums
 
-    summed, _ = basis.accumulate(bags, tally, (0, size), "token_id", F.col("token_ids"))
+    summed, _ = basis.accumulate(bags, tally, size)
     strengths, axes = np.linalg.eigh(summed.total(cross_products, (size, size)))
     strengths = np.where(strengths > 1e-12 * strengths[-1], strengths, 0)
     whitening = axes / np.sqrt(np.where(strengths > 0, strengths, np.inf))

@@ -70,9 +70,8 @@ def approx_length_quantiles(
 ) -> DataFrame:
     """Estimate quantiles of essay length per split from a sketch, leaving out placeholders."""
     real = load_table(spark, data_dir, "responses", spread=True).where(~is_placeholder(MAIN_ANSWER))
-    sized = real.select(
-        "response_id", "data_split", word_count(MAIN_ANSWER).alias("words")
-    ).distinct()
+    length = word_count(MAIN_ANSWER).alias("words")
+    sized = real.select("response_id", "data_split", length).distinct()
     shares = [points / 10_000 for points in basis_points]
     splits = sized.groupBy("data_split").agg(
         F.count("*").alias("answers"),

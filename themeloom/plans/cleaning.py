@@ -1,5 +1,6 @@
 """Jobs that turn raw responses and CSV exports into the processed table, and account for it."""
 
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -12,7 +13,6 @@ from themeloom.operators import cleaning, merging
 from themeloom.operators.columns import ColumnSpec, apply_specification
 from themeloom.operators.lengths import answer_columns
 from themeloom.operators.ordering import batch_sizes, in_batches
-from themeloom.operators.sharing import collect_bounded
 from themeloom.runtime import materialize, run_together, small_frame
 from themeloom.sources import exports
 from themeloom.sources.changelog import BatchTable
@@ -21,30 +21,35 @@ from themeloom.sources.store import Store
 from themeloom.sources.tables import load_all_answers, load_submissions, load_table
 
 _RAW_FIELDS = tuple(exports.REQUIRED_COLUMNS.values())
+_CHANGE_SCHEMA = (
+    "batch_year int, rows_read bigint, inserted bigint, deleted bigint, table_rows bigint"
+)
 
 
-def process_submissions(
-    store: Store, submissions: DataFrame, formats: Sequence[str] = ("parquet",)
-) -> DataFrame:
-    """Clean submissions; save the processed table, the quarantined rows and the removal report."""
-    check_formats(formats)
+def _judge(store: Store, submissions: DataFrame, quarantined: DataFrame) -> DataFrame:
     ledger, _ = run_together(
         store.spark,
-        lambda: store.save("ledger", cleaning.application_ledger(submissions)).read(),
-        lambda: store.save("quarantine", cleaning.badly_keyed(submissions)),
+        lambda: store.save("ledger", cleaning.application_ledger(submissions)),
+        lambda: store.save("quarantine", quarantined),
     )
-    return _publish(store, cleaning.surviving_applications(submissions, ledger), ledger, formats)
+    return ledger.read()
 
 
-def _publish(
-    store: Store, table: DataFrame, ledger: DataFrame, formats: Sequence[str]
-) -> DataFrame:
+def _publish(store: Store, table: DataFrame, ledger: DataFrame, formats: Sequence[str]) -> None:
     run_together(
         store.spark,
         lambda: save_processed(store, table, cleaning.PROCESSED_COLUMNS, formats),
         lambda: store.report("removals", cleaning.count_outcomes(ledger)),
     )
-    return load_processed(store)
+
+
+def process_submissions(
+    store: Store, submissions: DataFrame, formats: Sequence[str] = ("parquet",)
+) -> None:
+    """Clean submissions; save the processed table, the quarantined rows and the removal report."""
+    check_formats(formats)
+    ledger = _judge(store, submissions, cleaning.badly_keyed(submissions))
+    _publish(store, cleaning.surviving_applications(submissions, ledger), ledger, formats)
 
 
 def clean_responses(
@@ -57,9 +62,9 @@ def clean_responses(
 
     A placeholder still counts as an application, but its answer is null.
     """
-    return process_submissions(
-        Store.open(spark, output), load_submissions(spark, data_dir), formats
-    )
+    store = Store.open(spark, output)
+    process_submissions(store, load_submissions(spark, data_dir), formats)
+    return load_processed(store)
 
 
 def process_export_files(
@@ -77,18 +82,14 @@ def process_export_files(
     store = Store.open(spark, output)
     records = materialize(exports.parse_exports(exports.load_exports(spark, data_dir)))
     # Exports have no submission ids; records are the same submission when their fields are equal.
+    digest = fingerprint("data_split", *_RAW_FIELDS)
     submissions = records.where("verdict <> 'ragged'").withColumns(
-        {"response_id": fingerprint("data_split", *_RAW_FIELDS), "essay": F.col("motive")}
-    )
-    ledger, _ = run_together(
-        spark,
-        lambda: store.save(
-            "ledger", cleaning.application_ledger(submissions, ["response_id"])
-        ).read(),
-        lambda: store.save("quarantine", exports.rejected(records)),
+        {"response_id": digest, "digest": digest, "essay": F.col("motive")}
     )
+    ledger = _judge(store, submissions, exports.rejected(records))
     table = cleaning.surviving_applications(submissions, ledger).drop("response_id")
-    return _publish(store, table, ledger, formats)
+    _publish(store, table, ledger, formats)
+    return load_processed(store)
 
 
 def read_export_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -125,24 +126,22 @@ def reload_processed_responses(
         ColumnSpec("signed_on", "date", "date"),
         *(ColumnSpec(name, "freetext", "string") for name in answers),
     ]
-    answered = responses.dropna(how="all", subset=answers)
+    typed = apply_specification(responses.dropna(how="all", subset=answers), specification)
     store = Store.open(spark, output)
-    save_processed(
-        store, apply_specification(answered, specification).distinct(), specification, formats
-    )
+    save_processed(store, typed.distinct(), specification, formats)
     return load_processed(store, split, "csv" if "csv" in formats else None)
 
 
 def removal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row by the first cleaning rule that applies to it."""
-    return cleaning.count_outcomes(cleaning.application_ledger(load_submissions(spark, data_dir)))
+    ledger = cleaning.application_ledger(load_submissions(spark, data_dir))
+    return cleaning.count_outcomes(ledger)
 
 
 def multi_applicant_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the applicants excluded for applying more than once in a year, and what they lose."""
-    return cleaning.excluded_applicants(
-        cleaning.application_ledger(load_submissions(spark, data_dir))
-    )
+    ledger = cleaning.application_ledger(load_submissions(spark, data_dir))
+    return cleaning.excluded_applicants(ledger)
 
 
 class MergedResponses:
@@ -151,9 +150,7 @@ class MergedResponses:
     def __init__(self, store: Store):
         schema = ", ".join(f"{spec.name} {spec.dtype}" for spec in cleaning.PROCESSED_COLUMNS)
         self.table = BatchTable(store, "merged_responses", schema, ["response_id"])
-        self._state = BatchTable(
-            store, "applicant_years", merging.STATE_SCHEMA, cleaning.APPLICATION
-        )
+        self._state = BatchTable(store, "applicants", merging.STATE_SCHEMA, cleaning.APPLICATION)
 
     def merge(self, batch_no: int, submissions: DataFrame) -> None:
         """Insert the batch's applications and take back those that it shows to be invalid."""
@@ -161,6 +158,11 @@ class MergedResponses:
         advanced = self._state.write(batch_no, merging.advance_state(stored, submissions)).read()
         self.table.write(batch_no, merging.table_changes(advanced, submissions))
 
+    def rows_by_batch(self, deleted: bool) -> dict[int, int]:
+        """How many rows each batch inserted, or deleted; batches with none are left out."""
+        changes = self.table.history().where(F.col("deleted") == deleted)
+        return batch_sizes(changes, "batch_no")
+
 
 def merge_response_batches(
     spark: SparkSession, data_dir: str, output: str | None = None
@@ -171,22 +173,19 @@ def merge_response_batches(
     folder already holds are skipped, so for rows that come late use ``stream_clean_responses``.
     """
     merged = MergedResponses(Store.open(spark, output))
-    year = F.coalesce(F.year(utc_date("submitted_at")), F.lit(0))
-    responses = load_table(spark, data_dir, "responses").withColumn("batch", year)
+    batch_year = F.coalesce(F.year(utc_date("submitted_at")), F.lit(0))
+    responses = load_table(spark, data_dir, "responses").withColumn("batch", batch_year)
     submissions = cleaning.to_submissions(responses, ColumnSpec("batch", "numeric", "int"))
-    sizes = batch_sizes(submissions, "batch")
-    waiting = [batch_no for batch_no in sizes if not merged.table.written(batch_no)]
-    for batch_no, batch in in_batches(submissions, "batch", waiting):
-        merged.merge(batch_no, batch)
-
-    history = merged.table.history().groupBy("batch_no", "deleted").count()
-    changed = {
-        (no, deleted): rows for no, deleted, rows in collect_bounded(history, "the batch history")
-    }
-    inserted, deleted = ([changed.get((no, kind), 0) for no in sizes] for kind in (False, True))
-    table_rows = accumulate(added - removed for added, removed in zip(inserted, deleted))
-    return small_frame(
-        spark,
-        zip(sizes, sizes.values(), inserted, deleted, table_rows),
-        "batch_year int, rows_read bigint, inserted bigint, deleted bigint, table_rows bigint",
-    )
+    rows_read = batch_sizes(submissions, "batch")
+    waiting = [year for year in rows_read if not merged.table.written(year)]
+    for year, batch in in_batches(submissions, "batch", waiting):
+        merged.merge(year, batch)
+
+    inserted = Counter(merged.rows_by_batch(deleted=False))
+    deleted = Counter(merged.rows_by_batch(deleted=True))
+    table_sizes = accumulate(inserted[year] - deleted[year] for year in rows_read)
+    changes = [
+        (year, rows_read[year], inserted[year], deleted[year], size)
+        for year, size in zip(rows_read, table_sizes)
+    ]
+    return small_frame(spark, changes, _CHANGE_SCHEMA)

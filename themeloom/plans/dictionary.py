@@ -19,10 +19,11 @@ from themeloom.operators.dictionary import (
     to_bags,
 )
 from themeloom.operators.ordering import number_rows
-from themeloom.operators.sharing import SideTable, join_skewed
+from themeloom.operators.sharing import join_skewed
+from themeloom.operators.side_table import SideTable
 from themeloom.runtime import materialize, materialize_counted, run_together
 from themeloom.sources.matrices import read_coordinates, save_coordinates
-from themeloom.sources.models import catalogued_terms, key_in_use, model_store
+from themeloom.sources.models import NUM_TOPICS, load_dictionary, model_store, open_models
 from themeloom.sources.store import Store, Version
 from themeloom.sources.tables import INFERENCE, TRAINING, load_documents, load_table, table_path
 
@@ -38,10 +39,13 @@ class Corpus(NamedTuple):
         """Build and save both from ``phrased_text``; the documents' first column names each bag."""
         dictionary = save_dictionary(models, documents)
         texts = documents.select(documents.columns[0], "phrased_text")
-        return cls(
-            dictionary,
-            models.stage("corpus", lambda: to_bags(texts, SideTable.of(dictionary.read()))),
-        )
+        bags = models.stage("corpus", lambda: to_bags(texts, SideTable.of(dictionary.read())))
+        return cls(dictionary, bags)
+
+    @classmethod
+    def load(cls, models: Store) -> "Corpus":
+        """Find both where ``build`` saved them."""
+        return cls(models.current("dictionary"), models.current("corpus"))
 
     @property
     def bags(self) -> DataFrame:
@@ -79,9 +83,8 @@ def build_dictionary(
     A term must be in at least ``no_below`` documents and at most the share ``no_above`` of them.
     ``keep_n`` keeps only so many of the most widespread.
     """
-    models, documents = (
-        model_store(Store.open(spark, output)), load_documents(spark, data_dir, TRAINING)
-    )
+    models = model_store(Store.open(spark, output))
+    documents = load_documents(spark, data_dir, TRAINING)
     return save_dictionary(models, documents, no_below, no_above, keep_n).read()
 
 
@@ -94,8 +97,7 @@ def list_dictionary(
     """
     store = Store.open(spark, output)
     if models:
-        saved = model_store(Store.open(spark, models))
-        corpus = Corpus(saved.current("dictionary"), saved.current("corpus"))
+        corpus = Corpus.load(open_models(spark, models))
     else:
         corpus = Corpus.build(model_store(store), load_documents(spark, data_dir, TRAINING))
     dictionary, bags = corpus.dictionary.read(), corpus.documents.read()
@@ -106,22 +108,24 @@ def list_dictionary(
         lambda: number_rows(counted, [F.desc("frequency"), "token"], "term_rank", start=1),
         lambda: store.report("first_document", first.select("token", "occurrences")),
     )
-    return ranked.selectExpr(
-        "token", "term_rank", "frequency", f"{corpus.documents.rows}L AS documents"
-    )
+    documents = F.lit(corpus.documents.rows).cast("bigint")
+    return ranked.select("token", "term_rank", "frequency", documents.alias("documents"))
 
 
 def merge_dictionary(
-    spark: SparkSession, data_dir: str, output: str | None = None, model_key: str = key_in_use()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    models: str | None = None,
+    num_topics: int = NUM_TOPICS,
 ) -> DataFrame:
-    """Add the inference documents' terms to a saved dictionary without changing existing ids."""
-    stored = catalogued_terms(spark, data_dir, model_key)
+    """Add the inference documents' terms to a model's dictionary without changing existing ids."""
+    stored = load_dictionary(spark, models or data_dir, num_topics)
     batch = document_frequencies(load_documents(spark, data_dir, INFERENCE))
-    inputs = [table_path(data_dir, name) for name in ("phrased_docs", "saved_terms")]
-    models = model_store(Store.open(spark, output)).restartable(inputs, model_key=model_key)
-    return models.stage(
-        "merged_dictionary", lambda: extend_dictionary(stored, materialize(batch))
-    ).read()
+    inputs = [table_path(data_dir, "phrased_docs"), *sorted(stored.inputFiles())]
+    saved = model_store(Store.open(spark, output)).restartable(inputs)
+    merged = saved.stage("merged_dictionary", lambda: extend_dictionary(stored, materialize(batch)))
+    return merged.read()
 
 
 def dictionary_cut_report(
@@ -138,10 +142,8 @@ def dictionary_cut_report(
 
 def write_sparse_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the training documents as a sparse matrix in coordinate form, and read it back."""
-    models, documents = (
-        model_store(Store.open(spark, output)), load_documents(spark, data_dir, TRAINING)
-    )
-    corpus = Corpus.build(models, documents)
+    models = model_store(Store.open(spark, output))
+    corpus = Corpus.build(models, load_documents(spark, data_dir, TRAINING))
     bags = number_rows(corpus.documents.read(), ["doc_id"], "matrix_row", start=1)
     cells = bag_cells(bags, "matrix_row").withColumn("matrix_column", F.col("token_id") + 1)
     shape = (corpus.documents.rows, corpus.dictionary.rows)
@@ -151,29 +153,26 @@ def write_sparse_corpus(spark: SparkSession, data_dir: str, output: str | None =
         lambda: models.save("corpus_matrix_rows", bags.select("matrix_row", "doc_id")),
     )
     columns = corpus.dictionary.read().withColumn("matrix_column", F.col("token_id") + 1)
-    named = join_skewed(read_coordinates(matrix), columns, ["matrix_column"], "doc_freq", shape[1])
-    return named.join(numbering.read(), "matrix_row").select(
-        "doc_id", "token", "matrix_row", "matrix_column", "occurrences"
+    return (
+        join_skewed(read_coordinates(matrix), columns, ["matrix_column"], "doc_freq", shape[1])
+        .join(numbering.read(), "matrix_row")
+        .select("doc_id", "token", "matrix_row", "matrix_column", "occurrences")
     )
 
 
 def bag_of_words_new(
-    spark: SparkSession, data_dir: str, model_key: str = key_in_use()
+    spark: SparkSession, data_dir: str, models: str | None = None, num_topics: int = NUM_TOPICS
 ) -> DataFrame:
     """Encode the inference documents with a trained model's dictionary."""
-    dictionary = SideTable.of(
-        catalogued_terms(spark, data_dir, model_key).select("token", "token_id")
-    )
-    return to_bags(
-        load_documents(spark, data_dir, INFERENCE).select("doc_id", "phrased_text"), dictionary
-    )
+    dictionary = SideTable.of(load_dictionary(spark, models or data_dir, num_topics))
+    documents = load_documents(spark, data_dir, INFERENCE)
+    return to_bags(documents.select("doc_id", "phrased_text"), dictionary)
 
 
 def unknown_term_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per year how much text each saved dictionary misses, to tell when to retrain."""
-    return vocabulary.unknown_rates(
-        load_documents(spark, data_dir), load_table(spark, data_dir, "saved_terms")
-    )
+    terms = load_table(spark, data_dir, "saved_terms")
+    return vocabulary.unknown_rates(load_documents(spark, data_dir), terms)
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:

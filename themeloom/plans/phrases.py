@@ -25,14 +25,17 @@ _YEARLY_SCHEMA = (
 )
 
 
-def _corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    essays = load_table(spark, data_dir, "sentence_docs", spread=True)
-    return essays, Language(spark, data_dir).connectors
+def _essays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "sentence_docs", spread=True)
+
+
+def _counts(spark: SparkSession, data_dir: str) -> Counts:
+    return Counts.of(_essays(spark, data_dir), Language(spark, data_dir).connectors)
 
 
 def count_phrase_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every pair of neighbouring words, with connectors allowed inside, and its words."""
-    return Counts.of(*_corpus(spark, data_dir)).pairs()
+    return _counts(spark, data_dir).pairs()
 
 
 def learn_bigram_phrases(
@@ -44,7 +47,7 @@ def learn_bigram_phrases(
 ) -> DataFrame:
     """Learn which word pairs are set phrases, and save them."""
     run = PhraseRun(Store.open(spark, output), Language(spark, data_dir), min_count, threshold)
-    return run.learn(load_table(spark, data_dir, "sentence_docs", spread=True), 1).drop("pass_no")
+    return run.learn(_essays(spark, data_dir), pass_no=1).drop("pass_no")
 
 
 def learn_trigram_phrases(
@@ -56,11 +59,11 @@ def learn_trigram_phrases(
 ) -> DataFrame:
     """Learn longer phrases too, by mining again once the two-word phrases are joined."""
     run = PhraseRun(Store.open(spark, output), Language(spark, data_dir), min_count, threshold)
-    essays = load_table(spark, data_dir, "sentence_docs", spread=True)
-    first = run.learn(essays, 1)
-    joined = run.join(essays, first, 1)
-    second = run.learn(joined, 2)
-    run.join(joined, second, 2)
+    essays = _essays(spark, data_dir)
+    first = run.learn(essays, pass_no=1)
+    joined = run.join(essays, first, pass_no=1)
+    second = run.learn(joined, pass_no=2)
+    run.join(joined, second, pass_no=2)
     return first.unionByName(second)
 
 
@@ -68,21 +71,27 @@ def apply_saved_phrases(
     spark: SparkSession, data_dir: str, output: str | None = None, models: str | None = None
 ) -> DataFrame:
     """Join the saved phrases in each sentence, and show it after the first and the second pass."""
-    essays, connectors = _corpus(spark, data_dir)
+    connectors = Language(spark, data_dir).connectors
     phrases = phrase_table(load_phrases(spark, models or data_dir))
-    first = join_phrases(essays.drop("app_year"), phrases, connectors, [1])
-    second = join_phrases(
-        first.withColumn("before", F.col("sentence_lines")), phrases, connectors, [2]
-    )
-    lines = materialize(
-        sentence_rows(second, "essay_id", "before")
+    first = join_phrases(_essays(spark, data_dir).drop("app_year"), phrases, connectors, [1])
+    remembered = first.withColumn("bigram_lines", F.col("sentence_lines"))
+    second = materialize(join_phrases(remembered, phrases, connectors, [2]))
+    lines = (
+        sentence_rows(second, "essay_id", "bigram_lines")
         .where("line <> ''")
-        .selectExpr("essay_id", "sent_no", "before[sent_no] AS bigram", "line AS trigram")
+        .selectExpr("essay_id", "sent_no", "bigram_lines[sent_no] AS bigram", "line AS trigram")
+    )
+    store = Store.open(spark, output)
+    run_together(
+        spark,
+        lambda: save_lines(store, "bigram_lines", lines, "bigram"),
+        lambda: save_lines(store, "trigram_lines", lines, "trigram"),
     )
-    store, stages = Store.open(spark, output), ("bigram", "trigram")
-    run_together(spark, *(partial(save_lines, store, f"{s}_lines", lines, s) for s in stages))
     return lines.selectExpr(
-        "essay_id", "sent_no", *(f"split({s}, ' ') AS {s}_tokens" for s in stages)
+        "essay_id",
+        "sent_no",
+        "split(bigram, ' ') AS bigram_tokens",
+        "split(trigram, ' ') AS trigram_tokens",
     )
 
 
@@ -93,22 +102,27 @@ def phrase_threshold_sweep(
     thresholds: Sequence[int] = (60, 500),
 ) -> DataFrame:
     """Compare settings for phrase mining by the phrases they accept and the essays they touch."""
-    return phrase_mining.compare_settings(
-        *_corpus(spark, data_dir), "essay_id", min_counts, thresholds
-    )
+    essays, connectors = _essays(spark, data_dir), Language(spark, data_dir).connectors
+    return phrase_mining.compare_settings(essays, connectors, "essay_id", min_counts, thresholds)
 
 
 def phrase_model_drift(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Compare the saved two-word phrases with today's, to see whether they need renewing."""
     saved = load_phrases(spark, models or data_dir).where("pass_no = 1")
-    return phrase_mining.compare_with_saved(Counts.of(*_corpus(spark, data_dir)), saved)
+    return phrase_mining.compare_with_saved(_counts(spark, data_dir), saved)
 
 
 def approx_phrase_mining(
     spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Learn two-word phrases where the distinct pairs are too many to count them all."""
-    return phrase_mining.estimate_phrases(*_corpus(spark, data_dir), min_count, threshold)
+    essays, connectors = _essays(spark, data_dir), Language(spark, data_dir).connectors
+    return phrase_mining.estimate_phrases(essays, connectors, min_count, threshold)
+
+
+def _save_phrases(store: Store, year: int, counts: Counts) -> DataFrame:
+    accepted = accept_phrases(counts).select(F.lit(year).alias("as_of_year"), "*")
+    return store.save("phrases", accepted).read()
 
 
 def merge_phrase_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -117,25 +131,17 @@ def merge_phrase_counts(spark: SparkSession, data_dir: str, output: str | None =
     A year that the output folder already holds is not read again, unless the number of essays of
     that year or of an earlier one has changed.
     """
-    essays, connectors = _corpus(spark, data_dir)
+    essays, connectors = _essays(spark, data_dir), Language(spark, data_dir).connectors
     models = model_store(Store.open(spark, output))
-    sizes = list(batch_sizes(essays, "app_year").items())
-
-    def save_phrases(as_of: Store, year: int, counts: Counts) -> DataFrame:
-        accepted = accept_phrases(counts).select(F.lit(year).alias("as_of_year"), "*")
-        return as_of.save("phrases", accepted).read()
-
-    counts, steps = None, []
-    for merged, (year, _) in enumerate(sizes, start=1):
-        as_of = (models / f"as_of_{year}").restartable(
-            [], sizes=sizes[:merged], connectors=connectors
-        )
-        batch = phrase_mining.count_entries(essays.where(F.col("app_year") == year), connectors)
-        stored = as_of.save(
-            "counts", phrase_mining.add_counts(counts.table, batch) if counts else batch
-        )
+    counts, merged, steps = None, {}, []
+    for year, size in batch_sizes(essays, "app_year").items():
+        merged[year] = size
+        as_of = (models / f"as_of_{year}").restartable([], essays=merged, connectors=connectors)
+        table = phrase_mining.count_entries(essays.where(F.col("app_year") == year), connectors)
+        if counts is not None:
+            table = phrase_mining.add_counts(counts.table, table)
+        stored = as_of.save("counts", table)
         counts = Counts(stored.read(), stored.rows)
-        steps.append(partial(save_phrases, as_of, year, counts))
-    return reduce(
-        DataFrame.unionByName, run_together(spark, *steps), small_frame(spark, [], _YEARLY_SCHEMA)
-    )
+        steps.append(partial(_save_phrases, as_of, year, counts))
+    no_phrases = small_frame(spark, [], _YEARLY_SCHEMA)
+    return reduce(DataFrame.unionByName, run_together(spark, *steps), no_phrases)

@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themeloom.functions.text import is_placeholder, repair_text, word_count
+from themeloom.functions.text import has_words, is_placeholder, repair_text, word_count
 from themeloom.operators.cleaning import distinct_answers
 from themeloom.operators.lemmas import lemmatize, sentence_rows
 from themeloom.operators.lengths import SHORTEST_SHARE, answer_columns, length_cut
@@ -57,9 +57,8 @@ class PhraseRun:
     def to_sentences(self, answers: DataFrame) -> DataFrame:
         """Apply rules and fuse names in ``text``; keep it as ``rewritten`` and lemmatise it."""
         language = self.language.preloaded()
-        rewritten = fuse_names(
-            with_name_spans(apply_in_order(answers, language.rules), language.names)
-        )
+        respelled = apply_in_order(answers, language.rules)
+        rewritten = fuse_names(with_name_spans(respelled, language.names))
         return lemmatize(rewritten.withColumn("rewritten", F.col("text")), language.lemmas)
 
     def learn(self, sentences: DataFrame, pass_no: int) -> DataFrame:
@@ -76,9 +75,8 @@ class PhraseRun:
         """Join the phrases of one pass within sentences, and save those."""
 
         def build() -> DataFrame:
-            return join_phrases(
-                sentences, phrase_table(phrases), self.language.connectors, [pass_no]
-            )
+            table = phrase_table(phrases)
+            return join_phrases(sentences, table, self.language.connectors, [pass_no])
 
         joined = self.texts.stage(_SENTENCE_STAGES[pass_no], build).read()
         _show_examples(_SENTENCE_STAGES[pass_no], joined)
@@ -86,23 +84,21 @@ class PhraseRun:
 
     def to_documents(self, sentences: DataFrame, phrases: DataFrame, expected: int) -> DataFrame:
         """Save the phrased table and its terms; fail unless it has the ``expected`` documents."""
-        language = self.language
-        documents = phrase_documents(
-            sentences, phrase_table(phrases), language.connectors, language.stop_words
-        )
+        connectors, stop_words = self.language.connectors, self.language.stop_words
+        documents = phrase_documents(sentences, phrase_table(phrases), connectors, stop_words)
         phrased = self.texts.save("phrased", documents, expected_rows=expected).read()
         save_lines(self.texts, "term_lines", phrased, "phrased_text")
         return phrased
 
     def finish(self, sentences: DataFrame, first_phrases: DataFrame, expected: int) -> DataFrame:
         """Everything after the first phrase model: learn the second and phrase the documents."""
-        joined = self.join(sentences, first_phrases, 1)
-        second_phrases = self.learn(joined, 2)
+        joined = self.join(sentences, first_phrases, pass_no=1)
+        second_phrases = self.learn(joined, pass_no=2)
         both = first_phrases.unionByName(second_phrases, allowMissingColumns=True)
         phrased, _ = run_together(
             self.store.spark,
             lambda: self.to_documents(sentences, both, expected),
-            lambda: self.join(joined, second_phrases, 2),
+            lambda: self.join(joined, second_phrases, pass_no=2),
         )
         return phrased
 
@@ -112,23 +108,18 @@ class PhraseRun:
         if unigrams is None:
             cut = length_cut(answers, word_count("text"), shortest)
             self.texts.report_figures("length_cut", **cut._asdict())
-            sentences = self.to_sentences(answers.where(word_count("text") >= cut.min_words))
+            sentences = self.to_sentences(answers.where(has_words("text", cut.min_words)))
             unigrams = self.texts.save(_SENTENCE_STAGES[0], sentences, expected_rows=cut.kept)
         sentences = unigrams.read().drop("rewritten")
         _show_examples(_SENTENCE_STAGES[0], sentences)
         first_phrases, _ = run_together(
             self.store.spark,
-            lambda: self.learn(sentences, 1),
+            lambda: self.learn(sentences, pass_no=1),
             lambda: save_lines(self.texts, "rewritten_lines", unigrams.read(), "rewritten"),
         )
         return self.finish(sentences, first_phrases, unigrams.rows)
 
 
-def load_phrased(store: Store, split: str = TRAINING, column: str = MAIN_ANSWER) -> DataFrame:
-    """The phrased table that a phrasing job saved for one split and answer column."""
-    return store.load(f"{split}/{column}/phrased")
-
-
 def _show_examples(stage: str, sentences: DataFrame) -> None:
     """Log sentences 11 to 20, going by the first column."""
     if log.isEnabledFor(logging.INFO):
@@ -137,29 +128,29 @@ def _show_examples(stage: str, sentences: DataFrame) -> None:
         log.info("%s\n%s", stage, "\n".join(row.line for row in examples.collect()))
 
 
-def _answers(store: Store, data_dir: str, split: str, processed: str | None) -> DataFrame:
-    source = Store.open(store.spark, processed) if processed else store / split
-    if not processed:
+def load_phrased(store: Store, split: str = TRAINING, column: str = MAIN_ANSWER) -> DataFrame:
+    """The phrased table that a phrasing job saved for one split and answer column."""
+    return store.load(f"{split}/{column}/phrased")
+
+
+def cleaned_answers(store: Store, data_dir: str, split: str, processed: str | None) -> DataFrame:
+    """A split's answers as ``text``: from the ``processed`` folder, or else cleaned first."""
+    if processed:
+        source = Store.open(store.spark, processed)
+    else:
+        source = store / split
         process_submissions(source, load_submissions(store.spark, data_dir, split))
     table = load_processed(source, split, spread=True)
     return table.where("answer IS NOT NULL").drop("data_split").withColumnRenamed("answer", "text")
 
 
-def phrase_training_split(
-    store: Store, data_dir: str, processed: str | None = None, **settings: float
-) -> DataFrame:
-    """Clean the training responses, unless they are ``processed`` already, and phrase them."""
-    run = PhraseRun(store, Language(store.spark, data_dir), **settings)
-    return run.train(_answers(store, data_dir, TRAINING, processed))
-
-
 def phrase_inference_split(
-    store: Store, data_dir: str, models: str, processed: str | None = None
+    store: Store, data_dir: str, models: str | None, processed: str | None
 ) -> DataFrame:
-    """Clean the inference responses, unless they are ``processed`` already, and phrase them."""
-    phrases = load_phrases(store.spark, models)
+    """Phrase the cleaned inference answers with saved phrases; none is cut and nothing learned."""
+    phrases = load_phrases(store.spark, models or data_dir)
+    answers = cleaned_answers(store, data_dir, INFERENCE, processed)
     run = PhraseRun(store, Language(store.spark, data_dir), split=INFERENCE)
-    answers = _answers(store, data_dir, INFERENCE, processed)
     return run.to_documents(run.to_sentences(answers).drop("rewritten"), phrases, answers.count())
 
 
@@ -170,15 +161,16 @@ def phrase_training_responses(
     processed: str | None = None,
     min_count: int = MIN_COUNT,
     threshold: float = THRESHOLD,
+    shortest: float = SHORTEST_SHARE,
 ) -> DataFrame:
     """Turn the training essays into phrased documents, learning the phrases on the way.
 
     ``processed`` is the output folder of a cleaning job. Without it cleaning runs first.
+    ``shortest`` is the share of essays to cut for their length or, from 1 on, the fewest words.
     """
     store = Store.open(spark, output)
-    return phrase_training_split(
-        store, data_dir, processed, min_count=min_count, threshold=threshold
-    )
+    run = PhraseRun(store, Language(spark, data_dir), min_count, threshold)
+    return run.train(cleaned_answers(store, data_dir, TRAINING, processed), shortest)
 
 
 def phrase_inference_responses(
@@ -189,16 +181,15 @@ def phrase_inference_responses(
     processed: str | None = None,
 ) -> DataFrame:
     """Phrase new essays with the saved phrases, so that their terms fit the trained dictionary."""
-    return phrase_inference_split(
-        Store.open(spark, output), data_dir, models or data_dir, processed
-    )
+    return phrase_inference_split(Store.open(spark, output), data_dir, models, processed)
 
 
 def phrase_all_answer_columns(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Phrase the training answers of every answer column, each with phrase models of its own."""
-    store, language = Store.open(spark, output), Language(spark, data_dir).preloaded()
+    store = Store.open(spark, output)
+    language = Language(spark, data_dir).preloaded()
     training = load_all_answers(spark, data_dir).where(F.col("data_split") == TRAINING)
 
     def phrase(column: str) -> DataFrame:
@@ -216,12 +207,9 @@ def resume_phrasing(spark: SparkSession, data_dir: str, output: str | None = Non
 
     Running it again on the same output folder redoes only the steps that did not finish.
     """
-    inputs = [
-        table_path(data_dir, name) for name in ("sentence_docs", "saved_phrases", "word_lists")
-    ]
     sentences = load_table(spark, data_dir, "sentence_docs", spread=True).drop("app_year")
     first_phrases = load_table(spark, data_dir, "saved_phrases").where("pass_no = 1")
-    run = PhraseRun(Store.open(spark, output).restartable(inputs), Language(spark, data_dir))
-    return run.finish(
-        sentences, first_phrases, load_table(spark, data_dir, "sentence_docs").count()
-    )
+    inputs = ("sentence_docs", "saved_phrases", "word_lists")
+    store = Store.open(spark, output).restartable([table_path(data_dir, name) for name in inputs])
+    run = PhraseRun(store, Language(spark, data_dir))
+    return run.finish(sentences, first_phrases, expected=sentences.count())

@@ -14,6 +14,7 @@ from themeloom.runtime import run_together, small_frame
 from themeloom.sources.models import NUM_TOPICS, catalogue, key_in_use, load_model
 from themeloom.sources.tables import TRAINING, load_documents, load_table
 
+_PERPLEXITY_SCHEMA = "model_key string, occurrences bigint, bound double, perp double"
 _QUALITY_SCHEMA = (
     "num_topics int, version string, top_terms array<array<string>>, "
     "c_v double, u_mass double, perp double"
@@ -28,7 +29,7 @@ def measure_models(
     keyed = {str(number): model for number, model in enumerate(models)}
     terms = reduce(DataFrame.unionByName, (model.keyed_terms(key) for key, model in keyed.items()))
     longer = coherence.listed_terms(terms, max(num_words, coherence.TOP_TERMS))
-    judged = [(key, topic, tokens[: coherence.TOP_TERMS]) for key, topic, tokens in longer]
+    judged = [listed._replace(terms=listed.terms[: coherence.TOP_TERMS]) for listed in longer]
     shown = {(key, topic): tokens[:num_words] for key, topic, tokens in longer}
 
     def mean_of(scores: DataFrame, measure: str) -> dict[str, float]:
@@ -78,13 +79,11 @@ def describe_saved_topics(
 
 def saved_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate both coherences and the perplexity of every saved model on today's documents."""
-    loads = (
-        partial(load_model, spark, data_dir, row.num_topics, row.model_key)
+    models = [
+        load_model(spark, data_dir, row.num_topics, row.model_key)
         for row in catalogue(spark, data_dir)
-    )
-    measured = measure_models(
-        load_documents(spark, data_dir, TRAINING), run_together(spark, *loads)
-    )
+    ]
+    measured = measure_models(load_documents(spark, data_dir, TRAINING), models)
     return measured.withColumnRenamed("version", "model_key").drop("top_terms")
 
 
@@ -107,13 +106,10 @@ def model_perplexity(
 ) -> DataFrame:
     """Measure how well the saved model explains the training documents."""
     model = load_model(spark, models or data_dir, num_topics)
-    occurrences, bound = variational_bound(
-        model.encode(load_documents(spark, data_dir, TRAINING)), model
-    )
+    bags = model.encode(load_documents(spark, data_dir, TRAINING))
+    occurrences, bound = variational_bound(bags, model)
     row = (model.version, occurrences, bound, perplexity(occurrences, bound))
-    return small_frame(
-        spark, [row], "model_key string, occurrences bigint, bound double, perp double"
-    )
+    return small_frame(spark, [row], _PERPLEXITY_SCHEMA)
 
 
 def fit_topic_prior(

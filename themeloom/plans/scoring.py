@@ -20,13 +20,12 @@ def _score_and_publish(
 ) -> DataFrame:
     scored = materialize(score_documents(documents, model, *ids))
     wide = topic_reports.one_column_per_topic(scored, model.num_topics, *ids)
+    counts = topic_reports.count_dominant(scored, model.num_topics)
     results = store / INFERENCE
     run_together(
         store.spark,
         lambda: results.save_csv(f"topic_weights_{model.version}_{input_name}", wide),
-        lambda: results.report(
-            "dominant_topics", topic_reports.count_dominant(scored, model.num_topics)
-        ),
+        lambda: results.report("dominant_topics", counts),
     )
     return scored
 
@@ -51,13 +50,12 @@ def infer_topics(
 
     ``input_name`` is the table of the data folder whose inference rows are scored.
     """
-    require(input_name=input_name or None)
+    require(input_name=input_name or None, num_topics=num_topics)
     model = load_model(spark, models or data_dir, num_topics, version)
     documents = load_documents(spark, data_dir, INFERENCE, input_name)
     store = Store.open(spark, output)
-    return _score_and_publish(
-        store, documents, model, input_name, "doc_id", "applicant_id"
-    ).drop("known_terms")
+    scored = _score_and_publish(store, documents, model, input_name, "doc_id", "applicant_id")
+    return scored.drop("known_terms")
 
 
 def score_raw_responses(
@@ -71,7 +69,7 @@ def score_raw_responses(
     """Run inference from end to end: clean and phrase the new essays, and score them."""
     model = load_model(spark, models or data_dir, num_topics)
     store = Store.open(spark, output)
-    documents = phrase_inference_split(store, data_dir, models or data_dir, processed)
+    documents = phrase_inference_split(store, data_dir, models, processed)
     ids = [name for name in ("response_id", "applicant_id") if name in documents.columns]
     return _score_and_publish(store, documents, model, "responses", *ids)
 

@@ -1,23 +1,23 @@
 """Jobs that describe the themes given by human readers, and extend them to unread essays."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from themeloom.operators import theme_text
 from themeloom.operators.centroids import (
     EMBEDDING_SIZE,
     MAX_ITERATIONS,
     Centres,
+    bin_distances,
     centroids,
     distance_table,
     refine_by_kmeans,
+    summarise_distances,
     two_nearest,
     usable_embeddings,
     with_centroid_distance,
 )
-from themeloom.operators.ordering import interpolated_quantile, with_group_positions
-from themeloom.operators.sharing import SideTable
-from themeloom.runtime import cached, materialize
+from themeloom.operators.side_table import SideTable
+from themeloom.runtime import cached
 from themeloom.sources.lines import save_grouped_text
 from themeloom.sources.matrices import save_square_matrix
 from themeloom.sources.models import model_store
@@ -25,13 +25,9 @@ from themeloom.sources.store import Store
 from themeloom.sources.tables import load_table
 
 
-def _essays(
-    spark: SparkSession, data_dir: str, read: bool = True, spread: bool = False
-) -> DataFrame:
-    essays = load_table(spark, data_dir, "phrased_docs", spread).withColumnRenamed(
-        "reader_theme", "theme"
-    )
-    return essays.where("theme IS NOT NULL" if read else "theme IS NULL")
+def _read_essays(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    essays = load_table(spark, data_dir, "phrased_docs", spread)
+    return essays.where("reader_theme IS NOT NULL").withColumnRenamed("reader_theme", "theme")
 
 
 def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +35,7 @@ def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _themed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    essays = _essays(spark, data_dir).select("doc_id", "applicant_id", "app_year", "theme")
+    essays = _read_essays(spark, data_dir).select("doc_id", "applicant_id", "app_year", "theme")
     return _embeddings(spark, data_dir).join(essays, "doc_id")
 
 
@@ -51,10 +47,9 @@ def _distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theme_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one long document per theme, and return where each essay lies in it."""
-    ordered = theme_text.in_theme_order(_essays(spark, data_dir))
-    save_grouped_text(
-        Store.open(spark, output), "theme_documents", ordered, "theme", "doc_id", "phrased_text"
-    )
+    store = Store.open(spark, output)
+    ordered = theme_text.in_theme_order(_read_essays(spark, data_dir))
+    save_grouped_text(store, "theme_documents", ordered, "theme", "doc_id", "phrased_text")
     return theme_text.essay_offsets(ordered)
 
 
@@ -62,14 +57,13 @@ def theme_top_words(
     spark: SparkSession, data_dir: str, num_words: int = theme_text.TOP_WORDS
 ) -> DataFrame:
     """Describe each theme by its most telling words and word pairs."""
-    return theme_text.top_words(_essays(spark, data_dir, spread=True), num_words)
+    return theme_text.top_words(_read_essays(spark, data_dir, spread=True), num_words)
 
 
 def theme_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the embeddings of each theme."""
-    return centroids(_themed_embeddings(spark, data_dir), "theme").select(
-        "theme", "documents", "centroid"
-    )
+    averaged = centroids(_themed_embeddings(spark, data_dir), "theme")
+    return averaged.select("theme", "documents", "centroid")
 
 
 def centroid_distances(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -79,33 +73,14 @@ def centroid_distances(spark: SparkSession, data_dir: str, output: str | None =
 
 def theme_compactness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each theme's distances to its centroid, to tell tight themes from loose ones."""
-    distances = materialize(_distances(spark, data_dir).select("theme", "topic_distance", "doc_id"))
-    return (
-        with_group_positions(distances, "theme", ["topic_distance", "doc_id"])
-        .groupBy("theme")
-        .agg(
-            F.count("*").alias("documents"),
-            F.avg("topic_distance").alias("mean_distance"),
-            interpolated_quantile("topic_distance", 0.5).alias("median_distance"),
-            interpolated_quantile("topic_distance", 0.9).alias("p90_distance"),
-            F.max("topic_distance").alias("max_distance"),
-            F.min_by("doc_id", "position").alias("nearest_doc_id"),
-        )
-    )
+    return summarise_distances(_distances(spark, data_dir), "theme")
 
 
 def centroid_distance_histogram(
     spark: SparkSession, data_dir: str, width: float = 0.1
 ) -> DataFrame:
     """Count each theme's documents by distance to its centroid, to plot how compact it is."""
-    if width <= 0:
-        raise ValueError("the width of a bin must be positive")
-    bins = _distances(spark, data_dir).groupBy(
-        "theme", F.floor(F.col("topic_distance") / width).alias("bin")
-    )
-    return bins.count().selectExpr(
-        "theme", "bin", f"bin * {width}D AS from_distance", "count AS documents"
-    )
+    return bin_distances(_distances(spark, data_dir), "theme", width)
 
 
 def centroid_distance_matrix(
@@ -113,9 +88,7 @@ def centroid_distance_matrix(
 ) -> DataFrame:
     """Show how alike the themes are by the distances between their centroids."""
     centres = Centres.collect(theme_centroids(spark, data_dir), "theme")
-    save_square_matrix(
-        Store.open(spark, output), "centroid_distances", centres.distances_from(centres.points)
-    )
+    save_square_matrix(Store.open(spark, output), "centroid_distances", centres.distance_matrix())
     return distance_table(spark, centres, "theme")
 
 
@@ -123,13 +96,11 @@ def assign_nearest_theme(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Give every unread essay the theme whose centroid is nearest, and the runner-up."""
-    saved = model_store(Store.open(spark, output)).save(
-        "theme_centroids", theme_centroids(spark, data_dir)
-    )
-    unread = _embeddings(spark, data_dir).join(
-        _essays(spark, data_dir, read=False), "doc_id", "left_semi"
-    )
-    return two_nearest(unread, Centres.collect(saved.read(), "theme"))
+    models = model_store(Store.open(spark, output))
+    saved = models.save("theme_centroids", theme_centroids(spark, data_dir))
+    unread = load_table(spark, data_dir, "phrased_docs").where("reader_theme IS NULL")
+    embeddings = _embeddings(spark, data_dir).join(unread, "doc_id", "left_semi")
+    return two_nearest(embeddings, Centres.collect(saved.read(), "theme"))
 
 
 def refine_themes_kmeans(

@@ -1,4 +1,4 @@
-"""Jobs that train, update and save topic models."""
+"""Jobs that train topic models from scratch, measure them and save them."""
 
 import math
 import time
@@ -8,13 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themeloom.operators.dictionary import corpus_frequencies, to_bags
-from themeloom.operators.sharing import SideTable
-from themeloom.operators.topic_model import TopicModel, predictive_perplexity
+from themeloom.operators.dictionary import corpus_frequencies
+from themeloom.operators.topic_model import TopicModel, frequency_perplexity, predictive_perplexity
 from themeloom.operators.topic_terms import probability_rows, top_term_lists, weight_rows
-from themeloom.operators.topic_training import PASSES, TRAINERS, refit_once, update_model
+from themeloom.operators.topic_training import TRAINERS
 from themeloom.plans.dictionary import Corpus
-from themeloom.plans.phrasing import load_phrased, phrase_inference_split, phrase_training_split
+from themeloom.plans.phrasing import PhraseRun, cleaned_answers, load_phrased
 from themeloom.plans.quality import measure_models
 from themeloom.runtime import materialize, require, run_together, small_frame
 from themeloom.sources.models import (
@@ -27,9 +26,15 @@ from themeloom.sources.models import (
     topics_dataset,
 )
 from themeloom.sources.processed import PROCESSED
+from themeloom.sources.resources import Language
 from themeloom.sources.store import Store
 from themeloom.sources.tables import INFERENCE, MAIN_ANSWER, TRAINING, load_documents, table_path
 
+_CHOICE_SCHEMA = (
+    "num_topics int, heldout_occurrences bigint, baseline_perplexity double, "
+    "heldout_perplexity double, chosen boolean"
+)
+
 
 def _topic_counts(min_topics: int, max_topics: int, step: int) -> range:
     require(min_topics=min_topics, max_topics=max_topics, step=step)
@@ -38,6 +43,13 @@ def _topic_counts(min_topics: int, max_topics: int, step: int) -> range:
     return range(min_topics, max_topics + 1, step)
 
 
+def _check_settings(topic_counts: Sequence[int], method: str = "variational") -> None:
+    if not topic_counts or not all(count and count > 0 for count in topic_counts):
+        raise ValueError(f"topic counts must be positive numbers, not {list(topic_counts)}")
+    if method not in TRAINERS:
+        raise ValueError(f"the training method must be one of {', '.join(TRAINERS)}")
+
+
 def train_models(
     models: Store, corpus: Corpus, topic_counts: Sequence[int], method: str = "variational"
 ) -> list[TopicModel]:
@@ -45,15 +57,12 @@ def train_models(
 
     A restart finds the models that were saved in full and trains only the others.
     """
-    if method not in TRAINERS:
-        raise ValueError(f"the training method must be one of {', '.join(TRAINERS)}")
 
     def train(num_topics: int) -> TopicModel:
         version = models.finished(topics_dataset(num_topics))
         if version is None:
-            version = save_model(
-                models, TRAINERS[method](corpus.bags, corpus.dictionary.read(), num_topics)
-            )
+            model = TRAINERS[method](corpus.bags, corpus.dictionary.read(), num_topics)
+            version = save_model(models, model)
         return read_model(version)
 
     return run_together(models.spark, *(partial(train, count) for count in topic_counts))
@@ -72,27 +81,22 @@ def _save_quality(
 ) -> DataFrame:
     """Measure the models, and write the quality table and their top terms for people to read."""
     versions = [model.version for model in trained]
-    these = models.restartable([], run=models.run_key, versions=versions, num_words=num_words)
-    quality = these.stage("quality", lambda: measure_models(documents, trained, num_words)).read()
+    store = models.restartable([], versions=versions, num_words=num_words)
+    quality = store.stage("quality", lambda: measure_models(documents, trained, num_words)).read()
     run_together(
-        models.spark,
-        lambda: these.report("quality", quality.drop("top_terms")),
-        lambda: _report_top_terms(these, _term_lists(quality)),
+        store.spark,
+        lambda: store.report("quality", quality.drop("top_terms")),
+        lambda: _report_top_terms(store, _term_lists(quality)),
     )
     return quality
 
 
 def _train_one(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None,
-    num_topics: int,
-    method: str,
-    num_words: int,
+    store: Store, data_dir: str, num_topics: int, method: str, num_words: int
 ) -> tuple[Corpus, TopicModel]:
-    require(num_topics=num_topics)
-    models = model_store(Store.open(spark, output))
-    corpus = Corpus.build(models, load_documents(spark, data_dir, TRAINING))
+    _check_settings([num_topics], method)
+    models = model_store(store)
+    corpus = Corpus.build(models, load_documents(store.spark, data_dir, TRAINING))
     (model,) = train_models(models, corpus, [num_topics], method)
     _report_top_terms(models, top_term_lists(model.keyed_terms(), num_words))
     return corpus, model
@@ -105,8 +109,9 @@ def train_lda_variational(
     num_topics: int = NUM_TOPICS,
     num_words: int = 50,
 ) -> DataFrame:
-    """Train a topic model with a learned prior, and return its term probabilities."""
-    _, model = _train_one(spark, data_dir, output, num_topics, "variational", num_words)
+    """Train a topic model with learned priors, and return its term probabilities."""
+    store = Store.open(spark, output)
+    _, model = _train_one(store, data_dir, num_topics, "variational", num_words)
     probabilities = probability_rows(model.terms.frame, model.totals)
     return probabilities.withColumn("alpha", F.lit(model.alpha)[F.col("topic")])
 
@@ -119,11 +124,11 @@ def train_lda_assignments(
     num_words: int = 10,
 ) -> DataFrame:
     """Train a topic model by reassigning term occurrences, and return where they end up."""
-    corpus, model = _train_one(spark, data_dir, output, num_topics, "assignment", num_words)
+    store = Store.open(spark, output)
+    corpus, model = _train_one(store, data_dir, num_topics, "assignment", num_words)
     counted = model.terms.frame.join(corpus_frequencies(corpus.bags), "token_id")
-    return weight_rows(counted, "eta", "frequency").selectExpr(
-        "topic", "token", "weight - eta AS assigned", "frequency"
-    )
+    weights = weight_rows(counted, "eta", "frequency")
+    return weights.selectExpr("topic", "token", "weight - eta AS assigned", "frequency")
 
 
 def train_topic_sweep(
@@ -147,6 +152,7 @@ def train_topic_sweep(
     started = time.monotonic()
     require(data_dir=data_dir, prefix=prefix)
     topic_counts = _topic_counts(min_topics, max_topics, step)
+    _check_settings(topic_counts, method)
     if phrased:
         documents = load_phrased(Store.open(spark, phrased), column=column)
     else:
@@ -156,10 +162,15 @@ def train_topic_sweep(
     trained = train_models(models, corpus, topic_counts, method)
     quality = _save_quality(models, documents, trained, num_words)
     models.report_figures("run_time", seconds=round(time.monotonic() - started, 1))
-    sizes = (
-        f"{corpus.documents.rows}L AS documents", f"{corpus.dictionary.rows}L AS dictionary_size"
+    return quality.select(
+        "num_topics",
+        F.lit(corpus.documents.rows).cast("bigint").alias("documents"),
+        F.lit(corpus.dictionary.rows).cast("bigint").alias("dictionary_size"),
+        "top_terms",
+        "c_v",
+        "u_mass",
+        "perp",
     )
-    return quality.selectExpr("num_topics", *sizes, "top_terms", "c_v", "u_mass", "perp")
 
 
 def resume_topic_sweep(
@@ -178,21 +189,18 @@ def resume_topic_sweep(
     """
     topic_counts = _topic_counts(min_topics, max_topics, step)
     documents = load_documents(spark, data_dir, TRAINING)
-    models = model_store(Store.open(spark, output)).restartable(
-        [table_path(data_dir, "phrased_docs")]
-    )
+    store = Store.open(spark, output).restartable([table_path(data_dir, "phrased_docs")])
+    models = model_store(store)
     newest = {row.num_topics: row.model_key for row in reversed(catalogue(spark, data_dir))}
+    catalogued = [count for count in topic_counts if count in newest]
     missing = [count for count in topic_counts if count not in newest]
-    new = [count for count in missing if not models.finished(topics_dataset(count))]
-    swept = [
-        load_model(spark, data_dir, count, newest[count])
-        for count in topic_counts
-        if count in newest
-    ]
+    untrained = [count for count in missing if not models.finished(topics_dataset(count))]
+
+    swept = [load_model(spark, data_dir, count, newest[count]) for count in catalogued]
     if missing:
         swept += train_models(models, Corpus.build(models, documents), missing)
     listed = _term_lists(_save_quality(models, documents, swept, num_words))
-    reused = ~F.col("num_topics").isin(new)
+    reused = ~F.col("num_topics").isin(untrained)
     return listed.select("num_topics", "topic", reused.alias("reused"), "top_terms")
 
 
@@ -206,34 +214,24 @@ def choose_topic_count(
 
     The baseline explains them by the terms' overall frequencies in training.
     """
+    _check_settings(topic_counts)
     models = model_store(Store.open(spark, output))
     corpus = Corpus.build(models, load_documents(spark, data_dir, TRAINING))
     trained = train_models(models, corpus, sorted(set(topic_counts)))
-    unseen = load_documents(spark, data_dir, INFERENCE).select("phrased_text")
-    heldout = materialize(to_bags(unseen, SideTable.of(corpus.dictionary.read())))
-    frequencies = corpus_frequencies(corpus.bags).join(
-        corpus_frequencies(heldout).withColumnRenamed("frequency", "heldout"), "token_id", "left"
-    )
-    baseline = frequencies.selectExpr(
-        "coalesce(sum(heldout), 0)",
-        "sum(frequency) / exp(sum(heldout * ln(frequency)) / sum(heldout))",
-    )
-    figures, *scores = run_together(
+    unseen = materialize(trained[0].encode(load_documents(spark, data_dir, INFERENCE)))
+    (occurrences, baseline), *perplexities = run_together(
         spark,
-        baseline.first,
-        *(partial(predictive_perplexity, heldout, model) for model in trained),
+        partial(frequency_perplexity, unseen, corpus.bags),
+        *(partial(predictive_perplexity, unseen, model) for model in trained),
     )
-    chosen = min(zip(scores, trained), key=lambda scored: scored[0] or math.inf)[1]
+    scores = dict(zip(trained, perplexities))
+    chosen = min(trained, key=lambda model: scores[model] or math.inf)
     models.report_figures("chosen_model", num_topics=chosen.num_topics, version=chosen.version)
-    return small_frame(
-        spark,
-        [
-            (model.num_topics, *figures, score, model is chosen)
-            for score, model in zip(scores, trained)
-        ],
-        "num_topics int, heldout_occurrences bigint, baseline_perplexity double, "
-        "heldout_perplexity double, chosen boolean",
-    )
+    rows = [
+        (model.num_topics, occurrences, baseline, score, model is chosen)
+        for model, score in scores.items()
+    ]
+    return small_frame(spark, rows, _CHOICE_SCHEMA)
 
 
 def raw_responses_to_topics(
@@ -250,76 +248,14 @@ def raw_responses_to_topics(
     A restart on the same output folder reuses every stage that finished, as long as the input
     tables are unchanged. ``processed`` is the output folder of a cleaning job to start from.
     """
-    require(num_topics=num_topics)
+    _check_settings([num_topics], method)
     essays = f"{processed}/{PROCESSED}" if processed else table_path(data_dir, "responses")
     inputs = [essays, table_path(data_dir, "term_rules"), table_path(data_dir, "word_lists")]
     store = Store.open(spark, output).restartable(inputs)
-    documents = phrase_training_split(store, data_dir, processed)
+    answers = cleaned_answers(store, data_dir, TRAINING, processed)
+    documents = PhraseRun(store, Language(spark, data_dir)).train(answers)
     corpus = Corpus.build(model_store(store), documents)
-    models = model_store(store).restartable(inputs, method=method)
+    models = model_store(store).restartable([], method=method)
     (model,) = train_models(models, corpus, [num_topics], method)
     _save_quality(models, documents, [model], num_words)
     return probability_rows(model.terms.frame, model.totals, "doc_freq")
-
-
-def _update(store: Store, documents: DataFrame, model: TopicModel) -> DataFrame:
-    updated = update_model(model.encode(documents), model)
-    return weight_rows(save_model(model_store(store), updated, updated_from=model.version).read())
-
-
-def update_saved_model(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    models: str | None = None,
-    num_topics: int = NUM_TOPICS,
-) -> DataFrame:
-    """Continue training the saved model on the phrased inference documents, as a new version."""
-    model = load_model(spark, models or data_dir, num_topics)
-    return _update(Store.open(spark, output), load_documents(spark, data_dir, INFERENCE), model)
-
-
-def update_model_from_raw(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    models: str | None = None,
-    num_topics: int = NUM_TOPICS,
-    processed: str | None = None,
-) -> DataFrame:
-    """Clean and phrase the new raw essays, and continue training the saved model on them."""
-    model = load_model(spark, models or data_dir, num_topics)
-    store = Store.open(spark, output)
-    documents = phrase_inference_split(store, data_dir, models or data_dir, processed)
-    return _update(store, documents, model)
-
-
-def refit_saved_model(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    models: str | None = None,
-    num_topics: int = NUM_TOPICS,
-    passes: int = PASSES,
-) -> DataFrame:
-    """Retrain on the current corpus from the saved model, so that topics keep their numbers.
-
-    Each pass is saved, and a restart on the same output folder goes on after the last one.
-    """
-    model = start = load_model(spark, models or data_dir, num_topics)
-    inputs = [table_path(data_dir, "phrased_docs")]
-    saved = model_store(Store.open(spark, output)).restartable(
-        inputs, start=start.version, passes=passes
-    )
-    stores = [saved / f"refit/pass_{number}" for number in range(1, passes)] + [saved]
-    finished = [
-        version for store in stores if (version := store.finished(topics_dataset(num_topics)))
-    ]
-    if finished:
-        model = read_model(finished[-1])
-    documents = load_documents(spark, data_dir, TRAINING)
-    bags = saved.save("refit/corpus", start.encode(documents)).read()
-    for store in stores[len(finished) :]:
-        model = refit_once(bags, model)
-        save_model(store, model, updated_from=start.version)
-    return weight_rows(saved.load(topics_dataset(num_topics)))

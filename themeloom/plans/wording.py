@@ -13,7 +13,7 @@ from themeloom.operators.lemmas import lemmatize, sentence_rows
 from themeloom.operators.segmenter import Segmenter, learn_segmenter, restore_sentence_ends
 from themeloom.runtime import materialize
 from themeloom.sources.lines import save_lines
-from themeloom.sources.models import model_store
+from themeloom.sources.models import model_store, open_models
 from themeloom.sources.resources import Language
 from themeloom.sources.store import Store
 from themeloom.sources.tables import INFERENCE, MAIN_ANSWER, TRAINING, load_table
@@ -44,9 +44,8 @@ def normalize_terms(
 
 def normalize_terms_longest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unify spellings so that the longest rule wins and no rule hides another."""
-    rewritten = spelling.apply_longest_first(
-        _essays(spark, data_dir), Language(spark, data_dir).rules
-    )
+    rules = Language(spark, data_dir).rules
+    rewritten = spelling.apply_longest_first(_essays(spark, data_dir), rules)
     return rewritten.withColumnRenamed("text", "normalized")
 
 
@@ -70,12 +69,9 @@ def find_listed_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_mentions_by_year(spark: SparkSession, data_dir: str, num_names: int = 20) -> DataFrame:
     """Rank the names that applicants mention most each year, as candidates for new rules."""
-    responses = load_table(spark, data_dir, "responses").withColumn(
-        "app_year", parse_year("app_year")
-    )
-    essays = distinct_answers(
-        responses.where("app_year IS NOT NULL"), MAIN_ANSWER, "applicant_id", "app_year"
-    )
+    responses = load_table(spark, data_dir, "responses")
+    dated = responses.withColumn("app_year", parse_year("app_year")).where("app_year IS NOT NULL")
+    essays = distinct_answers(dated, MAIN_ANSWER, "applicant_id", "app_year")
     return names.top_mentions(essays, load_table(spark, data_dir, "entity_spans"), num_names)
 
 
@@ -97,7 +93,7 @@ def parse_sentences_statistical(
     taken for a name and keeps its form.
     """
     if models:
-        saved = model_store(Store.open(spark, models)).current("segmenter")
+        saved = open_models(spark, models).current("segmenter")
     else:
         table, unseen = learn_segmenter(_essays(spark, data_dir, TRAINING))
         saved = model_store(Store.open(spark, output)).save("segmenter", table, unseen=unseen)
@@ -140,7 +136,7 @@ def recognize_entities_statistical(
     trained first. Offsets refer to the rewritten text.
     """
     if models:
-        trained = model_store(Store.open(spark, models)).load("name_recognizer")
+        trained = open_models(spark, models).load("name_recognizer")
     else:
         trained = _train_recognizer(Store.open(spark, output), data_dir)
     rewritten = spelling.apply_in_order(_essays(spark, data_dir), Language(spark, data_dir).rules)

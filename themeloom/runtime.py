@@ -94,9 +94,6 @@ def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterat
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block; lost partitions are recomputed from lineage."""
-    if frame.is_cached:
-        yield frame
-        return
     try:
         yield frame.persist()
     finally:

@@ -40,36 +40,44 @@ class BatchTable:
                 return version
         return None
 
-    def write(self, batch_no: int, rows: DataFrame, **notes: object) -> Version:
+    def write(self, batch_no: int, rows: DataFrame) -> Version:
         """Add a batch's rows, unless they were added before."""
         if version := self.written(batch_no):
             return version
         latest = self.store.latest(self.dataset)
         if latest and latest.notes["batch_no"] > batch_no:
             raise ValueError(f"batch {batch_no} comes after batch {latest.notes['batch_no']}")
-        version = self._save(batch_no, rows, compacted=False, **notes)
+        version = self._save(batch_no, rows, compacted=False)
         if self.key and len(self._live_paths(None)) >= COMPACT_AFTER_BATCHES:
             self._save(batch_no, self.read(), compacted=True)
         return version
 
     def upsert(
-        self, batch_no: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+        self,
+        batch_no: int,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        unread: Sequence[str] = (),
     ) -> Version:
         """Merge one row per key into the table.
 
         ``combine`` gets these rows together with the stored rows of the same keys, and reduces
-        them to one row per key again.
+        them to one row per key again. Stored rows have nulls in the ``unread`` columns, which
+        saves scanning wide values that follow from the key.
         """
         if self._live_paths(batch_no) and not self.written(batch_no):
             rows = materialize(rows)
-            rows = combine(rows.unionByName(self.read(batch_no, among=rows.select(*self.key))))
+            stored = self.read(batch_no, among=rows.select(*self.key), unread=unread)
+            rows = combine(rows.unionByName(stored, allowMissingColumns=True))
         return self.write(batch_no, rows)
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, among: DataFrame | None = None, unread: Sequence[str] = ()
+    ) -> DataFrame:
         """The table, or its state before a batch; ``among`` narrows it to some keys."""
         paths = self._live_paths(before)
-        rows = self._scan(paths)
-        names = rows.columns[:-2]
+        rows = self._scan(paths).drop(*unread)
+        names = rows.drop(DELETED, "batch_no").columns
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
         if self.key and len(paths) > 1:
@@ -84,14 +92,14 @@ class BatchTable:
         return self._scan([version.path for version in versions if not version.notes["compacted"]])
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        spark, schema = self.store.spark, f"{self.schema}, {DELETED} boolean, batch_no bigint"
-        return (
-            spark.read.schema(schema).parquet(*paths) if paths else small_frame(spark, [], schema)
-        )
+        schema = f"{self.schema}, {DELETED} boolean, batch_no bigint"
+        if not paths:
+            return small_frame(self.store.spark, [], schema)
+        return self.store.spark.read.schema(schema).parquet(*paths)
 
-    def _save(self, batch_no: int, rows: DataFrame, **notes: object) -> Version:
+    def _save(self, batch_no: int, rows: DataFrame, compacted: bool) -> Version:
         numbered = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        return self.store.save(self.dataset, numbered, batch_no=batch_no, **notes)
+        return self.store.save(self.dataset, numbered, batch_no=batch_no, compacted=compacted)
 
     def _live_paths(self, before: int | None) -> list[str]:
         paths = []

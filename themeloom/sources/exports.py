@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from themeloom.functions.parsing import parse_id, parse_year
 from themeloom.functions.text import BYTE_ORDER_MARK
 from themeloom.operators.ordering import total_before
-from themeloom.operators.sharing import SideTable, collect_bounded
+from themeloom.operators.sharing import collect_bounded
+from themeloom.operators.side_table import SideTable
 from themeloom.runtime import materialize
 from themeloom.sources import files
 from themeloom.sources.tables import INFERENCE, TRAINING, load_table, table_path

@@ -28,12 +28,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def change_stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
-    """Figures that change when data at ``path`` is added or rewritten: time, files and bytes."""
+def change_stamp(spark: SparkSession, path: str) -> tuple[str, int, int, int]:
+    """What changes when data is moved, added or rewritten: its place, time, files and bytes."""
     system, location = _locate(spark, path)
     content = system.getContentSummary(location)
     modified = system.getFileStatus(location).getModificationTime()
-    return modified, content.getFileCount(), content.getLength()
+    return qualified(spark, path), modified, content.getFileCount(), content.getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -9,6 +9,7 @@ from themeloom.functions.text import (
     unescape_line_breaks,
     words,
 )
+from themeloom.operators.ordering import PLACE_BITS
 from themeloom.runtime import counted
 from themeloom.sources.store import Store, Version
 
@@ -17,12 +18,9 @@ def save_lines(store: Store, dataset: str, frame: DataFrame, text: Column | str)
     """Write one line per row, with line feeds escaped. The version records how many there are."""
     line = F.col("line")
     # Readers drop a byte order mark that opens a file, so a first line that has one gets two.
-    opens_file = F.expr(
-        "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)"
-    )
-    guarded = F.when(
-        opens_file & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)
-    ).otherwise(line)
+    opens_file = F.monotonically_increasing_id() % 2**PLACE_BITS == 0
+    endangered = opens_file & line.startswith(BYTE_ORDER_MARK)
+    guarded = F.when(endangered, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
 
     def write(path: str) -> dict:
         lines, tally = counted(frame.select(escape_line_breaks(text).alias("line")).select(guarded))

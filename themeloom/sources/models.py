@@ -2,13 +2,15 @@
 
 Models come from a data folder, as the tables ``saved_models``, ``saved_terms`` and
 ``saved_phrases``, or from the output folder of a job, which keeps them under ``models/<name>``.
+For a name other than that of the main answer column, give that inner folder instead.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from themeloom.operators.sharing import SideTable, collect_bounded
+from themeloom.operators.sharing import collect_bounded
+from themeloom.operators.side_table import SideTable
 from themeloom.operators.topic_model import TERM_COLUMNS, TopicModel
 from themeloom.runtime import require, run_together
 from themeloom.sources import files
@@ -37,7 +39,7 @@ def save_model(models: Store, model: TopicModel, **notes: object) -> Version:
     """Save a model as a new version in a model store, with all that scoring and updating need."""
     return models.save(
         topics_dataset(model.num_topics),
-        model.terms.frame.coalesce(1) if model.terms.is_small else model.terms.frame,
+        model.terms.frame,
         alpha=model.alpha.tolist(),
         docs_seen=model.docs_seen,
         updates_done=model.updates_done,
@@ -63,40 +65,53 @@ def key_in_use(num_topics: int = NUM_TOPICS) -> str:
     return f"lda{num_topics}"
 
 
-def catalogued_terms(spark: SparkSession, data_dir: str, model_key: str) -> DataFrame:
-    """The dictionary and weights of one model in a data folder."""
+def open_models(spark: SparkSession, folder: str) -> Store:
+    """The model store in a job's output folder, or the one that ``folder`` itself is."""
+    require(folder=folder or None)
+    store = Store.open(spark, folder)
+    return model_store(store) if files.exists(spark, model_store(store).root) else store
+
+
+def _catalogued_terms(spark: SparkSession, data_dir: str, model_key: str) -> DataFrame:
     terms = load_table(spark, data_dir, "saved_terms")
     return terms.where(F.col("model_key") == model_key).select(*TERM_COLUMNS)
 
 
 def load_model(
-    spark: SparkSession,
-    folder: str,
-    num_topics: int = NUM_TOPICS,
-    version: str | None = None,
-    name: str = MAIN_ANSWER,
+    spark: SparkSession, folder: str, num_topics: int = NUM_TOPICS, version: str | None = None
 ) -> TopicModel:
     """Load a topic model by topic count and version; by default the version in use."""
-    require(folder=folder or None, num_topics=num_topics)
+    require(num_topics=num_topics)
     if files.exists(spark, table_path(folder, "saved_models")):
         key = version or key_in_use(num_topics)
         listed, terms = run_together(
             spark,
             lambda: catalogue(spark, folder),
-            lambda: SideTable.of(catalogued_terms(spark, folder, key), num_topics),
+            lambda: SideTable.of(_catalogued_terms(spark, folder, key), num_topics),
         )
         for row in listed:
             if (row.model_key, row.num_topics) == (key, num_topics):
                 return TopicModel(terms, np.array(row.alpha), row.docs_seen, row.updates_done, key)
-    for saved in model_store(Store.open(spark, folder), name).versions(topics_dataset(num_topics)):
+    for saved in open_models(spark, folder).versions(topics_dataset(num_topics)):
         if version in (None, saved.name):
             return read_model(saved)
     raise LookupError(f"{folder} has no model of {num_topics} topics (version: {version or 'any'})")
 
 
-def load_phrases(spark: SparkSession, folder: str, name: str = MAIN_ANSWER) -> DataFrame:
+def load_dictionary(spark: SparkSession, folder: str, num_topics: int = NUM_TOPICS) -> DataFrame:
+    """The dictionary of the model in use for a topic count."""
+    if files.exists(spark, table_path(folder, "saved_terms")):
+        terms = _catalogued_terms(spark, folder, key_in_use(num_topics))
+    else:
+        terms = open_models(spark, folder).load(topics_dataset(num_topics))
+    if terms.isEmpty():
+        raise LookupError(f"{folder} has no dictionary for {num_topics} topics")
+    return terms.select("token", "token_id", "doc_freq")
+
+
+def load_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted phrases of both passes."""
     if files.exists(spark, table_path(folder, "saved_phrases")):
         return load_table(spark, folder, "saved_phrases")
-    models = model_store(Store.open(spark, folder), name)
+    models = open_models(spark, folder)
     return models.load(phrases_dataset(1)).unionByName(models.load(phrases_dataset(2)))

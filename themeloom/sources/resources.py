@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.operators.names import name_table
-from themeloom.operators.sharing import SideTable, collect_bounded
+from themeloom.operators.sharing import collect_bounded
+from themeloom.operators.side_table import SideTable
 from themeloom.operators.spelling import SpellingRules
 from themeloom.runtime import run_together
 from themeloom.sources.tables import load_table

@@ -72,11 +72,12 @@ class Store:
         return replace(self, root=f"{self.root}/{folder}")
 
     def restartable(self, inputs: Sequence[str], **settings: object) -> "Store":
-        """This store, reusing what an earlier run finished from the same inputs and settings."""
-        state = [
-            (files.qualified(self.spark, p), files.change_stamp(self.spark, p)) for p in inputs
-        ]
-        identity = repr((state, sorted(settings.items())))
+        """This store, reusing what an earlier run finished from the same inputs and settings.
+
+        On a store that is restartable already, these are added to its inputs and settings.
+        """
+        state = [files.change_stamp(self.spark, path) for path in inputs]
+        identity = repr((self.run_key, state, sorted(settings.items())))
         return replace(self, run_key=hashlib.sha256(identity.encode()).hexdigest())
 
     def _version_names(self, dataset: str) -> list[str]:

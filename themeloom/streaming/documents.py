@@ -15,6 +15,7 @@ from themeloom.operators.centroids import (
 from themeloom.operators.dictionary import NO_BELOW
 from themeloom.operators.ordering import batch_sizes, in_batches
 from themeloom.operators.phrase_joining import phrase_documents, phrase_table
+from themeloom.operators.side_table import SideTable
 from themeloom.operators.topic_model import score_documents
 from themeloom.operators.topic_terms import weight_rows
 from themeloom.operators.topic_training import update_model
@@ -23,6 +24,7 @@ from themeloom.runtime import materialize, run_together
 from themeloom.sources.changelog import BatchTable
 from themeloom.sources.models import (
     NUM_TOPICS,
+    load_dictionary,
     load_model,
     load_phrases,
     model_store,
@@ -51,9 +53,8 @@ def stream_phrase_documents(
     table = BatchTable(store, "phrased", "essay_id bigint, app_year int, phrased_text string")
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        table.write(
-            batch_no, phrase_documents(batch, phrases, language.connectors, language.stop_words)
-        )
+        phrased = phrase_documents(batch, phrases, language.connectors, language.stop_words)
+        table.write(batch_no, phrased)
 
     essays = stream_table(spark, data_dir, "sentence_docs", files_per_batch, spread=True)
     run_stream(essays, store, append, poll_seconds)
@@ -73,7 +74,7 @@ def stream_emerging_terms(
 
     Each unknown term keeps its count and its few earliest times, which late rows can move back.
     """
-    model = load_model(spark, models or data_dir, num_topics)
+    dictionary = SideTable.of(load_dictionary(spark, models or data_dir, num_topics))
     store = Store.open(spark, output) / "term_stream"
     schema = "token string, doc_freq bigint, earliest array<timestamp>"
     sightings = BatchTable(store, "unknown_terms", schema, ["token"])
@@ -82,7 +83,7 @@ def stream_emerging_terms(
     combine = partial(combine_sightings, keep=NO_BELOW)
 
     def flag(batch: DataFrame, batch_no: int) -> None:
-        arrived = combine(materialize(term_sightings(batch, model.terms)))
+        arrived = combine(materialize(term_sightings(batch, dictionary)))
         changed = sightings.upsert(batch_no, arrived, combine).read()
         qualified = changed.where(F.col("doc_freq") >= NO_BELOW).selectExpr(
             "token",
@@ -122,10 +123,9 @@ def stream_topic_scores(
     months = BatchTable(store, "monthly_topics", schema, ["month_start", "topic"])
 
     def score(batch: DataFrame, batch_no: int) -> None:
-        scored = scores.write(
-            batch_no, score_documents(batch, model, "doc_id", "phrased_at")
-        ).read()
-        parts = scored.select(
+        scored = score_documents(batch, model, "doc_id", "phrased_at")
+        stored = scores.write(batch_no, scored).read()
+        parts = stored.select(
             F.trunc(utc_date("phrased_at"), "month").alias("month_start"),
             F.col("dominant_topic").alias("topic"),
             F.lit(1).alias("documents"),
@@ -186,16 +186,14 @@ def stream_theme_centroids(
     quarantine = BatchTable(store, "quarantine", f"{SCHEMAS['doc_vectors']}, reason string")
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        arrived = centroids(
-            usable_embeddings(batch).join(themes, "doc_id"), "theme"
-        ).drop("first_doc_id")
+        themed = usable_embeddings(batch).join(themes, "doc_id")
+        arrived = centroids(themed, "theme").drop("first_doc_id")
         run_together(
             spark,
             lambda: table.upsert(batch_no, arrived, partial(combine_centroids, label="theme")),
             lambda: quarantine.write(batch_no, unusable_embeddings(batch)),
         )
 
-    run_stream(
-        stream_table(spark, data_dir, "doc_vectors", files_per_batch), store, merge, poll_seconds
-    )
+    vectors = stream_table(spark, data_dir, "doc_vectors", files_per_batch)
+    run_stream(vectors, store, merge, poll_seconds)
     return table.read()

@@ -1,13 +1,12 @@
 """Streams of incoming applications: exports, cleaning and daily counts."""
 
-from collections.abc import Iterable, Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from themeloom.functions.arrays import Batches
 from themeloom.functions.parsing import utc_date
-from themeloom.functions.text import is_placeholder, word_count
+from themeloom.functions.text import fingerprint, is_placeholder, word_count
 from themeloom.operators.cleaning import APPLICATION, badly_keyed, to_submissions
 from themeloom.plans.cleaning import MergedResponses
 from themeloom.runtime import cached, materialize, run_together, session_settings
@@ -17,20 +16,32 @@ from themeloom.sources.store import Store
 from themeloom.sources.tables import MAIN_ANSWER, stream_table
 from themeloom.streaming.runner import run_stream
 
-_DELIVERY_KEY = [*APPLICATION, "motive"]
+_DELIVERY_KEY = [*APPLICATION, "digest"]
 _DELIVERY_SCHEMA = (
-    "data_split string, applicant_id bigint, app_year int, motive string, "
+    "data_split string, applicant_id bigint, app_year int, digest string, motive string, "
     "deliveries bigint, first_delivered_at timestamp"
 )
 
 
 def _combine_deliveries(records: DataFrame) -> DataFrame:
     return records.groupBy(*_DELIVERY_KEY).agg(
+        F.max("motive").alias("motive"),
         F.sum("deliveries").alias("deliveries"),
         F.min("first_delivered_at").alias("first_delivered_at"),
     )
 
 
+def _deliveries_in(records: DataFrame) -> DataFrame:
+    single = records.where("verdict = 'good'").select(
+        *APPLICATION,
+        fingerprint("motive").alias("digest"),
+        "motive",
+        F.lit(1).alias("deliveries"),
+        F.col("delivered_at").alias("first_delivered_at"),
+    )
+    return _combine_deliveries(single)
+
+
 def stream_export_files(
     spark: SparkSession,
     data_dir: str,
@@ -49,11 +60,8 @@ def stream_export_files(
 
     def load(batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
-            good = batch.where("verdict = 'good'").selectExpr(
-                *_DELIVERY_KEY, "1L AS deliveries", "delivered_at AS first_delivered_at"
-            )
             quarantine.write(batch_no, exports.rejected(batch))
-            table.upsert(batch_no, _combine_deliveries(good), _combine_deliveries)
+            table.upsert(batch_no, _deliveries_in(batch), _combine_deliveries, unread=["motive"])
 
     # Exports are many and small; by default Spark would list each of them in a task of its own.
     cores = spark.sparkContext.defaultParallelism
@@ -63,7 +71,7 @@ def stream_export_files(
     }
     with session_settings(spark, many_small_files):
         run_stream(records, store, load, poll_seconds)
-    return table.read()
+    return table.read().drop("digest")
 
 
 def stream_clean_responses(
@@ -93,11 +101,10 @@ def stream_clean_responses(
     return merged.table.read()
 
 
-def _distinct_within_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct_within_task(batches: Batches) -> Batches:
     for batch in batches:
-        yield from pa.table(batch).group_by(
-            batch.schema.names, use_threads=False
-        ).aggregate([]).to_batches()
+        grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from grouped.aggregate([]).to_batches()
 
 
 def stream_daily_intake(

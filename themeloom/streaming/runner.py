@@ -17,16 +17,15 @@ def run_stream(
 
     The last batch may be handed over again after a stop, so the handler must write it only once.
     """
-    trigger = (
-        {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    )
-    query = (
+    writer = (
         rows.writeStream.outputMode("update")
         .foreachBatch(handle_batch)
         .option("checkpointLocation", f"{store.root}/progress")
-        .trigger(**trigger)
-        .start()
     )
+    if poll_seconds:
+        query = writer.trigger(processingTime=f"{poll_seconds} seconds").start()
+    else:
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
