@@ -184,7 +184,7 @@ def test_large_exports_are_cut_by_many_tasks_without_changing_a_record(
     (tmp_path / "training").mkdir()
     expected = []
     for export in data.rows("export_files"):
-        (tmp_path / "training" / f"{export['file_id']}.csv").write_bytes(
+        (tmp_path / "training" / f"[{export['file_id']}] 50% é.csv").write_bytes(
             (export["csv_text"] or "").encode()
         )
         expected += [

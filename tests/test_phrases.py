@@ -74,7 +74,7 @@ def test_second_pass_learns_on_joined_sentences(spark, data, output):
     ]
     assert second
     assert_same(phrases.learn_trigram_phrases(spark, data.path, output), expected)
-    assert_same(load_phrases(spark, output), expected)
+    assert_same(load_phrases(spark, data.path, output), expected)
     written = Store(spark, output).load("training/resp_motive/trigram_sentences")
     joined = [(" ".join(plain.join(plain.join(tokens, first), second)),) for tokens in sentences]
     assert_same(written.selectExpr("explode(sentence_lines)"), joined)

@@ -12,39 +12,57 @@ from themeloom.functions.sparse import SparseRows
 
 MAX_ITERATIONS = 100
 TOLERANCE = 0.001
-_TINY = 1e-280
+
+
+def _floor(precision: type[np.floating]) -> float:
+    """A factor too small to matter, yet large enough to be squared without underflow."""
+    return float(np.finfo(precision).tiny) ** 0.4
+
+
+def _by_document_and_topic(term_factors: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(term_factors[terms].transpose(0, 2, 1))
 
 
 def _topic_counts(factors: np.ndarray, counts: np.ndarray, mixtures: np.ndarray) -> np.ndarray:
-    ratios = counts / ((factors @ mixtures[:, :, None])[:, :, 0] + _TINY)
-    return mixtures * (ratios[:, None, :] @ factors)[:, 0, :]
+    ratios = counts / (mixtures[:, None, :] @ factors)[:, 0, :]
+    return mixtures * (factors @ ratios[:, :, None])[:, :, 0]
 
 
 def _likelihoods(bags: SparseRows, mixtures: np.ndarray, term_factors: np.ndarray) -> np.ndarray:
-    documents, likelihoods = bags.rows, np.full(len(bags.columns), _TINY)
+    documents, likelihoods = bags.rows, np.full(len(bags.columns), _floor(np.float64) ** 2)
     for mixture, factors in zip(mixtures.T.copy(), term_factors.T.copy()):
         likelihoods += mixture[documents] * factors[bags.columns]
     return likelihoods
 
 
-def fit_mixtures(bags: SparseRows, term_factors: np.ndarray, alpha: np.ndarray) -> np.ndarray:
+def fit_mixtures(
+    bags: SparseRows,
+    term_factors: np.ndarray,
+    alpha: np.ndarray,
+    precision: type[np.floating] = np.float64,
+) -> np.ndarray:
     """The Dirichlet parameters of each document's topic mixture; ``alpha`` for an empty one.
 
     Every document starts from all ones and stops by itself, so its result does not depend on
     which other documents share its batch.
     """
-    fitted = np.tile(alpha, (len(bags.sizes), 1))
+    fitted, floor = np.tile(alpha, (len(bags.sizes), 1)), _floor(precision)
+    term_factors, alpha = np.maximum(term_factors, floor).astype(precision), alpha.astype(precision)
     for documents, terms, counts in bags.blocks(len(alpha)):
-        factors = term_factors[terms]
-        gamma = np.ones((len(documents), len(alpha)))
+        factors, counts = _by_document_and_topic(term_factors, terms), counts.astype(precision)
+        gamma = np.ones((len(documents), len(alpha)), precision)
         moving = np.ones(len(documents), dtype=bool)
-        for _ in range(MAX_ITERATIONS):
-            previous, gamma = gamma, alpha + _topic_counts(factors, counts, np.exp(digamma(gamma)))
-            fitted[documents[moving]] = gamma[moving]
-            moving &= np.abs(gamma - previous).mean(axis=1) >= TOLERANCE
+        for iteration in range(1, MAX_ITERATIONS + 1):
+            mixtures = np.exp(np.maximum(digamma(gamma), precision(np.log(floor))))
+            previous, gamma = gamma, alpha + _topic_counts(factors, counts, mixtures)
+            settled = np.abs(gamma - previous).mean(axis=1) < TOLERANCE
+            stopping = moving & (settled | (iteration == MAX_ITERATIONS))
+            fitted[documents[stopping]] = gamma[stopping]
+            moving &= ~stopping
             remaining = np.count_nonzero(moving)
             if remaining == 0:
                 break
+            # Copying a block costs as much as an iteration, so it is shrunk only now and then.
             if remaining < 0.7 * len(moving):
                 documents, factors, counts, gamma, moving = (
                     part[moving] for part in (documents, factors, counts, gamma, moving)
@@ -56,13 +74,15 @@ def sweep_assignments(
     bags: SparseRows, probabilities: np.ndarray, alpha: np.ndarray, sweeps: int
 ) -> np.ndarray:
     """Each document's occurrences per topic plus ``alpha``, after so many reassignments."""
+    probabilities, alpha = probabilities.astype(np.float32), alpha.astype(np.float32)
     swept = np.tile(alpha, (len(bags.sizes), 1))
     for documents, terms, counts in bags.blocks(len(alpha)):
-        factors, mixtures = probabilities[terms], swept[documents]
+        factors, counts = _by_document_and_topic(probabilities, terms), counts.astype(np.float32)
+        mixtures = swept[documents]
         for _ in range(sweeps):
             mixtures = alpha + _topic_counts(factors, counts, mixtures)
         swept[documents] = mixtures
-    return swept
+    return swept.astype(np.float64)
 
 
 def term_topic_counts(

@@ -18,7 +18,8 @@ class SparseRows(NamedTuple):
     @classmethod
     def of(cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int):
         """Arrange entries that are given in any order."""
-        order = np.argsort(rows, kind="stable")
+        # Small integer types are sorted by radix, which is several times faster.
+        order = np.argsort(rows.astype(np.min_scalar_type(height)), kind="stable")
         offsets = np.searchsorted(rows[order], np.arange(height + 1))
         return cls(offsets, columns[order], values[order])
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import Batches, contiguous, from_matrix, positions_in, to_matrix
@@ -22,6 +22,8 @@ from themeloom.runtime import materialize
 
 ROWS_PER_BLOCK = 20_000
 
+_BLOCK = ["_part", "_block"]
+
 Kernel = Callable[[Batches, pa.Table], Batches]
 Measure = Callable[[pa.Table], np.ndarray]
 Change = Callable[[pa.Table], pa.Table]
@@ -122,7 +124,7 @@ class SmallTable(SideTable):
 
     @cached_property
     def frame(self) -> DataFrame:
-        return self._spark.createDataFrame(self._table).coalesce(1)
+        return self._spark.createDataFrame(self._table)
 
     @property
     def joinable(self) -> DataFrame:
@@ -154,6 +156,14 @@ class SmallTable(SideTable):
         return SmallTable(self._spark, table), collected.filter(pc.is_null(collected["token_id"]))
 
 
+def _by_block(frame: DataFrame) -> GroupedData:
+    """Group by block, dealing partitions out in turn: hashing so few keys loads tasks unevenly."""
+    spark = frame.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(configured, spark.sparkContext.defaultParallelism)
+    return frame.toDF(*frame.columns).repartitionById(tasks, "_part").groupBy(*_BLOCK)
+
+
 class LargeTable(SideTable):
     """A side table that stays distributed.
 
@@ -172,15 +182,20 @@ class LargeTable(SideTable):
         self, rows: DataFrame, kernel: Kernel, schema: str, key: str, wanted: Column
     ) -> DataFrame:
         def run_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-            batches = block.drop_columns("_block").combine_chunks().to_batches()
-            table = answers.drop_columns("_asked_by").combine_chunks()
+            batches = block.drop_columns(_BLOCK).combine_chunks().to_batches()
+            table = answers.drop_columns(_BLOCK).combine_chunks()
             return pa.Table.from_batches(kernel(batches, table))
 
-        block_no = F.expr(f"monotonically_increasing_id() div {ROWS_PER_BLOCK}")
-        blocks = materialize(rows.withColumn("_block", block_no))
-        asked = blocks.select(F.col("_block").alias("_asked_by"), F.explode(wanted).alias(key))
-        answers = asked.distinct().join(self.frame, key).groupBy("_asked_by")
-        return blocks.groupBy("_block").cogroup(answers).applyInArrow(run_block, schema)
+        blocks = materialize(
+            rows.selectExpr(
+                "*",
+                "spark_partition_id() AS _part",
+                f"monotonically_increasing_id() div {ROWS_PER_BLOCK} AS _block",
+            )
+        )
+        asked = blocks.select(*_BLOCK, F.explode(wanted).alias(key)).distinct()
+        answers = asked.join(self.frame, key)
+        return _by_block(blocks).cogroup(_by_block(answers)).applyInArrow(run_block, schema)
 
     def transform(self, change: Change, schema: str) -> SideTable:
         def change_batches(batches: Batches) -> Batches:

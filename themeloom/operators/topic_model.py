@@ -88,7 +88,9 @@ class FittedBatch(NamedTuple):
         return self.gamma / self.gamma.sum(axis=1, keepdims=True)
 
 
-def batch_fitter(model: TopicModel) -> Callable[[pa.RecordBatch, pa.Table], FittedBatch]:
+def batch_fitter(
+    model: TopicModel, precision: type[np.floating] = np.float64
+) -> Callable[[pa.RecordBatch, pa.Table], FittedBatch]:
     """A task function that fits a batch's topic mixtures, given the model's rows for its terms."""
     alpha, totals = model.alpha, model.totals
 
@@ -99,7 +101,7 @@ def batch_fitter(model: TopicModel) -> Callable[[pa.RecordBatch, pa.Table], Fitt
         # Only the ratios between a term's factors matter, so they are scaled against underflow.
         log_scales = logs.max(axis=1)
         factors = np.exp(logs - log_scales[:, None])
-        gamma = fit_mixtures(bags, factors, alpha)
+        gamma = fit_mixtures(bags, factors, alpha, precision)
         return FittedBatch(bags, positions, weights, factors, log_scales, gamma)
 
     return fit

@@ -53,9 +53,11 @@ def _starting_model(
     return TopicModel(SideTable.of(terms, num_topics), np.full(num_topics, alpha), 0, 0)
 
 
-def _gather_evidence(bags: DataFrame, model: TopicModel) -> _Evidence:
+def _gather_evidence(
+    bags: DataFrame, model: TopicModel, precision: type[np.floating] = np.float64
+) -> _Evidence:
     """Fit every document's mixture, and count each term's expected occurrences in each topic."""
-    fit = batch_fitter(model)
+    fit = batch_fitter(model, precision)
 
     def tally(batch: pa.RecordBatch, table: pa.Table) -> Tally:
         fitted = fit(batch, table)
@@ -95,15 +97,14 @@ def _with_better_eta(model: TopicModel) -> TopicModel:
     return replace(model, terms=model.terms.transform(refit, TERM_SCHEMA))
 
 
-def refit_once(bags: DataFrame, model: TopicModel, learn_priors: bool = False) -> TopicModel:
-    """One pass of batch variational Bayes: the weights are learned anew from this corpus alone."""
-    evidence = _gather_evidence(bags, model)
+def _refitted(model: TopicModel, evidence: _Evidence) -> TopicModel:
     terms = _reweigh(evidence.counted_terms, model.num_topics)
-    refitted = TopicModel(terms, model.alpha, evidence.documents, model.updates_done + 1)
-    if not learn_priors or evidence.mean_log_mixture is None:
-        return refitted
-    alpha = fit_dirichlet(evidence.mean_log_mixture, model.alpha)
-    return _with_better_eta(replace(refitted, alpha=alpha))
+    return TopicModel(terms, model.alpha, evidence.documents, model.updates_done + 1)
+
+
+def refit_once(bags: DataFrame, model: TopicModel) -> TopicModel:
+    """One pass of batch variational Bayes: the weights are learned anew from this corpus alone."""
+    return _refitted(model, _gather_evidence(bags, model))
 
 
 def update_model(bags: DataFrame, model: TopicModel) -> TopicModel:
@@ -124,10 +125,17 @@ def update_model(bags: DataFrame, model: TopicModel) -> TopicModel:
 def train_variational(
     bags: DataFrame, dictionary: DataFrame, num_topics: int, passes: int = PASSES, seed: int = SEED
 ) -> TopicModel:
-    """Train by variational Bayes, learning the priors of documents and of topics on the way."""
+    """Train by variational Bayes, learning the priors of documents and of topics on the way.
+
+    Mixtures are fitted in single precision, which is faster and far within their tolerance.
+    """
     model = _starting_model(dictionary, num_topics, 1 / num_topics, 1 / num_topics, seed)
     for _ in range(passes):
-        model = refit_once(bags, model, learn_priors=True)
+        evidence = _gather_evidence(bags, model, np.float32)
+        model = _refitted(model, evidence)
+        if evidence.mean_log_mixture is not None:
+            alpha = fit_dirichlet(evidence.mean_log_mixture, model.alpha)
+            model = _with_better_eta(replace(model, alpha=alpha))
     return model
 
 

@@ -72,7 +72,7 @@ def apply_saved_phrases(
 ) -> DataFrame:
     """Join the saved phrases in each sentence, and show it after the first and the second pass."""
     connectors = Language(spark, data_dir).connectors
-    phrases = phrase_table(load_phrases(spark, models or data_dir))
+    phrases = phrase_table(load_phrases(spark, data_dir, models))
     first = join_phrases(_essays(spark, data_dir).drop("app_year"), phrases, connectors, [1])
     remembered = first.withColumn("bigram_lines", F.col("sentence_lines"))
     second = materialize(join_phrases(remembered, phrases, connectors, [2]))
@@ -108,7 +108,7 @@ def phrase_threshold_sweep(
 
 def phrase_model_drift(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Compare the saved two-word phrases with today's, to see whether they need renewing."""
-    saved = load_phrases(spark, models or data_dir).where("pass_no = 1")
+    saved = load_phrases(spark, data_dir, models).where("pass_no = 1")
     return phrase_mining.compare_with_saved(_counts(spark, data_dir), saved)
 
 

@@ -148,7 +148,7 @@ def phrase_inference_split(
     store: Store, data_dir: str, models: str | None, processed: str | None
 ) -> DataFrame:
     """Phrase the cleaned inference answers with saved phrases; none is cut and nothing learned."""
-    phrases = load_phrases(store.spark, models or data_dir)
+    phrases = load_phrases(store.spark, data_dir, models)
     answers = cleaned_answers(store, data_dir, INFERENCE, processed)
     run = PhraseRun(store, Language(store.spark, data_dir), split=INFERENCE)
     return run.to_documents(run.to_sentences(answers).drop("rewritten"), phrases, answers.count())

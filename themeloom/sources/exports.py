@@ -5,6 +5,8 @@ file is one row, and it is cut into records and fields by expressions that follo
 A file too large to be one row is first cut into its records by many tasks at once.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from themeloom.operators.sharing import collect_bounded
 from themeloom.operators.side_table import SideTable
 from themeloom.runtime import materialize
 from themeloom.sources import files
-from themeloom.sources.tables import INFERENCE, TRAINING, load_table, table_path
+from themeloom.sources.tables import ANY_FILE_AGE, INFERENCE, TRAINING, load_table, table_path
 
 # The declared schema of an export: the text columns that it must have, and their names once read.
 REQUIRED_COLUMNS = {
@@ -30,6 +32,7 @@ LARGE_FILE_BYTES = 16 * 1024 * 1024
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 _FIELD = r'((?:"[^"]*+")++|[^,]*+),'
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
 _DELIVERY_STAMP = r"\A([0-9]{8}T[0-9]{6}\.[0-9]{6}Z)_"
 
 
@@ -119,7 +122,8 @@ def _cut_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 
     Lines are read in parallel. One ends a record if the quotes up to its end are even in number.
     """
-    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+    literal_paths = [_WILDCARD.sub(r"\\\g<0>", path) for path in paths]
+    lines = spark.read.text(literal_paths, lineSep="\n").selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_modification_time AS modificationTime",
         "_metadata.file_block_start AS range_no",
@@ -143,10 +147,9 @@ def _cut_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return headed.withColumn("content", F.concat_ws("\n", "header", "record", F.lit("")))
 
 
-def _split_folders(spark: SparkSession, folder: str) -> str:
+def _check_folder(spark: SparkSession, folder: str) -> None:
     if not folder or not files.exists(spark, folder):
         raise FileNotFoundError(f"export folder is missing: {folder}")
-    return f"{folder.rstrip('/')}/{{{TRAINING},{INFERENCE}}}"
 
 
 def load_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,10 +158,14 @@ def load_exports(spark: SparkSession, folder: str) -> DataFrame:
     Files lie in the subfolders ``training`` and ``inference``. A file counts as delivered when it
     was last modified, unless its name starts with a UTC time like ``20240131T093000.000000Z_``.
     """
-    pattern = _split_folders(spark, folder)
+    _check_folder(spark, folder)
     if files.exists(spark, table_path(folder, "export_files")):
         return load_table(spark, folder, "export_files", spread=True)
-    listed = spark.read.load(pattern, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.csv")
+    splits = sorted({TRAINING, INFERENCE} & set(files.list_names(spark, folder)))
+    if not splits:
+        raise FileNotFoundError(f"{folder} has no {TRAINING} or {INFERENCE} folder of exports")
+    paths = [f"{folder}/{split}" for split in splits]
+    listed = spark.read.load(paths, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.csv")
     is_large = F.col("length") > LARGE_FILE_BYTES
     exports = _as_exports(listed.where(~is_large))
     if large := collect_bounded(listed.where(is_large).select("path"), "the list of large exports"):
@@ -169,10 +176,13 @@ def load_exports(spark: SparkSession, folder: str) -> DataFrame:
 def watch_exports(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The CSV files that land in a folder, as a stream; laid out as for ``load_exports``."""
+    """The CSV files that land in a folder, as a stream; laid out as for ``load_exports``.
+
+    Here every file is one row, so exports of more than some hundred megabytes must be split first.
+    """
+    _check_folder(spark, folder)
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file that is copied in with its old modification time must not be taken for already seen.
-    reader = reader.options(pathGlobFilter="*.csv", maxFileAge="36500d")
-    return _as_exports(reader.load(_split_folders(spark, folder)))
+    reader = reader.options(pathGlobFilter="*.csv", maxFileAge=ANY_FILE_AGE)
+    return _as_exports(reader.load(f"{folder}/{{{TRAINING},{INFERENCE}}}"))

@@ -67,7 +67,8 @@ def key_in_use(num_topics: int = NUM_TOPICS) -> str:
 
 def open_models(spark: SparkSession, folder: str) -> Store:
     """The model store in a job's output folder, or the one that ``folder`` itself is."""
-    require(folder=folder or None)
+    if not folder or not files.exists(spark, folder):
+        raise FileNotFoundError(f"model folder is missing: {folder}")
     store = Store.open(spark, folder)
     return model_store(store) if files.exists(spark, model_store(store).root) else store
 
@@ -109,9 +110,9 @@ def load_dictionary(spark: SparkSession, folder: str, num_topics: int = NUM_TOPI
     return terms.select("token", "token_id", "doc_freq")
 
 
-def load_phrases(spark: SparkSession, folder: str) -> DataFrame:
-    """The accepted phrases of both passes."""
-    if files.exists(spark, table_path(folder, "saved_phrases")):
-        return load_table(spark, folder, "saved_phrases")
-    models = open_models(spark, folder)
-    return models.load(phrases_dataset(1)).unionByName(models.load(phrases_dataset(2)))
+def load_phrases(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+    """The phrases of both passes: those learned into ``models`` if any, else the data folder's."""
+    saved = open_models(spark, models) if models else None
+    if saved and saved.latest(phrases_dataset(1)):
+        return saved.load(phrases_dataset(1)).unionByName(saved.load(phrases_dataset(2)))
+    return load_table(spark, data_dir, "saved_phrases")

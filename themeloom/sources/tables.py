@@ -46,6 +46,9 @@ SCHEMAS = {
     ),
 }
 
+# A file stream skips files older than this, even one that is copied in now with its old time.
+ANY_FILE_AGE = "36500d"
+
 _MIN_TASK_BYTES = 128 * 1024
 _SPLITTABLE_BYTES_PER_CORE = 4 * 1024 * 1024
 
@@ -115,7 +118,7 @@ def stream_table(
 ) -> DataFrame:
     """Read a table as a stream in which each of its files arrives once."""
     path = _existing_path(spark, data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a table that is a single file only when it is named by a pattern.

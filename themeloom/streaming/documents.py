@@ -48,7 +48,7 @@ def stream_phrase_documents(
 ) -> DataFrame:
     """Phrase lemmatised essays with the saved phrases as they arrive."""
     language = Language(spark, data_dir)
-    phrases = phrase_table(load_phrases(spark, models or data_dir))
+    phrases = phrase_table(load_phrases(spark, data_dir, models))
     store = Store.open(spark, output) / "phrasing_stream"
     table = BatchTable(store, "phrased", "essay_id bigint, app_year int, phrased_text string")
 
