@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
+from hypothesis import settings
 from pyspark.sql import SparkSession
 
 from tests.odd_rows import odd_rows
@@ -12,6 +13,9 @@ from tests.support import DataFolder, start_session
 from themeloom.operators.sharing import BROADCAST_SETTING
 from themeloom.sources.tables import SCHEMAS
 
+settings.register_profile("repeatable", derandomize=True, deadline=None, database=None)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:

@@ -29,9 +29,8 @@ class PlainModel:
     """A saved model that handles one document and one occurrence at a time."""
 
     def __init__(self, data: DataFolder, key="lda20"):
-        (model,), terms = (
-            data.rows(name, model_key=key) for name in ("saved_models", "saved_terms")
-        )
+        (model,) = data.rows("saved_models", model_key=key)
+        terms = data.rows("saved_terms", model_key=key)
         self.alpha = np.array(model["alpha"])
         self.docs_seen, self.updates_done = model["docs_seen"], model["updates_done"]
         self.rows = {term["token"]: row for row, term in enumerate(terms)}
@@ -81,11 +80,13 @@ class PlainModel:
         for text in texts:
             gamma = self.gamma(text)
             likelihoods = self.factors[self.known(text)] @ np.exp(digamma(gamma))
-            bound += (
-                np.log(likelihoods) - digamma(gamma.sum())
-            ).sum() - divergence(gamma, self.alpha)
+            bound += (np.log(likelihoods) - digamma(gamma.sum())).sum()
+            bound -= divergence(gamma, self.alpha)
         return float(bound)
 
+    def perplexity(self, texts):
+        return 2 ** (-self.bound(texts) / sum(len(self.known(text)) for text in texts))
+
     def weight_rows(self):
         return [
             (topic, token, weight)
@@ -130,6 +131,18 @@ def usable_embeddings(data: DataFolder):
     return {key: row for key, row in rows.items() if len(row) == 112 and np.isfinite(row).all()}
 
 
+def pooled(data: DataFolder):
+    """Each document's id, known terms and stacked mean term vectors."""
+    vectors = {(row["encoder"], row["token"]): row["vec"] for row in data.rows("word_vectors")}
+    tokens = {token for _, token in vectors}
+    for row in data.rows("phrased_docs"):
+        terms, stacked = words(row["phrased_text"]), []
+        for encoder, size in (("bidir", 48), ("backward", 32), ("forward", 32)):
+            found = [vectors[encoder, term] for term in terms if (encoder, term) in vectors]
+            stacked += np.mean(found or [[0.0] * size], axis=0).tolist()
+        yield row["doc_id"], sum(term in tokens for term in terms), stacked
+
+
 def reduce_points(points, count=12):
     centred = points - points.mean(axis=0)
     directions = np.linalg.svd(centred, full_matrices=False)[2][:count]

@@ -6,13 +6,14 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from themeloom.runtime import session_builder
+from themeloom.runtime import session_builder, small_frame
 from themeloom.sources.store import MARKER
 from themeloom.sources.tables import SCHEMAS
 
@@ -71,6 +72,11 @@ class DataFolder:
             return connection.sql(statement).to_arrow_table()
 
 
+def points_frame(spark: SparkSession, points: np.ndarray) -> DataFrame:
+    """The rows of a matrix as embeddings, with ids from 0."""
+    return small_frame(spark, enumerate(points.tolist()), "doc_id bigint, embedding array<double>")
+
+
 def as_tuples(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """Any kind of result as a list of tuples."""
     if isinstance(result, DataFrame):
@@ -122,6 +128,17 @@ def report(output: str, dataset: str) -> list[dict]:
     return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
 
 
+def report_column(output: str, dataset: str, column: str) -> list[str]:
+    """One column of ``report``."""
+    return [row[column] for row in report(output, dataset)]
+
+
+def phrased_texts(output: str, split: str) -> list[str]:
+    """The texts of the phrased table that a job saved."""
+    table = versions(output, f"{split}/resp_motive/phrased")[-1]
+    return pq.read_table(table)["phrased_text"].to_pylist()
+
+
 def text_of(folder: Path) -> str:
     """The content of a folder's part files, in the order of their names."""
     return b"".join(part.read_bytes() for part in sorted(folder.glob("part-*"))).decode()

@@ -19,6 +19,7 @@ from themeloom.plans import (
     wording,
 )
 from themeloom.runtime import small_frame
+from themeloom.streaming import documents
 
 
 @pytest.mark.parametrize(
@@ -34,6 +35,8 @@ from themeloom.runtime import small_frame
         quality.model_perplexity,
         embeddings.pool_word_vectors,
         themes.centroid_distances,
+        wording.parse_sentences_statistical,
+        documents.stream_emerging_terms,
     ],
 )
 def test_result_is_the_same_without_broadcasting(spark, data, request, monkeypatch, job):

@@ -100,9 +100,8 @@ def test_training_essays_are_phrased_with_every_stage_saved(spark, data, output,
     texts = "training/resp_motive"
     assert sorted(lines(output, f"{texts}/term_lines")) == sorted(expected.values())
     assert len(lines(output, f"{texts}/rewritten_lines")) == len(expected)
-    assert int(
-        report(output, f"{texts}/reports/length_cut")[0]["cut"]
-    ) == len(answers) - len(expected)
+    (cut,) = report(output, f"{texts}/reports/length_cut")
+    assert int(cut["cut"]) == len(answers) - len(expected)
     for stage in ("unigram_sentences", "bigram_sentences", "trigram_sentences"):
         (shown,) = [message for message in caplog.messages if message.startswith(stage)]
         assert len(shown.splitlines()) == 11 and versions(output, f"{texts}/{stage}")

@@ -94,9 +94,8 @@ def test_special_functions(x):
 @given(st.lists(st.tuples(st.floats(1e-3, 100), st.floats(1e-3, 100)), min_size=2, max_size=30))
 def test_a_dirichlet_is_recovered_from_any_start(pairs):
     truth, start = map(np.array, zip(*pairs))
-    assert dirichlet.fit_dirichlet(
-        dirichlet.expected_log(truth), start
-    ) == pytest.approx(truth, rel=1e-6)
+    fitted = dirichlet.fit_dirichlet(dirichlet.expected_log(truth), start)
+    assert fitted == pytest.approx(truth, rel=1e-6)
 
 
 def test_quality_table_of_the_saved_models(spark, data):
@@ -104,6 +103,5 @@ def test_quality_table_of_the_saved_models(spark, data):
     for measure, job in (("c_v", quality.coherence_cv), ("u_mass", quality.coherence_umass)):
         means = {key: mean for key, *_, mean in as_tuples(job(spark, data.path))}
         assert {key: row[measure] for key, row in rows.items()} == pytest.approx(means)
-    model, texts = PlainModel(data, "lda10"), texts_of(data, data_split="training")
-    occurrences = sum(len(model.known(text)) for text in texts)
-    assert rows["lda10"].perp == pytest.approx(2 ** (-model.bound(texts) / occurrences))
+    texts = texts_of(data, data_split="training")
+    assert rows["lda10"].perp == pytest.approx(PlainModel(data, "lda10").perplexity(texts))

@@ -1,5 +1,7 @@
 """Every job must finish when there is next to nothing to work on."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.odd_rows import NEW_YEAR
@@ -9,28 +11,30 @@ from themeloom.sources.tables import SCHEMAS
 
 # For each table that grows, a row with nothing but the values that are never null.
 _BARE_ROWS = {
-    "responses": dict(response_id=1, data_split="training"),
-    "export_files": dict(
-        file_id=1, file_name="a.csv", data_split="training", delivered_at=NEW_YEAR
-    ),
+    "responses": dict(response_id=1),
+    "export_files": dict(file_id=1, file_name="a.csv", delivered_at=NEW_YEAR),
     "entity_spans": dict(response_id=1),
     "sentence_docs": dict(essay_id=1, app_year=2021),
-    "phrased_docs": dict(
-        doc_id=1, applicant_id=1, app_year=2021, data_split="training", phrased_at=NEW_YEAR
-    ),
+    "phrased_docs": dict(doc_id=1, applicant_id=1, app_year=2021, phrased_at=NEW_YEAR),
     "doc_vectors": dict(doc_id=1),
 }
 
 
 @pytest.fixture(scope="module")
-def bare(data, tmp_path_factory):
+def results(spark, data, tmp_path_factory):
+    """All jobs on bare tables, several at a time because each is mostly waiting."""
     folder = DataFolder(tmp_path_factory.mktemp("bare"))
-    for name in SCHEMAS:
-        folder.write(name, [_BARE_ROWS[name]] if name in _BARE_ROWS else data.rows(name))
-    return folder
+    folder.copy(data, *(name for name in SCHEMAS if name not in _BARE_ROWS))
+    for name, row in _BARE_ROWS.items():
+        folder.write(name, [{**row, "data_split": "training"}])
+
+    def run(job):
+        return job(spark, folder.path).toArrow().to_pylist()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, job) for name, job in JOBS.items()}
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_finishes_without_undefined_numbers(spark, bare, name):
-    rows = JOBS[name](spark, bare.path).toArrow().to_pylist()
-    assert all(value == value for row in rows for value in row.values())
+def test_job_finishes_without_undefined_numbers(results, name):
+    assert all(value == value for row in results[name].result() for value in row.values())

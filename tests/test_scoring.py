@@ -67,9 +67,8 @@ def test_missing_arguments_and_models_are_refused(spark, data):
 
 
 def test_dominant_topic_counts(spark, data, scored):
-    counts, totals = (
-        Counter((d.data_split, d.topic) for d in scored), Counter(d.data_split for d in scored)
-    )
+    counts = Counter((d.data_split, d.topic) for d in scored)
+    totals = Counter(d.data_split for d in scored)
     expected = [(split, t, counts[split, t], totals[split]) for split in totals for t in range(20)]
     assert_same(scoring.dominant_topic_counts(spark, data.path), expected)
 

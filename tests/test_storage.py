@@ -78,9 +78,8 @@ def test_command_line_options_follow_the_job():
     arguments = "choose_topic_count data --output out --topic-counts 5 8".split()
     parsed = cli.build_parser().parse_args(arguments)
     assert (parsed.data_dir, parsed.output, parsed.topic_counts) == ("data", "out", [5, 8])
-    assert not cli.build_parser().parse_args(
-        "normalize_terms data --no-ignore-case".split()
-    ).ignore_case
+    parsed = cli.build_parser().parse_args(["normalize_terms", "data", "--no-ignore-case"])
+    assert (parsed.ignore_case, parsed.whole_words) == (False, True)
 
 
 def test_command_line_runs_a_job(spark, data, monkeypatch, output):

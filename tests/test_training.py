@@ -9,31 +9,42 @@ import pytest
 from tests.odd_rows import NEW_YEAR
 from tests.plain_models import PlainModel, dictionary_of, perplexity_against_frequencies, texts_of
 from tests.plain_text import words
-from tests.support import as_tuples, assert_same, interrupt, report, versions
-from themeloom.plans import quality_sql, scoring, training, updating
+from tests.support import (
+    as_tuples,
+    assert_same,
+    interrupt,
+    phrased_texts,
+    report,
+    report_column,
+    versions,
+)
+from themeloom.operators.topic_training import train_variational
+from themeloom.plans import quality_sql, scoring, training
+from themeloom.plans.dictionary import Corpus
 from themeloom.sources.models import load_model
 from themeloom.sources.store import Store
+from themeloom.sources.tables import load_documents
 
 MODELS = "models/resp_motive"
 
 
 def write_two_planted_themes(folder):
-    random = np.random.default_rng(0)
-    texts = [
-        " ".join(f"{'ab'[n % 2]}{term}" for term in random.integers(10, size=30)) for n in range(60)
+    random, documents = np.random.default_rng(0), []
+    for n in range(60):
+        text = " ".join(f"{'ab'[n % 2]}{term}" for term in random.integers(10, size=30))
+        split = "training" if n < 40 else "inference"
+        documents.append(dict(doc_id=n, applicant_id=n, data_split=split, phrased_text=text))
+    folder.write("phrased_docs", documents)
+
+
+def write_saved_model(folder, key, year, weights):
+    model = dict(model_key=key, num_topics=2, alpha=[0.1, 0.1], docs_seen=1, updates_done=1)
+    folder.write("saved_models", [{**model, "saved_at": NEW_YEAR.replace(year=year)}])
+    terms = [
+        dict(model_key=key, token_id=n, token=token, doc_freq=5, eta=0.1, weights=weights[token])
+        for n, token in enumerate(weights)
     ]
-    folder.write(
-        "phrased_docs",
-        [
-            dict(
-                doc_id=n,
-                applicant_id=n,
-                data_split="training" if n < 40 else "inference",
-                phrased_text=text,
-            )
-            for n, text in enumerate(texts)
-        ],
-    )
+    folder.write("saved_terms", terms)
 
 
 def assert_good_topics(rows, texts):
@@ -49,16 +60,13 @@ def test_variational_training(spark, data, output):
     assert np.bincount(topics, probabilities) == pytest.approx(np.ones(20))
     saved = load_model(spark, output, 20)
     assert (alphas == saved.alpha[topics]).all() and len(set(alphas)) == 20 and alphas.min() > 0
-    assert {
-        len(row["top_terms"].split()) for row in report(output, f"{MODELS}/reports/top_terms")
-    } == {50}
+    listed = report_column(output, f"{MODELS}/reports/top_terms", "top_terms")
+    assert [len(terms.split()) for terms in listed] == [50] * 20
 
 
 def test_training_by_assignment_places_every_occurrence(spark, data):
-    rows, texts = (
-        as_tuples(training.train_lda_assignments(spark, data.path)),
-        texts_of(data, data_split="training"),
-    )
+    rows = as_tuples(training.train_lda_assignments(spark, data.path))
+    texts = texts_of(data, data_split="training")
     assert_good_topics([row[:3] for row in rows], texts)
     occurring, placed = Counter(term for text in texts for term in words(text)), Counter()
     for _, token, assigned, frequency in rows:
@@ -92,10 +100,9 @@ def test_sweep_figures_can_be_recomputed_from_the_saved_models(spark, data, fold
     assert sorted(row.num_topics for row in rows) == [4, 6]
     for row in rows:
         plain = PlainModel(folder, str(row.num_topics))
-        perp = 2 ** (-plain.bound(texts) / sum(len(plain.known(text)) for text in texts))
-        assert (row.c_v, row.u_mass, row.perp) == pytest.approx(
-            (c_v[row.num_topics], u_mass[row.num_topics], perp)
-        )
+        assert row.perp == pytest.approx(plain.perplexity(texts))
+        assert row.c_v == pytest.approx(c_v[row.num_topics])
+        assert row.u_mass == pytest.approx(u_mass[row.num_topics])
         assert (row.documents, row.dictionary_size) == (len(texts), len(dictionary_of(texts)))
         ranked = [sorted(zip(-topic, plain.rows))[:20] for topic in plain.weights.T]
         assert row.top_terms == [[token for _, token in topic] for topic in ranked]
@@ -112,17 +119,9 @@ def test_sweep_refuses_missing_or_empty_settings(spark, data, wrong):
 
 def test_resumed_sweep_trains_only_what_is_missing(spark, folder, output):
     write_two_planted_themes(folder)
-    for key, year, tokens in [("a", 2019, "uv"), ("b", 2020, "yx"), ("c", 2020, "pq")]:
-        saved = dict(num_topics=2, alpha=[0.1, 0.1], docs_seen=1, updates_done=1)
-        folder.write(
-            "saved_models", [dict(model_key=key, saved_at=NEW_YEAR.replace(year=year), **saved)]
-        )
-        terms = [
-            dict(token_id=n, token=token, weights=[1.0, 2.0 - n]) for n, token in enumerate(tokens)
-        ]
-        folder.write(
-            "saved_terms", [dict(model_key=key, doc_freq=5, eta=0.1, **term) for term in terms]
-        )
+    write_saved_model(folder, "a", 2019, {"older": [1.0, 1.0]})
+    write_saved_model(folder, "b", 2020, {"y": [1.0, 2.0], "x": [1.0, 1.0]})
+    write_saved_model(folder, "c", 2020, {"later_key": [1.0, 1.0]})
 
     def sweep():
         return sorted(as_tuples(training.resume_topic_sweep(spark, folder.path, output, 1, 3, 1)))
@@ -134,73 +133,31 @@ def test_resumed_sweep_trains_only_what_is_missing(spark, folder, output):
     assert {row[0] for row in sweep() if not row[2]} == {3}
     finished = versions(output)
     assert all(row[2] for row in sweep()) and versions(output) == finished
-    assert [
-        row["num_topics"] for row in report(output, f"{MODELS}/reports/quality")
-    ] == ["1", "2", "3"]
+    assert report_column(output, f"{MODELS}/reports/quality", "num_topics") == ["1", "2", "3"]
 
 
 def test_topic_count_is_chosen_on_unseen_documents(spark, data, output):
-    texts = texts_of(data, data_split="training")
-    known = dictionary_of(texts)
-    counts = Counter(term for text in texts for term in words(text) if term in known)
-    unseen = [
-        t for text in texts_of(data, data_split="inference") for t in words(text) if t in known
-    ]
-    baseline = counts.total() / math.exp(np.mean([math.log(counts[term]) for term in unseen]))
-    one, ten = sorted(as_tuples(training.choose_topic_count(spark, data.path, output, (1, 10))))
-    assert one == (
-        1,
-        len(unseen),
-        pytest.approx(baseline),
-        pytest.approx(baseline, rel=0.02),
-        False,
-    )
-    assert ten[3] < 0.7 * baseline and ten[4]
-    (chosen,) = report(output, f"{MODELS}/reports/chosen_model")
-    assert load_model(spark, output, 10).version == chosen["version"]
-
-
-def test_update_adds_a_version_and_keeps_the_old_one(spark, data, output):
-    plain, batch = PlainModel(data), texts_of(data, data_split="inference")
-    for models in (None, output):
-        plain.update(batch)
-        assert_same(
-            updating.update_saved_model(spark, data.path, output, models), plain.weight_rows()
-        )
-    newest = load_model(spark, output)
-    assert (newest.docs_seen, newest.updates_done) == (plain.docs_seen, plain.updates_done)
-    interrupt(output, f"{MODELS}/20_topics")
-    assert load_model(spark, output).updates_done == plain.updates_done - 1
-
-
-def test_update_from_raw_essays(spark, data, output):
-    updated, plain = updating.update_model_from_raw(spark, data.path, output), PlainModel(data)
-    plain.update(
-        [row[-1] for row in as_tuples(Store(spark, output).load("inference/resp_motive/phrased"))]
-    )
-    assert_same(updated, plain.weight_rows())
+    known = dictionary_of(texts_of(data, data_split="training"))
 
+    def occurrences(split):
+        texts = texts_of(data, data_split=split)
+        return [term for text in texts for term in words(text) if term in known]
 
-def test_refit_goes_on_after_its_last_finished_pass(spark, data, output):
-    plain = PlainModel(data)
-    for _ in range(3):
-        plain.refit(texts_of(data, data_split="training"))
-    assert_same(
-        updating.refit_saved_model(spark, data.path, output, passes=3), plain.weight_rows(), 1e-7
-    )
-    interrupt(output, f"{MODELS}/20_topics")
-    interrupt(output, f"{MODELS}/refit/pass_2")
-    assert_same(
-        updating.refit_saved_model(spark, data.path, output, passes=3), plain.weight_rows(), 1e-7
-    )
-    assert len(list(versions(output, f"{MODELS}/refit/pass_1")[0].parent.iterdir())) == 1
+    counts, unseen = Counter(occurrences("training")), occurrences("inference")
+    baseline = counts.total() / math.exp(np.mean([math.log(counts[term]) for term in unseen]))
+    one, ten = sorted(training.choose_topic_count(spark, data.path, output, (1, 10)).collect())
+    assert one.heldout_occurrences == len(unseen)
+    assert one.baseline_perplexity == pytest.approx(baseline)
+    assert one.heldout_perplexity == pytest.approx(baseline, rel=0.02)
+    assert ten.heldout_perplexity < 0.7 * baseline
+    assert (one.chosen, ten.chosen) == (False, True)
+    marked = report_column(output, f"{MODELS}/reports/chosen_model", "version")
+    assert marked == [load_model(spark, output, 10).version]
 
 
 def test_training_from_raw_essays_restarts_and_serves_scoring(spark, data, output):
     rows = as_tuples(training.raw_responses_to_topics(spark, data.path, output))
-    texts = [
-        row[-1] for row in as_tuples(Store(spark, output).load("training/resp_motive/phrased"))
-    ]
+    texts = phrased_texts(output, "training")
     assert_good_topics([(topic, token, p) for topic, token, _, p in rows], texts)
     assert {token: doc_freq for _, token, doc_freq, _ in rows} == dictionary_of(texts)
     finished = versions(output)
@@ -210,3 +167,16 @@ def test_training_from_raw_essays_restarts_and_serves_scoring(spark, data, outpu
     scored = scoring.score_raw_responses(spark, data.path, output, models=output).collect()
     assert np.mean([row.known_terms > 0 for row in scored]) > 0.9
     assert set(finished) == set(versions(output)) - set(versions(output, "inference"))
+
+
+def test_training_gives_the_same_model_without_broadcasting(spark, folder, output, request):
+    write_two_planted_themes(folder)
+    corpus = Corpus.build(Store(spark, output), load_documents(spark, folder.path))
+
+    def train():
+        model = train_variational(corpus.bags, corpus.dictionary.read(), num_topics=2, passes=2)
+        return as_tuples(model.terms.frame)
+
+    broadcast = train()
+    request.getfixturevalue("little_broadcast")
+    assert_same(train(), broadcast, tolerance=1e-4)

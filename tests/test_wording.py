@@ -58,7 +58,7 @@ def test_rules_apply_in_order_and_their_hits_are_counted(spark, data):
     assert_same(wording.term_rule_hits(spark, data.path), expected)
 
 
-@settings(max_examples=1000, deadline=None)
+@settings(max_examples=1000)
 @given(
     st.lists(
         st.tuples(st.text(_LETTERS, min_size=1, max_size=3), st.text(_LETTERS, max_size=3)),
@@ -150,13 +150,10 @@ def test_recogniser_beats_a_list_of_seen_names_on_unseen_essays(spark, data, out
     assert {"person", "place", "org"} <= {row.kind for row in checked}
 
 
-def test_sentence_ends_are_found_in_unseen_essays_without_punctuation(spark, data, folder, output):
-    plain, unseen, found = (
-        PlainLanguage(data), raw_essays(data, data_split="inference"), defaultdict(list)
-    )
-    for key, _, lemmas in sorted(
-        as_tuples(wording.parse_sentences_statistical(spark, data.path, output))
-    ):
+def test_sentence_ends_are_found_in_unseen_essays_without_punctuation(spark, data):
+    plain, unseen = PlainLanguage(data), raw_essays(data, data_split="inference")
+    found = defaultdict(list)
+    for key, _, lemmas in sorted(as_tuples(wording.parse_sentences_statistical(spark, data.path))):
         found[key].append(lemmas)
 
     def ends(sentences_of):
@@ -167,6 +164,8 @@ def test_sentence_ends_are_found_in_unseen_essays_without_punctuation(spark, dat
     guessed, true = ends(found.__getitem__), ends(lambda key: plain.lemmatize(unseen[key]))
     assert 2 * len(guessed & true) / (len(guessed) + len(true)) > 0.85
 
+
+def test_a_capitalised_word_within_a_sentence_keeps_its_form(spark, folder, output):
     texts = ["", "?", "Walkers met Walkers The walkers left"]
     folder.write("word_lists", [dict(list_name="lemma", entry="walkers", lemma="walker")])
     folder.write(

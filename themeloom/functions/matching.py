@@ -63,12 +63,16 @@ class PhraseFinder:
 
     def find_all(self, text: str) -> list[Match]:
         """Every match of every phrase, overlapping ones too."""
-        found = (
-            Match(last + 1 - len(self._phrases[phrase]), last + 1, phrase)
-            for last, phrases in self._scan(self.fold(text))
-            for phrase in phrases
-        )
-        return [match for match in found if self._holds(text, *match)]
+        matches = []
+        for last, phrases in self._scan(self.fold(text)):
+            # Most hits of a short phrase end inside a word; this is the quickest way past them.
+            if self._whole_words and text[last + 1 : last + 2].isalnum():
+                continue
+            for phrase in phrases:
+                start = last + 1 - len(self._phrases[phrase])
+                if self._holds(text, start, last + 1, phrase):
+                    matches.append(Match(start, last + 1, phrase))
+        return matches
 
     def find_one(self, text: str, folded: str, phrase: int) -> list[Match]:
         """The matches of one phrase, left to right and without overlap."""

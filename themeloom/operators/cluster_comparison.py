@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import Batches, to_matrix, to_numpy
-from themeloom.operators.hierarchy import LINKAGES, MicroClusters, condense, nearest_centre
+from themeloom.functions.condensing import condense, nearest_centre
+from themeloom.operators.hierarchy import LINKAGES, MicroClusters
 
 NOISE = -1
 

@@ -8,18 +8,20 @@ from collections.abc import Sequence
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from themeloom.functions.text import words
 from themeloom.operators.sharing import join_skewed
 from themeloom.operators.vocabulary import SKETCH_BITS
-from themeloom.runtime import materialize, materialize_counted, run_together
+from themeloom.runtime import materialize, materialize_counted, run_together, small_frame
 
 MIN_COUNT = 5
 THRESHOLD = 60
 PAIR = ["first_word", "middle", "last_word"]
 
+_SETTING_SCHEMA = "min_count int, threshold int, phrases bigint, occurrences bigint, essays bigint"
+
 
 class Counts(NamedTuple):
     """A stored table from ``count_entries``, and its number of rows."""
@@ -121,19 +123,17 @@ def compare_settings(
         for bit, (min_count, threshold) in enumerate(settings)
     )
     phrases = materialize(counts.pairs(min(min_counts)).withColumn("bits", bits).where("bits > 0"))
-    found = join_skewed(
-        word_occurrences(documents, connectors, key), phrases, PAIR, "pair_count", counts.entries
-    )
+    occurring = word_occurrences(documents, connectors, key)
+    found = join_skewed(occurring, phrases, PAIR, "pair_count", counts.entries)
     essays = found.groupBy(key).agg(F.bit_or("bits").alias("bits"))
-    tallies = [
-        f"named_struct('min_count', {min_count}, 'threshold', {threshold}, "
-        f"'phrases', count_if(getbit(bits, {bit}) = 1 AND pair_count IS NOT NULL), "
-        f"'occurrences', coalesce(sum(getbit(bits, {bit}) * pair_count), 0), "
-        f"'essays', count_if(getbit(bits, {bit}) = 1 AND pair_count IS NULL))"
-        for bit, (min_count, threshold) in enumerate(settings)
-    ]
-    both = phrases.unionByName(essays, allowMissingColumns=True)
-    return both.selectExpr(f"array({', '.join(tallies)}) AS tallies").select(F.inline("tallies"))
+
+    def per_setting(frame: DataFrame, amount: str) -> Row:
+        sums = (f"coalesce(sum(getbit(bits, {bit}) * {amount}), 0)" for bit in range(len(settings)))
+        return frame.selectExpr(*sums).first()
+
+    totals = per_setting(phrases, "1"), per_setting(phrases, "pair_count"), per_setting(essays, "1")
+    rows = [(*setting, *figures) for setting, *figures in zip(settings, *totals)]
+    return small_frame(documents.sparkSession, rows, _SETTING_SCHEMA)
 
 
 def compare_with_saved(

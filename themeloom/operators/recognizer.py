@@ -14,7 +14,7 @@ from themeloom.functions.arrays import Batches, changed_schema, with_columns
 from themeloom.functions.text import WORD_CHARACTER
 from themeloom.operators.names import SPAN, name_table, span_text, valid_spans, with_name_spans
 from themeloom.operators.sharing import join_skewed
-from themeloom.runtime import materialize
+from themeloom.runtime import materialize, materialize_counted
 
 MIN_LABELS = 2
 
@@ -46,23 +46,24 @@ def _with_capitalised_runs(frame: DataFrame) -> DataFrame:
 
 def _candidates(texts: DataFrame, known_names: DataFrame) -> DataFrame:
     searched = with_name_spans(texts.select("response_id", "text"), name_table(known_names))
-    free_runs = F.expr(
-        "filter(runs, r -> NOT exists(spans, s -> "
-        "s.start_char < r.end_char AND r.start_char < s.end_char))"
+    overlaps_name = "exists(spans, s -> s.start_char < r.end_char AND r.start_char < s.end_char)"
+    return (
+        _with_capitalised_runs(searched)
+        .withColumn("found", F.expr(f"concat(spans, filter(runs, r -> NOT {overlaps_name}))"))
+        .selectExpr("*", "posexplode_outer(found) AS (number, span)")
+        .where("span IS NOT NULL")
+        .selectExpr("response_id", "text", "span.*", "number >= size(spans) AS is_shape")
+        .select(*_PLACE, "is_shape", F.col("name").alias("cue"), span_text().alias("name"))
     )
-    listed = _with_capitalised_runs(searched).select(
-        "response_id",
-        "text",
-        F.size("spans").alias("known"),
-        F.posexplode(F.concat("spans", free_runs)).alias("number", "span"),
-    )
-    return listed.selectExpr(
-        "response_id",
-        "text",
-        "span.start_char",
-        "span.end_char",
-        "number >= known AS is_shape",
-        "span.name AS cue",
+
+
+def _labels(texts: DataFrame, entity_spans: DataFrame) -> DataFrame:
+    """The marked spans with their text, and whether they keep clear of cutting into words."""
+    before = F.expr("if(start_char = 0, '', substring(text, start_char, 1))")
+    after = F.expr("substring(text, end_char + 1, 1)")
+    whole_words = ~F.concat(before, after).rlike(WORD_CHARACTER)
+    return valid_spans(texts, entity_spans).select(
+        *_PLACE, "kind", span_text().alias("name"), whole_words.alias("whole_words")
     )
 
 
@@ -79,15 +80,13 @@ def learn_recognizer(texts: DataFrame, entity_spans: DataFrame) -> DataFrame:
     Elkan and Naryanaswamy 2014). The cut is set so from the F1 of the known texts alone.
     """
     reviewed = materialize(reviewed_texts(texts, entity_spans))
-    labels = materialize(
-        valid_spans(reviewed, entity_spans).select(*_PLACE, "kind", span_text().alias("name"))
-    )
-    known = labels.groupBy("name").count().where(F.col("count") >= MIN_LABELS)
+    labels, label_count = materialize_counted(_labels(reviewed, entity_spans))
+    known = labels.where("whole_words").groupBy("name").count().where(F.col("count") >= MIN_LABELS)
     cues = materialize(
         _candidates(reviewed, known)
-        .join(labels, _PLACE, "left")
+        .join(labels.selectExpr(*_PLACE, "kind", "true AS hit"), _PLACE, "left")
         .groupBy(*_CUE, "kind")
-        .agg(F.count("*").alias("candidates"), F.count("name").alias("hits"))
+        .agg(F.count("*").alias("candidates"), F.count("hit").alias("hits"))
         .groupBy(*_CUE)
         .agg(
             F.sum("candidates").alias("candidates"),
@@ -96,7 +95,7 @@ def learn_recognizer(texts: DataFrame, entity_spans: DataFrame) -> DataFrame:
         )
     )
     marked, hits = cues.where("NOT is_shape").agg(F.sum("candidates"), F.sum("hits")).first()
-    cut = hits / (marked + labels.count()) if marked else 0.5
+    cut = hits / (marked + label_count) if marked else 0.5
     # Adding one hit and one miss keeps a cue that was seen once or twice from looking certain.
     confidence = (F.col("hits") + 1) / (F.col("candidates") + 2)
     return cues.withColumns(
@@ -109,7 +108,7 @@ def mark_names(texts: DataFrame, recognizer: DataFrame) -> DataFrame:
     known = recognizer.where("NOT is_shape").selectExpr("cue AS name")
     accepted = recognizer.where("accepted")
     marked = join_skewed(_candidates(texts, known), accepted, _CUE, "candidates")
-    return marked.select(*_PLACE, span_text().alias("name"), "kind", "confidence")
+    return marked.select(*_PLACE, "name", "kind", "confidence")
 
 
 def score_marks(marks: DataFrame, texts: DataFrame, entity_spans: DataFrame) -> DataFrame:

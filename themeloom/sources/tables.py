@@ -48,9 +48,10 @@ SCHEMAS = {
 
 # A file stream skips files older than this, even one that is copied in now with its old time.
 ANY_FILE_AGE = "36500d"
+# From this size on, Spark's own splitting of files keeps every core busy.
+SPLITTABLE_BYTES_PER_CORE = 4 * 1024 * 1024
 
 _MIN_TASK_BYTES = 128 * 1024
-_SPLITTABLE_BYTES_PER_CORE = 4 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -75,7 +76,7 @@ def spread_small_input(frame: DataFrame, path: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     size = files.size_in_bytes(spark, path)
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    if tasks < 2 or size >= cores * _SPLITTABLE_BYTES_PER_CORE:
+    if tasks < 2 or size >= cores * SPLITTABLE_BYTES_PER_CORE:
         return frame
     return frame.repartition(tasks)
 
