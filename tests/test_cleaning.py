@@ -149,12 +149,12 @@ def test_exports_become_the_processed_table(spark, data):
 
 def test_rerun_on_a_folder_of_csv_files_replaces_the_output(spark, tmp_path, output):
     (tmp_path / "training").mkdir()
-    header = "Applicant ID,App Year,Motive\n"
+    header, titles = "Who,When,Why\n", ["Who", "When", "Why"]
     (tmp_path / "training" / "a.csv").write_text(header + '1,2021,"first,\nessay"\n2,2021,other\n')
-    first = cleaning.process_export_files(spark, str(tmp_path), output, ["csv"])
+    first = cleaning.process_export_files(spark, str(tmp_path), output, ["csv"], titles)
     assert_same(first, [("training", 1, 2021, "first,\nessay"), ("training", 2, 2021, "other")])
     (tmp_path / "training" / "b.csv").write_text(header + "1,2021,second essay\n")
-    cleaning.process_export_files(spark, str(tmp_path), output)
+    cleaning.process_export_files(spark, str(tmp_path), output, titles=titles)
     assert_same(load_processed(Store(spark, output)), [("training", 2, 2021, "other")])
 
 

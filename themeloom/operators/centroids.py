@@ -205,7 +205,7 @@ def refine_by_kmeans(
     """Lloyd's k-means from given centres, until no row changes sides; one pass per iteration.
 
     Returns the rows with their ``theme`` and ``distance`` in place of the embedding, and the final
-    centres. A centre without members stays where it is.
+    centres. A centre without members stays where it is. (MLlib's KMeans picks its own start.)
     """
     assigning = None
     for _ in range(max_iterations if len(centres.labels) else 0):

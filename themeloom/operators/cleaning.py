@@ -63,7 +63,7 @@ def badly_keyed(submissions: DataFrame) -> DataFrame:
 
 
 def application_ledger(submissions: DataFrame) -> DataFrame:
-    """Summarise and judge each applicant's submissions of each year.
+    """Sum up each applicant's submissions of each year, and decide what becomes of them.
 
     ``rows`` counts the submissions, and ``applications`` those that are not copies.
     ``response_id`` is the lowest among them and ``outcome`` is one of ``OUTCOMES``.

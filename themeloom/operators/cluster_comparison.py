@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import Batches, to_matrix, to_numpy
+from themeloom.functions.arrays import Batches, to_numpy
 from themeloom.functions.condensing import condense, nearest_centre
 from themeloom.operators.hierarchy import LINKAGES, MicroClusters
 
@@ -61,37 +61,37 @@ def groupings(micro: MicroClusters, count: int) -> dict[str, np.ndarray]:
     }
 
 
-def compare_methods(micro: MicroClusters, count: int) -> DataFrame:
-    """One row per method with the size, balance, compactness and separation of its clusters.
-
-    ``silhouette`` is the simplified one, which compares a document's distances to its own and to
-    the next centroid. Noise counts as 0, and higher is better.
-    """
-    labels, size = micro.centres.labels, micro.centres.points.shape[1]
-    methods = {
-        name: (clusters, micro.means(clusters))
-        for name, clusters in (groupings(micro, count) if len(labels) else {}).items()
-    }
+def _distances_by_method(micro: MicroClusters, by_method: dict[str, np.ndarray]) -> DataFrame:
+    """Per document and method: its cluster, and the distances to its own and the next centroid."""
+    labels = micro.centres.labels
+    means = {method: micro.means(clusters) for method, clusters in by_method.items()}
 
     def measure(batches: Batches) -> Batches:
         for batch in batches:
-            points = to_matrix(batch["embedding"], size)
             position = np.searchsorted(labels, to_numpy(batch["micro"]))
-            for name, (clusters, means) in methods.items():
-                distances, cluster = means.distances_from(points), clusters[position]
-                own = cluster[:, None] == means.labels
+            for method, clusters in by_method.items():
+                distances, cluster = means[method].distances_in(batch), clusters[position]
+                own = cluster[:, None] == means[method].labels
                 yield pa.record_batch(
                     {
-                        "method": pa.repeat(name, len(points)),
+                        "method": pa.repeat(method, batch.num_rows),
                         "cluster": pa.array(cluster, pa.int32(), mask=cluster == NOISE),
                         "own": np.where(own, distances, 0).sum(axis=1),
                         "next": np.where(own, np.inf, distances).min(axis=1),
                     }
                 )
 
-    measured = micro.rows.select("embedding", "micro").mapInArrow(
-        measure, "method string, cluster int, own double, next double"
-    )
+    schema = "method string, cluster int, own double, next double"
+    return micro.rows.select("embedding", "micro").mapInArrow(measure, schema)
+
+
+def compare_methods(micro: MicroClusters, count: int) -> DataFrame:
+    """One row per method with the size, balance, compactness and separation of its clusters.
+
+    ``silhouette`` is the simplified one, which compares a document's distances to its own and to
+    the next centroid. Noise counts as 0, and higher is better.
+    """
+    measured = _distances_by_method(micro, groupings(micro, count) if len(micro.sizes) else {})
     contrast = (
         "CASE WHEN cluster IS NOT NULL AND next < double('inf') "
         "THEN try_divide(next - own, greatest(next, own)) END"

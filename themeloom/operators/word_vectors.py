@@ -1,4 +1,8 @@
-"""Learning term vectors from the corpus itself."""
+"""Learning term vectors from the corpus itself.
+
+MLlib's Word2Vec keeps all vectors on one machine and learns worse with every added partition. The
+method here gives the same vectors however the corpus is split, for a dictionary of any size.
+"""
 
 import numpy as np
 import pyarrow as pa

@@ -20,13 +20,12 @@ from themeloom.sources.processed import FORMATS, check_formats, load_processed,
 from themeloom.sources.store import Store
 from themeloom.sources.tables import load_all_answers, load_submissions, load_table
 
-_RAW_FIELDS = tuple(exports.REQUIRED_COLUMNS.values())
 _CHANGE_SCHEMA = (
     "batch_year int, rows_read bigint, inserted bigint, deleted bigint, table_rows bigint"
 )
 
 
-def _judge(store: Store, submissions: DataFrame, quarantined: DataFrame) -> DataFrame:
+def _save_ledger(store: Store, submissions: DataFrame, quarantined: DataFrame) -> DataFrame:
     ledger, _ = run_together(
         store.spark,
         lambda: store.save("ledger", cleaning.application_ledger(submissions)),
@@ -48,7 +47,7 @@ def process_submissions(
 ) -> None:
     """Clean submissions; save the processed table, the quarantined rows and the removal report."""
     check_formats(formats)
-    ledger = _judge(store, submissions, cleaning.badly_keyed(submissions))
+    ledger = _save_ledger(store, submissions, cleaning.badly_keyed(submissions))
     _publish(store, cleaning.surviving_applications(submissions, ledger), ledger, formats)
 
 
@@ -72,36 +71,45 @@ def process_export_files(
     data_dir: str,
     output: str | None = None,
     formats: Sequence[str] = ("parquet",),
+    titles: Sequence[str] = exports.TITLES,
 ) -> DataFrame:
     """Turn a folder of CSV exports into the processed training and inference tables.
 
     The rules are those of ``clean_responses``, applied across all files. Files that lack a column
-    and records that cannot be read go to quarantine.
+    and records that cannot be read go to quarantine. ``titles`` are the header's names for the
+    applicant id, the year and the essay.
     """
     check_formats(formats)
     store = Store.open(spark, output)
-    records = materialize(exports.parse_exports(exports.load_exports(spark, data_dir)))
+    records = materialize(exports.parse_exports(exports.load_exports(spark, data_dir), titles))
     # Exports have no submission ids; records are the same submission when their fields are equal.
-    digest = fingerprint("data_split", *_RAW_FIELDS)
+    digest = fingerprint("data_split", *exports.RAW_FIELDS)
     submissions = records.where("verdict <> 'ragged'").withColumns(
         {"response_id": digest, "digest": digest, "essay": F.col("motive")}
     )
-    ledger = _judge(store, submissions, exports.rejected(records))
+    ledger = _save_ledger(store, submissions, exports.rejected(records))
     table = cleaning.surviving_applications(submissions, ledger).drop("response_id")
     _publish(store, table, ledger, formats)
     return load_processed(store)
 
 
-def read_export_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def read_export_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    titles: Sequence[str] = exports.TITLES,
+) -> DataFrame:
     """Read the id, year and essay of every well-formed export record, changing nothing."""
-    records = materialize(exports.parse_exports(exports.load_exports(spark, data_dir)))
+    records = materialize(exports.parse_exports(exports.load_exports(spark, data_dir), titles))
     Store.open(spark, output).save("quarantine", exports.rejected(records, ("ragged",)))
-    return records.where("verdict <> 'ragged'").select("file_id", *_RAW_FIELDS)
+    return records.where("verdict <> 'ragged'").select("file_id", *exports.RAW_FIELDS)
 
 
-def audit_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_export_files(
+    spark: SparkSession, data_dir: str, titles: Sequence[str] = exports.TITLES
+) -> DataFrame:
     """Check each export before it is loaded: its header, and its records by their first fault."""
-    records = exports.parse_exports(exports.load_exports(spark, data_dir))
+    records = exports.parse_exports(exports.load_exports(spark, data_dir), titles)
     return records.groupBy("file_id", "status").agg(
         F.count("verdict").alias("records"),
         *(F.expr(f"count_if(verdict = '{name}') AS {name}") for name in exports.RECORD_VERDICTS),

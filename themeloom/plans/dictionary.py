@@ -28,6 +28,21 @@ from themeloom.sources.store import Store, Version
 from themeloom.sources.tables import INFERENCE, TRAINING, load_documents, load_table, table_path
 
 
+class Limits(NamedTuple):
+    """Which terms enter a dictionary.
+
+    A term must be in at least ``no_below`` documents and at most the share ``no_above`` of them.
+    ``keep_n`` keeps only so many of the most widespread.
+    """
+
+    no_below: int = NO_BELOW
+    no_above: float = 1.0
+    keep_n: int | None = None
+
+
+USUAL_LIMITS = Limits()
+
+
 class Corpus(NamedTuple):
     """A saved dictionary, and the saved bags of words of the documents that it was built from."""
 
@@ -35,9 +50,9 @@ class Corpus(NamedTuple):
     documents: Version
 
     @classmethod
-    def build(cls, models: Store, documents: DataFrame) -> "Corpus":
+    def build(cls, models: Store, documents: DataFrame, limits: Limits = USUAL_LIMITS) -> "Corpus":
         """Build and save both from ``phrased_text``; the documents' first column names each bag."""
-        dictionary = save_dictionary(models, documents)
+        dictionary = save_dictionary(models, documents, limits)
         texts = documents.select(documents.columns[0], "phrased_text")
         bags = models.stage("corpus", lambda: to_bags(texts, SideTable.of(dictionary.read())))
         return cls(dictionary, bags)
@@ -53,16 +68,11 @@ class Corpus(NamedTuple):
         return self.documents.read().select("token_ids", "counts")
 
 
-def save_dictionary(
-    models: Store,
-    documents: DataFrame,
-    no_below: int = NO_BELOW,
-    no_above: float = 1.0,
-    keep_n: int | None = None,
-) -> Version:
+def save_dictionary(models: Store, documents: DataFrame, limits: Limits) -> Version:
     """Build and save the dictionary, and report its size before and after the cut."""
     if finished := models.finished("dictionary"):
         return finished
+    no_below, no_above, keep_n = limits
     frequencies, found = materialize_counted(document_frequencies(documents))
     most = math.floor(Fraction(str(no_above)) * documents.count()) if no_above < 1 else None
     saved = models.save("dictionary", cut_dictionary(frequencies, no_below, most, keep_n))
@@ -85,7 +95,7 @@ def build_dictionary(
     """
     models = model_store(Store.open(spark, output))
     documents = load_documents(spark, data_dir, TRAINING)
-    return save_dictionary(models, documents, no_below, no_above, keep_n).read()
+    return save_dictionary(models, documents, Limits(no_below, no_above, keep_n)).read()
 
 
 def list_dictionary(

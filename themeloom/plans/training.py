@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themeloom.operators.dictionary import corpus_frequencies
+from themeloom.operators.dictionary import NO_BELOW, corpus_frequencies
 from themeloom.operators.topic_model import TopicModel, frequency_perplexity, predictive_perplexity
 from themeloom.operators.topic_terms import probability_rows, top_term_lists, weight_rows
 from themeloom.operators.topic_training import TRAINERS
-from themeloom.plans.dictionary import Corpus
+from themeloom.plans.dictionary import Corpus, Limits
 from themeloom.plans.phrasing import PhraseRun, cleaned_answers, load_phrased
 from themeloom.plans.quality import measure_models
 from themeloom.runtime import materialize, require, run_together, small_frame
@@ -143,11 +143,15 @@ def train_topic_sweep(
     method: str = "variational",
     phrased: str | None = None,
     column: str = MAIN_ANSWER,
+    no_below: int = NO_BELOW,
+    no_above: float = 1.0,
+    keep_n: int | None = None,
 ) -> DataFrame:
     """Train and save one model per topic count, and tabulate their coherence and perplexity.
 
     ``phrased`` is the output folder of a phrasing job, to train on instead of the data folder's
     documents. ``prefix`` goes before the answer column's name to keep experiments apart.
+    The limits on terms are those of ``build_dictionary``.
     """
     started = time.monotonic()
     require(data_dir=data_dir, prefix=prefix)
@@ -158,7 +162,7 @@ def train_topic_sweep(
     else:
         documents = load_documents(spark, data_dir, TRAINING)
     models = model_store(Store.open(spark, output), prefix + column)
-    corpus = Corpus.build(models, documents)
+    corpus = Corpus.build(models, documents, Limits(no_below, no_above, keep_n))
     trained = train_models(models, corpus, topic_counts, method)
     quality = _save_quality(models, documents, trained, num_words)
     models.report_figures("run_time", seconds=round(time.monotonic() - started, 1))
@@ -242,11 +246,15 @@ def raw_responses_to_topics(
     num_words: int = 20,
     method: str = "variational",
     processed: str | None = None,
+    no_below: int = NO_BELOW,
+    no_above: float = 1.0,
+    keep_n: int | None = None,
 ) -> DataFrame:
     """Run training from end to end: clean, phrase, train, measure, and describe the topics.
 
     A restart on the same output folder reuses every stage that finished, as long as the input
     tables are unchanged. ``processed`` is the output folder of a cleaning job to start from.
+    The limits on terms are those of ``build_dictionary``.
     """
     _check_settings([num_topics], method)
     essays = f"{processed}/{PROCESSED}" if processed else table_path(data_dir, "responses")
@@ -254,8 +262,9 @@ def raw_responses_to_topics(
     store = Store.open(spark, output).restartable(inputs)
     answers = cleaned_answers(store, data_dir, TRAINING, processed)
     documents = PhraseRun(store, Language(spark, data_dir)).train(answers)
-    corpus = Corpus.build(model_store(store), documents)
-    models = model_store(store).restartable([], method=method)
+    limits = Limits(no_below, no_above, keep_n)
+    models = model_store(store).restartable([], limits=limits, method=method)
+    corpus = Corpus.build(models, documents, limits)
     (model,) = train_models(models, corpus, [num_topics], method)
     _save_quality(models, documents, [model], num_words)
     return probability_rows(model.terms.frame, model.totals, "doc_freq")

@@ -6,6 +6,7 @@ A file too large to be one row is first cut into its records by many tasks at on
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +21,13 @@ from themeloom.sources import files
 from themeloom.sources.tables import ANY_FILE_AGE, INFERENCE, TRAINING, load_table, table_path
 
 # The declared schema of an export: the text columns that it must have, and their names once read.
-REQUIRED_COLUMNS = {
-    "Applicant ID": "raw_applicant_id",
-    "App Year": "raw_app_year",
-    "Motive": "motive",
-}
+TITLES = ("Applicant ID", "App Year", "Motive")
+RAW_FIELDS = ("raw_applicant_id", "raw_app_year", "motive")
 RECORD_VERDICTS = ("ragged", "bad_id", "bad_year", "unanswered", "good")
 FILE_FAULTS = ("empty", "bad_header")
 LARGE_FILE_BYTES = 16 * 1024 * 1024
 
+# A record ends at an LF or CRLF, and a field at a comma, unless these stand within quotes.
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 _FIELD = r'((?:"[^"]*+")++|[^,]*+),'
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -45,40 +44,44 @@ def _unquote(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def parse_exports(exports: DataFrame) -> DataFrame:
-    """One row per record of each file's ``csv_text``, and one for a file that yields no record.
-
-    The file's other columns are kept. Added are its ``status`` ('ok' or one of ``FILE_FAULTS``),
-    the ``record`` as delivered, the required fields untouched, the typed ``applicant_id`` and
-    ``app_year``, and a ``verdict``: the first of ``RECORD_VERDICTS`` that applies.
-    """
-    kept = [name for name in exports.columns if name != "csv_text"]
+def _read_headers(exports: DataFrame, titles: Sequence[str]) -> DataFrame:
+    """Replace ``csv_text`` by its ``lines``, and add what the first of them tells."""
     text = F.coalesce("csv_text", F.lit(""))
     body = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    lines = exports.select(*kept, F.regexp_extract_all(body, F.lit(_RECORD), 0).alias("lines"))
-    headed = lines.withColumn("header", F.transform(_fields(F.get("lines", 0)), _unquote))
-    places = F.array(*(F.array_position("header", title) for title in REQUIRED_COLUMNS))
+    places = F.array(*(F.array_position("header", title) for title in titles))
     status = (
         F.when(F.col("header").isNull(), "empty")
         .when(F.array_contains(places, 0), "bad_header")
         .otherwise("ok")
     )
-    described = headed.select(
-        *kept,
-        "lines",
-        status.alias("status"),
-        places.cast("array<int>").alias("places"),
-        F.size("header").alias("width"),
+    told = {"status": status, "places": places.cast("array<int>"), "width": F.size("header")}
+    return (
+        exports.withColumn("lines", F.regexp_extract_all(body, F.lit(_RECORD), 0))
+        .withColumn("header", F.transform(_fields(F.get("lines", 0)), _unquote))
+        .withColumns(told)
+        .drop("csv_text", "header")
     )
+
+
+def parse_exports(exports: DataFrame, titles: Sequence[str] = TITLES) -> DataFrame:
+    """One row per record of each file's ``csv_text``, and one for a file that yields no record.
+
+    The file's other columns are kept. Added are its ``status`` ('ok' or one of ``FILE_FAULTS``),
+    the ``record`` as delivered, the fields under the ``titles`` as ``RAW_FIELDS``, the typed
+    ``applicant_id`` and ``app_year``, and the first of ``RECORD_VERDICTS`` that applies.
+    """
+    if len(titles) != len(RAW_FIELDS):
+        raise ValueError("name the columns of the applicant id, the year and the essay")
     after_header = F.when(F.col("status") == "ok", F.slice("lines", 2, F.size("lines")))
-    records = described.withColumn("record", F.explode_outer(after_header)).drop("lines")
+    records = _read_headers(exports, titles).withColumn("record", F.explode_outer(after_header))
     # Exploding a list of one keeps later filters from being pushed into the split and repeating it.
     split = records.withColumn("fields", F.explode(F.array(_fields("record"))))
     values = [
         _unquote(F.get("fields", F.get("places", index) - 1)).alias(name)
-        for index, name in enumerate(REQUIRED_COLUMNS.values())
+        for index, name in enumerate(RAW_FIELDS)
     ]
     ragged = (F.size("fields") != F.col("width")).alias("ragged")
+    kept = exports.drop("csv_text").columns
     return _with_verdicts(split.select(*kept, "status", "record", ragged, *values))
 
 

@@ -1,5 +1,7 @@
 """Streams of incoming applications: exports, cleaning and daily counts."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +50,7 @@ def stream_export_files(
     output: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    titles: Sequence[str] = exports.TITLES,
 ) -> DataFrame:
     """Load CSV exports into a typed table as they land in a folder, each file once.
 
@@ -55,7 +58,7 @@ def stream_export_files(
     """
     store = Store.open(spark, output) / "export_stream"
     table = BatchTable(store, "deliveries", _DELIVERY_SCHEMA, _DELIVERY_KEY)
-    records = exports.parse_exports(exports.watch_exports(spark, data_dir, files_per_batch))
+    records = exports.parse_exports(exports.watch_exports(spark, data_dir, files_per_batch), titles)
     quarantine = BatchTable(store, "quarantine", exports.rejected(records).schema.toDDL())
 
     def load(batch: DataFrame, batch_no: int) -> None:
