@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tests.odd_rows import odd_rows
 from tests.support import DataFolder, start_session
 from themeloom.operators.sharing import BROADCAST_SETTING
+from themeloom.runtime import session_settings
 from themeloom.sources.tables import SCHEMAS
 
 settings.register_profile("repeatable", derandomize=True, deadline=None, database=None)
@@ -46,14 +47,12 @@ def output(tmp_path: Path) -> str:
 @pytest.fixture
 def little_broadcast(spark: SparkSession) -> Iterator[None]:
     """Lets only a few rows be broadcast, so that jobs take the way meant for large tables."""
-    spark.conf.set(BROADCAST_SETTING, "512")
-    yield
-    spark.conf.unset(BROADCAST_SETTING)
+    with session_settings(spark, {BROADCAST_SETTING: 512}):
+        yield
 
 
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keeps Spark from merging small partitions, so that groups really span several tasks."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

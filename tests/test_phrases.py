@@ -50,13 +50,12 @@ def test_a_new_year_is_merged_without_redoing_the_earlier_ones(spark, data, fold
     assert {path.parts[-3] for path in set(versions(output)) - set(earlier)} == {"as_of_2024"}
 
 
-def test_estimated_phrases_are_close_to_the_exact_ones(spark, data):
+@pytest.mark.parametrize("counters", [100, 2**24])
+def test_estimated_phrases_are_close_to_the_exact_ones(spark, data, counters):
     sentences = [tokens for essay in essay_sentences(data).values() for tokens in essay]
     exact = PlainLanguage(data).learn(sentences, threshold=57)
-    found = {
-        tuple(pair): (n, score)
-        for *pair, n, score in as_tuples(phrases.approx_phrase_mining(spark, data.path))
-    }
+    estimated = phrases.approx_phrase_mining(spark, data.path, counters=counters)
+    found = {tuple(pair): (count, score) for *pair, count, score in as_tuples(estimated)}
     assert {pair for pair, (_, score) in exact.items() if score > 63} <= set(found)
     for pair, (count, score) in found.items():
         assert count == exact[pair][0] and 60 < score == pytest.approx(exact[pair][1], rel=0.05)

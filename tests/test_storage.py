@@ -74,6 +74,14 @@ def test_default_output_lies_in_the_shared_folder(spark):
     assert Store.open(spark, None).root.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_session_settings_are_restored(spark):
+    before = spark.conf.getAll
+    changed = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.openCostInBytes": "1"}
+    with runtime.session_settings(spark, changed):
+        assert {name: spark.conf.get(name) for name in changed} == changed
+    assert spark.conf.getAll == before
+
+
 def test_command_line_options_follow_the_job():
     arguments = "choose_topic_count data --output out --topic-counts 5 8".split()
     parsed = cli.build_parser().parse_args(arguments)

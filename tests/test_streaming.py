@@ -15,6 +15,7 @@ from tests.plain_text import PlainLanguage, essay_sentences
 from tests.support import assert_same, interrupt, versions
 from themeloom.plans import cleaning_sql
 from themeloom.sources.changelog import BatchTable
+from themeloom.sources.models import load_model
 from themeloom.sources.store import Store
 from themeloom.streaming import documents, documents_sql, intake, intake_sql
 
@@ -97,8 +98,8 @@ def test_late_documents_update_their_month(spark, data, folder, output):
         _, weights, topic = model.score(row["phrased_text"])
         months[row["phrased_at"].date().replace(day=1), topic].append(max(weights))
     assert_same(final, [(*key, len(found), float(np.mean(found))) for key, found in months.items()])
-    stored = BatchTable(Store(spark, output) / "scoring_stream", "topic_weights", "doc_id bigint")
-    assert_same(stored.read(), [(row["doc_id"],) for row in data.rows("phrased_docs")])
+    stored = BatchTable.open(Store(spark, output), "scoring_stream/topic_weights").read()
+    assert_same(stored.select("doc_id"), [(row["doc_id"],) for row in data.rows("phrased_docs")])
 
 
 def test_no_year_is_skipped_or_learned_twice(spark, data, folder, output):
@@ -110,12 +111,13 @@ def test_no_year_is_skipped_or_learned_twice(spark, data, folder, output):
     folder.write("phrased_docs", [row for row in rows if row["app_year"] <= 2021])
     documents.stream_update_model(spark, folder.path, output)
     forget_last_batch(output)
-    interrupt(output, "update_stream/models")
+    interrupt(output, "models")
     folder.write("phrased_docs", [row for row in rows if row["app_year"] > 2021])
     assert_same(
         documents.stream_update_model(spark, folder.path, output), plain.weight_rows(), 1e-7
     )
     assert len(versions(output)) == len(years)
+    assert load_model(spark, output).docs_seen == plain.docs_seen
 
 
 def test_each_landed_export_is_loaded_once(spark, tmp_path, output):
@@ -140,5 +142,5 @@ def test_each_landed_export_is_loaded_once(spark, tmp_path, output):
         intake.stream_export_files(spark, str(landing), output),
         [("training", 1, 2021, "a,\nb", 2, earlier), ("inference", 1, 2021, "a,\nb", 1, earlier)],
     )
-    quarantine = BatchTable(Store(spark, output) / "export_stream", "quarantine", "reason string")
-    assert_same(quarantine.read(), [("bad_header",), ("bad_id",)])
+    quarantine = BatchTable.open(Store(spark, output), "export_stream/quarantine").read()
+    assert_same(quarantine.select("reason"), [("bad_header",), ("bad_id",)])

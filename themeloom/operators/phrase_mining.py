@@ -18,13 +18,14 @@ from themeloom.runtime import materialize, materialize_counted, run_together, sm
 
 MIN_COUNT = 5
 THRESHOLD = 60
+COUNTERS = 2**24
 PAIR = ["first_word", "middle", "last_word"]
 
 _SETTING_SCHEMA = "min_count int, threshold int, phrases bigint, occurrences bigint, essays bigint"
 
 
 class Counts(NamedTuple):
-    """A stored table from ``count_entries``, and its number of rows."""
+    """A stored table from ``count_entries``, and the number of distinct words and pairs."""
 
     table: DataFrame
     entries: int
@@ -39,8 +40,10 @@ class Counts(NamedTuple):
         common = self.table.where(F.col("occurrences") > more_than)
         pairs = common.where("last_word IS NOT NULL").withColumnRenamed("occurrences", "pair_count")
         single = common.where("last_word IS NULL").select("first_word", "occurrences")
-        counted = _with_word_counts(pairs, single, self.entries)
-        return counted.select(*PAIR, "pair_count", "first_count", "last_count")
+        for end in ("first", "last"):
+            side = single.toDF(f"{end}_word", f"{end}_count")
+            pairs = join_skewed(pairs, side, [f"{end}_word"], f"{end}_count", self.entries)
+        return pairs.select(*PAIR, "pair_count", "first_count", "last_count")
 
 
 def word_occurrences(documents: DataFrame, connectors: Sequence[str], *kept: str) -> DataFrame:
@@ -64,14 +67,22 @@ def word_occurrences(documents: DataFrame, connectors: Sequence[str], *kept: str
     )
 
 
+def _entry_occurrences(documents: DataFrame, connectors: Sequence[str]) -> DataFrame:
+    word_and_pair = "stack(2, true, null, null, false, middle, last_word)"
+    return (
+        word_occurrences(documents, connectors)
+        .selectExpr("first_word", f"{word_and_pair} AS (alone, middle, last_word)")
+        .where("alone OR last_word IS NOT NULL")
+    )
+
+
+def _count(entry_occurrences: DataFrame) -> DataFrame:
+    return entry_occurrences.groupBy(*PAIR).agg(F.count("*").alias("occurrences"))
+
+
 def count_entries(documents: DataFrame, connectors: Sequence[str]) -> DataFrame:
     """The ``occurrences`` of each pair and, in rows without a ``last_word``, of each word."""
-    entries = word_occurrences(documents, connectors).selectExpr(
-        "first_word",
-        "stack(2, true, null, null, false, middle, last_word) AS (alone, middle, last_word)",
-    )
-    found = entries.where("alone OR last_word IS NOT NULL")
-    return found.groupBy(*PAIR).agg(F.count("*").alias("occurrences"))
+    return _count(_entry_occurrences(documents, connectors))
 
 
 def add_counts(earlier: DataFrame, batch: DataFrame) -> DataFrame:
@@ -79,18 +90,10 @@ def add_counts(earlier: DataFrame, batch: DataFrame) -> DataFrame:
     return earlier.unionByName(batch).groupBy(*PAIR).agg(F.sum("occurrences").alias("occurrences"))
 
 
-def _with_word_counts(pairs: DataFrame, word_counts: DataFrame, at_most: int) -> DataFrame:
-    for end in ("first", "last"):
-        side = word_counts.toDF(f"{end}_word", f"{end}_count")
-        pairs = join_skewed(pairs, side, [f"{end}_word"], f"{end}_count", at_most)
-    return pairs
-
-
-def phrase_score(entries: int, min_count: int, pair_count: Column | None = None) -> Column:
+def phrase_score(entries: int, min_count: int) -> Column:
     """How much more often than chance a pair occurs, less a discount against rare pairs."""
-    occurrences = F.col("pair_count") if pair_count is None else pair_count
     expected = F.col("first_count").cast("double") * F.col("last_count")
-    return (occurrences - min_count) * float(entries) / expected
+    return (F.col("pair_count") - min_count) * float(entries) / expected
 
 
 def accept_phrases(
@@ -156,34 +159,24 @@ def compare_with_saved(
     )
 
 
-def estimate_phrases(
-    documents: DataFrame,
-    connectors: Sequence[str],
-    min_count: int = MIN_COUNT,
-    threshold: float = THRESHOLD,
-) -> DataFrame:
-    """Like ``accept_phrases``, without ever holding a count for every distinct pair.
+def estimate_counts(
+    documents: DataFrame, connectors: Sequence[str], more_than: int, counters: int = COUNTERS
+) -> Counts:
+    """Exact counts of just the entries that may occur more than so often; their number estimated.
 
-    The number of distinct pairs comes from a sketch, which puts scores off by about 1%. A pair
-    cannot occur more often than its rarer word, so the word counts rule out the pairs of very
-    rare and of very common words before the shuffle. The rest are counted exactly.
+    Most distinct pairs are rare. A first pass hashes all entries into a fixed number of counters,
+    and one that shares a low counter cannot be common itself (Park, Chen and Yu 1995). Too few
+    counters only let more rare pairs through. A sketch gives the number of distinct entries, which
+    puts scores off by about 1%.
     """
-    occurrences = word_occurrences(documents, connectors)
-    pairs = occurrences.where("last_word IS NOT NULL")
-    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*PAIR), SKETCH_BITS))
-    (word_counts, distinct_words), distinct_pairs = run_together(
+    hashed = _entry_occurrences(documents, connectors).withColumn("hash", F.xxhash64(*PAIR))
+    occurring = hashed.withColumn("counter", F.pmod("hash", counters))
+    loads = occurring.groupBy("counter").agg(F.count("*").alias("load"))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("hash", SKETCH_BITS))
+    (busy, busy_counters), (entries,) = run_together(
         documents.sparkSession,
-        lambda: materialize_counted(occurrences.groupBy("first_word").count()),
-        lambda: pairs.agg(sketch).first()[0],
-    )
-    entries = distinct_words + distinct_pairs
-    best_case = phrase_score(entries, min_count, F.least("first_count", "last_count"))
-    common_words = word_counts.where(F.col("count") > min_count)
-    return (
-        _with_word_counts(pairs, common_words, distinct_words)
-        .where(best_case > threshold)
-        .groupBy(*PAIR, "first_count", "last_count")
-        .agg(F.count("*").alias("pair_count"))
-        .select(*PAIR, "pair_count", phrase_score(entries, min_count).alias("score"))
-        .where(F.col("score") > threshold)
+        lambda: materialize_counted(loads.where(F.col("load") > more_than)),
+        hashed.agg(sketch).first,
     )
+    likely = join_skewed(occurring, busy, ["counter"], "load", busy_counters)
+    return Counts(materialize(_count(likely)), entries)

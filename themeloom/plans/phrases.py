@@ -113,11 +113,19 @@ def phrase_model_drift(spark: SparkSession, data_dir: str, models: str | None =
 
 
 def approx_phrase_mining(
-    spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT, threshold: float = THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    min_count: int = MIN_COUNT,
+    threshold: float = THRESHOLD,
+    counters: int = phrase_mining.COUNTERS,
 ) -> DataFrame:
-    """Learn two-word phrases where the distinct pairs are too many to count them all."""
+    """Learn two-word phrases where the distinct pairs are too many to count them all.
+
+    Rare pairs are ruled out by hashed ``counters``, best about as many as the corpus has words.
+    """
     essays, connectors = _essays(spark, data_dir), Language(spark, data_dir).connectors
-    return phrase_mining.estimate_phrases(essays, connectors, min_count, threshold)
+    counts = phrase_mining.estimate_counts(essays, connectors, min_count, counters)
+    return accept_phrases(counts, min_count, threshold)
 
 
 def _save_phrases(store: Store, year: int, counts: Counts) -> DataFrame:

@@ -31,6 +31,12 @@ class BatchTable:
     schema: str
     key: Sequence[str] = ()
 
+    @classmethod
+    def open(cls, store: Store, dataset: str) -> "BatchTable":
+        """A table that a job has written to, with the schema and key that the job gave it."""
+        notes = store.current(dataset).notes
+        return cls(store, dataset, notes["table_schema"], notes["key"])
+
     def written(self, batch_no: int) -> Version | None:
         """The version that this batch wrote, if it got that far."""
         for version in self.store.versions(self.dataset):
@@ -99,7 +105,14 @@ class BatchTable:
 
     def _save(self, batch_no: int, rows: DataFrame, compacted: bool) -> Version:
         numbered = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        return self.store.save(self.dataset, numbered, batch_no=batch_no, compacted=compacted)
+        return self.store.save(
+            self.dataset,
+            numbered,
+            batch_no=batch_no,
+            compacted=compacted,
+            table_schema=self.schema,
+            key=list(self.key),
+        )
 
     def _live_paths(self, before: int | None) -> list[str]:
         paths = []

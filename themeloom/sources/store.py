@@ -47,7 +47,9 @@ class Version:
         return self.notes["rows"]
 
     def read(self) -> DataFrame:
-        """Load a version that was saved as a table."""
+        """Load a version that was saved as a Parquet table."""
+        if "schema" not in self.notes:
+            raise ValueError(f"{self.path} is not a plain Parquet table and needs its own reader")
         return self.spark.read.schema(StructType.fromJson(self.notes["schema"])).parquet(self.path)
 
 

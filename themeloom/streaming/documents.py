@@ -37,6 +37,15 @@ from themeloom.sources.store import Store
 from themeloom.sources.tables import SCHEMAS, load_table, stream_table
 from themeloom.streaming.runner import run_stream
 
+_PHRASED_SCHEMA = "essay_id bigint, app_year int, phrased_text string"
+_SIGHTING_SCHEMA = "token string, doc_freq bigint, earliest array<timestamp>"
+_EMERGING_SCHEMA = "token string, doc_freq bigint, first_seen_at timestamp, qualified_at timestamp"
+_SCORE_SCHEMA = (
+    "doc_id bigint, phrased_at timestamp, topic_weights array<double>, dominant_topic int"
+)
+_MONTH_SCHEMA = "month_start date, topic int, documents bigint, mean_weight double"
+_CENTROID_SCHEMA = "theme int, documents bigint, centroid array<double>, rms_distance double"
+
 
 def stream_phrase_documents(
     spark: SparkSession,
@@ -50,7 +59,7 @@ def stream_phrase_documents(
     language = Language(spark, data_dir)
     phrases = phrase_table(load_phrases(spark, data_dir, models))
     store = Store.open(spark, output) / "phrasing_stream"
-    table = BatchTable(store, "phrased", "essay_id bigint, app_year int, phrased_text string")
+    table = BatchTable(store, "phrased", _PHRASED_SCHEMA)
 
     def append(batch: DataFrame, batch_no: int) -> None:
         phrased = phrase_documents(batch, phrases, language.connectors, language.stop_words)
@@ -76,10 +85,8 @@ def stream_emerging_terms(
     """
     dictionary = SideTable.of(load_dictionary(spark, models or data_dir, num_topics))
     store = Store.open(spark, output) / "term_stream"
-    schema = "token string, doc_freq bigint, earliest array<timestamp>"
-    sightings = BatchTable(store, "unknown_terms", schema, ["token"])
-    schema = "token string, doc_freq bigint, first_seen_at timestamp, qualified_at timestamp"
-    flagged = BatchTable(store, "emerging_terms", schema, ["token"])
+    sightings = BatchTable(store, "unknown_terms", _SIGHTING_SCHEMA, ["token"])
+    flagged = BatchTable(store, "emerging_terms", _EMERGING_SCHEMA, ["token"])
     combine = partial(combine_sightings, keep=NO_BELOW)
 
     def flag(batch: DataFrame, batch_no: int) -> None:
@@ -117,10 +124,8 @@ def stream_topic_scores(
     """Score documents as they arrive, and keep monthly counts per dominant topic."""
     model = load_model(spark, models or data_dir, num_topics)
     store = Store.open(spark, output) / "scoring_stream"
-    schema = "doc_id bigint, phrased_at timestamp, topic_weights array<double>, dominant_topic int"
-    scores = BatchTable(store, "topic_weights", schema)
-    schema = "month_start date, topic int, documents bigint, mean_weight double"
-    months = BatchTable(store, "monthly_topics", schema, ["month_start", "topic"])
+    scores = BatchTable(store, "topic_weights", _SCORE_SCHEMA)
+    months = BatchTable(store, "monthly_topics", _MONTH_SCHEMA, ["month_start", "topic"])
 
     def score(batch: DataFrame, batch_no: int) -> None:
         scored = score_documents(batch, model, "doc_id", "phrased_at")
@@ -152,11 +157,13 @@ def stream_update_model(
     Years that arrive together are learned in ascending order. A version records the batch and year
     that it includes, so none is applied twice.
     """
-    store = Store.open(spark, output) / "update_stream"
+    store = Store.open(spark, output)
     versions = model_store(store)
-    latest = versions.latest(topics_dataset(num_topics))
-    model = read_model(latest) if latest else load_model(spark, models or data_dir, num_topics)
-    included = latest.notes["includes"] if latest else [-1]
+    streamed = (v for v in versions.versions(topics_dataset(num_topics)) if "includes" in v.notes)
+    if latest := next(streamed, None):
+        model, included = read_model(latest), latest.notes["includes"]
+    else:
+        model, included = load_model(spark, models or data_dir, num_topics), []
 
     def update(batch: DataFrame, batch_no: int) -> None:
         nonlocal model
@@ -166,7 +173,8 @@ def stream_update_model(
             save_model(versions, model, includes=[batch_no, year])
 
     documents = stream_table(spark, data_dir, "phrased_docs", files_per_batch, spread=True)
-    run_stream(documents.select("app_year", "phrased_text"), store, update, poll_seconds)
+    texts = documents.select("app_year", "phrased_text")
+    run_stream(texts, store / "update_stream", update, poll_seconds)
     return weight_rows(model.terms.frame)
 
 
@@ -181,8 +189,7 @@ def stream_theme_centroids(
     documents = load_table(spark, data_dir, "phrased_docs")
     themes = documents.selectExpr("doc_id", "reader_theme AS theme").where("theme IS NOT NULL")
     store = Store.open(spark, output) / "centroid_stream"
-    schema = "theme int, documents bigint, centroid array<double>, rms_distance double"
-    table = BatchTable(store, "theme_centroids", schema, ["theme"])
+    table = BatchTable(store, "theme_centroids", _CENTROID_SCHEMA, ["theme"])
     quarantine = BatchTable(store, "quarantine", f"{SCHEMAS['doc_vectors']}, reason string")
 
     def merge(batch: DataFrame, batch_no: int) -> None:
