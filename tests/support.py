@@ -3,6 +3,7 @@
 import csv
 import math
 from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -77,13 +78,18 @@ def points_frame(spark: SparkSession, points: np.ndarray) -> DataFrame:
     return small_frame(spark, enumerate(points.tolist()), "doc_id bigint, embedding array<double>")
 
 
+def _without_zone(value: object) -> object:
+    aware = isinstance(value, datetime) and value.tzinfo is not None
+    return value.astimezone(UTC).replace(tzinfo=None) if aware else value
+
+
 def as_tuples(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
-    """Any kind of result as a list of tuples."""
+    """Any kind of result as a list of tuples, with times in UTC."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
-        return [tuple(row.values()) for row in result.to_pylist()]
-    return [tuple(row) for row in result]
+        result = (row.values() for row in result.to_pylist())
+    return [tuple(map(_without_zone, row)) for row in result]
 
 
 def _exact_part(value: object) -> str:

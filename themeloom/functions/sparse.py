@@ -16,7 +16,9 @@ class SparseRows(NamedTuple):
     values: np.ndarray
 
     @classmethod
-    def of(cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int):
+    def of(
+        cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int
+    ) -> "SparseRows":
         """Arrange entries that are given in any order."""
         # Small integer types are sorted by radix, which is several times faster.
         order = np.argsort(rows.astype(np.min_scalar_type(height)), kind="stable")
@@ -65,7 +67,9 @@ class SparseRows(NamedTuple):
         return product
 
 
-def sum_by_label(labels: np.ndarray, points: np.ndarray, weights: np.ndarray, size: int):
+def sum_by_label(
+    labels: np.ndarray, points: np.ndarray, weights: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Per label below ``size``: the total weight and the weighted sum of its points."""
     members = SparseRows.of(labels, np.arange(len(points)), weights, size)
     return np.bincount(labels, weights, size), members.times(points)

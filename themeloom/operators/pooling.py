@@ -66,7 +66,9 @@ class _ContextEncoder(_MeanEncoder):
         self.layer = context_layer(name)
         self.steps = np.array(CONTEXT_STEPS[name])
 
-    def _with_context(self, documents: SparseRows, places: np.ndarray, owner: np.ndarray):
+    def _with_context(
+        self, documents: SparseRows, places: np.ndarray, owner: np.ndarray
+    ) -> np.ndarray:
         near = places[:, None] + self.steps
         inside = near >= documents.offsets[owner, None]
         inside &= near < documents.offsets[owner + 1, None]

@@ -1,8 +1,8 @@
 """Training and updating topic models.
 
-Every pass is one Spark job. Documents stay where they are; each task splits its occurrences over
-the topics and only the sums per term are shuffled. Unlike MLlib's LDA, this can go on from a saved
-model, takes a prior per term, and does not need the term weights to fit on one machine.
+In a pass, each task splits its documents' occurrences over the topics and hands on only the sums
+per term. Unlike MLlib's LDA, this can go on from a saved model, takes a prior per term, and does
+not need the term weights to fit on one machine.
 """
 
 from collections.abc import Callable

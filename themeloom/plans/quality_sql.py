@@ -45,14 +45,19 @@ windows AS MATERIALIZED (
     SELECT row_number() OVER () AS id, list_distinct(tokens[first:first + 109]) AS held
     FROM (SELECT tokens, unnest(generate_series(1, greatest(len(tokens) - 109, 1))) AS first
           FROM texts)),
-holders AS (
-    SELECT token, list(id) AS ids, count(*) / (SELECT count(*) FROM windows) AS share
-    FROM (SELECT id, unnest(held) AS token FROM windows) GROUP BY token),
+holding AS (
+    SELECT id, model_key, topic, token
+    FROM (SELECT id, unnest(held) AS token FROM windows) JOIN ranked USING (token)
+    WHERE term_rank <= 20),
+shares AS (
+    SELECT model_key, topic, x.token AS a, y.token AS b,
+           count(*) / (SELECT count(*) FROM windows) AS share
+    FROM holding x JOIN holding y USING (id, model_key, topic) GROUP BY model_key, topic, a, b),
 npmi AS (
-    SELECT model_key, topic, a, b,
-           len(list_intersect(x.ids, y.ids)) / (SELECT count(*) FROM windows) + 1e-12 AS joint,
-           x.share * y.share AS by_chance
-    FROM listed LEFT JOIN holders x ON x.token = a LEFT JOIN holders y ON y.token = b),
+    SELECT model_key, topic, a, b, coalesce(share, 0) + 1e-12 AS joint,
+           max(if(a = b, share, NULL)) OVER (PARTITION BY model_key, topic, a)
+           * max(if(a = b, share, NULL)) OVER (PARTITION BY model_key, topic, b) AS by_chance
+    FROM listed LEFT JOIN shares USING (model_key, topic, a, b)),
 vectors AS (
     SELECT *, coalesce(ln(joint / by_chance) / -ln(joint), 0) AS own,
            sum(own) OVER (PARTITION BY model_key, topic, b) AS summed

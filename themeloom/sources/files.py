@@ -1,12 +1,18 @@
 """Small-file access through Hadoop, so that every path Spark can read works here as well."""
 
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _java(spark, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,12 +34,16 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def change_stamp(spark: SparkSession, path: str) -> tuple[str, int, int, int]:
-    """What changes when data is moved, added or rewritten: its place, time, files and bytes."""
-    system, location = _locate(spark, path)
-    content = system.getContentSummary(location)
-    modified = system.getFileStatus(location).getModificationTime()
-    return qualified(spark, path), modified, content.getFileCount(), content.getLength()
+def change_stamp(spark: SparkSession, paths: Sequence[str]) -> int:
+    """A number that changes when any file at these paths is added, removed or rewritten.
+
+    It is made of the files' names, sizes and times; their content is not read.
+    """
+    if not paths:
+        return 0
+    listed = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    (stamp,) = listed.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+    return stamp or 0
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -41,7 +51,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    # The paths cross over from the JVM as one string, since a stream leaves thousands of them.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(path.rsplit("/", 1)[-1] for path in joined.splitlines())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -78,7 +78,7 @@ class Store:
 
         On a store that is restartable already, these are added to its inputs and settings.
         """
-        state = [files.change_stamp(self.spark, path) for path in inputs]
+        state = files.change_stamp(self.spark, inputs)
         identity = repr((self.run_key, state, sorted(settings.items())))
         return replace(self, run_key=hashlib.sha256(identity.encode()).hexdigest())
 

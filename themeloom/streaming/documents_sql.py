@@ -7,7 +7,7 @@ EMERGING_TERMS = f"""
 WITH {TERMS}
 SELECT token, count(*) AS doc_freq, min(phrased_at) AS first_seen_at,
        list_sort(list(phrased_at))[5] AS qualified_at
-FROM (SELECT DISTINCT doc_id, token, phrased_at FROM terms)
+FROM (SELECT DISTINCT doc_id, token, make_timestamp(epoch_us(phrased_at)) AS phrased_at FROM terms)
 WHERE token NOT IN (SELECT token FROM saved_terms WHERE model_key = 'lda20')
 GROUP BY token HAVING doc_freq >= 5
 """
