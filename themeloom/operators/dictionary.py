@@ -82,33 +82,34 @@ def extend_dictionary(
     return known.unionByName(numbered.withColumn("status", F.lit("inserted")))
 
 
+def encode_batches(batches: Batches, dictionary: pa.Table) -> Batches:
+    """The part of ``to_bags`` that runs in a task."""
+    entries = dictionary.select(["token", "token_id"]).sort_by("token_id")
+    ids = to_numpy(entries["token_id"])
+    for batch in batches:
+        tokens = split_tokens(batch["phrased_text"])
+        entry = positions_in(tokens.values, entries["token"])
+        cells = (tokens.owner * len(ids) + entry)[entry >= 0]
+        cells, counts = np.unique(cells, return_counts=True)
+        document, term = np.divmod(cells, len(ids))
+        yield with_columns(
+            batch,
+            ["phrased_text"],
+            token_ids=to_lists(ids[term], document, batch.num_rows),
+            counts=to_lists(counts.astype(np.int32), document, batch.num_rows),
+            unknown_terms=tokens.count_per_text(entry < 0),
+        )
+
+
 def to_bags(documents: DataFrame, dictionary: SideTable) -> DataFrame:
     """Replace ``phrased_text`` by a bag of words, keeping every document.
 
     ``token_ids`` lists the known terms in ascending order and ``counts`` their occurrences;
     ``unknown_terms`` counts the occurrences of all others.
     """
-
-    def encode(batches: Batches, table: pa.Table) -> Batches:
-        entries = table.select(["token", "token_id"]).sort_by("token_id")
-        ids = to_numpy(entries["token_id"])
-        for batch in batches:
-            tokens = split_tokens(batch["phrased_text"])
-            entry = positions_in(tokens.values, entries["token"])
-            cells = (tokens.owner * len(ids) + entry)[entry >= 0]
-            cells, counts = np.unique(cells, return_counts=True)
-            document, term = np.divmod(cells, len(ids))
-            yield with_columns(
-                batch,
-                ["phrased_text"],
-                token_ids=to_lists(ids[term], document, batch.num_rows),
-                counts=to_lists(counts.astype(np.int32), document, batch.num_rows),
-                unknown_terms=tokens.count_per_text(entry < 0),
-            )
-
     added = "token_ids array<bigint>, counts array<int>, unknown_terms int"
     schema = changed_schema(documents, ["phrased_text"], added)
-    return dictionary.map(documents, encode, schema, "token", distinct_terms())
+    return dictionary.map(documents, encode_batches, schema, "token", distinct_terms())
 
 
 def read_bags(batch: pa.RecordBatch, table: pa.Table) -> tuple[SparseRows, np.ndarray]:

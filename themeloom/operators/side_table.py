@@ -57,6 +57,10 @@ class SideTable(ABC):
     def joinable(self) -> DataFrame:
         """The table as one side of a join, marked for broadcast if it is small."""
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Do once what ``map`` would otherwise do anew in each of many passes over these rows."""
+        return rows
+
     @abstractmethod
     def map(
         self, rows: DataFrame, kernel: Kernel, schema: str, key: str, wanted: Column
@@ -178,6 +182,12 @@ class LargeTable(SideTable):
     def joinable(self) -> DataFrame:
         return self.frame
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        if "_block" in rows.columns:
+            return rows
+        block = f"monotonically_increasing_id() div {ROWS_PER_BLOCK} AS _block"
+        return materialize(rows.selectExpr("*", "spark_partition_id() AS _part", block))
+
     def map(
         self, rows: DataFrame, kernel: Kernel, schema: str, key: str, wanted: Column
     ) -> DataFrame:
@@ -186,13 +196,7 @@ class LargeTable(SideTable):
             table = answers.drop_columns(_BLOCK).combine_chunks()
             return pa.Table.from_batches(kernel(batches, table))
 
-        blocks = materialize(
-            rows.selectExpr(
-                "*",
-                "spark_partition_id() AS _part",
-                f"monotonically_increasing_id() div {ROWS_PER_BLOCK} AS _block",
-            )
-        )
+        blocks = self.prepare(rows)
         asked = blocks.select(*_BLOCK, F.explode(wanted).alias(key)).distinct()
         answers = asked.join(self.frame, key)
         return _by_block(blocks).cogroup(_by_block(answers)).applyInArrow(run_block, schema)

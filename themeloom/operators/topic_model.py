@@ -27,7 +27,13 @@ from themeloom.functions.dirichlet import (
 )
 from themeloom.functions.mixtures import fit_mixtures, log_likelihood
 from themeloom.functions.sparse import SparseRows
-from themeloom.operators.dictionary import corpus_frequencies, read_bags, to_bags
+from themeloom.operators.dictionary import (
+    corpus_frequencies,
+    distinct_terms,
+    encode_batches,
+    read_bags,
+    to_bags,
+)
 from themeloom.operators.side_table import SideTable
 
 TERM_COLUMNS = ["token_id", "token", "doc_freq", "eta", "weights"]
@@ -112,23 +118,22 @@ def score_documents(documents: DataFrame, model: TopicModel, *kept: str) -> Data
 
     A document without known terms gets the prior. The lowest topic wins a tie.
     """
-    bags, fit = model.encode(documents, *kept), batch_fitter(model)
-    encoded = [name for name in bags.columns if name not in kept]
+    texts, fit = documents.select(*kept, "phrased_text"), batch_fitter(model)
 
     def score(batches: Batches, table: pa.Table) -> Batches:
-        for batch in batches:
-            fitted = fit(batch, table)
+        for bags in encode_batches(batches, table):
+            fitted = fit(bags, table)
             yield with_columns(
-                batch,
-                encoded,
+                bags.select(kept),
+                [],
                 known_terms=fitted.bags.row_sums(fitted.bags.values).astype(np.int32),
                 topic_weights=from_matrix(fitted.mixtures),
                 dominant_topic=fitted.gamma.argmax(axis=1).astype(np.int32),
             )
 
     added = "known_terms int, topic_weights array<double>, dominant_topic int"
-    schema = changed_schema(bags, encoded, added)
-    return model.terms.map(bags, score, schema, "token_id", F.col("token_ids"))
+    schema = changed_schema(texts, ["phrased_text"], added)
+    return model.terms.map(texts, score, schema, "token", distinct_terms())
 
 
 def _sum_over_corpus(

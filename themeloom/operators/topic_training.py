@@ -130,6 +130,7 @@ def train_variational(
     Mixtures are fitted in single precision, which is faster and far within their tolerance.
     """
     model = _starting_model(dictionary, num_topics, 1 / num_topics, 1 / num_topics, seed)
+    bags = model.terms.prepare(bags)
     for _ in range(passes):
         evidence = _gather_evidence(bags, model, np.float32)
         model = _refitted(model, evidence)
@@ -165,6 +166,7 @@ def train_by_assignment(
     ever stored. A weight minus its term's prior is the number of occurrences assigned.
     """
     model = _starting_model(dictionary, num_topics, ASSIGNMENT_ALPHA, ASSIGNMENT_ETA, seed)
+    bags = model.terms.prepare(bags)
     for remaining in reversed(range(sweeps, 0, -SWEEPS_PER_EXCHANGE)):
         model = _reassign(bags, model, min(remaining, SWEEPS_PER_EXCHANGE))
     return model

@@ -61,6 +61,7 @@ def learn_vectors(
     """
     start = F.transform(hashed_uniforms("token", size, seed), lambda uniform: uniform - 0.5)
     basis = SideTable.of(dictionary.select(*_TERM_COLUMNS, start.alias("vec")), size)
+    bags = basis.prepare(bags)
     for _ in range(PASSES):
         basis, singular_values = _refine_basis(bags, basis, documents, size)
 
