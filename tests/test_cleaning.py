@@ -40,10 +40,9 @@ def test_cleaning_quarantines_and_reports(spark, folder, output):
     folder.write(
         "responses",
         [
-            *(
-                response(n, 7, year, f"essay {n}")
-                for n, year in enumerate(["2014", "2014", "2015"])
-            ),
+            response(0, 7, "2014", "one essay"),
+            response(1, 7, "2014", "another essay"),
+            response(2, 7, "2015"),
             response(4, 8, "2,014.0"),
             response(3, 8, "2,014.0"),
             response(5, 8, "2015", "N/A"),
@@ -160,13 +159,9 @@ def test_rerun_on_a_folder_of_csv_files_replaces_the_output(spark, tmp_path, out
 
 def test_merging_resumes_and_is_idempotent(spark, folder, output):
     later = NEW_YEAR.replace(year=2022)
-    folder.write(
-        "responses", [response(5, 1, submitted_at=NEW_YEAR), response(6, 2, submitted_at=NEW_YEAR)]
-    )
-    folder.write(
-        "responses",
-        [response(4, 1, submitted_at=later), response(7, 2, essay="new", submitted_at=later)],
-    )
+    first = [response(5, 1, submitted_at=NEW_YEAR), response(6, 2, submitted_at=NEW_YEAR)]
+    second = [response(4, 1, submitted_at=later), response(7, 2, essay="new", submitted_at=later)]
+    folder.write("responses", first + second)
     expected = [(2021, 2, 2, 0, 2), (2022, 2, 1, 2, 1)]
     assert_same(cleaning.merge_response_batches(spark, folder.path, output), expected)
     interrupt(output, "merged_responses")
@@ -184,16 +179,15 @@ def test_large_exports_are_cut_by_many_tasks_without_changing_a_record(
     (tmp_path / "training").mkdir()
     expected = []
     for export in data.rows("export_files"):
-        (tmp_path / "training" / f"[{export['file_id']}] 50% é.csv").write_bytes(
-            (export["csv_text"] or "").encode()
-        )
-        expected += [
-            fields
-            for verdict, *fields, _ in plain_text.export_records(export)[1]
-            if verdict != "ragged"
-        ]
+        name = f"[{export['file_id']}] 50% é.csv"
+        (tmp_path / "training" / name).write_bytes((export["csv_text"] or "").encode())
+        _, records = plain_text.export_records(export)
+        expected += [fields for verdict, *fields, _ in records if verdict != "ragged"]
     monkeypatch.setattr(exports, "LARGE_FILE_BYTES", 60)
-    with session_settings(
-        spark, {"spark.sql.files.maxPartitionBytes": 9_000, "spark.sql.files.openCostInBytes": 0}
-    ):
+    small_pieces = {
+        "spark.sql.files.maxPartitionBytes": 9_000,
+        "spark.sql.files.openCostInBytes": 0,
+        "spark.sql.sources.binaryFile.maxLength": 60,
+    }
+    with session_settings(spark, small_pieces):
         assert_same(cleaning.read_export_files(spark, str(tmp_path)).drop("file_id"), expected)

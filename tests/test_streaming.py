@@ -14,6 +14,7 @@ from tests.plain_models import PlainModel, texts_of
 from tests.plain_text import PlainLanguage, essay_sentences
 from tests.support import assert_same, interrupt, versions
 from themeloom.plans import cleaning_sql
+from themeloom.runtime import session_settings
 from themeloom.sources.changelog import BatchTable
 from themeloom.sources.models import load_model
 from themeloom.sources.store import Store
@@ -120,7 +121,9 @@ def test_no_year_is_skipped_or_learned_twice(spark, data, folder, output):
     assert load_model(spark, output).docs_seen == plain.docs_seen
 
 
-def test_each_landed_export_is_loaded_once(spark, tmp_path, output):
+@pytest.mark.parametrize("large_from", [1_000, 30])
+def test_each_landed_export_is_loaded_once(spark, tmp_path, output, monkeypatch, large_from):
+    monkeypatch.setattr("themeloom.sources.exports.LARGE_FILE_BYTES", large_from)
     landing = tmp_path / "landing"
     (landing / "training").mkdir(parents=True)
     header = "Applicant ID,App Year,Motive\n"
@@ -128,7 +131,8 @@ def test_each_landed_export_is_loaded_once(spark, tmp_path, output):
         header + '1,2021,"a,\nb"\nx,2021,c\n'
     )
     (landing / "training" / "wrong.csv").write_text("Applicant ID,Essay\n1,d\n")
-    intake.stream_export_files(spark, str(landing), output)
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": large_from}):
+        intake.stream_export_files(spark, str(landing), output)
     forget_last_batch(output)
 
     earlier = NEW_YEAR - timedelta(days=900)

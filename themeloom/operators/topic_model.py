@@ -79,7 +79,11 @@ class TopicModel:
 
 
 class FittedBatch(NamedTuple):
-    """A batch of bags with fitted topic mixtures; terms are numbered within the batch."""
+    """A batch of bags with fitted topic mixtures; terms are numbered within the batch.
+
+    Per term it holds its row in the model's table, its weights, and the exponentials of its
+    expected log probabilities, divided by exp(``log_scales``). ``gamma`` has a row per document.
+    """
 
     bags: SparseRows
     positions: np.ndarray

@@ -24,6 +24,9 @@ from themeloom.sources.tables import ANY_FILE_AGE, INFERENCE, TRAINING, load_tab
 TITLES = ("Applicant ID", "App Year", "Motive")
 RAW_FIELDS = ("raw_applicant_id", "raw_app_year", "motive")
 RECORD_VERDICTS = ("ragged", "bad_id", "bad_year", "unanswered", "good")
+QUARANTINE_SCHEMA = (
+    "file_id bigint, file_name string, data_split string, reason string, record string"
+)
 FILE_FAULTS = ("empty", "bad_header")
 LARGE_FILE_BYTES = 16 * 1024 * 1024
 
@@ -150,6 +153,16 @@ def _cut_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return headed.withColumn("content", F.concat_ws("\n", "header", "record", F.lit("")))
 
 
+def read_files(listed: DataFrame) -> DataFrame:
+    """Turn rows of Spark's ``binaryFile`` source into exports; large files are read by path."""
+    is_large = F.col("length") > LARGE_FILE_BYTES
+    exports = _as_exports(listed.where(~is_large))
+    if large := collect_bounded(listed.where(is_large).select("path"), "the list of large exports"):
+        pieces = _cut_large_files(listed.sparkSession, [row.path for row in large])
+        return exports.union(_as_exports(pieces))
+    return exports
+
+
 def _check_folder(spark: SparkSession, folder: str) -> None:
     if not folder or not files.exists(spark, folder):
         raise FileNotFoundError(f"export folder is missing: {folder}")
@@ -168,24 +181,19 @@ def load_exports(spark: SparkSession, folder: str) -> DataFrame:
     if not splits:
         raise FileNotFoundError(f"{folder} has no {TRAINING} or {INFERENCE} folder of exports")
     paths = [f"{folder}/{split}" for split in splits]
-    listed = spark.read.load(paths, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.csv")
-    is_large = F.col("length") > LARGE_FILE_BYTES
-    exports = _as_exports(listed.where(~is_large))
-    if large := collect_bounded(listed.where(is_large).select("path"), "the list of large exports"):
-        return exports.union(_as_exports(_cut_large_files(spark, [row.path for row in large])))
-    return exports
+    return read_files(spark.read.load(paths, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.csv"))
 
 
 def watch_exports(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The CSV files that land in a folder, as a stream; laid out as for ``load_exports``.
-
-    Here every file is one row, so exports of more than some hundred megabytes must be split first.
-    """
+    """The files that land in a folder laid out as for ``load_exports``, for ``read_files``."""
     _check_folder(spark, folder)
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     reader = reader.options(pathGlobFilter="*.csv", maxFileAge=ANY_FILE_AGE)
-    return _as_exports(reader.load(f"{folder}/{{{TRAINING},{INFERENCE}}}"))
+    landed = reader.load(f"{folder}/{{{TRAINING},{INFERENCE}}}")
+    is_large = F.col("length") > LARGE_FILE_BYTES
+    unread = landed.where(is_large).drop("content")
+    return landed.where(~is_large).unionByName(unread, allowMissingColumns=True)

@@ -58,14 +58,15 @@ def stream_export_files(
     """
     store = Store.open(spark, output) / "export_stream"
     table = BatchTable(store, "deliveries", _DELIVERY_SCHEMA, _DELIVERY_KEY)
-    records = exports.parse_exports(exports.watch_exports(spark, data_dir, files_per_batch), titles)
-    quarantine = BatchTable(store, "quarantine", exports.rejected(records).schema.toDDL())
+    quarantine = BatchTable(store, "quarantine", exports.QUARANTINE_SCHEMA)
 
     def load(batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
-            quarantine.write(batch_no, exports.rejected(batch))
-            table.upsert(batch_no, _deliveries_in(batch), _combine_deliveries, unread=["motive"])
+            records = materialize(exports.parse_exports(exports.read_files(batch), titles))
+        quarantine.write(batch_no, exports.rejected(records))
+        table.upsert(batch_no, _deliveries_in(records), _combine_deliveries, unread=["motive"])
 
+    landed = exports.watch_exports(spark, data_dir, files_per_batch)
     # Exports are many and small; by default Spark would list each of them in a task of its own.
     cores = spark.sparkContext.defaultParallelism
     many_small_files = {
@@ -73,7 +74,7 @@ def stream_export_files(
         "spark.sql.files.openCostInBytes": 64 * 1024,
     }
     with session_settings(spark, many_small_files):
-        run_stream(records, store, load, poll_seconds)
+        run_stream(landed, store, load, poll_seconds)
     return table.read().drop("digest")
 
 
