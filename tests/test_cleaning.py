@@ -164,8 +164,10 @@ def test_merging_resumes_and_is_idempotent(spark, folder, output):
     folder.write("responses", first + second)
     expected = [(2021, 2, 2, 0, 2), (2022, 2, 1, 2, 1)]
     assert_same(cleaning.merge_response_batches(spark, folder.path, output), expected)
-    interrupt(output, "merged_responses")
-    assert_same(cleaning.merge_response_batches(spark, folder.path, output), expected)
+    for batches_lost in (1, 2):
+        for _ in range(batches_lost):
+            interrupt(output, "merged_responses")
+        assert_same(cleaning.merge_response_batches(spark, folder.path, output), expected)
     finished = versions(output)
     assert_same(cleaning.merge_response_batches(spark, folder.path, output), expected)
     assert versions(output) == finished

@@ -1,7 +1,8 @@
 """Jobs that turn raw responses and CSV exports into the processed table, and account for it."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -160,11 +161,22 @@ class MergedResponses:
         self.table = BatchTable(store, "merged_responses", schema, ["response_id"])
         self._state = BatchTable(store, "applicants", merging.STATE_SCHEMA, cleaning.APPLICATION)
 
-    def merge(self, batch_no: int, submissions: DataFrame) -> None:
-        """Insert the batch's applications and take back those that it shows to be invalid."""
+    def _advance(self, batch_no: int, submissions: DataFrame) -> DataFrame:
         stored = self._state.read(batch_no, among=merging.applicants_in(submissions))
-        advanced = self._state.write(batch_no, merging.advance_state(stored, submissions)).read()
-        self.table.write(batch_no, merging.table_changes(advanced, submissions))
+        advanced = self._state.write(batch_no, merging.advance_state(stored, submissions))
+        return merging.table_changes(advanced.read(), submissions)
+
+    def merge(self, batches: Iterable[tuple[int, DataFrame]]) -> None:
+        """Insert each numbered batch's applications, and take back those it shows to be invalid.
+
+        A batch depends only on the state, so it starts while the one before updates the table.
+        """
+        spark, pending = self.table.store.spark, []
+        for batch_no, submissions in batches:
+            advance = partial(self._advance, batch_no, submissions)
+            changes, *_ = run_together(spark, advance, *pending)
+            pending = [partial(self.table.write, batch_no, changes)]
+        run_together(spark, *pending)
 
     def rows_by_batch(self, deleted: bool) -> dict[int, int]:
         """How many rows each batch inserted, or deleted; batches with none are left out."""
@@ -186,8 +198,7 @@ def merge_response_batches(
     submissions = cleaning.to_submissions(responses, ColumnSpec("batch", "numeric", "int"))
     rows_read = batch_sizes(submissions, "batch")
     waiting = [year for year in rows_read if not merged.table.written(year)]
-    for year, batch in in_batches(submissions, "batch", waiting):
-        merged.merge(year, batch)
+    merged.merge(in_batches(submissions, "batch", waiting))
 
     inserted = Counter(merged.rows_by_batch(deleted=False))
     deleted = Counter(merged.rows_by_batch(deleted=True))

@@ -97,7 +97,7 @@ def stream_clean_responses(
     def merge(batch: DataFrame, batch_no: int) -> None:
         run_together(
             spark,
-            lambda: merged.merge(batch_no, batch),
+            lambda: merged.merge([(batch_no, batch)]),
             lambda: quarantine.write(batch_no, badly_keyed(batch)),
         )
 
