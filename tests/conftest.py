@@ -1,6 +1,5 @@
 """One Spark session and one data folder, shared by all tests."""
 
-import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -9,7 +8,7 @@ from hypothesis import settings
 from pyspark.sql import SparkSession
 
 from tests.odd_rows import odd_rows
-from tests.support import DataFolder, start_session
+from tests.support import DataFolder, given_tables, start_session
 from themeloom.operators.sharing import BROADCAST_SETTING
 from themeloom.runtime import session_settings
 from themeloom.sources.tables import SCHEMAS
@@ -26,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> DataFolder:
     """The medium test tables with odd rows added to each."""
-    given = DataFolder(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    given = given_tables("sf0.01")
     folder, added = DataFolder(tmp_path_factory.mktemp("data")), odd_rows()
     for name in SCHEMAS:
         folder.write(name, given.rows(name) + added.get(name, []))

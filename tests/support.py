@@ -2,6 +2,7 @@
 
 import csv
 import math
+import os
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -10,6 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -73,6 +75,13 @@ class DataFolder:
             return connection.sql(statement).to_arrow_table()
 
 
+def given_tables(scale: str) -> DataFolder:
+    """The test tables of one size, in the folder that ``TEST_DATA_DIR`` names."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return DataFolder(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 def points_frame(spark: SparkSession, points: np.ndarray) -> DataFrame:
     """The rows of a matrix as embeddings, with ids from 0."""
     return small_frame(spark, enumerate(points.tolist()), "doc_id bigint, embedding array<double>")
