@@ -35,7 +35,7 @@ from themeloom.streaming import documents
         quality.model_perplexity,
         embeddings.pool_word_vectors,
         themes.centroid_distances,
-        wording.parse_sentences_statistical,
+        wording.lemma_sentences_learned_ends,
         documents.stream_emerging_terms,
     ],
 )

@@ -140,7 +140,7 @@ def test_recogniser_beats_a_list_of_seen_names_on_unseen_essays(spark, data, out
     assert all(0 <= start < end <= len(unseen[key]) for key, start, end in marks)
     assert all(a[0] != b[0] or a[2] <= b[1] for a, b in pairwise(marks))
 
-    found = wording.recognize_entities_statistical(spark, data.path, models=output).collect()
+    found = wording.mark_learned_names(spark, data.path, models=output).collect()
     plain = PlainLanguage(data)
     rewritten = {key: plain.normalize(text)[0] for key, text in unseen.items()}
     checked = [row for row in found if row.response_id in rewritten]
@@ -153,7 +153,7 @@ def test_recogniser_beats_a_list_of_seen_names_on_unseen_essays(spark, data, out
 def test_sentence_ends_are_found_in_unseen_essays_without_punctuation(spark, data):
     plain, unseen = PlainLanguage(data), raw_essays(data, data_split="inference")
     found = defaultdict(list)
-    for key, _, lemmas in sorted(as_tuples(wording.parse_sentences_statistical(spark, data.path))):
+    for key, _, lemmas in sorted(as_tuples(wording.lemma_sentences_learned_ends(spark, data.path))):
         found[key].append(lemmas)
 
     def ends(sentences_of):
@@ -175,5 +175,5 @@ def test_a_capitalised_word_within_a_sentence_keeps_its_form(spark, folder, outp
     schema = "word string, opening_small double, opening_capital double, closing double"
     odds = small_frame(spark, [("the", -9.0, 9.0, 0.0)], schema)
     model_store(Store(spark, output)).save("segmenter", odds, unseen=unseen_odds)
-    parsed = wording.parse_sentences_statistical(spark, folder.path, models=output)
+    parsed = wording.lemma_sentences_learned_ends(spark, folder.path, models=output)
     assert_same(parsed, [(2, 0, ["walker", "met", "walkers"]), (2, 1, ["the", "walker", "left"])])

@@ -1,10 +1,7 @@
-"""Document vectors pooled from the term vectors of several encoders, and stacked.
-
-Both operators replace ``phrased_text`` by an ``embedding`` and by ``known_terms``, the number of
-occurrences that some encoder has. An encoder that has none of a document's terms gives zeros.
-"""
+"""Document vectors pooled from the term vectors of several encoders, and stacked."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,75 +25,29 @@ from themeloom.operators.side_table import SideTable
 
 # The pretrained encoders in stacking order, with the size of their term vectors.
 ENCODERS = {"bidir": 48, "backward": 32, "forward": 32}
-# For each of them in context: the size of its output, and the places around a term that it reads.
-CONTEXT_SIZES = {"bidir": 3072, "backward": 2048, "forward": 2048}
-CONTEXT_STEPS = {"bidir": (-3, -2, -1, 1, 2, 3), "backward": (1, 2, 3), "forward": (-3, -2, -1)}
 
 _DOCUMENTS_AT_ONCE = 2_000
-_TERMS_AT_ONCE = 256
-
-
-def context_layer(encoder: str) -> np.ndarray:
-    """The fixed random weights from a term's vector and its context to an encoder's output."""
-    inputs = 2 * ENCODERS[encoder]
-    random = np.random.RandomState(list(ENCODERS).index(encoder))
-    weights = random.uniform(-1, 1, (inputs, CONTEXT_SIZES[encoder])) / np.sqrt(inputs)
-    return weights.astype(np.float32)
 
 
-class _MeanEncoder:
-    """Turns documents into vectors. Their entries are terms in text order and add up to 1."""
+class _Encoder(NamedTuple):
+    tokens: pa.ChunkedArray
+    vectors: np.ndarray
 
-    number_type = "double"
-
-    def __init__(self, name: str, size: int, word_vectors: pa.Table):
+    @classmethod
+    def of(cls, word_vectors: pa.Table, name: str, size: int) -> "_Encoder":
         own = word_vectors.filter(pc.equal(word_vectors["encoder"], name))
-        self.tokens = own["token"]
-        self.vectors = to_matrix(own["vec"], size)
-
-    def encode(self, documents: SparseRows) -> np.ndarray:
-        return documents.times(self.vectors)
-
+        return cls(own["token"], to_matrix(own["vec"], size))
 
-class _ContextEncoder(_MeanEncoder):
-    number_type = "float"
 
-    def __init__(self, name: str, size: int, word_vectors: pa.Table):
-        super().__init__(name, size, word_vectors)
-        self.layer = context_layer(name)
-        self.steps = np.array(CONTEXT_STEPS[name])
-
-    def _with_context(
-        self, documents: SparseRows, places: np.ndarray, owner: np.ndarray
-    ) -> np.ndarray:
-        near = places[:, None] + self.steps
-        inside = near >= documents.offsets[owner, None]
-        inside &= near < documents.offsets[owner + 1, None]
-        neighbours = self.vectors[documents.columns[near * inside]]
-        context = np.einsum("ts,tsd->td", inside * 0.5 ** np.abs(self.steps), neighbours)
-        return np.hstack([self.vectors[documents.columns[places]], context], dtype=np.float32)
-
-    def encode(self, documents: SparseRows) -> np.ndarray:
-        pooled = np.zeros((len(documents.sizes), self.layer.shape[1]), np.float32)
-        owners = documents.rows
-        for start in range(0, len(owners), _TERMS_AT_ONCE):
-            places = np.arange(start, min(start + _TERMS_AT_ONCE, len(owners)))
-            hidden = self._with_context(documents, places, owners[places]) @ self.layer
-            present = np.unique(owners[places])
-            shares = (owners[places] == present[:, None]) * documents.values[places]
-            pooled[present] += shares.astype(np.float32) @ np.maximum(hidden, 0, out=hidden)
-        return pooled
-
-
-def _pool_batch(batch: pa.RecordBatch, encoders: Sequence[_MeanEncoder]) -> pa.RecordBatch:
+def _pool_batch(batch: pa.RecordBatch, encoders: Sequence[_Encoder]) -> pa.RecordBatch:
     tokens = split_tokens(batch["phrased_text"])
     forms = tokens.values.dictionary_encode()
     vectors, known = [], np.zeros(len(forms), dtype=bool)
     for encoder in encoders:
         rows = positions_in(forms.dictionary, encoder.tokens)[to_numpy(forms.indices)]
         owner = tokens.owner[rows >= 0]
-        shares = 1 / np.bincount(owner)[owner]
-        vectors.append(encoder.encode(SparseRows.of(owner, rows[rows >= 0], shares, tokens.texts)))
+        shares = SparseRows.of(owner, rows[rows >= 0], 1 / np.bincount(owner)[owner], tokens.texts)
+        vectors.append(shares.times(encoder.vectors))
         known |= rows >= 0
     return with_columns(
         batch,
@@ -106,36 +57,21 @@ def _pool_batch(batch: pa.RecordBatch, encoders: Sequence[_MeanEncoder]) -> pa.R
     )
 
 
-def _pool(
-    documents: DataFrame,
-    word_vectors: DataFrame,
-    sizes: Mapping[str, int],
-    kind: type[_MeanEncoder],
-) -> DataFrame:
-    def pool(batches: Batches, table: pa.Table) -> Batches:
-        encoders = [kind(name, size, table) for name, size in sizes.items()]
-        for batch in batches:
-            for start in range(0, batch.num_rows, _DOCUMENTS_AT_ONCE):
-                yield _pool_batch(batch.slice(start, _DOCUMENTS_AT_ONCE), encoders)
-
-    table = SideTable.of(word_vectors.where(F.col("encoder").isin(*sizes)), max(sizes.values()))
-    added = f"known_terms int, embedding array<{kind.number_type}>"
-    schema = changed_schema(documents, ["phrased_text"], added)
-    return table.map(documents, pool, schema, "token", distinct_terms())
-
-
 def pool_vectors(
     documents: DataFrame, word_vectors: DataFrame, encoders: Mapping[str, int] = ENCODERS
 ) -> DataFrame:
-    """The mean vector of each document's term occurrences, per encoder."""
-    return _pool(documents, word_vectors, encoders, _MeanEncoder)
+    """Replace ``phrased_text`` by an ``embedding``: the mean of its terms' vectors, per encoder.
 
+    ``known_terms`` counts the occurrences that some encoder has. An encoder that has none of a
+    document's terms gives zeros.
+    """
 
-def pool_in_context(documents: DataFrame, word_vectors: DataFrame) -> DataFrame:
-    """The mean over each document's terms of a rectified random layer on the term and its context.
+    def pool(batches: Batches, table: pa.Table) -> Batches:
+        loaded = [_Encoder.of(table, name, size) for name, size in encoders.items()]
+        for batch in batches:
+            for start in range(0, batch.num_rows, _DOCUMENTS_AT_ONCE):
+                yield _pool_batch(batch.slice(start, _DOCUMENTS_AT_ONCE), loaded)
 
-    The context is the vectors of the nearest terms, each counting half as much as the one before.
-    A wide untrained layer over pretrained vectors stands in for a trained sentence encoder, as in
-    Wieting and Kiela (2019).
-    """
-    return _pool(documents, word_vectors, ENCODERS, _ContextEncoder)
+    table = SideTable.of(word_vectors.where(F.col("encoder").isin(*encoders)))
+    schema = changed_schema(documents, ["phrased_text"], "known_terms int, embedding array<double>")
+    return table.map(documents, pool, schema, "token", distinct_terms())

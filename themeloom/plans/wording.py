@@ -83,7 +83,7 @@ def lemma_sentences(spark: SparkSession, data_dir: str, output: str | None = Non
     return _as_token_lists(sentences)
 
 
-def parse_sentences_statistical(
+def lemma_sentences_learned_ends(
     spark: SparkSession, data_dir: str, output: str | None = None, models: str | None = None
 ) -> DataFrame:
     """Split essays into sentences of lemmas without relying on their punctuation.
@@ -127,7 +127,7 @@ def learn_name_recognizer(
     return marks.select("response_id", *names.SPAN)
 
 
-def recognize_entities_statistical(
+def mark_learned_names(
     spark: SparkSession, data_dir: str, output: str | None = None, models: str | None = None
 ) -> DataFrame:
     """Mark people, places and bodies in the essays after the spelling rules, with their kind.
