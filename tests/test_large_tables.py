@@ -72,3 +72,29 @@ def test_ordering_splits_a_group_that_holds_most_rows(spark, many_partitions):
         quantiles,
         [(k, float(np.quantile([a for t, _, a in rows if t == k], 0.9))) for k in range(3)],
     )
+
+
+def test_long_keys_are_not_broadcast_however_few_they_are(spark, little_broadcast):
+    table = spark.range(3).selectExpr("repeat(string(id), 1 + id * 300) AS key", "100 AS uses")
+    assert_same(sharing.common_keys(table, "uses"), [("0", 100)])
+    assert_same(sharing.join_skewed(table.select("key"), table, ["key"], "uses"), table)
+
+
+def test_wide_sums_are_added_block_by_block_in_a_tree(spark, monkeypatch):
+    monkeypatch.setattr(sharing, "TASKS_PER_SUM", 2)
+    width = 8_200
+
+    def diagonal(batch):
+        cells = np.zeros((width, width), np.int8)
+        cells[batch["id"], batch["id"]] = 1
+        return cells
+
+    rows = spark.range(0, 3 * width, numPartitions=3).selectExpr(f"id % {width} AS id")
+    total = sharing.sum_over_batches(rows, diagonal, (width, width))
+    assert total.trace() == total.sum() == 3 * width
+
+
+def test_top_lists_may_be_long(spark):
+    rows = spark.range(5_000).selectExpr("id % 2 AS team", "id")
+    top = ordering.top_per_group(rows, ["team"], ["id"], 1_500, "place")
+    assert_same(top, [(n % 2, n, n // 2 + 1) for n in range(3_000)])

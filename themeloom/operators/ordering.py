@@ -15,8 +15,6 @@ from themeloom.operators.side_table import SideTable
 from themeloom.runtime import materialize, scratch_path
 
 MAX_BATCHES = 10_000
-# Up to this many rows per group, Spark applies a rank limit in each task before the shuffle.
-MAX_TOP_ROWS = 1_000
 # monotonically_increasing_id() holds the partition above this bit and the row's place below it.
 PLACE_BITS = 33
 
@@ -24,9 +22,13 @@ PLACE_BITS = 33
 def top_per_group(
     frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
-    """The first ``count`` rows of each group, ranked from 1. Groups may be of any size."""
-    if not 0 < count <= MAX_TOP_ROWS:
-        raise ValueError(f"a top list has 1 to {MAX_TOP_ROWS} rows, not {count}")
+    """The first ``count`` rows of each group, ranked from 1.
+
+    Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` rows, every task cuts its part of a
+    group down to that many before the shuffle.
+    """
+    if count < 1:
+        raise ValueError(f"a top list has at least one row, not {count}")
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return frame.withColumn(rank, position).where(F.col(rank) <= count)
 

@@ -42,7 +42,7 @@ class Counts(NamedTuple):
         single = common.where("last_word IS NULL").select("first_word", "occurrences")
         for end in ("first", "last"):
             side = single.toDF(f"{end}_word", f"{end}_count")
-            pairs = join_skewed(pairs, side, [f"{end}_word"], f"{end}_count", self.entries)
+            pairs = join_skewed(pairs, side, [f"{end}_word"], f"{end}_count")
         return pairs.select(*PAIR, "pair_count", "first_count", "last_count")
 
 
@@ -127,7 +127,7 @@ def compare_settings(
     )
     phrases = materialize(counts.pairs(min(min_counts)).withColumn("bits", bits).where("bits > 0"))
     occurring = word_occurrences(documents, connectors, key)
-    found = join_skewed(occurring, phrases, PAIR, "pair_count", counts.entries)
+    found = join_skewed(occurring, phrases, PAIR, "pair_count")
     essays = found.groupBy(key).agg(F.bit_or("bits").alias("bits"))
 
     def per_setting(frame: DataFrame, amount: str) -> Row:
@@ -178,5 +178,5 @@ def estimate_counts(
         lambda: materialize_counted(loads.where(F.col("load") > more_than)),
         hashed.agg(sketch).first,
     )
-    likely = join_skewed(occurring, busy, ["counter"], "load", busy_counters)
+    likely = join_skewed(occurring, busy, ["counter"], "load")
     return Counts(materialize(_count(likely)), entries)

@@ -4,23 +4,26 @@ Dictionaries, phrase models and topic weights grow with the corpus. They are bro
 fit in ``spark.themeloom.broadcastBytes`` and reach the tasks through joins beyond that.
 """
 
-import math
+from collections import defaultdict
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from themeloom.functions.arrays import Batches, to_numpy
+from themeloom.functions.arrays import Batches, from_matrix, to_numpy
+from themeloom.runtime import materialize
 
 BROADCAST_SETTING = "spark.themeloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 MAX_COLLECTED_ROWS = 200_000
-MAX_SUMMED_CELLS = 64_000_000
-
-_BYTES_PER_KEY = 128
-_MANY_CELLS = 1_000_000
+# What a row costs in a broadcast hash table, besides its values.
+ROW_OVERHEAD_BYTES = 120
+CELLS_PER_BLOCK = 65_536
+TASKS_PER_SUM = 1_000
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -28,9 +31,34 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def broadcast_rows(spark: SparkSession, numbers_per_row: int = 0) -> int:
-    """How many rows of a short key and ``numbers_per_row`` doubles may be broadcast."""
-    return broadcast_bytes(spark) // (_BYTES_PER_KEY + 8 * numbers_per_row)
+def broadcast_rows(spark: SparkSession, numbers_per_row: int) -> int:
+    """How many rows of nothing but so many numbers may be broadcast; at least one."""
+    return max(1, broadcast_bytes(spark) // (ROW_OVERHEAD_BYTES + 8 * numbers_per_row))
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(_value_bytes(f"{value}.`{part.name}`", part.dataType) for part in kind)
+    if not isinstance(kind, ArrayType):
+        return "8"
+    each = _value_bytes("item", kind.elementType)
+    summed = f"aggregate({value}, 0L, (so_far, item) -> so_far + {each})"
+    return f"coalesce({f'{each}L * size({value})' if each.isdigit() else summed}, 0)"
+
+
+def row_bytes(frame: DataFrame) -> Column:
+    """What each row of a frame takes up when it is broadcast."""
+    values = (_value_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return F.expr(" + ".join([f"{ROW_OVERHEAD_BYTES}L", *values]))
+
+
+def measure_for_broadcast(frame: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute and keep a frame, and tell from its size on the cluster whether it fits."""
+    measured = Observation()
+    kept = materialize(frame.observe(measured, F.sum(row_bytes(frame)).alias("bytes")))
+    return kept, (measured.get["bytes"] or 0) <= broadcast_bytes(frame.sparkSession)
 
 
 def collect_bounded(frame: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
@@ -41,54 +69,66 @@ def collect_bounded(frame: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS
     return [Row(**values) for values in table.to_pylist()]
 
 
+def _block_row(group: int, first: int, amounts: np.ndarray) -> pa.RecordBatch:
+    cells = from_matrix(amounts[None])
+    return pa.record_batch({"group": [group], "first": [first], "amounts": cells})
+
+
+def _add_blocks(batches: Batches) -> Batches:
+    sums = defaultdict(float)
+    for batch in batches:
+        for first, amounts in zip(batch["first"].to_pylist(), batch["amounts"]):
+            sums[first] += to_numpy(amounts.values)
+    return (_block_row(0, first, amounts) for first, amounts in sums.items())
+
+
 def sum_over_batches(
     frame: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
     """Add up an array of fixed shape that ``measure`` computes from each batch of rows.
 
-    The tasks' sums meet in a shuffle, so only one array is collected however many tasks ran.
+    Each task hands on its sum in blocks of cells. These are added within groups of tasks and then
+    across the groups, so only one array is collected however many tasks ran.
     """
-    if math.prod(shape) > MAX_SUMMED_CELLS:
-        raise ValueError(f"an array of shape {shape} is too large to collect")
-    if math.prod(shape) > _MANY_CELLS:
-        # Each task's sum may be larger than its input, so there should be just one task per core.
-        frame = frame.coalesce(frame.sparkSession.sparkContext.defaultParallelism)
 
     def task_sum(batches: Batches) -> Batches:
         amounts = np.zeros(shape)
         for batch in batches:
             amounts += measure(batch)
-        cells = np.flatnonzero(amounts)
-        yield from pa.table({"cell": cells, "amount": amounts.flat[cells]}).to_batches(_MANY_CELLS)
-
-    partial = frame.mapInArrow(task_sum, "cell bigint, amount double")
-    summed = partial.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
-    total = np.zeros(shape)
-    total.flat[to_numpy(summed["cell"])] = to_numpy(summed["amount"])
+        group = TaskContext.get().partitionId() // TASKS_PER_SUM
+        for first in range(0, amounts.size, CELLS_PER_BLOCK):
+            if (block := amounts.ravel()[first : first + CELLS_PER_BLOCK]).any():
+                yield _block_row(group, first, block)
+
+    schema = "group bigint, first bigint, amounts array<double>"
+    blocks = frame.mapInArrow(task_sum, schema)
+    for _ in range(2):
+        blocks = blocks.repartition("group", "first").mapInArrow(_add_blocks, schema)
+    summed, total = blocks.toArrow(), np.zeros(shape)
+    for first, amounts in zip(summed["first"].to_pylist(), summed["amounts"]):
+        total.ravel()[first : first + len(amounts)] = to_numpy(amounts.values)
     return total
 
 
 def common_keys(table: DataFrame, frequency: str) -> DataFrame:
-    """The rows of a table with a high ``frequency``, marked for broadcast.
+    """The rows of a table with a high ``frequency`` for their size, marked for broadcast.
 
-    Fewer than n rows can each hold more than an n-th of the total, which bounds their number.
+    Each holds a greater share of the total frequency than it takes of the broadcast limit, so
+    together they stay below that limit.
     """
     (total,) = table.agg(F.sum(frequency)).first()
-    least = (total or 0) // (broadcast_rows(table.sparkSession) + 1)
+    least = row_bytes(table) * ((total or 0) / broadcast_bytes(table.sparkSession))
     return F.broadcast(table.where(F.col(frequency) > least))
 
 
-def join_skewed(
-    rows: DataFrame, table: DataFrame, key: list[str], frequency: str, at_most: int | None = None
-) -> DataFrame:
+def join_skewed(rows: DataFrame, table: DataFrame, key: list[str], frequency: str) -> DataFrame:
     """Inner-join rows to a table with one row per key, where a few keys hold most of the rows.
 
     A table too large to broadcast is split by its ``frequency`` column: the common keys are
-    broadcast, and only rows with rare keys are shuffled. ``at_most`` is a known bound on the
-    table's rows, which saves counting them if it is low enough.
+    broadcast, and only rows with rare keys are shuffled.
     """
-    limit = broadcast_rows(rows.sparkSession)
-    if (at_most is not None and at_most <= limit) or table.count() <= limit:
+    (size,) = table.agg(F.sum(row_bytes(table))).first()
+    if (size or 0) <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(table), key)
     common = common_keys(table, frequency)
     rare_rows = rows.join(common, key, "left_anti")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import Batches, contiguous, from_matrix, positions_in, to_matrix
-from themeloom.operators.sharing import broadcast_bytes, broadcast_rows, sum_over_batches
+from themeloom.operators.sharing import measure_for_broadcast, sum_over_batches
 from themeloom.runtime import materialize
 
 ROWS_PER_BLOCK = 20_000
@@ -43,14 +43,12 @@ class SideTable(ABC):
     frame: DataFrame
 
     @staticmethod
-    def of(frame: DataFrame, numbers_per_row: int = 0) -> "SideTable":
-        """Check a frame's size, fetching no more rows than could be broadcast."""
-        spark = frame.sparkSession
-        limit = broadcast_rows(spark, numbers_per_row)
-        head = frame.limit(limit + 1).toArrow()
-        if head.num_rows <= limit and head.nbytes <= broadcast_bytes(spark):
-            return SmallTable(spark, head.combine_chunks())
-        return LargeTable(materialize(frame))
+    def of(frame: DataFrame) -> "SideTable":
+        """Compute a frame once, and fetch it only if its measured size allows a broadcast."""
+        kept, fits = measure_for_broadcast(frame)
+        if fits:
+            return SmallTable(frame.sparkSession, kept.toArrow().combine_chunks())
+        return LargeTable(kept)
 
     @property
     @abstractmethod

@@ -50,7 +50,7 @@ def _starting_model(
         lambda uniform: 1 - F.log(uniform) * F.col("doc_freq") / num_topics,
     )
     terms = dictionary.withColumns({"eta": F.lit(eta), "weights": weights}).select(*TERM_COLUMNS)
-    return TopicModel(SideTable.of(terms, num_topics), np.full(num_topics, alpha), 0, 0)
+    return TopicModel(SideTable.of(terms), np.full(num_topics, alpha), 0, 0)
 
 
 def _gather_evidence(

@@ -96,8 +96,8 @@ def unknown_rates(documents: DataFrame, model_terms: DataFrame) -> DataFrame:
 
     Each token carries one flag per model, so the text is joined once however many models there are.
     """
-    sizes = dict(collect_bounded(model_terms.groupBy("model_key").count(), "the list of models"))
-    flags = {model: f"known_to_{number}" for number, model in enumerate(sorted(sizes))}
+    models = collect_bounded(model_terms.select("model_key").distinct(), "the list of models")
+    flags = {model: f"known_to_{number}" for number, (model,) in enumerate(sorted(models))}
     known = model_terms.groupBy("token").agg(
         F.max("doc_freq").alias("doc_freq"),
         *(F.max(F.col("model_key") == model).alias(flag) for model, flag in flags.items()),
@@ -120,7 +120,7 @@ def unknown_rates(documents: DataFrame, model_terms: DataFrame) -> DataFrame:
         )
     )
     seen = (
-        join_skewed(occurring, known, ["token"], "doc_freq", at_most=sum(sizes.values()))
+        join_skewed(occurring, known, ["token"], "doc_freq")
         .groupBy("doc_id")
         .agg(*(F.max(name).alias(name) for name in ["app_year", *flags.values()]))
         .groupBy("app_year")

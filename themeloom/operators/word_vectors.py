@@ -60,7 +60,7 @@ def learn_vectors(
     matrix and its transpose, so co-occurrence counts without any pair of terms being listed.
     """
     start = F.transform(hashed_uniforms("token", size, seed), lambda uniform: uniform - 0.5)
-    basis = SideTable.of(dictionary.select(*_TERM_COLUMNS, start.alias("vec")), size)
+    basis = SideTable.of(dictionary.select(*_TERM_COLUMNS, start.alias("vec")))
     bags = basis.prepare(bags)
     for _ in range(PASSES):
         basis, singular_values = _refine_basis(bags, basis, documents, size)

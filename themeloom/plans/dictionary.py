@@ -164,7 +164,7 @@ def write_sparse_corpus(spark: SparkSession, data_dir: str, output: str | None =
     )
     columns = corpus.dictionary.read().withColumn("matrix_column", F.col("token_id") + 1)
     return (
-        join_skewed(read_coordinates(matrix), columns, ["matrix_column"], "doc_freq", shape[1])
+        join_skewed(read_coordinates(matrix), columns, ["matrix_column"], "doc_freq")
         .join(numbering.read(), "matrix_row")
         .select("doc_id", "token", "matrix_row", "matrix_column", "occurrences")
     )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from themeloom.operators import theme_text
 from themeloom.operators.centroids import (
-    EMBEDDING_SIZE,
     MAX_ITERATIONS,
     Centres,
     bin_distances,
@@ -40,7 +39,7 @@ def _themed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    centres = SideTable.of(theme_centroids(spark, data_dir).drop("documents"), EMBEDDING_SIZE)
+    centres = SideTable.of(theme_centroids(spark, data_dir).drop("documents"))
     measured = with_centroid_distance(_themed_embeddings(spark, data_dir), centres, "theme")
     return measured.select("doc_id", "applicant_id", "app_year", "theme", "topic_distance")
 

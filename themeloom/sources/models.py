@@ -50,7 +50,7 @@ def save_model(models: Store, model: TopicModel, **notes: object) -> Version:
 def read_model(version: Version) -> TopicModel:
     """Load a version that ``save_model`` wrote."""
     notes, alpha = version.notes, np.array(version.notes["alpha"])
-    terms = SideTable.of(version.read(), len(alpha))
+    terms = SideTable.of(version.read())
     return TopicModel(terms, alpha, notes["docs_seen"], notes["updates_done"], version.name)
 
 
@@ -88,7 +88,7 @@ def load_model(
         listed, terms = run_together(
             spark,
             lambda: catalogue(spark, folder),
-            lambda: SideTable.of(_catalogued_terms(spark, folder, key), num_topics),
+            lambda: SideTable.of(_catalogued_terms(spark, folder, key)),
         )
         for row in listed:
             if (row.model_key, row.num_topics) == (key, num_topics):
