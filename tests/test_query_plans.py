@@ -1,8 +1,12 @@
 """Properties of the physical plans that the jobs' cost at scale depends on."""
 
+import re
+
 import pytest
 
-from themeloom.plans import answers, cleaning, dictionary, embeddings, scoring
+from themeloom.operators.cleaning import application_ledger, surviving_applications
+from themeloom.plans import answers, cleaning, dictionary, embeddings, scoring, wording
+from themeloom.runtime import session_settings
 from themeloom.sources import tables
 
 
@@ -44,3 +48,17 @@ def test_reports_shuffle_no_essays(plan_of, job):
     shuffles = [step for step in plan_of(job).split("\n\n") if ") Exchange\n" in step]
     assert shuffles
     assert not any("resp_motive#" in step or "essay#" in step for step in shuffles)
+
+
+def cleaned_table(spark, data_dir):
+    submissions = tables.load_submissions(spark, data_dir)
+    return surviving_applications(submissions, application_ledger(submissions))
+
+
+@pytest.mark.parametrize("job", [cleaned_table, wording.join_entity_spans])
+def test_essays_are_shuffled_once(spark, plan_of, job):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        shuffles = [step for step in plan_of(job).split("\n\n") if ") Exchange\n" in step]
+    # On its way through a deduplication, a text is called 'first'.
+    carrying_text = [s for s in shuffles if re.search(r"\b(resp_motive|essay|text|first)#", s)]
+    assert len(carrying_text) == 1 < len(shuffles)

@@ -50,10 +50,20 @@ def to_submissions(responses: DataFrame, *extra: ColumnSpec) -> DataFrame:
     return typed.withColumn("digest", fingerprint("raw_app_year", "essay"))
 
 
+def answer_rows(responses: DataFrame, column: str, *others: Column | str) -> DataFrame:
+    """The rows that have a value in ``column``, which becomes ``text``; copies are still there."""
+    answered = responses.where(F.col(column).isNotNull())
+    return answered.select("response_id", *others, F.col(column).alias("text"))
+
+
+def without_copies(rows: DataFrame) -> DataFrame:
+    """One row per ``response_id``, partitioned by it so that a join on it moves no text again."""
+    return rows.dropDuplicates(["response_id"])
+
+
 def distinct_answers(responses: DataFrame, column: str, *others: Column | str) -> DataFrame:
     """One row per response that has a value in ``column``, which becomes ``text``."""
-    answered = responses.where(F.col(column).isNotNull())
-    return answered.select("response_id", *others, F.col(column).alias("text")).distinct()
+    return without_copies(answer_rows(responses, column, *others))
 
 
 def badly_keyed(submissions: DataFrame) -> DataFrame:
@@ -90,9 +100,7 @@ def surviving_applications(submissions: DataFrame, ledger: DataFrame) -> DataFra
     """The processed table: one row per application of an applicant who is not excluded."""
     surviving = ledger.where(F.col("outcome").isin("single_character", "placeholder", "kept"))
     return (
-        submissions.where(IS_APPLICATION)
-        .select("response_id", "essay")
-        .distinct()
+        without_copies(submissions.where(IS_APPLICATION).select("response_id", "essay"))
         .join(surviving, "response_id")
         .select("response_id", *APPLICATION, usable_answer("essay").alias("answer"))
     )

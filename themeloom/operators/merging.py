@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.functions.text import usable_answer
-from themeloom.operators.cleaning import APPLICANT, APPLICATION, IS_APPLICATION
+from themeloom.operators.cleaning import APPLICANT, APPLICATION, IS_APPLICATION, without_copies
 
 STATE_SCHEMA = (
     "data_split string, applicant_id bigint, app_year int, "
@@ -54,7 +54,7 @@ def table_changes(advanced: DataFrame, submissions: DataFrame) -> DataFrame:
     """The rows to insert into the processed table and, marked ``deleted``, those to take back."""
     either = "stack(2, id_before, true, id_after, false) AS (response_id, deleted)"
     ids = advanced.where("id_before IS DISTINCT FROM id_after").selectExpr(*APPLICATION, either)
-    essays = submissions.where(IS_APPLICATION).select("response_id", "essay").distinct()
+    essays = without_copies(submissions.where(IS_APPLICATION).select("response_id", "essay"))
     return (
         ids.where("response_id IS NOT NULL")
         .join(essays, "response_id", "left")

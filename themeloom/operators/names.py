@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from themeloom.functions.arrays import Batches, changed_schema, with_columns
 from themeloom.functions.matching import PhraseFinder, leftmost_longest
 from themeloom.functions.text import WORD_CHARACTER, fuse_spans, split_leading_article
+from themeloom.operators.cleaning import without_copies
 from themeloom.operators.ordering import top_per_group
 from themeloom.operators.side_table import SideTable
 
@@ -57,28 +58,33 @@ def span_text() -> Column:
     return F.expr("substring(text, start_char + 1, end_char - start_char)")
 
 
-def valid_spans(texts: DataFrame, entity_spans: DataFrame) -> DataFrame:
-    """One row per distinct marked span that lies within its response's text.
-
-    The row holds the text's columns, the span, and the first of the span's kinds in name order.
-    """
+def _spans_within(measured: DataFrame, entity_spans: DataFrame) -> DataFrame:
     marked = (
         entity_spans.select("response_id", F.inline("spans"))
         .where("0 <= start_char AND start_char < end_char")
         .groupBy("response_id", *SPAN)
         .agg(F.min("kind").alias("kind"))
     )
-    measured = texts.withColumn("_length", F.length("text"))
     return measured.join(marked, "response_id").where("end_char <= _length").drop("_length")
 
 
+def valid_spans(texts: DataFrame, entity_spans: DataFrame) -> DataFrame:
+    """One row per distinct marked span that lies within its response's text.
+
+    The row holds the text's columns, the span, and the first of the span's kinds in name order.
+    """
+    return _spans_within(texts.withColumn("_length", F.length("text")), entity_spans)
+
+
 def with_marked_spans(texts: DataFrame, entity_spans: DataFrame) -> DataFrame:
     """Add ``spans`` that cover all valid marked spans of a text, and their number, ``spans_used``.
 
-    Only the longest span from each start is listed, so no list is longer than its text.
+    Only the longest span from each start is listed, so no list is longer than its text. Copies of
+    a response are dropped. The spans are checked against lengths, so the texts are shuffled once.
     """
+    lengths = texts.select("response_id", F.length("text").alias("_length"))
     per_text = (
-        valid_spans(texts, entity_spans)
+        _spans_within(without_copies(lengths), entity_spans)
         .groupBy("response_id", "start_char")
         .agg(F.max("end_char").alias("end_char"), F.count("*").alias("spans_used"))
         .groupBy("response_id")
@@ -87,7 +93,7 @@ def with_marked_spans(texts: DataFrame, entity_spans: DataFrame) -> DataFrame:
             F.sum("spans_used").cast("int").alias("spans_used"),
         )
     )
-    return texts.join(per_text, "response_id", "left").fillna({"spans_used": 0})
+    return without_copies(texts).join(per_text, "response_id", "left").fillna({"spans_used": 0})
 
 
 def top_mentions(texts: DataFrame, entity_spans: DataFrame, count: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from themeloom.functions.parsing import parse_year
 from themeloom.operators import names, recognizer, spelling
-from themeloom.operators.cleaning import distinct_answers
+from themeloom.operators.cleaning import answer_rows, distinct_answers
 from themeloom.operators.lemmas import lemmatize, sentence_rows
 from themeloom.operators.segmenter import Segmenter, learn_segmenter, restore_sentence_ends
 from themeloom.runtime import materialize
@@ -57,7 +57,8 @@ def term_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_entity_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuse each name that the outside recogniser marked into one token."""
     spans = load_table(spark, data_dir, "entity_spans")
-    fused = names.fuse_names(names.with_marked_spans(_essays(spark, data_dir), spans))
+    essays = answer_rows(load_table(spark, data_dir, "responses"), MAIN_ANSWER)
+    fused = names.fuse_names(names.with_marked_spans(essays, spans))
     return fused.selectExpr("response_id", "spans_used", "text AS joined_text")
 
 
