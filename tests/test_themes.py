@@ -4,8 +4,11 @@ import numpy as np
 import pytest
 
 from tests.plain_models import usable_embeddings
-from tests.support import as_tuples, assert_same, text_of, versions
+from tests.support import as_tuples, assert_same, lines, text_of, versions
+from themeloom.operators.centroids import distance_table, refine_by_kmeans, with_two_nearest
+from themeloom.operators.sharing import BROADCAST_SETTING
 from themeloom.plans import themes, themes_sql
+from themeloom.runtime import session_settings
 
 
 @pytest.mark.parametrize(
@@ -40,9 +43,9 @@ def test_theme_documents_are_written_in_order(spark, data, many_partitions, outp
 def test_distance_matrix_is_written_with_its_shape(spark, data, output):
     expected = data.sql(themes_sql.DISTANCES_BETWEEN_CENTROIDS)
     assert_same(themes.centroid_distance_matrix(spark, data.path, output), expected)
-    written = versions(output)[0] / "matrix.tsv"
+    written = lines(output, "centroid_distances")
     matrix = np.loadtxt(written)
-    assert written.read_text().startswith(f"#{len(matrix)}\t{len(matrix)}\n")
+    assert written[0] == f"#{len(matrix)}\t{len(matrix)}"
     assert matrix.ravel() == pytest.approx(
         [distance for *_, distance in sorted(as_tuples(expected))]
     )
@@ -72,3 +75,17 @@ def test_a_single_theme_has_no_runner_up(spark, folder):
     folder.write("phrased_docs", [dict(doc_id=1, reader_theme=4), dict(doc_id=2)])
     folder.write("doc_vectors", [dict(doc_id=n, embedding=[0.0] * 111 + [n]) for n in (1, 2)])
     assert_same(themes.assign_nearest_theme(spark, folder.path), [(2, 4, 1.0, None, None)])
+
+
+def test_thousands_of_themes_are_broadcast_in_parts(spark):
+    count = 2_500
+    centres = spark.range(count).selectExpr("int(id) AS theme", "array(id * 10D, 0D) AS centroid")
+    points = spark.range(count - 1).selectExpr("id AS doc_id", "array(id * 10D + 5, 0) embedding")
+    with session_settings(spark, {BROADCAST_SETTING: 150_000}):
+        nearest = with_two_nearest(points, centres).drop("embedding")
+        assert_same(nearest, [(n, n, 5.0, n + 1, 5.0) for n in range(count - 1)])
+        assigned, moved = refine_by_kmeans(points, centres)
+        assert_same(assigned, [(n, n, 0.0) for n in range(count - 1)])
+        assert moved.count() == count
+        cells = distance_table(centres, "theme")
+        assert cells.where("distance = 10 * abs(theme_a - theme_b)").count() == count**2

@@ -1,24 +1,29 @@
 """Centroids and distances to them, for rows that hold ``doc_id`` and ``embedding``."""
 
+import math
+from collections.abc import Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import Batches, changed_schema, from_matrix, to_matrix, with_columns
-from themeloom.functions.sparse import sum_by_label
+from themeloom.functions.arrays import Batches, from_matrix, to_matrix, to_numpy, with_columns
 from themeloom.functions.vectors import embedding_fault, ordered_list, squared_distance
 from themeloom.operators.ordering import interpolated_quantile, with_group_positions
-from themeloom.operators.sharing import collect_bounded, sum_over_batches
+from themeloom.operators.sharing import broadcast_bytes, row_bytes
 from themeloom.operators.side_table import SideTable
-from themeloom.runtime import materialize
+from themeloom.runtime import materialize, small_frame
 
 EMBEDDING_SIZE = 112
-MAX_CENTRES = 2_000
 MAX_ITERATIONS = 100
 
+_NEAREST = ["theme", "distance", "second_theme", "second_distance"]
+_DISTANCES_AT_ONCE = 4_000_000
+
 
 class Centres(NamedTuple):
     """A few centroids in memory: their ``labels`` in ascending order, and their ``points``."""
@@ -27,11 +32,10 @@ class Centres(NamedTuple):
     points: np.ndarray
 
     @classmethod
-    def collect(cls, table: DataFrame, label: str) -> "Centres":
-        """Collect a table from ``centroids``."""
-        rows = sorted(collect_bounded(table.select(label, "centroid"), "centroids", MAX_CENTRES))
-        points = np.array([row.centroid for row in rows]) if rows else np.empty((0, 0))
-        return cls(np.array([row[label] for row in rows], dtype=np.int32), points)
+    def of(cls, table: pa.Table) -> "Centres":
+        """The centres of a table of one or more labels, each with its ``centroid``."""
+        labels, points = table.sort_by(table.column_names[0]).columns
+        return cls(to_numpy(labels), to_matrix(points, len(points[0])))
 
     def to_table(self, label: str) -> pa.Table:
         """One row per label with its ``centroid``."""
@@ -41,9 +45,15 @@ class Centres(NamedTuple):
         """The distances between the centres themselves."""
         return self.distances_from(self.points)
 
-    def distances_in(self, batch: pa.RecordBatch) -> np.ndarray:
-        """``distances_from`` the embeddings of a batch."""
-        return self.distances_from(to_matrix(batch["embedding"], self.points.shape[1]))
+    def distances_in(
+        self, batches: Batches, column: str
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        """Slices of the batches, each with the ``distances_from`` its vectors in ``column``."""
+        step = max(1, _DISTANCES_AT_ONCE // len(self.labels))
+        for batch in batches:
+            for first in range(0, batch.num_rows, step):
+                rows = batch.slice(first, step)
+                yield rows, self.distances_from(to_matrix(rows[column], self.points.shape[1]))
 
     def distances_from(self, points: np.ndarray) -> np.ndarray:
         """The Euclidean distance from each point to each centre, free of cancellation errors."""
@@ -147,79 +157,93 @@ def bin_distances(measured: DataFrame, label: str, width: float) -> DataFrame:
     )
 
 
-def distance_table(spark: SparkSession, centres: Centres, label: str) -> DataFrame:
-    """The distance between each two centres, in both orders."""
-    size = len(centres.labels)
-    cells = {
-        f"{label}_a": np.repeat(centres.labels, size),
-        f"{label}_b": np.tile(centres.labels, size),
-        "distance": centres.distance_matrix().ravel(),
-    }
-    return spark.createDataFrame(pa.table(cells))
-
-
-def two_nearest(frame: DataFrame, centres: Centres) -> DataFrame:
-    """Replace ``embedding`` by the nearest and second nearest ``theme`` and their ``distance``."""
-
-    def assign(batches: Batches) -> Batches:
-        for batch in batches if len(centres.labels) else ():
-            distances = centres.distances_in(batch)
-            order = np.argsort(distances, axis=1, kind="stable")[:, :2]
-            themes, lengths = centres.labels[order], np.take_along_axis(distances, order, axis=1)
-            alone = np.full(batch.num_rows, len(centres.labels) == 1)
-            yield with_columns(
-                batch,
-                ["embedding"],
-                theme=pa.array(themes[:, 0]),
-                distance=pa.array(lengths[:, 0]),
-                second_theme=pa.array(themes[:, -1], mask=alone),
-                second_distance=pa.array(lengths[:, -1], mask=alone),
-            )
-
-    added = "theme int, distance double, second_theme int, second_distance double"
-    return frame.mapInArrow(assign, changed_schema(frame, ["embedding"], added))
-
-
-def _move_centres(
-    frame: DataFrame, centres: Centres, earlier: Centres | None
-) -> tuple[Centres, bool]:
-    """One step of k-means, and whether any row lies with another centre than the step before."""
-    count, size = centres.points.shape
-
-    def measure(batch: pa.RecordBatch) -> np.ndarray:
-        points = to_matrix(batch["embedding"], size)
-        nearest = centres.distances_from(points).argmin(axis=1)
-        before = earlier.distances_from(points).argmin(axis=1) if earlier else -1
-        members, sums = sum_by_label(nearest, points, np.ones(len(points)), count)
-        return np.column_stack([np.bincount(nearest, nearest != before, count), members, sums])
-
-    totals = sum_over_batches(frame.select("embedding"), measure, (count, size + 2))
-    newcomers, members, sums = np.hsplit(totals, [1, 2])
-    moved = np.where(members > 0, sums / np.maximum(members, 1), centres.points)
-    return Centres(centres.labels, moved), bool(newcomers.any())
+def _shared_parts(centres: DataFrame, label: str) -> Iterator[Broadcast]:
+    """A table of centroids, broadcast in as many parts as its measured size calls for."""
+    table, spark = centres.select(label, "centroid"), centres.sparkSession
+    (size,) = table.agg(F.sum(row_bytes(table))).first()
+    parts = math.ceil((size or 0) / broadcast_bytes(spark))
+    for part in range(parts):
+        if rows := table.where(F.pmod(F.xxhash64(label), F.lit(parts)) == part).toArrow():
+            yield spark.sparkContext.broadcast(rows)
+
+
+def distance_table(centres: DataFrame, label: str) -> DataFrame:
+    """The distance between each two centroids, in both orders."""
+
+    def measure(part: Broadcast, batches: Batches) -> Batches:
+        others = Centres.of(part.value)
+        for rows, distances in others.distances_in(batches, "centroid"):
+            own = np.repeat(to_numpy(rows[label]), len(others.labels))
+            cells = [own, np.tile(others.labels, rows.num_rows), distances.ravel()]
+            yield pa.record_batch(cells, [f"{label}_a", f"{label}_b", "distance"])
+
+    schema = f"{label}_a int, {label}_b int, distance double"
+    parts = (partial(measure, part) for part in _shared_parts(centres, label))
+    columns = (centres.mapInArrow(measure_part, schema) for measure_part in parts)
+    return reduce(DataFrame.union, columns, small_frame(centres.sparkSession, [], schema))
+
+
+def _keep_two_nearest(part: Broadcast, batches: Batches) -> Batches:
+    centres = Centres.of(part.value)
+    for rows, distances in centres.distances_in(batches, "embedding"):
+        earlier = [to_numpy(rows[name].fill_null(0)) for name in _NEAREST[::2]]
+        lengths = [to_numpy(rows[name].fill_null(np.inf)) for name in _NEAREST[1::2]]
+        themes = np.column_stack([*earlier, np.broadcast_to(centres.labels, distances.shape)])
+        distances = np.column_stack([*lengths, distances])
+        columns = []
+        for best in np.lexsort((themes, distances))[:, :2].T:
+            theme, length = (values[np.arange(len(best)), best] for values in (themes, distances))
+            columns += [pa.array(values, mask=np.isinf(length)) for values in (theme, length)]
+        yield with_columns(rows, _NEAREST, **dict(zip(_NEAREST, columns)))
+
+
+def with_two_nearest(frame: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add the nearest and second nearest ``theme`` and their ``distance``; ties go to the lowest.
+
+    Centroids too many to broadcast at once take a pass for each part. None gives no rows.
+    """
+    kinds = zip(_NEAREST, ["int", "double"] * 2)
+    judged = frame.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds})
+    for number, part in enumerate(_shared_parts(centres, "theme")):
+        earlier = materialize(judged) if number else judged
+        judged = earlier.mapInArrow(partial(_keep_two_nearest, part), earlier.schema)
+    return judged.where("theme IS NOT NULL")
+
+
+def _moved_centres(assigned: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each centre at the mean of its ``members``, a digest of whom tells if they ``changed``."""
+    means = (
+        assigned.select("theme", F.xxhash64("doc_id").alias("id"), F.posexplode("embedding"))
+        .groupBy("theme", "pos")
+        .agg(F.avg("col").alias("mean"), F.bit_xor("id").alias("ids"))
+        .groupBy("theme")
+        .agg(ordered_list("mean", "pos").alias("mean"), F.max("ids").alias("ids"))
+    )
+    return centres.join(means, "theme", "left").selectExpr(
+        "theme",
+        "coalesce(mean, centroid) AS centroid",
+        "ids AS members",
+        "NOT ids <=> members AS changed",
+    )
 
 
 def refine_by_kmeans(
-    frame: DataFrame, centres: Centres, max_iterations: int = MAX_ITERATIONS
-) -> tuple[DataFrame, Centres]:
-    """Lloyd's k-means from given centres, until no row changes sides; one pass per iteration.
+    frame: DataFrame, centres: DataFrame, max_iterations: int = MAX_ITERATIONS
+) -> tuple[DataFrame, DataFrame]:
+    """Lloyd's k-means from given centroids, until no row changes sides.
 
     Returns the rows with their ``theme`` and ``distance`` in place of the embedding, and the final
-    centres. A centre without members stays where it is. (MLlib's KMeans picks its own start.)
+    centroids. A centre without members stays where it is. (MLlib's KMeans picks its own start.)
     """
-    assigning = None
-    for _ in range(max_iterations if len(centres.labels) else 0):
-        moved, changed = _move_centres(frame, centres, assigning)
-        assigning, centres = centres, moved
-        if not changed:
+    if max_iterations < 1:
+        raise ValueError("k-means takes at least one iteration")
+    centres = materialize(centres.selectExpr("theme", "centroid", "bigint(NULL) AS members"))
+    for _ in range(max_iterations):
+        assigned = with_two_nearest(frame, centres).select(*frame.columns, "theme")
+        centres = materialize(_moved_centres(assigned, centres))
+        if centres.where("changed").isEmpty():
             break
-
-    def assign(batches: Batches) -> Batches:
-        for batch in batches if assigning else ():
-            nearest = assigning.distances_in(batch).argmin(axis=1)
-            theme = centres.labels[nearest]
-            distance = centres.distances_in(batch)[np.arange(batch.num_rows), nearest]
-            yield with_columns(batch, ["embedding"], theme=theme, distance=distance)
-
-    schema = changed_schema(frame, ["embedding"], "theme int, distance double")
-    return frame.mapInArrow(assign, schema), centres
+    centres = centres.select("theme", "centroid")
+    measured = with_centroid_distance(assigned, SideTable.of(centres), "theme")
+    others = frame.drop("embedding").columns
+    return measured.selectExpr(*others, "theme", "topic_distance AS distance"), centres

@@ -5,18 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from themeloom.operators import theme_text
 from themeloom.operators.centroids import (
     MAX_ITERATIONS,
-    Centres,
     bin_distances,
     centroids,
     distance_table,
     refine_by_kmeans,
     summarise_distances,
-    two_nearest,
     usable_embeddings,
     with_centroid_distance,
+    with_two_nearest,
 )
 from themeloom.operators.side_table import SideTable
-from themeloom.runtime import cached
+from themeloom.runtime import cached, materialize_counted
 from themeloom.sources.lines import save_grouped_text
 from themeloom.sources.matrices import save_square_matrix
 from themeloom.sources.models import model_store
@@ -86,9 +85,10 @@ def centroid_distance_matrix(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Show how alike the themes are by the distances between their centroids."""
-    centres = Centres.collect(theme_centroids(spark, data_dir), "theme")
-    save_square_matrix(Store.open(spark, output), "centroid_distances", centres.distance_matrix())
-    return distance_table(spark, centres, "theme")
+    centres, count = materialize_counted(theme_centroids(spark, data_dir))
+    distances = distance_table(centres, "theme")
+    save_square_matrix(Store.open(spark, output), "centroid_distances", distances, count)
+    return distances
 
 
 def assign_nearest_theme(
@@ -99,7 +99,7 @@ def assign_nearest_theme(
     saved = models.save("theme_centroids", theme_centroids(spark, data_dir))
     unread = load_table(spark, data_dir, "phrased_docs").where("reader_theme IS NULL")
     embeddings = _embeddings(spark, data_dir).join(unread, "doc_id", "left_semi")
-    return two_nearest(embeddings, Centres.collect(saved.read(), "theme"))
+    return with_two_nearest(embeddings, saved.read()).drop("embedding")
 
 
 def refine_themes_kmeans(
@@ -109,9 +109,8 @@ def refine_themes_kmeans(
     max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Spread the readers' themes over all documents by k-means, starting from their centroids."""
-    start = Centres.collect(theme_centroids(spark, data_dir), "theme")
+    start = theme_centroids(spark, data_dir)
     with cached(_embeddings(spark, data_dir)) as embeddings:
         assigned, centres = refine_by_kmeans(embeddings, start, max_iterations)
-    final = spark.createDataFrame(centres.to_table("theme")).coalesce(1)
-    model_store(Store.open(spark, output)).save("refined_centres", final)
+    model_store(Store.open(spark, output)).save("refined_centres", centres)
     return assigned

@@ -1,9 +1,10 @@
-"""Matrices as text, for tools outside Spark: the sparse corpus and small square tables."""
+"""Matrices as text, for tools outside Spark: the sparse corpus and square tables."""
 
-import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from themeloom.runtime import counted
+from themeloom.functions.vectors import ordered_list
+from themeloom.runtime import counted, small_frame
 from themeloom.sources import files
 from themeloom.sources.store import Store, Version
 
@@ -37,7 +38,17 @@ def read_coordinates(version: Version) -> DataFrame:
     return version.spark.read.csv(version.path, _CELL_SCHEMA, sep=" ", mode="FAILFAST")
 
 
-def save_square_matrix(store: Store, dataset: str, matrix: np.ndarray) -> Version:
-    """Write a small matrix as tab-separated text, after a '#' line with its shape."""
-    lines = ("\t".join(map(repr, row)) for row in [matrix.shape, *matrix.tolist()])
-    return store.save_text(dataset, "matrix.tsv", "#" + "\n".join(lines) + "\n")
+def save_square_matrix(store: Store, dataset: str, cells: DataFrame, size: int) -> Version:
+    """Write cells of row, column and value as tab-separated text, after a '#' line of the shape.
+
+    The part files, read in the order of their names, make up the matrix.
+    """
+    values = F.array_join(ordered_list("value", "column").cast("array<string>"), "\t")
+    rows = cells.toDF("row", "column", "value").groupBy("row").agg(values.alias("line"))
+    shape = small_frame(store.spark, [(None, f"#{size}\t{size}")], "row int, line string")
+
+    def write(path: str) -> dict:
+        shape.union(rows).orderBy("row").select("line").write.text(path)
+        return {"shape": [size, size]}
+
+    return store.publish(dataset, write)
