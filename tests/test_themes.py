@@ -35,7 +35,7 @@ def test_theme_documents_are_written_in_order(spark, data, many_partitions, outp
         essays = sorted(
             (r["doc_id"], r["phrased_text"]) for r in data.rows("phrased_docs", reader_theme=theme)
         )
-        expected = "".join(f"{text} " for _, text in essays if text is not None)
+        expected = " ".join(text for _, text in essays if text is not None)
         assert text_of(versions(output)[0] / f"theme={theme}") == expected
     assert len(list((versions(output)[0] / "theme=0").glob("part-*"))) > 1
 

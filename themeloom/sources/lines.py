@@ -10,7 +10,9 @@ from themeloom.functions.text import (
     words,
 )
 from themeloom.operators.ordering import PLACE_BITS
+from themeloom.operators.sharing import measure_for_broadcast
 from themeloom.runtime import counted
+from themeloom.sources import files
 from themeloom.sources.store import Store, Version
 
 
@@ -40,15 +42,23 @@ def read_lines(spark: SparkSession, path: str, unescape: bool = False) -> DataFr
 def save_grouped_text(
     store: Store, dataset: str, ranged: DataFrame, group: str, order: str, text: str
 ) -> Version:
-    """Write each group's texts, each followed by a blank, to a folder of its own.
+    """Write each group's texts, joined by blanks, to a folder of its own.
 
     ``ranged`` is sorted in ranges by group and order, so that many tasks write one group and its
     files, read in the order of their names, give its texts in order.
     """
 
     def write(path: str) -> dict:
-        texts = ranged.sortWithinPartitions(group, order).select(group, text)
-        texts.write.partitionBy(group).text(path, lineSep=" ")
+        lasts, fits = measure_for_broadcast(ranged.groupBy(group).agg(F.max(order).alias(order)))
+        lasts = F.broadcast(lasts) if fits else lasts
+        earlier = ranged.join(lasts, [group, order], "left_anti")
+        # Only a broadcast join leaves the ranges as they are.
+        in_order = earlier.sortWithinPartitions if fits else earlier.orderBy
+        in_order(group, order).select(group, text).write.partitionBy(group).text(path, lineSep=" ")
+        # Spark ends every row with its separator, so each group's last text is written apart.
+        final = ranged.join(lasts, [group, order], "left_semi").hint("rebalance")
+        for row in final.toLocalIterator():
+            files.write_text(store.spark, f"{path}/{group}={row[group]}/part-last.txt", row[text])
         return {}
 
     return store.publish(dataset, write)
