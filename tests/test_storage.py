@@ -90,6 +90,12 @@ def test_command_line_options_follow_the_job():
     assert (parsed.ignore_case, parsed.whole_words) == (False, True)
 
 
+def test_a_command_that_saves_needs_an_output_folder(capsys):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["train_lda_variational", "data"])
+    assert "required: --output" in capsys.readouterr().err
+
+
 def test_command_line_runs_a_job(spark, data, monkeypatch, output):
     monkeypatch.setattr(
         cli, "session_builder", lambda name: SimpleNamespace(getOrCreate=lambda: spark)

@@ -22,7 +22,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     else:
         how = {"type": value_type}
     flag = "--" + parameter.name.replace("_", "-")
-    parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **how)
+    if parameter.name == "output":
+        # The default folder of a local session is gone as soon as the command ends.
+        parser.add_argument(flag, required=True, help="the folder to save to", **how)
+    else:
+        parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **how)
 
 
 def build_parser() -> argparse.ArgumentParser:
