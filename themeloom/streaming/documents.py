@@ -193,7 +193,9 @@ def stream_theme_centroids(
     quarantine = BatchTable(store, "quarantine", f"{SCHEMAS['doc_vectors']}, reason string")
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        themed = usable_embeddings(batch).join(themes, "doc_id")
+        # Ids rise with time, so this range lets the scan skip the files of other batches.
+        in_range = F.col("doc_id").between(*batch.agg(F.min("doc_id"), F.max("doc_id")).first())
+        themed = usable_embeddings(batch).join(themes.where(in_range), "doc_id")
         arrived = centroids(themed, "theme").drop("first_doc_id")
         run_together(
             spark,

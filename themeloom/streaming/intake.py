@@ -18,6 +18,7 @@ from themeloom.sources.store import Store
 from themeloom.sources.tables import MAIN_ANSWER, stream_table
 from themeloom.streaming.runner import run_stream
 
+_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _DELIVERY_KEY = [*APPLICATION, "digest"]
 _DELIVERY_SCHEMA = (
     "data_split string, applicant_id bigint, app_year int, digest string, motive string, "
@@ -146,5 +147,7 @@ def stream_daily_intake(
         # Spark saves its state only when the batch is computed, so a replay must compute it too.
         table.write(batch_no, materialize(changed_days))
 
-    run_stream(days, store, upsert, poll_seconds)
+    # A copy may come at any time, so every id is remembered; that state must not live on the heap.
+    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": _DISK_STATE}):
+        run_stream(days, store, upsert, poll_seconds)
     return table.read()
