@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from themeloom.operators.cleaning import application_ledger, surviving_applications
+from themeloom.operators.side_table import SideTable
 from themeloom.plans import answers, cleaning, dictionary, embeddings, scoring, wording
 from themeloom.runtime import session_settings
 from themeloom.sources import tables
@@ -62,3 +64,24 @@ def test_essays_are_shuffled_once(spark, plan_of, job):
     # On its way through a deduplication, a text is called 'first'.
     carrying_text = [s for s in shuffles if re.search(r"\b(resp_motive|essay|text|first)#", s)]
     assert len(carrying_text) == 1 < len(shuffles)
+
+
+def test_a_pass_with_a_large_model_moves_only_its_weights(spark, little_broadcast, capsys):
+    terms = SideTable.of(spark.range(100).selectExpr("id AS token_id", "array(1D) AS weights"))
+    bags = spark.range(1_000).selectExpr("array(id % 100) AS token_ids", "array(1) AS counts")
+    no_broadcast = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    with no_broadcast, terms.prepared(bags) as corpus:
+        keys = "token_id", F.col("token_ids")
+        one_pass = terms.map(corpus, lambda batches, _: batches, bags.schema, *keys)
+        one_pass.explain()
+        assert_same(one_pass, bags)
+    steps, cached_from = [], None
+    for line in capsys.readouterr().out.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if cached_from is None or depth <= cached_from:
+            cached_from = depth if "InMemoryRelation" in line else None
+            steps.append(line)
+    shuffles = [at for at, step in enumerate(steps) if "Exchange" in step]
+    bags_read, keys_read = (at for at, step in enumerate(steps) if "InMemoryTableScan" in step)
+    assert "token_ids" in steps[bags_read] and len(shuffles) == 2
+    assert bags_read < shuffles[0] < keys_read < shuffles[1]

@@ -18,7 +18,8 @@ from tests.support import (
     report_column,
     versions,
 )
-from themeloom.operators.topic_training import train_variational
+from themeloom.operators import topic_training
+from themeloom.operators.topic_training import train_by_assignment, train_variational
 from themeloom.plans import quality_sql, scoring, training
 from themeloom.plans.dictionary import Corpus
 from themeloom.sources.models import load_model
@@ -169,14 +170,37 @@ def test_training_from_raw_essays_restarts_and_serves_scoring(spark, data, outpu
     assert set(finished) == set(versions(output)) - set(versions(output, "inference"))
 
 
-def test_training_gives_the_same_model_without_broadcasting(spark, folder, output, request):
+@pytest.mark.parametrize("trainer", [train_variational, train_by_assignment])
+def test_the_model_is_the_same_without_broadcasting(spark, folder, output, request, trainer):
     write_two_planted_themes(folder)
     corpus = Corpus.build(Store(spark, output), load_documents(spark, folder.path))
 
     def train():
-        model = train_variational(corpus.bags, corpus.dictionary.read(), num_topics=2, passes=2)
+        model = trainer(corpus.bags, corpus.dictionary.read(), 2, 2)
         return as_tuples(model.terms.frame)
 
     broadcast = train()
     request.getfixturevalue("little_broadcast")
     assert_same(train(), broadcast, tolerance=1e-4)
+
+
+def test_a_hundred_sweeps_equal_reassigning_one_occurrence_at_a_time(spark, folder, output):
+    write_two_planted_themes(folder)
+    corpus = Corpus.build(Store(spark, output), load_documents(spark, folder.path))
+    start = topic_training.starting_terms(corpus.dictionary.read(), 3, 0.01, topic_training.SEED)
+    of_terms = {row.token: np.array(row.weights) for row in start.collect()}
+    documents = [words(text) for text in texts_of(folder)]
+    of_documents = np.full((len(documents), 3), 0.1)
+    for _ in range(100):
+        totals, earlier_terms, earlier_documents = sum(of_terms.values()), of_terms, of_documents
+        of_terms = {token: np.full(3, 0.01) for token in of_terms}
+        of_documents = np.full((len(documents), 3), 0.1)
+        for number, terms in enumerate(documents):
+            for term in terms:
+                chances = earlier_documents[number] * earlier_terms[term] / totals
+                of_terms[term] += chances / chances.sum()
+                of_documents[number] += chances / chances.sum()
+    model = train_by_assignment(corpus.bags, corpus.dictionary.read(), 3)
+    expected = [(token, weights.tolist()) for token, weights in of_terms.items()]
+    assert_same(model.terms.frame.select("token", "weights"), expected, tolerance=1e-7)
+    assert (model.updates_done, model.docs_seen) == (100, len(documents))

@@ -70,21 +70,6 @@ def fit_mixtures(
     return fitted
 
 
-def sweep_assignments(
-    bags: SparseRows, probabilities: np.ndarray, alpha: np.ndarray, sweeps: int
-) -> np.ndarray:
-    """Each document's occurrences per topic plus ``alpha``, after so many reassignments."""
-    probabilities, alpha = probabilities.astype(np.float32), alpha.astype(np.float32)
-    swept = np.tile(alpha, (len(bags.sizes), 1))
-    for documents, terms, counts in bags.blocks(len(alpha)):
-        factors, counts = _by_document_and_topic(probabilities, terms), counts.astype(np.float32)
-        mixtures = swept[documents]
-        for _ in range(sweeps):
-            mixtures = alpha + _topic_counts(factors, counts, mixtures)
-        swept[documents] = mixtures
-    return swept.astype(np.float64)
-
-
 def term_topic_counts(
     bags: SparseRows, mixtures: np.ndarray, term_factors: np.ndarray
 ) -> np.ndarray:
@@ -96,3 +81,12 @@ def term_topic_counts(
 def log_likelihood(bags: SparseRows, mixtures: np.ndarray, term_factors: np.ndarray) -> float:
     """The sum over all occurrences of ln(mixture . term factors)."""
     return float(bags.values @ np.log(_likelihoods(bags, mixtures, term_factors)))
+
+
+def reassign(
+    bags: SparseRows, mixtures: np.ndarray, term_factors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Split every occurrence over the topics once; the new counts of documents and of terms."""
+    ratios = bags._replace(values=bags.values / _likelihoods(bags, mixtures, term_factors))
+    of_terms = term_factors * ratios.transposed(len(term_factors)).times(mixtures)
+    return mixtures * ratios.times(term_factors), of_terms

@@ -5,7 +5,8 @@ whole side table, broadcast, or only the part that the batch needs is decided he
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from typing import NamedTuple
 
@@ -13,12 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import Batches, contiguous, from_matrix, positions_in, to_matrix
 from themeloom.operators.sharing import measure_for_broadcast, sum_over_batches
-from themeloom.runtime import materialize
+from themeloom.runtime import cached, materialize
 
 ROWS_PER_BLOCK = 20_000
 
@@ -37,6 +38,31 @@ class Tally(NamedTuple):
     overall: np.ndarray
 
 
+class Blocks(NamedTuple):
+    """Rows cut into blocks and dealt to ``tasks``, and the keys that each block has ``asked``."""
+
+    rows: DataFrame
+    asked: DataFrame
+    tasks: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, wanted: Column) -> "Blocks":
+        """Cut each partition of the rows into blocks; a partition stays one task."""
+        block = f"monotonically_increasing_id() div {ROWS_PER_BLOCK} AS _block"
+        cut = materialize(rows.selectExpr("*", "spark_partition_id() AS _part", block))
+        tasks = max(1, cut.rdd.getNumPartitions())
+        asked = cut.select(*_BLOCK, F.explode(wanted).alias(key)).distinct()
+        return cls(_dealt(cut, tasks), asked, tasks)
+
+
+Rows = DataFrame | Blocks
+
+
+def _dealt(frame: DataFrame, tasks: int) -> DataFrame:
+    """Send each block to the task of its partition: hashing so few keys loads tasks unevenly."""
+    return frame.toDF(*frame.columns).repartitionById(tasks, "_part").sortWithinPartitions(*_BLOCK)
+
+
 class SideTable(ABC):
     """A table for tasks to look things up in. Make one with ``SideTable.of``."""
 
@@ -55,14 +81,13 @@ class SideTable(ABC):
     def joinable(self) -> DataFrame:
         """The table as one side of a join, marked for broadcast if it is small."""
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """Do once what ``map`` would otherwise do anew in each of many passes over these rows."""
-        return rows
+    @contextmanager
+    def prepared(self, bags: DataFrame) -> Iterator[Rows]:
+        """Bags of words, ready for many passes with this table and with those made from it."""
+        yield bags
 
     @abstractmethod
-    def map(
-        self, rows: DataFrame, kernel: Kernel, schema: str, key: str, wanted: Column
-    ) -> DataFrame:
+    def map(self, rows: Rows, kernel: Kernel, schema: str, key: str, wanted: Column) -> DataFrame:
         """Run ``kernel(batches, table)`` over the rows; ``wanted`` lists each row's keys."""
 
     @abstractmethod
@@ -79,7 +104,7 @@ class SideTable(ABC):
 
     def accumulate(
         self,
-        bags: DataFrame,
+        bags: Rows,
         tally: Callable[[pa.RecordBatch, pa.Table], Tally],
         width: int,
         overall_rows: int = 0,
@@ -136,9 +161,7 @@ class SmallTable(SideTable):
     def _broadcast(self) -> Broadcast:
         return self._spark.sparkContext.broadcast(self._table)
 
-    def map(
-        self, rows: DataFrame, kernel: Kernel, schema: str, key: str, wanted: Column
-    ) -> DataFrame:
+    def map(self, rows: Rows, kernel: Kernel, schema: str, key: str, wanted: Column) -> DataFrame:
         shared = self._broadcast
         return rows.mapInArrow(lambda batches: kernel(batches, shared.value), schema)
 
@@ -158,14 +181,6 @@ class SmallTable(SideTable):
         return SmallTable(self._spark, table), collected.filter(pc.is_null(collected["token_id"]))
 
 
-def _by_block(frame: DataFrame) -> GroupedData:
-    """Group by block, dealing partitions out in turn: hashing so few keys loads tasks unevenly."""
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(configured, spark.sparkContext.defaultParallelism)
-    return frame.toDF(*frame.columns).repartitionById(tasks, "_part").groupBy(*_BLOCK)
-
-
 class LargeTable(SideTable):
     """A side table that stays distributed.
 
@@ -180,24 +195,25 @@ class LargeTable(SideTable):
     def joinable(self) -> DataFrame:
         return self.frame
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        if "_block" in rows.columns:
-            return rows
-        block = f"monotonically_increasing_id() div {ROWS_PER_BLOCK} AS _block"
-        return materialize(rows.selectExpr("*", "spark_partition_id() AS _part", block))
-
-    def map(
-        self, rows: DataFrame, kernel: Kernel, schema: str, key: str, wanted: Column
-    ) -> DataFrame:
+    @contextmanager
+    def prepared(self, bags: DataFrame) -> Iterator[Rows]:
+        """The bags and their keys are cached where they are needed, so only weights move."""
+        rows, asked, tasks = Blocks.of(bags, "token_id", F.col("token_ids"))
+        with cached(rows) as rows, cached(asked.repartition(tasks, "token_id")) as asked:
+            # The planner trusts the partitioning of a cache only once it is filled.
+            rows.count()
+            asked.count()
+            yield Blocks(rows, asked, tasks)
+
+    def map(self, rows: Rows, kernel: Kernel, schema: str, key: str, wanted: Column) -> DataFrame:
         def run_block(block: pa.Table, answers: pa.Table) -> pa.Table:
             batches = block.drop_columns(_BLOCK).combine_chunks().to_batches()
             table = answers.drop_columns(_BLOCK).combine_chunks()
             return pa.Table.from_batches(kernel(batches, table))
 
-        blocks = self.prepare(rows)
-        asked = blocks.select(*_BLOCK, F.explode(wanted).alias(key)).distinct()
-        answers = asked.join(self.frame, key)
-        return _by_block(blocks).cogroup(_by_block(answers)).applyInArrow(run_block, schema)
+        blocks = rows if isinstance(rows, Blocks) else Blocks.of(rows, key, wanted)
+        answers = _dealt(blocks.asked.join(self.frame, key), blocks.tasks).groupBy(*_BLOCK)
+        return blocks.rows.groupBy(*_BLOCK).cogroup(answers).applyInArrow(run_block, schema)
 
     def transform(self, change: Change, schema: str) -> SideTable:
         def change_batches(batches: Batches) -> Batches:

@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import from_matrix, to_matrix, to_numpy
 from themeloom.functions.dirichlet import digamma, expected_log, fit_dirichlet, inverse_digamma
-from themeloom.functions.mixtures import sweep_assignments, term_topic_counts
+from themeloom.functions.mixtures import reassign, term_topic_counts
 from themeloom.functions.vectors import hashed_uniforms
 from themeloom.operators.dictionary import read_bags
-from themeloom.operators.side_table import SideTable, Tally
+from themeloom.operators.side_table import Rows, SideTable, Tally
 from themeloom.operators.topic_model import TERM_COLUMNS, TERM_SCHEMA, TopicModel, batch_fitter
+from themeloom.runtime import materialize_counted
 
 SEED = 10101010
 PASSES = 10
 SWEEPS = 100
-SWEEPS_PER_EXCHANGE = 10
 ASSIGNMENT_ALPHA = 0.1
 ASSIGNMENT_ETA = 0.01
 
@@ -38,10 +38,8 @@ class _Evidence(NamedTuple):
     mean_log_mixture: np.ndarray | None
 
 
-def _starting_model(
-    dictionary: DataFrame, num_topics: int, alpha: float, eta: float, seed: int
-) -> TopicModel:
-    """A model whose topics are random variations on the terms' overall frequencies.
+def starting_terms(dictionary: DataFrame, num_topics: int, eta: float, seed: int) -> DataFrame:
+    """Terms whose topics are random variations on their overall frequencies.
 
     The noise is a hash of token and seed, so it does not depend on ids or on partitioning.
     """
@@ -49,12 +47,11 @@ def _starting_model(
         hashed_uniforms("token", num_topics, seed),
         lambda uniform: 1 - F.log(uniform) * F.col("doc_freq") / num_topics,
     )
-    terms = dictionary.withColumns({"eta": F.lit(eta), "weights": weights}).select(*TERM_COLUMNS)
-    return TopicModel(SideTable.of(terms), np.full(num_topics, alpha), 0, 0)
+    return dictionary.withColumns({"eta": F.lit(eta), "weights": weights}).select(*TERM_COLUMNS)
 
 
 def _gather_evidence(
-    bags: DataFrame, model: TopicModel, precision: type[np.floating] = np.float64
+    bags: Rows, model: TopicModel, precision: type[np.floating] = np.float64
 ) -> _Evidence:
     """Fit every document's mixture, and count each term's expected occurrences in each topic."""
     fit = batch_fitter(model, precision)
@@ -102,7 +99,7 @@ def _refitted(model: TopicModel, evidence: _Evidence) -> TopicModel:
     return TopicModel(terms, model.alpha, evidence.documents, model.updates_done + 1)
 
 
-def refit_once(bags: DataFrame, model: TopicModel) -> TopicModel:
+def refit_once(bags: Rows, model: TopicModel) -> TopicModel:
     """One pass of batch variational Bayes: the weights are learned anew from this corpus alone."""
     return _refitted(model, _gather_evidence(bags, model))
 
@@ -129,30 +126,32 @@ def train_variational(
 
     Mixtures are fitted in single precision, which is faster and far within their tolerance.
     """
-    model = _starting_model(dictionary, num_topics, 1 / num_topics, 1 / num_topics, seed)
-    bags = model.terms.prepare(bags)
-    for _ in range(passes):
-        evidence = _gather_evidence(bags, model, np.float32)
-        model = _refitted(model, evidence)
-        if evidence.mean_log_mixture is not None:
-            alpha = fit_dirichlet(evidence.mean_log_mixture, model.alpha)
-            model = _with_better_eta(replace(model, alpha=alpha))
+    terms = SideTable.of(starting_terms(dictionary, num_topics, 1 / num_topics, seed))
+    model = TopicModel(terms, np.full(num_topics, 1 / num_topics), 0, 0)
+    with terms.prepared(bags) as corpus:
+        for _ in range(passes):
+            evidence = _gather_evidence(corpus, model, np.float32)
+            model = _refitted(model, evidence)
+            if evidence.mean_log_mixture is not None:
+                alpha = fit_dirichlet(evidence.mean_log_mixture, model.alpha)
+                model = _with_better_eta(replace(model, alpha=alpha))
     return model
 
 
-def _reassign(bags: DataFrame, model: TopicModel, sweeps: int) -> TopicModel:
-    alpha, totals, topics = model.alpha, model.totals, model.num_topics
+def _sweep(bags: Rows, counts: SideTable, totals: np.ndarray) -> tuple[SideTable, np.ndarray]:
+    """Reassign every occurrence once; the new counts, and the occurrences in each topic."""
+    topics = len(totals)
 
     def tally(batch: pa.RecordBatch, table: pa.Table) -> Tally:
         documents, positions = read_bags(batch, table)
-        probabilities = to_matrix(table["weights"], topics)[positions] / totals
-        mixtures = sweep_assignments(documents, probabilities, alpha, sweeps - 1)
-        assigned = term_topic_counts(documents, mixtures, probabilities)
-        return Tally(positions, assigned, np.full((1, topics), batch.num_rows))
+        weights = to_matrix(table["weights"], topics)[positions]
+        own = documents.columns[documents.offsets[:-1]]
+        of_documents, assigned = reassign(documents, weights[own], weights / totals)
+        assigned[own] = of_documents
+        return Tally(positions, assigned, of_documents.sum(axis=0, keepdims=True))
 
-    counted, documents = model.terms.accumulate(bags, tally, topics, overall_rows=1)
-    terms = _reweigh(counted, topics)
-    return TopicModel(terms, alpha, int(documents[0, 0]), model.updates_done + 1)
+    counted, (occurrences,) = counts.accumulate(bags, tally, topics, overall_rows=1)
+    return _reweigh(counted, topics), occurrences
 
 
 def train_by_assignment(
@@ -160,16 +159,34 @@ def train_by_assignment(
 ) -> TopicModel:
     """Train by reassigning every occurrence to the topics, in fractions, sweep after sweep.
 
-    A fraction follows the document's and the term's counts in the topic, as a Gibbs sampler's
-    chances do (Asuncion et al. 2009). Tasks exchange term counts every ``SWEEPS_PER_EXCHANGE``
-    sweeps (Newman et al. 2009) and then rebuild their document counts, so no state per document is
-    ever stored. A weight minus its term's prior is the number of occurrences assigned.
+    A fraction follows the document's and the term's counts in the topic after the sweep before,
+    as a Gibbs sampler's chances do (Asuncion et al. 2009). A weight minus its term's prior is the
+    number of occurrences assigned.
+
+    Both kinds of counts share one table, so the bags never have to be rewritten: a document has a
+    row under a negative id, which leads its bag with a count of zero.
     """
-    model = _starting_model(dictionary, num_topics, ASSIGNMENT_ALPHA, ASSIGNMENT_ETA, seed)
-    bags = model.terms.prepare(bags)
-    for remaining in reversed(range(sweeps, 0, -SWEEPS_PER_EXCHANGE)):
-        model = _reassign(bags, model, min(remaining, SWEEPS_PER_EXCHANGE))
-    return model
+    numbered, documents = materialize_counted(
+        bags.selectExpr(
+            "array_prepend(token_ids, -1 - monotonically_increasing_id()) AS token_ids",
+            "array_prepend(counts, 0) AS counts",
+        )
+    )
+    of_documents = numbered.select(
+        F.col("token_ids")[0].alias("token_id"),
+        F.lit(ASSIGNMENT_ALPHA).alias("eta"),
+        F.array_repeat(F.lit(ASSIGNMENT_ALPHA), num_topics).alias("weights"),
+    )
+    of_terms = starting_terms(dictionary, num_topics, ASSIGNMENT_ETA, seed)
+    sums = ("eta", *(f"weights[{topic}]" for topic in range(num_topics)))
+    prior, *totals = of_terms.selectExpr(*(f"coalesce(sum({value}), 0)" for value in sums)).first()
+    counts = SideTable.of(of_terms.unionByName(of_documents, allowMissingColumns=True))
+    with counts.prepared(numbered) as corpus:
+        for _ in range(sweeps if prior else 0):
+            counts, occurrences = _sweep(corpus, counts, np.array(totals))
+            totals = prior + occurrences
+    terms = counts.transform(lambda rows: rows.filter(to_numpy(rows["token_id"]) >= 0), TERM_SCHEMA)
+    return TopicModel(terms, np.full(num_topics, ASSIGNMENT_ALPHA), documents, sweeps)
 
 
 TRAINERS: dict[str, Callable[[DataFrame, DataFrame, int], TopicModel]] = {

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from themeloom.functions.arrays import from_matrix, to_matrix, to_numpy
 from themeloom.functions.vectors import hashed_uniforms
 from themeloom.operators.dictionary import read_bags
-from themeloom.operators.side_table import SideTable, Tally
+from themeloom.operators.side_table import Rows, SideTable, Tally
 
 VECTOR_SIZE = 48
 PASSES = 4
@@ -22,7 +22,7 @@ _BASIS_SCHEMA = "token_id bigint, token string, doc_freq bigint, vec array<doubl
 
 
 def _refine_basis(
-    bags: DataFrame, basis: SideTable, documents: int, size: int
+    bags: Rows, basis: SideTable, documents: int, size: int
 ) -> tuple[SideTable, np.ndarray]:
     """One step of subspace iteration. Returns the new basis and the singular values."""
 
@@ -61,9 +61,9 @@ def learn_vectors(
     """
     start = F.transform(hashed_uniforms("token", size, seed), lambda uniform: uniform - 0.5)
     basis = SideTable.of(dictionary.select(*_TERM_COLUMNS, start.alias("vec")))
-    bags = basis.prepare(bags)
-    for _ in range(PASSES):
-        basis, singular_values = _refine_basis(bags, basis, documents, size)
+    with basis.prepared(bags) as corpus:
+        for _ in range(PASSES):
+            basis, singular_values = _refine_basis(corpus, basis, documents, size)
 
     def to_unit_length(rows: pa.Table) -> pa.Table:
         vectors = to_matrix(rows["vec"], size) * np.sqrt(singular_values)

@@ -75,13 +75,13 @@ def refit_saved_model(
     store = Store.open(spark, output).restartable(inputs, start=start.version, passes=passes)
     result = model_store(store)
     corpus = result.save("refit/corpus", start.encode(load_documents(spark, data_dir, TRAINING)))
-    bags = start.terms.prepare(corpus.read())
 
     dataset = topics_dataset(num_topics)
     pass_stores = [*(result / f"refit/pass_{number}" for number in range(1, passes)), result]
     finished = list(takewhile(bool, (pass_store.finished(dataset) for pass_store in pass_stores)))
     model = read_model(finished[-1]) if finished else start
-    for pass_store in pass_stores[len(finished) :]:
-        model = refit_once(bags, model)
-        save_model(pass_store, model, updated_from=start.version)
+    with model.terms.prepared(corpus.read()) as bags:
+        for pass_store in pass_stores[len(finished) :]:
+            model = refit_once(bags, model)
+            save_model(pass_store, model, updated_from=start.version)
     return weight_rows(result.load(dataset))
