@@ -1,5 +1,6 @@
 """Cleaning of raw responses and of CSV exports."""
 
+import random
 from collections import Counter
 from datetime import date
 
@@ -193,3 +194,43 @@ def test_large_exports_are_cut_by_many_tasks_without_changing_a_record(
     }
     with session_settings(spark, small_pieces):
         assert_same(cleaning.read_export_files(spark, str(tmp_path)).drop("file_id"), expected)
+
+
+def test_a_stray_quote_is_text_and_broken_quoting_is_quarantined(spark, folder, output):
+    # These records are damaged on purpose.
+    records = ['1,2021,I am 6" taller now', '2,2021,"Be bold" is my motto', '3,2021,"a ""b"", c"']
+    text = "\n".join(["Applicant ID,App Year,Motive", *records, '4,2021,"never\nclosed'])
+    folder.write("export_files", [dict(file_id=1, csv_text=text)])
+    read = cleaning.read_export_files(spark, folder.path, output)
+    assert_same(read.select("motive"), [('I am 6" taller now',), ('a "b", c',)])
+    quarantined = Store(spark, output).load("quarantine").select("record")
+    assert_same(quarantined, [(records[1],), ('4,2021,"never\nclosed\n',)])
+
+
+def test_small_and_large_files_give_the_same_audit_and_quarantine(spark, tmp_path, monkeypatch):
+    # These files are random and damaged on purpose.
+    chance, header = random.Random(3), '﻿\r\nApplicant ID,App Year,"Motive"\r\n'
+    pieces = ["\n12,2021,", "\r\n7,2021,", '"', '""', ",", "\n", "\r", "essay é"]
+    texts = [header + "".join(chance.choices(pieces, k=300)) for _ in range(12)]
+    texts += [header, "\n\r\n\n", "Applicant ID,Essay\n" + "1,a\n" * 200, "\n" * 900 + texts[0][1:]]
+    texts += [header + '1,2021,"' + "a long essay\n" * 200 + '"']
+    (tmp_path / "training").mkdir()
+    for number, text in enumerate(texts):
+        (tmp_path / "training" / f"[{number}] 5%+ é.csv").write_bytes(text.encode())
+
+    def outcome():
+        records = exports.parse_exports(exports.load_exports(spark, str(tmp_path)))
+        audit = cleaning.audit_export_files(spark, str(tmp_path))
+        return map(as_tuples, (audit, exports.rejected(records), records.dropna(subset="record")))
+
+    whole = list(outcome())
+    monkeypatch.setattr(exports, "LARGE_FILE_BYTES", 0)
+    small_pieces = {
+        "spark.sql.files.maxPartitionBytes": 700,
+        "spark.sql.files.openCostInBytes": 0,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 20,
+    }
+    with session_settings(spark, small_pieces):
+        for in_parts, expected in zip(outcome(), whole):
+            assert_same(in_parts, expected)
+    assert len(whole[0]) == len(texts)

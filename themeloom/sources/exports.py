@@ -2,10 +2,9 @@
 
 Exports differ in the order of their columns, while Spark's CSV reader goes by position. So each
 file is one row, and it is cut into records and fields by expressions that follow its own header.
-A file too large to be one row is first cut into its records by many tasks at once.
+A file too large to be one row is first cut into runs of records, with the very same result.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +12,9 @@ from pyspark.sql import functions as F
 
 from themeloom.functions.parsing import parse_id, parse_year
 from themeloom.functions.text import BYTE_ORDER_MARK
-from themeloom.operators.ordering import total_before
-from themeloom.operators.sharing import collect_bounded
 from themeloom.operators.side_table import SideTable
-from themeloom.runtime import materialize
 from themeloom.sources import files
+from themeloom.sources.large_csv import record_runs
 from themeloom.sources.tables import ANY_FILE_AGE, INFERENCE, TRAINING, load_table, table_path
 
 # The declared schema of an export: the text columns that it must have, and their names once read.
@@ -31,10 +28,10 @@ FILE_FAULTS = ("empty", "bad_header")
 LARGE_FILE_BYTES = 16 * 1024 * 1024
 
 # A record ends at an LF or CRLF, and a field at a comma, unless these stand within quotes.
-_RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
-_FIELD = r'((?:"[^"]*+")++|[^,]*+),'
+# A quote that is not at the start of a field is plain text.
+_RECORD = r'(?:[^"\r\n]++|(?<![^,\n])(?:"[^"]*+"?)++|"|\r(?!\n))++'
+_FIELD = r'\G((?:"[^"]*+")++|(?!")[^,]*+),'
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_WILDCARD = re.compile(r"[\\*?\[\]{}]")
 _DELIVERY_STAMP = r"\A([0-9]{8}T[0-9]{6}\.[0-9]{6}Z)_"
 
 
@@ -50,6 +47,7 @@ def _unquote(field: Column) -> Column:
 def _read_headers(exports: DataFrame, titles: Sequence[str]) -> DataFrame:
     """Replace ``csv_text`` by its ``lines``, and add what the first of them tells."""
     text = F.coalesce("csv_text", F.lit(""))
+    text = F.when(text.endswith("\n"), text).otherwise(F.concat(text, F.lit("\n")))
     body = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     places = F.array(*(F.array_position("header", title) for title in titles))
     status = (
@@ -71,20 +69,25 @@ def parse_exports(exports: DataFrame, titles: Sequence[str] = TITLES) -> DataFra
 
     The file's other columns are kept. Added are its ``status`` ('ok' or one of ``FILE_FAULTS``),
     the ``record`` as delivered, the fields under the ``titles`` as ``RAW_FIELDS``, the typed
-    ``applicant_id`` and ``app_year``, and the first of ``RECORD_VERDICTS`` that applies.
+    ``applicant_id`` and ``app_year``, and the first of ``RECORD_VERDICTS`` that applies. A record
+    with a quoted field that is not closed, or that goes on after its closing quote, is 'ragged'.
+    Rows marked ``continued`` are later parts of a file, whose faults are not told again.
     """
     if len(titles) != len(RAW_FIELDS):
         raise ValueError("name the columns of the applicant id, the year and the essay")
     after_header = F.when(F.col("status") == "ok", F.slice("lines", 2, F.size("lines")))
     records = _read_headers(exports, titles).withColumn("record", F.explode_outer(after_header))
+    if "continued" in exports.columns:
+        records = records.where("record IS NOT NULL OR NOT continued")
     # Exploding a list of one keeps later filters from being pushed into the split and repeating it.
     split = records.withColumn("fields", F.explode(F.array(_fields("record"))))
     values = [
         _unquote(F.get("fields", F.get("places", index) - 1)).alias(name)
         for index, name in enumerate(RAW_FIELDS)
     ]
-    ragged = (F.size("fields") != F.col("width")).alias("ragged")
-    kept = exports.drop("csv_text").columns
+    all_read = "aggregate(fields, -1, (n, f) -> n + octet_length(f) + 1) = octet_length(record)"
+    ragged = F.expr(f"size(fields) != width OR NOT {all_read} AS ragged")
+    kept = exports.drop("csv_text", "continued").columns
     return _with_verdicts(split.select(*kept, "status", "record", ragged, *values))
 
 
@@ -120,49 +123,50 @@ def _as_exports(raw_files: DataFrame) -> DataFrame:
         F.split_part("path", F.lit("/"), F.lit(-2)).alias("data_split"),
         F.coalesce(stamped, "modificationTime").alias("delivered_at"),
         F.col("content").cast("string").alias("csv_text"),
+        "continued",
     )
 
 
-def _cut_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each record of these files as a small file of its own, after a copy of the header.
-
-    Lines are read in parallel. One ends a record if the quotes up to its end are even in number.
-    """
-    literal_paths = [_WILDCARD.sub(r"\\\g<0>", path) for path in paths]
-    lines = spark.read.text(literal_paths, lineSep="\n").selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_modification_time AS modificationTime",
-        "_metadata.file_block_start AS range_no",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line",
-        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
-    )
-    quoted = total_before(materialize(lines), "path", "line_no", "quotes", "earlier_quotes")
-    closed = quoted.selectExpr("*", "1 - (earlier_quotes + quotes) % 2 AS ends")
-    in_order = "sort_array(collect_list(struct(range_no, line_no, line))).line"
-    records = materialize(
-        total_before(closed, "path", "line_no", "ends", "record_no")
-        .groupBy("path", "modificationTime", "record_no")
-        .agg(F.array_join(F.expr(in_order), "\n").alias("record"))
-        .where(~F.col("record").isin("", "\r"))
-    )
-    headers = records.groupBy("path").agg(
-        F.min("record_no").alias("header_no"), F.min_by("record", "record_no").alias("header")
+def _cut_large_files(listed: DataFrame, paths: list[str]) -> DataFrame:
+    """These files in parts that can be parsed alone: all but the first get a copy of the header."""
+    runs = record_runs(listed.sparkSession, paths).where(F.col("text").rlike(_RECORD))
+    headers = runs.groupBy("path").agg(
+        F.min("place").alias("header_place"),
+        F.min_by(F.regexp_extract("text", _RECORD, 0), "place").alias("header"),
     )
-    headed = records.join(SideTable.of(headers).joinable, "path").where("record_no > header_no")
-    return headed.withColumn("content", F.concat_ws("\n", "header", "record", F.lit("")))
+    described = SideTable.of(listed.join(headers, "path", "left"))
+    continued = F.col("place") > F.col("header_place")
+    content = F.concat_ws("\r\n", F.when(continued, F.col("header")), "text")
+    parts = runs.join(described.joinable, "path").select(*listed.columns, content, continued)
+    blank = described.frame.where("header IS NULL").selectExpr(*listed.columns, "''", "false")
+    return parts.union(blank).toDF(*listed.columns, "content", "continued")
 
 
 def read_files(listed: DataFrame) -> DataFrame:
     """Turn rows of Spark's ``binaryFile`` source into exports; large files are read by path."""
     is_large = F.col("length") > LARGE_FILE_BYTES
-    exports = _as_exports(listed.where(~is_large))
-    if large := collect_bounded(listed.where(is_large).select("path"), "the list of large exports"):
-        pieces = _cut_large_files(listed.sparkSession, [row.path for row in large])
-        return exports.union(_as_exports(pieces))
+    exports = _as_exports(listed.where(~is_large).withColumn("continued", F.lit(False)))
+    large = listed.where(is_large).select("path", "modificationTime")
+    # These paths are part of the listing that the session already holds.
+    if paths := large.toArrow()["path"].to_pylist():
+        return exports.union(_as_exports(_cut_large_files(large, paths)))
     return exports
 
 
+def _list_files(spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:
+    return spark.read.load([*map(files.literal, paths)], "binaryFile", _FILE_SCHEMA, **options)
+
+
+def load_deliveries(spark: SparkSession, folder: str, csv_files: Sequence[str] = ()) -> DataFrame:
+    """New exports: the named files, wherever they lie, or else the folder's inference exports."""
+    if not csv_files:
+        return load_exports(spark, folder).where(F.col("data_split") == INFERENCE)
+    paths = [csv_files] if isinstance(csv_files, str) else list(dict.fromkeys(csv_files))
+    if missing := [path for path in paths if not path or not files.exists(spark, path)]:
+        raise FileNotFoundError(f"export files are missing: {missing}")
+    return read_files(_list_files(spark, paths)).withColumn("data_split", F.lit(INFERENCE))
+
+
 def _check_folder(spark: SparkSession, folder: str) -> None:
     if not folder or not files.exists(spark, folder):
         raise FileNotFoundError(f"export folder is missing: {folder}")
@@ -181,7 +185,7 @@ def load_exports(spark: SparkSession, folder: str) -> DataFrame:
     if not splits:
         raise FileNotFoundError(f"{folder} has no {TRAINING} or {INFERENCE} folder of exports")
     paths = [f"{folder}/{split}" for split in splits]
-    return read_files(spark.read.load(paths, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.csv"))
+    return read_files(_list_files(spark, paths, pathGlobFilter="*.csv"))
 
 
 def watch_exports(

@@ -1,5 +1,6 @@
 """Small-file access through Hadoop, so that every path Spark can read works here as well."""
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -22,6 +23,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def literal(path: str) -> str:
+    """A path in the form in which Spark's readers do not take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
     system, location = _locate(spark, path)
