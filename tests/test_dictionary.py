@@ -48,7 +48,7 @@ def test_merging_the_same_batch_again_changes_nothing(spark, data, output):
     for _ in range(2):
         merged = dictionary.merge_dictionary(spark, data.path, output)
         assert_same(merged, data.sql(dictionary_sql.MERGED_DICTIONARY))
-    assert len(versions(output)) == 1
+    assert {len(versions(path.parent)) for path in versions(output)} == {1}
 
 
 def test_sparse_corpus_is_a_coordinate_matrix_that_can_be_listed(spark, data, output):

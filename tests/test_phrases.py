@@ -47,14 +47,15 @@ def test_a_new_year_is_merged_without_redoing_the_earlier_ones(spark, data, fold
     folder.write("sentence_docs", data.rows("sentence_docs", app_year=2024))
     merged = phrases.merge_phrase_counts(spark, folder.path, output)
     assert_same(merged, data.sql(phrases_sql.PHRASES_BY_YEAR))
-    assert {path.parts[-3] for path in set(versions(output)) - set(earlier)} == {"as_of_2024"}
+    added = set(versions(output, "models")) - set(earlier)
+    assert {path.parts[-3] for path in added} == {"as_of_2024"}
 
 
-@pytest.mark.parametrize("counters", [100, 2**24])
-def test_estimated_phrases_are_close_to_the_exact_ones(spark, data, counters):
+@pytest.mark.parametrize("filter_bits", [100, None])
+def test_estimated_phrases_are_close_to_the_exact_ones(spark, data, filter_bits):
     sentences = [tokens for essay in essay_sentences(data).values() for tokens in essay]
     exact = PlainLanguage(data).learn(sentences, threshold=57)
-    estimated = phrases.approx_phrase_mining(spark, data.path, counters=counters)
+    estimated = phrases.approx_phrase_mining(spark, data.path, filter_bits=filter_bits)
     found = {tuple(pair): (count, score) for *pair, count, score in as_tuples(estimated)}
     assert {pair for pair, (_, score) in exact.items() if score > 63} <= set(found)
     for pair, (count, score) in found.items():

@@ -117,7 +117,7 @@ def test_no_year_is_skipped_or_learned_twice(spark, data, folder, output):
     assert_same(
         documents.stream_update_model(spark, folder.path, output), plain.weight_rows(), 1e-7
     )
-    assert len(versions(output)) == len(years)
+    assert len(versions(output, "models")) == len(years)
     assert load_model(spark, output).docs_seen == plain.docs_seen
 
 

@@ -65,21 +65,28 @@ def cut_dictionary(
     return numbered.select("token", "token_id", *frequencies.drop("token").columns)
 
 
-def extend_dictionary(
-    stored: DataFrame, frequencies: DataFrame, no_below: int = NO_BELOW
-) -> DataFrame:
-    """Add a batch's document frequencies to a dictionary; new terms get the next free ids."""
-    batch = frequencies.withColumnRenamed("doc_freq", "added")
-    known = stored.join(batch, "token", "left").selectExpr(
+def extend_dictionary(stored: DataFrame, changes: DataFrame, no_below: int = NO_BELOW) -> DataFrame:
+    """Add documents to a dictionary with a ``status``, or take back those whose ``sign`` is -1.
+
+    Terms that are still too rare are kept without an id, and get the next free ones once they
+    have ``no_below`` documents. No id ever changes.
+    """
+    added = materialize(
+        changes.select(F.explode(distinct_terms()).alias("token"), "sign")
+        .groupBy("token")
+        .agg(F.sum("sign").alias("added"))
+        .where("added <> 0")
+    )
+    merged = stored.join(added, "token", "full").selectExpr(
         "token",
         "token_id",
-        "doc_freq + coalesce(added, 0) AS doc_freq",
-        "if(added IS NULL, 'unchanged', 'updated') AS status",
+        "coalesce(doc_freq, 0) + coalesce(added, 0) AS doc_freq",
+        "if(status = 'unchanged' AND added <> 0, 'updated', coalesce(status, 'inserted')) status",
     )
     (first_free_id,) = stored.selectExpr("coalesce(max(token_id) + 1, 0)").first()
-    fresh = frequencies.where(F.col("doc_freq") >= no_below).join(stored, "token", "left_anti")
-    numbered = number_rows(fresh, ["token"], "token_id", start=first_free_id)
-    return known.unionByName(numbered.withColumn("status", F.lit("inserted")))
+    is_due = F.col("token_id").isNull() & (F.col("doc_freq") >= no_below)
+    numbered = number_rows(merged.where(is_due), ["token"], "token_id", start=first_free_id)
+    return merged.where(~is_due).unionByName(numbered)
 
 
 def encode_batches(batches: Batches, dictionary: pa.Table) -> Batches:

@@ -60,3 +60,28 @@ def table_changes(advanced: DataFrame, submissions: DataFrame) -> DataFrame:
         .join(essays, "response_id", "left")
         .select("response_id", *APPLICATION, usable_answer("essay").alias("answer"), "deleted")
     )
+
+
+def changes_by_batch(submissions: DataFrame) -> DataFrame:
+    """Per ``batch``, the rows that merging the batches in ascending order inserts and deletes.
+
+    It follows from ids and digests alone, so it holds however late a batch's rows have come.
+    """
+    of_year = f"PARTITION BY {', '.join(APPLICATION)} ORDER BY batch"
+    of_applicant = f"PARTITION BY {', '.join(APPLICANT)}"
+    return (
+        submissions.groupBy(*APPLICATION, "batch")
+        .agg(*map(F.expr, ("min(response_id) id", "min(digest) lowest", "max(digest) highest")))
+        .selectExpr(
+            "*",
+            f"min(id) OVER ({of_year} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) id_before",
+            f"min(lowest) OVER ({of_year}) <> max(highest) OVER ({of_year}) AS crowded",
+        )
+        .selectExpr("*", f"min(if(crowded, batch, NULL)) OVER ({of_applicant}) AS excluded_in")
+        .where("(id >= id_before OR batch >= excluded_in) IS NOT TRUE")
+        .selectExpr("batch", f"least(lead(batch) OVER ({of_year}), excluded_in) AS deleted_in")
+        .selectExpr("stack(2, batch, 1, 0, deleted_in, 0, 1) AS (batch, inserted, deleted)")
+        .where("batch IS NOT NULL")
+        .groupBy("batch")
+        .agg(F.sum("inserted").alias("inserted"), F.sum("deleted").alias("deleted"))
+    )

@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from themeloom.functions.text import words
-from themeloom.operators.sharing import join_skewed
+from themeloom.operators.sharing import broadcast_rows, join_skewed
 from themeloom.operators.vocabulary import SKETCH_BITS
 from themeloom.runtime import materialize, materialize_counted, run_together, small_frame
 
 MIN_COUNT = 5
 THRESHOLD = 60
-COUNTERS = 2**24
+FILTER_BITS_PER_WORD = 32
 PAIR = ["first_word", "middle", "last_word"]
 
 _SETTING_SCHEMA = "min_count int, threshold int, phrases bigint, occurrences bigint, essays bigint"
@@ -67,11 +67,11 @@ def word_occurrences(documents: DataFrame, connectors: Sequence[str], *kept: str
     )
 
 
-def _entry_occurrences(documents: DataFrame, connectors: Sequence[str]) -> DataFrame:
+def _entry_occurrences(documents: DataFrame, connectors: Sequence[str], *kept: str) -> DataFrame:
     word_and_pair = "stack(2, true, null, null, false, middle, last_word)"
     return (
-        word_occurrences(documents, connectors)
-        .selectExpr("first_word", f"{word_and_pair} AS (alone, middle, last_word)")
+        word_occurrences(documents, connectors, *kept)
+        .selectExpr(*kept, "first_word", f"{word_and_pair} AS (alone, middle, last_word)")
         .where("alone OR last_word IS NOT NULL")
     )
 
@@ -85,9 +85,15 @@ def count_entries(documents: DataFrame, connectors: Sequence[str]) -> DataFrame:
     return _count(_entry_occurrences(documents, connectors))
 
 
-def add_counts(earlier: DataFrame, batch: DataFrame) -> DataFrame:
-    """The counts of two bodies of text together."""
-    return earlier.unionByName(batch).groupBy(*PAIR).agg(F.sum("occurrences").alias("occurrences"))
+def add_counts(
+    earlier: DataFrame | None, changes: DataFrame, connectors: Sequence[str]
+) -> DataFrame:
+    """Earlier counts with documents added or, where their ``sign`` is -1, taken back."""
+    entries = _entry_occurrences(changes, connectors, "sign")
+    entries = entries.selectExpr(*PAIR, "bigint(sign) AS occurrences")
+    both = entries if earlier is None else earlier.unionByName(entries)
+    summed = both.groupBy(*PAIR).agg(F.sum("occurrences").alias("occurrences"))
+    return summed.where("occurrences > 0")
 
 
 def phrase_score(entries: int, min_count: int) -> Column:
@@ -159,24 +165,44 @@ def compare_with_saved(
     )
 
 
+def _with_both_words_in(pairs: DataFrame, listed: DataFrame, bits: int) -> DataFrame:
+    """The pairs whose words both hash to bits that listed words set, in a bounded filter."""
+    cells = min(max(1, bits // 64), broadcast_rows(pairs.sparkSession, 2))
+
+    def hashed(word: str) -> tuple[str, str]:
+        return f"pmod(xxhash64({word}) >> 6, {cells}) AS cell", f"int(xxhash64({word}) & 63) AS bit"
+
+    set_bits = F.expr("bit_or(shiftleft(1L, bit)) AS bits")
+    masks = materialize(listed.selectExpr(*hashed("first_word")).groupBy("cell").agg(set_bits))
+    for word in ("first_word", "last_word"):
+        probed = pairs.selectExpr(*PAIR, *hashed(word)).join(F.broadcast(masks), "cell")
+        pairs = probed.where("getbit(bits, bit) = 1")
+    return pairs
+
+
 def estimate_counts(
-    documents: DataFrame, connectors: Sequence[str], more_than: int, counters: int = COUNTERS
+    documents: DataFrame,
+    connectors: Sequence[str],
+    min_count: int = MIN_COUNT,
+    threshold: float = THRESHOLD,
+    filter_bits: int | None = None,
 ) -> Counts:
-    """Exact counts of just the entries that may occur more than so often; their number estimated.
+    """Exact counts of just the entries that may make a phrase, and their total number estimated.
 
-    Most distinct pairs are rare. A first pass hashes all entries into a fixed number of counters,
-    and one that shares a low counter cannot be common itself (Park, Chen and Yu 1995). Too few
-    counters only let more rare pairs through. A sketch gives the number of distinct entries, which
-    puts scores off by about 1%.
+    A first pass counts words alone, and sketches the number of distinct pairs, which puts scores
+    off by about 1%. A pair is no more frequent than its rarer word, so words that are too rare or
+    too common are in no phrase. The second pass drops their pairs before anything is shuffled.
+    The filter is sized from the words that remain; a smaller one only lets more pairs through.
     """
-    hashed = _entry_occurrences(documents, connectors).withColumn("hash", F.xxhash64(*PAIR))
-    occurring = hashed.withColumn("counter", F.pmod("hash", counters))
-    loads = occurring.groupBy("counter").agg(F.count("*").alias("load"))
-    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("hash", SKETCH_BITS))
-    (busy, busy_counters), (entries,) = run_together(
+    entries = _entry_occurrences(documents, connectors)
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*PAIR), SKETCH_BITS))
+    (single, words_found), (pairs_found,) = run_together(
         documents.sparkSession,
-        lambda: materialize_counted(loads.where(F.col("load") > more_than)),
-        hashed.agg(sketch).first,
+        lambda: materialize_counted(_count(entries.where("alone"))),
+        entries.where("NOT alone").agg(sketch).first,
     )
-    likely = join_skewed(occurring, busy, ["counter"], "load")
-    return Counts(materialize(_count(likely)), entries)
+    size, count = words_found + pairs_found, F.col("occurrences").cast("double")
+    possible = single.where((count - min_count) * size > threshold * count * count)
+    bits = filter_bits or FILTER_BITS_PER_WORD * possible.count()
+    pairs = _count(_with_both_words_in(entries.where("NOT alone"), possible, bits))
+    return Counts(possible.union(materialize(pairs.where(count > min_count))), size)

@@ -1,11 +1,10 @@
 """Jobs that turn raw responses and CSV exports into the processed table, and account for it."""
 
-from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from themeloom.functions.parsing import utc_date
@@ -13,10 +12,11 @@ from themeloom.functions.text import fingerprint
 from themeloom.operators import cleaning, merging
 from themeloom.operators.columns import ColumnSpec, apply_specification
 from themeloom.operators.lengths import answer_columns
-from themeloom.operators.ordering import batch_sizes, in_batches
+from themeloom.operators.sharing import collect_bounded
 from themeloom.runtime import materialize, run_together, small_frame
 from themeloom.sources import exports
 from themeloom.sources.changelog import BatchTable
+from themeloom.sources.inbox import Inbox, read_all
 from themeloom.sources.processed import FORMATS, check_formats, load_processed, save_processed
 from themeloom.sources.store import Store
 from themeloom.sources.tables import load_all_answers, load_submissions, load_table
@@ -178,10 +178,18 @@ class MergedResponses:
             pending = [partial(self.table.write, batch_no, changes)]
         run_together(spark, *pending)
 
-    def rows_by_batch(self, deleted: bool) -> dict[int, int]:
-        """How many rows each batch inserted, or deleted; batches with none are left out."""
-        changes = self.table.history().where(F.col("deleted") == deleted)
-        return batch_sizes(changes, "batch_no")
+
+def _delivered_submissions(responses: DataFrame) -> DataFrame:
+    added = {
+        "batch": (F.coalesce(F.year(utc_date("submitted_at")), F.lit(0)), "int"),
+        "file": (F.xxhash64("_metadata.file_path"), "bigint"),
+        "written_at": (F.unix_micros("_metadata.file_modification_time"), "bigint"),
+    }
+    submissions = cleaning.to_submissions(
+        responses.withColumns({name: value for name, (value, _) in added.items()}),
+        *(ColumnSpec(name, "numeric", kind) for name, (_, kind) in added.items()),
+    )
+    return submissions.withColumn("is_application", F.expr(cleaning.IS_APPLICATION))
 
 
 def merge_response_batches(
@@ -189,22 +197,26 @@ def merge_response_batches(
 ) -> DataFrame:
     """Merge the responses into the processed table year by year, and count what each year changes.
 
-    A batch is a UTC year of submission; rows without a time form batch 0. Batches that the output
-    folder already holds are skipped, so for rows that come late use ``stream_clean_responses``.
+    A batch is a UTC year of submission; rows without a time form batch 0. Only files that the
+    output folder has not had are merged. They may hold more rows of any year: table and counts
+    are then those that one delivery of all files would have given.
     """
-    merged = MergedResponses(Store.open(spark, output))
-    batch_year = F.coalesce(F.year(utc_date("submitted_at")), F.lit(0))
-    responses = load_table(spark, data_dir, "responses").withColumn("batch", batch_year)
-    submissions = cleaning.to_submissions(responses, ColumnSpec("batch", "numeric", "int"))
-    rows_read = batch_sizes(submissions, "batch")
-    waiting = [year for year in rows_read if not merged.table.written(year)]
-    merged.merge(in_batches(submissions, "batch", waiting))
-
-    inserted = Counter(merged.rows_by_batch(deleted=False))
-    deleted = Counter(merged.rows_by_batch(deleted=True))
-    table_sizes = accumulate(inserted[year] - deleted[year] for year in rows_read)
-    changes = [
-        (year, rows_read[year], inserted[year], deleted[year], size)
-        for year, size in zip(rows_read, table_sizes)
-    ]
-    return small_frame(spark, changes, _CHANGE_SCHEMA)
+    store = Store.open(spark, output)
+    merged, inbox = MergedResponses(store), Inbox(store / "inbox/responses")
+    batches = enumerate(inbox.receive(data_dir, "responses", _delivered_submissions))
+    merged.merge([(at, batch.read()) for at, batch in batches if not merged.table.written(at)])
+    if not inbox.deliveries():
+        return small_frame(spark, [], _CHANGE_SCHEMA)
+
+    delivered = read_all(inbox.deliveries())
+    rows_read = (
+        delivered.groupBy("file", "written_at", "batch")
+        .count()
+        .withColumn("newest", F.max("written_at").over(Window.partitionBy("file")))
+        .groupBy("batch")
+        .agg(F.expr("sum(if(written_at = newest, count, 0)) AS rows_read"))
+    )
+    changes = merging.changes_by_batch(delivered.where("is_application"))
+    years = sorted(collect_bounded(rows_read.join(changes, "batch", "left").fillna(0), "years"))
+    sizes = accumulate(year.inserted - year.deleted for year in years)
+    return small_frame(spark, [(*year, size) for year, size in zip(years, sizes)], _CHANGE_SCHEMA)

@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,15 @@ from themeloom.operators.dictionary import (
 from themeloom.operators.ordering import number_rows
 from themeloom.operators.sharing import join_skewed
 from themeloom.operators.side_table import SideTable
-from themeloom.runtime import materialize, materialize_counted, run_together
+from themeloom.runtime import materialize_counted, run_together
+from themeloom.sources import files
+from themeloom.sources.inbox import Inbox, read_all
 from themeloom.sources.matrices import read_coordinates, save_coordinates
 from themeloom.sources.models import NUM_TOPICS, load_dictionary, model_store, open_models
 from themeloom.sources.store import Store, Version
-from themeloom.sources.tables import INFERENCE, TRAINING, load_documents, load_table, table_path
+from themeloom.sources.tables import INFERENCE, TRAINING, load_documents, load_table
+
+_TERM_COUNTS = "merged_term_counts"
 
 
 class Limits(NamedTuple):
@@ -122,6 +127,11 @@ def list_dictionary(
     return ranked.select("token", "term_rank", "frequency", documents.alias("documents"))
 
 
+def _new_documents(documents: DataFrame) -> DataFrame:
+    new = documents.where(F.col("data_split") == INFERENCE)
+    return new.selectExpr("doc_id", "phrased_text", "0 AS batch")
+
+
 def merge_dictionary(
     spark: SparkSession,
     data_dir: str,
@@ -129,13 +139,31 @@ def merge_dictionary(
     models: str | None = None,
     num_topics: int = NUM_TOPICS,
 ) -> DataFrame:
-    """Add the inference documents' terms to a model's dictionary without changing existing ids."""
-    stored = load_dictionary(spark, models or data_dir, num_topics)
-    batch = document_frequencies(load_documents(spark, data_dir, INFERENCE))
-    inputs = [table_path(data_dir, "phrased_docs"), *sorted(stored.inputFiles())]
-    saved = model_store(Store.open(spark, output)).restartable(inputs)
-    merged = saved.stage("merged_dictionary", lambda: extend_dictionary(stored, materialize(batch)))
-    return merged.read()
+    """Add the inference documents' terms to a model's dictionary without changing existing ids.
+
+    It goes on from the newest merged dictionary of the output folder, or else of ``models``, and
+    adds only documents that this has not had. ``status`` compares with the model's own dictionary.
+    """
+    saved = model_store(Store.open(spark, output))
+    counts = saved.latest(_TERM_COUNTS)
+    if models and not counts:
+        counts = open_models(spark, models).latest(_TERM_COUNTS)
+    own = unquote(files.qualified(spark, f"{saved.root}/dictionary_inbox"))
+    earlier = [folder for folder in counts.notes["inboxes"] if folder != own] if counts else []
+    inbox = Inbox(Store(spark, own), "doc_id", [Store(spark, folder) for folder in earlier])
+    batches = inbox.receive(data_dir, "phrased_docs", _new_documents)
+    missing = [b for b in batches if not counts or b.name not in counts.notes["includes"]]
+    if missing or not counts:
+        if counts:
+            terms = counts.read()
+        else:
+            trained = load_dictionary(spark, models or data_dir, num_topics)
+            terms = trained.withColumn("status", F.lit("unchanged"))
+        terms = extend_dictionary(terms, read_all(missing)) if missing else terms
+        names = [batch.name for batch in batches]
+        counts = saved.save(_TERM_COUNTS, terms, includes=names, inboxes=[*earlier, own])
+    listed = counts.read().where("token_id IS NOT NULL")
+    return saved.restartable([], counts=counts.name).save("merged_dictionary", listed).read()
 
 
 def dictionary_cut_report(

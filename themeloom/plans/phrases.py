@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from themeloom.operators import phrase_mining
 from themeloom.operators.lemmas import sentence_rows
-from themeloom.operators.ordering import batch_sizes
 from themeloom.operators.phrase_joining import join_phrases, phrase_table
 from themeloom.operators.phrase_mining import MIN_COUNT, THRESHOLD, Counts, accept_phrases
 from themeloom.plans.phrasing import PhraseRun
 from themeloom.runtime import materialize, run_together, small_frame
+from themeloom.sources.inbox import Batch, Inbox, read_all
 from themeloom.sources.lines import save_lines
 from themeloom.sources.models import load_phrases, model_store
 from themeloom.sources.resources import Language
-from themeloom.sources.store import Store
+from themeloom.sources.store import Store, Version
 from themeloom.sources.tables import load_table
 
 _YEARLY_SCHEMA = (
@@ -117,39 +117,56 @@ def approx_phrase_mining(
     data_dir: str,
     min_count: int = MIN_COUNT,
     threshold: float = THRESHOLD,
-    counters: int = phrase_mining.COUNTERS,
+    filter_bits: int | None = None,
 ) -> DataFrame:
     """Learn two-word phrases where the distinct pairs are too many to count them all.
 
-    Rare pairs are ruled out by hashed ``counters``, best about as many as the corpus has words.
+    Pairs are ruled out by the counts of their words, through a filter that is sized from the
+    corpus unless ``filter_bits`` is given.
     """
     essays, connectors = _essays(spark, data_dir), Language(spark, data_dir).connectors
-    counts = phrase_mining.estimate_counts(essays, connectors, min_count, counters)
+    counts = phrase_mining.estimate_counts(essays, connectors, min_count, threshold, filter_bits)
     return accept_phrases(counts, min_count, threshold)
 
 
-def _save_phrases(store: Store, year: int, counts: Counts) -> DataFrame:
-    accepted = accept_phrases(counts).select(F.lit(year).alias("as_of_year"), "*")
-    return store.save("phrases", accepted).read()
+def _counts_including(
+    store: Store, batches: Sequence[Batch], year_before: Version | None, connectors: list[str]
+) -> Version:
+    """The counts of these batches, from the store's own or the year before's and what they lack."""
+    stored = store.latest("counts")
+    stored = stored if stored and stored.notes["connectors"] == connectors else None
+    start = stored or year_before
+    missing = [batch for batch in batches if not start or batch.name not in start.notes["includes"]]
+    if not missing:
+        return start
+    table = phrase_mining.add_counts(start and start.read(), read_all(missing), connectors)
+    names = [batch.name for batch in batches]
+    return store.save("counts", table, includes=names, connectors=connectors)
+
+
+def _save_phrases(store: Store, year: int, counts: Version) -> DataFrame:
+    def accept() -> DataFrame:
+        accepted = accept_phrases(Counts(counts.read(), counts.rows))
+        return accepted.select(F.lit(year).alias("as_of_year"), "*")
+
+    return store.restartable([], counts=counts.name).stage("phrases", accept).read()
 
 
 def merge_phrase_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add each year's essays to the stored counts, and save the phrases as of that year.
 
-    A year that the output folder already holds is not read again, unless the number of essays of
-    that year or of an earlier one has changed.
+    Only essays that the output folder has not had are counted, and earlier ones need not be in the
+    input any more. A late or corrected essay changes its own year and all later ones.
     """
-    essays, connectors = _essays(spark, data_dir), Language(spark, data_dir).connectors
-    models = model_store(Store.open(spark, output))
-    counts, merged, steps = None, {}, []
-    for year, size in batch_sizes(essays, "app_year").items():
-        merged[year] = size
-        as_of = (models / f"as_of_{year}").restartable([], essays=merged, connectors=connectors)
-        table = phrase_mining.count_entries(essays.where(F.col("app_year") == year), connectors)
-        if counts is not None:
-            table = phrase_mining.add_counts(counts.table, table)
-        stored = as_of.save("counts", table)
-        counts = Counts(stored.read(), stored.rows)
+    store, connectors = Store.open(spark, output), Language(spark, data_dir).connectors
+    batches = Inbox(store / "inbox/sentence_docs", "essay_id").receive(
+        data_dir, "sentence_docs", lambda essays: essays.withColumnRenamed("app_year", "batch")
+    )
+    counts, steps = None, []
+    for year in sorted({batch.value for batch in batches}):
+        as_of = model_store(store) / f"as_of_{year}"
+        so_far = [batch for batch in batches if batch.value <= year]
+        counts = _counts_including(as_of, so_far, counts, connectors)
         steps.append(partial(_save_phrases, as_of, year, counts))
     no_phrases = small_frame(spark, [], _YEARLY_SCHEMA)
     return reduce(DataFrame.unionByName, run_together(spark, *steps), no_phrases)

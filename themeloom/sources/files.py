@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -52,6 +53,14 @@ def change_stamp(spark: SparkSession, paths: Sequence[str]) -> int:
     return stamp or 0
 
 
+def stamps(spark: SparkSession, uris: Sequence[str]) -> dict[str, int]:
+    """For the path of each of these files, a number that changes when it is rewritten."""
+    if not uris:
+        return {}
+    listed = spark.read.load([literal(unquote(uri)) for uri in uris], "binaryFile")
+    return dict(listed.selectExpr("path", "xxhash64(path, length, modificationTime)").collect())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     system, location = _locate(spark, folder)

@@ -139,6 +139,17 @@ class Store:
 
         return self.publish(dataset, write)
 
+    def save_in_batches(self, dataset: str, frame: DataFrame, **notes: object) -> Version:
+        """Save a table with a folder per whole number in ``batch``, and note the ``batches``."""
+
+        def write(path: str) -> dict:
+            frame.write.partitionBy("batch").parquet(path)
+            folders = (name.partition("batch=")[2] for name in files.list_names(self.spark, path))
+            values = sorted(int(value) for value in folders if value)
+            return {**notes, "batches": values, "schema": frame.schema.jsonValue()}
+
+        return self.publish(dataset, write)
+
     def stage(self, dataset: str, build: Callable[[], DataFrame]) -> Version:
         """Build and save a table, unless a restart finds it finished."""
         return self.finished(dataset) or self.save(dataset, build())

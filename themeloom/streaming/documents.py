@@ -13,15 +13,15 @@ from themeloom.operators.centroids import (
     usable_embeddings,
 )
 from themeloom.operators.dictionary import NO_BELOW
-from themeloom.operators.ordering import batch_sizes, in_batches
 from themeloom.operators.phrase_joining import phrase_documents, phrase_table
 from themeloom.operators.side_table import SideTable
-from themeloom.operators.topic_model import score_documents
+from themeloom.operators.topic_model import TopicModel, score_documents
 from themeloom.operators.topic_terms import weight_rows
 from themeloom.operators.topic_training import update_model
 from themeloom.operators.vocabulary import combine_sightings, term_sightings
 from themeloom.runtime import materialize, run_together
 from themeloom.sources.changelog import BatchTable
+from themeloom.sources.inbox import Batch, batches_of, read_all
 from themeloom.sources.models import (
     NUM_TOPICS,
     load_dictionary,
@@ -143,6 +143,20 @@ def stream_topic_scores(
     return months.read()
 
 
+def _learn_by_year(versions: Store, start: TopicModel, batches: list[Batch]) -> TopicModel:
+    """The model after one update per year, going on from the last saved version that holds."""
+    years = sorted({batch.value for batch in batches})
+    includes = [[batch.name for batch in batches if batch.value <= year] for year in years]
+    saved = versions.versions(topics_dataset(start.num_topics))
+    valid = next((version for version in saved if version.notes.get("includes") in includes), None)
+    done = includes.index(valid.notes["includes"]) + 1 if valid else 0
+    model = read_model(valid) if valid else start
+    for year, names in zip(years[done:], includes[done:]):
+        model = update_model(read_all(batch for batch in batches if batch.value == year), model)
+        save_model(versions, model, includes=names)
+    return model
+
+
 def stream_update_model(
     spark: SparkSession,
     data_dir: str,
@@ -154,28 +168,29 @@ def stream_update_model(
 ) -> DataFrame:
     """Update the saved model with each arriving year of documents, saving a version each time.
 
-    Years that arrive together are learned in ascending order. A version records the batch and year
-    that it includes, so none is applied twice.
+    The model always equals one update per year so far, in ascending order, however the documents
+    were cut into files. Their bags of words are stored by year, and when more of a year arrive,
+    that year and the later ones are learned again from the version before it.
     """
     store = Store.open(spark, output)
-    versions = model_store(store)
-    streamed = (v for v in versions.versions(topics_dataset(num_topics)) if "includes" in v.notes)
-    if latest := next(streamed, None):
-        model, included = read_model(latest), latest.notes["includes"]
-    else:
-        model, included = load_model(spark, models or data_dir, num_topics), []
+    versions, stream = model_store(store), store / "update_stream"
+    # The stream's own versions may have become the ones in use, so it keeps to where it began.
+    began = stream.latest("bags")
+    start = load_model(spark, models or data_dir, num_topics, began and began.notes["start"])
+
+    def learn_all_years() -> TopicModel:
+        stored = batches_of(reversed([*stream.versions("bags")]))
+        return _learn_by_year(versions, start, stored)
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        nonlocal model
-        years = [year for year in batch_sizes(batch, "app_year") if [batch_no, year] > included]
-        for year, bags in in_batches(model.encode(batch, "app_year"), "app_year", years):
-            model = update_model(bags, model)
-            save_model(versions, model, includes=[batch_no, year])
+        once = stream.restartable([], batch_no=batch_no)
+        once.save_in_batches("bags", start.encode(batch, "batch"), start=start.version)
+        learn_all_years()
 
     documents = stream_table(spark, data_dir, "phrased_docs", files_per_batch, spread=True)
-    texts = documents.select("app_year", "phrased_text")
-    run_stream(texts, store / "update_stream", update, poll_seconds)
-    return weight_rows(model.terms.frame)
+    texts = documents.selectExpr("app_year AS batch", "phrased_text")
+    run_stream(texts, stream, update, poll_seconds)
+    return weight_rows(learn_all_years().terms.frame)
 
 
 def stream_theme_centroids(
