@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import assert_same
 from themeloom.operators.cleaning import application_ledger, surviving_applications
 from themeloom.operators.side_table import SideTable
 from themeloom.plans import answers, cleaning, dictionary, embeddings, scoring, wording

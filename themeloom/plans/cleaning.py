@@ -19,7 +19,7 @@ from themeloom.sources.changelog import BatchTable
 from themeloom.sources.inbox import Inbox, read_all
 from themeloom.sources.processed import FORMATS, check_formats, load_processed, save_processed
 from themeloom.sources.store import Store
-from themeloom.sources.tables import load_all_answers, load_submissions, load_table
+from themeloom.sources.tables import load_all_answers, load_submissions
 
 _CHANGE_SCHEMA = (
     "batch_year int, rows_read bigint, inserted bigint, deleted bigint, table_rows bigint"
