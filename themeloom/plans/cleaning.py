@@ -6,6 +6,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from themeloom.functions.parsing import utc_date
 from themeloom.functions.text import fingerprint
@@ -21,6 +22,8 @@ from themeloom.sources.processed import FORMATS, check_formats, load_processed,
 from themeloom.sources.store import Store
 from themeloom.sources.tables import load_all_answers, load_submissions
 
+_FILE = StructType().add("data_split", "string").add("file_id", "long").add("file_name", "string")
+_FILE_COLUMNS = ColumnSpec("file_id", "id", "bigint"), ColumnSpec("file_name", "category", "string")
 _CHANGE_SCHEMA = (
     "batch_year int, rows_read bigint, inserted bigint, deleted bigint, table_rows bigint"
 )
@@ -52,6 +55,39 @@ def process_submissions(
     _publish(store, cleaning.surviving_applications(submissions, ledger), ledger, formats)
 
 
+def process_exports(
+    store: Store,
+    delivered: DataFrame,
+    titles: Sequence[str] = exports.TITLES,
+    formats: Sequence[str] = ("parquet",),
+    each_alone: bool = False,
+) -> None:
+    """Like ``process_submissions``, for the records of exports.
+
+    With ``each_alone``, repeats and second applications are judged within their own file, and the
+    processed table names it.
+    """
+    check_formats(formats)
+    records = materialize(exports.parse_exports(delivered, titles))
+    submissions = records.where("verdict <> 'ragged'")
+    if each_alone:
+        # The rules never look across splits, so each file is passed off as one for a while.
+        submissions = submissions.withColumn("data_split", F.to_json(F.struct(*_FILE.names)))
+    # Exports have no submission ids; records are the same submission when their fields are equal.
+    digest = fingerprint("data_split", *exports.RAW_FIELDS)
+    submissions = submissions.withColumns(
+        {"response_id": digest, "digest": digest, "essay": F.col("motive")}
+    )
+    ledger = _save_ledger(store, submissions, exports.rejected(records))
+    table = cleaning.surviving_applications(submissions, ledger).drop("response_id")
+    if not each_alone:
+        _publish(store, table, ledger, formats)
+        return
+    file = F.from_json("data_split", _FILE)
+    named = table.withColumns({name: file[name] for name in _FILE.names})
+    save_processed(store, named, (*_FILE_COLUMNS, *cleaning.PROCESSED_COLUMNS), formats)
+
+
 def clean_responses(
     spark: SparkSession,
     data_dir: str,
@@ -80,17 +116,8 @@ def process_export_files(
     and records that cannot be read go to quarantine. ``titles`` are the header's names for the
     applicant id, the year and the essay.
     """
-    check_formats(formats)
     store = Store.open(spark, output)
-    records = materialize(exports.parse_exports(exports.load_exports(spark, data_dir), titles))
-    # Exports have no submission ids; records are the same submission when their fields are equal.
-    digest = fingerprint("data_split", *exports.RAW_FIELDS)
-    submissions = records.where("verdict <> 'ragged'").withColumns(
-        {"response_id": digest, "digest": digest, "essay": F.col("motive")}
-    )
-    ledger = _save_ledger(store, submissions, exports.rejected(records))
-    table = cleaning.surviving_applications(submissions, ledger).drop("response_id")
-    _publish(store, table, ledger, formats)
+    process_exports(store, exports.load_exports(spark, data_dir), titles, formats)
     return load_processed(store)
 
 

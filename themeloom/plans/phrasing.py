@@ -1,6 +1,11 @@
-"""Jobs that turn essays into phrased documents, the input of every topic model."""
+"""Jobs that turn essays into phrased documents, the input of every topic model.
+
+What they save is named by ``prefix`` and the answer ``column``. ``ignore_case``, ``whole_words``
+and ``exact_case`` are the options of ``normalize_terms``.
+"""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -46,13 +51,13 @@ class PhraseRun:
     language: Language
     min_count: int = MIN_COUNT
     threshold: float = THRESHOLD
-    column: str = MAIN_ANSWER
+    name: str = MAIN_ANSWER
     split: str = TRAINING
 
     @property
     def texts(self) -> Store:
-        """Where the sentences and documents of this split and column go."""
-        return self.store / f"{self.split}/{self.column}"
+        """Where the sentences and documents of this split and name go."""
+        return self.store / f"{self.split}/{self.name}"
 
     def to_sentences(self, answers: DataFrame) -> DataFrame:
         """Apply rules and fuse names in ``text``; keep it as ``rewritten`` and lemmatise it."""
@@ -69,7 +74,7 @@ class PhraseRun:
             accepted = accept_phrases(counts, self.min_count, self.threshold)
             return accepted.select(F.lit(pass_no).alias("pass_no"), "*")
 
-        return model_store(self.store, self.column).stage(phrases_dataset(pass_no), mine).read()
+        return model_store(self.store, self.name).stage(phrases_dataset(pass_no), mine).read()
 
     def join(self, sentences: DataFrame, phrases: DataFrame, pass_no: int) -> DataFrame:
         """Join the phrases of one pass within sentences, and save those."""
@@ -102,6 +107,22 @@ class PhraseRun:
         )
         return phrased
 
+    def cleaned_answers(self, processed: str | None, column: str = MAIN_ANSWER) -> DataFrame:
+        """The split's answers as ``text``: from the ``processed`` folder, or else cleaned first."""
+        spark = self.store.spark
+        if not processed:
+            submissions = load_submissions(spark, self.language.data_dir, self.split, column)
+            process_submissions(self.texts, submissions)
+        source = Store.open(spark, processed or self.texts.root)
+        table = load_processed(source, self.split, spread=True).drop("data_split")
+        return table.where("answer IS NOT NULL").withColumnRenamed("answer", "text")
+
+    def apply(self, answers: DataFrame, models: str | None) -> DataFrame:
+        """Phrase every answer with the saved phrases; none is cut and nothing is learned."""
+        phrases = load_phrases(self.store.spark, self.language.data_dir, models, self.name)
+        sentences = self.to_sentences(answers).drop("rewritten")
+        return self.to_documents(sentences, phrases, answers.count())
+
     def train(self, answers: DataFrame, shortest: float = SHORTEST_SHARE) -> DataFrame:
         """Phrase the ``text`` of all but the shortest answers, learning both phrase models."""
         unigrams = self.texts.finished(_SENTENCE_STAGES[0])
@@ -128,30 +149,25 @@ def _show_examples(stage: str, sentences: DataFrame) -> None:
         log.info("%s\n%s", stage, "\n".join(row.line for row in examples.collect()))
 
 
-def load_phrased(store: Store, split: str = TRAINING, column: str = MAIN_ANSWER) -> DataFrame:
-    """The phrased table that a phrasing job saved for one split and answer column."""
-    return store.load(f"{split}/{column}/phrased")
+def phrased_documents(
+    spark: SparkSession, data_dir: str, split: str, phrased: str | None, name: str = MAIN_ANSWER
+) -> DataFrame:
+    """A split's phrased table: the one saved in the folder ``phrased``, or the data folder's own.
 
+    Its first column is ``doc_id``: the response's id or, for exports, a hash of the row's keys.
+    """
+    if not phrased:
+        return load_documents(spark, data_dir, split)
+    table = Store.open(spark, phrased).load(f"{split}/{name}/phrased")
+    keys = table.drop("phrased_text").columns
+    doc_id = F.col("response_id") if "response_id" in keys else F.xxhash64(*keys)
+    return table.select(doc_id.alias("doc_id"), "*")
 
-def cleaned_answers(store: Store, data_dir: str, split: str, processed: str | None) -> DataFrame:
-    """A split's answers as ``text``: from the ``processed`` folder, or else cleaned first."""
-    if processed:
-        source = Store.open(store.spark, processed)
-    else:
-        source = store / split
-        process_submissions(source, load_submissions(store.spark, data_dir, split))
-    table = load_processed(source, split, spread=True)
-    return table.where("answer IS NOT NULL").drop("data_split").withColumnRenamed("answer", "text")
 
-
-def phrase_inference_split(
-    store: Store, data_dir: str, models: str | None, processed: str | None
-) -> DataFrame:
-    """Phrase the cleaned inference answers with saved phrases; none is cut and nothing learned."""
-    phrases = load_phrases(store.spark, data_dir, models)
-    answers = cleaned_answers(store, data_dir, INFERENCE, processed)
-    run = PhraseRun(store, Language(store.spark, data_dir), split=INFERENCE)
-    return run.to_documents(run.to_sentences(answers).drop("rewritten"), phrases, answers.count())
+def real_answers(responses: DataFrame, split: str, column: str) -> DataFrame:
+    """One column's answers of a split as repaired ``text``, without placeholders and copies."""
+    chosen = responses.where((F.col("data_split") == split) & ~is_placeholder(column))
+    return materialize(distinct_answers(chosen, column).withColumn("text", repair_text("text")))
 
 
 def phrase_training_responses(
@@ -162,15 +178,20 @@ def phrase_training_responses(
     min_count: int = MIN_COUNT,
     threshold: float = THRESHOLD,
     shortest: float = SHORTEST_SHARE,
+    prefix: str = "",
+    column: str = MAIN_ANSWER,
+    ignore_case: bool = True,
+    whole_words: bool = True,
+    exact_case: Sequence[int] = (),
 ) -> DataFrame:
     """Turn the training essays into phrased documents, learning the phrases on the way.
 
     ``processed`` is the output folder of a cleaning job. Without it cleaning runs first.
     ``shortest`` is the share of essays to cut for their length or, from 1 on, the fewest words.
     """
-    store = Store.open(spark, output)
-    run = PhraseRun(store, Language(spark, data_dir), min_count, threshold)
-    return run.train(cleaned_answers(store, data_dir, TRAINING, processed), shortest)
+    language = Language(spark, data_dir, ignore_case, whole_words, exact_case)
+    run = PhraseRun(Store.open(spark, output), language, min_count, threshold, prefix + column)
+    return run.train(run.cleaned_answers(processed, column), shortest)
 
 
 def phrase_inference_responses(
@@ -179,26 +200,38 @@ def phrase_inference_responses(
     output: str | None = None,
     models: str | None = None,
     processed: str | None = None,
+    prefix: str = "",
+    column: str = MAIN_ANSWER,
+    ignore_case: bool = True,
+    whole_words: bool = True,
+    exact_case: Sequence[int] = (),
 ) -> DataFrame:
     """Phrase new essays with the saved phrases, so that their terms fit the trained dictionary."""
-    return phrase_inference_split(Store.open(spark, output), data_dir, models, processed)
+    language = Language(spark, data_dir, ignore_case, whole_words, exact_case)
+    run = PhraseRun(Store.open(spark, output), language, name=prefix + column, split=INFERENCE)
+    return run.apply(run.cleaned_answers(processed, column), models)
 
 
 def phrase_all_answer_columns(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    prefix: str = "",
+    columns: Sequence[str] = (),
+    ignore_case: bool = True,
+    whole_words: bool = True,
+    exact_case: Sequence[int] = (),
 ) -> DataFrame:
     """Phrase the training answers of every answer column, each with phrase models of its own."""
-    store = Store.open(spark, output)
-    language = Language(spark, data_dir).preloaded()
-    training = load_all_answers(spark, data_dir).where(F.col("data_split") == TRAINING)
+    store, responses = Store.open(spark, output), load_all_answers(spark, data_dir)
+    language = Language(spark, data_dir, ignore_case, whole_words, exact_case).preloaded()
 
     def phrase(column: str) -> DataFrame:
-        real = distinct_answers(training.where(~is_placeholder(column)), column)
-        answers = materialize(real.withColumn("text", repair_text("text")))
-        phrased = PhraseRun(store, language, column=column).train(answers)
+        run = PhraseRun(store, language, name=prefix + column)
+        phrased = run.train(real_answers(responses, TRAINING, column))
         return phrased.select("response_id", F.lit(column).alias("answer_column"), "phrased_text")
 
-    steps = (partial(phrase, column) for column in answer_columns(training))
+    steps = (partial(phrase, column) for column in columns or answer_columns(responses))
     return reduce(DataFrame.unionByName, run_together(spark, *steps))
 
 

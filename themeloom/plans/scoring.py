@@ -1,29 +1,51 @@
 """Jobs that score documents with a saved topic model and report on the scores.
 
 ``models`` is the output folder of a training job; by default the data folder's own model is used.
+``phrased`` is the output folder of a job that has phrased the new documents already. ``prefix`` and
+``column`` name what to load from both, as they did when it was saved.
 """
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from themeloom.operators import topic_reports
+from themeloom.operators.lengths import answer_columns
 from themeloom.operators.topic_model import TopicModel, score_documents
 from themeloom.operators.topic_reports import with_known_terms
-from themeloom.plans.phrasing import phrase_inference_split
+from themeloom.plans.cleaning import process_exports
+from themeloom.plans.dictionary import Corpus
+from themeloom.plans.phrasing import PhraseRun, phrased_documents, real_answers
+from themeloom.plans.training import train_models
 from themeloom.runtime import materialize, require, run_together
-from themeloom.sources.models import NUM_TOPICS, load_model
+from themeloom.sources.exports import TITLES, load_deliveries
+from themeloom.sources.models import NUM_TOPICS, load_model, model_store
+from themeloom.sources.resources import Language
 from themeloom.sources.store import Store
-from themeloom.sources.tables import INFERENCE, load_documents
+from themeloom.sources.tables import (
+    INFERENCE,
+    MAIN_ANSWER,
+    TRAINING,
+    load_all_answers,
+    load_documents,
+)
+
 
+def result_store(store: Store, name: str) -> Store:
+    """Where an output folder keeps topic weights; other than the main ones lie under their name."""
+    return store / (INFERENCE if name == MAIN_ANSWER else f"{INFERENCE}/{name}")
 
-def _score_and_publish(
-    store: Store, documents: DataFrame, model: TopicModel, input_name: str, *ids: str
+
+def _publish(
+    results: Store, scored: DataFrame, model: TopicModel, input_name: str, *ids: str
 ) -> DataFrame:
-    scored = materialize(score_documents(documents, model, *ids))
+    scored = materialize(scored)
     wide = topic_reports.one_column_per_topic(scored, model.num_topics, *ids)
     counts = topic_reports.count_dominant(scored, model.num_topics)
-    results = store / INFERENCE
     run_together(
-        store.spark,
+        results.spark,
         lambda: results.save_csv(f"topic_weights_{model.version}_{input_name}", wide),
         lambda: results.report("dominant_topics", counts),
     )
@@ -45,16 +67,23 @@ def infer_topics(
     num_topics: int = NUM_TOPICS,
     version: str | None = None,
     input_name: str = "phrased_docs",
+    phrased: str | None = None,
+    prefix: str = "",
+    column: str = MAIN_ANSWER,
 ) -> DataFrame:
     """Give each new phrased document the weight of every topic, and its dominant one.
 
     ``input_name`` is the table of the data folder whose inference rows are scored.
     """
     require(input_name=input_name or None, num_topics=num_topics)
-    model = load_model(spark, models or data_dir, num_topics, version)
-    documents = load_documents(spark, data_dir, INFERENCE, input_name)
-    store = Store.open(spark, output)
-    scored = _score_and_publish(store, documents, model, input_name, "doc_id", "applicant_id")
+    model = load_model(spark, models or data_dir, num_topics, version, prefix + column)
+    if phrased:
+        documents = phrased_documents(spark, data_dir, INFERENCE, phrased, prefix + column)
+    else:
+        documents = load_documents(spark, data_dir, INFERENCE, input_name)
+    ids = [name for name in ("doc_id", "applicant_id") if name in documents.columns]
+    results = result_store(Store.open(spark, output), prefix + column)
+    scored = _publish(results, score_documents(documents, model, *ids), model, input_name, *ids)
     return scored.drop("known_terms")
 
 
@@ -65,13 +94,108 @@ def score_raw_responses(
     models: str | None = None,
     num_topics: int = NUM_TOPICS,
     processed: str | None = None,
+    prefix: str = "",
+    column: str = MAIN_ANSWER,
+    ignore_case: bool = True,
+    whole_words: bool = True,
+    exact_case: Sequence[int] = (),
 ) -> DataFrame:
     """Run inference from end to end: clean and phrase the new essays, and score them."""
-    model = load_model(spark, models or data_dir, num_topics)
-    store = Store.open(spark, output)
-    documents = phrase_inference_split(store, data_dir, models, processed)
+    model = load_model(spark, models or data_dir, num_topics, name=prefix + column)
+    language = Language(spark, data_dir, ignore_case, whole_words, exact_case)
+    run = PhraseRun(Store.open(spark, output), language, name=prefix + column, split=INFERENCE)
+    documents = run.apply(run.cleaned_answers(processed, column), models)
     ids = [name for name in ("response_id", "applicant_id") if name in documents.columns]
-    return _score_and_publish(store, documents, model, "responses", *ids)
+    scored = score_documents(documents, model, *ids)
+    return _publish(result_store(run.store, run.name), scored, model, "responses", *ids)
+
+
+def score_export_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    csv_files: Sequence[str] = (),
+    models: str | None = None,
+    num_topics: int = NUM_TOPICS,
+    version: str | None = None,
+    titles: Sequence[str] = TITLES,
+    phrased: str | None = None,
+    prefix: str = "",
+    column: str = MAIN_ANSWER,
+    ignore_case: bool = True,
+    whole_words: bool = True,
+    exact_case: Sequence[int] = (),
+) -> DataFrame:
+    """Clean, phrase and score each delivered CSV file on its own, with a result file for each.
+
+    The deliveries are the ``csv_files``, or else the data folder's inference exports. A result's
+    folder is named by the file's name and id, so files of the same name stay apart.
+    """
+    model = load_model(spark, models or data_dir, num_topics, version, prefix + column)
+    language = Language(spark, data_dir, ignore_case, whole_words, exact_case)
+    run = PhraseRun(Store.open(spark, output), language, name=prefix + column, split=INFERENCE)
+    if not phrased:
+        deliveries = load_deliveries(spark, data_dir, csv_files)
+        process_exports(run.texts, deliveries, titles, each_alone=True)
+        run.apply(run.cleaned_answers(run.texts.root), models)
+    documents = phrased_documents(spark, data_dir, INFERENCE, phrased or run.store.root, run.name)
+    file, ids = ["file_name", "file_id"], ["applicant_id", "app_year"]
+    scored = materialize(score_documents(documents, model, *file, *ids))
+    wide = topic_reports.one_column_per_topic(scored, num_topics, *file, *ids)
+    counts = topic_reports.count_dominant(scored, num_topics, *file)
+    results = result_store(run.store, run.name)
+    run_together(
+        spark,
+        lambda: results.save_csv(f"topic_weights_{model.version}_exports", wide, folders=file),
+        lambda: results.save_csv("reports/dominant_topics_by_file", counts),
+    )
+    return scored.drop("file_name")
+
+
+def score_all_answer_columns(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    models: str | None = None,
+    num_topics: int = NUM_TOPICS,
+    prefix: str = "",
+    columns: Sequence[str] = (),
+    ignore_case: bool = True,
+    whole_words: bool = True,
+    exact_case: Sequence[int] = (),
+) -> DataFrame:
+    """Phrase and score the new answers of every answer column with that column's own models.
+
+    Without ``models``, phrases and topics are first learned from each column's training answers.
+    A column whose dictionary is empty gets no weights.
+    """
+    store, responses = Store.open(spark, output), load_all_answers(spark, data_dir)
+    language = Language(spark, data_dir, ignore_case, whole_words, exact_case).preloaded()
+
+    def score(column: str) -> DataFrame:
+        name, trained = prefix + column, models or store.root
+        if not models:
+            PhraseRun(store, language, name=name).train(real_answers(responses, TRAINING, column))
+            taught = phrased_documents(spark, data_dir, TRAINING, store.root, name)
+            own_models = model_store(store, name)
+            train_models(own_models, Corpus.build(own_models, taught), [num_topics])
+        model = load_model(spark, trained, num_topics, name=name)
+        run = PhraseRun(store, language, name=name, split=INFERENCE)
+        documents = run.apply(real_answers(responses, INFERENCE, column), trained)
+        copied = documents.withColumn("terms", F.col("phrased_text"))
+        has_terms = not model.terms.frame.isEmpty()
+        scored = score_documents(copied, model, "response_id", "terms").select(
+            "response_id",
+            F.lit(column).alias("answer_column"),
+            F.col("terms").alias("phrased_text"),
+            "known_terms",
+            F.expr(f"if({has_terms}, topic_weights, NULL) AS topic_weights"),
+            F.expr(f"if({has_terms}, dominant_topic, NULL) AS dominant_topic"),
+        )
+        return _publish(result_store(store, name), scored, model, "responses", "response_id")
+
+    steps = (partial(score, column) for column in columns or answer_columns(responses))
+    return reduce(DataFrame.unionByName, run_together(spark, *steps))
 
 
 def dominant_topic_counts(

@@ -1,4 +1,8 @@
-"""Jobs that train topic models from scratch, measure them and save them."""
+"""Jobs that train topic models from scratch, measure them and save them.
+
+``phrased`` is the output folder of a phrasing job, to train on instead of the data folder's
+documents. ``prefix`` goes before the answer ``column``'s name to keep experiments apart.
+"""
 
 import math
 import time
@@ -13,7 +17,7 @@ from themeloom.operators.topic_model import TopicModel, frequency_perplexity, pr
 from themeloom.operators.topic_terms import probability_rows, top_term_lists, weight_rows
 from themeloom.operators.topic_training import TRAINERS
 from themeloom.plans.dictionary import Corpus, Limits
-from themeloom.plans.phrasing import PhraseRun, cleaned_answers, load_phrased
+from themeloom.plans.phrasing import PhraseRun, phrased_documents
 from themeloom.plans.quality import measure_models
 from themeloom.runtime import materialize, require, run_together, small_frame
 from themeloom.sources.models import (
@@ -92,11 +96,10 @@ def _save_quality(
 
 
 def _train_one(
-    store: Store, data_dir: str, num_topics: int, method: str, num_words: int
+    models: Store, documents: DataFrame, num_topics: int, method: str, num_words: int
 ) -> tuple[Corpus, TopicModel]:
     _check_settings([num_topics], method)
-    models = model_store(store)
-    corpus = Corpus.build(models, load_documents(store.spark, data_dir, TRAINING))
+    corpus = Corpus.build(models, documents)
     (model,) = train_models(models, corpus, [num_topics], method)
     _report_top_terms(models, top_term_lists(model.keyed_terms(), num_words))
     return corpus, model
@@ -108,10 +111,14 @@ def train_lda_variational(
     output: str | None = None,
     num_topics: int = NUM_TOPICS,
     num_words: int = 50,
+    phrased: str | None = None,
+    prefix: str = "",
+    column: str = MAIN_ANSWER,
 ) -> DataFrame:
     """Train a topic model with learned priors, and return its term probabilities."""
-    store = Store.open(spark, output)
-    _, model = _train_one(store, data_dir, num_topics, "variational", num_words)
+    documents = phrased_documents(spark, data_dir, TRAINING, phrased, prefix + column)
+    models = model_store(Store.open(spark, output), prefix + column)
+    _, model = _train_one(models, documents, num_topics, "variational", num_words)
     probabilities = probability_rows(model.terms.frame, model.totals)
     return probabilities.withColumn("alpha", F.lit(model.alpha)[F.col("topic")])
 
@@ -122,10 +129,14 @@ def train_lda_assignments(
     output: str | None = None,
     num_topics: int = NUM_TOPICS,
     num_words: int = 10,
+    phrased: str | None = None,
+    prefix: str = "",
+    column: str = MAIN_ANSWER,
 ) -> DataFrame:
     """Train a topic model by reassigning term occurrences, and return where they end up."""
-    store = Store.open(spark, output)
-    corpus, model = _train_one(store, data_dir, num_topics, "assignment", num_words)
+    documents = phrased_documents(spark, data_dir, TRAINING, phrased, prefix + column)
+    models = model_store(Store.open(spark, output), prefix + column)
+    corpus, model = _train_one(models, documents, num_topics, "assignment", num_words)
     counted = model.terms.frame.join(corpus_frequencies(corpus.bags), "token_id")
     weights = weight_rows(counted, "eta", "frequency")
     return weights.selectExpr("topic", "token", "weight - eta AS assigned", "frequency")
@@ -149,18 +160,13 @@ def train_topic_sweep(
 ) -> DataFrame:
     """Train and save one model per topic count, and tabulate their coherence and perplexity.
 
-    ``phrased`` is the output folder of a phrasing job, to train on instead of the data folder's
-    documents. ``prefix`` goes before the answer column's name to keep experiments apart.
     The limits on terms are those of ``build_dictionary``.
     """
     started = time.monotonic()
     require(data_dir=data_dir, prefix=prefix)
     topic_counts = _topic_counts(min_topics, max_topics, step)
     _check_settings(topic_counts, method)
-    if phrased:
-        documents = load_phrased(Store.open(spark, phrased), column=column)
-    else:
-        documents = load_documents(spark, data_dir, TRAINING)
+    documents = phrased_documents(spark, data_dir, TRAINING, phrased, prefix + column)
     models = model_store(Store.open(spark, output), prefix + column)
     corpus = Corpus.build(models, documents, Limits(no_below, no_above, keep_n))
     trained = train_models(models, corpus, topic_counts, method)
@@ -249,6 +255,11 @@ def raw_responses_to_topics(
     no_below: int = NO_BELOW,
     no_above: float = 1.0,
     keep_n: int | None = None,
+    prefix: str = "",
+    column: str = MAIN_ANSWER,
+    ignore_case: bool = True,
+    whole_words: bool = True,
+    exact_case: Sequence[int] = (),
 ) -> DataFrame:
     """Run training from end to end: clean, phrase, train, measure, and describe the topics.
 
@@ -259,11 +270,12 @@ def raw_responses_to_topics(
     _check_settings([num_topics], method)
     essays = f"{processed}/{PROCESSED}" if processed else table_path(data_dir, "responses")
     inputs = [essays, table_path(data_dir, "term_rules"), table_path(data_dir, "word_lists")]
-    store = Store.open(spark, output).restartable(inputs)
-    answers = cleaned_answers(store, data_dir, TRAINING, processed)
-    documents = PhraseRun(store, Language(spark, data_dir)).train(answers)
+    matching = ignore_case, whole_words, tuple(exact_case)
+    store = Store.open(spark, output).restartable(inputs, matching=matching)
+    run = PhraseRun(store, Language(spark, data_dir, *matching), name=prefix + column)
+    documents = run.train(run.cleaned_answers(processed, column))
     limits = Limits(no_below, no_above, keep_n)
-    models = model_store(store).restartable([], limits=limits, method=method)
+    models = model_store(store, run.name).restartable([], limits=limits, method=method)
     corpus = Corpus.build(models, documents, limits)
     (model,) = train_models(models, corpus, [num_topics], method)
     _save_quality(models, documents, [model], num_words)

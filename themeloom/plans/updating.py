@@ -1,17 +1,24 @@
 """Jobs that go on training a saved topic model. Its dictionary and topic numbers stay as they are.
 
-Each saves a new version and leaves the earlier ones readable.
+Each saves a new version and leaves the earlier ones readable. ``phrased``, ``prefix`` and ``column``
+mean what they do in the scoring jobs.
 """
 
+from collections.abc import Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from themeloom.operators.topic_model import TopicModel
+from themeloom.operators.topic_model import TopicModel, score_documents
+from themeloom.operators.topic_reports import count_dominant, one_column_per_topic
 from themeloom.operators.topic_terms import weight_rows
 from themeloom.operators.topic_training import PASSES, refit_once, update_model
-from themeloom.plans.phrasing import phrase_inference_split
-from themeloom.runtime import require
+from themeloom.plans.cleaning import process_exports
+from themeloom.plans.phrasing import PhraseRun, phrased_documents
+from themeloom.plans.scoring import result_store
+from themeloom.runtime import materialize, require, run_together
+from themeloom.sources.exports import TITLES, load_deliveries
 from themeloom.sources.models import (
     NUM_TOPICS,
     load_model,
@@ -20,13 +27,14 @@ from themeloom.sources.models import (
     save_model,
     topics_dataset,
 )
-from themeloom.sources.store import Store
-from themeloom.sources.tables import INFERENCE, TRAINING, load_documents, table_path
+from themeloom.sources.resources import Language
+from themeloom.sources.store import Store, Version
+from themeloom.sources.tables import INFERENCE, MAIN_ANSWER, TRAINING, load_documents, table_path
 
 
-def _update(store: Store, documents: DataFrame, model: TopicModel) -> DataFrame:
+def _update(models: Store, documents: DataFrame, model: TopicModel) -> Version:
     updated = update_model(model.encode(documents), model)
-    return weight_rows(save_model(model_store(store), updated, updated_from=model.version).read())
+    return save_model(models, updated, updated_from=model.version)
 
 
 def update_saved_model(
@@ -35,10 +43,15 @@ def update_saved_model(
     output: str | None = None,
     models: str | None = None,
     num_topics: int = NUM_TOPICS,
+    phrased: str | None = None,
+    prefix: str = "",
+    column: str = MAIN_ANSWER,
 ) -> DataFrame:
     """Continue training the saved model on the phrased inference documents."""
-    model = load_model(spark, models or data_dir, num_topics)
-    return _update(Store.open(spark, output), load_documents(spark, data_dir, INFERENCE), model)
+    model = load_model(spark, models or data_dir, num_topics, name=prefix + column)
+    documents = phrased_documents(spark, data_dir, INFERENCE, phrased, prefix + column)
+    versions = model_store(Store.open(spark, output), prefix + column)
+    return weight_rows(_update(versions, documents, model).read())
 
 
 def update_model_from_raw(
@@ -48,12 +61,68 @@ def update_model_from_raw(
     models: str | None = None,
     num_topics: int = NUM_TOPICS,
     processed: str | None = None,
+    prefix: str = "",
+    column: str = MAIN_ANSWER,
+    ignore_case: bool = True,
+    whole_words: bool = True,
+    exact_case: Sequence[int] = (),
 ) -> DataFrame:
     """Clean and phrase the new raw essays, and continue training the saved model on them."""
     require(data_dir=data_dir, num_topics=num_topics)
-    model = load_model(spark, models or data_dir, num_topics)
-    store = Store.open(spark, output)
-    return _update(store, phrase_inference_split(store, data_dir, models, processed), model)
+    model = load_model(spark, models or data_dir, num_topics, name=prefix + column)
+    language = Language(spark, data_dir, ignore_case, whole_words, exact_case)
+    run = PhraseRun(Store.open(spark, output), language, name=prefix + column, split=INFERENCE)
+    documents = run.apply(run.cleaned_answers(processed, column), models)
+    return weight_rows(_update(model_store(run.store, run.name), documents, model).read())
+
+
+def update_and_rescore(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    csv_files: Sequence[str] = (),
+    models: str | None = None,
+    num_topics: int = NUM_TOPICS,
+    version: str | None = None,
+    titles: Sequence[str] = TITLES,
+    phrased: str | None = None,
+    prefix: str = "",
+    column: str = MAIN_ANSWER,
+    ignore_case: bool = True,
+    whole_words: bool = True,
+    exact_case: Sequence[int] = (),
+) -> DataFrame:
+    """Train the saved model further on delivered exports, and show whose main topic changes.
+
+    The ``csv_files``, or else the data folder's inference exports, are cleaned as one batch. All
+    phrased documents of the data folder are then scored with the old and with the new version.
+    """
+    old = load_model(spark, models or data_dir, num_topics, version, prefix + column)
+    language = Language(spark, data_dir, ignore_case, whole_words, exact_case)
+    run = PhraseRun(Store.open(spark, output), language, name=prefix + column, split=INFERENCE)
+    if not phrased:
+        process_exports(run.texts, load_deliveries(spark, data_dir, csv_files), titles)
+        run.apply(run.cleaned_answers(run.texts.root), models)
+    batch = phrased_documents(spark, data_dir, INFERENCE, phrased or run.store.root, run.name)
+    saved = _update(model_store(run.store, run.name), batch, old)
+    new = load_model(spark, run.store.root, num_topics, saved.name, run.name)
+
+    documents = load_documents(spark, data_dir).withColumn("terms", F.col("phrased_text"))
+    before = score_documents(documents, old, "doc_id", "terms").selectExpr(
+        "doc_id", "dominant_topic AS old_topic", "terms AS phrased_text"
+    )
+    after = materialize(score_documents(before, new, "doc_id", "old_topic"))
+    both = F.stack(F.lit(2), F.lit(old.version), "old_topic", F.lit(new.version), "dominant_topic")
+    by_version = after.select(both.alias("version", "dominant_topic"))
+    counts = count_dominant(by_version, num_topics, "version")
+    wide = one_column_per_topic(after, num_topics, "doc_id")
+    results = result_store(run.store, run.name)
+    run_together(
+        spark,
+        lambda: results.save_csv(f"topic_weights_{new.version}_phrased_docs", wide),
+        lambda: results.report("dominant_topics_by_version", counts),
+    )
+    return after.selectExpr("doc_id", "old_topic", "dominant_topic AS new_topic", "topic_weights")
 
 
 def refit_saved_model(

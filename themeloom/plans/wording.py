@@ -1,7 +1,6 @@
 """Jobs on the wording of raw essays: spelling rules, names and lemmas."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +35,7 @@ def normalize_terms(
 
     ``exact_case`` lists the numbers of rules that must match in their own case.
     """
-    rules = Language(spark, data_dir).rules
-    rules = replace(rules, ignore_case=ignore_case, whole_words=whole_words, exact_case=exact_case)
+    rules = Language(spark, data_dir, ignore_case, whole_words, exact_case).rules
     rewritten = spelling.apply_in_order(_essays(spark, data_dir), rules)
     return rewritten.withColumnRenamed("text", "normalized")
 

@@ -2,7 +2,7 @@
 
 Models come from a data folder, as the tables ``saved_models``, ``saved_terms`` and
 ``saved_phrases``, or from the output folder of a job, which keeps them under ``models/<name>``.
-For a name other than that of the main answer column, give that inner folder instead.
+The name is that of the answer column, after any prefix that keeps experiments apart.
 """
 
 import numpy as np
@@ -65,12 +65,12 @@ def key_in_use(num_topics: int = NUM_TOPICS) -> str:
     return f"lda{num_topics}"
 
 
-def open_models(spark: SparkSession, folder: str) -> Store:
+def open_models(spark: SparkSession, folder: str, name: str = MAIN_ANSWER) -> Store:
     """The model store in a job's output folder, or the one that ``folder`` itself is."""
     if not folder or not files.exists(spark, folder):
         raise FileNotFoundError(f"model folder is missing: {folder}")
     store = Store.open(spark, folder)
-    return model_store(store) if files.exists(spark, model_store(store).root) else store
+    return model_store(store, name) if files.exists(spark, f"{store.root}/models") else store
 
 
 def _catalogued_terms(spark: SparkSession, data_dir: str, model_key: str) -> DataFrame:
@@ -79,7 +79,11 @@ def _catalogued_terms(spark: SparkSession, data_dir: str, model_key: str) -> Dat
 
 
 def load_model(
-    spark: SparkSession, folder: str, num_topics: int = NUM_TOPICS, version: str | None = None
+    spark: SparkSession,
+    folder: str,
+    num_topics: int = NUM_TOPICS,
+    version: str | None = None,
+    name: str = MAIN_ANSWER,
 ) -> TopicModel:
     """Load a topic model by topic count and version; by default the version in use."""
     require(num_topics=num_topics)
@@ -93,10 +97,11 @@ def load_model(
         for row in listed:
             if (row.model_key, row.num_topics) == (key, num_topics):
                 return TopicModel(terms, np.array(row.alpha), row.docs_seen, row.updates_done, key)
-    for saved in open_models(spark, folder).versions(topics_dataset(num_topics)):
+    for saved in open_models(spark, folder, name).versions(topics_dataset(num_topics)):
         if version in (None, saved.name):
             return read_model(saved)
-    raise LookupError(f"{folder} has no model of {num_topics} topics (version: {version or 'any'})")
+    wanted = f"{name}, {num_topics} topics, version {version or 'any'}"
+    raise LookupError(f"{folder} has no such model: {wanted}")
 
 
 def load_dictionary(spark: SparkSession, folder: str, num_topics: int = NUM_TOPICS) -> DataFrame:
@@ -110,9 +115,11 @@ def load_dictionary(spark: SparkSession, folder: str, num_topics: int = NUM_TOPI
     return terms.select("token", "token_id", "doc_freq")
 
 
-def load_phrases(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+def load_phrases(
+    spark: SparkSession, data_dir: str, models: str | None = None, name: str = MAIN_ANSWER
+) -> DataFrame:
     """The phrases of both passes: those learned into ``models`` if any, else the data folder's."""
-    saved = open_models(spark, models) if models else None
+    saved = open_models(spark, models, name) if models else None
     if saved and saved.latest(phrases_dataset(1)):
         return saved.load(phrases_dataset(1)).unionByName(saved.load(phrases_dataset(2)))
     return load_table(spark, data_dir, "saved_phrases")

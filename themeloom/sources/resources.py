@@ -1,5 +1,6 @@
 """Language resources: spelling rules, word lists and the phrases of an earlier run."""
 
+from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,22 @@ from themeloom.sources.tables import load_table
 
 
 class Language:
-    """The resources in a data folder, each loaded when it is first needed."""
+    """The resources in a data folder, each loaded when it is first needed.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    The options say how the spelling rules match; see ``SpellingRules``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        ignore_case: bool = True,
+        whole_words: bool = True,
+        exact_case: Sequence[int] = (),
+    ):
         self._spark = spark
-        self._data_dir = data_dir
+        self.data_dir = data_dir
+        self._matching = ignore_case, whole_words, exact_case
 
     def preloaded(self) -> "Language":
         """Load at the same time all resources that are not loaded yet."""
@@ -27,7 +39,7 @@ class Language:
         return self
 
     def _listed(self, *list_names: str) -> DataFrame:
-        word_lists = load_table(self._spark, self._data_dir, "word_lists")
+        word_lists = load_table(self._spark, self.data_dir, "word_lists")
         return word_lists.where(F.col("list_name").isin(*list_names))
 
     @cached_property
@@ -58,6 +70,7 @@ class Language:
     @cached_property
     def rules(self) -> SpellingRules:
         """The spelling rules in their order of use."""
-        table = load_table(self._spark, self._data_dir, "term_rules")
+        table = load_table(self._spark, self.data_dir, "term_rules")
         rows = sorted(collect_bounded(table, "the list of spelling rules"))
-        return SpellingRules(*(tuple(row[name] for row in rows) for name in table.columns))
+        columns = (tuple(row[name] for row in rows) for name in table.columns)
+        return SpellingRules(*columns, *self._matching)

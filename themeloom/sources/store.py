@@ -154,12 +154,12 @@ class Store:
         """Build and save a table, unless a restart finds it finished."""
         return self.finished(dataset) or self.save(dataset, build())
 
-    def save_csv(self, dataset: str, frame: DataFrame) -> Version:
-        """Save a table of any size as CSV files with a header."""
+    def save_csv(self, dataset: str, frame: DataFrame, folders: Sequence[str] = ()) -> Version:
+        """Save a table of any size as CSV files with a header, apart by the columns ``folders``."""
 
         def write(path: str) -> dict:
-            rows, tally = counted(frame)
-            rows.write.csv(path, header=True, escape='"')
+            rows, tally = counted(frame.hint("rebalance", *folders) if folders else frame)
+            rows.write.partitionBy(*folders).csv(path, header=True, escape='"')
             return tally.get
 
         return self.publish(dataset, write)

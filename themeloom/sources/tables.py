@@ -95,9 +95,15 @@ def load_all_answers(spark: SparkSession, data_dir: str, spread: bool = False) -
     return spread_small_input(frame, path) if spread else frame
 
 
-def load_submissions(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
-    """Read the raw responses of one split, or of both, in the form that cleaning works on."""
-    submissions = to_submissions(load_table(spark, data_dir, "responses"))
+def load_submissions(
+    spark: SparkSession, data_dir: str, split: str | None = None, column: str = MAIN_ANSWER
+) -> DataFrame:
+    """Read one answer column of one split, or of both, in the form that cleaning works on."""
+    if column == MAIN_ANSWER:
+        responses = load_table(spark, data_dir, "responses")
+    else:
+        responses = load_all_answers(spark, data_dir).withColumn(MAIN_ANSWER, F.col(column))
+    submissions = to_submissions(responses)
     return submissions if split is None else submissions.where(F.col("data_split") == split)
 
 
