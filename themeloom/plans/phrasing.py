@@ -32,6 +32,7 @@ from themeloom.sources.tables import (
     MAIN_ANSWER,
     TRAINING,
     load_all_answers,
+    load_documents,
     load_submissions,
     load_table,
     table_path,
