@@ -13,6 +13,7 @@ import math
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from heapq import heappop, heappush
 
 from pyspark.sql import Column, DataFrame
@@ -33,8 +34,8 @@ class Mixture:
     ``weights`` are the sources' shares in any unit; null is a source of its own, and one without
     a positive weight stays out. Without weights, the largest sources are levelled down until
     ``keep_share`` of the corpus is left. ``block_size`` is in the unit of the documents' sizes;
-    8192 characters are about one training sequence. Weights are rounded down to whole slots of a
-    period of about ``resolution`` slots, which is exact for percentages and simple fractions.
+    8192 characters are about one training sequence. Weights are met exactly if a period of at most
+    ``resolution`` slots can hold them, and are otherwise rounded down to slots of such a period.
     """
 
     weights: Weights | None = None
@@ -74,14 +75,21 @@ def earliest_deadline_first(quotas: Sequence[int]) -> list[tuple[int, int]]:
     return order
 
 
+def _whole_slots(weights: Weights, resolution: int) -> dict:
+    """The weights as slots of the shortest period that is exact, or else rounded down."""
+    total = sum(weights.values())
+    shares = {name: Fraction(part / total).limit_denominator() for name, part in weights.items()}
+    period = min(math.lcm(*(share.denominator for share in shares.values())), resolution)
+    return {name: math.floor(share * period) for name, share in shares.items()}
+
+
 def _quotas(supply: Mapping[str | None, int], mixture: Mixture) -> tuple[dict, int]:
     """Each source's slots per period, and how many slots the supply of blocks can fill."""
     wanted = mixture.weights
     if wanted is None:
         wanted = levelled_weights(supply, mixture.keep_share)
     weights = {source: wanted[source] for source in supply if wanted.get(source)}
-    scale = mixture.resolution / (sum(weights.values()) or 1)
-    slots = {source: math.floor(weight * scale + 1e-9) for source, weight in weights.items()}
+    slots = _whole_slots(weights, mixture.resolution)
     divisor = math.gcd(*(max(count, 1) for count in slots.values()))
     quotas = {source: max(count, 1) // divisor for source, count in slots.items()}
     # A source that had to be rounded up to one slot runs out early, and must not end the mix.
@@ -141,7 +149,7 @@ def schedule_sources(
     numbered = (
         sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")), "left")
         .fillna({"source_no": -1})
-        .select("id", "source", "size", "source_no", "quota", F.struct("draw", "row_no").alias("at"))
+        .selectExpr("id", "source", "size", "source_no", "quota", "struct(draw, row_no) AS at")
     )
     ranged = sort_in_ranges(numbered, ["source_no", "at"])
     blocks = f"sequence(before div {block_size}, (before + size - 1) div {block_size})"
