@@ -61,13 +61,17 @@ class Path(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A run of text; ``closed`` and ``opened`` count the elements since the block before."""
+    """A run of text; ``closed`` and ``opened`` count the elements since the block before.
+
+    Blocks whose elements have the same parent have the same ``family``.
+    """
 
     text: str
     path: Path
     link_share: float
     closed: int
     opened: int
+    family: int
 
 
 def _descend(parent: Path, tag: str, written: str) -> Path:
@@ -89,7 +93,7 @@ def split_blocks(page: str, known_paths: dict | None = None) -> list[Block]:
     ignored. Pages of one site are split faster if they share the dictionary ``known_paths``.
     """
     known = {} if known_paths is None else known_paths
-    blocks, pieces, paths, still_open = [], [], [Path()], Counter()
+    blocks, pieces, paths, still_open, opened_at = [], [], [Path()], Counter(), {}
     position = linked = 0
     lowest = depth_before = 1
     in_link = False
@@ -110,8 +114,8 @@ def split_blocks(page: str, known_paths: dict | None = None) -> list[Block]:
             if tag in INLINE or tag in _END_TAGS or tag in ("", "br"):
                 continue
         if pieces and (text := " ".join("".join(pieces).split())):
-            changes = depth_before - lowest, len(paths) - lowest
-            blocks.append(Block(text, paths[-1], min(linked / len(text), 1), *changes))
+            place = depth_before - lowest, len(paths) - lowest, opened_at.get(len(paths) - 1, 0)
+            blocks.append(Block(text, paths[-1], min(linked / len(text), 1), *place))
             lowest = depth_before = len(paths)
         if not found:
             return blocks
@@ -128,3 +132,4 @@ def split_blocks(page: str, known_paths: dict | None = None) -> list[Block]:
             step = paths[-1], tag, written
             paths.append(known.get(step) or known.setdefault(step, _descend(*step)))
             still_open[tag] += 1
+            opened_at[len(paths)] = position

@@ -4,7 +4,7 @@ Each block is described by a vector of its tag path and one of its hashed words.
 LSTM reads a page's whole sequence of blocks and says which of them belong to the article.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -26,6 +26,7 @@ WORD_BUCKETS = 128
 PATH_TOKENS = 160
 
 _BLOCKS_PER_STEP = 4096
+_NEAREST_ROLE_WEIGHT = 3
 _STAND_IN_PASSAGE = "A page without text of its own is given this sentence to learn from. " * 10
 
 
@@ -33,15 +34,16 @@ _STAND_IN_PASSAGE = "A page without text of its own is given this sentence to le
 class Training:
     """The size of the labeller and the bounds on its training.
 
-    It is fitted on at most ``max_pages`` pages, drawn by hash from those of up to
-    ``max_page_bytes``, and on ``layouts`` generated pages that reuse their passages.
+    It is fitted on at most ``max_pages`` pages of up to ``max_page_bytes`` and ``max_blocks``,
+    drawn by hash, and on ``layouts`` generated pages that reuse their passages.
     """
 
     max_pages: int = 200
     max_page_bytes: int = 200_000
-    layouts: int = 600
+    max_blocks: int = 500
+    layouts: int = 1200
     width: int = 24
-    steps: int = 200
+    steps: int = 300
     seed: int = 0
 
 
@@ -49,20 +51,36 @@ def _tokens(path: Path) -> set[str]:
     return {*path.tokens, f"leaf:{path.tag}", f"nearest:{path.role}"}
 
 
-def _block_vectors(blocks: Sequence[Block], path_tokens: dict[str, int]) -> np.ndarray:
+def _weights_in_page(pages: Sequence[Sequence[Block]]) -> np.ndarray:
+    """Per block, its unlinked text and that of its family, against the page's fullest family."""
+    rows = []
+    for page in pages:
+        amounts, of_family = [len(b.text) * (1 - b.link_share) for b in page], defaultdict(float)
+        for block, amount in zip(page, amounts):
+            of_family[block.family] += amount
+        fullest = max([1, *of_family.values()])
+        rows += [(own / fullest, of_family[b.family] / fullest) for b, own in zip(page, amounts)]
+    return np.array(rows).reshape(-1, 2)
+
+
+def _block_vectors(
+    blocks: Sequence[Block], weights: np.ndarray, path_tokens: dict[str, int]
+) -> np.ndarray:
     """A row per block: its tag path, its hashed words, and a few measures of its shape."""
-    texts, paths, link_shares, closed, opened = zip(*blocks)
+    texts, paths, link_shares, closed, opened, _ = zip(*blocks)
     numbers = {}
     path_of_block = [numbers.setdefault(path, len(numbers)) for path in paths]
     of_path = np.zeros((len(numbers), len(path_tokens)), np.float32)
     for row, path in zip(of_path, numbers):
-        row[[path_tokens[token] for token in _tokens(path) if token in path_tokens]] = 1
+        for token in _tokens(path) & path_tokens.keys():
+            row[path_tokens[token]] = _NEAREST_ROLE_WEIGHT if token.startswith("nearest:") else 1
     words = split_words(pc.ascii_lower(pa.array(texts, pa.string())))
     cells = words.owner * WORD_BUCKETS + (hash_strings(words.values) % WORD_BUCKETS).astype(int)
     counts = np.bincount(cells, minlength=len(texts) * WORD_BUCKETS).reshape(len(texts), -1)
     lengths = counts.sum(axis=1)
-    shape = np.log1p(np.minimum(lengths, 200)) / 3, link_shares, np.tanh(closed), np.tanh(opened)
-    parts = of_path[path_of_block], counts / np.maximum(lengths, 1)[:, None], np.array(shape).T
+    steps = np.minimum([closed, opened], 3) - 1
+    shape = np.array([np.log1p(np.minimum(lengths, 200)) / 3, link_shares, *steps]).T
+    parts = of_path[path_of_block], counts / np.maximum(lengths, 1)[:, None], shape, weights
     return np.hstack(parts, dtype=np.float32)
 
 
@@ -75,11 +93,12 @@ class BlockLabeller:
 
     def is_main(self, pages: Sequence[Sequence[Block]]) -> np.ndarray:
         """For the blocks of all pages, end to end, whether each is main text."""
-        blocks = list(chain.from_iterable(pages))
+        blocks, in_page = list(chain.from_iterable(pages)), _weights_in_page(pages)
         inputs = np.empty((len(blocks), self.weights.embedding.shape[1]), np.float32)
         for first in range(0, len(blocks), _BLOCKS_PER_STEP):
             rows = slice(first, first + _BLOCKS_PER_STEP)
-            inputs[rows] = lstm.embed(self.weights, _block_vectors(blocks[rows], self.path_tokens))
+            vectors = _block_vectors(blocks[rows], in_page[rows], self.path_tokens)
+            inputs[rows] = lstm.embed(self.weights, vectors)
         return lstm.probabilities(self.weights, inputs, np.array([*map(len, pages)], int)) >= 0.5
 
     def main_texts(self, markup: pa.Array) -> pa.Array:
@@ -105,6 +124,27 @@ def _labels(blocks: Sequence[Block]) -> list[bool]:
     ]
 
 
+def train_on(markup: Sequence[str], training: Training) -> BlockLabeller:
+    """Train on these pages and on layouts generated from them."""
+    sampled = [split_blocks(page) for page in markup]
+    passages = [block.text for page in sampled for block in page if not block.link_share]
+    layouts = example_pages(passages or [_STAND_IN_PASSAGE], training.layouts, training.seed)
+    pages = (*sampled, *map(split_blocks, layouts))
+    taught = [page for page in pages if len(page) <= training.max_blocks and any(_labels(page))]
+    blocks = list(chain.from_iterable(taught))
+    uses = Counter(token for block in blocks for token in sorted(_tokens(block.path)))
+    path_tokens = {token: at for at, (token, _) in enumerate(uses.most_common(PATH_TOKENS))}
+    weights = lstm.fit(
+        _block_vectors(blocks, _weights_in_page(taught), path_tokens),
+        [*map(len, taught)],
+        np.concatenate([*map(_labels, taught)]),
+        training.width,
+        training.steps,
+        training.seed,
+    )
+    return BlockLabeller(path_tokens, weights)
+
+
 def fit_block_labeller(
     pages: DataFrame, training: Training = Training(), html_column: str = "html"
 ) -> BlockLabeller:
@@ -121,22 +161,7 @@ def fit_block_labeller(
         .orderBy("draw")
         .limit(training.max_pages)
     )
-    sampled = [split_blocks(page) for page in dict.fromkeys(row.html for row in drawn.collect())]
-    passages = [block.text for page in sampled for block in page if not block.link_share]
-    layouts = example_pages(passages or [_STAND_IN_PASSAGE], training.layouts, training.seed)
-    taught = [page for page in (*sampled, *map(split_blocks, layouts)) if any(_labels(page))]
-    blocks = list(chain.from_iterable(taught))
-    uses = Counter(token for block in blocks for token in sorted(_tokens(block.path)))
-    path_tokens = {token: at for at, (token, _) in enumerate(uses.most_common(PATH_TOKENS))}
-    weights = lstm.fit(
-        _block_vectors(blocks, path_tokens),
-        [*map(len, taught)],
-        np.concatenate([*map(_labels, taught)]),
-        training.width,
-        training.steps,
-        training.seed,
-    )
-    return BlockLabeller(path_tokens, weights)
+    return train_on([*dict.fromkeys(row.html for row in drawn.collect())], training)
 
 
 def extract_main_text(

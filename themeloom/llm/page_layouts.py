@@ -22,8 +22,8 @@ PART_NAMES = {
     "comments": ("div section", "comment-list comments discussion replies"),
     "comment": ("article div li", "comment comment-body item reply"),
     "footer": ("footer", "copyright footer legal page-footer"),
-    "main": ("main", "container content main page wrapper"),
-    "article": ("article", "article-body content entry-content main-content post story"),
+    "main": ("main", "container content content-sidebar-wrap has-sidebar main page wrapper"),
+    "article": ("article article main", "article-body content entry-content post story text"),
 }
 # What sites write in those parts.
 PART_PHRASES = {
@@ -42,13 +42,14 @@ PART_PHRASES = {
     "footer": ("© 2024 All rights reserved.", "Privacy policy", "Terms of use"),
 }
 
+_PLAIN_CONTAINERS = "div div div div div section table>tr>td td"
 _LANDMARKS = {"article", "aside", "dialog", "footer", "form", "header", "main", "nav"}
 
 
 class _Layout:
     def __init__(self, passages: Sequence[str], rng: random.Random):
         self.passages, self.rng = passages, rng
-        self.naming = rng.choice(["tags", "tags", "tags", "classes", "classes", "none"])
+        self.naming = rng.choice(["tags", "classes", "none"])
 
     def sometimes(self, chance: float, markup: str) -> str:
         return markup if self.rng.random() < chance else ""
@@ -62,17 +63,20 @@ class _Layout:
     def phrase(self, part: str, most: int) -> str:
         return self.sometimes(0.5, self.rng.choice(PART_PHRASES[part])) or self.words(most)
 
-    def element(self, tags: str, content: str, attributes: str = "") -> str:
-        tag = self.rng.choice(tags.split())
-        return f"<{tag}{attributes}>{content}</{tag}>"
+    def element(self, choices: str, content: str, attributes: str = "") -> str:
+        """One of the elements, or of the nests such as ``ul>li``, around the content."""
+        for tag in reversed(self.rng.choice(choices.split()).split(">")):
+            content, attributes = f"<{tag}{attributes}>{content}</{tag}>", ""
+        return content
 
     def part(self, name: str, content: str, label: int | None = 0) -> str:
         tags, classes = PART_NAMES[name]
-        tag = self.rng.choice((tags if self.naming == "tags" else "div div div section td").split())
+        tag = self.rng.choice((tags if self.naming == "tags" else _PLAIN_CONTAINERS).split())
         attributes = "" if label is None else f' {LABEL_ATTRIBUTE}="{label}"'
         if self.naming != "none" and (tag not in _LANDMARKS or self.rng.random() < 0.3):
             attributes += f' class="{self.rng.choice(classes.split())}"'
-        content = self.sometimes(0.2, self.element("div section", content)) or content
+        inner = self.sometimes(0.3 * (self.naming != "none"), ' class="content"')
+        content = self.sometimes(0.2, self.element("div section", content, inner)) or content
         return self.element(tag, content, attributes)
 
     def links(self, most_words: int) -> str:
@@ -82,63 +86,84 @@ class _Layout:
         def link() -> str:
             return item.format(self.element("a", self.phrase("menu", most_words)))
 
-        return self.element("ol ul" if listed else "div p", self.several(link, 2, 8))
+        return self.element("ol ul" if listed else "div p span", self.several(link, 2, 8))
 
-    def remark(self, part: str) -> str:
-        """Text of a part. In a layout without names, only its wording gives it away."""
-        if self.naming == "none":
-            return self.element("div p span", self.rng.choice(PART_PHRASES[part]))
-        return self.element("div h3 p p span span", self.phrase(part, 60))
+    def remark(self, part: str, in_article: bool = False) -> str:
+        """Text of a part. Within an article that names nothing, only its wording gives it away."""
+        if self.naming != "none":
+            return self.element("article>p div h3 p p p span span ul>li", self.phrase(part, 60))
+        text = self.rng.choice(PART_PHRASES[part]) if in_article else self.phrase(part, 20)
+        return self.element("div h3 p p span span", text)
 
-    def box(self, part: str) -> str:
+    def box(self, part: str, in_article: bool = False) -> str:
+        if self.rng.random() < 0.3 and not (in_article and self.naming == "none"):
+            return self.part(part, self.words(20 if self.naming == "none" else 60))
         extra = self.sometimes(0.3, self.element("a button label", self.phrase("form", 2)))
         if part in ("sidebar", "sharing", "footer"):
             extra += self.sometimes(0.6, self.links(8))
-        return self.part(part, self.several(lambda: self.remark(part), 1, 2) + extra)
-
-    def comment(self) -> str:
-        text = self.element("blockquote div p p", self.words(80))
-        return self.part("comment", self.sometimes(0.6, self.remark("comment")) + text)
+        return self.part(part, self.several(lambda: self.remark(part, in_article), 1, 2) + extra)
 
     def comments(self) -> str:
-        heading = self.sometimes(1 if self.naming == "none" else 0.5, self.remark("comments"))
-        return self.part("comments", heading + self.several(self.comment, 1, 5))
+        titled = 1 if self.naming == "none" else 0.5
+
+        def comment() -> str:
+            name = self.sometimes(titled, self.element("div h4 p span", self.phrase("comment", 3)))
+            return self.part("comment", name + self.element("blockquote div p p", self.words(80)))
+
+        heading = self.sometimes(0.5, self.element("div h2 h3", self.phrase("comments", 3)))
+        return self.part("comments", heading + self.several(comment, 1, 5))
 
     def passage(self) -> str:
         kind = self.rng.random()
         if kind < 0.06:
-            return self.box(self.rng.choice(["advert", "form", "notice", "sharing", "sidebar"]))
+            part = self.rng.choice(["advert", "form", "notice", "sharing", "sidebar"])
+            return self.box(part, in_article=True)
         if kind < 0.12:
             return self.element("ol ul", self.several(lambda: f"<li>{self.words(20)}</li>", 2, 4))
         if kind < 0.15:
             cells = self.several(lambda: self.element("td td th", self.words(5)), 2, 4)
-            return f"<table><tbody><tr>{cells}</tr></tbody></table>"
+            return self.element("table>tr table>tbody>tr", cells)
         if kind < 0.25:
-            return self.element("h2 h2 h3 h4 dt figcaption", self.words(8))
+            return self.element("h2 h2 h3 h4 dl>dt figure>figcaption p>a", self.words(8))
+        if kind < 0.3:
+            return self.element("div section", self.several(self.passage, 1, 4))
         text = self.words(150) + self.sometimes(0.2, f" <a>{self.words(3)}</a> {self.words(30)}")
-        return self.element("blockquote dd div div p p p p p p p pre", text)
+        return self.element("blockquote blockquote>p dl>dd div div p p p p p p p p pre", text)
 
     def article(self) -> str:
         title = self.sometimes(0.8, self.element("h1 h1 h2", self.words(10)))
         if self.naming != "none":
             title = self.sometimes(0.2, self.part("header", title, label=1)) or title
-        body = self.element("div p p", self.words(150))
-        body += self.several(self.passage, 0, self.rng.choice([3, 10, 25]))
+        body = self.element("div p p p span", self.words(150))
+        body += self.several(self.passage, 0, self.rng.choice([0, 3, 10, 10, 20]))
+        body = self.sometimes(0.1, self.several(lambda: self.words(150) + "<br>", 1, 9)) or body
+        if self.naming != "none":
+            body = self.sometimes(0.15, self.box("advert")) + body
         body = self.sometimes(0.2, self.part("article", body, label=1)) or body
-        ending = self.sometimes(0.2, self.box("sharing")) + self.sometimes(0.15, self.comments())
+        ending = self.sometimes(0.2, self.box("sharing", in_article=True))
+        ending += self.sometimes(0.15, self.comments())
         return self.part("article", title + body + ending, label=1)
 
+    def loose_paragraphs(self) -> str:
+        """An article that has no element of its own."""
+        label = f' {LABEL_ATTRIBUTE}="1"'
+        title = self.sometimes(0.6, self.element("h1", self.words(10), label))
+        return title + self.several(lambda: self.element("p", self.words(150), label), 1, 8)
+
     def page(self) -> str:
+        article = self.sometimes(0.08, self.loose_paragraphs()) or self.article()
         menu = self.sometimes(0.9, self.part("menu", self.links(2)))
-        name = self.words(4) if self.naming != "none" else self.element("a", self.words(4))
-        header = self.part("header", self.element("div h1 p", name) + menu)
-        before, after = [self.sometimes(0.5, header) or menu], [self.sometimes(0.3, self.comments())]
+        header = self.part("header", self.element("div div>a h1 h1>a p", self.words(4)) + menu)
+        before = [self.sometimes(0.5, header) or menu]
+        after = [self.sometimes(0.3, self.comments())]
         for part in ("notice", "advert", "advert", "sidebar", "form"):
             side = self.rng.choice([before, after])
             side.insert(self.rng.randint(0, len(side)), self.sometimes(0.35, self.box(part)))
-        middle = before.pop() + self.article() + after.pop(0)
+        middle = before.pop() + article + after.pop(0)
         middle = self.sometimes(0.4, self.part("main", middle, label=None)) or middle
-        return "".join([*before, middle, *after, self.sometimes(0.85, self.box("footer"))])
+        page = "".join([*before, middle, *after, self.sometimes(0.85, self.box("footer"))])
+        page = self.sometimes(0.2, self.element("div div div div>div form table>tr", page)) or page
+        return self.sometimes(0.05, article) or page
 
 
 def example_pages(passages: Sequence[str], count: int, seed: int) -> list[str]:
