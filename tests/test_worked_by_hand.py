@@ -30,8 +30,8 @@ def write_two_candidate_phrases(folder):
 
 def write_one_theme(folder):
     """Points at 0, 1, 3 and 8 on a line; they lie 3, 2, 0 and 5 from their centroid."""
-    places = enumerate([0.0, 1.0, 3.0, 8.0])
-    write_rows(folder, "doc_vectors", "doc_id embedding", *((n, [x] + [0] * 111) for n, x in places))
+    points = ([place] + [0.0] * 111 for place in (0.0, 1.0, 3.0, 8.0))
+    write_rows(folder, "doc_vectors", "doc_id embedding", *enumerate(points))
     write_rows(folder, "phrased_docs", "doc_id", [0], [1], [2], [3], reader_theme=2)
 
 
@@ -40,7 +40,8 @@ def test_excluded_applicants(spark, folder):
     rows += [(5, 8, "2020", "c"), (6, 8, "2020", None)]
     columns = "response_id applicant_id app_year resp_motive"
     write_rows(folder, "responses", columns, *rows, data_split="training")
-    assert_same(cleaning.multi_applicant_report(spark, folder.path), [("training", 7, [2020], 2, 3)])
+    excluded = cleaning.multi_applicant_report(spark, folder.path)
+    assert_same(excluded, [("training", 7, [2020], 2, 3)])
 
 
 def test_coverage_of_answer_columns(spark, folder):
@@ -85,7 +86,8 @@ def test_dictionary_cuts(spark, folder):
     texts = enumerate(["a a b", "a b", "a c", None])
     write_rows(folder, "phrased_docs", "doc_id phrased_text", *texts, data_split="training")
     cuts = dictionary.dictionary_cut_report(spark, folder.path, (2,), (50, 100), (0, 1))
-    expected = [(2, 50, 0, 1, 2, 2), (2, 50, 1, 1, 2, 2), (2, 100, 0, 2, 6, 1), (2, 100, 1, 1, 4, 1)]
+    expected = [(2, 50, 0, 1, 2, 2), (2, 50, 1, 1, 2, 2)]
+    expected += [(2, 100, 0, 2, 6, 1), (2, 100, 1, 1, 4, 1)]
     assert_same(cuts, expected)
 
 

@@ -1,7 +1,7 @@
 """Jobs that go on training a saved topic model. Its dictionary and topic numbers stay as they are.
 
-Each saves a new version and leaves the earlier ones readable. ``phrased``, ``prefix`` and ``column``
-mean what they do in the scoring jobs.
+Each saves a new version and leaves the earlier ones readable. ``phrased``, ``prefix`` and
+``column`` mean what they do in the scoring jobs.
 """
 
 from collections.abc import Sequence
