@@ -46,7 +46,7 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     above, below = random.normal(size=(2, 800, 64))
     partners = at_cosine(above, 0.900001, random), at_cosine(below, 0.899999, random)
     points = np.vstack([above, partners[0], below, partners[1]])
-    links = np.array([row[1] for row in sorted(as_tuples(embedding_groups(frame_of(spark, points))))])
+    links = np.array(sorted(as_tuples(embedding_groups(frame_of(spark, points)))))[:, 1]
     assert links[:1600].mean() > 0.97 and links.max() == 1 and not links[1600:].any()
 
 
@@ -57,8 +57,8 @@ def test_crowds_of_copies_count_every_link_once(spark, sample_rows):
     tight = centres[0] + random.normal(scale=0.03, size=(300, 32))
     fringe = centres[0] + random.normal(scale=0.35, size=(60, 32))
     loose = centres[1] + random.normal(scale=0.3, size=(150, 32))
-    points = np.vstack([tight, fringe, loose, tight[:40], loose[[0] * 30], random.normal(size=(99, 32))])
-    points = random.permutation(points)
+    copies, others = np.vstack([tight[:40], loose[[0] * 30]]), random.normal(size=(99, 32))
+    points = random.permutation(np.vstack([tight, fringe, loose, copies, others]))
     search = SignHashing(recall=1 - 1e-7, block_rows=64, sample_rows=sample_rows)
     assert_same(embedding_groups(frame_of(spark, points), search=search), compare_all(points))
 

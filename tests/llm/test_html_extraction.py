@@ -22,8 +22,8 @@ from themeloom.runtime import small_frame
 PAGES = "page_id bigint, html string"
 MENU = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("World", "Arts", "Science"))
 LAYOUTS = [
-    f"<header><h1>The Daily</h1><nav><ul>{MENU}</ul></nav></header><main><article><h1>{{title}}</h1>"
-    "<p>{first}</p><div class=ad-box>{other}</div><p>{second}</p></article>"
+    f"<header><h1>The Daily</h1><nav><ul>{MENU}</ul></nav></header><main><article>"
+    "<h1>{title}</h1><p>{first}</p><div class=ad-box>{other}</div><p>{second}</p></article>"
     "<section id=comments><article><p>{other}</p></article></section></main>"
     "<aside><p>{other}</p></aside><footer>{other}</footer>",
     f"<div id=topMenu><ul>{MENU}</ul></div><div class='cookie-notice'><p>{{other}}</p></div>"
@@ -124,7 +124,7 @@ def test_held_out_accuracy_on_new_layouts_with_new_words(labeller):
 
 
 def test_pages_written_by_hand(spark, labeller):
-    title, first, second, other = (one_line(prose(n, size)) for n, size in enumerate([6, 70, 40, 45]))
+    title, first, second, other = (one_line(prose(size, size)) for size in (6, 70, 40, 45))
     pages = [page.format(title=title, first=first, second=second, other=other) for page in LAYOUTS]
     assert extracted(spark, labeller, pages) == [f"{title} {first} {second}"] * len(LAYOUTS)
 

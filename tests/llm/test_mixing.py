@@ -30,7 +30,7 @@ def plain_schedule(weights, slots):
     served = Counter()
     for slot in range(slots):
         released = [name for name in weights if math.floor(served[name] / weights[name]) <= slot]
-        chosen = min(released, key=lambda name: (math.ceil((served[name] + 1) / weights[name]), name))
+        _, chosen = min((math.ceil((served[name] + 1) / weights[name]), name) for name in released)
         yield chosen, served[chosen]
         served[chosen] += 1
 

@@ -84,7 +84,8 @@ def planned_sequences(lengths, capacity, *settings):
 @given(st.lists(TRICKY_TEXTS | st.text(), min_size=1, max_size=20))
 def test_word_wise_encoding_gives_the_tokenizers_own_ids(tokenizer, encoder, texts):
     assert encoder.word_wise
-    assert encoder(pa.array(texts)).to_pylist() == [as_bytes(plain_ids(tokenizer, t)) for t in texts]
+    expected = [as_bytes(plain_ids(tokenizer, text)) for text in texts]
+    assert encoder(pa.array(texts)).to_pylist() == expected
 
 
 def test_forgetting_words_changes_nothing(tokenizer, encoder, monkeypatch):

@@ -27,14 +27,16 @@ from themeloom.runtime import small_frame
 def plain_fingerprint(text, width=3):
     words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     starts = range(max(len(words) - width + 1, 1) if words else 0)
-    hashes = [xxhash.xxh64_intdigest(" ".join(words[at : at + width]).encode(), 42) for at in starts]
+    shingles = (" ".join(words[at : at + width]) for at in starts)
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     votes = (np.array(hashes, np.uint64)[:, None] >> np.arange(64, dtype=np.uint64) & 1).sum(axis=0)
     return sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes))
 
 
 def all_close_pairs(prints, reach):
     prints = np.array(prints, np.uint64)
-    return set(map(tuple, np.argwhere(np.bitwise_count(prints[:, None] ^ prints) <= reach).tolist()))
+    distances = np.bitwise_count(prints[:, None] ^ prints)
+    return set(map(tuple, np.argwhere(distances <= reach).tolist()))
 
 
 def wandering_prints(count):

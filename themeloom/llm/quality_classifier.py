@@ -179,7 +179,8 @@ def fit_quality_model(
     """
     texts = documents.select(column(id_column).alias("id"), column(text_column).alias("text"))
     drawn = (
-        labels.select(column(id_column).alias("id"), column(label_column).cast("int").alias("label"))
+        labels.select(column(id_column), column(label_column).cast("int"))
+        .toDF("id", "label")
         .where("label IN (0, 1)")
         .groupBy("id")
         .agg(F.avg("label").alias("label"))

@@ -28,7 +28,7 @@ DIGEST_NAMES = (
     "checksum", "commit", "digest", "etag", "hash", "integrity", "md5", "request_id", "revision",
     "sha1", "sha256", "trace_id", "uuid",
 )
-OTHER_NAMES = ("card", "class", "color", "file", "host", "Note", "order", "title", "user", "version")
+OTHER_NAMES = ("card", "class", "color", "file", "host", "Note", "order", "title", "user")
 ASSIGNMENTS = ("{}={}", "{} = {}", '{} = "{}"', "{}='{}'", "{}: {}", '"{}": "{}",', "--{}={}")
 PATHS = (
     None, "crawl", "web7", "forum/thread/12", "src/app.py", "README.md", "docs/setup.md", ".env",
@@ -47,15 +47,17 @@ def _any_of(*draws: Draw) -> Draw:
 
 def _word(rng: random.Random, length: int) -> str:
     """Something that can be pronounced, as the long words of any language can."""
-    onsets, codas = "b ch d g h l m n qu r s sch sh st t th v w z".split(), "n nd ng nt r s t".split()
-    nuclei, letters = "a ai au e e e ea ei i ie io o ou u".split(), ""
+    onsets = "b ch d g h l m n qu r s sch sh st t th v w z".split()
+    nuclei, codas = "a ai au e e e ea ei i ie io o ou u".split(), "n nd ng nt r s t".split()
+    letters = ""
     while len(letters) < length:
         letters += rng.choice([*onsets, "", ""]) + rng.choice(nuclei) + rng.choice([*codas, "", ""])
     return letters
 
 
 def _long_word(rng: random.Random) -> str:
-    return rng.choice([str.lower, str.title, str.upper])(_word(rng, rng.choice([6, 10, 20, 20, 26])))
+    case = rng.choice([str.lower, str.title, str.upper])
+    return case(_word(rng, rng.choice([6, 10, 20, 20, 26])))
 
 
 def _identifier(rng: random.Random) -> str:

@@ -46,8 +46,9 @@ SAMPLE_PATH_WORDS = "example|fixture|mock|sample|spec|test|\\.lock"
 SETTINGS_PATH_WORDS = "\\.env|\\.ini|\\.json|\\.properties|\\.ya?ml|config|secret|settings"
 
 _RUN = "[A-Za-z0-9+/_-]"
+_KEY_NAME = "[A-Z ]{0,20}PRIVATE KEY"
 _SHAPES = (
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----",
+    rf"-----BEGIN {_KEY_NAME}-----[A-Za-z0-9+/=\s]*+-----END {_KEY_NAME}-----",
     rf"eyJ{_RUN}{{8,}}+\.{_RUN}{{8,}}+\.{_RUN}{{8,}}+",
     r"""(?<=[=:][ \t]{0,2}["']?)(?!//)[\w!#$%*+/^~-]{8,}+(?=@[\w.-]++(?![!#$%*@]))""",
     r"""(?<=[=:][ \t]{0,2}["']?)(?!//)[\w!#$%*+/@^~-]{8,}+={0,2}""",
@@ -146,9 +147,8 @@ def fit_forest(
     examples = materialize(drawn.select(features, F.expr("double(is_secret) AS label")))
     if examples.select("label").distinct().count() < 2:
         raise ValueError("the labelled findings must hold both secrets and false positives")
-    model = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, minInstancesPerNode=2, featureSubsetStrategy="0.4", seed=seed
-    ).fit(examples)
+    learner = RandomForestClassifier(minInstancesPerNode=2, featureSubsetStrategy="0.4", seed=seed)
+    model = learner.setParams(numTrees=trees, maxDepth=depth).fit(examples)
     lines = _TREE_LINE.finditer(model.toDebugString)
     return Forest(tuple(_tree_vote(lines) for _ in range(trees)))
 
@@ -214,7 +214,7 @@ def scan_secrets(
     redaction: str = REDACTION,
     result_column: str = "scan",
 ) -> DataFrame:
-    """Add a struct of each whole text's ``n_candidates``, its ``secrets`` and the ``redacted`` text.
+    """Add a struct of each whole text's ``n_candidates``, ``secrets`` and ``redacted`` text.
 
     A secret is a candidate whose score reaches ``threshold``. It is given by ``start``, in code
     points from 0, ``length`` and ``score``; its value is in no part of the result. ``path_column``

@@ -18,7 +18,7 @@ _LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 _MARKS = ".,;:!?#$%&*"
 _WORDS_PER_CALL = 200
 # Letters, marks, digits and white space in the combinations that a word-wise tokenizer must ignore.
-_PROBE = [" It's  A\ttest, isn't it?!\r\n\nÉTÉ déjà: Straße. 12,5% x=1 (Done) done. 漢字 ", "", "Done"]
+_PROBE = [" It's  A\ttest, isn't it?!\r\n\nÉTÉ déjà: Straße.", "12,5% x=1 (Done) done. 漢字 ", ""]
 
 
 def _per_text(words: Tokens, ids: pa.Array) -> pa.Array:
