@@ -82,9 +82,9 @@ def with_marked_spans(texts: DataFrame, entity_spans: DataFrame) -> DataFrame:
     Only the longest span from each start is listed, so no list is longer than its text. Copies of
     a response are dropped. The spans are checked against lengths, so the texts are shuffled once.
     """
-    lengths = texts.select("response_id", F.length("text").alias("_length"))
+    lengths = texts.groupBy("response_id").agg(F.max(F.length("text")).alias("_length"))
     per_text = (
-        _spans_within(without_copies(lengths), entity_spans)
+        _spans_within(lengths, entity_spans)
         .groupBy("response_id", "start_char")
         .agg(F.max("end_char").alias("end_char"), F.count("*").alias("spans_used"))
         .groupBy("response_id")
