@@ -1,16 +1,14 @@
-"""Joins and small tables that the corpus operators share. None of them runs Python in a task."""
+"""Joins, samples and small tables that the corpus operators share, without Python in tasks."""
 
 import json
+import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from themeloom.operators.sharing import broadcast_bytes
-from themeloom.runtime import materialize
-
-_BYTES_PER_ROW = 64
+from themeloom.operators.sharing import measure_for_broadcast
 
 
 def column(name: str) -> Column:
@@ -36,18 +34,22 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 
 def joinable(table: DataFrame) -> DataFrame:
-    """Keep a table of plain columns, and mark it for broadcast if its measured size allows."""
-    text = [column(name) for name, kind in table.dtypes if kind in ("string", "binary")]
-    row_bytes = sum(
-        (F.coalesce(F.octet_length(value), F.lit(0)) for value in text),
-        F.lit(_BYTES_PER_ROW + 8 * len(table.columns)),
-    )
-    measured = Observation()
-    kept = materialize(table.observe(measured, F.sum(row_bytes).alias("bytes")))
-    fits = (measured.get["bytes"] or 0) <= broadcast_bytes(table.sparkSession)
+    """Keep a table, and mark it for broadcast if its measured size allows."""
+    kept, fits = measure_for_broadcast(table)
     return F.broadcast(kept) if fits else kept
 
 
+def lowest_draws(frame: DataFrame, size: int, rows: int) -> DataFrame:
+    """A sample of at most ``size`` of a frame's ``rows``, by the 64-bit hash in its ``draw``.
+
+    Draws that are far too high are dropped where they lie, so the rows that meet in one place do
+    not grow with the number of tasks.
+    """
+    share = (size + 6 * math.sqrt(size) + 30) / max(rows, 1)
+    likely = frame.where(F.col("draw") <= min(int(share * 2**64) - 2**63, 2**63 - 1))
+    return likely.orderBy("draw").limit(size)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join rows to a table with one row per key, where one key may hold most of the rows.
 

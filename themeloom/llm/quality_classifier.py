@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import to_lists, to_numpy
-from themeloom.llm.frames import column
+from themeloom.llm.frames import column, lowest_draws
 from themeloom.llm.texts import SpanHasher, encode, end_to_end, map_texts, scramble, split_words
-from themeloom.runtime import materialize
+from themeloom.runtime import materialize, materialize_counted
 
 THRESHOLD = 0.3
 
@@ -178,7 +178,7 @@ def fit_quality_model(
     any labelled document, the model gives every text a score of 0.5.
     """
     texts = documents.select(column(id_column).alias("id"), column(text_column).alias("text"))
-    drawn = (
+    labelled, rows = materialize_counted(
         labels.select(column(id_column), column(label_column).cast("int"))
         .toDF("id", "label")
         .where("label IN (0, 1)")
@@ -186,9 +186,8 @@ def fit_quality_model(
         .agg(F.avg("label").alias("label"))
         .join(texts.select("id").distinct(), "id", "left_semi")
         .withColumn("draw", F.xxhash64(F.lit(training.seed), "id"))
-        .orderBy("draw")
-        .limit(training.max_documents)
     )
+    drawn = lowest_draws(labelled, training.max_documents, rows)
     shares = map_texts(
         "text",
         partial(_bucket_shares, training=training),
@@ -196,7 +195,7 @@ def fit_quality_model(
         slice_bytes=512 * 1024,
     )
     examples = materialize(
-        texts.join(F.broadcast(materialize(drawn)), "id")
+        texts.join(F.broadcast(drawn), "id")
         .groupBy("draw", "label")
         .agg(F.min("text").alias("text"))
         .withColumn("features", shares)

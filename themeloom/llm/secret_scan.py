@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.llm.frames import column, unused_name
+from themeloom.llm.frames import column, lowest_draws, unused_name
 from themeloom.runtime import materialize
 
 LABELLED_FINDINGS = "before string, candidate string, after string, path string, is_secret boolean"
@@ -137,12 +137,12 @@ def fit_forest(
 
     Rows without a candidate or a label are ignored. It is an error if only one label is left.
     """
-    drawn = (
+    usable = (
         findings.selectExpr("struct(before, candidate, after, path) AS finding", "is_secret")
         .where("finding.candidate != '' AND is_secret IS NOT NULL")
-        .orderBy(F.xxhash64(F.lit(seed), "finding"))
-        .limit(max_findings)
+        .withColumn("draw", F.xxhash64(F.lit(seed), "finding"))
     )
+    drawn = lowest_draws(usable, max_findings, usable.count())
     features = array_to_vector(F.expr(_features("finding"))).alias("features")
     examples = materialize(drawn.select(features, F.expr("double(is_secret) AS label")))
     if examples.select("label").distinct().count() < 2:
