@@ -12,7 +12,8 @@ from themeloom.functions.matching import PhraseFinder, leftmost_longest
 from themeloom.functions.text import WORD_CHARACTER, fuse_spans, split_leading_article
 from themeloom.operators.cleaning import without_copies
 from themeloom.operators.ordering import top_per_group
-from themeloom.operators.side_table import SideTable
+from themeloom.operators.side_table import SideTable, SmallTable
+from themeloom.operators.spelling import SpellingRules, apply_in_order
 
 SPAN = ["start_char", "end_char"]
 
@@ -32,19 +33,34 @@ def name_table(names: DataFrame) -> SideTable:
     return SideTable.of(names.select("name", first_word.alias("first_word")))
 
 
+def _search(batches: Batches, table: pa.Table) -> Batches:
+    listed = table["name"].unique().to_pylist()
+    finder = PhraseFinder(listed)
+    for batch in batches:
+        found = (leftmost_longest(finder.find_all(text)) for text in batch["text"].to_pylist())
+        spans = [[(start, end, listed[name]) for start, end, name in taken] for taken in found]
+        yield with_columns(batch, [], spans=pa.array(spans, _SPANS_TYPE))
+
+
 def with_name_spans(frame: DataFrame, names: SideTable) -> DataFrame:
     """Add ``spans``: the names in each text, left to right, longest first and without overlap."""
+    wanted = F.array_distinct(F.regexp_extract_all("text", F.lit(f"{WORD_CHARACTER}*"), 0))
+    return names.map(frame, _search, changed_schema(frame, [], _SPANS_DDL), "first_word", wanted)
 
-    def search(batches: Batches, table: pa.Table) -> Batches:
-        listed = table["name"].unique().to_pylist()
-        finder = PhraseFinder(listed)
-        for batch in batches:
-            found = (leftmost_longest(finder.find_all(text)) for text in batch["text"].to_pylist())
-            spans = [[(start, end, listed[name]) for start, end, name in taken] for taken in found]
-            yield with_columns(batch, [], spans=pa.array(spans, _SPANS_TYPE))
 
-    wanted = F.array_distinct(F.regexp_extract_all("text", F.lit(f"{WORD_CHARACTER}*"), 0))
-    return names.map(frame, search, changed_schema(frame, [], _SPANS_DDL), "first_word", wanted)
+def respell_with_name_spans(frame: DataFrame, rules: SpellingRules, names: SideTable) -> DataFrame:
+    """Apply the spelling rules and then find the names, in one pass if the names are broadcast.
+
+    Otherwise the rewritten text has to tell first which names it needs.
+    """
+    if not isinstance(names, SmallTable):
+        return with_name_spans(apply_in_order(frame, rules), names)
+
+    def respell_and_search(batches: Batches, table: pa.Table) -> Batches:
+        return _search(rules.rewrite_batches(batches), table)
+
+    schema = changed_schema(frame, ["text"], f"text string, {_SPANS_DDL}")
+    return names.map_whole(frame, respell_and_search, schema)
 
 
 def fuse_names(frame: DataFrame) -> DataFrame:

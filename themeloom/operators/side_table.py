@@ -162,6 +162,10 @@ class SmallTable(SideTable):
         return self._spark.sparkContext.broadcast(self._table)
 
     def map(self, rows: Rows, kernel: Kernel, schema: str, key: str, wanted: Column) -> DataFrame:
+        return self.map_whole(rows, kernel, schema)
+
+    def map_whole(self, rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+        """Like ``map``, for a kernel that cannot say beforehand which keys it wants."""
         shared = self._broadcast
         return rows.mapInArrow(lambda batches: kernel(batches, shared.value), schema)
 

@@ -64,17 +64,17 @@ class SpellingRules:
                 waiting.update(later for later in finder.occurring(nearby) if later > turn)
         return text, fired
 
-
-def apply_in_order(frame: DataFrame, rules: SpellingRules) -> DataFrame:
-    """Apply each rule once to the result of the one before, so rules can feed or hide others."""
-
-    def rewrite(batches: Batches) -> Batches:
-        finder = rules.finder()
+    def rewrite_batches(self, batches: Batches) -> Batches:
+        """The part of ``apply_in_order`` that runs in a task."""
+        finder = self.finder()
         for batch in batches:
-            texts = [rules.rewrite(finder, text)[0] for text in batch["text"].to_pylist()]
+            texts = [self.rewrite(finder, text)[0] for text in batch["text"].to_pylist()]
             yield with_columns(batch, ["text"], text=pa.array(texts, pa.string()))
 
-    return frame.mapInArrow(rewrite, changed_schema(frame, ["text"], "text string"))
+
+def apply_in_order(frame: DataFrame, rules: SpellingRules) -> DataFrame:
+    """Apply each rule once to the result of the one before, so rules can feed or hide others."""
+    return frame.mapInArrow(rules.rewrite_batches, changed_schema(frame, ["text"], "text string"))
 
 
 def apply_longest_first(frame: DataFrame, rules: SpellingRules) -> DataFrame:

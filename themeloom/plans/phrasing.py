@@ -16,10 +16,9 @@ from themeloom.functions.text import has_words, is_placeholder, repair_text, wor
 from themeloom.operators.cleaning import distinct_answers
 from themeloom.operators.lemmas import lemmatize, sentence_rows
 from themeloom.operators.lengths import SHORTEST_SHARE, answer_columns, length_cut
-from themeloom.operators.names import fuse_names, with_name_spans
+from themeloom.operators.names import fuse_names, respell_with_name_spans
 from themeloom.operators.phrase_joining import join_phrases, phrase_documents, phrase_table
 from themeloom.operators.phrase_mining import MIN_COUNT, THRESHOLD, Counts, accept_phrases
-from themeloom.operators.spelling import apply_in_order
 from themeloom.plans.cleaning import process_submissions
 from themeloom.runtime import materialize, run_together
 from themeloom.sources.lines import save_lines
@@ -63,8 +62,7 @@ class PhraseRun:
     def to_sentences(self, answers: DataFrame) -> DataFrame:
         """Apply rules and fuse names in ``text``; keep it as ``rewritten`` and lemmatise it."""
         language = self.language.preloaded()
-        respelled = apply_in_order(answers, language.rules)
-        rewritten = fuse_names(with_name_spans(respelled, language.names))
+        rewritten = fuse_names(respell_with_name_spans(answers, language.rules, language.names))
         return lemmatize(rewritten.withColumn("rewritten", F.col("text")), language.lemmas)
 
     def learn(self, sentences: DataFrame, pass_no: int) -> DataFrame:
