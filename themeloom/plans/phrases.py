@@ -124,7 +124,8 @@ def approx_phrase_mining(
     Pairs are ruled out by the counts of their words, through a filter that is sized from the
     corpus unless ``filter_bits`` is given.
     """
-    essays, connectors = _essays(spark, data_dir), Language(spark, data_dir).connectors
+    essays = load_table(spark, data_dir, "sentence_docs")
+    connectors = Language(spark, data_dir).connectors
     counts = phrase_mining.estimate_counts(essays, connectors, min_count, threshold, filter_bits)
     return accept_phrases(counts, min_count, threshold)
 
