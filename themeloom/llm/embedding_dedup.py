@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by random-hyperplane hashing (Charikar, 2002).
 
-Each of several tables puts a vector in the bucket named by the signs of its projections. The
-vectors of a bucket are compared by exact cosine, and a pair counts only in the first table where
-it meets. Pairs never leave a task: it returns each vector's number of links and a spanning star.
+Each of several tables puts a vector in the bucket named by the signs of its projections. At first
+only a short sketch of further signs goes there. The vectors whose sketch is near another's follow
+and are compared by exact cosine, and a pair counts only in the first table where it meets. Pairs
+never leave a task: it returns each vector's number of links and a spanning star.
 
 Three things keep crowds cheap. Equal vectors are hashed once. A large bucket is cut into blocks
 that are compared two at a time. And vectors within half the linking angle of one centre are all
@@ -12,6 +13,7 @@ linked to each other by the triangle inequality, so such a ball is counted inste
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +21,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import Batches, contiguous, from_matrix, to_matrix, to_numpy
+from themeloom.functions.arrays import (
+    Batches,
+    changed_schema,
+    contiguous,
+    from_matrix,
+    to_matrix,
+    to_numpy,
+    with_columns,
+)
 from themeloom.llm.components import connected_components, merge_sets
-from themeloom.llm.frames import column, joinable, lookup
+from themeloom.llm.frames import column, joinable, lookup, lowest_draws
 from themeloom.runtime import materialize, materialize_counted
 
 NO_BALL = -1
+SKETCH_BITS = 256
 
 _USABLE = (
     "id IS NOT NULL AND exists(vector, x -> x != 0) "
@@ -32,6 +43,7 @@ _USABLE = (
 )
 _DIGEST = ["digest", "second_digest"]
 _BUCKET = ["table_no", "code"]
+_TILE = [*_BUCKET, "low", "high"]
 _MIN_BALL_SAMPLE = 16
 
 
@@ -62,6 +74,16 @@ class SignHashing:
         meets = (1 - math.acos(self.threshold) / math.pi) ** bits
         return math.ceil(math.log1p(-self.recall) / math.log1p(-meets)), bits
 
+    @property
+    def sketch_reach(self) -> int:
+        """The most bits in which linked vectors' sketches differ, but for one pair in a million."""
+        flips = math.acos(self.threshold) / math.pi
+        chances = (
+            math.comb(SKETCH_BITS, bits) * flips**bits * (1 - flips) ** (SKETCH_BITS - bits)
+            for bits in range(SKETCH_BITS + 1)
+        )
+        return sum(so_far < 1 - 1e-6 for so_far in accumulate(chances))
+
     @property
     def ball_cosine(self) -> float:
         """The cosine of a little less than half the linking angle."""
@@ -82,10 +104,10 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
 
 
-def _crowd_centres(distinct: DataFrame, search: SignHashing) -> dict[int, np.ndarray]:
+def _crowd_centres(distinct: DataFrame, rows: int, search: SignHashing) -> dict[int, np.ndarray]:
     """By length of the vectors, the mean directions of the tight crowds in a sample."""
-    sample = distinct.orderBy("digest").select("vector").limit(search.sample_rows).toArrow()
-    centres = {}
+    drawn = distinct.selectExpr("vector", "digest AS draw")
+    sample, centres = lowest_draws(drawn, search.sample_rows, rows).toArrow(), {}
     for _, matrix in _by_width(contiguous(sample["vector"])):
         units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
         near = units @ units.T >= search.ball_cosine
@@ -96,13 +118,14 @@ def _crowd_centres(distinct: DataFrame, search: SignHashing) -> dict[int, np.nda
 
 
 def _hashed(distinct: DataFrame, rows: int, search: SignHashing) -> DataFrame:
-    """Add each vector's bucket ``codes``, one per table, and the ``ball`` that it lies in."""
+    """Add each vector's bucket ``codes``, one per table, its ``sketch``, and its ``ball``."""
     tables, bits = search.shape(rows)
-    centres = _crowd_centres(distinct, search)
+    centres = _crowd_centres(distinct, rows, search)
 
     def add_codes(batches: Batches) -> Batches:
         for batch in batches:
             codes = np.empty((len(batch), tables), np.int64)
+            sketches = np.empty((len(batch), SKETCH_BITS // 8), np.uint8)
             balls = np.full(len(batch), NO_BALL)
             for positions, matrix in _by_width(batch["vector"]):
                 width = matrix.shape[1]
@@ -110,36 +133,38 @@ def _hashed(distinct: DataFrame, rows: int, search: SignHashing) -> DataFrame:
                 for table in range(tables):
                     signs = matrix @ random.standard_normal((width, bits)) > 0
                     codes[positions, table] = (width << bits) + signs @ (1 << np.arange(bits))
+                signs = matrix @ random.standard_normal((width, SKETCH_BITS)) > 0
+                sketches[positions] = np.packbits(signs, axis=1)
                 if width in centres:
                     inside = _cosines(matrix, centres[width]) >= search.ball_cosine
                     number = width * search.sample_rows + inside.argmax(axis=1)
                     balls[positions] = np.where(inside.any(axis=1), number, NO_BALL)
-            yield batch.append_column("codes", from_matrix(codes)).append_column("ball", balls)
+            sketch = from_matrix(sketches.view(np.int64))
+            yield with_columns(batch, [], codes=from_matrix(codes), sketch=sketch, ball=balls)
 
     vectors = distinct.select("node", "copies", "vector")
-    return vectors.mapInArrow(
-        add_codes, f"{vectors.schema.toDDL()}, codes array<bigint>, ball bigint"
-    )
+    added = "codes array<bigint>, sketch array<bigint>, ball bigint"
+    return vectors.mapInArrow(add_codes, changed_schema(vectors, [], added))
 
 
-def _tiles(hashed: DataFrame, block_rows: int) -> DataFrame:
-    """Send each vector to every pair of blocks, ``low`` and ``high``, that holds its ``block``.
+def _tiles(hashed: DataFrame, search: SignHashing) -> DataFrame:
+    """Send each sketch to every pair of blocks, ``low`` and ``high``, that holds its ``block``.
 
     In a large bucket, the blocks of the largest ball come last and do not meet each other.
     """
-    members = hashed.select("*", F.posexplode("codes").alias(*_BUCKET))
+    members = hashed.select("node", "sketch", "ball", F.posexplode("codes").alias(*_BUCKET))
     in_ball = f"IF(ball = {NO_BALL}, 0, count)"
     large = (
         members.groupBy(*_BUCKET, "ball")
         .count()
         .groupBy(*_BUCKET)
         .agg(F.expr("sum(count) AS total"), F.expr(f"max(struct({in_ball} AS size, ball)) AS core"))
-        .where(F.col("total") > block_rows)
+        .where(F.col("total") > search.block_rows)
         .selectExpr(
             *_BUCKET,
             f"nullif(core.ball, {NO_BALL}) AS core",
-            f"ceil(core.size / {block_rows}) AS core_blocks",
-            f"ceil((total - core.size) / {block_rows}) AS loose_blocks",
+            f"ceil(core.size / {search.block_rows}) AS core_blocks",
+            f"ceil((total - core.size) / {search.block_rows}) AS loose_blocks",
         )
     )
     return (
@@ -157,22 +182,45 @@ def _tiles(hashed: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a tile's two blocks, and which of their pairs are to be compared."""
+    balls, blocks = to_numpy(tile["ball"]), to_numpy(tile["block"])
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    lows, highs = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    undecided = (balls[lows, None] != balls[highs]) | (balls[highs] == NO_BALL)
+    return lows, highs, np.triu(undecided, 1) if low == high else undecided
+
+
+def _whole_numbers(lists: pa.ChunkedArray) -> np.ndarray:
+    return to_numpy(contiguous(lists).flatten()).view(np.uint64).reshape(len(lists), -1)
+
+
+def _screened(tiles: DataFrame, reach: int) -> DataFrame:
+    """The members of each tile whose sketch is within ``reach`` of one that it is to meet."""
+    places = tiles.drop("sketch", "ball")
+    names = places.columns
+
+    def screen(tile: pa.Table) -> pa.Table:
+        lows, highs, compared = _sides(tile)
+        distances = np.zeros(compared.shape, np.uint16)
+        for word in _whole_numbers(tile["sketch"]).T:
+            distances += np.bitwise_count(word[lows, None] ^ word[highs])
+        near = compared & (distances <= reach)
+        return tile.select(names).take(np.union1d(lows[near.any(axis=1)], highs[near.any(axis=0)]))
+
+    return tiles.groupBy(*_TILE).applyInArrow(screen, places.schema.toNullable())
+
+
 def _verified_links(tiles: DataFrame, threshold: float) -> DataFrame:
     """Per tile and linked vector, the ``links`` first found there and a ``root`` it reaches."""
 
     def verify(tile: pa.Table) -> pa.Table:
-        table, low, high = (tile[name][0].as_py() for name in ("table_no", "low", "high"))
-        nodes, copies, balls, blocks = (
-            to_numpy(tile[name]) for name in ("node", "copies", "ball", "block")
-        )
+        nodes, copies = to_numpy(tile["node"]), to_numpy(tile["copies"])
         ((_, matrix),) = _by_width(contiguous(tile["vector"]))
-        lows, highs = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        linked = _cosines(matrix[lows], matrix[highs]) >= threshold
-        linked &= (balls[lows, None] != balls[highs]) | (balls[highs] == NO_BALL)
-        rows, columns = np.nonzero(np.triu(linked, 1) if low == high else linked)
+        lows, highs, compared = _sides(tile)
+        rows, columns = np.nonzero(compared & (_cosines(matrix[lows], matrix[highs]) >= threshold))
         left, right = lows[rows], highs[columns]
-        codes = to_numpy(contiguous(tile["codes"]).flatten()).reshape(len(tile), -1)
-        for earlier in codes.T[:table]:
+        for earlier in _whole_numbers(tile["codes"]).T[: tile["table_no"][0].as_py()]:
             new = earlier[left] != earlier[right]
             left, right = left[new], right[new]
         links = np.bincount(left, copies[right], len(tile))
@@ -182,8 +230,7 @@ def _verified_links(tiles: DataFrame, threshold: float) -> DataFrame:
         found = pa.table({"node": nodes, "root": nodes[lowest], "links": links.astype(np.int64)})
         return found.filter(links > 0)
 
-    by_tile = tiles.groupBy(*_BUCKET, "low", "high")
-    return by_tile.applyInArrow(verify, "node bigint, root bigint, links bigint")
+    return tiles.groupBy(*_TILE).applyInArrow(verify, "node bigint, root bigint, links bigint")
 
 
 def _links_within_balls(hashed: DataFrame) -> DataFrame:
@@ -220,7 +267,8 @@ def embedding_groups(
         .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     )
     hashed = materialize(_hashed(distinct, distinct_rows, search))
-    verified = _verified_links(_tiles(hashed, search.block_rows), search.threshold)
+    candidates = _screened(_tiles(hashed, search), search.sketch_reach)
+    verified = _verified_links(candidates.join(hashed.drop("sketch"), "node"), search.threshold)
     found = materialize(verified.unionByName(_links_within_balls(hashed)))
     outcome = (
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
