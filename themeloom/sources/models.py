@@ -100,8 +100,8 @@ def load_model(
     for saved in open_models(spark, folder, name).versions(topics_dataset(num_topics)):
         if version in (None, saved.name):
             return read_model(saved)
-    wanted = f"{name}, {num_topics} topics, version {version or 'any'}"
-    raise LookupError(f"{folder} has no such model: {wanted}")
+    wanted = f"name: {name}, version: {version or 'any'}"
+    raise LookupError(f"{folder} has no model of {num_topics} topics ({wanted})")
 
 
 def load_dictionary(spark: SparkSession, folder: str, num_topics: int = NUM_TOPICS) -> DataFrame:
