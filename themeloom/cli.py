@@ -5,9 +5,10 @@ Every parameter of a job is an option of its command.
 
 import argparse
 import inspect
+import json
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from themeloom.jobs import JOBS
 from themeloom.runtime import session_builder
@@ -17,6 +18,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
     if value_type is bool:
         how = {"action": argparse.BooleanOptionalAction}
+    elif typing.get_origin(value_type) is Mapping:
+        how = {"type": json.loads}
     elif typing.get_origin(parameter.annotation) is Sequence:
         how = {"type": value_type, "nargs": "+"}
     else:
@@ -29,13 +32,13 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **how)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(
         "themeloom", description="Find the themes in free-text answers."
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="the folder that holds the input")
@@ -46,13 +49,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, log its reports, and show or save its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     name, result_path = arguments.pop("job"), arguments.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("themeloom").setLevel("WARNING" if arguments.pop("quiet") else "INFO")
-    result = JOBS[name](session_builder(f"themeloom {name}").getOrCreate(), **arguments)
+    result = jobs[name](session_builder(f"themeloom {name}").getOrCreate(), **arguments)
     if result_path:
         result.write.parquet(result_path)
     else:
