@@ -33,9 +33,9 @@ URL_RULES = (
 )
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table in whatever columns it has; see ``spread_small_input`` for ``spread``."""
-    path = table_path(data_dir, name)
+    path = table_path(folder, name)
     table = spark.read.parquet(path)
     return spread_small_input(table, path) if spread else table
 
