@@ -219,7 +219,8 @@ def scan_secrets(
     A secret is a candidate whose score reaches ``threshold``. It is given by ``start``, in code
     points from 0, ``length`` and ``score``; its value is in no part of the result. ``path_column``
     names where the text is from, and may be null. A null text has no candidates and stays null.
-    Rows are scanned alone, so repeated rows get equal results.
+    Rows are scanned alone, so repeated rows get equal results and an empty table gives none. A
+    column named like the result is replaced; no other name can clash.
     """
     rows, scanned = _with_input(documents, text_column, path_column)
     confirmed = f"scores[i] >= {float(threshold)}D"
@@ -242,8 +243,16 @@ def redact_secrets(
     forest: Forest,
     text_column: str = "text",
     path_column: str | None = "source",
+    length_column: str = "n_chars",
 ) -> DataFrame:
-    """The documents in their own columns, with every secret of the text replaced."""
+    """The documents in their own columns, with every secret of the text replaced.
+
+    A ``length_column``, if there is one, follows the change. Other rows stay exactly as they are.
+    """
     scan = unused_name(documents, "scan")
     scanned = scan_secrets(documents, forest, text_column, path_column, result_column=scan)
-    return scanned.withColumn(text_column, F.col(scan)["redacted"]).drop(scan)
+    changed = {text_column: F.col(scan)["redacted"]}
+    if dict(documents.dtypes).get(length_column) in ("int", "bigint"):
+        shortened = F.when(F.size(F.col(scan)["secrets"]) > 0, F.length(changed[text_column]))
+        changed[length_column] = shortened.otherwise(column(length_column))
+    return scanned.withColumns(changed).drop(scan)
