@@ -1,12 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before kept, and the data
-folder. All but the last return the columns of ``documents``. Nulls, repeated rows and empty tables
-are treated as the docstrings of the stages' operators say.
+folder. All but the last return the columns that they were given, extra ones of any name included.
+Every stage reads texts whole, however long, and turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from themeloom.llm.jobs import packing_manifest, read_table, trained_quality_model
 from themeloom.llm.mixing import mixed_documents
@@ -19,28 +18,43 @@ from themeloom.sources.tables import table_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, trained on the folder's labels, scores below 0.3."""
+    """Drop the documents that the classifier, trained on the folder's labels, scores below 0.3.
+
+    A null text is scored like the empty one, and repeated rows stay or go together.
+    """
     return drop_low_quality(docs, trained_quality_model(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose fingerprints differ in 3 bits or fewer."""
+    """Keep the first of each group of documents whose fingerprints differ in 3 bits or fewer.
+
+    Repeated rows are copies too, and all null and empty texts are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the secrets in every document, and bring ``n_chars`` up to date."""
-    redacted = redact_secrets(docs, fit_forest(starter_findings(spark)))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace the secrets in every document, and bring its ``n_chars`` up to date.
+
+    No row goes. Those without a secret, null and empty texts among them, pass unchanged.
+    """
+    return redact_secrets(docs, fit_forest(starter_findings(spark)))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources as evenly as four fifths of the text allow; the surplus goes."""
+    """Interleave the sources as evenly as four fifths of the text allow; the surplus goes.
+
+    Null is a source of its own, a null or empty text weighs one character, and repeated rows stay
+    or go together.
+    """
     return mixed_documents(docs)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of at most 2048 tokens."""
+    """Give every piece of every document its place in a sequence of at most 2048 tokens.
+
+    A null or empty text is its end token alone, and repeated rows are each given a place.
+    """
     return packing_manifest(docs)
 
 
