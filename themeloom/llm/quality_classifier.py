@@ -91,11 +91,13 @@ def _bucket_shares(texts: pa.Array, training: Training) -> pa.Array:
     by_form = np.argsort(found.form_of_subword, kind="stable")
     forms = found.form_of_word.max(initial=0) + 1
     of_form = to_lists(found.subword_buckets[by_form], found.form_of_subword[by_form], forms)
-    of_word = of_form.take(found.form_of_word)
-    text_of_subword = found.text_of_word[to_numpy(pc.list_parent_indices(of_word))]
-    owners = np.concatenate([text_of_subword, found.text_of_pair])
-    buckets = np.concatenate([to_numpy(of_word.flatten()), found.pair_buckets])
-    cells, counts = np.unique(owners * training.buckets + buckets, return_counts=True)
+    uses, times = np.unique(found.text_of_word * forms + found.form_of_word, return_counts=True)
+    of_use = of_form.take(uses % forms)
+    use = to_numpy(pc.list_parent_indices(of_use))
+    owners = np.concatenate([uses[use] // forms, found.text_of_pair])
+    buckets = np.concatenate([to_numpy(of_use.flatten()), found.pair_buckets])
+    cells, cell = np.unique(owners * training.buckets + buckets, return_inverse=True)
+    counts = np.bincount(cell, np.concatenate([times[use], np.ones(len(found.pair_buckets))]))
     owners, buckets = np.divmod(cells, training.buckets)
     shares = counts / np.bincount(owners, counts)[owners]
     columns = (buckets.astype(np.int32), shares.astype(np.float32))
@@ -215,7 +217,8 @@ def classify_quality(
 ) -> DataFrame:
     """Add each row's ``score`` and ``predicted``, which is 1 from ``threshold`` on, ties included.
 
-    Rows are scored alone and where they lie, so repeated rows get equal scores.
+    Rows are scored alone, whole and where they lie, so repeated rows get equal scores and an empty
+    table gives none. Null scores as the empty text. Input columns of these two names are replaced.
     """
     scored = documents.withColumn("score", model.score(documents.sparkSession, column(text_column)))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
