@@ -149,7 +149,8 @@ def apply_line_rules(
     ``n_repeat_words``, and ``n_lines`` and ``n_dup_lines`` among the lines with a word. Of the
     cleaning: the lines that each rule removed and their ``removed_chars``. Lines without a word
     stay. Every row is judged alone and whole, however long, so repeated rows get equal results.
-    A null text counts as empty: its measures are zero and it is not kept.
+    A null text counts as empty: its measures are zero and it is not kept. An empty table gives
+    no rows, and input columns named like the added ones are replaced.
     """
     found = unused_name(documents, "findings")
     fields = ", ".join(f"{name}: bigint" for name in _COUNTS)

@@ -119,6 +119,7 @@ def schedule_sources(
     ``size`` is by default the length of ``text``; sizes that are null or below 1 count as 1, and a
     long document spans several blocks. Repeated rows and null ids each get a place of their own.
     Weights of sources that do not occur are ignored. Equal deadlines go by the sources' names.
+    An empty table gives no rows, and other columns are not read, whatever their names.
     """
     spark, block_size = documents.sparkSession, mixture.block_size
     amount = F.greatest((_characters() if size is None else size).cast("bigint"), F.lit(1))
@@ -146,6 +147,7 @@ def schedule_sources(
         "source_no int, turn bigint, slot_in_period bigint",
     )
 
+    # Both tables are bounded by the period, which is the resolution plus a slot per source.
     numbered = (
         sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")), "left")
         .fillna({"source_no": -1})

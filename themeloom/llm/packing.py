@@ -51,8 +51,9 @@ def cut_into_pieces(
 
     A row has the document's id, the number of its ``piece`` from 0, its ``start`` and ``length``
     in tokens, and its ``ids`` as unsigned little-endian 32-bit numbers. A null or empty text is
-    the end id alone. Repeated rows and rows without an id are documents like any other. The
-    tokenizer file is read where the session runs and sent to the executors.
+    the end id alone. Repeated rows and rows without an id are documents like any other, an empty
+    table gives no rows, and other columns are not read. The tokenizer file is read where the
+    session runs and sent to the executors.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
@@ -88,6 +89,7 @@ def pack_pieces(
     ``packing_plan``. They are then ranked by a range sort, which splits even the commonest length,
     and look up their place by rank. Equally long pieces go by a hash of their columns, and
     repeated rows each get a place. A length that is null or outside 1 to ``capacity`` is an error.
+    An empty table gives no rows, and input columns named like the added two are replaced.
     """
     whole = F.struct(*map(column, pieces.drop("sequence_id", "offset").columns))
     kept = materialize(
@@ -104,6 +106,7 @@ def pack_pieces(
         plan_packing(counts, capacity, groups, large_share),
         ", ".join(f"{name} bigint" for name in Placement._fields),
     )
+    # The plan's size is bounded by the capacity: a few thousand rows, for any number of pieces.
     return (
         number_rows(kept, [F.desc("length"), "draw", "row_no"], "rank")
         .join(F.broadcast(plan), "length")

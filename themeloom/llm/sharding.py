@@ -48,6 +48,7 @@ def assign_shards(
     Only the table is broadcast, and nothing is shuffled. Choose it about a hundred times as large
     as the number of shards, or larger. Placement depends on the key alone, so texts and sources
     may be null or skewed, and rows with equal keys share a shard. Null is a key like any other.
+    An empty table gives no rows, and input columns named ``slot`` or ``shard`` are replaced.
     """
     owners = enumerate(fill_table(shards, table_size))
     table = literal_table(rows.sparkSession, owners, "slot int, shard int")

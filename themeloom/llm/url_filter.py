@@ -89,7 +89,8 @@ def judge_urls(
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the
     path from there to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. Every
-    row is returned, repeated ones too. Rows are shuffled once, so leave out wide columns.
+    row is returned, repeated ones too, however long its URL; an empty table gives none. Input
+    columns named like the added ones are replaced. Rows are shuffled once, so keep them narrow.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict is {ALLOW} or {BLOCK}, not {default}")
