@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import to_lists
 from themeloom.llm import lstm
-from themeloom.llm.frames import column
+from themeloom.llm.frames import column, lowest_draws
 from themeloom.llm.html_blocks import Block, Path, split_blocks
 from themeloom.llm.page_layouts import example_pages
 from themeloom.llm.texts import hash_strings, map_texts, split_words, valid_text
@@ -154,14 +154,14 @@ def fit_block_labeller(
     ``article`` or ``main`` element. Pages with neither only lend their wording to the generated
     layouts. Null pages are ignored, and an empty table trains on generated layouts alone.
     """
-    drawn = (
-        pages.select(valid_text(column(html_column)).alias("html"))
+    usable = (
+        pages.select(column(html_column).alias("html"))
         .where(F.octet_length("html").between(1, training.max_page_bytes))
         .withColumn("draw", F.xxhash64(F.lit(training.seed), "html"))
-        .orderBy("draw")
-        .limit(training.max_pages)
+        .distinct()
     )
-    return train_on([*dict.fromkeys(row.html for row in drawn.collect())], training)
+    drawn = lowest_draws(usable, training.max_pages, pages.count()).select(valid_text("html"))
+    return train_on([page for (page,) in drawn.collect()], training)
 
 
 def extract_main_text(
