@@ -149,14 +149,14 @@ def _show_examples(stage: str, sentences: DataFrame) -> None:
 
 
 def phrased_documents(
-    spark: SparkSession, data_dir: str, split: str, phrased: str | None, name: str = MAIN_ANSWER
+    spark: SparkSession, tables: str, split: str, phrased: str | None, name: str = MAIN_ANSWER
 ) -> DataFrame:
-    """A split's phrased table: the one saved in the folder ``phrased``, or the data folder's own.
+    """A split's phrased table: from the output folder ``phrased``, or the data folder ``tables``.
 
     Its first column is ``doc_id``: the response's id or, for exports, a hash of the row's keys.
     """
     if not phrased:
-        return load_documents(spark, data_dir, split)
+        return load_documents(spark, tables, split)
     table = Store.open(spark, phrased).load(f"{split}/{name}/phrased")
     keys = table.drop("phrased_text").columns
     doc_id = F.col("response_id") if "response_id" in keys else F.xxhash64(*keys)
