@@ -20,7 +20,7 @@ from tests.llm.samples import (
 from tests.support import as_tuples, assert_same
 from themeloom.llm import jobs
 from themeloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from themeloom.llm.vantage_tree import close_pairs, hamming_links, shard_tree, shards_in_reach
+from themeloom.llm.vantage_tree import close_pairs, hamming_links, shard_trees, shards_in_reach
 from themeloom.runtime import small_frame
 
 
@@ -80,11 +80,17 @@ def test_the_tree_of_a_shard_finds_every_pair(reach):
 
 def test_shards_are_even_and_the_triangle_bound_spares_most_of_them():
     prints = np.random.default_rng(4).integers(2**64, size=50_000, dtype=np.uint64)
-    tree = shard_tree(prints[:4096], 64)
-    homes = [len(rows) for _, rows in shards_in_reach(tree, prints, 0)]
-    visits = sum(len(rows) for _, rows in shards_in_reach(tree, prints, 3))
-    assert sum(homes) == len(prints) and max(homes) < 2 * len(prints) / 64
-    assert visits < len(homes) * len(prints) / 3
+    for tree in shard_trees(prints[:4096], 64)[0]:
+        homes = [len(rows) for _, rows in shards_in_reach(tree, prints, 0)]
+        visits = sum(len(rows) for _, rows in shards_in_reach(tree, prints, 3))
+        assert sum(homes) == len(prints) and max(homes) < 2 * len(prints) / 64
+        assert visits < len(homes) * len(prints) / 10
+
+
+def test_fingerprints_that_share_a_half_are_split_as_well():
+    prints = np.unique(np.random.default_rng(5).integers(2**32, size=20_000, dtype=np.uint64))
+    for tree in shard_trees(prints[::10], 16)[0]:
+        assert max(len(rows) for _, rows in shards_in_reach(tree, prints, 0)) < len(prints) / 8
 
 
 def test_no_link_is_lost_at_the_boundaries_of_many_shards(spark):

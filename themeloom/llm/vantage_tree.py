@@ -4,8 +4,12 @@ A node of such a tree splits fingerprints at their median distance from one vant
 triangle inequality, a query at distance d from that point finds its partners between d - k and
 d + k, so it need not enter a branch outside that range.
 
-The upper levels of the tree deal the fingerprints to shards. Each one has a home shard, and also
+The upper levels of a tree deal the fingerprints to shards. Each one has a home shard, and also
 visits the earlier shards whose boundaries it overlaps. The lower levels are grown inside a task.
+
+Distances crowd around the median, so with k = 3 over half of all queries overlap each boundary.
+But partners differ in at most k // 2 bits of one half. So there are two trees, whose upper levels
+measure one half each, and a fingerprint visits about s^0.35 of s shards rather than s^0.63.
 """
 
 import math
@@ -20,10 +24,13 @@ from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import Batches, to_numpy
 from themeloom.llm.components import LINKS, as_stars
+from themeloom.llm.frames import lowest_draws
 
 SHARD_ROWS = 250_000
 SAMPLE_PER_SHARD = 64
 MAX_SAMPLE = 4_000_000
+ALL_BITS = np.uint64(0xFFFFFFFF_FFFFFFFF)
+HALVES = np.uint64(0x00000000_FFFFFFFF), np.uint64(0xFFFFFFFF_00000000)
 
 _LEAF_ROWS = 256
 _QUERIES_PER_SEARCH = 500_000
@@ -31,14 +38,16 @@ _PAIRS_PER_STEP = 1_000_000
 
 
 class Split(NamedTuple):
-    """A vantage point and the distance up to which fingerprints belong to the inner branch."""
+    """The inner branch has what lies within ``radius`` of ``vantage`` in the ``measured`` bits."""
 
     vantage: np.uint64
     radius: int
+    measured: np.uint64
 
     def branches(self, prints: np.ndarray, reach: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Which fingerprints lie within ``reach`` of the inner branch, and of the outer one."""
-        distances = np.bitwise_count(prints ^ self.vantage).astype(np.int16)
+        distances = np.bitwise_count((prints ^ self.vantage) & self.measured).astype(np.int16)
+        reach = reach if self.measured == ALL_BITS else reach // 2
         return distances <= self.radius + reach, distances > self.radius - reach
 
 
@@ -50,24 +59,31 @@ class Node(NamedTuple):
     outer: "Node | int"
 
 
-def median_split(prints: np.ndarray, random: np.random.Generator) -> Split:
-    """The most even split of two or more distinct fingerprints around one of them."""
+def median_split(
+    prints: np.ndarray, random: np.random.Generator, measured: np.uint64 = ALL_BITS
+) -> Split:
+    """The most even split of two or more distinct fingerprints around one of them.
+
+    If most of them equal it in the ``measured`` bits, all bits are measured instead.
+    """
     vantage = random.choice(prints)
-    within = np.cumsum(np.bincount(np.bitwise_count(prints ^ vantage)))[:-1]
-    return Split(vantage, int(np.argmin(np.abs(2 * within - len(prints)))))
+    within = np.cumsum(np.bincount(np.bitwise_count((prints ^ vantage) & measured)))
+    if 2 * within[0] > len(prints):
+        return median_split(prints, random)
+    return Split(vantage, int(np.argmin(np.abs(2 * within[:-1] - len(prints)))), measured)
 
 
-def shard_tree(sample: np.ndarray, shards: int) -> Node | int:
-    """Split a sample of distinct fingerprints into about ``shards`` even parts."""
+def shard_trees(sample: np.ndarray, shards: int) -> tuple[list[Node | int], int]:
+    """For each half a tree of about ``shards`` even parts of a sample, and the parts of both."""
     random, numbers = np.random.default_rng(0), count()
 
-    def grow(prints: np.ndarray) -> Node | int:
+    def grow(prints: np.ndarray, half: np.uint64) -> Node | int:
         if len(prints) <= max(1, math.ceil(1.5 * len(sample) / shards)):
             return next(numbers)
-        split = median_split(prints, random)
-        return Node(split, *(grow(prints[side]) for side in split.branches(prints)))
+        split = median_split(prints, random, half)
+        return Node(split, *(grow(prints[side], half) for side in split.branches(prints)))
 
-    return grow(sample)
+    return [grow(sample, half) for half in HALVES], next(numbers)
 
 
 def shards_in_reach(
@@ -109,6 +125,17 @@ def _prints(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return to_numpy(rows["fingerprint"]).view(np.uint64)
 
 
+def _to_shards(table: pa.Table, tree: Node | int, reach: int) -> Batches:
+    """Add a ``section``: even for the residents of a shard, and the next one for its visitors."""
+    values, home = _prints(table), np.empty(len(table), np.int32)
+    for shard, members in shards_in_reach(tree, values, 0):
+        home[members] = shard
+    for shard, near in shards_in_reach(tree, values, reach):
+        sent = near[home[near] >= shard]
+        section = 2 * shard + (home[sent] != shard).astype(np.int32)
+        yield from table.take(sent).append_column("section", [section]).to_batches()
+
+
 def _link(residents: pa.Table, queries: pa.Table, reach: int) -> Batches:
     resident_ids, query_ids = to_numpy(residents["node"]), to_numpy(queries["node"])
     for point, query in close_pairs(_prints(residents), _prints(queries), reach):
@@ -126,10 +153,10 @@ def _gathered(batches: Batches, rows: int) -> Iterator[pa.Table]:
     for batch in batches:
         held.append(batch)
         if sum(map(len, held)) >= rows:
-            yield pa.Table.from_batches(held)
+            yield pa.Table.from_batches(held).combine_chunks()
             held = []
     if held:
-        yield pa.Table.from_batches(held)
+        yield pa.Table.from_batches(held).combine_chunks()
 
 
 def hamming_links(
@@ -138,25 +165,19 @@ def hamming_links(
     """Links that connect exactly what all pairs within ``max_distance`` would connect.
 
     ``prints`` holds ``rows`` distinct values of ``fingerprint``, each with an id ``node``. The
-    upper tree is fitted on ``SAMPLE_PER_SHARD`` of them per shard, ``MAX_SAMPLE`` at most, which
+    upper trees are fitted on ``SAMPLE_PER_SHARD`` of them per shard, ``MAX_SAMPLE`` at most, which
     affects only the balance of the shards. A task holds one shard and streams its visitors.
     """
     context = prints.sparkSession.sparkContext
     shards = max(1, math.ceil(rows / shard_rows), min(context.defaultParallelism, rows // 1000))
-    drawn = prints.select("fingerprint").orderBy(F.xxhash64("fingerprint"))
-    sample = drawn.limit(min(shards * SAMPLE_PER_SHARD, MAX_SAMPLE)).toArrow()
-    tree = shard_tree(_prints(sample), shards)
+    drawn = prints.select("fingerprint", F.xxhash64("fingerprint").alias("draw"))
+    sample = lowest_draws(drawn, min(shards * SAMPLE_PER_SHARD, MAX_SAMPLE), rows).toArrow()
+    trees, tasks = shard_trees(_prints(sample), shards)
 
     def deal(batches: Batches) -> Batches:
         for table in _gathered(batches, _QUERIES_PER_SEARCH):
-            values, home = _prints(table), np.empty(len(table), np.int32)
-            for shard, members in shards_in_reach(tree, values, 0):
-                home[members] = shard
-            for shard, near in shards_in_reach(tree, values, max_distance):
-                sent = near[home[near] >= shard]
-                # A shard's residents form an even section, and its visitors the odd one after it.
-                section = 2 * shard + (home[sent] != shard).astype(np.int32)
-                yield from table.take(sent).append_column("section", [section]).to_batches()
+            for tree in trees:
+                yield from _to_shards(table, tree, max_distance)
 
     def search(batches: Batches) -> Batches:
         residents, resident_section = None, None
@@ -171,7 +192,7 @@ def hamming_links(
     return (
         prints.select("fingerprint", "node")
         .mapInArrow(deal, "fingerprint bigint, node bigint, section int")
-        .repartitionById(shards, F.expr("int(section div 2)"))
+        .repartitionById(tasks, F.expr("int(section div 2)"))
         .sortWithinPartitions("section")
         .mapInArrow(search, LINKS)
     )
