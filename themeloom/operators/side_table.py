@@ -73,7 +73,7 @@ class SideTable(ABC):
         """Compute a frame once, and fetch it only if its measured size allows a broadcast."""
         kept, fits = measure_for_broadcast(frame)
         if fits:
-            return SmallTable(frame.sparkSession, kept.toArrow().combine_chunks())
+            return SmallTable(frame.sparkSession, kept.toArrow())
         return LargeTable(kept)
 
     @property
@@ -147,7 +147,7 @@ class SmallTable(SideTable):
 
     def __init__(self, spark: SparkSession, table: pa.Table):
         self._spark = spark
-        self._table = table
+        self._table = pa.table([*map(contiguous, table.columns)], schema=table.schema)
 
     @cached_property
     def frame(self) -> DataFrame:
