@@ -6,6 +6,8 @@ on to the smallest root of its root, and the roots that share a node are merged.
 links that they hold at once, so most graphs need two or three passes.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,24 +39,29 @@ def as_stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": ids[linked], "root": ids[lowest[linked]]})
 
 
-def _merge_shared_nodes(links: DataFrame, links_per_merge: int) -> DataFrame:
+def merged_links(batches: Batches, links_per_merge: int = LINKS_PER_MERGE) -> Batches:
+    """A task's links as stars, merging about ``links_per_merge`` of them at a time."""
+
     def merged(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = (np.concatenate([to_numpy(batch[end]) for batch in held]) for end in (0, 1))
         return as_stars(*ends)
 
-    def merge_partition(batches: Batches) -> Batches:
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) > links_per_merge:
-                stars = merged(held)
-                # The last node may have more links in the next batch.
-                held = [stars[-1:]]
-                yield stars[:-1]
-        if held:
-            yield merged(held)
-
-    return links.repartition("node").sortWithinPartitions("node").mapInArrow(merge_partition, LINKS)
+    held, links = [], 0
+    for batch in batches:
+        held.append(batch)
+        links += len(batch)
+        if links > links_per_merge:
+            stars = merged(held)
+            # The last node may have more links in the next batch.
+            held, links = [stars[-1:]], 1
+            yield stars[:-1]
+    if held:
+        yield merged(held)
+
+
+def _merge_shared_nodes(links: DataFrame, links_per_merge: int) -> DataFrame:
+    by_node = links.repartition("node").sortWithinPartitions("node")
+    return by_node.mapInArrow(partial(merged_links, links_per_merge=links_per_merge), LINKS)
 
 
 def _skip_to_lowest_roots(links: DataFrame) -> DataFrame:

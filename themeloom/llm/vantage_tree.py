@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import Batches, to_numpy
-from themeloom.llm.components import LINKS, as_stars
+from themeloom.llm.components import LINKS, as_stars, merged_links
 from themeloom.llm.frames import lowest_draws
 
 SHARD_ROWS = 250_000
@@ -194,5 +194,5 @@ def hamming_links(
         .mapInArrow(deal, "fingerprint bigint, node bigint, section int")
         .repartitionById(tasks, F.expr("int(section div 2)"))
         .sortWithinPartitions("section")
-        .mapInArrow(search, LINKS)
+        .mapInArrow(lambda batches: merged_links(filter(len, search(batches))), LINKS)
     )
