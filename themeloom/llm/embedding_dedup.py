@@ -159,11 +159,11 @@ def _tiles(hashed: DataFrame, search: SignHashing) -> DataFrame:
         .count()
         .groupBy(*_BUCKET)
         .agg(F.expr("sum(count) AS total"), F.expr(f"max(struct({in_ball} AS size, ball)) AS core"))
-        .where(F.col("total") > search.block_rows)
+        .where(f"total > {search.block_rows} OR core.size > {search.bucket_rows}")
         .selectExpr(
             *_BUCKET,
             f"nullif(core.ball, {NO_BALL}) AS core",
-            f"ceil(core.size / {search.block_rows}) AS core_blocks",
+            f"ceil(core.size / {search.bucket_rows}) AS core_blocks",
             f"ceil((total - core.size) / {search.block_rows}) AS loose_blocks",
         )
     )
