@@ -44,7 +44,7 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(spark, many_partitions):
     rows = spark.range(4000).selectExpr("id", "IF(id < 3600, 0, id) AS key", "'mine' AS salt")
     table = spark.range(3800).selectExpr("id AS key", "id + 1 AS value")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        joined = lookup(rows, table, ["key"], spread_by="id")
+        joined = lookup(rows, table, ["key"])
         found = joined.withColumn("task", F.spark_partition_id()).toPandas()
     assert len(found) == 4000 and set(found.salt) == {"mine"}
     assert (found.value == found.key + 1).sum() == 3800 and found.value.isna().sum() == 200

@@ -10,13 +10,13 @@ from tests.llm.samples import with_clashing_columns
 from tests.support import as_tuples, assert_same
 from themeloom.llm import jobs
 from themeloom.llm.embedding_dedup import SignHashing, embedding_groups
-from themeloom.runtime import small_frame
+from themeloom.runtime import materialize, small_frame
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
 
 def frame_of(spark, points):
-    return small_frame(spark, enumerate(points.tolist()), VECTORS)
+    return materialize(small_frame(spark, enumerate(points.tolist()), VECTORS))
 
 
 def compare_all(points):

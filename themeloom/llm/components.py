@@ -66,7 +66,7 @@ def _merge_shared_nodes(links: DataFrame, links_per_merge: int) -> DataFrame:
 
 def _skip_to_lowest_roots(links: DataFrame) -> DataFrame:
     lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    return lookup(links, lowest, ["root"], spread_by="node").select(
+    return lookup(links, lowest, ["root"]).select(
         "node", F.coalesce("lowest", "root").alias("root")
     )
 

@@ -253,7 +253,8 @@ def embedding_groups(
     ever linked. ``component_id`` is the smallest id that a row reaches. Vectors that are null,
     empty or zero or hold a null, NaN or infinity link with nothing, and so do rows without an id,
     whose component is null. Vectors of different lengths do not link. Repeated rows are returned
-    as often as they came, and link with each other. Apart from those, ids must be unique.
+    as often as they came, and link with each other. Apart from those, ids must be unique whole
+    numbers. An empty table gives no rows, and other columns are not read.
     """
     usable = F.coalesce(F.expr(_USABLE), F.lit(False))
     rows = embeddings.select(
@@ -278,7 +279,7 @@ def embedding_groups(
         )
     )
     component = F.coalesce("root", "id")
-    return lookup(rows.drop("vector"), outcome, _DIGEST, spread_by="id").select(
+    return lookup(rows.drop("vector"), outcome, _DIGEST).select(
         F.col("id").alias(id_column),
         F.coalesce("links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

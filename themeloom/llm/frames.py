@@ -50,15 +50,16 @@ def lowest_draws(frame: DataFrame, size: int, rows: int) -> DataFrame:
     return likely.orderBy("draw").limit(size)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join rows to a table with one row per key, where one key may hold most of the rows.
 
-    The rows of a key are salted by their column ``spread_by``, and the table's row is repeated
+    The rows of a key are salted by their numbers and strings, and the table's row is repeated
     only for the salts that occur. So a hot key reaches all tasks and a rare one is not multiplied.
     """
     salt = unused_name(rows, "salt")
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(column(spread_by)), F.lit(salts)))
+    plain = (column(name) for name, kind in rows.dtypes if kind in ("int", "bigint", "string"))
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*keys, *plain), F.lit(salts)))
     answers = salted.select(*keys, salt).distinct().join(table, list(keys))
     added = [name for name in table.columns if name not in keys]
     return salted.join(answers, [*keys, salt], "left").select(*map(column, rows.columns), *added)

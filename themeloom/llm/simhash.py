@@ -67,7 +67,8 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most ``max_distance`` bits, and no link is missed.
     Equal ones are searched once, so a group of copies may be of any size. Texts count whole; null
     and empty ones link with each other. Repeated rows are returned as often as they came. A row
-    without an id takes the component of an equal fingerprint with one, or else null.
+    without an id takes the component of an equal fingerprint with one, or else null. Ids are
+    whole numbers. An empty table gives no rows, and other columns are not read.
     """
     prints = materialize(
         documents.select(
@@ -82,7 +83,7 @@ def near_duplicate_groups(
     components = distinct.join(roots, "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")
     )
-    grouped = lookup(prints, components, ["fingerprint"], spread_by="id")
+    grouped = lookup(prints, components, ["fingerprint"])
     return grouped.withColumnRenamed("id", id_column)
 
 
@@ -96,7 +97,7 @@ def drop_near_duplicates(
     """Keep one row of each group of near duplicates, that with the smallest id, in all columns.
 
     Rows that share an id are one document, and one of them stays. Rows without an id are compared
-    like all others, and stay only if their group has no row with an id.
+    like all others, and stay only if their group has no row with an id. No column name can clash.
     """
     key = unused_name(documents, "document_key")
     above_all_ids = F.shiftrightunsigned(F.xxhash64(column(text_column)), 2) + 2**62

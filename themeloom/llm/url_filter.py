@@ -116,5 +116,5 @@ def judge_urls(
         .agg(F.max(F.when(F.col("digest") == F.col("rule_digest"), precedence)).alias("best"))
         .select("host", F.col("stem").alias(stem), "best.rule", "best.verdict")
     )
-    judged = lookup(located, decided, ["host", stem], spread_by=url_column)
+    judged = lookup(located, decided, ["host", stem])
     return judged.drop(stem).withColumn("verdict", F.coalesce("verdict", F.lit(default)))
