@@ -68,6 +68,11 @@ def test_blocks(page, texts):
     assert [block.text for block in split_blocks(page)] == texts
 
 
+def test_hostile_markup_is_harmless():
+    (block,) = split_blocks("".join(f"<t{n}>" for n in range(20_000)) + f"&#{'9' * 5000};")
+    assert block.text == "\ufffd" and len(block.path.tokens) < 100
+
+
 def test_paths_follow_implied_and_missing_end_tags():
     page = "<nav><ul><li><a>a</a><li>b</nav><div class=mainContent><p><b>c<p>d</div>e"
     found = [(block.path.tag, block.path.role, block.link_share) for block in split_blocks(page)]

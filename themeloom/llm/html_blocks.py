@@ -48,6 +48,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ENDLESS_NUMBER = re.compile(r"&#\d{100,}")
+_MAX_PATH_TOKENS = 64
 _END_TAGS = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*>?|\Z", re.I) for name in UNSHOWN}
 
 
@@ -81,7 +83,10 @@ def _descend(parent: Path, tag: str, written: str) -> Path:
     if "hidden" in given or "display:none" in given.get("style", "").replace(" ", ""):
         roles.add("furniture")
     role = next((role for role in reversed(ROLE_WORDS) if role in roles), None)
-    added = {tag, f"role:{role}", f"role:{parent.role}>{role}"} if role else {tag}
+    added = {f"role:{role}", f"role:{parent.role}>{role}"} if role else set()
+    # Broken markup can nest thousands of made-up tags, which tell nothing.
+    if len(parent.tokens) < _MAX_PATH_TOKENS:
+        added.add(tag)
     label = given[LABEL_ATTRIBUTE] == "1" if LABEL_ATTRIBUTE in given else parent.label
     return Path(tag, parent.tokens | added, role or parent.role, label)
 
@@ -100,7 +105,7 @@ def split_blocks(page: str, known_paths: dict | None = None) -> list[Block]:
     while True:
         found = _MARKUP.search(page, position)
         if piece := page[position : found.start() if found else None]:
-            pieces.append(unescape(piece))
+            pieces.append(unescape(_ENDLESS_NUMBER.sub("&#0", piece)))
             linked += in_link * len(piece.strip())
         if found:
             closing, tag, written = found.groups("")

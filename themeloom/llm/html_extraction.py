@@ -171,7 +171,8 @@ def extract_main_text(
 
     Character references are decoded, white space within a block becomes one blank, and blocks are
     joined by one blank in page order. Pages are read whole, however long or ill-formed. A null
-    page, or one without main text, gives the empty text. Repeated rows get equal results.
+    page, or one without main text, gives the empty text. Repeated rows get equal results, an
+    empty table gives none, and input columns named like the added two are replaced.
     """
     text = map_texts(column(html_column), labeller.main_texts, "string")
     return pages.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
