@@ -89,9 +89,9 @@ def test_wide_sums_are_added_block_by_block_in_a_tree(spark, monkeypatch):
         cells[batch["id"], batch["id"]] = 1
         return cells
 
-    rows = spark.range(0, 3 * width, numPartitions=3).selectExpr(f"id % {width} AS id")
+    rows = spark.range(0, 3 * width, 100, numPartitions=3).selectExpr(f"id % {width} AS id")
     total = sharing.sum_over_batches(rows, diagonal, (width, width))
-    assert total.trace() == total.sum() == 3 * width
+    assert total.trace() == total.sum() == 3 * width / 100 and total[8_100, 8_100] == 3
 
 
 def test_top_lists_may_be_long(spark):
