@@ -36,6 +36,7 @@ class Mixture:
     ``keep_share`` of the corpus is left. ``block_size`` is in the unit of the documents' sizes;
     8192 characters are about one training sequence. Weights are met exactly if a period of at most
     ``resolution`` slots can hold them, and are otherwise rounded down to slots of such a period.
+    About a thousand slots per source make the rounding negligible.
     """
 
     weights: Weights | None = None
