@@ -69,6 +69,8 @@ def cut_into_pieces(
                 tokens = encoder(batch["text"][rows].cast(pa.string()))
                 ended = pc.binary_join_element_wise(tokens, end, b"")
                 yield _cut(batch["id"][rows], ended, capacity)
+        # The worker outlives the task, and would sit on its buffers while other stages run.
+        pa.default_memory_pool().release_unused()
 
     texts = documents.select(
         column(id_column).alias("id"), valid_text(column(text_column)).alias("text")
