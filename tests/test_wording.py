@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.plain_text import PlainLanguage, leftmost_longest, raw_essays, whole_word
 from tests.support import as_tuples, assert_same, lines, report
+from themeloom.operators.recognizer import mark_names
 from themeloom.operators.spelling import SpellingRules
 from themeloom.plans import wording, wording_sql
 from themeloom.runtime import small_frame
@@ -177,3 +178,15 @@ def test_a_capitalised_word_within_a_sentence_keeps_its_form(spark, folder, outp
     model_store(Store(spark, output)).save("segmenter", odds, unseen=unseen_odds)
     parsed = wording.lemma_sentences_learned_ends(spark, folder.path, models=output)
     assert_same(parsed, [(2, 0, ["walker", "met", "walkers"]), (2, 1, ["the", "walker", "left"])])
+
+
+def test_runs_of_capitalised_words_are_marked_by_their_shape(spark):
+    essay = "😀 Ann Lee met the Bank of Åsa. (Bo Dahl left) with Eva Ek"
+    texts = small_frame(spark, [(1, essay), (2, "")], "response_id bigint, text string")
+    shapes = [("2 words opening a sentence", "person"), ("3 words within a sentence", "org")]
+    recognizer = small_frame(spark, shapes, "cue string, kind string").selectExpr(
+        "*", "true AS is_shape", "true AS accepted", "9 AS candidates", "0.9D AS confidence"
+    )
+    expected = [(2, 9, "Ann Lee", "person"), (18, 29, "Bank of Åsa", "org")]
+    expected += [(32, 39, "Bo Dahl", "person")]
+    assert_same(mark_names(texts, recognizer).drop("response_id", "confidence"), expected)

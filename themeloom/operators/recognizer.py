@@ -5,12 +5,9 @@ Candidates are texts that were marked repeatedly, and other runs of capitalised
 table of cues with the share of their candidates that really were marked.
 """
 
-import pyarrow as pa
-import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import Batches, changed_schema, with_columns
 from themeloom.functions.text import WORD_CHARACTER
 from themeloom.operators.names import SPAN, name_table, span_text, valid_spans, with_name_spans
 from themeloom.operators.sharing import join_skewed
@@ -22,26 +19,27 @@ _PLACE = ["response_id", *SPAN]
 _CUE = ["is_shape", "cue"]
 _CAPITALISED = rf"\p{{Lu}}{WORD_CHARACTER}++"
 _RUN = rf"(?<!{WORD_CHARACTER}){_CAPITALISED}(?: (?:of )?{_CAPITALISED})*"
-_SENTENCE_START = r"(?<=(?:\A|[.!?])\W*)"
-_RUNS_DDL = "runs array<struct<start_char: int, end_char: int, name: string>>"
+_ENDS_SENTENCE = r"(?U)[.!?][^\w.!?]*+\z"
+_RUNS_TYPE = "array<struct<start_char: int, end_char: int, name: string>>"
 
 
 def _with_capitalised_runs(frame: DataFrame) -> DataFrame:
     """Add ``runs``: spans of capitalised words, each named by its shape."""
-
-    def search(batches: Batches) -> Batches:
-        run, sentence_start = regex.compile(_RUN), regex.compile(_SENTENCE_START)
-
-        def shape(found: regex.Match) -> str:
-            place = "opening" if sentence_start.match(found.string, found.start()) else "within"
-            return f"{found.group().count(' ') + 1} words {place} a sentence"
-
-        for batch in batches:
-            texts = batch["text"].to_pylist()
-            runs = [[(*found.span(), shape(found)) for found in run.finditer(t)] for t in texts]
-            yield with_columns(batch, [], runs=pa.array(runs, batch["spans"].type))
-
-    return frame.mapInArrow(search, changed_schema(frame, [], _RUNS_DDL))
+    # The added full stop makes the first word open a sentence; it stands at offset -1.
+    text = F.concat(F.lit("."), "text")
+    gaps, runs = F.split(text, _RUN), F.regexp_extract_all(text, F.lit(_RUN), 0)
+    steps = F.zip_with(gaps, runs, lambda gap, run: F.struct(gap.alias("gap"), run.alias("run")))
+
+    def with_next(spans: Column, step: Column) -> Column:
+        previous_end = F.coalesce(F.try_element_at(spans, F.lit(-1))["end_char"], F.lit(-1))
+        start = previous_end + F.length(step["gap"])
+        place = F.when(step["gap"].rlike(_ENDS_SENTENCE), "opening").otherwise("within")
+        shape = F.format_string("%d words %s a sentence", F.size(F.split(step["run"], " ")), place)
+        span = F.struct(start, start + F.length(step["run"]), shape)
+        return F.concat(spans, F.array(span).cast(_RUNS_TYPE))
+
+    found = F.filter(steps, lambda step: step["run"].isNotNull())
+    return frame.withColumn("runs", F.aggregate(found, F.array().cast(_RUNS_TYPE), with_next))
 
 
 def _candidates(texts: DataFrame, known_names: DataFrame) -> DataFrame:
