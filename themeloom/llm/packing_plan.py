@@ -41,6 +41,11 @@ class _Run(NamedTuple):
     sequences: int
 
 
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """A product on one thread. Thousands of small threaded ones would stall on a busy machine."""
+    return np.einsum("ij,j->i", matrix, vector)
+
+
 def _richest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size, as a column, the configuration with it whose prices add up to the most."""
     worth, pick = np.zeros(capacity + 1), np.full(capacity + 1, -1)
@@ -66,27 +71,25 @@ def optimal_configurations(
 
     This is the simplex method with columns generated by knapsacks (Gilmore and Gomory, 1961).
     """
-    basis = np.diag(capacity // sizes).astype(float)
-    inverse = np.linalg.inv(basis)
+    basis, inverse = np.diag(capacity // sizes), np.diag(1 / (capacity // sizes))
     # Equal demands would tie at nearly every step.
     wanted = demands * (1 + 1e-9 * np.random.default_rng(0).random(len(sizes)))
     for _ in range(_PRICING_PASSES):
-        offered = _richest_configurations(sizes, inverse.sum(axis=0), capacity)
-        if (inverse.sum(axis=0) @ offered).max() <= 1 + _TOLERANCE:
+        offered = _richest_configurations(sizes, inverse.sum(axis=0), capacity).T
+        if _times(offered, inverse.sum(axis=0)).max() <= 1 + _TOLERANCE:
             break
         for _ in sizes:
-            worth = inverse.sum(axis=0) @ offered
+            worth = _times(offered, inverse.sum(axis=0))
             if worth.max() <= 1 + _TOLERANCE:
                 break
-            entering = offered[:, worth.argmax()]
-            change = inverse @ entering
+            entering = offered[worth.argmax()]
+            change, uses = _times(inverse, entering), _times(inverse, wanted)
             shrinking = np.flatnonzero(change > _TOLERANCE)
-            leaving = shrinking[(inverse[shrinking] @ wanted / change[shrinking]).argmin()]
+            leaving = shrinking[(uses[shrinking] / change[shrinking]).argmin()]
             pivot = inverse[leaving] / change[leaving]
             inverse -= np.outer(change, pivot)
             inverse[leaving], basis[:, leaving] = pivot, entering
-        inverse = np.linalg.inv(basis)
-    return basis.T.astype(int), np.maximum(inverse @ wanted, 0)
+    return basis.T, np.maximum(_times(inverse, wanted), 0)
 
 
 class _Packer:

@@ -159,7 +159,7 @@ def _descend(examples: pa.Table, training: Training) -> QualityModel:
         rate = training.learning_rate * (1 - step / training.steps)
         error = rate * (target - np.exp(logits - np.logaddexp(*logits)))
         # Shares shrink with the length of a document; this scale lets long ones teach as much.
-        vectors[buckets] = used + np.outer(shares / (shares @ shares + 1e-3), error @ output)
+        vectors[buckets] = used + np.outer(shares / (np.sum(shares**2) + 1e-3), error @ output)
         output += np.outer(error, hidden)
         bias += error
     return QualityModel(training, vectors, output, bias)
