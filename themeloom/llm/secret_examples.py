@@ -29,7 +29,10 @@ DIGEST_NAMES = (
     "sha1", "sha256", "trace_id", "uuid",
 )
 OTHER_NAMES = ("card", "class", "color", "file", "host", "Note", "order", "title", "user")
-ASSIGNMENTS = ("{}={}", "{} = {}", '{} = "{}"', "{}='{}'", "{}: {}", '"{}": "{}",', "--{}={}")
+ASSIGNMENTS = (
+    "{}={}", "{} = {}", '{} = "{}"', "{}='{}'", "{}: {}", '"{}": "{}",', "--{}={}", "'{}' => '{}',",
+    "<{0}>{1}</{0}>",
+)
 PATHS = (
     None, "crawl", "web7", "forum/thread/12", "src/app.py", "README.md", "docs/setup.md", ".env",
     "config/production.yml", "deploy/settings.json",
@@ -66,6 +69,13 @@ def _identifier(rng: random.Random) -> str:
     return rng.choice(["", "_", "-", "/"]).join(words) + rng.choice(["", "", "2", "_v1", "-2024"])
 
 
+def _pointer(rng: random.Random) -> str:
+    """What code and templates write where the value itself is kept elsewhere."""
+    name = ".".join([*rng.choices(DICTIONARY, k=rng.randint(1, 2)), rng.choice(CREDENTIAL_NAMES)])
+    forms = ("%s", "self.%s", "${%s}", "{{%s}}", "<%s>", "%s.pem", "%s@example.com")
+    return rng.choice([*(form % name for form in forms), "os.environ.get", "process.env.KEY"])
+
+
 def _placeholder(rng: random.Random) -> str:
     filler = rng.choice("xX0*") * rng.choice([8, 16, 36])
     name = rng.choice(CREDENTIAL_NAMES)
@@ -83,9 +93,17 @@ def _web_token(rng: random.Random) -> str:
 
 
 def _private_key(rng: random.Random) -> str:
-    name = rng.choice(["", "RSA ", "EC ", "OPENSSH "]) + "PRIVATE KEY"
-    lines = [_drawn(BASE64, 64)(rng) for _ in range(rng.randint(1, 6))]
-    return "\n".join([f"-----BEGIN {name}-----", *lines, f"-----END {name}-----"])
+    name = rng.choice(["{}", "RSA {}", "EC {}", "OPENSSH {}", "PGP {} BLOCK"]).format("PRIVATE KEY")
+    cipher = ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-256-CBC,{_drawn(HEX, 32)(rng).upper()}", ""]
+    lines = [f"-----BEGIN {name}-----", *rng.choice([[], [], cipher])]
+    lines += [_drawn(BASE64, 64)(rng) for _ in range(rng.randint(1, 6))]
+    if rng.random() < 0.8:
+        lines.append(f"-----END {name}-----")
+    return rng.choice(["\n", "\n", "\\n"]).join(lines)
+
+
+def _dotted_key(rng: random.Random) -> str:
+    return ".".join(_drawn(BASE62, *lengths)(rng) for lengths in ((2, 4, 24), (6, 22), (27, 43)))
 
 
 def _in_prose(_: random.Random) -> str:
@@ -108,8 +126,8 @@ _VENDOR_KEY = _any_of(
     _any_of(_web_token, _private_key),
 )
 _DIGEST = _any_of(_drawn(HEX, 12, 16, 18, 20, 24, 32, 40, 64), _drawn(HEX, 32, 40, 64), _uuid)
-_RANDOM = _any_of(_drawn(BASE62, 16, 20, 24, 32, 48), _drawn(BASE64, 40, 43, 86))
-_PASSWORD = _drawn(BASE62 + "!#$%*@", 8, 10, 12, 16, 20)
+_RANDOM = _any_of(_drawn(BASE62, 16, 20, 24, 32, 48), _drawn(BASE64, 40, 43, 86), _dotted_key)
+_PASSWORD = _drawn(BASE62 + "!#$%&(*.?@", 8, 10, 12, 16, 20)
 _NUMBER = _drawn(string.digits, 8, 10, 13, 16, 16, 19)
 _HARMLESS = _any_of(_long_word, _long_word, _identifier, _NUMBER)
 _AS_CREDENTIAL = _assigned_to(CREDENTIAL_NAMES)
@@ -126,6 +144,7 @@ _KINDS = (
     (1, False, _DIGEST, _any_of(_in_prose, _assigned_to(OTHER_NAMES)), PATHS),
     (2, False, _any_of(_DIGEST, _RANDOM), _AS_DIGEST, PATHS + SAMPLE_PATHS),
     (2, False, _any_of(_placeholder, _identifier, _long_word), _AS_CREDENTIAL, PATHS),
+    (1, False, _pointer, _AS_CREDENTIAL, PATHS),
     (1, False, _any_of(_PASSWORD, _DIGEST, _RANDOM), _AS_CREDENTIAL, SAMPLE_PATHS),
 )
 

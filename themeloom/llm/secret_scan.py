@@ -46,17 +46,33 @@ SAMPLE_PATH_WORDS = "example|fixture|mock|sample|spec|test|\\.lock"
 SETTINGS_PATH_WORDS = "\\.env|\\.ini|\\.json|\\.properties|\\.ya?ml|config|secret|settings"
 
 _RUN = "[A-Za-z0-9+/_-]"
-_KEY_NAME = "[A-Z ]{0,20}PRIVATE KEY"
+_VALUE = r"[\w!#$%*+/@^~-]"
+_KEY_NAME = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?"
+_LINE_BREAK = r"(?:\s|\\[nr])++"
+_KEY_HEADER = r"(?:Proc-Type|DEK-Info): [\w,-]++|(?:Comment|Version): [^\r\n\\]{0,200}+"
+# A key file, also as a string with escaped line breaks, up to its end mark or its last long line.
+_KEY_BLOCK = (
+    rf"-----BEGIN {_KEY_NAME}-----(?:{_LINE_BREAK}(?:{_KEY_HEADER}))*+"
+    rf"(?:[A-Za-z0-9+/=\s\\]*+-----END {_KEY_NAME}-----|(?:{_LINE_BREAK}[A-Za-z0-9+/=]{{20,}}+)++)"
+)
+_AFTER_ANY_NAME = r"""(?<=[=:][ \t]{0,2}["']?)(?!//)"""
+# The short look back comes first, and spares the words of prose the long one.
+_AFTER_CREDENTIAL_NAME = (
+    r"""(?<=[=:>"']|[=:> \t][ \t])(?!\w{0,16}:?//)"""
+    rf"""(?<=(?i:{CREDENTIAL_WORDS})\w{{0,16}}["']?[ \t]{{0,16}}[=:>]{{1,2}}[ \t]{{0,16}}["']?)"""
+)
+_QUOTED = r"""(?<=")[!#-~]{8,}+(?=")|(?<=')[!-&(-~]{8,}+(?=')"""
+_DOTTED = rf"(?=[.{_VALUE}]{{8}}){_VALUE}++(?:\.{_VALUE}++)*+={{0,2}}"
+# A web token, the password of a URL, a credential's whole value, any assigned value, or a long run.
 _SHAPES = (
-    rf"-----BEGIN {_KEY_NAME}-----[A-Za-z0-9+/=\s]*+-----END {_KEY_NAME}-----",
     rf"eyJ{_RUN}{{8,}}+\.{_RUN}{{8,}}+\.{_RUN}{{8,}}+",
-    r"""(?<=[=:][ \t]{0,2}["']?)(?!//)[\w!#$%*+/^~-]{8,}+(?=@[\w.-]++(?![!#$%*@]))""",
-    r"""(?<=[=:][ \t]{0,2}["']?)(?!//)[\w!#$%*+/@^~-]{8,}+={0,2}""",
+    rf"{_AFTER_ANY_NAME}[\w!#$%*+/^~-]{{8,}}+(?=@[\w.-]++(?![!#$%*@]))",
+    rf"{_AFTER_CREDENTIAL_NAME}(?:{_QUOTED}|{_DOTTED})",
+    rf"{_AFTER_ANY_NAME}{_VALUE}{{8,}}+={{0,2}}",
     rf"{_RUN}{{20,}}+={{0,2}}",
     rf"(?={_RUN}{{16}})[A-Za-z+/_-]*+\d{_RUN}*+={{0,2}}",
 )
-# A key block, a web token, the password of a URL, any assigned value, or a long run.
-CANDIDATE = rf"(?<!{_RUN})(?=[!#-~]{{8}})(?:{'|'.join(_SHAPES)})"
+CANDIDATE = rf"{_KEY_BLOCK}|(?<!{_RUN})(?=[!#-~]{{8}})(?:{'|'.join(_SHAPES)})"
 
 _TREE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 _SUM_STRIDE = 256
@@ -106,7 +122,7 @@ def _features(finding: str) -> str:
         "credential word before": just_before(rf"{CREDENTIAL_WORDS}|://[\w.-]+:"),
         "digest word before": just_before(DIGEST_WORDS),
         "credential word after": holds(after, f"(?i){CREDENTIAL_WORDS}"),
-        "assigned": holds(before, r"""[=:]\s*["']?$"""),
+        "assigned": holds(before, r"""[=:>]\s*["']?$"""),
     }
     return f"array({', '.join(f'double({feature})' for feature in features.values())})"
 
