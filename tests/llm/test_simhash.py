@@ -112,3 +112,12 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark):
     assert kept.columns == extended.columns
     assert_same(kept.select("doc_id", "text"), [(5, first), (None, second), (9, third)])
     assert drop_near_duplicates(small_frame(spark, [], DOCUMENTS)).count() == 0
+
+
+def test_of_rows_that_share_an_id_the_one_that_is_no_copy_stays(spark):
+    copied, second, third = (prose(seed, 300) for seed in range(3))
+    rows = [(3, copied), (5, copied), (5, second), (6, third), (6, copied), *[(7, copied)] * 2]
+    documents = with_clashing_columns(small_frame(spark, rows, DOCUMENTS), "unseen rows row merit")
+    kept = drop_near_duplicates(documents)
+    assert kept.columns == documents.columns
+    assert_same(kept.select("doc_id", "text"), [(3, copied), (5, second), (6, third)])

@@ -96,13 +96,29 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group of near duplicates, that with the smallest id, in all columns.
 
-    Rows that share an id are one document, and one of them stays. Rows without an id are compared
-    like all others, and stay only if their group has no row with an id. No column name can clash.
+    Rows that share an id are one document, and one of them stays unless all are near copies of
+    earlier documents. Rows without an id are compared like all others, and stay only if their
+    group has no row with an id. No column name can clash.
     """
-    key = unused_name(documents, "document_key")
-    above_all_ids = F.shiftrightunsigned(F.xxhash64(column(text_column)), 2) + 2**62
+    key, unseen = unused_name(documents, "document_key"), unused_name(documents, "unseen")
+    columns = [column(name) for name in documents.columns]
+    text = column(text_column)
+    above_all_ids = F.shiftrightunsigned(F.xxhash64(text), 2) + 2**62
     keyed = documents.withColumn(key, F.coalesce(column(id_column), above_all_ids))
     groups = near_duplicate_groups(keyed, key, text_column, shingle_words, max_distance)
-    firsts = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    kept = keyed.dropDuplicates([key]).join(firsts, key, "left_semi")
-    return kept.select(*map(column, documents.columns))
+    of_first = F.when(F.col(key) == F.col("component_id"), F.col("fingerprint"))
+    losing_rows = materialize(
+        groups.groupBy(key)
+        .agg(F.min(of_first).alias(unseen), F.count("*").alias("rows"))
+        .where(F.col(unseen).isNull() | (F.col("rows") > 1))
+        .drop("rows")
+    )
+    kept = keyed.join(losing_rows, key, "left_anti").select(*columns)
+    shared = losing_rows.where(F.col(unseen).isNotNull())
+    if shared.isEmpty():
+        return kept
+    # Only the texts of shared ids are hashed again, to tell which row is no copy of an earlier one.
+    merit = F.struct(fingerprint(text, shingle_words) == F.col(unseen), F.xxhash64(text))
+    rivals = keyed.join(shared, key).select(key, F.struct(*columns), merit)
+    best = F.max_by("row", "merit").alias("best")
+    return kept.union(rivals.toDF("id", "row", "merit").groupBy("id").agg(best).select("best.*"))
