@@ -34,6 +34,10 @@ LAYOUTS = [
     "<div class='reader-comments'><h3>Replies</h3><p>{other}</div></article>",
     f"<table><tr><td><ul>{MENU}</ul><td><h1>{{title}}</h1><p>{{first}}<p>{{second}}</table>"
     "<div><a href=/about>About</a> | <a href=/terms>Terms</a></div>",
+    f"<nav><ul>{MENU}</ul></nav><article class='post has-comments'><h1>{{title}}</h1><p>{{first}}"
+    "<p>{second}</article><div class='comments has-replies'><p>{other}</div>",
+    "<div class='withSidebar menu-open'><div class='entry comments-closed'><h1>{title}</h1>"
+    "<p>{first}<p>{second}</div><div class=sidebar><p>{other}</div></div>",
 ]
 
 

@@ -48,6 +48,10 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as "has-comments" or "menu-open" tell the state of an element, not what it is.
+_STATE_NAME = re.compile(
+    r"(?<!\S)(?:(?:has|no|with|without)[-_A-Z]\S*|\S*[-_](?:closed|disabled|enabled|open)(?!\S))"
+)
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,}")
 _MAX_PATH_TOKENS = 64
 _END_TAGS = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*>?|\Z", re.I) for name in UNSHOWN}
@@ -79,7 +83,7 @@ class Block(NamedTuple):
 def _descend(parent: Path, tag: str, written: str) -> Path:
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
     names = " ".join([tag, *(given.get(name, "") for name in ("class", "id", "role", "itemprop"))])
-    roles = {_ROLE_OF.get(word.lower()) for word in _NAME_WORD.findall(names)}
+    roles = {_ROLE_OF.get(word.lower()) for word in _NAME_WORD.findall(_STATE_NAME.sub("", names))}
     if "hidden" in given or "display:none" in given.get("style", "").replace(" ", ""):
         roles.add("furniture")
     role = next((role for role in reversed(ROLE_WORDS) if role in roles), None)
