@@ -20,6 +20,7 @@ from themeloom.llm.mixing import (
     mixed_documents,
     schedule_sources,
 )
+from themeloom.llm.pfair import Period
 from themeloom.runtime import small_frame
 
 SOURCED = "doc_id bigint, text string, source string"
@@ -102,6 +103,47 @@ def test_a_tiny_source_does_not_end_the_mix(spark):
     assert mixed_documents(small_frame(spark, rows, SOURCED), mixture).count() >= 500
 
 
+def test_a_long_tail_of_small_sources_stays_whole_at_its_exact_weights(spark):
+    supply = {"large": 60_000} | {f"small{n:03d}": 1 + n % 7 for n in range(300)}
+    sizes = small_frame(spark, enumerate(supply), "doc_id bigint, source string")
+    size = F.array(*map(F.lit, supply.values()))[F.col("doc_id").cast("int")]
+    parts = schedule_sources(sizes, Mixture(block_size=1), size=size).toPandas()
+    mixed, quotas = parts[parts.in_mix].sort_values("slot"), levelled_weights(supply, 0.8)
+    names, period = [*quotas], sum(quotas.values())
+    assert period > 25_200 and Counter(mixed.source) == quotas
+    assert (parts.weight == parts.source.map(quotas) / period).all()
+    assert (parts.release == parts.block * period // parts.source.map(quotas)).all()
+    assert ((parts.release <= parts.slot) & (parts.slot < parts.deadline)).all()
+    in_one_run = [(names[n], block) for n, block in earliest_deadline_first([*quotas.values()])]
+    assert list(zip(mixed.source, mixed.block)) == in_one_run
+    assert list(mixed.slot) == list(range(period))
+
+
+@given(st.lists(st.tuples(*[st.integers(1, 60)] * 2), min_size=1, max_size=8), st.integers(1, 40))
+def test_ranges_of_any_size_give_the_schedule_of_a_single_run(sources, blocks):
+    period = Period(*zip(*sources))
+    ranges = list(period.ranges(blocks))
+    waiting = [b"", *period.waiting(row for slots in ranges for row in period.free_slots(slots))]
+    served = [turn for piece in zip(ranges, waiting) for turn in period.schedule(*piece)]
+    assert served == list(period.schedule(range(period.length)))
+    assert len(served) == sum(map(min, sources))
+
+
+def test_weights_without_a_short_period_are_met_exactly(spark, little_broadcast):
+    wanted = {"a": math.pi, "b": math.sqrt(2), "c": math.e / 10**7}
+    mixture = Mixture(wanted, block_size=20, resolution=100)
+    parts = schedule_sources(skewed_documents(spark), mixture).toPandas()
+    blocks = parts.drop_duplicates(["source", "block"]).sort_values("slot")
+    exact = {name: Fraction(str(weight)) for name, weight in wanted.items()}
+    weights = {name: weight / sum(exact.values()) for name, weight in exact.items()}
+    mixed = blocks[blocks.in_mix]
+    assert len(mixed) > 1000 and blocks.slot.is_unique
+    assert list(zip(mixed.source, mixed.block)) == list(plain_schedule(weights, len(mixed)))
+    assert ((blocks.release <= blocks.slot) & (blocks.slot < blocks.deadline)).all()
+    with pytest.raises(ValueError, match="too small"):
+        schedule_sources(skewed_documents(spark), Mixture({"a": 1, "b": 1e-30}))
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(1, None, "a"), (2, "", "a"), (3, "same", "a"), (3, "same", "a"), (None, "ab", None)]
     rows += [(4, prose(1, 50_000), "b"), (5, "unwanted", "c")]

@@ -5,8 +5,8 @@ Block j of a source of weight w is released at slot floor(j / w) and due before
 and every slot goes to the released block with the earliest deadline (Baruah et al., 1996). After
 any number of slots, each source is then less than one block away from its share.
 
-With whole-number quotas the schedule repeats. So one period is worked out and broadcast, and each
-block finds its slot by arithmetic, however long the stream is.
+Weights are never rounded. With whole-number quotas the schedule repeats, so tasks work out one
+period, however long, and each block finds its slot from there by arithmetic.
 """
 
 import math
@@ -14,18 +14,21 @@ from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from heapq import heappop, heappush
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.llm.frames import column, unused_name
+from themeloom.llm.pfair import Period, schedule_period
 from themeloom.operators.ordering import sort_in_ranges, total_before
 from themeloom.operators.sharing import collect_bounded
+from themeloom.operators.side_table import SideTable
 from themeloom.runtime import materialize, small_frame
 
 Weights = Mapping[str | None, float]
 
+_LAST_SLOT = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -34,9 +37,8 @@ class Mixture:
     ``weights`` are the sources' shares in any unit; null is a source of its own, and one without
     a positive weight stays out. Without weights, the largest sources are levelled down until
     ``keep_share`` of the corpus is left. ``block_size`` is in the unit of the documents' sizes;
-    8192 characters are about one training sequence. Weights are met exactly if a period of at most
-    ``resolution`` slots can hold them, and are otherwise rounded down to slots of such a period.
-    About a thousand slots per source make the rounding negligible.
+    8192 characters are about one training sequence. The schedule is worked out in ranges of about
+    ``resolution`` blocks, or more if there are many sources; the result does not depend on it.
     """
 
     weights: Weights | None = None
@@ -64,24 +66,25 @@ def levelled_weights(supply: Mapping[str | None, int], keep_share: float) -> Wei
 
 def earliest_deadline_first(quotas: Sequence[int]) -> list[tuple[int, int]]:
     """The source and block of each slot of one period, in which source i has ``quotas[i]``."""
-    period, order, ready = sum(quotas), [], []
-    unreleased = [(0, source, 0) for source in range(len(quotas))]
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source, block = heappop(unreleased)
-            heappush(ready, (-(-(block + 1) * period // quotas[source]), source, block))
-        _, source, block = heappop(ready)
-        order.append((source, block))
-        heappush(unreleased, ((block + 1) * period // quotas[source], source, block + 1))
-    return order
-
-
-def _whole_slots(weights: Weights, resolution: int) -> dict:
-    """The weights as slots of the shortest period that is exact, or else rounded down."""
-    total = sum(weights.values())
-    shares = {name: Fraction(part / total).limit_denominator() for name, part in weights.items()}
-    period = min(math.lcm(*(share.denominator for share in shares.values())), resolution)
-    return {name: math.floor(share * period) for name, share in shares.items()}
+    turns = Period(quotas, quotas).schedule(range(sum(quotas)))
+    return [(source, block) for source, block, _ in turns]
+
+
+def _as_fraction(weight: float) -> Fraction:
+    """The number that a weight stands for: 0.3 is three tenths, and 1 / 3 is a third."""
+    written = Fraction(str(weight))
+    simple = written.limit_denominator()
+    return simple if float(simple) == weight else written
+
+
+def _whole_slots(weights: Weights) -> dict:
+    """The weights as slots of the shortest period that is exact."""
+    parts = {name: _as_fraction(weight) for name, weight in weights.items()}
+    unit = Fraction(
+        math.gcd(*(part.numerator for part in parts.values())),
+        math.lcm(*(part.denominator for part in parts.values())),
+    )
+    return {name: part // unit for name, part in parts.items()}
 
 
 def _quotas(supply: Mapping[str | None, int], mixture: Mixture) -> tuple[dict, int]:
@@ -89,14 +92,9 @@ def _quotas(supply: Mapping[str | None, int], mixture: Mixture) -> tuple[dict, i
     wanted = mixture.weights
     if wanted is None:
         wanted = levelled_weights(supply, mixture.keep_share)
-    weights = {source: wanted[source] for source in supply if wanted.get(source)}
-    slots = _whole_slots(weights, mixture.resolution)
-    divisor = math.gcd(*(max(count, 1) for count in slots.values()))
-    quotas = {source: max(count, 1) // divisor for source, count in slots.items()}
-    # A source that had to be rounded up to one slot runs out early, and must not end the mix.
-    limiting = [source for source in quotas if slots[source]] or quotas
+    quotas = _whole_slots({source: wanted[source] for source in supply if wanted.get(source)})
     period = sum(quotas.values())
-    return quotas, min((supply[name] * period // quotas[name] for name in limiting), default=0)
+    return quotas, min((supply[name] * period // quotas[name] for name in quotas), default=0)
 
 
 def _characters() -> Column:
@@ -112,7 +110,7 @@ def schedule_sources(
 ) -> DataFrame:
     """The place of every document in the mixed stream: one row per block that it lies in.
 
-    A row has the id, ``source`` and its ``weight`` after rounding; the ``block`` with its
+    A row has the id, ``source`` and its ``weight`` as a share of 1; the ``block`` with its
     ``release``, ``deadline`` and ``slot``; the ``start`` and ``length`` of the document's part and
     its ``offset`` in the block; and ``in_mix``, which is true until the first source runs out.
     Later slots are the surplus. Documents of a source that stays out have one row without a slot.
@@ -120,7 +118,8 @@ def schedule_sources(
     ``size`` is by default the length of ``text``; sizes that are null or below 1 count as 1, and a
     long document spans several blocks. Repeated rows and null ids each get a place of their own.
     Weights of sources that do not occur are ignored. Equal deadlines go by the sources' names.
-    An empty table gives no rows, and other columns are not read, whatever their names.
+    An empty table gives no rows, and other columns are not read, whatever their names. It is an
+    error if a weight is so small that the slots of its source do not fit in 64 bits.
     """
     spark, block_size = documents.sparkSession, mixture.block_size
     amount = F.greatest((_characters() if size is None else size).cast("bigint"), F.lit(1))
@@ -135,41 +134,43 @@ def schedule_sources(
     )
     totals = collect_bounded(sized.groupBy("source").sum("size"), "the list of sources")
     totals.sort(key=lambda row: (row.source is None, row.source))
-    quotas, mixed_slots = _quotas({name: -(-n // block_size) for name, n in totals}, mixture)
-    period = sum(quotas.values())
+    supply = {name: -(-total // block_size) for name, total in totals}
+    quotas, mixed_slots = _quotas(supply, mixture)
+    period = Period([*quotas.values()], [supply[name] for name in quotas])
+    for number, name in enumerate(quotas):
+        if period.deadline(number, supply[name] - 1) > _LAST_SLOT:
+            raise ValueError(f"the weight of {name!r} is too small to number its slots")
     sources = small_frame(
         spark,
-        [(name, number, quota) for number, (name, quota) in enumerate(quotas.items())],
-        "name string, source_no int, quota bigint",
-    )
-    turns = small_frame(
-        spark,
-        [(*turn, slot) for slot, turn in enumerate(earliest_deadline_first([*quotas.values()]))],
-        "source_no int, turn bigint, slot_in_period bigint",
+        [(name, n, period.turns[n], quotas[name] / period.length) for n, name in enumerate(quotas)],
+        "name string, source_no int, turns bigint, weight double",
     )
+    turns = SideTable.of(schedule_period(spark, period, mixture.resolution))
+    # A period that is longer than the last slot is never repeated.
+    period_start = f"block div turns * {min(period.length, _LAST_SLOT)}"
 
-    # Both tables are bounded by the period, which is the resolution plus a slot per source.
     numbered = (
         sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")), "left")
         .fillna({"source_no": -1})
-        .selectExpr("id", "source", "size", "source_no", "quota", "struct(draw, row_no) AS at")
+        .withColumn("at", F.struct("draw", "row_no"))
+        .select("id", "source", "size", "source_no", "turns", "weight", "at")
     )
     ranged = sort_in_ranges(numbered, ["source_no", "at"])
     blocks = f"sequence(before div {block_size}, (before + size - 1) div {block_size})"
     return (
         total_before(ranged, "source_no", "at", "size", "before")
-        .withColumn("block", F.explode_outer(F.expr(f"IF(quota > 0, {blocks}, NULL)")))
-        .withColumn("turn", F.expr("block % quota"))
-        .join(F.broadcast(turns), ["source_no", "turn"], "left")
-        .withColumn("slot", F.expr(f"block div quota * {period} + slot_in_period"))
+        .withColumn("block", F.explode_outer(F.expr(f"IF(turns > 0, {blocks}, NULL)")))
+        .withColumn("turn", F.expr("block % turns"))
+        .join(turns.joinable, ["source_no", "turn"], "left")
+        .withColumn("slot", F.expr(f"{period_start} + slot"))
         .withColumn("start", F.expr(f"greatest(block * {block_size} - before, 0)"))
         .selectExpr(
             "id",
             "source",
-            f"coalesce(quota / {max(period, 1)}, 0) AS weight",
+            "coalesce(weight, 0) AS weight",
             "block",
-            f"block * {period} div quota AS release",
-            f"((block + 1) * {period} + quota - 1) div quota AS deadline",
+            f"{period_start} + release AS release",
+            f"{period_start} + deadline AS deadline",
             "slot",
             "start",
             f"least((block + 1) * {block_size} - before, size) - start AS length",
