@@ -172,17 +172,24 @@ def fit_forest(
 def _over_candidates(body: str, scanned: str, **values: str) -> str:
     """SQL in which ``found`` lists the candidates of a struct of text and path.
 
-    ``gaps`` holds the text around them, one piece more.
+    ``gaps`` holds the text around them, one piece more. ``before`` and ``after`` run on through
+    neighbouring candidates, because a long name of a credential is a candidate itself.
     """
-    pattern = _quoted(CANDIDATE)
+    pattern, width = _quoted(CANDIDATE), CONTEXT_CHARS
+    # Cutting by offset would walk the text from its start for every candidate. No candidate is
+    # empty, so as many neighbours as the window has characters always fill it.
+    earlier = f"array_join(slice(tails, greatest(i - {width}, 0) + 1, least(i, {width})), '')"
+    later = f"array_join(slice(heads, i + 2, {width}), '')"
     finding = (
-        f"named_struct('before', right(gaps[i], {CONTEXT_CHARS}), 'candidate', hit, "
-        f"'after', left(gaps[i + 1], {CONTEXT_CHARS}), 'path', {scanned}.path)"
+        f"named_struct('before', right(concat({earlier}, gaps[i]), {width}), 'candidate', hit, "
+        f"'after', left(concat(gaps[i + 1], {later}), {width}), 'path', {scanned}.path)"
     )
     return _let(
         body,
         hits=f"regexp_extract_all(coalesce({scanned}.text, ''), {pattern}, 0)",
         gaps=f"IF(size(hits) = 0, array({scanned}.text), split({scanned}.text, {pattern}, -1))",
+        tails=f"transform(hits, (hit, i) -> right(concat(gaps[i], hit), {width}))",
+        heads=f"transform(hits, (hit, i) -> left(concat(hit, gaps[i + 1]), {width}))",
         found=f"transform(hits, (hit, i) -> {finding})",
         **values,
     )
