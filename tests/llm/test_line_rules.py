@@ -55,6 +55,24 @@ def test_each_rule_removes_its_lines(spark):
     assert cleaned.n_boilerplate_lines == 3 and cleaned.kept and cleaned.findings == "mine"
 
 
+def test_long_notices_go_and_a_passing_mention_stays(spark):
+    # These notices are made up for the test.
+    notices = [
+        f"This site uses cookies {numbered_words(0, 27)}.",
+        f"Licensed under {numbered_words(100, 60)}. See the file. All rights reserved.",
+    ]
+    article = f"{numbered_words(200, 70)}. She read the privacy policy. {numbered_words(300, 70)}."
+    judged = apply_line_rules(documents_of(spark, ["\n".join([*notices, article])]))
+    assert_same(judged.select("clean_text", "n_boilerplate_lines", "kept"), [(article, 2, True)])
+
+
+def test_long_lines_need_sentence_ends(spark):
+    texts = [numbered_words(0, 60), numbered_words(0, 151) + ".", numbered_words(0, 150) + "."]
+    judged = apply_line_rules(documents_of(spark, texts))
+    expected = [(60, 1, False), (151, 1, False), (150, 0, True)]
+    assert_same(judged.select("n_words", "n_punctuation_lines", "kept"), expected)
+
+
 @pytest.mark.parametrize(
     ("text", "base_failed", "kept"),
     [

@@ -46,8 +46,9 @@ class LineRules:
 
     Navigation: it is a menu item, or has two or more separators that are over ``separator_share``
     of its words. Boilerplate: it repeats an earlier line, or holds a boilerplate phrase and has at
-    most ``notice_words`` words. Punctuation: it has at most ``notice_words`` words and ends no
-    sentence, or it has over two symbols or exclamation marks and over ``marks_per_word`` a word.
+    most ``notice_words`` words, or has over ``notice_share`` of its characters in sentences with
+    such a phrase. Punctuation: it ends no sentence, or has over ``sentence_words`` words for each
+    that it ends, or has over two symbols or exclamation marks and over ``marks_per_word`` a word.
 
     A document fails the base checks with fewer than ``min_words`` words, or if over
     ``repeat_percent`` of them lie in a window of ``window_words`` that it holds twice. Otherwise
@@ -63,6 +64,8 @@ class LineRules:
     repeat_percent: int = 50
     window_words: int = 3
     max_loss: float = 0.5
+    notice_share: float = 0.4
+    sentence_words: int = 150
 
 
 def _count_bytes(data: bytes, offsets: np.ndarray, wanted: bytes) -> np.ndarray:
@@ -97,6 +100,19 @@ def _matches(lines: pa.Array, pattern: str, phrases: tuple[str, ...]) -> np.ndar
     return to_numpy(pc.match_substring_regex(lines, pattern.format(choice), ignore_case=True))
 
 
+def _notices(lines: pa.Array, n_words: np.ndarray, rules: LineRules) -> np.ndarray:
+    """Which lines are notices, unlike paragraphs that mention a boilerplate phrase in passing."""
+    found = _matches(lines, "{}", rules.boilerplate_phrases)
+    suspects = lines.filter(found)
+    split = pc.split_pattern(pc.replace_substring_regex(suspects, _SENTENCE_END, "\\0\n"), "\n")
+    sentences, line_of = split.flatten(), to_numpy(pc.list_parent_indices(split))
+    with_phrase = _matches(sentences, "{}", rules.boilerplate_phrases)
+    chars = np.bincount(line_of, to_numpy(pc.utf8_length(sentences)) * with_phrase, len(suspects))
+    notices = found & (n_words <= rules.notice_words)
+    notices[found] |= chars > rules.notice_share * to_numpy(pc.utf8_length(suspects))
+    return notices
+
+
 def _clean(texts: pa.Array, rules: LineRules) -> pa.Array:
     split = pc.split_pattern(texts, "\n")
     lines, text_of = split.flatten(), to_numpy(pc.list_parent_indices(split))
@@ -112,14 +128,15 @@ def _clean(texts: pa.Array, rules: LineRules) -> pa.Array:
     data, offsets = end_to_end(lines)
     symbols = _count_bytes(data, offsets, SYMBOLS)
     marks = symbols + _count_bytes(data, offsets, b"!")
-    worded, short = n_words > 0, n_words <= rules.notice_words
+    sentence_ends = to_numpy(pc.count_substring_regex(lines, _SENTENCE_END)).astype(np.int64)
+    worded = n_words > 0
     duplicate = worded & _seen_before(text_of * len(lines) + encode(lines)[1])
     repeats = _in_repeated_window(codes, text_of[words.owner], rules.window_words)
 
     navigation = (separators >= 2) & (separators > rules.separator_share * n_words)
     navigation |= _matches(lines, r"^[^\pL\pN]*(?:{})[^\pL\pN]*$", rules.menu_items)
-    boilerplate = duplicate | (short & _matches(lines, "{}", rules.boilerplate_phrases))
-    punctuation = worded & short & ~to_numpy(pc.match_substring_regex(lines, _SENTENCE_END))
+    boilerplate = duplicate | _notices(lines, n_words, rules)
+    punctuation = n_words > rules.sentence_words * sentence_ends
     punctuation |= (marks > 2) & (marks > rules.marks_per_word * n_words)
     removed = navigation | boilerplate | punctuation
 
