@@ -1,7 +1,8 @@
 """The corpus operators with production settings, applied to the tables of a data folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding) as ``<table>.parquet``.
+``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id, text)
+as ``<table>.parquet``.
 """
 
 import os
@@ -9,8 +10,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from themeloom.llm.collocations import mine_collocations
 from themeloom.llm.embedding_dedup import embedding_groups
+from themeloom.llm.exact_dedup import BUCKETS, DigestIndex, exact_duplicate_groups
 from themeloom.llm.html_extraction import extract_main_text, fit_block_labeller
+from themeloom.llm.lexical_search import RESULTS, search_documents
 from themeloom.llm.line_rules import apply_line_rules
 from themeloom.llm.mixing import Mixture, Weights, schedule_sources
 from themeloom.llm.packing import cut_into_pieces, pack_pieces
@@ -20,9 +24,12 @@ from themeloom.llm.secret_scan import fit_forest, scan_secrets
 from themeloom.llm.sharding import assign_shards, write_shards
 from themeloom.llm.simhash import near_duplicate_groups
 from themeloom.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from themeloom.runtime import scratch_path
+from themeloom.sources import files
 from themeloom.sources.tables import spread_small_input, table_path
 
 SHARDS = 64
+TEXT_BYTES_PER_BUCKET = 4 * 1024**3
 TOKENIZER_FILE = "word_bpe_49k.json"
 URL_RULES = (
     (ALLOW, "org/"),
@@ -125,3 +132,29 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents", spread=True)
     scored = classify_quality(documents, trained_quality_model(spark, data_dir))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def group_exact_copies(
+    spark: SparkSession, data_dir: str, index: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Say of every document whether it is the first with its text, apart from white space.
+
+    ``index`` is the folder of the digest index, which remembers the texts of earlier runs; by
+    default a new one is made. A new index gets ``buckets``, or as many as suit this delivery.
+    """
+    size = files.size_in_bytes(spark, table_path(data_dir, "documents"))
+    buckets = buckets or max(BUCKETS, size // TEXT_BYTES_PER_BUCKET)
+    known = DigestIndex.open(spark, index or scratch_path(spark, "digests"), buckets)
+    verdicts = exact_duplicate_groups(read_table(spark, data_dir, "documents", spread=True), known)
+    return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def search_benchmark(spark: SparkSession, data_dir: str, results: int = RESULTS) -> DataFrame:
+    """List the documents that match each benchmark item best, to see where it may have leaked."""
+    documents = read_table(spark, data_dir, "documents", spread=True)
+    return search_documents(documents, read_table(spark, data_dir, "benchmark"), results)
+
+
+def list_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the 2000 strongest phrases of two and three words in each language."""
+    return mine_collocations(read_table(spark, data_dir, "documents", spread=True))

@@ -53,3 +53,87 @@ SELECT doc_id, len(words) AS n_words,
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM split LEFT JOIN covered USING (row_no)
 """
+
+EXACT_COPIES = r"""
+WITH digests AS (
+    SELECT doc_id,
+           sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256
+    FROM documents
+)
+SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = keep_id AS kept, text_sha256
+FROM digests
+WINDOW copies AS (PARTITION BY text_sha256)
+"""
+
+BEST_MATCHES = r"""
+WITH texts AS (
+    SELECT 'document' AS side, doc_id AS id, text FROM documents
+    UNION ALL SELECT 'item', item_id, text FROM benchmark
+),
+terms AS (
+    SELECT side, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+),
+counts AS (
+    SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE side = 'document' GROUP BY ALL
+),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM counts GROUP BY doc_id),
+corpus AS (SELECT count(*) AS documents, sum(n) AS total FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts, corpus GROUP BY term, documents
+),
+norms AS (SELECT doc_id, 10 + 90 * n * documents // total AS m FROM lengths, corpus),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE side = 'item')
+    JOIN counts USING (term) JOIN weights USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+),
+places AS (
+    SELECT lang, unnest(words) AS w1, unnest(words[2:]) AS w2, unnest(words[3:]) AS w3
+    FROM (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces)
+),
+counts AS (
+    SELECT lang, phrase, count(*) AS a
+    FROM (SELECT lang, unnest([w1, w1 || ' ' || w2, w1 || ' ' || w2 || ' ' || w3]) AS phrase
+          FROM places)
+    WHERE phrase IS NOT NULL GROUP BY ALL HAVING a >= 10
+),
+cuts AS (
+    SELECT lang, phrase, a, k, array_to_string(words[:k], ' ') AS first_part,
+           array_to_string(words[k + 1:], ' ') AS rest
+    FROM (SELECT *, string_split(phrase, ' ') AS words, unnest(range(1, len(words))) AS k
+          FROM counts)
+),
+absorbing AS (SELECT lang, unnest([first_part, rest]) AS phrase, a FROM cuts),
+weakest AS (
+    SELECT c.lang, c.phrase, c.a, one.a AS l, other.a AS r,
+           (1000000::HUGEINT * c.a * c.a // (one.a::HUGEINT * other.a))::BIGINT AS score
+    FROM cuts c
+    JOIN counts one ON (one.lang, one.phrase) = (c.lang, c.first_part)
+    JOIN counts other ON (other.lang, other.phrase) = (c.lang, c.rest)
+    ANTI JOIN absorbing longer
+        ON longer.lang = c.lang AND longer.phrase = c.phrase AND 100 * longer.a >= 50 * c.a
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest JOIN (SELECT lang, count(*) AS n FROM places GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -65,6 +65,13 @@ def end_to_end(strings: pa.Array) -> tuple[bytes, np.ndarray]:
     return pc.binary_join(whole, b"")[0].as_py(), np.concatenate([[0], ends])
 
 
+def translate_bytes(texts: pa.Array, table: bytes) -> pa.Array:
+    """The texts with each byte replaced by its entry in a table that leaves UTF-8 valid."""
+    data, offsets = end_to_end(texts)
+    buffers = map(pa.py_buffer, (offsets.astype(np.int32), data.translate(table)))
+    return pa.StringArray.from_buffers(len(texts), *buffers)
+
+
 def scramble(numbers: np.ndarray) -> np.ndarray:
     """Mix unsigned 64-bit numbers so that every bit depends on all others."""
     numbers = (numbers ^ (numbers >> np.uint64(32))) * _SCRAMBLER
