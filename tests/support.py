@@ -29,6 +29,7 @@ def start_session(shared_folder: Path) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.checkpoint.dir", str(shared_folder))
+        .config("spark.sql.warehouse.dir", str(shared_folder / "warehouse"))
         .config("spark.driver.memory", "4g")
         .config(
             "spark.driver.extraJavaOptions",
