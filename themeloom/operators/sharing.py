@@ -4,12 +4,13 @@ Dictionaries, phrase models and topic weights grow with the corpus. They are bro
 fit in ``spark.themeloom.broadcastBytes`` and reach the tasks through joins beyond that.
 """
 
+import pickle
 from collections import defaultdict
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -36,6 +37,19 @@ def broadcast_rows(spark: SparkSession, numbers_per_row: int) -> int:
     return max(1, broadcast_bytes(spark) // (ROW_OVERHEAD_BYTES + 8 * numbers_per_row))
 
 
+class _WithItsClasses:
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size whose classes the executors need not have installed."""
+    return spark.sparkContext.broadcast(_WithItsClasses(value))
+
+
 def _value_bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, StringType | BinaryType):
         return f"coalesce(octet_length({value}), 0)"
@@ -85,16 +99,28 @@ def _add_blocks(batches: Batches) -> Batches:
 def sum_over_batches(
     frame: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Add up an array of fixed shape that ``measure`` computes from each batch of rows.
+    """Add up an array of fixed shape that ``measure`` computes from each batch of rows."""
+
+    def measure_all(batches: Batches) -> np.ndarray:
+        amounts = np.zeros(shape)
+        for batch in batches:
+            amounts += measure(batch)
+        return amounts
+
+    return sum_over_tasks(frame, measure_all, shape)
+
+
+def sum_over_tasks(
+    frame: DataFrame, measure: Callable[[Batches], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Add up an array of fixed shape that ``measure`` computes from all batches of each task.
 
-    Each task hands on its sum in blocks of cells. These are added within groups of tasks and then
+    Each task hands on its array in blocks of cells. These are added within groups of tasks and then
     across the groups, so only one array is collected however many tasks ran.
     """
 
     def task_sum(batches: Batches) -> Batches:
-        amounts = np.zeros(shape)
-        for batch in batches:
-            amounts += measure(batch)
+        amounts = measure(batches)
         group = TaskContext.get().partitionId() // TASKS_PER_SUM
         for first in range(0, amounts.size, CELLS_PER_BLOCK):
             if (block := amounts.ravel()[first : first + CELLS_PER_BLOCK]).any():

@@ -66,6 +66,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that each later step reads only its own columns."""
+    path = scratch_path(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def counted(frame: DataFrame) -> tuple[DataFrame, Observation]:
     """Count a frame's ``rows`` while it is written, without a second pass."""
     observation = Observation()
