@@ -1,5 +1,7 @@
 """Collocations: the phrases of each language whose parts are seldom found apart."""
 
+import math
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,8 +12,7 @@ from themeloom.operators.ordering import top_per_group
 from themeloom.operators.sharing import join_skewed
 from themeloom.runtime import materialize
 
-# Counts go up to 64 bits, so their products are taken as decimals.
-_SCORE = "(1000000 * cast(a AS decimal(19)) * a) div (cast(l AS decimal(19)) * r)"
+_LISTS_PER_TASK = 16
 
 
 class Mining(NamedTuple):
@@ -31,49 +32,66 @@ class Mining(NamedTuple):
 USUAL_MINING = Mining()
 
 
-def _standing_alone(candidates: DataFrame, absorbed_percent: int) -> DataFrame:
-    """The candidates that no longer one absorbs.
+def _standing_alone(counts: DataFrame, absorbed_percent: int) -> DataFrame:
+    """The candidates that no longer one absorbs, with their count ``a``.
 
-    Only phrases of one more word need a look, since none around those is more frequent.
+    Each tells its count to the two phrases inside it that are a word shorter. That is enough, since
+    no phrase around a candidate is more frequent than those of just one more word.
     """
-    shortened = "array(slice(words, 1, size(words) - 1), slice(words, 2, size(words)))"
-    around = (
-        candidates.where("size(words) > 2")
-        .selectExpr("lang", "a", f"explode({shortened}) AS inner_words")
-        .groupBy("lang", F.array_join("inner_words", " ").alias("phrase"))
-        .agg(F.max("a").cast("decimal(19)").alias("longer"))
+    inner = "array(slice(words, 1, size(words) - 1), slice(words, 2, size(words)))"
+    told = f"posexplode(array_prepend(if(size(words) > 2, {inner}, array()), words)) AS (is_inner, told)"
+    is_free = f"100 * cast(longer AS decimal(19)) < {absorbed_percent:d} * cast(a AS decimal(19))"
+    return (
+        counts.where(F.col("phrase").contains(" "))
+        .selectExpr("lang", "frequency", "split(phrase, ' ') AS words")
+        .selectExpr("lang", "frequency", told)
+        .groupBy("lang", F.array_join("told", " ").alias("phrase"))
+        .agg(
+            F.expr("max(if(is_inner = 0, frequency, NULL)) AS a"),
+            F.expr("max(if(is_inner > 0, frequency, NULL)) AS longer"),
+        )
+        .where(f"longer IS NULL OR {is_free}")
+        .drop("longer")
     )
-    is_free = f"longer IS NULL OR 100 * longer < {absorbed_percent:d} * cast(a AS decimal(19))"
-    return candidates.join(around, ["lang", "phrase"], "left").where(is_free).drop("longer")
 
 
-def _with_count(rows: DataFrame, counts: DataFrame, phrase: str, name: str) -> DataFrame:
-    """Add the count of the phrase in one column. A common word may be that of most rows."""
-    return join_skewed(rows, counts.toDF("lang", phrase, name), ["lang", phrase], name)
+def _scored_cut(k: int) -> str:
+    # Counts go up to 64 bits, so their products are taken as decimals.
+    score = f"(1000000 * cast(a AS decimal(19)) * a) div (cast(l{k} AS decimal(19)) * r{k})"
+    return f"if(l{k} IS NULL, NULL, struct({score} AS score, {k} AS k, l{k} AS l, r{k} AS r))"
 
 
-def _at_weakest_cut(candidates: DataFrame, counts: DataFrame) -> DataFrame:
-    cuts = candidates.selectExpr("*", "explode(sequence(1, size(words) - 1)) AS k").selectExpr(
-        "lang",
-        "phrase",
-        "a",
-        "k",
-        "array_join(slice(words, 1, k), ' ') AS first_part",
-        "array_join(slice(words, k + 1, size(words)), ' ') AS rest",
+def _at_weakest_cut(candidates: DataFrame, counts: DataFrame, max_words: int) -> DataFrame:
+    """Look up both parts of every cut; a common word may be a part of most candidates."""
+    cuts, words = range(1, max_words), "size(split(phrase, ' '))"
+    sides = f"stack(2, 'l', k, 'r', k - {words}) AS (side, taken)"
+    parts = (
+        candidates.selectExpr("*", f"explode(sequence(1, {words} - 1)) AS k")
+        .selectExpr("*", sides)
+        .selectExpr(*candidates.columns, "k", "side", "substring_index(phrase, ' ', taken) AS part")
+    )
+    columns = (
+        F.expr(f"max(if(side = '{side}' AND k = {k}, frequency, NULL)) AS {side}{k}")
+        for side, k in product("lr", cuts)
+    )
+    return (
+        join_skewed(parts, counts.withColumnRenamed("phrase", "part"), ["lang", "part"], "frequency")
+        .groupBy(*candidates.columns)
+        .agg(*columns)
+        .withColumn("cut", F.expr(f"array_min(array({', '.join(map(_scored_cut, cuts))}))"))
+        .select(*candidates.columns, "cut.l", "cut.r", "cut.score")
     )
-    counted = _with_count(_with_count(cuts, counts, "first_part", "l"), counts, "rest", "r")
-    weakest = F.min(F.struct(F.expr(_SCORE).alias("score"), "k", "l", "r"))
-    scored = counted.groupBy("lang", "phrase", "a").agg(weakest.alias("cut"))
-    return scored.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
 
 
 def _best_per_language(scored: DataFrame, count: int) -> DataFrame:
-    """Rank in two steps, so that no task sorts a whole language."""
+    """Rank in heats whose winners move up, so that no task sorts a whole language."""
     order = [F.desc("score"), F.desc("a"), "phrase"]
     heats = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = scored.withColumn("heat", F.pmod(F.xxhash64("phrase"), F.lit(heats)))
-    finalists = top_per_group(salted, ["lang", "heat"], order, count, "rank")
-    return top_per_group(finalists, ["lang"], order, count, "rank")
+    while heats > 1:
+        salted = scored.withColumn("heat", F.pmod(F.xxhash64("phrase"), F.lit(heats)))
+        scored = top_per_group(salted, ["lang", "heat"], order, count, "rank")
+        heats = math.ceil(heats / _LISTS_PER_TASK)
+    return top_per_group(scored, ["lang"], order, count, "rank")
 
 
 def mine_collocations(
@@ -93,9 +111,9 @@ def mine_collocations(
     if mining.max_words < 2 or mining.min_count < 1:
         raise ValueError(f"a collocation has two words or more and must occur, unlike in {mining}")
     counts = materialize(count_phrases(documents, mining.max_words, mining.min_count, budget))
-    phrases = counts.selectExpr("lang", "phrase", "frequency AS a", "split(phrase, ' ') AS words")
-    candidates = _standing_alone(phrases.where("size(words) > 1"), mining.absorbed_percent)
-    best = _best_per_language(_at_weakest_cut(candidates, counts), mining.per_language)
+    candidates = materialize(_standing_alone(counts, mining.absorbed_percent))
+    scored = _at_weakest_cut(candidates, counts, mining.max_words)
+    best = _best_per_language(scored, mining.per_language)
     totals = counts.where("phrase = ''").selectExpr("lang", "frequency AS n")
     return join_skewed(best, totals, ["lang"], "n").select(
         "lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score"

@@ -19,17 +19,18 @@ from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import Batches, positions_in, to_numpy
 from themeloom.llm.suffix_tree import PACKETS, Suffixes, SuffixTree, phrase_rows
-from themeloom.llm.texts import encode, scramble, slices, valid_text
+from themeloom.llm.texts import scramble, slices, valid_text
 from themeloom.operators.ordering import sort_in_ranges, total_before
-from themeloom.operators.sharing import broadcast_bytes
+from themeloom.operators.sharing import broadcast_bytes, share
 from themeloom.runtime import materialize
 
 log = logging.getLogger(__name__)
 
-SUFFIX_BUDGET = 1_500_000
+SUFFIX_BUDGET = 1_000_000
 UNKNOWN_LANGUAGE = "und"
 
-_SLICE_BYTES = 4 * 1024 * 1024
+_GROUPS_PER_TASK = 4
+_PREFIXES_HELD = 300_000
 
 
 class Partitioning(NamedTuple):
@@ -71,39 +72,47 @@ class Partitioning(NamedTuple):
 
 def _suffixes(batches: Batches, depth: int) -> Iterator[Suffixes]:
     for batch in batches:
-        for rows in slices(batch["text"], _SLICE_BYTES):
+        for rows in slices(batch["text"]):
             suffixes = Suffixes.of_texts(batch["lang"][rows], batch["text"][rows], depth)
             if len(suffixes.counts):
                 yield suffixes
+    # The worker outlives the task, and would sit on its buffers while other stages run.
+    pa.default_memory_pool().release_unused()
 
 
 def _count_prefixes(texts: DataFrame, so_far: Partitioning, length: int) -> DataFrame:
     """The ``suffixes`` of every ``prefix`` of this length whose shorter prefixes are all split."""
-    shared = texts.sparkSession.sparkContext.broadcast(so_far)
+    shared = share(texts.sparkSession, so_far)
 
     def count(batches: Batches) -> Batches:
+        held = nothing = pa.table({name: np.zeros(0, np.int64) for name in ("prefix", "suffixes")})
         for suffixes in _suffixes(batches, length):
             hashes, lengths = shared.value.prefixes(suffixes)
-            prefixes, numbers = encode(hashes[lengths >= length])
-            yield pa.record_batch({"prefix": prefixes, "suffixes": np.bincount(numbers)})
+            found = pa.table([hashes, suffixes.counts], nothing.column_names).filter(lengths >= length)
+            grouped = pa.concat_tables([held, found]).group_by("prefix", use_threads=False)
+            held = grouped.aggregate([("suffixes", "sum")]).rename_columns(nothing.column_names)
+            if len(held) > _PREFIXES_HELD:
+                yield from held.to_batches()
+                held = nothing
+        yield from held.to_batches()
 
     counts = texts.mapInArrow(count, "prefix bigint, suffixes bigint")
     return materialize(counts.groupBy("prefix").agg(F.sum("suffixes").alias("suffixes")))
 
 
-def _group_starts(prefixes: DataFrame, share: int) -> np.ndarray:
+def _group_starts(prefixes: DataFrame, portion: int) -> np.ndarray:
     """The first prefix of each group but the first, where a group begins every so many suffixes."""
     ranged = sort_in_ranges(prefixes.withColumn("whole", F.lit(0)), ["prefix"])
     placed = total_before(ranged, "whole", "prefix", "suffixes", "before")
-    firsts = placed.groupBy(F.expr(f"before div {share}")).agg(F.min("prefix").alias("prefix"))
+    firsts = placed.groupBy(F.expr(f"before div {portion}")).agg(F.min("prefix").alias("prefix"))
     return np.sort(to_numpy(firsts.select("prefix").toArrow()["prefix"]))[1:]
 
 
 def partition_prefixes(texts: DataFrame, depth: int, budget: int = SUFFIX_BUDGET) -> Partitioning:
     """Divide the suffixes of a frame of ``lang`` and ``text`` into groups of at most ``budget``.
 
-    A prefix may have half the budget, its share, and a group ends as soon as it has one share. So
-    there are at most ``suffixes / share`` groups, and as many split prefixes of each length. If
+    A prefix may have half the budget, its portion, and a group ends as soon as it has one portion. So
+    there are at most ``suffixes / portion`` groups, and as many split prefixes of each length. If
     that many hashes could not be broadcast, the budget is raised until they can.
     """
     none = np.zeros(0, np.int64)
@@ -113,16 +122,16 @@ def partition_prefixes(texts: DataFrame, depth: int, budget: int = SUFFIX_BUDGET
         if length == 1:
             total = counts.agg(F.sum("suffixes")).first()[0] or 0
             least = 8 * (depth + 1) * total // broadcast_bytes(texts.sparkSession) + 1
-            share = max(budget // 2, least)
-            if share > budget // 2:
-                log.warning("%d suffixes need a budget of %d, not %d", total, 2 * share, budget)
-        fits = F.col("suffixes") <= share
+            portion = max(budget // 2, least)
+            if portion > budget // 2:
+                log.warning("%d suffixes need a budget of %d, not %d", total, 2 * portion, budget)
+        fits = F.col("suffixes") <= portion
         fitting = fitting.union(counts.where(fits)) if fitting else counts.where(fits)
         too_large = to_numpy(counts.where(~fits).select("prefix").toArrow()["prefix"])
         if not len(too_large):
             break
         plan = plan._replace(split=np.append(plan.split, too_large))
-    return Partitioning(plan.split, _group_starts(fitting, share), total // share + 1)
+    return Partitioning(plan.split, _group_starts(fitting, portion), total // portion + 1)
 
 
 def count_phrases(
@@ -136,7 +145,7 @@ def count_phrases(
     lang = F.make_valid_utf8(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)))
     texts = documents.select(lang.alias("lang"), valid_text("text").alias("text"))
     plan = partition_prefixes(texts, max_words, budget)
-    shared = texts.sparkSession.sparkContext.broadcast(plan)
+    shared = share(texts.sparkSession, plan)
 
     def deal(batches: Batches) -> Batches:
         for suffixes in _suffixes(batches, max_words):
@@ -153,8 +162,10 @@ def count_phrases(
             found.append(phrase_rows(nodes))
         return pa.Table.from_batches(found)
 
+    cores = texts.sparkSession.sparkContext.defaultParallelism
     return (
         texts.mapInArrow(deal, PACKETS)
+        .repartition(max(min(plan.groups, cores), plan.groups // _GROUPS_PER_TASK), "group")
         .groupBy("group")
         .applyInArrow(count_group, "lang string, phrase string, frequency bigint")
         .groupBy("lang", "phrase")
