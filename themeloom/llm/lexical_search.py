@@ -24,7 +24,7 @@ from themeloom.functions.sparse import SparseRows
 from themeloom.llm.ball_tree import LEAF_SIZE, BallTree, TopLists, take_rows
 from themeloom.llm.texts import encode, slices, split_words, translate_bytes, valid_text
 from themeloom.operators.ordering import sort_in_ranges, top_per_group, total_before
-from themeloom.operators.sharing import collect_bounded, sum_over_batches
+from themeloom.operators.sharing import collect_bounded, share, sum_over_batches
 from themeloom.runtime import materialize
 
 RESULTS = 10
@@ -171,10 +171,10 @@ def _search_block(
     documents: DataFrame, block: _Queries, results: int, scoring: Scoring, sizes: Sizes, schema: str
 ) -> DataFrame:
     """Every task's own top list for each query of a block."""
-    context = documents.sparkSession.sparkContext
-    queries, width = context.broadcast(block), len(block.vocabulary)
+    spark = documents.sparkSession
+    queries, width = share(spark, block), len(block.vocabulary)
     counted = _count_terms(documents, queries)
-    corpus = context.broadcast(_measure(counted.select("length", "terms"), width))
+    corpus = share(spark, _measure(counted.select("length", "terms"), width))
 
     def search(batches: Batches) -> Batches:
         ids, _, terms = queries.value
