@@ -6,22 +6,25 @@ not need the term weights to fit on one machine.
 """
 
 from collections.abc import Callable
+from contextlib import closing
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import from_matrix, to_matrix, to_numpy
 from themeloom.functions.dirichlet import digamma, expected_log, fit_dirichlet, inverse_digamma
 from themeloom.functions.mixtures import reassign, term_topic_counts
+from themeloom.functions.sparse import SparseRows
 from themeloom.functions.vectors import hashed_uniforms
-from themeloom.operators.dictionary import read_bags
+from themeloom.operators.resident import Outcome, ResidentBags, TermTable
 from themeloom.operators.side_table import Rows, SideTable, Tally
 from themeloom.operators.topic_model import TERM_COLUMNS, TERM_SCHEMA, TopicModel, batch_fitter
-from themeloom.runtime import materialize_counted
+from themeloom.runtime import run_together
 
 SEED = 10101010
 PASSES = 10
@@ -104,18 +107,27 @@ def refit_once(bags: Rows, model: TopicModel) -> TopicModel:
     return _refitted(model, _gather_evidence(bags, model))
 
 
-def update_model(bags: DataFrame, model: TopicModel) -> TopicModel:
+def update_model(
+    bags: DataFrame, model: TopicModel, so_far: TopicModel | None = None
+) -> TopicModel:
     """One online step (Hoffman, Blei and Bach 2010): blend a new batch into what was learned.
 
     The batch stands in for all documents seen so far, and each step counts less than the one
-    before. An empty batch changes nothing.
+    before. An empty batch changes nothing. If the batch comes in parts, ``so_far`` is the result
+    of this same step for the earlier ones, whose counts follow from its weights.
     """
-    evidence = _gather_evidence(bags, model)
+    evidence, step = _gather_evidence(bags, model), (1 + model.updates_done) ** -0.5
     if evidence.documents == 0:
-        return model
-    docs_seen = model.docs_seen + evidence.documents
-    step = (1 + model.updates_done) ** -0.5
-    terms = _reweigh(evidence.counted_terms, model.num_topics, step, docs_seen / evidence.documents)
+        return so_far or model
+    counted, documents = evidence.counted_terms, evidence.documents
+    if so_far and (earlier := so_far.docs_seen - model.docs_seen):
+        gained = f"(blended[t] - {1 - step}D * weights[t]) / {step}D - eta"
+        sums = f"transform(sums, (own, t) -> own + ({gained}) * {earlier / so_far.docs_seen}D)"
+        blended = so_far.terms.frame.selectExpr("token_id", "weights AS blended")
+        both = counted.frame.join(blended, "token_id").withColumn("sums", F.expr(sums))
+        counted, documents = SideTable.of(both), documents + earlier
+    docs_seen = model.docs_seen + documents
+    terms = _reweigh(counted, model.num_topics, step, docs_seen / documents)
     return TopicModel(terms, model.alpha, docs_seen, model.updates_done + 1)
 
 
@@ -138,20 +150,20 @@ def train_variational(
     return model
 
 
-def _sweep(bags: Rows, counts: SideTable, totals: np.ndarray) -> tuple[SideTable, np.ndarray]:
-    """Reassign every occurrence once; the new counts, and the occurrences in each topic."""
-    topics = len(totals)
+def learned_terms(
+    dictionary: DataFrame, table: TermTable, eta: Column, weights: Column
+) -> SideTable:
+    """A model's terms, with prior and weights computed from the ``numbers`` in a table."""
+    terms = dictionary.join(table.to_frame(), "token_id")
+    return SideTable.of(terms.withColumns({"eta": eta, "weights": weights}).select(*TERM_COLUMNS))
 
-    def tally(batch: pa.RecordBatch, table: pa.Table) -> Tally:
-        documents, positions = read_bags(batch, table)
-        weights = to_matrix(table["weights"], topics)[positions]
-        own = documents.columns[documents.offsets[:-1]]
-        of_documents, assigned = reassign(documents, weights[own], weights / totals)
-        assigned[own] = of_documents
-        return Tally(positions, assigned, of_documents.sum(axis=0, keepdims=True))
 
-    counted, (occurrences,) = counts.accumulate(bags, tally, topics, overall_rows=1)
-    return _reweigh(counted, topics), occurrences
+def _reassign_block(
+    totals: np.ndarray, bags: SparseRows, weights: np.ndarray, kept: np.ndarray | None
+) -> Outcome:
+    before = np.zeros((len(bags.sizes), len(totals))) if kept is None else kept
+    of_documents, of_terms = reassign(bags, ASSIGNMENT_ALPHA + before, weights / totals)
+    return Outcome(of_terms, keeps=of_documents)
 
 
 def train_by_assignment(
@@ -163,30 +175,20 @@ def train_by_assignment(
     as a Gibbs sampler's chances do (Asuncion et al. 2009). A weight minus its term's prior is the
     number of occurrences assigned.
 
-    Both kinds of counts share one table, so the bags never have to be rewritten: a document has a
-    row under a negative id, which leads its bag with a count of zero.
+    The counts of the documents stay beside their bags. A sweep moves only the counts of terms.
     """
-    numbered, documents = materialize_counted(
-        bags.selectExpr(
-            "array_prepend(token_ids, -1 - monotonically_increasing_id()) AS token_ids",
-            "array_prepend(counts, 0) AS counts",
-        )
-    )
-    of_documents = numbered.select(
-        F.col("token_ids")[0].alias("token_id"),
-        F.lit(ASSIGNMENT_ALPHA).alias("eta"),
-        F.array_repeat(F.lit(ASSIGNMENT_ALPHA), num_topics).alias("weights"),
+    start = starting_terms(dictionary, num_topics, ASSIGNMENT_ETA, seed)
+    table, corpus = run_together(
+        bags.sparkSession,
+        lambda: TermTable.of(start.withColumnRenamed("weights", "numbers"), num_topics),
+        lambda: ResidentBags(bags, keeping=True),
     )
-    of_terms = starting_terms(dictionary, num_topics, ASSIGNMENT_ETA, seed)
-    sums = ("eta", *(f"weights[{topic}]" for topic in range(num_topics)))
-    prior, *totals = of_terms.selectExpr(*(f"coalesce(sum({value}), 0)" for value in sums)).first()
-    counts = SideTable.of(of_terms.unionByName(of_documents, allowMissingColumns=True))
-    with counts.prepared(numbered) as corpus:
-        for _ in range(sweeps if prior else 0):
-            counts, occurrences = _sweep(corpus, counts, np.array(totals))
-            totals = prior + occurrences
-    terms = counts.transform(lambda rows: rows.filter(to_numpy(rows["token_id"]) >= 0), TERM_SCHEMA)
-    return TopicModel(terms, np.full(num_topics, ASSIGNMENT_ALPHA), documents, sweeps)
+    with closing(table), closing(corpus):
+        for _ in range(sweeps if table.totals.any() else 0):
+            sweep = partial(_reassign_block, table.totals)
+            table.learn(corpus, sweep, lambda _, sums: ASSIGNMENT_ETA + sums, unused=ASSIGNMENT_ETA)
+        terms = learned_terms(dictionary, table, F.lit(ASSIGNMENT_ETA), F.col("numbers"))
+    return TopicModel(terms, np.full(num_topics, ASSIGNMENT_ALPHA), corpus.documents, sweeps)
 
 
 TRAINERS: dict[str, Callable[[DataFrame, DataFrame, int], TopicModel]] = {

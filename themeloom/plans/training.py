@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.operators.dictionary import NO_BELOW, corpus_frequencies
+from themeloom.operators.topic_chunks import train_in_chunks
 from themeloom.operators.topic_model import TopicModel, frequency_perplexity, predictive_perplexity
 from themeloom.operators.topic_terms import probability_rows, top_term_lists, weight_rows
-from themeloom.operators.topic_training import TRAINERS
+from themeloom.operators.topic_training import PASSES, SEED, TRAINERS
 from themeloom.plans.dictionary import Corpus, Limits
 from themeloom.plans.phrasing import PhraseRun, phrased_documents
 from themeloom.plans.quality import measure_models
@@ -142,6 +143,45 @@ def train_lda_assignments(
     return weights.selectExpr("topic", "token", "weight - eta AS assigned", "frequency")
 
 
+def train_lda_in_chunks(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    num_topics: int = NUM_TOPICS,
+    chunk_size: int | None = None,
+    passes: int = PASSES,
+    seed: int = SEED,
+    num_words: int = 50,
+    phrased: str | None = None,
+    prefix: str = "",
+    column: str = MAIN_ANSWER,
+) -> DataFrame:
+    """Train a topic model that learns after every chunk of documents, both priors included.
+
+    Returns its term probabilities, also as they were after the first pass, which is often enough.
+    A chunk is by default a tenth of the documents, and at least 100 of them.
+    """
+    _check_settings([num_topics])
+    documents = phrased_documents(spark, data_dir, TRAINING, phrased, prefix + column)
+    models = model_store(Store.open(spark, output), prefix + column)
+    corpus = Corpus.build(models, documents)
+    bags, dictionary = corpus.documents.read(), corpus.dictionary.read()
+    trained = train_in_chunks(bags, dictionary, num_topics, {1, passes}, chunk_size, seed)
+    first, model = trained[1], trained[passes]
+    run_together(
+        spark,
+        lambda: save_model(models, model),
+        lambda: _report_top_terms(models, top_term_lists(model.keyed_terms(), num_words)),
+    )
+    early = probability_rows(first.terms.frame, first.totals)
+    both = probability_rows(model.terms.frame, model.totals, "doc_freq", "eta").join(
+        early.withColumnRenamed("probability", "first_pass_probability"), ["topic", "token"]
+    )
+    alpha = F.lit(model.alpha)[F.col("topic")].alias("alpha")
+    probabilities = "probability", "first_pass_probability"
+    return both.select("topic", "token", "doc_freq", *probabilities, alpha, "eta")
+
+
 def train_topic_sweep(
     spark: SparkSession,
     data_dir: str,
