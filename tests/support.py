@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from themeloom.runtime import session_builder, small_frame
+from themeloom.runtime import materialize, session_builder, small_frame
 from themeloom.sources.store import MARKER
 from themeloom.sources.tables import SCHEMAS
 
@@ -88,6 +88,12 @@ def points_frame(spark: SparkSession, points: np.ndarray) -> DataFrame:
     return small_frame(spark, enumerate(points.tolist()), "doc_id bigint, embedding array<double>")
 
 
+def weighted_points(spark: SparkSession, points: np.ndarray, weights: np.ndarray) -> DataFrame:
+    """The rows of a matrix as distinct points, with ids from 0."""
+    rows = zip(range(len(points)), weights.tolist(), points.tolist())
+    return materialize(small_frame(spark, rows, "id long, weight long, embedding array<double>"))
+
+
 def _without_zone(value: object) -> object:
     aware = isinstance(value, datetime) and value.tzinfo is not None
     return value.astimezone(UTC).replace(tzinfo=None) if aware else value

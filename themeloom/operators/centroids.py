@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import Batches, from_matrix, to_matrix, to_numpy, with_columns
@@ -75,6 +75,20 @@ def unusable_embeddings(vectors: DataFrame, size: int = EMBEDDING_SIZE) -> DataF
     return judged.where("reason IS NOT NULL")
 
 
+def embedding_key() -> Column:
+    """128 bits that stand in for an embedding when equal ones are brought together."""
+    return F.array(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")).alias("key")
+
+
+def distinct_points(vectors: DataFrame) -> DataFrame:
+    """Each distinct embedding with its ``key``, its lowest ``id`` and its rows as ``weight``."""
+    return vectors.groupBy(embedding_key()).agg(
+        F.min("doc_id").alias("id"),
+        F.count("*").alias("weight"),
+        F.any_value("embedding").alias("embedding"),
+    )
+
+
 def centroids(frame: DataFrame, label: str) -> DataFrame:
     """Per label: ``documents``, ``centroid``, the ``rms_distance`` to it, and ``first_doc_id``."""
     return (
