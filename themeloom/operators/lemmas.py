@@ -69,6 +69,15 @@ def lemmatize(frame: DataFrame, lemmas: SideTable, keep_names: bool = False) ->
     return lemmas.map(prepared, look_up, schema, "entry", wanted)
 
 
+def count_forms(frame: DataFrame) -> DataFrame:
+    """The ``occurrences`` in all ``text`` of each ``entry`` that ``lemmatize`` would look up."""
+    spellings = frame.select(F.explode(words(F.array_join(bare_sentences("text"), " "))))
+    entry = F.regexp_replace(F.lower("col"), _POSSESSIVE, "").alias("entry")
+    forms = spellings.groupBy("col").count().groupBy(entry).agg(F.sum("count").alias("occurrences"))
+    # Asking for the count as well keeps this filter from being run on every single occurrence.
+    return forms.where(F.when(F.col("occurrences") > 0, ~F.col("entry").rlike(_NO_WORD)))
+
+
 def sentence_rows(documents: DataFrame, *kept: str) -> DataFrame:
     """One row per ``line`` of ``sentence_lines``, with its ``sent_no`` from 0."""
     return documents.select(*kept, F.posexplode("sentence_lines").alias("sent_no", "line"))

@@ -84,6 +84,10 @@ def _spans_within(measured: DataFrame, entity_spans: DataFrame) -> DataFrame:
     return measured.join(marked, "response_id").where("end_char <= _length").drop("_length")
 
 
+def _lengths(texts: DataFrame) -> DataFrame:
+    return texts.groupBy("response_id").agg(F.max(F.length("text")).alias("_length"))
+
+
 def valid_spans(texts: DataFrame, entity_spans: DataFrame) -> DataFrame:
     """One row per distinct marked span that lies within its response's text.
 
@@ -98,9 +102,8 @@ def with_marked_spans(texts: DataFrame, entity_spans: DataFrame) -> DataFrame:
     Only the longest span from each start is listed, so no list is longer than its text. Copies of
     a response are dropped. The spans are checked against lengths, so the texts are shuffled once.
     """
-    lengths = texts.groupBy("response_id").agg(F.max(F.length("text")).alias("_length"))
     per_text = (
-        _spans_within(lengths, entity_spans)
+        _spans_within(_lengths(texts), entity_spans)
         .groupBy("response_id", "start_char")
         .agg(F.max("end_char").alias("end_char"), F.count("*").alias("spans_used"))
         .groupBy("response_id")
@@ -112,6 +115,18 @@ def with_marked_spans(texts: DataFrame, entity_spans: DataFrame) -> DataFrame:
     return without_copies(texts).join(per_text, "response_id", "left").fillna({"spans_used": 0})
 
 
+def with_span_offsets(texts: DataFrame, entity_spans: DataFrame) -> DataFrame:
+    """Add ``start_chars`` and ``end_chars`` of a text's distinct valid spans, in their order.
+
+    Copies of a response are dropped, and the texts are shuffled once.
+    """
+    spans = F.sort_array(F.collect_list(F.struct(*SPAN))).alias("spans")
+    per_text = _spans_within(_lengths(texts), entity_spans).groupBy("response_id").agg(spans)
+    offsets = (f"coalesce(spans.{name}, array()) AS {name}s" for name in SPAN)
+    joined = without_copies(texts).join(per_text, "response_id", "left")
+    return joined.selectExpr(*texts.columns, *offsets)
+
+
 def top_mentions(texts: DataFrame, entity_spans: DataFrame, count: int) -> DataFrame:
     """The names that most applicants mention in each ``app_year``, whatever their case."""
     tallies = (

@@ -110,10 +110,14 @@ def mark_names(texts: DataFrame, recognizer: DataFrame) -> DataFrame:
 
 
 def score_marks(marks: DataFrame, texts: DataFrame, entity_spans: DataFrame) -> DataFrame:
-    """Precision, recall and F1 of marks on the reviewed texts; only exact offsets are hits."""
-    labels = valid_spans(texts, entity_spans).select(*_PLACE, F.lit(1).alias("label"))
-    judged = reviewed_texts(marks, entity_spans).select(*_PLACE, F.lit(1).alias("mark"))
-    return judged.join(labels, _PLACE, "full").selectExpr(
+    """Precision, recall and F1 of marks on the reviewed texts."""
+    return compare_spans(reviewed_texts(marks, entity_spans), valid_spans(texts, entity_spans))
+
+
+def compare_spans(marks: DataFrame, labels: DataFrame) -> DataFrame:
+    """Precision, recall and F1 of marks against labels; only exact offsets are hits."""
+    judged = marks.select(*_PLACE, F.lit(1).alias("mark"))
+    return judged.join(labels.select(*_PLACE, F.lit(1).alias("label")), _PLACE, "full").selectExpr(
         "try_divide(count(mark * label), count(mark)) AS precision",
         "try_divide(count(mark * label), count(label)) AS recall",
         "try_divide(2 * count(mark * label), count(mark) + count(label)) AS f1",

@@ -2,15 +2,20 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from themeloom.functions.arrays import from_matrix
 from themeloom.functions.parsing import parse_year
-from themeloom.operators import names, recognizer, spelling
+from themeloom.operators import name_tagger, names, recognizer, spelling
 from themeloom.operators.cleaning import answer_rows, distinct_answers
-from themeloom.operators.lemmas import lemmatize, sentence_rows
+from themeloom.operators.inflection import Inflections, example_forms, held_out_accuracy
+from themeloom.operators.lemmas import count_forms, lemmatize, sentence_rows
 from themeloom.operators.segmenter import Segmenter, learn_segmenter, restore_sentence_ends
-from themeloom.runtime import materialize
+from themeloom.operators.unicode_forms import normalize_unicode
+from themeloom.runtime import materialize, run_together
 from themeloom.sources.lines import save_lines
 from themeloom.sources.models import model_store, open_models
 from themeloom.sources.resources import Language
@@ -66,6 +71,40 @@ def find_listed_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return searched.select("response_id", F.inline("spans"))
 
 
+def find_unlisted_names(
+    spark: SparkSession, data_dir: str, output: str | None = None, passes: int = name_tagger.PASSES
+) -> DataFrame:
+    """Learn what names look like from where the listed ones stand, and mark those the list lacks.
+
+    The spans of the outside recogniser change no row. They only give the report of precision and
+    recall. The tagger's weights are saved too.
+    """
+    store, listed = Store.open(spark, output), Language(spark, data_dir).names
+    described = name_tagger.describe_words(_essays(spark, data_dir), listed)
+    model = name_tagger.train_tagger(described, passes)
+    marks = materialize(name_tagger.unlisted(name_tagger.tag_names(described, model), listed))
+    spans = load_table(spark, data_dir, "entity_spans")
+    scores = name_tagger.score_unlisted(marks, described, spans, listed)
+    used = np.flatnonzero(model.any(axis=1))
+    weights = pa.table({"feature": used, "weights": from_matrix(model[used])})
+    run_together(
+        spark,
+        lambda: store.report("unlisted_names", scores),
+        lambda: model_store(store).save("name_tagger", spark.createDataFrame(weights)),
+    )
+    return marks
+
+
+def normalize_unicode_with_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring essays into Unicode form NFKC, and keep each marked name's span on its text.
+
+    Ligatures, wide letters and accents typed apart then no longer make two terms of one word.
+    """
+    essays = answer_rows(load_table(spark, data_dir, "responses"), MAIN_ANSWER)
+    marked = names.with_span_offsets(essays, load_table(spark, data_dir, "entity_spans"))
+    return normalize_unicode(marked).withColumnRenamed("text", "normalized")
+
+
 def entity_mentions_by_year(spark: SparkSession, data_dir: str, num_names: int = 20) -> DataFrame:
     """Rank the names that applicants mention most each year, as candidates for new rules."""
     responses = load_table(spark, data_dir, "responses")
@@ -82,6 +121,29 @@ def lemma_sentences(spark: SparkSession, data_dir: str, output: str | None = Non
     return _as_token_lists(sentences)
 
 
+def lemmatize_unlisted_forms(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Learn from the lemma list how words inflect, and give lemmas to the forms that it lacks.
+
+    Saves ``word_lists`` with these forms added, to take the place of a data folder's, and reports
+    the accuracy on held-out entries.
+    """
+    store, listed = Store.open(spark, output), Language(spark, data_dir).lemma_list
+    examples, known = example_forms(listed), listed.where("lemma IS NOT NULL")
+    forms, inflections, _ = run_together(
+        spark,
+        lambda: materialize(count_forms(_essays(spark, data_dir)).join(known, "entry", "anti")),
+        lambda: Inflections.learn(examples),
+        lambda: store.report("lemma_accuracy", held_out_accuracy(examples)),
+    )
+    guessed = materialize(forms.join(inflections.guess(forms.select("entry")), "entry"))
+    added = guessed.selectExpr("'lemma' AS list_name", "entry", "lemma")
+    earlier = load_table(spark, data_dir, "word_lists").join(added, added.columns[:2], "left_anti")
+    store.save("word_lists", earlier.unionByName(added))
+    return guessed.selectExpr("entry AS token", "occurrences", "lemma")
+
+
 def lemma_sentences_learned_ends(
     spark: SparkSession, data_dir: str, output: str | None = None, models: str | None = None
 ) -> DataFrame:

@@ -60,7 +60,12 @@ class Language:
     @cached_property
     def lemmas(self) -> SideTable:
         """The ``lemma`` of each word form, its ``entry``."""
-        return SideTable.of(self._listed("lemma").select("entry", "lemma"))
+        return SideTable.of(self.lemma_list)
+
+    @property
+    def lemma_list(self) -> DataFrame:
+        """The rows of ``lemmas``, for joins."""
+        return self._listed("lemma").select("entry", "lemma")
 
     @cached_property
     def names(self) -> SideTable:
