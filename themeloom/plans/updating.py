@@ -101,7 +101,7 @@ def update_and_rescore(
     language = Language(spark, data_dir, ignore_case, whole_words, exact_case)
     run = PhraseRun(Store.open(spark, output), language, name=prefix + column, split=INFERENCE)
     if not phrased:
-        process_exports(run.texts, load_deliveries(spark, data_dir, csv_files), titles)
+        process_exports(run.texts, load_deliveries(spark, data_dir, csv_files, titles), titles)
         run.apply(run.cleaned_answers(run.texts.root), models)
     batch = phrased_documents(spark, data_dir, INFERENCE, phrased or run.store.root, run.name)
     saved = _update(model_store(run.store, run.name), batch, old)

@@ -7,9 +7,10 @@ A file too large to be one row is first cut into runs of records, with the very
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from themeloom.functions import csv_syntax
 from themeloom.functions.parsing import parse_id, parse_year
 from themeloom.functions.text import BYTE_ORDER_MARK
 from themeloom.operators.side_table import SideTable
@@ -27,40 +28,26 @@ QUARANTINE_SCHEMA = (
 FILE_FAULTS = ("empty", "bad_header")
 LARGE_FILE_BYTES = 16 * 1024 * 1024
 
-# A record ends at an LF or CRLF, and a field at a comma, unless these stand within quotes.
-# A quote that is not at the start of a field is plain text.
-_RECORD = r'(?:[^"\r\n]++|(?<![^,\n])(?:"[^"]*+"?)++|"|\r(?!\n))++'
-_FIELD = r'\G((?:"[^"]*+")++|(?!")[^,]*+),'
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _DELIVERY_STAMP = r"\A([0-9]{8}T[0-9]{6}\.[0-9]{6}Z)_"
 
 
-def _fields(record: Column | str) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
-
-
 def _read_headers(exports: DataFrame, titles: Sequence[str]) -> DataFrame:
     """Replace ``csv_text`` by its ``lines``, and add what the first of them tells."""
     text = F.coalesce("csv_text", F.lit(""))
     text = F.when(text.endswith("\n"), text).otherwise(F.concat(text, F.lit("\n")))
     body = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    places = F.array(*(F.array_position("header", title) for title in titles))
     status = (
-        F.when(F.col("header").isNull(), "empty")
-        .when(F.array_contains(places, 0), "bad_header")
+        F.when(F.col("csv_text").rlike(csv_syntax.BLANK), "empty")
+        .when(F.array_contains("places", 0), "bad_header")
         .otherwise("ok")
     )
-    told = {"status": status, "places": places.cast("array<int>"), "width": F.size("header")}
+    header = csv_syntax.first_record("csv_text")
+    headed = exports.withColumn("csv_text", body).withColumn("header", header)
     return (
-        exports.withColumn("lines", F.regexp_extract_all(body, F.lit(_RECORD), 0))
-        .withColumn("header", F.transform(_fields(F.get("lines", 0)), _unquote))
-        .withColumns(told)
-        .drop("csv_text", "header")
+        csv_syntax.with_layout(headed, titles)
+        .withColumns({"status": status, "lines": csv_syntax.records("csv_text", "record_start")})
+        .drop("csv_text", "header", "record_start")
     )
 
 
@@ -70,19 +57,17 @@ def parse_exports(exports: DataFrame, titles: Sequence[str] = TITLES) -> DataFra
     The file's other columns are kept. Added are its ``status`` ('ok' or one of ``FILE_FAULTS``),
     the ``record`` as delivered, the fields under the ``titles`` as ``RAW_FIELDS``, the typed
     ``applicant_id`` and ``app_year``, and the first of ``RECORD_VERDICTS`` that applies. A record
-    with a quoted field that is not closed, or that goes on after its closing quote, is 'ragged'.
+    with broken quoting is 'ragged', and reading goes on after it as ``csv_syntax`` describes.
     Rows marked ``continued`` are later parts of a file, whose faults are not told again.
     """
-    if len(titles) != len(RAW_FIELDS):
-        raise ValueError("name the columns of the applicant id, the year and the essay")
     after_header = F.when(F.col("status") == "ok", F.slice("lines", 2, F.size("lines")))
     records = _read_headers(exports, titles).withColumn("record", F.explode_outer(after_header))
     if "continued" in exports.columns:
         records = records.where("record IS NOT NULL OR NOT continued")
     # Exploding a list of one keeps later filters from being pushed into the split and repeating it.
-    split = records.withColumn("fields", F.explode(F.array(_fields("record"))))
+    split = records.withColumn("fields", F.explode(F.array(csv_syntax.fields("record"))))
     values = [
-        _unquote(F.get("fields", F.get("places", index) - 1)).alias(name)
+        csv_syntax.unquote(F.get("fields", F.get("places", index) - 1)).alias(name)
         for index, name in enumerate(RAW_FIELDS)
     ]
     all_read = "aggregate(fields, -1, (n, f) -> n + octet_length(f) + 1) = octet_length(record)"
@@ -127,29 +112,31 @@ def _as_exports(raw_files: DataFrame) -> DataFrame:
     )
 
 
-def _cut_large_files(listed: DataFrame, paths: list[str]) -> DataFrame:
+def _cut_large_files(listed: DataFrame, paths: list[str], titles: Sequence[str]) -> DataFrame:
     """These files in parts that can be parsed alone: all but the first get a copy of the header."""
-    runs = record_runs(listed.sparkSession, paths).where(F.col("text").rlike(_RECORD))
+    runs = record_runs(listed.sparkSession, paths, titles)
+    runs = runs.where(~F.col("text").rlike(csv_syntax.BLANK))
     headers = runs.groupBy("path").agg(
         F.min("place").alias("header_place"),
-        F.min_by(F.regexp_extract("text", _RECORD, 0), "place").alias("header"),
+        F.min_by(csv_syntax.first_record("text"), "place").alias("header"),
     )
     described = SideTable.of(listed.join(headers, "path", "left"))
     continued = F.col("place") > F.col("header_place")
     content = F.concat_ws("\r\n", F.when(continued, F.col("header")), "text")
-    parts = runs.join(described.joinable, "path").select(*listed.columns, content, continued)
+    readable = runs.join(described.joinable, "path").where(~continued | (F.col("header") != ""))
     blank = described.frame.where("header IS NULL").selectExpr(*listed.columns, "''", "false")
-    return parts.union(blank).toDF(*listed.columns, "content", "continued")
+    parts = readable.select(*listed.columns, content, continued).union(blank)
+    return parts.toDF(*listed.columns, "content", "continued")
 
 
-def read_files(listed: DataFrame) -> DataFrame:
+def read_files(listed: DataFrame, titles: Sequence[str] = TITLES) -> DataFrame:
     """Turn rows of Spark's ``binaryFile`` source into exports; large files are read by path."""
     is_large = F.col("length") > LARGE_FILE_BYTES
     exports = _as_exports(listed.where(~is_large).withColumn("continued", F.lit(False)))
     large = listed.where(is_large).select("path", "modificationTime")
     # These paths are part of the listing that the session already holds.
     if paths := large.toArrow()["path"].to_pylist():
-        return exports.union(_as_exports(_cut_large_files(large, paths)))
+        return exports.union(_as_exports(_cut_large_files(large, paths, titles)))
     return exports
 
 
@@ -157,14 +144,16 @@ def _list_files(spark: SparkSession, paths: Sequence[str], **options: str) -> Da
     return spark.read.load([*map(files.literal, paths)], "binaryFile", _FILE_SCHEMA, **options)
 
 
-def load_deliveries(spark: SparkSession, folder: str, csv_files: Sequence[str] = ()) -> DataFrame:
+def load_deliveries(
+    spark: SparkSession, folder: str, csv_files: Sequence[str] = (), titles: Sequence[str] = TITLES
+) -> DataFrame:
     """New exports: the named files, wherever they lie, or else the folder's inference exports."""
     if not csv_files:
-        return load_exports(spark, folder).where(F.col("data_split") == INFERENCE)
+        return load_exports(spark, folder, titles).where(F.col("data_split") == INFERENCE)
     paths = [csv_files] if isinstance(csv_files, str) else list(dict.fromkeys(csv_files))
     if missing := [path for path in paths if not path or not files.exists(spark, path)]:
         raise FileNotFoundError(f"export files are missing: {missing}")
-    return read_files(_list_files(spark, paths)).withColumn("data_split", F.lit(INFERENCE))
+    return read_files(_list_files(spark, paths), titles).withColumn("data_split", F.lit(INFERENCE))
 
 
 def _check_folder(spark: SparkSession, folder: str) -> None:
@@ -172,7 +161,7 @@ def _check_folder(spark: SparkSession, folder: str) -> None:
         raise FileNotFoundError(f"export folder is missing: {folder}")
 
 
-def load_exports(spark: SparkSession, folder: str) -> DataFrame:
+def load_exports(spark: SparkSession, folder: str, titles: Sequence[str] = TITLES) -> DataFrame:
     """The exports in a folder: its ``export_files`` table, or else its CSV files.
 
     Files lie in the subfolders ``training`` and ``inference``. A file counts as delivered when it
@@ -185,7 +174,7 @@ def load_exports(spark: SparkSession, folder: str) -> DataFrame:
     if not splits:
         raise FileNotFoundError(f"{folder} has no {TRAINING} or {INFERENCE} folder of exports")
     paths = [f"{folder}/{split}" for split in splits]
-    return read_files(_list_files(spark, paths, pathGlobFilter="*.csv"))
+    return read_files(_list_files(spark, paths, pathGlobFilter="*.csv"), titles)
 
 
 def watch_exports(

@@ -1,139 +1,165 @@
 """Cutting CSV files of any size into runs of whole records, by many tasks at once.
 
-A task cannot tell whether its split of a file begins inside a quoted field. So a first pass works
-out how each split would end in either case, and those few facts are chained along each file. In
-the second pass only the records that straddle two splits are shuffled.
+A task cannot tell whether its stretch of lines begins inside a record, nor whether a quote that it
+leaves open is ever closed. So each stretch is summed up in a few numbers, which are chained along
+the file: first backwards, to tell what lies ahead of it, then forwards, to tell how it begins. Only
+these numbers and the records that straddle two stretches are shuffled.
 """
 
-from collections.abc import Iterator
-from itertools import groupby, pairwise
+import math
+from collections.abc import Iterator, Sequence
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
+from themeloom.functions import csv_lines, csv_syntax
 from themeloom.functions.arrays import Batches, to_numpy
+from themeloom.functions.csv_lines import END_OF_FILE, UNKNOWN, Outlook, Stretch
 from themeloom.functions.vectors import ordered_list
-from themeloom.runtime import materialize, session_settings
+from themeloom.operators.side_table import SideTable
+from themeloom.runtime import materialize, scratch_table
 from themeloom.sources import files
 
-# A quote opens a field only at the field's start.
-_LEAVES_FIELD_OPEN = r'^(?:(?:"[^"]*")*(?:[^",][^,]*)?,)*(?:"[^"]*")*"[^"]*$'
-_RUN_FIELDS = pa.schema(
-    {
-        "path": pa.string(),
-        "split_start": pa.int64(),
-        "run_no": pa.int64(),
-        "continues": pa.bool_(),
-        "unfinished": pa.bool_(),
-        "text": pa.binary(),
-    }
-)
-
-
-def _open_after(lines: pa.Array) -> np.ndarray:
-    """Whether a field is open after each line: row 0 if none was before the first, else row 1."""
-    opens = to_numpy(pc.match_substring_regex(lines, _LEAVES_FIELD_OPEN))
-    resumed = pc.binary_join_element_wise(b'"', lines, b"")
-    keeps = to_numpy(pc.match_substring_regex(resumed, _LEAVES_FIELD_OPEN))
-    # A line either settles the state, flips it, or leaves it as it is.
-    flips = np.cumsum(opens & ~keeps) % 2 == 1
-    settled_at = np.maximum.accumulate(np.where(opens == keeps, np.arange(len(lines)), -1))
-    return np.where(settled_at >= 0, (opens ^ flips)[settled_at], [[False], [True]]) ^ flips
-
-
-def _by_split(batches: Batches) -> Iterator[tuple[dict, Iterator[pa.Array]]]:
-    """Each split that a task reads, with its lines in order."""
-
-    def stretches() -> Batches:
+MAX_RECORD_BYTES = 16 * 1024 * 1024
+
+_KEY = ["path", "split_start", "stretch_no"]
+_KEY_SCHEMA = "path string, split_start bigint, stretch_no bigint"
+_RUNS = pa.list_(pa.struct(zip(csv_lines.Run._fields, ["int64", "int64", "bool", "bool"])))
+
+
+def _read_stretches(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The files as lists of ``lines``. They are kept, so that all steps see the same cuts."""
+
+    def gather(batches: Batches) -> Batches:
+        numbers = count()
         for batch in batches:
             cuts = np.flatnonzero(np.diff(to_numpy(batch["split_id"]))) + 1
-            yield from (batch[first:end] for first, end in pairwise([0, *cuts, len(batch)]))
+            for first, end in pairwise([0, *cuts, len(batch)]):
+                lines = pa.ListArray.from_arrays([0, end - first], batch["line"][first:end])
+                split = batch.select(_KEY[:2]).slice(first, 1)
+                yield pa.record_batch([*split.columns, [next(numbers)], lines], [*_KEY, "lines"])
 
-    def split_of(stretch: pa.RecordBatch) -> dict:
-        return stretch.drop_columns("line")[:1].to_pylist()[0]
+    lines = spark.read.text([*map(files.literal, paths)], lineSep="\n").selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split_start",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split_id",
+        "binary(value || '\\n') AS line",
+    )
+    stretches = lines.mapInArrow(gather, f"{_KEY_SCHEMA}, lines array<binary>").withColumns(
+        {
+            "path": F.expr("url_decode(replace(path, '+', '%2B'))"),
+            "lines": F.col("lines").cast("array<string>"),
+        }
+    )
+    return scratch_table(stretches)
 
-    for split, parts in groupby(stretches(), split_of):
-        yield split, (part["line"].cast(pa.binary()) for part in parts)
 
+def _layouts(stretches: DataFrame, titles: Sequence[str]) -> SideTable:
+    """The ``header`` of each file that has any text, and what it tells."""
+    texts = stretches.withColumn("text", F.array_join("lines", ""))
+    header = F.min_by(csv_syntax.first_record("text"), F.struct(*_KEY[1:])).alias("header")
+    headers = texts.where(~F.col("text").rlike(csv_syntax.BLANK)).groupBy("path").agg(header)
+    return SideTable.of(csv_syntax.with_layout(headers, titles))
 
-def _splits_inside_fields(lines: DataFrame) -> np.ndarray:
-    """The ids of the splits that begin inside a quoted field; the session lists all of them."""
 
-    def endings(batches: Batches) -> Batches:
-        for split, stretches in _by_split(batches):
-            ends_open = [0, 1]
-            for stretch in stretches:
-                ends_open = _open_after(stretch)[ends_open, -1].astype(int).tolist()
-            yield pa.RecordBatch.from_pylist([{**split, "ends_open": ends_open}])
+def _line_flags(line: Column) -> Column:
+    def outcome(text: Column, if_whole: int, if_open: int) -> Column:
+        whole, is_open = map(text.rlike, (csv_syntax.WHOLE_RECORD, csv_syntax.LEAVES_FIELD_OPEN))
+        return F.when(whole, if_whole).when(is_open, if_open).otherwise(0)
 
-    schema = "path string, split_start bigint, split_id bigint, ends_open array<bigint>"
-    chained = (
-        "aggregate(splits, array(0L), "
-        "(states, split) -> array_append(states, split.ends_open[element_at(states, -1)]))"
-    )
-    inside = (
-        lines.mapInArrow(endings, schema)
-        .selectExpr("path", "split_start", "struct(split_id, ends_open) AS split")
-        .groupBy("path")
-        .agg(ordered_list("split", "split_start").alias("splits"))
-        .selectExpr(f"inline(arrays_zip(splits.split_id, {chained})) AS (split_id, begins_open)")
-        .where("begins_open = 1 AND split_id IS NOT NULL")
-    )
-    return to_numpy(inside.toArrow()["split_id"])
+    between = outcome(line, csv_lines.WHOLE, csv_lines.OPENS)
+    within = outcome(F.concat(F.lit('"'), line), csv_lines.CLOSES, csv_lines.KEEPS)
+    quoting = F.when(line.contains('"'), between + within)
+    looks = F.regexp_like(line, F.concat(F.lit(r"\A"), "record_start")).cast("int")
+    return quoting.otherwise(csv_lines.WHOLE + csv_lines.KEEPS) + csv_lines.LOOKS_LIKE_START * looks
 
 
-def _runs(stretches: Iterator[pa.Array], begins_open: bool) -> Iterator[tuple[bool, bool, bytes]]:
-    """Cut lines after the first and the last record end, and say if a field is open at each end."""
-    for lines in stretches:
-        is_open = np.append(begins_open, _open_after(lines)[int(begins_open)])
-        closed = np.flatnonzero(~is_open)
-        for first, end in pairwise(sorted({0, *closed[:1], *closed[-1:], len(lines)})):
-            text = pc.binary_join(pa.ListArray.from_arrays([first, end], lines), b"\n")[0].as_py()
-            yield bool(is_open[first]), bool(is_open[end]), text + b"\n"
-        begins_open = is_open[-1]
+def _each_stretch(batches: Batches) -> Iterator[tuple[dict, Stretch]]:
+    for batch in batches:
+        rows = batch.drop_columns(list(Stretch._fields)).to_pylist()
+        for row, flags, sizes in zip(rows, batch["flags"], batch["sizes"]):
+            yield row, Stretch(to_numpy(flags.values), to_numpy(sizes.values))
 
 
-def _cut_splits(spark: SparkSession, paths: list[str]) -> DataFrame:
-    lines = spark.read.text([*map(files.literal, paths)], lineSep="\n").selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split_start",
-        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split_id",
-        "binary(value) AS line",
-    )
-    inside = spark.sparkContext.broadcast(_splits_inside_fields(lines))
-
-    def cut(batches: Batches) -> Batches:
-        for split, stretches in _by_split(batches):
-            for run_no, run in enumerate(_runs(stretches, split["split_id"] in inside.value)):
-                row = split["path"], split["split_start"], run_no, *run
-                yield pa.record_batch([[value] for value in row], _RUN_FIELDS)
-
-    return materialize(
-        lines.mapInArrow(cut, from_arrow_schema(_RUN_FIELDS)).selectExpr(
-            "url_decode(replace(path, '+', '%2B')) AS path",
-            "struct(split_start, run_no) AS place",
-            "string(text) AS text",
-            "continues",
-            "continues OR unfinished AS partial",
+def _in_order(file: pa.Table) -> pa.Table:
+    return file.sort_by([(name, "ascending") for name in _KEY])
+
+
+def _outlooks(flagged: DataFrame) -> DataFrame:
+    """The outlook from the end of each stretch."""
+
+    def from_start(batches: Batches) -> Batches:
+        for key, stretch in _each_stretch(batches):
+            own = Outlook(*(ahead[0] for ahead in stretch.outlooks(UNKNOWN)))
+            yield pa.RecordBatch.from_pylist([key | own._asdict() | {"size": stretch.sizes.sum()}])
+
+    def chain(file: pa.Table) -> pa.Table:
+        file, outlooks = _in_order(file), [END_OF_FILE]
+        for row in file[1:].to_pylist()[::-1]:
+            both = zip((row["closes"], row["restarts"]), outlooks[-1])
+            outlooks.append([row["size"] + far if math.isnan(own) else own for own, far in both])
+        return pa.table([*file.select(_KEY).columns, *np.transpose(outlooks[::-1])], names)
+
+    names, schema = [*_KEY, *Outlook._fields], f"{_KEY_SCHEMA}, closes double, restarts double"
+    summaries = flagged.mapInArrow(from_start, f"{schema}, size bigint")
+    return summaries.groupBy("path").applyInArrow(chain, schema)
+
+
+def _runs(flagged: DataFrame, max_bytes: int) -> DataFrame:
+    """The ``runs`` of each stretch, in the state in which the stretches before it leave it."""
+
+    def in_every_state(batches: Batches) -> Batches:
+        for row, stretch in _each_stretch(batches):
+            exits, runs = zip(*stretch.readings(Outlook(*map(row.pop, Outlook._fields)), max_bytes))
+            listed = pa.array([runs], pa.list_(_RUNS))
+            yield pa.RecordBatch.from_pylist([row | {"exits": exits}]).append_column("runs", listed)
+
+    def chain(file: pa.Table) -> pa.Table:
+        file, state, chosen = _in_order(file), csv_lines.BETWEEN, []
+        for number, exits in enumerate(file["exits"].to_pylist()):
+            chosen.append(number * len(exits) + state)
+            state = exits[state]
+        return file.select(_KEY).append_column("runs", pc.list_flatten(file["runs"]).take(chosen))
+
+    runs = from_arrow_type(_RUNS).simpleString()
+    informed = flagged.join(SideTable.of(_outlooks(flagged)).joinable, _KEY)
+    schema = f"{_KEY_SCHEMA}, exits array<bigint>, runs array<{runs}>"
+    readings = informed.mapInArrow(in_every_state, schema)
+    return readings.groupBy("path").applyInArrow(chain, f"{_KEY_SCHEMA}, runs {runs}")
+
+
+def record_runs(spark: SparkSession, paths: list[str], titles: Sequence[str]) -> DataFrame:
+    """The files as rows of ``path``, ``place`` and ``text``; each text is whole records.
+
+    No record is longer than ``MAX_RECORD_BYTES`` unless it is a single line. A quoted field that
+    would make it longer counts as not closed.
+    """
+    stretches = _read_stretches(spark, paths)
+    flagged = materialize(
+        stretches.join(_layouts(stretches, titles).joinable, "path").select(
+            *_KEY,
+            F.transform("lines", _line_flags).alias("flags"),
+            F.transform("lines", F.octet_length).alias("sizes"),
         )
     )
+    cut = stretches.join(SideTable.of(_runs(flagged, MAX_RECORD_BYTES)).joinable, _KEY)
 
+    def texts(wanted: str) -> DataFrame:
+        text = "array_join(slice(lines, int(run.first) + 1, int(run.lines)), '') AS text"
+        part = f"struct(struct(split_start, stretch_no, run.first) AS place, {text}, run.continues)"
+        return cut.selectExpr("path", f"inline(transform(filter(runs, {wanted}), run -> {part}))")
 
-def record_runs(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The files as rows of ``path``, ``place`` and ``text``; each text is whole records."""
-    # Both passes must see the same splits, whose size otherwise follows the executors at hand.
-    fewest_tasks = {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}
-    with session_settings(spark, fewest_tasks):
-        runs = _cut_splits(spark, paths)
     record_no = F.count_if(~F.col("continues")).over(Window.partitionBy("path").orderBy("place"))
     mended = (
-        runs.where("partial")
+        texts("run -> run.continues OR run.unfinished")
         .withColumn("record_no", record_no)
         .groupBy("path", "record_no")
         .agg(F.min("place"), F.array_join(ordered_list("text", "place"), ""))
     )
-    return runs.where("NOT partial").select("path", "place", "text").union(mended.drop("record_no"))
+    whole = texts("run -> NOT (run.continues OR run.unfinished)")
+    return whole.drop("continues").union(materialize(mended.drop("record_no")))
