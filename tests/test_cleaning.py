@@ -172,7 +172,7 @@ def test_merging_resumes_and_is_idempotent(spark, folder, output):
     finished = versions(output)
     assert_same(cleaning.merge_response_batches(spark, folder.path, output), expected)
     assert versions(output) == finished
-    table = cleaning.MergedResponses(Store(spark, output)).table.read()
+    table = cleaning.MergedResponses(Store(spark, output)).read()
     assert_same(table, [(4, "training", 1, 2021, "some essay")])
 
 
@@ -204,7 +204,7 @@ def test_a_stray_quote_is_text_and_broken_quoting_is_quarantined(spark, folder,
     read = cleaning.read_export_files(spark, folder.path, output)
     assert_same(read.select("motive"), [('I am 6" taller now',), ('a "b", c',)])
     quarantined = Store(spark, output).load("quarantine").select("record")
-    assert_same(quarantined, [(records[1],), ('4,2021,"never\nclosed\n',)])
+    assert_same(quarantined, [(records[1],), ('4,2021,"never\nclosed',)])
 
 
 def test_small_and_large_files_give_the_same_audit_and_quarantine(spark, tmp_path, monkeypatch):

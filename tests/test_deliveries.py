@@ -7,6 +7,7 @@ import pytest
 
 from tests.plain_models import PlainModel, texts_of, usable_embeddings
 from tests.support import DataFolder, as_tuples, assert_same, versions
+from themeloom.operators.topic_training import update_model
 from themeloom.plans import (
     cleaning,
     cleaning_sql,
@@ -41,7 +42,7 @@ def test_late_responses_of_merged_years(spark, data, folder, output):
     parts = halves(data.rows("responses"))
     changes = deliver(spark, cleaning.merge_response_batches, folder, output, "responses", *parts)
     assert_same(changes, data.sql(cleaning_sql.CHANGES_BY_BATCH))
-    table = cleaning.MergedResponses(Store(spark, output)).table.read()
+    table = cleaning.MergedResponses(Store(spark, output)).read()
     assert_same(table, data.sql(cleaning_sql.CLEAN_RESPONSES))
 
 
@@ -111,3 +112,21 @@ def test_the_streamed_model_gets_one_update_per_year(spark, data, folder, output
     assert_same(weights, plain.weight_rows(), 1e-7)
     newest = load_model(spark, output)
     assert (newest.updates_done, newest.docs_seen) == (plain.updates_done, plain.docs_seen)
+
+
+def test_more_of_the_newest_year_reads_only_its_own_rows(spark, data, folder, monkeypatch):
+    rows, read = data.rows("phrased_docs", app_year=2024), []
+
+    def counting(bags, *models):
+        read.append(bags.count())
+        return update_model(bags, *models)
+
+    monkeypatch.setattr(documents, "update_model", counting)
+    folder.copy(data, "saved_models", "saved_terms")
+    for part in (rows[:9], rows[9:14], rows[14:16]):
+        folder.write("phrased_docs", part)
+    weights = documents.stream_update_model(spark, folder.path, files_per_batch=1)
+    plain = PlainModel(data)
+    plain.update([row["phrased_text"] for row in rows[:16]])
+    assert_same(weights, plain.weight_rows(), 1e-7)
+    assert sorted(read) == [2, 5, 9]

@@ -8,7 +8,6 @@ import pytest
 from tests.support import assert_same, interrupt, versions
 from themeloom import cli, runtime
 from themeloom.plans import answers_sql
-from themeloom.sources import changelog
 from themeloom.sources.changelog import BatchTable
 from themeloom.sources.store import Store
 
@@ -41,22 +40,18 @@ def test_stages_are_reused_only_for_the_same_inputs_and_settings(spark, tmp_path
     assert len(versions(output)) == 3
 
 
-def test_batch_table_upserts_deletes_and_compacts(spark, monkeypatch, output):
-    monkeypatch.setattr(changelog, "COMPACT_AFTER_BATCHES", 3)
-    table = BatchTable(Store(spark, output), "table", "key int, value string", ["key"])
-    batches = [
-        [(1, "a", False), (2, "b", False)],
-        [(1, "c", False)],
-        [(2, None, True)],
-        [(3, "d", False)],
-    ]
-    for batch_no, rows in enumerate(batches):
-        frame = runtime.small_frame(spark, rows, "key int, value string, deleted boolean")
+def test_each_batch_is_appended_once(spark, output):
+    table = BatchTable(Store(spark, output), "table", "value string")
+    assert table.read().isEmpty() and table.last().isEmpty()
+    for batch_no, values in enumerate(["ab", "", "c"]):
+        frame = runtime.small_frame(spark, values, "value string")
         assert table.write(batch_no, frame) == table.write(batch_no, frame)
-    assert_same(table.read(), [(1, "c"), (3, "d")])
-    assert_same(table.read(before=2), [(1, "c"), (2, "b")])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
-    assert table.history().count() == 5
+    interrupt(output, "table")
+    assert_same(table.read(), "ab")
+    table.write(2, frame)
+    assert_same(table.read(), "abc")
+    assert_same(table.read(before=2), "ab")
+    assert_same(table.last(), "c")
     with pytest.raises(ValueError, match="comes after"):
         table.write(-1, frame)
 

@@ -70,7 +70,9 @@ def test_each_delivery_is_scored_on_its_own(spark, data, folder, output):
         for path in written.glob("file_name=*/file_id=*/*.csv")
     }
     reported = report(output, "inference/reports/dominant_topics_by_file")
-    assert results == totals == {int(row["file_id"]): int(row["total"]) for row in reported}
+    every_file = {export["file_id"]: totals[export["file_id"]] for export in deliveries}
+    assert results == totals and 0 in every_file.values()
+    assert {int(row["file_id"]): int(row["total"]) for row in reported} == every_file
     assert_same(scoring.score_export_files(spark, folder.path, phrased=output), expected)
 
 

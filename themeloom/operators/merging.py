@@ -1,8 +1,8 @@
 """Cleaning that arrives in batches, where a new batch can take back what an earlier one added.
 
-The state is one narrow row per applicant and year: the lowest ``response_id`` and the lowest and
-highest digest of the submissions so far. The year is crowded exactly if the two digests differ,
-and all three figures can be merged in any order.
+Each batch is summed up in a ledger of one narrow row per applicant and year: the lowest
+``response_id`` and the lowest and highest digest of the submissions. The year is crowded exactly if
+two digests differ, and all three figures can be merged in any order.
 """
 
 from pyspark.sql import DataFrame
@@ -11,47 +11,51 @@ from pyspark.sql import functions as F
 from themeloom.functions.text import usable_answer
 from themeloom.operators.cleaning import APPLICANT, APPLICATION, IS_APPLICATION, without_copies
 
-STATE_SCHEMA = (
-    "data_split string, applicant_id bigint, app_year int, "
+LEDGER_SCHEMA = (
+    "data_split string, applicant_id bigint, app_year int, batch int, "
     "response_id bigint, lowest string, highest string"
 )
+CHANGE_SCHEMA = (
+    "response_id bigint, data_split string, applicant_id bigint, app_year int, answer string, "
+    "deleted boolean"
+)
 
+_MERGED = "min(response_id) AS response_id", "min(lowest) AS lowest", "max(highest) AS highest"
 
-def applicants_in(submissions: DataFrame) -> DataFrame:
-    """The applicants whose state a batch can change."""
-    return submissions.select(*APPLICANT).distinct()
 
+def ledger_of(submissions: DataFrame) -> DataFrame:
+    """The ledger of submissions that have a ``batch``."""
+    single = submissions.where(IS_APPLICATION).selectExpr("*", "digest lowest", "digest highest")
+    return single.groupBy(*APPLICATION, "batch").agg(*map(F.expr, _MERGED))
 
-def advance_state(stored: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Merge a batch into the ``stored`` state of its applicants.
 
-    ``id_before`` and ``id_after`` tell which response stands for that year in the processed table.
-    """
-    arrived = submissions.where(IS_APPLICATION).selectExpr(
-        *APPLICATION, "response_id", "digest AS lowest", "digest AS highest", "false AS known"
-    )
+def _standing_ids(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """For each year of the arriving applicants, its row's ``id_before`` and ``id_after``."""
     merged = (
-        stored.selectExpr("*", "true AS known")
-        .unionByName(arrived)
+        earlier.join(arrived, APPLICANT, "left_semi")
+        .selectExpr("*", "true AS known")
+        .unionByName(arrived.selectExpr("*", "false AS known"))
         .groupBy(*APPLICATION)
         .agg(
-            F.expr("min(response_id) AS response_id"),
-            F.expr("min(lowest) AS lowest"),
-            F.expr("max(highest) AS highest"),
+            *map(F.expr, _MERGED),
             F.expr("min(if(known, response_id, null)) AS known_id"),
-            F.expr("max(known AND lowest <> highest) AS was_crowded"),
+            F.expr("min(if(known, lowest, null)) <> max(if(known, highest, null)) AS was_crowded"),
         )
     )
     in_any_year = f"OVER (PARTITION BY {', '.join(APPLICANT)})"
     return merged.selectExpr(
-        *stored.columns,
+        *APPLICATION,
         f"if(max(was_crowded) {in_any_year}, null, known_id) AS id_before",
         f"if(max(lowest <> highest) {in_any_year}, null, response_id) AS id_after",
     )
 
 
-def table_changes(advanced: DataFrame, submissions: DataFrame) -> DataFrame:
-    """The rows to insert into the processed table and, marked ``deleted``, those to take back."""
+def table_changes(earlier: DataFrame, arrived: DataFrame, submissions: DataFrame) -> DataFrame:
+    """The rows that a batch adds to the processed table and, marked ``deleted``, takes back.
+
+    ``arrived`` is the ledger of its submissions, and ``earlier`` that of the batches before it.
+    """
+    advanced = _standing_ids(earlier, arrived)
     either = "stack(2, id_before, true, id_after, false) AS (response_id, deleted)"
     ids = advanced.where("id_before IS DISTINCT FROM id_after").selectExpr(*APPLICATION, either)
     essays = without_copies(submissions.where(IS_APPLICATION).select("response_id", "essay"))
@@ -62,7 +66,13 @@ def table_changes(advanced: DataFrame, submissions: DataFrame) -> DataFrame:
     )
 
 
-def changes_by_batch(submissions: DataFrame) -> DataFrame:
+def standing_rows(changes: DataFrame) -> DataFrame:
+    """The processed table after all these changes. A row that was taken back never returns."""
+    taken_back = changes.where("deleted").select("response_id")
+    return changes.where("NOT deleted").join(taken_back, "response_id", "anti").drop("deleted")
+
+
+def changes_by_batch(ledger: DataFrame) -> DataFrame:
     """Per ``batch``, the rows that merging the batches in ascending order inserts and deletes.
 
     It follows from ids and digests alone, so it holds however late a batch's rows have come.
@@ -70,8 +80,9 @@ def changes_by_batch(submissions: DataFrame) -> DataFrame:
     of_year = f"PARTITION BY {', '.join(APPLICATION)} ORDER BY batch"
     of_applicant = f"PARTITION BY {', '.join(APPLICANT)}"
     return (
-        submissions.groupBy(*APPLICATION, "batch")
-        .agg(*map(F.expr, ("min(response_id) id", "min(digest) lowest", "max(digest) highest")))
+        ledger.groupBy(*APPLICATION, "batch")
+        .agg(*map(F.expr, _MERGED))
+        .withColumnRenamed("response_id", "id")
         .selectExpr(
             "*",
             f"min(id) OVER ({of_year} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) id_before",

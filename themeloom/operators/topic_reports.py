@@ -33,7 +33,7 @@ def count_dominant(scored: DataFrame, num_topics: int, *groups: str) -> DataFram
     """The ``documents`` that each topic dominates, out of the group's ``total``; 0 if none."""
     tallies = ", ".join(f"count_if(dominant_topic = {topic})" for topic in range(num_topics))
     counted = scored.groupBy(*groups).agg(
-        F.expr(f"array({tallies}) AS tallies"), F.count("*").alias("total")
+        F.expr(f"array({tallies}) AS tallies"), F.count("dominant_topic").alias("total")
     )
     return counted.selectExpr(*groups, "posexplode(tallies) AS (topic, documents)", "total")
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from themeloom.functions.text import words
 from themeloom.operators.dictionary import cut_dictionary, distinct_terms, term_statistics
-from themeloom.operators.ordering import top_per_group
 from themeloom.operators.sharing import collect_bounded, common_keys, join_skewed
 from themeloom.operators.side_table import LargeTable, SideTable
 from themeloom.runtime import run_together, small_frame
@@ -183,17 +182,4 @@ def term_sightings(documents: DataFrame, dictionary: SideTable) -> DataFrame:
     held = documents.select(F.explode(distinct_terms()).alias("token"), "phrased_at")
     if isinstance(dictionary, LargeTable):
         held = held.join(common_keys(dictionary.frame, "doc_freq"), "token", "left_anti")
-    unknown = held.join(dictionary.joinable, "token", "left_anti")
-    return unknown.selectExpr("token", "1L AS doc_freq", "array(phrased_at) AS earliest")
-
-
-def combine_sightings(sightings: DataFrame, keep: int) -> DataFrame:
-    """Per term, its ``doc_freq`` and so many ``earliest`` times; results can be combined again."""
-    counts = sightings.groupBy("token").agg(F.sum("doc_freq").alias("doc_freq"))
-    times = sightings.select("token", F.explode("earliest").alias("seen_at"))
-    earliest = (
-        top_per_group(times, ["token"], ["seen_at"], keep, "place")
-        .groupBy("token")
-        .agg(F.sort_array(F.collect_list("seen_at")).alias("earliest"))
-    )
-    return counts.join(earliest, "token")
+    return held.join(dictionary.joinable, "token", "left_anti")

@@ -17,7 +17,7 @@ from themeloom.operators.sharing import collect_bounded
 from themeloom.runtime import materialize, run_together, small_frame
 from themeloom.sources import exports
 from themeloom.sources.changelog import BatchTable
-from themeloom.sources.inbox import Inbox, read_all
+from themeloom.sources.inbox import Inbox
 from themeloom.sources.processed import FORMATS, check_formats, load_processed, save_processed
 from themeloom.sources.store import Store
 from themeloom.sources.tables import load_all_answers, load_submissions
@@ -61,8 +61,8 @@ def process_exports(
     titles: Sequence[str] = exports.TITLES,
     formats: Sequence[str] = ("parquet",),
     each_alone: bool = False,
-) -> None:
-    """Like ``process_submissions``, for the records of exports.
+) -> DataFrame:
+    """Like ``process_submissions``, for the records of exports, which are returned.
 
     With ``each_alone``, repeats and second applications are judged within their own file, and the
     processed table names it.
@@ -82,10 +82,20 @@ def process_exports(
     table = cleaning.surviving_applications(submissions, ledger).drop("response_id")
     if not each_alone:
         _publish(store, table, ledger, formats)
-        return
+        return records
     file = F.from_json("data_split", _FILE)
     named = table.withColumns({name: file[name] for name in _FILE.names})
     save_processed(store, named, (*_FILE_COLUMNS, *cleaning.PROCESSED_COLUMNS), formats)
+    return records
+
+
+def read_records(
+    store: Store, delivered: DataFrame, titles: Sequence[str] = exports.TITLES
+) -> DataFrame:
+    """The raw fields of the well-formed records of exports; the rest is saved as ``quarantine``."""
+    records = materialize(exports.parse_exports(delivered, titles))
+    store.save("quarantine", exports.rejected(records, ("ragged",)))
+    return records.where("verdict <> 'ragged'").select("file_id", *exports.RAW_FIELDS)
 
 
 def clean_responses(
@@ -117,7 +127,7 @@ def process_export_files(
     applicant id, the year and the essay.
     """
     store = Store.open(spark, output)
-    process_exports(store, exports.load_exports(spark, data_dir), titles, formats)
+    process_exports(store, exports.load_exports(spark, data_dir, titles), titles, formats)
     return load_processed(store)
 
 
@@ -127,17 +137,19 @@ def read_export_files(
     output: str | None = None,
     titles: Sequence[str] = exports.TITLES,
 ) -> DataFrame:
-    """Read the id, year and essay of every well-formed export record, changing nothing."""
-    records = materialize(exports.parse_exports(exports.load_exports(spark, data_dir), titles))
-    Store.open(spark, output).save("quarantine", exports.rejected(records, ("ragged",)))
-    return records.where("verdict <> 'ragged'").select("file_id", *exports.RAW_FIELDS)
+    """Read the id, year and essay of every well-formed export record, changing nothing.
+
+    A record with an unclosed quote goes to quarantine alone, and those after it are still read.
+    """
+    delivered = exports.load_exports(spark, data_dir, titles)
+    return read_records(Store.open(spark, output), delivered, titles)
 
 
 def audit_export_files(
     spark: SparkSession, data_dir: str, titles: Sequence[str] = exports.TITLES
 ) -> DataFrame:
     """Check each export before it is loaded: its header, and its records by their first fault."""
-    records = exports.parse_exports(exports.load_exports(spark, data_dir), titles)
+    records = exports.parse_exports(exports.load_exports(spark, data_dir, titles), titles)
     return records.groupBy("file_id", "status").agg(
         F.count("verdict").alias("records"),
         *(F.expr(f"count_if(verdict = '{name}') AS {name}") for name in exports.RECORD_VERDICTS),
@@ -181,28 +193,27 @@ def multi_applicant_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class MergedResponses:
-    """The processed table of a store, kept current one batch of submissions at a time."""
+    """The processed table of a store, as the ``changes`` that each batch of submissions made."""
 
     def __init__(self, store: Store):
-        schema = ", ".join(f"{spec.name} {spec.dtype}" for spec in cleaning.PROCESSED_COLUMNS)
-        self.table = BatchTable(store, "merged_responses", schema, ["response_id"])
-        self._state = BatchTable(store, "applicants", merging.STATE_SCHEMA, cleaning.APPLICATION)
+        self.changes = BatchTable(store, "merged_responses", merging.CHANGE_SCHEMA)
+        self.ledger = BatchTable(store, "applications", merging.LEDGER_SCHEMA)
 
-    def _advance(self, batch_no: int, submissions: DataFrame) -> DataFrame:
-        stored = self._state.read(batch_no, among=merging.applicants_in(submissions))
-        advanced = self._state.write(batch_no, merging.advance_state(stored, submissions))
-        return merging.table_changes(advanced.read(), submissions)
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        return merging.standing_rows(self.changes.read())
 
     def merge(self, batches: Iterable[tuple[int, DataFrame]]) -> None:
         """Insert each numbered batch's applications, and take back those it shows to be invalid.
 
-        A batch depends only on the state, so it starts while the one before updates the table.
+        A batch depends only on the ledger, so it starts while the one before writes its changes.
         """
-        spark, pending = self.table.store.spark, []
+        spark, pending = self.ledger.store.spark, []
         for batch_no, submissions in batches:
-            advance = partial(self._advance, batch_no, submissions)
-            changes, *_ = run_together(spark, advance, *pending)
-            pending = [partial(self.table.write, batch_no, changes)]
+            enter = partial(self.ledger.write, batch_no, merging.ledger_of(submissions))
+            arrived, *_ = run_together(spark, enter, *pending)
+            changes = merging.table_changes(self.ledger.read(batch_no), arrived.read(), submissions)
+            pending = [partial(self.changes.write, batch_no, changes)]
         run_together(spark, *pending)
 
 
@@ -212,11 +223,24 @@ def _delivered_submissions(responses: DataFrame) -> DataFrame:
         "file": (F.xxhash64("_metadata.file_path"), "bigint"),
         "written_at": (F.unix_micros("_metadata.file_modification_time"), "bigint"),
     }
-    submissions = cleaning.to_submissions(
+    return cleaning.to_submissions(
         responses.withColumns({name: value for name, (value, _) in added.items()}),
         *(ColumnSpec(name, "numeric", kind) for name, (_, kind) in added.items()),
     )
-    return submissions.withColumn("is_application", F.expr(cleaning.IS_APPLICATION))
+
+
+def _rows_read(store: Store, inbox: Inbox) -> DataFrame:
+    """The raw rows of each batch, counted once per delivery; a rewritten file replaces itself."""
+    counts = BatchTable(store, "rows_read", "file long, written_at long, batch int, count long")
+    for number, delivery in enumerate(inbox.deliveries()):
+        if not counts.written(number):
+            counts.write(number, delivery.read().groupBy("file", "written_at", "batch").count())
+    return (
+        counts.read()
+        .withColumn("newest", F.max("written_at").over(Window.partitionBy("file")))
+        .groupBy("batch")
+        .agg(F.expr("sum(if(written_at = newest, count, 0)) AS rows_read"))
+    )
 
 
 def merge_response_batches(
@@ -231,19 +255,8 @@ def merge_response_batches(
     store = Store.open(spark, output)
     merged, inbox = MergedResponses(store), Inbox(store / "inbox/responses")
     batches = enumerate(inbox.receive(data_dir, "responses", _delivered_submissions))
-    merged.merge([(at, batch.read()) for at, batch in batches if not merged.table.written(at)])
-    if not inbox.deliveries():
-        return small_frame(spark, [], _CHANGE_SCHEMA)
-
-    delivered = read_all(inbox.deliveries())
-    rows_read = (
-        delivered.groupBy("file", "written_at", "batch")
-        .count()
-        .withColumn("newest", F.max("written_at").over(Window.partitionBy("file")))
-        .groupBy("batch")
-        .agg(F.expr("sum(if(written_at = newest, count, 0)) AS rows_read"))
-    )
-    changes = merging.changes_by_batch(delivered.where("is_application"))
+    merged.merge([(at, batch.read()) for at, batch in batches if not merged.changes.written(at)])
+    rows_read, changes = _rows_read(store, inbox), merging.changes_by_batch(merged.ledger.read())
     years = sorted(collect_bounded(rows_read.join(changes, "batch", "left").fillna(0), "years"))
     sizes = accumulate(year.inserted - year.deleted for year in years)
     return small_frame(spark, [(*year, size) for year, size in zip(years, sizes)], _CHANGE_SCHEMA)

@@ -19,7 +19,7 @@ from themeloom.plans.cleaning import process_exports
 from themeloom.plans.dictionary import Corpus
 from themeloom.plans.phrasing import PhraseRun, phrased_documents, real_answers
 from themeloom.plans.training import train_models
-from themeloom.runtime import materialize, require, run_together
+from themeloom.runtime import materialize, require, run_together, small_frame
 from themeloom.sources.exports import TITLES, load_deliveries
 from themeloom.sources.models import NUM_TOPICS, load_model, model_store
 from themeloom.sources.resources import Language
@@ -129,20 +129,23 @@ def score_export_files(
     """Clean, phrase and score each delivered CSV file on its own, with a result file for each.
 
     The deliveries are the ``csv_files``, or else the data folder's inference exports. A result's
-    folder is named by the file's name and id, so files of the same name stay apart.
+    folder is named by the file's name and id, so files of the same name stay apart. The report also
+    lists the deliveries that gave no row.
     """
     model = load_model(spark, models or data_dir, num_topics, version, prefix + column)
     language = Language(spark, data_dir, ignore_case, whole_words, exact_case)
     run = PhraseRun(Store.open(spark, output), language, name=prefix + column, split=INFERENCE)
+    file, ids = ["file_name", "file_id"], ["applicant_id", "app_year"]
+    delivered = small_frame(spark, [], "file_name string, file_id bigint")
     if not phrased:
-        deliveries = load_deliveries(spark, data_dir, csv_files)
-        process_exports(run.texts, deliveries, titles, each_alone=True)
+        deliveries = load_deliveries(spark, data_dir, csv_files, titles)
+        delivered = process_exports(run.texts, deliveries, titles, each_alone=True).select(*file)
         run.apply(run.cleaned_answers(run.texts.root), models)
     documents = phrased_documents(spark, data_dir, INFERENCE, phrased or run.store.root, run.name)
-    file, ids = ["file_name", "file_id"], ["applicant_id", "app_year"]
     scored = materialize(score_documents(documents, model, *file, *ids))
     wide = topic_reports.one_column_per_topic(scored, num_topics, *file, *ids)
-    counts = topic_reports.count_dominant(scored, num_topics, *file)
+    all_files = scored.unionByName(delivered, allowMissingColumns=True)
+    counts = topic_reports.count_dominant(all_files, num_topics, *file)
     results = result_store(run.store, run.name)
     run_together(
         spark,

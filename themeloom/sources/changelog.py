@@ -1,49 +1,35 @@
-"""Tables that grow batch by batch, for incremental and streaming jobs.
+"""The output of incremental and streaming jobs: one Parquet folder per numbered batch."""
 
-Each batch adds one version holding only the rows that it changes, and is skipped if it comes
-again after a restart. So writing costs as much as the batch, not as much as the table.
-"""
-
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from themeloom.runtime import materialize, small_frame
+from themeloom.runtime import small_frame
 from themeloom.sources.store import Store, Version
 
-DELETED = "deleted"
-COMPACT_AFTER_BATCHES = 32
-
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table written in batches with rising numbers.
+    """A table to which batches with rising numbers are appended, each at most once.
 
-    Without a ``key`` it is the union of its batches. With one, a row replaces the earlier row of
-    its key, or removes it if its ``deleted`` column is true. Keyed tables are compacted from time
-    to time, so a read never visits more than ``COMPACT_AFTER_BATCHES`` versions.
+    Spark hands a micro-batch over again after a restart. Skipping it then is what keeps a stream
+    from doubling rows.
     """
 
     store: Store
     dataset: str
     schema: str
-    key: Sequence[str] = ()
 
     @classmethod
     def open(cls, store: Store, dataset: str) -> "BatchTable":
-        """A table that a job has written to, with the schema and key that the job gave it."""
-        notes = store.current(dataset).notes
-        return cls(store, dataset, notes["table_schema"], notes["key"])
+        """A table that a job has written to, with the schema that the job gave it."""
+        return cls(store, dataset, store.current(dataset).notes["table_schema"])
 
     def written(self, batch_no: int) -> Version | None:
-        """The version that this batch wrote, if it got that far."""
+        """What this batch wrote, if it got that far."""
         for version in self.store.versions(self.dataset):
-            if version.notes["batch_no"] < batch_no:
-                break
-            if version.notes["batch_no"] == batch_no and not version.notes["compacted"]:
-                return version
+            if version.notes["batch_no"] <= batch_no:
+                return version if version.notes["batch_no"] == batch_no else None
         return None
 
     def write(self, batch_no: int, rows: DataFrame) -> Version:
@@ -53,72 +39,19 @@ class BatchTable:
         latest = self.store.latest(self.dataset)
         if latest and latest.notes["batch_no"] > batch_no:
             raise ValueError(f"batch {batch_no} comes after batch {latest.notes['batch_no']}")
-        version = self._save(batch_no, rows, compacted=False)
-        if self.key and len(self._live_paths(None)) >= COMPACT_AFTER_BATCHES:
-            self._save(batch_no, self.read(), compacted=True)
-        return version
-
-    def upsert(
-        self,
-        batch_no: int,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        unread: Sequence[str] = (),
-    ) -> Version:
-        """Merge one row per key into the table.
-
-        ``combine`` gets these rows together with the stored rows of the same keys, and reduces
-        them to one row per key again. Stored rows have nulls in the ``unread`` columns, which
-        saves scanning wide values that follow from the key.
-        """
-        if self._live_paths(batch_no) and not self.written(batch_no):
-            rows = materialize(rows)
-            stored = self.read(batch_no, among=rows.select(*self.key), unread=unread)
-            rows = combine(rows.unionByName(stored, allowMissingColumns=True))
-        return self.write(batch_no, rows)
+        return self.store.save(self.dataset, rows, batch_no=batch_no, table_schema=self.schema)
 
-    def read(
-        self, before: int | None = None, among: DataFrame | None = None, unread: Sequence[str] = ()
-    ) -> DataFrame:
-        """The table, or its state before a batch; ``among`` narrows it to some keys."""
-        paths = self._live_paths(before)
-        rows = self._scan(paths).drop(*unread)
-        names = rows.drop(DELETED, "batch_no").columns
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        if self.key and len(paths) > 1:
-            values = F.struct(DELETED, *(name for name in names if name not in self.key))
-            newest = rows.groupBy(*self.key).agg(F.max_by(values, "batch_no").alias("newest"))
-            rows = newest.select(*self.key, "newest.*")
-        return rows.where(f"{DELETED} IS NOT TRUE").select(*names)
-
-    def history(self) -> DataFrame:
-        """Every row that was ever written, with ``deleted`` and its ``batch_no``."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those before a number."""
         versions = self.store.versions(self.dataset)
-        return self._scan([version.path for version in versions if not version.notes["compacted"]])
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        schema = f"{self.schema}, {DELETED} boolean, batch_no bigint"
-        if not paths:
-            return small_frame(self.store.spark, [], schema)
-        return self.store.spark.read.schema(schema).parquet(*paths)
+        return self._scan([v for v in versions if before is None or v.notes["batch_no"] < before])
 
-    def _save(self, batch_no: int, rows: DataFrame, compacted: bool) -> Version:
-        numbered = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        return self.store.save(
-            self.dataset,
-            numbered,
-            batch_no=batch_no,
-            compacted=compacted,
-            table_schema=self.schema,
-            key=list(self.key),
-        )
+    def last(self) -> DataFrame:
+        """The rows of the last batch alone, for a short table that every batch writes anew."""
+        latest = self.store.latest(self.dataset)
+        return self._scan([latest] if latest else [])
 
-    def _live_paths(self, before: int | None) -> list[str]:
-        paths = []
-        for version in self.store.versions(self.dataset):
-            if before is None or version.notes["batch_no"] < before:
-                paths.append(version.path)
-                if version.notes["compacted"]:
-                    break
-        return paths
+    def _scan(self, versions: list[Version]) -> DataFrame:
+        if not versions:
+            return small_frame(self.store.spark, [], self.schema)
+        return self.store.spark.read.schema(self.schema).parquet(*(v.path for v in versions))

@@ -1,6 +1,7 @@
 """Streams of documents and embeddings: phrasing, new terms, scores, model updates and centroids."""
 
-from functools import partial
+from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from themeloom.operators.side_table import SideTable
 from themeloom.operators.topic_model import TopicModel, score_documents
 from themeloom.operators.topic_terms import weight_rows
 from themeloom.operators.topic_training import update_model
-from themeloom.operators.vocabulary import combine_sightings, term_sightings
-from themeloom.runtime import materialize, run_together
+from themeloom.operators.vocabulary import term_sightings
+from themeloom.runtime import run_together
 from themeloom.sources.changelog import BatchTable
 from themeloom.sources.inbox import Batch, batches_of, read_all
 from themeloom.sources.models import (
@@ -35,11 +36,10 @@ from themeloom.sources.models import (
 from themeloom.sources.resources import Language
 from themeloom.sources.store import Store
 from themeloom.sources.tables import SCHEMAS, load_table, stream_table
-from themeloom.streaming.runner import run_stream
+from themeloom.streaming.runner import run_stateful_stream, run_stream
+from themeloom.streaming.state import flag_emerging
 
 _PHRASED_SCHEMA = "essay_id bigint, app_year int, phrased_text string"
-_SIGHTING_SCHEMA = "token string, doc_freq bigint, earliest array<timestamp>"
-_EMERGING_SCHEMA = "token string, doc_freq bigint, first_seen_at timestamp, qualified_at timestamp"
 _SCORE_SCHEMA = (
     "doc_id bigint, phrased_at timestamp, topic_weights array<double>, dominant_topic int"
 )
@@ -82,27 +82,17 @@ def stream_emerging_terms(
     """Flag terms that the model's dictionary lacks once enough arriving documents use them.
 
     Each unknown term keeps its count and its few earliest times, which late rows can move back.
+    Every micro-batch appends the flagged terms that it has changed.
     """
     dictionary = SideTable.of(load_dictionary(spark, models or data_dir, num_topics))
     store = Store.open(spark, output) / "term_stream"
-    sightings = BatchTable(store, "unknown_terms", _SIGHTING_SCHEMA, ["token"])
-    flagged = BatchTable(store, "emerging_terms", _EMERGING_SCHEMA, ["token"])
-    combine = partial(combine_sightings, keep=NO_BELOW)
-
-    def flag(batch: DataFrame, batch_no: int) -> None:
-        arrived = combine(materialize(term_sightings(batch, dictionary)))
-        changed = sightings.upsert(batch_no, arrived, combine).read()
-        qualified = changed.where(F.col("doc_freq") >= NO_BELOW).selectExpr(
-            "token",
-            "doc_freq",
-            "array_min(earliest) AS first_seen_at",
-            "array_max(earliest) AS qualified_at",
-        )
-        flagged.write(batch_no, qualified)
-
     documents = stream_table(spark, data_dir, "phrased_docs", files_per_batch, spread=True)
-    run_stream(documents.select("phrased_text", "phrased_at"), store, flag, poll_seconds)
-    return flagged.read()
+    news = flag_emerging(term_sightings(documents, dictionary), NO_BELOW)
+    flagged = BatchTable(store, "emerging_terms", news.schema.toDDL())
+    run_stateful_stream(news, store, {flagged: lambda rows: rows}, poll_seconds)
+    # From one row of a term to the next, its count only rises and its times only fall.
+    newest = F.max("doc_freq"), F.min("first_seen_at"), F.min("qualified_at")
+    return flagged.read().groupBy("token").agg(*newest).toDF(*news.columns)
 
 
 def _combine_months(parts: DataFrame) -> DataFrame:
@@ -125,7 +115,7 @@ def stream_topic_scores(
     model = load_model(spark, models or data_dir, num_topics)
     store = Store.open(spark, output) / "scoring_stream"
     scores = BatchTable(store, "topic_weights", _SCORE_SCHEMA)
-    months = BatchTable(store, "monthly_topics", _MONTH_SCHEMA, ["month_start", "topic"])
+    months = BatchTable(store, "monthly_topics", _MONTH_SCHEMA)
 
     def score(batch: DataFrame, batch_no: int) -> None:
         scored = score_documents(batch, model, "doc_id", "phrased_at")
@@ -136,24 +126,28 @@ def stream_topic_scores(
             F.lit(1).alias("documents"),
             F.array_max("topic_weights").alias("mean_weight"),
         )
-        months.upsert(batch_no, _combine_months(parts), _combine_months)
+        months.write(batch_no, _combine_months(parts.unionByName(months.last())))
 
     documents = stream_table(spark, data_dir, "phrased_docs", files_per_batch, spread=True)
     run_stream(documents.select("doc_id", "phrased_at", "phrased_text"), store, score, poll_seconds)
-    return months.read()
+    return months.last()
 
 
 def _learn_by_year(versions: Store, start: TopicModel, batches: list[Batch]) -> TopicModel:
-    """The model after one update per year, going on from the last saved version that holds."""
-    years = sorted({batch.value for batch in batches})
-    includes = [[batch.name for batch in batches if batch.value <= year] for year in years]
-    saved = versions.versions(topics_dataset(start.num_topics))
-    valid = next((version for version in saved if version.notes.get("includes") in includes), None)
-    done = includes.index(valid.notes["includes"]) + 1 if valid else 0
-    model = read_model(valid) if valid else start
-    for year, names in zip(years[done:], includes[done:]):
-        model = update_model(read_all(batch for batch in batches if batch.value == year), model)
-        save_model(versions, model, includes=names)
+    """The model after one update per year, going on from the saved versions that still hold."""
+    ordered = sorted(batches, key=lambda batch: batch.value)
+    names, holding = [batch.name for batch in ordered], {}
+    for version in versions.versions(topics_dataset(start.num_topics)):
+        if (includes := version.notes.get("includes")) and includes == names[: len(includes)]:
+            holding.setdefault(len(includes), version)
+    year_ends = [*accumulate(Counter(batch.value for batch in ordered).values())]
+    first = max((end for end in year_ends if end in holding), default=0)
+    model = read_model(holding[first]) if first else start
+    for end in [end for end in year_ends if end > first]:
+        done = max(count for count in (first, *holding) if count < end)
+        so_far = read_model(holding[done]) if done > first else None
+        model, first = update_model(read_all(ordered[done:end]), model, so_far), end
+        save_model(versions, model, includes=names[:end])
     return model
 
 
@@ -169,8 +163,9 @@ def stream_update_model(
     """Update the saved model with each arriving year of documents, saving a version each time.
 
     The model always equals one update per year so far, in ascending order, however the documents
-    were cut into files. Their bags of words are stored by year, and when more of a year arrive,
-    that year and the later ones are learned again from the version before it.
+    were cut into files. More documents of a year are added to its update without reading the
+    earlier ones. Only if later years were learned already are those learned again, from their
+    stored bags of words.
     """
     store = Store.open(spark, output)
     versions, stream = model_store(store), store / "update_stream"
@@ -204,7 +199,7 @@ def stream_theme_centroids(
     documents = load_table(spark, data_dir, "phrased_docs")
     themes = documents.selectExpr("doc_id", "reader_theme AS theme").where("theme IS NOT NULL")
     store = Store.open(spark, output) / "centroid_stream"
-    table = BatchTable(store, "theme_centroids", _CENTROID_SCHEMA, ["theme"])
+    table = BatchTable(store, "theme_centroids", _CENTROID_SCHEMA)
     quarantine = BatchTable(store, "quarantine", f"{SCHEMAS['doc_vectors']}, reason string")
 
     def merge(batch: DataFrame, batch_no: int) -> None:
@@ -212,12 +207,13 @@ def stream_theme_centroids(
         in_range = F.col("doc_id").between(*batch.agg(F.min("doc_id"), F.max("doc_id")).first())
         themed = usable_embeddings(batch).join(themes.where(in_range), "doc_id")
         arrived = centroids(themed, "theme").drop("first_doc_id")
+        current = combine_centroids(arrived.unionByName(table.last()), "theme")
         run_together(
             spark,
-            lambda: table.upsert(batch_no, arrived, partial(combine_centroids, label="theme")),
+            lambda: table.write(batch_no, current),
             lambda: quarantine.write(batch_no, unusable_embeddings(batch)),
         )
 
     vectors = stream_table(spark, data_dir, "doc_vectors", files_per_batch)
     run_stream(vectors, store, merge, poll_seconds)
-    return table.read()
+    return table.last()

@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import Batches
 from themeloom.functions.parsing import utc_date
-from themeloom.functions.text import fingerprint, is_placeholder, word_count
+from themeloom.functions.text import is_placeholder, word_count
 from themeloom.operators.cleaning import APPLICATION, badly_keyed, to_submissions
 from themeloom.plans.cleaning import MergedResponses
 from themeloom.runtime import cached, materialize, run_together, session_settings
@@ -16,19 +14,17 @@ from themeloom.sources import exports
 from themeloom.sources.changelog import BatchTable
 from themeloom.sources.store import Store
 from themeloom.sources.tables import MAIN_ANSWER, stream_table
-from themeloom.streaming.runner import run_stream
+from themeloom.streaming.runner import run_stateful_stream, run_stream
+from themeloom.streaming.state import first_arrivals, processed_changes
 
-_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_DELIVERY_KEY = [*APPLICATION, "digest"]
 _DELIVERY_SCHEMA = (
-    "data_split string, applicant_id bigint, app_year int, digest string, motive string, "
+    "data_split string, applicant_id bigint, app_year int, motive string, "
     "deliveries bigint, first_delivered_at timestamp"
 )
 
 
 def _combine_deliveries(records: DataFrame) -> DataFrame:
-    return records.groupBy(*_DELIVERY_KEY).agg(
-        F.max("motive").alias("motive"),
+    return records.groupBy(*APPLICATION, "motive").agg(
         F.sum("deliveries").alias("deliveries"),
         F.min("first_delivered_at").alias("first_delivered_at"),
     )
@@ -37,7 +33,6 @@ def _combine_deliveries(records: DataFrame) -> DataFrame:
 def _deliveries_in(records: DataFrame) -> DataFrame:
     single = records.where("verdict = 'good'").select(
         *APPLICATION,
-        fingerprint("motive").alias("digest"),
         "motive",
         F.lit(1).alias("deliveries"),
         F.col("delivered_at").alias("first_delivered_at"),
@@ -55,17 +50,21 @@ def stream_export_files(
 ) -> DataFrame:
     """Load CSV exports into a typed table as they land in a folder, each file once.
 
-    A record that is delivered again is counted, not repeated.
+    A record that is delivered again is counted, not repeated. A micro-batch appends the counts of
+    its own records and reads nothing stored; the table is their sum.
     """
     store = Store.open(spark, output) / "export_stream"
-    table = BatchTable(store, "deliveries", _DELIVERY_SCHEMA, _DELIVERY_KEY)
+    table = BatchTable(store, "deliveries", _DELIVERY_SCHEMA)
     quarantine = BatchTable(store, "quarantine", exports.QUARANTINE_SCHEMA)
 
     def load(batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
-            records = materialize(exports.parse_exports(exports.read_files(batch), titles))
-        quarantine.write(batch_no, exports.rejected(records))
-        table.upsert(batch_no, _deliveries_in(records), _combine_deliveries, unread=["motive"])
+            records = materialize(exports.parse_exports(exports.read_files(batch, titles), titles))
+        run_together(
+            spark,
+            lambda: quarantine.write(batch_no, exports.rejected(records)),
+            lambda: table.write(batch_no, _deliveries_in(records)),
+        )
 
     landed = exports.watch_exports(spark, data_dir, files_per_batch)
     # Exports are many and small; by default Spark would list each of them in a task of its own.
@@ -76,7 +75,7 @@ def stream_export_files(
     }
     with session_settings(spark, many_small_files):
         run_stream(landed, store, load, poll_seconds)
-    return table.read().drop("digest")
+    return _combine_deliveries(table.read())
 
 
 def stream_clean_responses(
@@ -93,23 +92,15 @@ def stream_clean_responses(
     store = Store.open(spark, output) / "cleaning_stream"
     merged = MergedResponses(store)
     submissions = to_submissions(stream_table(spark, data_dir, "responses", files_per_batch))
-    quarantine = BatchTable(store, "quarantine", badly_keyed(submissions).schema.toDDL())
-
-    def merge(batch: DataFrame, batch_no: int) -> None:
-        run_together(
-            spark,
-            lambda: merged.merge([(batch_no, batch)]),
-            lambda: quarantine.write(batch_no, badly_keyed(batch)),
-        )
-
-    run_stream(submissions, store, merge, poll_seconds)
-    return merged.table.read()
-
-
-def _distinct_within_task(batches: Batches) -> Batches:
-    for batch in batches:
-        grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-        yield from grouped.aggregate([]).to_batches()
+    changes, faulty = processed_changes(submissions), badly_keyed(submissions)
+    quarantine = BatchTable(store, "quarantine", faulty.schema.toDDL())
+    tables = {
+        merged.changes: lambda rows: rows.where("reason IS NULL").select(*changes.columns),
+        quarantine: lambda rows: rows.where("reason IS NOT NULL").select(*faulty.columns),
+    }
+    both = changes.unionByName(faulty, allowMissingColumns=True)
+    run_stateful_stream(both, store, tables, poll_seconds)
+    return merged.read()
 
 
 def stream_daily_intake(
@@ -127,10 +118,8 @@ def stream_daily_intake(
         is_placeholder(MAIN_ANSWER).alias("placeholder"),
         word_count(MAIN_ANSWER).alias("words"),
     )
-    # Streaming deduplication has no map-side step, so a flood of copies is thinned out before it.
     days = (
-        measured.mapInArrow(_distinct_within_task, measured.schema.toNullable())
-        .dropDuplicates(["response_id"])
+        first_arrivals(measured, "response_id")
         .groupBy("submitted_on")
         .agg(
             F.expr("count(*) AS responses"),
@@ -141,13 +130,6 @@ def stream_daily_intake(
         )
     )
     store = Store.open(spark, output) / "intake_stream"
-    table = BatchTable(store, "daily_intake", days.schema.toDDL(), ["submitted_on"])
-
-    def upsert(changed_days: DataFrame, batch_no: int) -> None:
-        # Spark saves its state only when the batch is computed, so a replay must compute it too.
-        table.write(batch_no, materialize(changed_days))
-
-    # A copy may come at any time, so every id is remembered; that state must not live on the heap.
-    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": _DISK_STATE}):
-        run_stream(days, store, upsert, poll_seconds)
-    return table.read()
+    table = BatchTable(store, "daily_intake", days.schema.toDDL())
+    run_stateful_stream(days, store, {table: lambda rows: rows}, poll_seconds, "complete")
+    return table.last()

@@ -1,24 +1,35 @@
 """Running a stream into a job's output folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from themeloom.runtime import materialize, session_settings
+from themeloom.sources.changelog import BatchTable
 from themeloom.sources.store import Store
 
+# Late rows may come at any time, so no state ever expires; it must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def run_stream(
     rows: DataFrame,
     store: Store,
     handle_batch: Callable[[DataFrame, int], None],
     poll_seconds: int | None = None,
+    mode: str = "update",
 ) -> None:
     """Hand each micro-batch and its number to ``handle_batch``, recording progress in the store.
 
     The last batch may be handed over again after a stop, so the handler must write it only once.
     """
     writer = (
-        rows.writeStream.outputMode("update")
+        rows.writeStream.outputMode(mode)
         .foreachBatch(handle_batch)
         .option("checkpointLocation", f"{store.root}/progress")
     )
@@ -30,3 +41,22 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def run_stateful_stream(
+    rows: DataFrame,
+    store: Store,
+    tables: Mapping[BatchTable, Callable[[DataFrame], DataFrame]],
+    poll_seconds: int | None = None,
+    mode: str = "update",
+) -> None:
+    """Run a stream that has state, and append to each table what its function picks of a batch."""
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        # Spark saves its state only when the batch is computed, so a replay must compute it too.
+        computed = materialize(batch)
+        for table, pick in tables.items():
+            table.write(batch_no, pick(computed))
+
+    with session_settings(store.spark, _STATE_ON_DISK):
+        run_stream(rows, store, append, poll_seconds, mode)
