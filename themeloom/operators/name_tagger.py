@@ -30,7 +30,7 @@ from themeloom.functions.tagging import (
     likelihood_gradient,
     tagged_runs,
 )
-from themeloom.functions.word_shapes import CAPITALISED, LOWER, SENTENCE_END, Words, mix
+from themeloom.functions.word_shapes import CAPITALISED, CAPITALS, LOWER, SENTENCE_END, Words, mix
 from themeloom.operators.names import SPAN, span_text, valid_spans, with_name_spans
 from themeloom.operators.recognizer import compare_spans, reviewed_texts
 from themeloom.operators.sharing import sum_over_tasks
@@ -48,7 +48,8 @@ _BYTES_PER_WORD = 6
 # Shares are told apart at these values, after a class of their own for what is too rare to judge.
 _SHARE_CLASSES = np.array([0.02, 0.1, 0.3, 0.7, 0.9])
 _MIN_SIGHTINGS = 2
-_TRAITS = "shape", "gap", "casing", "hold_back", "hold_on"
+_USAGE = "seen", "shouted", "within", "capitalised_within"
+_TRAITS = "shape", "gap", "casing", "shouting", "hold_back", "hold_on"
 _TRAIT_BITS = 3
 
 
@@ -63,31 +64,32 @@ def _parts(batches: Batches) -> Batches:
         yield from (batch[first:end] for first, end in pairwise([0, *cuts, len(batch)]))
 
 
+def _usage_of(words: Words) -> pa.RecordBatch:
+    pairs, within = words.pairs[words.in_name_pair], words.gaps != SENTENCE_END
+    keys, places = np.unique(np.append(words.spellings, pairs), return_inverse=True)
+    counted = (
+        np.append(words.is_capitalised, np.ones(len(pairs), bool)),
+        words.shapes == CAPITALS,
+        within,
+        within & words.is_capitalised,
+    )
+    sums = (np.bincount(places[np.flatnonzero(marks)], minlength=len(keys)) for marks in counted)
+    return pa.record_batch([keys, *sums], ["key", *_USAGE])
+
+
 def count_usage(texts: DataFrame) -> DataFrame:
     """How the corpus uses each word, and each pair with a capitalised word, by its hashed ``key``.
 
-    ``seen`` counts a pair, or a word when capitalised. ``within`` counts a word inside a sentence,
-    and ``capitalised_within`` those times that it is capitalised there.
+    ``seen`` counts a pair, or a word when capitalised, and ``shouted`` a word in all capitals.
+    ``within`` counts a word inside a sentence, and ``capitalised_within`` when capitalised there.
     """
 
     def count(batches: Batches) -> Batches:
-        for words in (Words.of(part["text"]) for part in _parts(batches)):
-            pairs, within = words.pairs[words.in_name_pair], words.gaps != SENTENCE_END
-            keys, places = np.unique(np.append(words.spellings, pairs), return_inverse=True)
-            counted = {
-                "seen": np.append(words.is_capitalised, np.ones(len(pairs), bool)),
-                "within": within,
-                "capitalised_within": within & words.is_capitalised,
-            }
-            sums = {
-                name: np.bincount(places[np.flatnonzero(marks)], minlength=len(keys))
-                for name, marks in counted.items()
-            }
-            yield pa.record_batch({"key": keys, **sums})
+        return (_usage_of(Words.of(part["text"])) for part in _parts(batches))
 
-    names = "seen", "within", "capitalised_within"
-    counts = texts.select("text").mapInArrow(count, ", ".join(f"{n} long" for n in ("key", *names)))
-    summed = counts.groupBy("key").agg(*(F.sum(name).alias(name) for name in names))
+    schema = ", ".join(f"{name} bigint" for name in ("key", *_USAGE))
+    counts = texts.select("text").mapInArrow(count, schema)
+    summed = counts.groupBy("key").agg(*(F.sum(name).alias(name) for name in _USAGE))
     return summed.where(f"seen > 0 AND greatest(seen, within) >= {_MIN_SIGHTINGS}")
 
 
@@ -112,15 +114,16 @@ def _packed_traits(words: Words, usage: pa.Table) -> np.ndarray:
         places = positions_in(pa.array(keys), usage["key"])
         return (np.append(to_numpy(usage[name]), 0)[places] for name in names)
 
-    seen, within, capitalised = counted(words.spellings, "seen", "within", "capitalised_within")
+    seen, shouted, within, capitalised = counted(words.spellings, *_USAGE)
     together = next(counted(words.pairs, "seen")) * words.in_name_pair
     usual = (
         _share_class(capitalised, within),
+        _share_class(shouted, seen),
         _share_class(together, seen),
         _share_class(np.roll(together, -1), seen),
     )
     traits = words.shapes, words.gaps, *(classes * words.is_capitalised for classes in usual)
-    return sum(trait << _TRAIT_BITS * place for place, trait in enumerate(traits)).astype(np.int16)
+    return sum(trait << _TRAIT_BITS * place for place, trait in enumerate(traits)).astype(np.int32)
 
 
 def _listed_tags(words: Words, spans: pa.Array) -> np.ndarray:
@@ -157,7 +160,7 @@ def describe_words(texts: DataFrame, names: SideTable) -> DataFrame:
             lists = (to_lists(values, words.owner, len(part)) for values in described.values())
             yield with_columns(part, ["spans"], **dict(zip(described, lists)))
 
-    schema = "response_id long, text string, traits array<short>, cues array<int>, tags array<byte>"
+    schema = "response_id long, text string, traits array<int>, cues array<int>, tags array<byte>"
     wanted = F.arrow_udf(_usage_keys, "array<bigint>")("text")
     return scratch_table(usage.map(marked, describe, schema, "key", wanted))
 
@@ -165,7 +168,7 @@ def describe_words(texts: DataFrame, names: SideTable) -> DataFrame:
 def _features(described: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The feature numbers of each word, and whether it opens a sentence."""
     traits, cue = (to_numpy(described[name].flatten()) for name in ("traits", "cues"))
-    shape, gap, casing, hold_back, hold_on = (
+    shape, gap, casing, shouting, hold_back, hold_on = (
         traits >> _TRAIT_BITS * place & 2**_TRAIT_BITS - 1 for place in range(len(_TRAITS))
     )
     opens = gap == SENTENCE_END
@@ -181,6 +184,7 @@ def _features(described: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         (shape,),
         (look,),
         (shape, casing),
+        (shape, shouting),
         (look, last(shape), last(casing)),
         (look, then(look)),
         (shape, gap, last(shape), hold_back, last(hold_on)),

@@ -52,13 +52,17 @@ class _Progress(NamedTuple):
     def counts(self, rows: np.ndarray) -> np.ndarray:
         return rows[:, _COUNTS] * np.exp(self.faded - rows[:, _FADED, None])
 
-    def expected_logs(self, rows: np.ndarray) -> np.ndarray:
-        weights = rows[:, _ETA, None] + self.counts(rows)
+    def expected_logs(self, rows: np.ndarray, smoothing: float = 0.0) -> np.ndarray:
+        weights = smoothing + rows[:, _ETA, None] + self.counts(rows)
         return digamma(weights) - digamma(self.eta_total + self.topic_counts)
 
-    def fit(self, bags: SparseRows, rows: np.ndarray, _: None) -> Outcome:
-        """Fit the mixtures of a block, and count its terms' expected occurrences in each topic."""
-        logs = self.expected_logs(rows)
+    def fit(self, scale: float, bags: SparseRows, rows: np.ndarray, _: None) -> Outcome:
+        """Fit the mixtures of a block, and count its terms' expected occurrences in each topic.
+
+        One occurrence in a chunk moves a count by the step times the scale, so less than that is
+        chance. Smoothing by as much keeps early chunks from shutting a term out of a topic.
+        """
+        logs = self.expected_logs(rows, smoothing=self.step * scale)
         factors = np.exp(logs - logs.max(axis=1, keepdims=True))
         mixtures = expected_log(fit_mixtures(bags, factors, self.alpha, np.float32))
         counts = term_topic_counts(bags, np.exp(mixtures), factors)
@@ -79,7 +83,7 @@ class _Progress(NamedTuple):
 def _learn_chunk(table: TermTable, chunk: ResidentBags, now: _Progress, corpus: int) -> _Progress:
     """One update. A chunk without a known term changes nothing."""
     step, scale = now.step, corpus / max(chunk.documents, 1)
-    overall = table.learn(chunk, now.fit, partial(now.blend, scale))
+    overall = table.learn(chunk, partial(now.fit, scale), partial(now.blend, scale))
     if not np.any(overall):
         return now
     counts, log_sums, informative = overall
