@@ -9,7 +9,7 @@ import pytest
 from tests.plain_models import dictionary_of, digamma, perplexity_against_frequencies, texts_of
 from tests.support import as_tuples, assert_same, given_tables, report
 from themeloom.functions.dirichlet import fit_dirichlet, inverse_digamma
-from themeloom.operators import resident
+from themeloom.operators import resident, topic_chunks
 from themeloom.operators.resident import Outcome, ResidentBags, TermTable
 from themeloom.operators.sharing import BROADCAST_SETTING
 from themeloom.operators.topic_chunks import draw_chunks, train_in_chunks
@@ -68,9 +68,10 @@ def test_a_step_shuffles_and_returns_nothing_of_the_documents(spark):
 
 
 @pytest.mark.parametrize("limit", [10**6, 512], ids=["broadcast", "sharded"])
-def test_lazy_fading_equals_blending_all_terms_after_every_chunk(spark, limit):
+def test_lazy_fading_equals_blending_all_terms_after_every_chunk(spark, monkeypatch, limit):
+    monkeypatch.setattr(topic_chunks, "PRECISION", np.float64)
     bags, dictionary = random_bags(spark)
-    start = sorted(starting_terms(dictionary, 3, 1 / 3, 7).collect())
+    start = sorted(starting_terms(dictionary, 3, 1 / 3, 7, noise=0.1).collect())
     counts = np.array([row.weights for row in start])
     eta, alpha = np.full(30, 1 / 3), np.full(3, 1 / 3)
     chunks = [chunk.collect() for chunk in draw_chunks(bags, 8, 7)]
@@ -80,10 +81,10 @@ def test_lazy_fading_equals_blending_all_terms_after_every_chunk(spark, limit):
         smoothed = digamma(weights + step * 24 / len(chunk)) - digamma(weights.sum(axis=0))
         for terms in (np.repeat(row.token_ids, row.counts) for row in chunk if row.counts):
             gamma, settled = np.ones(3), False
-            for _ in range(101):
+            for updates in range(101):
                 shares = np.exp(smoothed[terms] + digamma(gamma))
                 shares /= shares.sum(axis=1, keepdims=True)
-                if settled:
+                if settled or updates == 100:
                     break
                 before, gamma = gamma, alpha + shares.sum(axis=0)
                 settled = np.abs(gamma - before).mean() < 0.001
@@ -96,8 +97,8 @@ def test_lazy_fading_equals_blending_all_terms_after_every_chunk(spark, limit):
     with session_settings(spark, {BROADCAST_SETTING: limit, "spark.sql.shuffle.partitions": 2}):
         model = train_in_chunks(bags, dictionary, 3, [2], chunk_size=8, seed=7)[2]
     expected = zip(range(30), eta.tolist(), (eta[:, None] + counts).tolist())
-    assert_same(model.terms.frame.select("token_id", "eta", "weights"), expected, 2e-3)
-    assert model.alpha == pytest.approx(alpha, rel=2e-3)
+    assert_same(model.terms.frame.select("token_id", "eta", "weights"), expected, 1e-5)
+    assert model.alpha == pytest.approx(alpha, rel=1e-5)
     assert (model.updates_done, model.docs_seen) == (6, sum(map(len, chunks))) == (6, 24)
 
 

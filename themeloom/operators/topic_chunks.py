@@ -29,6 +29,10 @@ from themeloom.runtime import run_together, scratch_path
 SMALLEST_CHUNK = 100
 LARGEST_CHUNK = 20_000_000
 CHUNKS_PER_PASS = 10
+# Topics start nearly alike, as in the paper. Strong noise would settle them before the data can.
+STARTING_NOISE = 0.1
+# Single precision fits mixtures faster, and changes them by less than their tolerance.
+PRECISION = np.float32
 
 _DOCUMENTS_PER_TASK = 200
 # A term's row holds its prior, the model's fading when the row was written, and its counts.
@@ -64,7 +68,7 @@ class _Progress(NamedTuple):
         """
         logs = self.expected_logs(rows, smoothing=self.step * scale)
         factors = np.exp(logs - logs.max(axis=1, keepdims=True))
-        mixtures = expected_log(fit_mixtures(bags, factors, self.alpha, np.float32))
+        mixtures = expected_log(fit_mixtures(bags, factors, self.alpha, PRECISION))
         counts = term_topic_counts(bags, np.exp(mixtures), factors)
         informative = mixtures[bags.sizes > 0]
         overall = np.broadcast_arrays(counts.sum(axis=0), informative.sum(axis=0), len(informative))
@@ -126,7 +130,7 @@ def train_in_chunks(
     """The model after each of these numbers of passes; both priors are learned with every chunk."""
     if min(after_passes) < 1 or (chunk_size is not None and chunk_size < 1):
         raise ValueError("the passes and the size of a chunk must be positive numbers")
-    start = starting_terms(dictionary, num_topics, 1 / num_topics, seed)
+    start = starting_terms(dictionary, num_topics, 1 / num_topics, seed, STARTING_NOISE)
     rows = start.selectExpr("token_id", "concat(array(eta, 0D), weights) AS numbers")
     placings = (partial(ResidentBags, chunk) for chunk in draw_chunks(bags, chunk_size, seed))
     with ExitStack() as held:

@@ -41,14 +41,17 @@ class _Evidence(NamedTuple):
     mean_log_mixture: np.ndarray | None
 
 
-def starting_terms(dictionary: DataFrame, num_topics: int, eta: float, seed: int) -> DataFrame:
+def starting_terms(
+    dictionary: DataFrame, num_topics: int, eta: float, seed: int, noise: float = 1.0
+) -> DataFrame:
     """Terms whose topics are random variations on their overall frequencies.
 
-    The noise is a hash of token and seed, so it does not depend on ids or on partitioning.
+    ``noise`` is their standard deviation as a share of the mean. It comes from a hash of token and
+    seed, so it does not depend on ids or on partitioning.
     """
     weights = F.transform(
         hashed_uniforms("token", num_topics, seed),
-        lambda uniform: 1 - F.log(uniform) * F.col("doc_freq") / num_topics,
+        lambda uniform: 1 + (1 - noise - noise * F.log(uniform)) * F.col("doc_freq") / num_topics,
     )
     return dictionary.withColumns({"eta": F.lit(eta), "weights": weights}).select(*TERM_COLUMNS)
 
