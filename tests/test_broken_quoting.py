@@ -59,9 +59,17 @@ def plain_records(text):
         are_numbers = all(re.fullmatch('[0-9]+|"[0-9,]+"', field) for field in fields[:2])
         return are_numbers and len(fields) == (2 if end is None else 3)
 
+    def only_seems_closed(start, end):
+        last = text.rindex("\n", 0, end) + 1
+        if last == start or not looks_like_start(text[last : text.index("\n", last) + 1]):
+            return False
+        before, between, *rest = text[last - 1 :].split('"', 2)
+        return before[-1] in ",\n" and rest and between and between[-1] not in ",\n"
+
     text, at = text.removesuffix("\n") + "\n", len(HEADER)
     while at < len(text):
         _, end = walk(text, at)
+        end = None if end is None or only_seems_closed(at, end) else end
         after = text.index("\n", at if end is None else end) + 1
         while end is None and after < len(text):
             if looks_like_start(line := text[after : text.index("\n", after) + 1]):
@@ -92,6 +100,17 @@ def test_only_the_record_with_the_unclosed_quote_is_lost(read):
     assert_same(read(texts).drop("status"), expected)
 
 
+def test_the_opening_quote_of_a_later_essay_closes_nothing(read):
+    texts, expected, start = [], [], ['1,2021,"never closed', "2,2021,plain", "3,2021,words"]
+    for essay in ('"\nafter a break, in, two"', '", after a comma"', '"' + "\nline" * 2000 + '"'):
+        records = [*start, f"4,2021,{essay}", '5,2021,"last"']
+        expected += [(len(texts), own, "ragged" if "never" in own else "good") for own in records]
+        texts.append(HEADER + "\n".join(records))
+    well_formed = ['1,2021,"my table:\n4,2021,"', '5,2021,"last"']
+    expected += [(len(texts), record, "good") for record in well_formed]
+    assert_same(read([*texts, HEADER + "\n".join(well_formed)]).drop("status"), expected)
+
+
 def test_a_sound_essay_may_look_like_records_but_a_header_may_not_be_broken(read):
     table = '1,2021,"my table:\n' + "2,2020,row\n" * 500 + '"'
     broken_header = 'Applicant ID,App Year,Motive,"Notes\n' + "1,2021,a,b\n" * 500

@@ -11,21 +11,28 @@ import numpy as np
 # Between records a line is a WHOLE one or OPENS a field. Within a field it CLOSES the record or
 # KEEPS a field open. In either state it may do neither, and is then an error.
 WHOLE, OPENS, CLOSES, KEEPS, LOOKS_LIKE_START = (1 << bit for bit in range(5))
+# A QUOTED line's first quote may be STRAY. A likely start whose only quote opens a field REOPENS.
+QUOTED, STRAY, REOPENS = (1 << bit for bit in range(5, 8))
 BETWEEN, IN_FIELD, IN_BROKEN = STATES = range(3)
 
+# The length given to a record that only seems closed, which is beyond any limit.
+_FALSELY_CLOSED = 2.0**60
+
 
 class Outlook(NamedTuple):
     """The bytes from some place until an open field's record ends, and until a likely start.
 
-    The first is infinite if an error or the end of the file comes before. NaN stands for unknown.
+    The first is infinite if an error or the end of the file comes before. ``stray`` is 1 if the
+    next quote is a stray one, and else 0. NaN stands for unknown.
     """
 
     closes: float
     restarts: float
+    stray: float
 
 
-END_OF_FILE = Outlook(np.inf, 0.0)
-UNKNOWN = Outlook(np.nan, np.nan)
+END_OF_FILE = Outlook(np.inf, 0.0, 0.0)
+UNKNOWN = Outlook(np.nan, np.nan, np.nan)
 
 
 class Run(NamedTuple):
@@ -51,14 +58,16 @@ class Stretch(NamedTuple):
     def _has(self, flag: int) -> np.ndarray:
         return self.flags & flag > 0
 
-    def outlooks(self, after: Outlook) -> tuple[np.ndarray, np.ndarray]:
+    def outlooks(self, after: Outlook) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The outlook from the start of each line and from the end, given the latter."""
         starts = np.append(0, np.cumsum(self.sizes))
-        ends = np.where(self._has(CLOSES), starts[1:], np.inf)
+        stray = _next_where(self._has(QUOTED), self._has(STRAY), after.stray)
+        is_false = self._has(REOPENS) & (stray[1:] == 1)
+        ends = np.where(self._has(CLOSES), starts[1:] + _FALSELY_CLOSED * is_false, np.inf)
         closes = _next_where(~self._has(KEEPS), ends, starts[-1] + after.closes)
         likely = self._has(LOOKS_LIKE_START)
         restarts = _next_where(likely, starts[:-1], starts[-1] + after.restarts)
-        return closes - starts, restarts - starts
+        return closes - starts, restarts - starts, stray
 
     def readings(self, after: Outlook, max_bytes: int) -> list[tuple[int, list[Run]]]:
         """For each state in which the stretch may begin, the state at its end and its runs.
@@ -66,7 +75,7 @@ class Stretch(NamedTuple):
         A record that would exceed ``max_bytes`` is broken, and a broken one that would is one line.
         A run ends after such a record, so that reading the run alone leads to the same records.
         """
-        closes, restarts = (self.sizes + ahead[1:] for ahead in self.outlooks(after))
+        closes, restarts = (self.sizes + ahead[1:] for ahead in self.outlooks(after)[:2])
         goes_on, may_skip = self._has(OPENS) & (closes <= max_bytes), restarts <= max_bytes
         is_broken = ~self._has(WHOLE) & ~goes_on
         is_curbed = is_broken & (~may_skip | self._has(OPENS) & (closes < np.inf))

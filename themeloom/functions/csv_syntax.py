@@ -4,7 +4,11 @@ A record ends at an LF or CRLF, and a field at a comma, unless these stand withi
 that is not at the start of a field is plain text. A record is *broken* if a quoted field is never
 closed or goes on after its closing quote. Its quotes then say nothing about where it ends, so it is
 taken to last until the next line that looks like the start of a record: one that has the header's
-number of fields, with numbers for the id and the year. Sound records are never judged by looks.
+number of fields, with numbers for the id and the year.
+
+An unclosed field may also seem to be closed by the quote that opens a later record's field. That is
+taken to be so if the quote's line looks like the start of a record and the next quote is *stray*,
+in the middle of a field. A well-formed file has no stray quote, so it is never judged by looks.
 
 All patterns expect text that ends with a line break.
 """
@@ -25,10 +29,17 @@ _NUMBER = r'(?:[ 0-9]++(?:\.[^,\r\n]*+)?|"[ ,0-9]++(?:\.[^"\n]*+)?")'
 _CLOSED = r'(?:"[^"\n]*+")++'
 # A field that is not properly closed on its line hides the later fields, so the looks end there.
 _TEXT_OR_REST = rf'(?=")(?!{_CLOSED}(?:,|{_BREAK}))|(?:{_CLOSED}|{_PLAIN})'
+_OPENING_LINE = rf'(?:(?:{_CLOSED}|{_PLAIN}),)*+(?:"[^"\n]*+")*+"[^"\n]*+\n'
+_OPEN_LINES = rf'{_OPENING_LINE}(?:(?:[^"\n]++|"")*+(?:\n|",{_OPENING_LINE}))*+'
+_TO_OPENING_QUOTE = r'[^"\n]*+(?<![^,\n])"'
+_TO_STRAY_QUOTE = r'[^"]++(?<![,\n])"'
 
 BLANK = rf"\A(?:{_BREAK})*+\z"
 WHOLE_RECORD = rf"\A(?:{_SOUND})?{_BREAK}\z"
 LEAVES_FIELD_OPEN = rf'\A(?:{_VALUE},)*+(?:"[^"]*+")*+"[^"]*+\z'
+STRAY_QUOTE = rf"\A{_TO_STRAY_QUOTE}"
+OPENING_THEN_STRAY_QUOTE = rf"\A{_TO_OPENING_QUOTE}{_TO_STRAY_QUOTE}"
+ONLY_OPENING_QUOTE = rf'\A{_TO_OPENING_QUOTE}[^"]*+\z'
 
 
 def fields(record: Column | str) -> Column:
@@ -72,6 +83,11 @@ def with_layout(frame: DataFrame, titles: Sequence[str]) -> DataFrame:
 
 def records(text: Column | str, record_start: Column | str) -> Column:
     """All records of a text, sound or broken. Empty lines between them are skipped."""
-    opening = rf"\G(?:{_BREAK})*+({_SOUND}|(?!\z){_LINE}(?:{_BREAK}(?!\z|"
-    pattern = F.concat(F.lit(opening), record_start, F.lit(f"){_LINE})*+)"))
+    pattern = F.concat(
+        F.lit(rf"\G(?:{_BREAK})*+((?!{_OPEN_LINES}(?="),
+        record_start,
+        F.lit(rf"){_TO_OPENING_QUOTE}{_TO_STRAY_QUOTE}){_SOUND}|(?!\z){_LINE}(?:{_BREAK}(?!\z|"),
+        record_start,
+        F.lit(f"){_LINE})*+)"),
+    )
     return F.regexp_extract_all(text, pattern)

@@ -74,9 +74,17 @@ def _line_flags(line: Column) -> Column:
 
     between = outcome(line, csv_lines.WHOLE, csv_lines.OPENS)
     within = outcome(F.concat(F.lit('"'), line), csv_lines.CLOSES, csv_lines.KEEPS)
-    quoting = F.when(line.contains('"'), between + within)
-    looks = F.regexp_like(line, F.concat(F.lit(r"\A"), "record_start")).cast("int")
-    return quoting.otherwise(csv_lines.WHOLE + csv_lines.KEEPS) + csv_lines.LOOKS_LIKE_START * looks
+    looks = F.regexp_like(line, F.concat(F.lit(r"\A"), "record_start"))
+    closes_falsely = looks & line.rlike(csv_syntax.OPENING_THEN_STRAY_QUOTE)
+    quoted = (
+        between
+        + within.bitwiseAND(F.when(closes_falsely, ~csv_lines.CLOSES).otherwise(~0))
+        + csv_lines.QUOTED
+        + csv_lines.STRAY * line.rlike(csv_syntax.STRAY_QUOTE).cast("int")
+        + csv_lines.REOPENS * (looks & line.rlike(csv_syntax.ONLY_OPENING_QUOTE)).cast("int")
+    )
+    quoting = F.when(line.contains('"'), quoted).otherwise(csv_lines.WHOLE + csv_lines.KEEPS)
+    return quoting + csv_lines.LOOKS_LIKE_START * looks.cast("int")
 
 
 def _each_stretch(batches: Batches) -> Iterator[tuple[dict, Stretch]]:
@@ -96,17 +104,23 @@ def _outlooks(flagged: DataFrame) -> DataFrame:
     def from_start(batches: Batches) -> Batches:
         for key, stretch in _each_stretch(batches):
             own = Outlook(*(ahead[0] for ahead in stretch.outlooks(UNKNOWN)))
-            yield pa.RecordBatch.from_pylist([key | own._asdict() | {"size": stretch.sizes.sum()}])
+            closes, *_ = stretch.outlooks(UNKNOWN._replace(stray=1.0))
+            more = {"closes_before_stray": closes[0], "size": stretch.sizes.sum()}
+            yield pa.RecordBatch.from_pylist([key | own._asdict() | more])
 
     def chain(file: pa.Table) -> pa.Table:
         file, outlooks = _in_order(file), [END_OF_FILE]
         for row in file[1:].to_pylist()[::-1]:
-            both = zip((row["closes"], row["restarts"]), outlooks[-1])
-            outlooks.append([row["size"] + far if math.isnan(own) else own for own, far in both])
+            after = outlooks[-1]
+            closes = row["closes_before_stray" if after.stray else "closes"]
+            beyond = row["size"] + after.closes, row["size"] + after.restarts, after.stray
+            both = zip((closes, row["restarts"], row["stray"]), beyond)
+            outlooks.append(Outlook(*(far if math.isnan(own) else own for own, far in both)))
         return pa.table([*file.select(_KEY).columns, *np.transpose(outlooks[::-1])], names)
 
-    names, schema = [*_KEY, *Outlook._fields], f"{_KEY_SCHEMA}, closes double, restarts double"
-    summaries = flagged.mapInArrow(from_start, f"{schema}, size bigint")
+    names = [*_KEY, *Outlook._fields]
+    schema = f"{_KEY_SCHEMA}, closes double, restarts double, stray double"
+    summaries = flagged.mapInArrow(from_start, f"{schema}, closes_before_stray double, size bigint")
     return summaries.groupBy("path").applyInArrow(chain, schema)
 
 
