@@ -139,13 +139,13 @@ def test_words_have_the_offsets_of_a_regular_expression(texts):
     assert list(zip(words.owner, words.starts, words.ends)) == found
 
 
-def test_the_tagger_beats_runs_of_capitalised_words(spark, data, output):
+def test_the_tagger_beats_runs_of_capitalised_words_and_the_table_of_cues(spark, data, output):
     essays, marked = raw_essays(data), marked_spans(data)
     listed = {name.lower() for name in PlainLanguage(data).names}
 
-    def f1(spans):
+    def f1(spans, judged=marked, known=listed):
         marks, labels = (
-            {(k, a, b) for k, a, b in side if k in marked and essays[k][a:b].lower() not in listed}
+            {(k, a, b) for k, a, b in side if k in judged and essays[k][a:b].lower() not in known}
             for side in (spans, [(key, *span) for key in marked for span in marked[key]])
         )
         return 2 * len(marks & labels) / (len(marks) + len(labels))
@@ -158,6 +158,12 @@ def test_the_tagger_beats_runs_of_capitalised_words(spark, data, output):
     spans, (figures,) = [row[:3] for row in rows], report(output, "reports/unlisted_names")
     assert f1(spans) >= 1.5 * f1(runs) and float(figures["f1"]) == pytest.approx(f1(spans))
 
+    new = marked.keys() & {r["response_id"] for r in data.rows("responses", data_split="inference")}
+    by_cues = as_tuples(wording.learn_name_recognizer(spark, data.path))
+    by_list = [row[:3] for row in as_tuples(wording.find_listed_names(spark, data.path))]
+    assert f1(spans, new) > f1(by_cues, new)
+    assert f1(spans + by_list, new, known=()) > f1(by_cues, new, known=())
+
 
 def test_words_are_described_alike_without_broadcasts(spark, data, request):
     texts = [*list(raw_essays(data).items())[-60:], (1, ""), (2, "?!")]
