@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tests.llm.samples import prose, with_clashing_columns
 from tests.support import assert_same
 from themeloom.llm import jobs, lstm
-from themeloom.llm.html_blocks import split_blocks
+from themeloom.llm.html_blocks import ROLE_WORDS, split_blocks
 from themeloom.llm.html_extraction import Training, extract_main_text, fit_block_labeller
 from themeloom.llm.page_layouts import example_pages
 from themeloom.runtime import small_frame
@@ -39,6 +39,22 @@ LAYOUTS = [
     "<div class='withSidebar menu-open'><div class='entry comments-closed'><h1>{title}</h1>"
     "<p>{first}<p>{second}</div><div class=sidebar><p>{other}</div></div>",
 ]
+MISLEADING_LAYOUTS = [
+    "<main class=layout-right-sidebar><h1>{title}</h1><p>{first}<p>{second}</main>"
+    "<footer>{other}</footer>",
+    "<main class=layout-right-sidebar><article><h1>{title}</h1><p>{first}<p>{second}</article>"
+    "<aside><p>{other}</aside></main>",
+    "<article><h1>{title}</h1><p>{first}<section id=related-work><p>{second}</section></article>",
+    "<article><p>{title}<section id=related-work><p>{first}<p>{second}</section></article>",
+    "<form id=aspnetForm><div><h1>{title}</h1><p>{first}<p>{second}</div>"
+    "<div class=footer>{other}</div></form>",
+    "<form><article><h1>{title}</h1><p>{first}<p>{second}</article><footer>{other}</footer></form>",
+    "<article><h1>{title}</h1><p>{first} <span class=ad>Buy our shoes</span> {second}</article>",
+    "<article><h1>{title}</h1><p>{first}<div class=dfp-ad>{other}</div><p>{second}"
+    "<div class=related-posts><p>{other}</div></article>",
+    "".join(f"<made-up{n}>" for n in range(70))
+    + "<article><h1>{title}</h1><p>{first}<p>{second}</article>",
+]
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +66,11 @@ def one_line(text):
     return " ".join(text.split())
 
 
+def article_text(page):
+    article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    return one_line(html.unescape(re.sub("<[^>]*>", " ", article)))
+
+
 def extracted(spark, labeller, pages):
     frame = with_clashing_columns(small_frame(spark, enumerate(pages), PAGES), "text n_chars")
     rows = extract_main_text(frame, labeller).orderBy("page_id").collect()
@@ -79,9 +100,22 @@ def test_hostile_markup_is_harmless():
 
 def test_paths_follow_implied_and_missing_end_tags():
     page = "<nav><ul><li><a>a</a><li>b</nav><div class=mainContent><p><b>c<p>d</div>e"
-    found = [(block.path.tag, block.path.role, block.link_share) for block in split_blocks(page)]
-    menu, story = ("li", "furniture"), ("p", "story", 0)
-    assert found == [(*menu, 1), (*menu, 0), story, story, ("", "", 0)]
+    found = [(b.path.tag, b.path.nearest & {*ROLE_WORDS}, b.link_share) for b in split_blocks(page)]
+    menu, story = ("li", {"furniture"}), ("p", {"story"}, 0)
+    assert found == [(*menu, 1), (*menu, 0), story, story, ("", set(), 0)]
+
+
+def test_a_landmark_is_seen_below_any_number_of_other_tags():
+    (block,) = split_blocks("".join(f"<t{n}>" for n in range(500)) + "<article>text")
+    assert "article" in block.path.tokens
+
+
+def test_a_doubtful_inline_element_is_a_block_that_remembers_its_blanks():
+    page = "<p>un<span class=ad>a<span>b</span></span> c<span class=ad>d<p>e<span class=x>f</span>"
+    found = [(b.text, b.spaced, bool(b.path.doubts)) for b in split_blocks(page)]
+    advert = [("a", False, True), ("b", False, True)]
+    rest = [("c", True, False), ("d", False, True), ("ef", True, False)]
+    assert found == [("un", True, False), *advert, *rest]
 
 
 @given(st.lists(st.sampled_from([*"<>/=\"' &#;!-ap", "<p", "</", "script", "<!--", "div"])))
@@ -106,6 +140,29 @@ def test_gradients_equal_finite_differences():
             assert (loss() - before) / 1e-7 == pytest.approx(slopes[cell], abs=1e-5)
 
 
+def plain_direction(inputs, gates, bias, output):
+    """What one direction adds to each element's logit, one element after the other."""
+    hidden = cell = np.zeros(len(output))
+    for vector in inputs:
+        *raw, offer = np.split(np.append(vector, hidden) @ gates + bias[0], 4)
+        admit, keep, show = 1 / (1 + np.exp(-np.array(raw)))
+        cell = keep * cell + admit * np.tanh(offer)
+        hidden = show * np.tanh(cell)
+        yield hidden @ output[:, 0]
+
+
+def test_sequences_stepped_together_equal_a_plain_pass_over_each():
+    random = np.random.default_rng(3)
+    weights = lstm.Weights(*(part.astype(float) for part in lstm.initial_weights(5, 4, random)))
+    sequences, expected = [random.normal(size=(size, 4)) for size in (3, 0, 9, 1, 9)], []
+    ahead, back = zip(weights.gates, weights.gate_bias, weights.output)
+    for inputs in sequences:
+        both = [*plain_direction(inputs, *ahead)], [*plain_direction(inputs[::-1], *back)][::-1]
+        expected += [1 / (1 + np.exp(-sum(pair) - weights.output_bias[0])) for pair in zip(*both)]
+    found = lstm.probabilities(weights, np.vstack(sequences), np.array([*map(len, sequences)]))
+    assert found == pytest.approx(expected)
+
+
 def test_the_network_uses_context_from_both_directions():
     """Only the neighbours of a marked element are positive, and they look like all others."""
     marks = np.eye(8)[np.random.default_rng(2).integers(1, 7, size=60)]
@@ -119,8 +176,7 @@ def test_the_network_uses_context_from_both_directions():
 def test_job_returns_the_article_of_every_page(spark, corpus):
     expected = []
     for page in corpus.rows("pages"):
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        text = one_line(html.unescape(re.sub("<[^>]*>", " ", article)))
+        text = article_text(page["html"])
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_same(jobs.extract_pages(spark, corpus.path), expected)
 
@@ -134,8 +190,30 @@ def test_held_out_accuracy_on_new_layouts_with_new_words(labeller):
 
 def test_pages_written_by_hand(spark, labeller):
     title, first, second, other = (one_line(prose(size, size)) for size in (6, 70, 40, 45))
-    pages = [page.format(title=title, first=first, second=second, other=other) for page in LAYOUTS]
-    assert extracted(spark, labeller, pages) == [f"{title} {first} {second}"] * len(LAYOUTS)
+    layouts = [*LAYOUTS, *(f"<nav><ul>{MENU}</ul></nav>{page}" for page in MISLEADING_LAYOUTS)]
+    pages = [page.format(title=title, first=first, second=second, other=other) for page in layouts]
+    assert extracted(spark, labeller, pages) == [f"{title} {first} {second}"] * len(layouts)
+
+
+@pytest.mark.parametrize(
+    ("start", "end"),
+    [
+        ('<article class="post tag-social">', "</article>"),
+        ('<article class="post topic-advertising">', "</article>"),
+        ('<div class="elementor-widget-container"><article>', "</article></div>"),
+        ('<div class="elementor-widget-container">', "</div>"),
+    ],
+)
+def test_names_of_furniture_on_an_article_cost_no_text(spark, corpus, labeller, start, end):
+    pages = [row["html"] for row in corpus.rows("pages")]
+    renamed = [page.replace("<article>", start).replace("</article>", end) for page in pages]
+    assert extracted(spark, labeller, renamed) == [*map(article_text, pages)]
+
+
+def test_a_word_stays_whole_around_an_inline_element_that_is_kept(spark, labeller):
+    text = one_line(prose(1, 40))
+    page = f"<article><h1>Title</h1><p>{text} re<b class=search-hit>turn</b>ed {text}</article>"
+    assert extracted(spark, labeller, [page]) == [f"Title {text} returned {text}"]
 
 
 def test_odd_repeated_and_very_long_pages(spark, labeller):

@@ -1,7 +1,10 @@
 """A page as its sequence of text blocks, each with the path of elements that it lies in."""
 
 import re
+import zlib
 from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -11,10 +14,18 @@ INLINE = frozenset(
     "mark meta nobr picture q ruby s samp small source span strike strong sub sup time tt u var "
     "wbr".split()
 )
+# Those of them that enclose no text, or all of it.
+NEVER_OPENED = frozenset("body head html img input link meta source wbr".split())
+# The standard elements that give a page its structure. Any other tag is read like a class name.
+STRUCTURAL = frozenset(
+    "address article aside blockquote button caption center dd details dialog div dl dt fieldset "
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header label li main menu nav ol p pre "
+    "section summary table tbody td tfoot th thead tr ul".split()
+)
 # Elements without content that end a block.
 BREAKS = frozenset("area base col embed hr param track".split())
 # Elements whose content is never shown as text.
-UNSHOWN = "iframe noscript script select style svg template textarea title".split()
+UNSHOWN = "audio iframe noscript script select style svg template textarea title video".split()
 # The open elements that a start tag ends; any block ends a paragraph.
 IMPLIED_ENDS = {
     "dd": {"p", "dd", "dt"},
@@ -24,21 +35,27 @@ IMPLIED_ENDS = {
     "th": {"p", "td", "th"},
     "tr": {"p", "td", "th", "tr"},
 }
-# What the words of tag names, classes, ids and roles usually stand for.
+# What the words of tags, classes, ids and roles hint at. The labeller learns when to believe it.
 ROLE_WORDS = {
     "story": "article blogpost content entry main post prose story",
     "discussion": "comment commentlist comments discussion disqus replies reply respond reviews",
+    "advert": "ad ads adsbygoogle advert advertisement advertising promo sponsor sponsored",
     "furniture": (
-        "ad ads adsbygoogle advert advertisement advertising alert aside banner breadcrumb "
-        "breadcrumbs button complementary consent contentinfo cookie cookies copyright dialog "
-        "disclaimer foot footer form gdpr header hidden legal login masthead menu modal nav navbar "
-        "navigation newsletter notice pager pagination popup promo rail recommended related search "
-        "share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar "
-        "trending widget"
+        "alert aside banner breadcrumb breadcrumbs button complementary consent contentinfo cookie "
+        "cookies copyright dialog disclaimer foot footer form gdpr header hidden legal login "
+        "masthead menu modal nav navbar navigation newsletter notice pager pagination popup rail "
+        "recommended related search share sharing side sidebar signup social subscribe tags "
+        "toolbar topbar trending widget"
     ),
 }
+# Words in names that tell where a part lies or what holds it, but not what it is.
+FILLER_WORDS = frozenset(
+    "area articles bar block body bottom box container inline inner item items left link links "
+    "list outer page panel posts right section site slot text tools top unit wrap wrapper".split()
+)
 # An attribute that marks an element of a training page as main text ("1") or not ("0").
 LABEL_ATTRIBUTE = "data-main-text"
+NAME_BUCKETS = 64
 
 _ROLE_OF = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
 _MARKUP = re.compile(
@@ -48,28 +65,47 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Names such as "has-comments" or "menu-open" tell the state of an element, not what it is.
-_STATE_NAME = re.compile(
-    r"(?<!\S)(?:(?:has|no|with|without)[-_A-Z]\S*|\S*[-_](?:closed|disabled|enabled|open)(?!\S))"
+# Names such as "has-comments", "menu-open" or "tag-social" tell the state or the subject of an
+# element, not what it is.
+_STATE_OR_SUBJECT = re.compile(
+    r"(?:category|has|no|tag|with|without)[-_A-Z].*|.*[-_](?:closed|disabled|enabled|open)"
 )
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,}")
-_MAX_PATH_TOKENS = 64
 _END_TAGS = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*>?|\Z", re.I) for name in UNSHOWN}
 
 
 class Path(NamedTuple):
-    """The innermost ``tag``, the tags and roles above it, and the nearest of those roles."""
+    """The elements around a text, in a size that does not grow with their number.
+
+    ``tag`` is the innermost and ``holder`` the innermost that is not inline. ``tokens`` are the
+    structural tags and the roles of all of them, and ``names`` has a bit for the hash of each word
+    in their names. ``nearest`` holds the hints of the last one that gives any, and ``doubts`` those
+    of the last one that may be no part of the story.
+    """
 
     tag: str = ""
+    holder: str = ""
     tokens: frozenset[str] = frozenset()
-    role: str = ""
+    names: int = 0
+    nearest: frozenset[str] = frozenset()
+    doubts: frozenset[str] = frozenset()
     label: bool | None = None
 
 
+@dataclass
+class Region:
+    """The blocks from ``first`` to ``end`` within one doubtful element; -1 is the page's end."""
+
+    first: int = 0
+    end: int = -1
+
+
 class Block(NamedTuple):
     """A run of text; ``closed`` and ``opened`` count the elements since the block before.
 
-    Blocks whose elements have the same parent have the same ``family``.
+    Blocks whose elements have the same parent have the same ``family``. ``region`` is that of the
+    nearest doubtful element. Only next to an inline element can a block be not ``spaced`` from the
+    one before.
     """
 
     text: str
@@ -78,67 +114,143 @@ class Block(NamedTuple):
     closed: int
     opened: int
     family: int
+    region: Region
+    spaced: bool
+
+
+class _Element(NamedTuple):
+    path: Path
+    start: int
+    family: int
+    region: Region
+
 
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
 
-def _descend(parent: Path, tag: str, written: str) -> Path:
+
+def _roles(name: str) -> Iterator[tuple[str, str]]:
+    """Each role in a name, and whether it is the whole name, its last word, or only a part."""
+    if not _STATE_OR_SUBJECT.fullmatch(name):
+        roles = [_ROLE_OF.get(word) for word in _words(name) if word not in FILLER_WORDS]
+        for role in filter(None, roles):
+            yield role, "whole" if all(roles) else "last" if role == roles[-1] else "part"
+
+
+def _descend(parent: Path, tag: str, written: str) -> tuple[Path, bool]:
+    """The path inside an element, and whether that element is doubtful."""
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
-    names = " ".join([tag, *(given.get(name, "") for name in ("class", "id", "role", "itemprop"))])
-    roles = {_ROLE_OF.get(word.lower()) for word in _NAME_WORD.findall(_STATE_NAME.sub("", names))}
+    kind = "inline" if tag in INLINE else tag if tag in STRUCTURAL else "custom"
+    names = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
+    names += [tag] * (kind == "custom")
+    found = {hint for name in names for hint in _roles(name)}
+    if kind in _ROLE_OF:
+        found.add((_ROLE_OF[kind], "tag"))
     if "hidden" in given or "display:none" in given.get("style", "").replace(" ", ""):
-        roles.add("furniture")
-    role = next((role for role in reversed(ROLE_WORDS) if role in roles), None)
-    added = {f"role:{role}", f"role:{parent.role}>{role}"} if role else set()
-    # Broken markup can nest thousands of made-up tags, which tell nothing.
-    if len(parent.tokens) < _MAX_PATH_TOKENS:
-        added.add(tag)
-    label = given[LABEL_ATTRIBUTE] == "1" if LABEL_ATTRIBUTE in given else parent.label
-    return Path(tag, parent.tokens | added, role or parent.role, label)
+        found.add(("hidden", "tag"))
+    roles = {role for role, _ in found}
+    hints = frozenset([*roles, *map(":".join, found), f"on:{kind}"])
+    hashed = {zlib.crc32(word.encode()) % NAME_BUCKETS for name in names for word in _words(name)}
+    doubtful = bool(roles - {"story"})
+    path = Path(
+        tag,
+        parent.holder if kind == "inline" else kind,
+        parent.tokens | {kind, *(f"role:{role}" for role in roles)},
+        parent.names | sum(1 << bucket for bucket in hashed),
+        hints if roles else parent.nearest,
+        hints if doubtful else parent.doubts,
+        given[LABEL_ATTRIBUTE] == "1" if LABEL_ATTRIBUTE in given else parent.label,
+    )
+    return path, doubtful
+
+
+class _Splitter:
+    """The blocks of a page so far, its open elements, and the text that is in no block yet."""
+
+    def __init__(self, known_paths: dict):
+        self.known_paths = known_paths
+        self.blocks: list[Block] = []
+        self.elements = [_Element(Path(), 0, 0, Region(0, 0))]
+        self.still_open = Counter()
+        self.pieces, self.linked, self.in_link, self.spaced = [], 0, False, True
+        self.lowest = self.depth_before = 1
+
+    def read_text(self, piece: str) -> None:
+        self.pieces.append(unescape(_ENDLESS_NUMBER.sub("&#0", piece)))
+        self.linked += self.in_link * len(piece.strip())
+
+    def end_block(self, inline: bool = False) -> None:
+        if written := "".join(self.pieces):
+            if text := " ".join(written.split()):
+                path, _, family, region = self.elements[-1]
+                steps = self.depth_before - self.lowest, len(self.elements) - self.lowest
+                linked = min(self.linked / len(text), 1)
+                spaced = self.spaced or written[0].isspace()
+                self.blocks.append(Block(text, path, linked, *steps, family, region, spaced))
+                self.lowest = self.depth_before = len(self.elements)
+            self.pieces, self.linked, self.spaced = [], 0, written[-1].isspace()
+        self.spaced |= not inline
+
+    def leave_element(self) -> None:
+        left = self.elements.pop()
+        self.still_open[left.path.tag] -= 1
+        self.lowest = min(self.lowest, len(self.elements))
+        if left.region is not self.elements[-1].region:
+            left.region.end = len(self.blocks)
+
+    def read_end_tag(self, tag: str) -> None:
+        if tag not in INLINE or self.still_open[tag]:
+            self.end_block(tag in INLINE)
+        left_open = max(self.still_open[tag] - 1, 0)
+        while self.still_open[tag] > left_open:
+            self.leave_element()
+
+    def read_start_tag(self, tag: str, written: str, position: int) -> None:
+        inline = tag in INLINE
+        if not inline:
+            self.end_block()
+            while self.elements[-1].path.holder in IMPLIED_ENDS.get(tag, ("p",)):
+                self.leave_element()
+        if tag in BREAKS or tag in NEVER_OPENED:
+            return
+        parent, known = self.elements[-1], self.known_paths
+        step = parent.path, tag, written
+        path, doubtful = known.get(step) or known.setdefault(step, _descend(*step))
+        if inline:
+            # A plain one within an open one of its name is followed only to match the end tags.
+            if not doubtful and not self.still_open[tag]:
+                return
+            self.end_block(inline=True)
+        region = Region(len(self.blocks)) if doubtful else parent.region
+        place = (parent.start, parent.family) if inline else (position, parent.start)
+        self.elements.append(_Element(path, *place, region))
+        self.still_open[tag] += 1
 
 
 def split_blocks(page: str, known_paths: dict | None = None) -> list[Block]:
     """The blocks of a page in order, with references decoded and white space made single.
 
-    Any string is accepted: unclosed elements end with their parent, and stray end tags are
-    ignored. Pages of one site are split faster if they share the dictionary ``known_paths``.
+    An inline element that may be no part of the story is a block of its own. Any string is
+    accepted, nested however deeply: unclosed elements end with their parent, and stray end tags
+    are ignored. Pages of one site are split faster if they share the dictionary ``known_paths``.
     """
-    known = {} if known_paths is None else known_paths
-    blocks, pieces, paths, still_open, opened_at = [], [], [Path()], Counter(), {}
-    position = linked = 0
-    lowest = depth_before = 1
-    in_link = False
-    while True:
-        found = _MARKUP.search(page, position)
-        if piece := page[position : found.start() if found else None]:
-            pieces.append(unescape(_ENDLESS_NUMBER.sub("&#0", piece)))
-            linked += in_link * len(piece.strip())
-        if found:
-            closing, tag, written = found.groups("")
-            position, tag = found.end(), tag.lower()
-            if tag == "a":
-                in_link = not closing
-            elif tag == "br":
-                pieces.append(" ")
-            elif tag in _END_TAGS and not closing and not written.endswith("/"):
+    splitter, position = _Splitter({} if known_paths is None else known_paths), 0
+    while found := _MARKUP.search(page, position):
+        if position < found.start():
+            splitter.read_text(page[position : found.start()])
+        closing, tag, written = found.groups("")
+        position, tag = found.end(), tag.lower()
+        if tag == "a":
+            splitter.in_link = not closing
+        if tag == "br":
+            splitter.read_text(" ")
+        elif tag in _END_TAGS:
+            if not closing and not written.endswith("/"):
                 position = _END_TAGS[tag].search(page, position).end()
-            if tag in INLINE or tag in _END_TAGS or tag in ("", "br"):
-                continue
-        if pieces and (text := " ".join("".join(pieces).split())):
-            place = depth_before - lowest, len(paths) - lowest, opened_at.get(len(paths) - 1, 0)
-            blocks.append(Block(text, paths[-1], min(linked / len(text), 1), *place))
-            lowest = depth_before = len(paths)
-        if not found:
-            return blocks
-        pieces, linked = [], 0
-        if closing:
-            left_open = still_open[tag] - 1
-            while still_open[tag] > max(left_open, 0):
-                still_open[paths.pop().tag] -= 1
-        else:
-            while paths[-1].tag in IMPLIED_ENDS.get(tag, ("p",)):
-                still_open[paths.pop().tag] -= 1
-        lowest = min(lowest, len(paths))
-        if not closing and tag not in BREAKS:
-            step = paths[-1], tag, written
-            paths.append(known.get(step) or known.setdefault(step, _descend(*step)))
-            still_open[tag] += 1
-            opened_at[len(paths)] = position
+        elif closing:
+            splitter.read_end_tag(tag)
+        elif tag:
+            splitter.read_start_tag(tag, written, position)
+    splitter.read_text(page[position:])
+    splitter.end_block()
+    return splitter.blocks

@@ -2,12 +2,13 @@
 
 Each block is described by a vector of its tag path and one of its hashed words. A bidirectional
 LSTM reads a page's whole sequence of blocks and says which of them belong to the article.
+Class names are only evidence: the training pages include many whose names mislead.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import to_lists
 from themeloom.llm import lstm
 from themeloom.llm.frames import column, lowest_draws
-from themeloom.llm.html_blocks import Block, Path, split_blocks
+from themeloom.llm.html_blocks import NAME_BUCKETS, Block, Path, split_blocks
 from themeloom.llm.page_layouts import example_pages
 from themeloom.llm.texts import hash_strings, map_texts, split_words, valid_text
 
 WORD_BUCKETS = 128
-PATH_TOKENS = 160
 
 _BLOCKS_PER_STEP = 4096
-_NEAREST_ROLE_WEIGHT = 3
+# Hashed words are averaged as if there were this many, so that one collision decides nothing.
+_FEWEST_WORDS = 4
 _STAND_IN_PASSAGE = "A page without text of its own is given this sentence to learn from. " * 10
 
 
@@ -41,47 +41,82 @@ class Training:
     max_pages: int = 200
     max_page_bytes: int = 200_000
     max_blocks: int = 500
-    layouts: int = 1200
+    layouts: int = 2000
     width: int = 24
-    steps: int = 300
+    steps: int = 600
     seed: int = 0
 
 
 def _tokens(path: Path) -> set[str]:
-    return {*path.tokens, f"leaf:{path.tag}", f"nearest:{path.role}"}
+    hints = (*(f"nearest:{h}" for h in path.nearest), *(f"doubt:{h}" for h in path.doubts))
+    return {*path.tokens, *hints, f"leaf:{path.holder}"}
 
 
-def _weights_in_page(pages: Sequence[Sequence[Block]]) -> np.ndarray:
-    """Per block, its unlinked text and that of its family, against the page's fullest family."""
-    rows = []
-    for page in pages:
-        amounts, of_family = [len(b.text) * (1 - b.link_share) for b in page], defaultdict(float)
-        for block, amount in zip(page, amounts):
-            of_family[block.family] += amount
-        fullest = max([1, *of_family.values()])
-        rows += [(own / fullest, of_family[b.family] / fullest) for b, own in zip(page, amounts)]
-    return np.array(rows).reshape(-1, 2)
+def _measures_in_page(page: Sequence[Block]) -> Iterator[tuple]:
+    """Per block, how it and its family compare with the page, and what its region holds.
+
+    The region tells a sidebar from a wrapper that is merely named after one: the wrapper has the
+    page's headline or its fullest family of blocks in it.
+    """
+    amounts, of_family = [len(b.text) * (1 - b.link_share) for b in page], defaultdict(float)
+    for block, amount in zip(page, amounts):
+        of_family[block.family] += amount
+    fullest = max([1, *of_family.values()])
+    undoubted = sum(amount for block, amount in zip(page, amounts) if not block.path.doubts)
+    text, links, headlines, in_fullest = (
+        [*accumulate(values, initial=0)]
+        for values in (
+            amounts,
+            (block.link_share for block in page),
+            (block.path.holder == "h1" for block in page),
+            (of_family[block.family] == fullest for block in page),
+        )
+    )
+    total = max(text[-1], 1)
+    for block, amount in zip(page, amounts):
+        first, end = block.region.first, block.region.end % len(text)
+        yield (
+            amount / fullest,
+            of_family[block.family] / fullest,
+            undoubted / total,
+            (text[end] - text[first]) / total,
+            (links[end] - links[first]) / max(end - first, 1),
+            min(end - first, 6) / 3,
+            headlines[end] > headlines[first],
+            in_fullest[end] > in_fullest[first],
+            end > first and page[first].path.holder in ("h2", "h3", "h4"),
+        )
+
+
+def _measures(pages: Sequence[Sequence[Block]]) -> np.ndarray:
+    return np.array([row for page in pages for row in _measures_in_page(page)], np.float32)
+
+
+def _path_vectors(paths: Sequence[Path], path_tokens: dict[str, int]) -> np.ndarray:
+    tokens = np.zeros((len(paths), len(path_tokens)), np.float32)
+    for row, path in zip(tokens, paths):
+        row[[path_tokens[token] for token in _tokens(path) & path_tokens.keys()]] = 1
+    masks = np.array([path.names for path in paths], np.uint64)
+    names = (masks[:, None] >> np.arange(NAME_BUCKETS, dtype=np.uint64)) & 1
+    return np.hstack([tokens, names / np.maximum(names.sum(axis=1, keepdims=True), _FEWEST_WORDS)])
 
 
 def _block_vectors(
-    blocks: Sequence[Block], weights: np.ndarray, path_tokens: dict[str, int]
+    blocks: Sequence[Block], measures: np.ndarray, path_tokens: dict[str, int]
 ) -> np.ndarray:
     """A row per block: its tag path, its hashed words, and a few measures of its shape."""
-    texts, paths, link_shares, closed, opened, _ = zip(*blocks)
+    texts, paths, link_shares, closed, opened, *_ = zip(*blocks)
     numbers = {}
     path_of_block = [numbers.setdefault(path, len(numbers)) for path in paths]
-    of_path = np.zeros((len(numbers), len(path_tokens)), np.float32)
-    for row, path in zip(of_path, numbers):
-        for token in _tokens(path) & path_tokens.keys():
-            row[path_tokens[token]] = _NEAREST_ROLE_WEIGHT if token.startswith("nearest:") else 1
+    of_path = _path_vectors([*numbers], path_tokens)
     words = split_words(pc.ascii_lower(pa.array(texts, pa.string())))
     cells = words.owner * WORD_BUCKETS + (hash_strings(words.values) % WORD_BUCKETS).astype(int)
     counts = np.bincount(cells, minlength=len(texts) * WORD_BUCKETS).reshape(len(texts), -1)
     lengths = counts.sum(axis=1)
     steps = np.minimum([closed, opened], 3) - 1
     shape = np.array([np.log1p(np.minimum(lengths, 200)) / 3, link_shares, *steps]).T
-    parts = of_path[path_of_block], counts / np.maximum(lengths, 1)[:, None], shape, weights
-    return np.hstack(parts, dtype=np.float32)
+    shares = counts / np.maximum(lengths, _FEWEST_WORDS)[:, None]
+    return np.hstack([of_path[path_of_block], shares, shape, measures], dtype=np.float32)
 
 
 @dataclass(frozen=True)
@@ -93,7 +128,7 @@ class BlockLabeller:
 
     def is_main(self, pages: Sequence[Sequence[Block]]) -> np.ndarray:
         """For the blocks of all pages, end to end, whether each is main text."""
-        blocks, in_page = list(chain.from_iterable(pages)), _weights_in_page(pages)
+        blocks, in_page = list(chain.from_iterable(pages)), _measures(pages)
         inputs = np.empty((len(blocks), self.weights.embedding.shape[1]), np.float32)
         for first in range(0, len(blocks), _BLOCKS_PER_STEP):
             rows = slice(first, first + _BLOCKS_PER_STEP)
@@ -105,23 +140,30 @@ class BlockLabeller:
         """The main blocks of each page, joined by blanks."""
         known_paths = {}
         pages = [split_blocks(page, known_paths) for page in markup.to_pylist()]
-        texts = pa.array([block.text for page in pages for block in page], pa.string())
-        owner, main = np.repeat(np.arange(len(pages)), [*map(len, pages)]), self.is_main(pages)
-        return pc.binary_join(to_lists(texts.filter(main), owner[main], len(pages)), " ")
+        verdicts = iter(self.is_main(pages).tolist())
+        return pa.array([_joined(zip(page, verdicts)) for page in pages], pa.string())
+
 
+def _joined(judged: Iterable[tuple[Block, bool]]) -> str:
+    parts, spaced = [], False
+    for block, is_main in judged:
+        spaced |= block.spaced
+        if is_main:
+            parts += [" " * (spaced and bool(parts)), block.text]
+            spaced = False
+    return "".join(parts)
 
-def _labels(blocks: Sequence[Block]) -> list[bool]:
-    """The labels of a page's own marks, or else those that its landmark elements imply."""
+
+def _labels(blocks: Sequence[Block]) -> list[float]:
+    """The labels of a page's own marks, or else those that its landmark elements imply.
+
+    Names are never believed here: a block of a landmark that any of them doubts has no label.
+    """
     paths = [block.path for block in blocks]
     if any(path.label is not None for path in paths):
-        return [bool(path.label) for path in paths]
+        return [float(bool(path.label)) for path in paths]
     landmark = "article" if any("article" in path.tokens for path in paths) else "main"
-    return [
-        landmark in path.tokens
-        and "role:discussion" not in path.tokens
-        and ("role:furniture" not in path.tokens or path.tag == "h1")
-        for path in paths
-    ]
+    return [0.0 if landmark not in p.tokens else np.nan if p.doubts else 1.0 for p in paths]
 
 
 def train_on(markup: Sequence[str], training: Training) -> BlockLabeller:
@@ -130,14 +172,14 @@ def train_on(markup: Sequence[str], training: Training) -> BlockLabeller:
     passages = [block.text for page in sampled for block in page if not block.link_share]
     layouts = example_pages(passages or [_STAND_IN_PASSAGE], training.layouts, training.seed)
     pages = (*sampled, *map(split_blocks, layouts))
-    taught = [page for page in pages if len(page) <= training.max_blocks and any(_labels(page))]
+    taught = [page for page in pages if len(page) <= training.max_blocks and 1 in _labels(page)]
     blocks = list(chain.from_iterable(taught))
-    uses = Counter(token for block in blocks for token in sorted(_tokens(block.path)))
-    path_tokens = {token: at for at, (token, _) in enumerate(uses.most_common(PATH_TOKENS))}
+    seen = set().union(*map(_tokens, {block.path for block in blocks}))
+    path_tokens = {token: at for at, token in enumerate(sorted(seen))}
     weights = lstm.fit(
-        _block_vectors(blocks, _weights_in_page(taught), path_tokens),
+        _block_vectors(blocks, _measures(taught), path_tokens),
         [*map(len, taught)],
-        np.concatenate([*map(_labels, taught)]),
+        np.concatenate([*map(_labels, taught)], dtype=np.float32),
         training.width,
         training.steps,
         training.seed,

@@ -89,10 +89,13 @@ def probabilities(weights: Weights, inputs: np.ndarray, lengths: np.ndarray) ->
 def gradients(
     weights: Weights, features: np.ndarray, lengths: np.ndarray, labels: np.ndarray
 ) -> Weights:
-    """The gradient of the mean cross-entropy, by backpropagation through time."""
+    """The gradient of the mean cross-entropy, by backpropagation through time.
+
+    An element whose label is NaN is read as context, but adds nothing to the loss.
+    """
     inputs = embed(weights, features)
     steps = list(_steps(weights, inputs, lengths))
-    errors = (_read_out(weights, steps, len(inputs)) - labels) / len(labels)
+    errors = np.nan_to_num(_read_out(weights, steps, len(inputs)) - labels) / len(labels)
     total = Weights(*map(np.zeros_like, weights))
     width = inputs.shape[1]
     by_input = np.zeros((2, *inputs.shape), inputs.dtype)

@@ -1,14 +1,16 @@
 """Labelled training pages: a corpus's own passages, set in the layouts that are common on the web.
 
 A layout names its parts by semantic tags, by classes, or not at all. In the last case only links,
-wording and the neighbouring blocks tell the article from the rest.
+wording and the neighbouring blocks tell the article from the rest. Names may also mislead, as on
+real sites: words that usually mark furniture then stand on the article, around it and within it.
 """
 
 import random
 from collections.abc import Sequence
 from html import escape
+from string import ascii_lowercase
 
-from themeloom.llm.html_blocks import LABEL_ATTRIBUTE
+from themeloom.llm.html_blocks import LABEL_ATTRIBUTE, ROLE_WORDS
 
 # For each part of a page, its semantic tags and its usual class names.
 PART_NAMES = {
@@ -44,12 +46,14 @@ PART_PHRASES = {
 
 _PLAIN_CONTAINERS = "div div div div div section table>tr>td td"
 _LANDMARKS = {"article", "aside", "dialog", "footer", "form", "header", "main", "nav"}
+_DOUBTFUL_WORDS = " ".join(words for role, words in ROLE_WORDS.items() if role != "story").split()
 
 
 class _Layout:
     def __init__(self, passages: Sequence[str], rng: random.Random):
         self.passages, self.rng = passages, rng
-        self.naming = rng.choice(["tags", "classes", "none"])
+        self.naming = rng.choice(["tags", "tags", "classes", "classes", "none"])
+        self.misleading = rng.random() < 0.5
 
     def sometimes(self, chance: float, markup: str) -> str:
         return markup if self.rng.random() < chance else ""
@@ -58,7 +62,20 @@ class _Layout:
         return "".join(make() for _ in range(self.rng.randint(fewest, most)))
 
     def words(self, most: int) -> str:
-        return escape(" ".join(self.rng.choice(self.passages).split()[: self.rng.randint(1, most)]))
+        count = self.rng.randint(1, most)
+        return escape(" ".join(self.rng.choice(self.passages).split(maxsplit=count)[:count]))
+
+    def compound(self, forms: str, word: str | None = None) -> str:
+        """A name that joins a word, by default a doubtful one, with one of the site's own."""
+        own = "".join(self.rng.choices(ascii_lowercase, k=6))
+        return self.rng.choice(forms.split()).format(word or self.rng.choice(_DOUBTFUL_WORDS), own)
+
+    def wrapped(self, chance: float, content: str) -> str:
+        """The content, at times in a wrapper that is named like furniture."""
+        if not self.misleading or self.rng.random() >= chance:
+            return content
+        name = self.compound("{1}-{0} {0}-{1} {1}-{0}-container {0}-wrapper {0}")
+        return self.element("div div div>div form section", content, f' class="{name}"')
 
     def phrase(self, part: str, most: int) -> str:
         return self.sometimes(0.5, self.rng.choice(PART_PHRASES[part])) or self.words(most)
@@ -73,8 +90,14 @@ class _Layout:
         tags, classes = PART_NAMES[name]
         tag = self.rng.choice((tags if self.naming == "tags" else _PLAIN_CONTAINERS).split())
         attributes = "" if label is None else f' {LABEL_ATTRIBUTE}="{label}"'
+        names = [self.sometimes(0.2, self.compound("{1}"))]
         if self.naming != "none" and (tag not in _LANDMARKS or self.rng.random() < 0.3):
-            attributes += f' class="{self.rng.choice(classes.split())}"'
+            usual = self.rng.choice(classes.split())
+            names.append(self.sometimes(0.25, self.compound("{1}-{0} {0}-{1}", usual)) or usual)
+        if self.misleading and name in ("article", "main"):
+            names.append(self.sometimes(0.3, self.compound("{1}-{0} {1}-{0} {0}-{1} {0}")))
+        if any(names):
+            attributes += f' class="{" ".join(names)}"'
         inner = self.sometimes(0.3 * (self.naming != "none"), ' class="content"')
         content = self.sometimes(0.2, self.element("div section", content, inner)) or content
         return self.element(tag, content, attributes)
@@ -113,8 +136,31 @@ class _Layout:
         heading = self.sometimes(0.5, self.element("div h2 h3", self.phrase("comments", 3)))
         return self.part("comments", heading + self.several(comment, 1, 5))
 
+    def inline(self) -> str:
+        """An advert, a control or hidden text within a line, or words of it with such a name."""
+        if self.misleading and self.rng.random() < 0.6:
+            return self.element("a b em span", self.words(4), " class=" + self.compound("{0}-{1}"))
+        advert = self.compound("{0} {0} {1}-{0}", self.rng.choice(ROLE_WORDS["advert"].split()))
+        marks = (f"class={advert}", f"class={advert}", "class=" + self.compound("{0}"), "hidden")
+        attributes = f' {LABEL_ATTRIBUTE}="0" {self.rng.choice(marks)}'
+        return self.element("a ins span span", self.phrase("advert", 40), attributes)
+
+    def chapter(self) -> str:
+        """A part of the article that is named after its subject."""
+        heading = self.sometimes(0.7, self.element("h2 h2 h3", self.words(5)))
+        body = self.several(lambda: self.element("p", self.words(150)), 1, 3)
+        name = self.compound("{0}-{1}")
+        if heading and self.rng.random() < 0.3:
+            name = self.compound("{1}-{0}", self.rng.choice(ROLE_WORDS["furniture"].split()))
+        tags = "section section div" if heading else "section"
+        return self.element(tags, heading + body, f" id={name}")
+
     def passage(self) -> str:
+        if self.misleading and self.rng.random() < 0.1:
+            return self.chapter()
         kind = self.rng.random()
+        if kind < 0.01:
+            return self.element("div div>p p", self.words(60), f' {LABEL_ATTRIBUTE}="0" hidden')
         if kind < 0.06:
             part = self.rng.choice(["advert", "form", "notice", "sharing", "sidebar"])
             return self.box(part, in_article=True)
@@ -127,7 +173,13 @@ class _Layout:
             return self.element("h2 h2 h3 h4 dl>dt figure>figcaption p>a", self.words(8))
         if kind < 0.3:
             return self.element("div section", self.several(self.passage, 1, 4))
+        if kind < 0.32:
+            name = self.compound("{0} {1}-{0}", "comment")
+            remark = self.element("span", self.words(8), f' class="{name}"')
+            return self.element("pre pre>code", f"{self.words(8)} {remark} {self.words(8)}")
         text = self.words(150) + self.sometimes(0.2, f" <a>{self.words(3)}</a> {self.words(30)}")
+        if kind < 0.44:
+            text += f" {self.inline()} {self.sometimes(0.7, self.words(40))}"
         return self.element("blockquote blockquote>p dl>dd div div p p p p p p p p pre", text)
 
     def article(self) -> str:
@@ -142,16 +194,17 @@ class _Layout:
         body = self.sometimes(0.2, self.part("article", body, label=1)) or body
         ending = self.sometimes(0.2, self.box("sharing", in_article=True))
         ending += self.sometimes(0.15, self.comments())
-        return self.part("article", title + body + ending, label=1)
+        return self.wrapped(0.3, self.part("article", title + body + ending, label=1))
 
     def loose_paragraphs(self) -> str:
         """An article that has no element of its own."""
         label = f' {LABEL_ATTRIBUTE}="1"'
         title = self.sometimes(0.6, self.element("h1", self.words(10), label))
-        return title + self.several(lambda: self.element("p", self.words(150), label), 1, 8)
+        body = self.several(lambda: self.element("p", self.words(150), label), 1, 8)
+        return self.wrapped(0.8, title + body)
 
     def page(self) -> str:
-        article = self.sometimes(0.08, self.loose_paragraphs()) or self.article()
+        article = self.loose_paragraphs() if self.rng.random() < 0.14 else self.article()
         menu = self.sometimes(0.9, self.part("menu", self.links(2)))
         header = self.part("header", self.element("div div>a h1 h1>a p", self.words(4)) + menu)
         before = [self.sometimes(0.5, header) or menu]
@@ -161,8 +214,9 @@ class _Layout:
             side.insert(self.rng.randint(0, len(side)), self.sometimes(0.35, self.box(part)))
         middle = before.pop() + article + after.pop(0)
         middle = self.sometimes(0.4, self.part("main", middle, label=None)) or middle
-        page = "".join([*before, middle, *after, self.sometimes(0.85, self.box("footer"))])
-        page = self.sometimes(0.2, self.element("div div div div>div form table>tr", page)) or page
+        page = "".join([*before, self.wrapped(0.15, middle), *after])
+        page = self.wrapped(0.1, page + self.sometimes(0.85, self.box("footer")))
+        page = self.sometimes(0.2, self.element("div div div>div form form table>tr", page)) or page
         return self.sometimes(0.05, article) or page
 
 
