@@ -83,6 +83,10 @@ def _placeholder(rng: random.Random) -> str:
     return rng.choice([*forms, "changeme", "example", "required", "1234567890", "abcdefgh12345678"])
 
 
+def _mailbox(rng: random.Random) -> str:
+    return f"{_word(rng, 3)}.{_word(rng, 5)}{rng.choice(['', '', rng.randint(1, 99)])}"
+
+
 def _uuid(rng: random.Random) -> str:
     return str(uuid.UUID(int=rng.getrandbits(128), version=4))
 
@@ -95,7 +99,8 @@ def _web_token(rng: random.Random) -> str:
 def _private_key(rng: random.Random) -> str:
     name = rng.choice(["{}", "RSA {}", "EC {}", "OPENSSH {}", "PGP {} BLOCK"]).format("PRIVATE KEY")
     cipher = ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-256-CBC,{_drawn(HEX, 32)(rng).upper()}", ""]
-    lines = [f"-----BEGIN {name}-----", *rng.choice([[], [], cipher])]
+    remark = " ".join(["Comment:", *(_word(rng, 3) for _ in range(rng.choice([2, 20, 150])))])
+    lines = [f"-----BEGIN {name}-----", *rng.choice([[], [], cipher, [remark], [remark]])]
     lines += [_drawn(BASE64, 64)(rng) for _ in range(rng.randint(1, 6))]
     if rng.random() < 0.8:
         lines.append(f"-----END {name}-----")
@@ -106,6 +111,17 @@ def _dotted_key(rng: random.Random) -> str:
     return ".".join(_drawn(BASE62, *lengths)(rng) for lengths in ((2, 4, 24), (6, 22), (27, 43)))
 
 
+def _hook_token(rng: random.Random) -> str:
+    team = _drawn(string.ascii_uppercase + string.digits, 8, 10)
+    owner = rng.choice([f"T{team(rng)}/B{team(rng)}/", f"{rng.getrandbits(60)}/", ""])
+    return owner + rng.choice([_drawn(BASE62, 24, 32, 68), _drawn(HEX, 32)])(rng)
+
+
+def _weak_password(rng: random.Random) -> str:
+    """A word and a number: a real password in a site's settings, and a stand-in in its tests."""
+    return _word(rng, 6).title() + str(rng.randint(10, 9999)) + rng.choice("!#$")
+
+
 def _in_prose(_: random.Random) -> str:
     return "{}"
 
@@ -123,7 +139,8 @@ _VENDOR_KEY = _any_of(
     _drawn(string.ascii_uppercase, 16, prefixes=("AKIA", "ASIA")),
     _drawn(BASE62, 24, 36, 48, prefixes=("ghp_", "gho_", "glpat-", "hf_", "sk-", "sk_live_")),
     _drawn(BASE62 + "-_", 35, 46, prefixes=("AIza", "xoxb-", "xoxp-")),
-    _any_of(_web_token, _private_key),
+    _web_token,
+    _private_key,
 )
 _DIGEST = _any_of(_drawn(HEX, 12, 16, 18, 20, 24, 32, 40, 64), _drawn(HEX, 32, 40, 64), _uuid)
 _RANDOM = _any_of(_drawn(BASE62, 16, 20, 24, 32, 48), _drawn(BASE64, 40, 43, 86), _dotted_key)
@@ -132,20 +149,28 @@ _NUMBER = _drawn(string.digits, 8, 10, 13, 16, 16, 19)
 _HARMLESS = _any_of(_long_word, _long_word, _identifier, _NUMBER)
 _AS_CREDENTIAL = _assigned_to(CREDENTIAL_NAMES)
 _AS_DIGEST = _any_of(_assigned_to(DIGEST_NAMES), _written(*(f"{n} {{}}" for n in DIGEST_NAMES)))
+_IN_ADDRESS = _written("postgres://admin:{}@db", "redis://:{}@cache:6379", "ftp://anna:{}@host/in")
+_IN_WEBHOOK = _written("https://hooks.chat.com/services/{}", '"https://chat.com/api/webhooks/{}"')
+_ANY_PATH = PATHS + SAMPLE_PATHS
 
 # How often a kind of finding is drawn, whether it is a secret, its value, its setting, its paths.
+# The path decides only about weak passwords; a random value is a secret wherever it lies.
 _KINDS = (
-    (4, True, _VENDOR_KEY, _any_of(_in_prose, _in_prose, _AS_CREDENTIAL), PATHS + SAMPLE_PATHS),
-    (4, True, _any_of(_DIGEST, _DIGEST, _RANDOM), _AS_CREDENTIAL, PATHS),
-    (1, True, _PASSWORD, _any_of(_AS_CREDENTIAL, _written("postgres://admin:{}@db")), PATHS),
-    (1, True, _any_of(_DIGEST, _RANDOM), _written("Bearer {}", "the password is {}"), PATHS),
-    (3, False, _HARMLESS, _in_prose, PATHS),
-    (1, False, _HARMLESS, _assigned_to(OTHER_NAMES), PATHS),
-    (1, False, _DIGEST, _any_of(_in_prose, _assigned_to(OTHER_NAMES)), PATHS),
-    (2, False, _any_of(_DIGEST, _RANDOM), _AS_DIGEST, PATHS + SAMPLE_PATHS),
-    (2, False, _any_of(_placeholder, _identifier, _long_word), _AS_CREDENTIAL, PATHS),
-    (1, False, _pointer, _AS_CREDENTIAL, PATHS),
-    (1, False, _any_of(_PASSWORD, _DIGEST, _RANDOM), _AS_CREDENTIAL, SAMPLE_PATHS),
+    (4, True, _VENDOR_KEY, _any_of(_in_prose, _in_prose, _AS_CREDENTIAL), _ANY_PATH),
+    (5, True, _any_of(_DIGEST, _DIGEST, _RANDOM), _AS_CREDENTIAL, _ANY_PATH),
+    (2, True, _PASSWORD, _any_of(_AS_CREDENTIAL, _IN_ADDRESS), _ANY_PATH),
+    (1, True, _any_of(_DIGEST, _RANDOM), _written("Bearer {}", "the password is {}"), _ANY_PATH),
+    (1, True, _hook_token, _IN_WEBHOOK, _ANY_PATH),
+    (0.5, True, _weak_password, _AS_CREDENTIAL, PATHS),
+    (0.5, False, _weak_password, _AS_CREDENTIAL, SAMPLE_PATHS),
+    (3, False, _HARMLESS, _in_prose, _ANY_PATH),
+    (1, False, _HARMLESS, _assigned_to(OTHER_NAMES), _ANY_PATH),
+    (1, False, _DIGEST, _any_of(_in_prose, _assigned_to(OTHER_NAMES)), _ANY_PATH),
+    (2, False, _any_of(_DIGEST, _RANDOM), _AS_DIGEST, _ANY_PATH),
+    (2, False, _any_of(_placeholder, _identifier, _long_word), _AS_CREDENTIAL, _ANY_PATH),
+    (1, False, _pointer, _AS_CREDENTIAL, _ANY_PATH),
+    (0.5, False, _any_of(_placeholder, _identifier), _IN_WEBHOOK, _ANY_PATH),
+    (0.5, False, _mailbox, _written("mailto:{}@example.com"), _ANY_PATH),
 )
 
 

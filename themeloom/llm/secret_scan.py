@@ -10,7 +10,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,37 +42,45 @@ VENDOR_PREFIXES = (
 )
 CREDENTIAL_WORDS = "auth(?!or\\b)|bearer|credential|key|pass|pwd|secret|token"
 DIGEST_WORDS = "checksum|commit|digest|etag|hash|integrity|md5|revision|sha-?\\d|uuid|_id\\b"
-SAMPLE_PATH_WORDS = "example|fixture|mock|sample|spec|test|\\.lock"
-SETTINGS_PATH_WORDS = "\\.env|\\.ini|\\.json|\\.properties|\\.ya?ml|config|secret|settings"
+# Whole words of a path, between its slashes, dots, hyphens and underscores.
+SAMPLE_PATH_WORDS = "examples?|fixtures?|lock|mocks?|samples?|specs?|tests?"
+SETTINGS_PATH_WORDS = "configs?|env|ini|json|properties|secrets?|settings|ya?ml"
 
 _RUN = "[A-Za-z0-9+/_-]"
 _VALUE = r"[\w!#$%*+/@^~-]"
 _KEY_NAME = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?"
 _LINE_BREAK = r"(?:\s|\\[nr])++"
-_KEY_HEADER = r"(?:Proc-Type|DEK-Info): [\w,-]++|(?:Comment|Version): [^\r\n\\]{0,200}+"
+_KEY_HEADER = r"(?:Proc-Type|DEK-Info): [\w,-]++|(?:Comment|Version): (?:[^\r\n\\-]++|-(?!----))*+"
 # A key file, also as a string with escaped line breaks, up to its end mark or its last long line.
 _KEY_BLOCK = (
     rf"-----BEGIN {_KEY_NAME}-----(?:{_LINE_BREAK}(?:{_KEY_HEADER}))*+"
     rf"(?:[A-Za-z0-9+/=\s\\]*+-----END {_KEY_NAME}-----|(?:{_LINE_BREAK}[A-Za-z0-9+/=]{{20,}}+)++)"
 )
 _AFTER_ANY_NAME = r"""(?<=[=:][ \t]{0,2}["']?)(?!//)"""
+_NAME_END = rf"""\w{{0,{CONTEXT_CHARS}}}["']?"""
 # The short look back comes first, and spares the words of prose the long one.
 _AFTER_CREDENTIAL_NAME = (
     r"""(?<=[=:>"']|[=:> \t][ \t])(?!\w{0,16}:?//)"""
-    rf"""(?<=(?i:{CREDENTIAL_WORDS})\w{{0,16}}["']?[ \t]{{0,16}}[=:>]{{1,2}}[ \t]{{0,16}}["']?)"""
+    rf"""(?<=(?i:{CREDENTIAL_WORDS}){_NAME_END}[ \t]{{0,16}}[=:>]{{1,2}}[ \t]{{0,16}}["']?)"""
 )
 _QUOTED = r"""(?<=")[!#-~]{8,}+(?=")|(?<=')[!-&(-~]{8,}+(?=')"""
 _DOTTED = rf"(?=[.{_VALUE}]{{8}}){_VALUE}++(?:\.{_VALUE}++)*+={{0,2}}"
-# A web token, the password of a URL, a credential's whole value, any assigned value, or a long run.
+# The folders of a webhook's address after which its token begins.
+_HOOK_FOLDER = "(?:[Hh]ooks?|com/services)/"
+_HOOK_TOKEN = f"(?<=/)(?<={_HOOK_FOLDER}){_RUN}{{16,}}+"
+_NO_HOOK_AHEAD = f"(?!{_RUN}*?{_HOOK_FOLDER}{_RUN}{{16}})"
+# A web token, the password of a URL with slashes or with dots, a credential's whole value, any
+# assigned value, or a long run.
 _SHAPES = (
     rf"eyJ{_RUN}{{8,}}+\.{_RUN}{{8,}}+\.{_RUN}{{8,}}+",
     rf"{_AFTER_ANY_NAME}[\w!#$%*+/^~-]{{8,}}+(?=@[\w.-]++(?![!#$%*@]))",
+    r"(?<=[\w/]:)[\w!$%&*+.^~-]{8,}+(?=@[\w.-]++(?![!#$%*@]))",
     rf"{_AFTER_CREDENTIAL_NAME}(?:{_QUOTED}|{_DOTTED})",
     rf"{_AFTER_ANY_NAME}{_VALUE}{{8,}}+={{0,2}}",
-    rf"{_RUN}{{20,}}+={{0,2}}",
-    rf"(?={_RUN}{{16}})[A-Za-z+/_-]*+\d{_RUN}*+={{0,2}}",
+    rf"(?={_RUN}{{20}}){_NO_HOOK_AHEAD}{_RUN}++={{0,2}}",
+    rf"(?={_RUN}{{16}}){_NO_HOOK_AHEAD}[A-Za-z+/_-]*+\d{_RUN}*+={{0,2}}",
 )
-CANDIDATE = rf"{_KEY_BLOCK}|(?<!{_RUN})(?=[!#-~]{{8}})(?:{'|'.join(_SHAPES)})"
+CANDIDATE = rf"{_KEY_BLOCK}|{_HOOK_TOKEN}|(?<!{_RUN})(?=[!#-~]{{8}})(?:{'|'.join(_SHAPES)})"
 
 _TREE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 _SUM_STRIDE = 256
@@ -103,6 +111,9 @@ def _features(finding: str) -> str:
     def holds(text: str, pattern: str) -> str:
         return f"{text} RLIKE {_quoted(pattern)}"
 
+    def in_path(words: str) -> str:
+        return holds(path, rf"(?i)(?<!\pL)(?:{words})(?!\pL)")
+
     def just_before(words: str) -> str:
         return holds(before, rf"(?i)(?:{words})\w*\W*(?:is\W+)?$")
 
@@ -117,9 +128,9 @@ def _features(finding: str) -> str:
         "hexadecimal digits": share("[0-9A-Fa-f]"),
         "dictionary coverage": share("(?i)" + "|".join(sorted(DICTIONARY, key=len, reverse=True))),
         "vendor prefix": holds(value, f"^(?:{'|'.join(VENDOR_PREFIXES)})"),
-        "path of samples": holds(path, f"(?i){SAMPLE_PATH_WORDS}"),
-        "path of settings": holds(path, f"(?i){SETTINGS_PATH_WORDS}"),
-        "credential word before": just_before(rf"{CREDENTIAL_WORDS}|://[\w.-]+:"),
+        "path of samples": in_path(SAMPLE_PATH_WORDS),
+        "path of settings": in_path(SETTINGS_PATH_WORDS),
+        "credential word before": just_before(rf"{CREDENTIAL_WORDS}|://[\w.-]*:|hook\S*/"),
         "digest word before": just_before(DIGEST_WORDS),
         "credential word after": holds(after, f"(?i){CREDENTIAL_WORDS}"),
         "assigned": holds(before, r"""[=:>]\s*["']?$"""),
@@ -140,12 +151,24 @@ class Forest:
 
     trees: tuple[str, ...]
 
+    @classmethod
+    def of(cls, model: RandomForestClassificationModel) -> "Forest":
+        """The trees of a model that was fitted on ``describe_findings``."""
+        lines = _TREE_LINE.finditer(model.toDebugString)
+        return cls(tuple(_tree_vote(lines) for _ in range(model.getNumTrees)))
+
     def score(self, finding: str) -> str:
         """SQL for the share of the trees that take a finding for a secret."""
         votes = f"aggregate(array({', '.join(self.trees)}), 0, (votes, vote) -> votes + vote)"
         return _let(f"{votes} / {len(self.trees)}", x=_features(finding))
 
 
+def describe_findings(findings: DataFrame) -> DataFrame:
+    """Add the ``features`` of each row's struct ``finding``, and ``is_secret`` as its ``label``."""
+    features = array_to_vector(F.expr(_features("finding")))
+    return findings.withColumns({"features": features, "label": F.expr("double(is_secret)")})
+
+
 def fit_forest(
     findings: DataFrame, trees: int = 21, depth: int = 8, max_findings: int = 100_000, seed: int = 0
 ) -> Forest:
@@ -159,14 +182,11 @@ def fit_forest(
         .withColumn("draw", F.xxhash64(F.lit(seed), "finding"))
     )
     drawn = lowest_draws(usable, max_findings, usable.count())
-    features = array_to_vector(F.expr(_features("finding"))).alias("features")
-    examples = materialize(drawn.select(features, F.expr("double(is_secret) AS label")))
+    examples = materialize(describe_findings(drawn).select("features", "label"))
     if examples.select("label").distinct().count() < 2:
         raise ValueError("the labelled findings must hold both secrets and false positives")
     learner = RandomForestClassifier(minInstancesPerNode=2, featureSubsetStrategy="0.4", seed=seed)
-    model = learner.setParams(numTrees=trees, maxDepth=depth).fit(examples)
-    lines = _TREE_LINE.finditer(model.toDebugString)
-    return Forest(tuple(_tree_vote(lines) for _ in range(trees)))
+    return Forest.of(learner.setParams(numTrees=trees, maxDepth=depth).fit(examples))
 
 
 def _over_candidates(body: str, scanned: str, **values: str) -> str:
