@@ -15,12 +15,13 @@ from tests.support import as_tuples, assert_same
 from themeloom.llm import jobs
 from themeloom.llm.mixing import (
     Mixture,
+    drop_surplus,
     earliest_deadline_first,
     levelled_weights,
     mixed_documents,
     schedule_sources,
 )
-from themeloom.llm.pfair import Period
+from themeloom.llm.pfair import Period, merge_summaries, schedule_period
 from themeloom.runtime import small_frame
 
 SOURCED = "doc_id bigint, text string, source string"
@@ -90,6 +91,7 @@ def test_mixed_documents_come_in_order_whatever_the_partitioning(spark):
     assert len(rows) == 4 * documents.where("source = 'c'").count()
     assert largest_deviation([row[2] for row in rows], {"a": 0.5, "b": 0.25, "c": 0.25}) < 1
     assert as_tuples(mixed_documents(documents.repartition(5), mixture, size=F.lit(1))) == rows
+    assert_same(drop_surplus(documents, mixture, size=F.lit(1)), rows)
 
 
 def test_levelling_cuts_only_the_largest_sources():
@@ -129,6 +131,24 @@ def test_ranges_of_any_size_give_the_schedule_of_a_single_run(sources, blocks):
     assert len(served) == sum(map(min, sources))
 
 
+@given(st.lists(st.tuples(*[st.integers(1, 60)] * 2), min_size=1, max_size=8), st.integers(1, 9))
+def test_merged_summaries_are_those_of_the_joined_range(sources, blocks):
+    period = Period(*zip(*sources))
+    ranges = list(period.ranges(blocks))
+    for joined in (ranges[first : first + 3] for first in range(len(ranges))):
+        rows, stop = [row for slots in joined for row in period.free_slots(slots)], joined[-1].stop
+        assert [*merge_summaries(rows, stop)] == [*period.free_slots(range(joined[0].start, stop))]
+
+
+def test_a_tree_of_several_levels_gives_the_plain_schedule(spark):
+    quotas = [1, 2, 3, 7, 19, 101, 997, 1300, 1701]
+    period = Period(quotas, quotas)
+    turns = schedule_period(spark, period, 1, fan_in=3).select("slot", "source_no", "turn")
+    weights = {source: Fraction(quota, period.length) for source, quota in enumerate(quotas)}
+    expected = [(at, *turn) for at, turn in enumerate(plain_schedule(weights, period.length))]
+    assert sorted(as_tuples(turns)) == expected
+
+
 def test_weights_without_a_short_period_are_met_exactly(spark, little_broadcast):
     wanted = {"a": math.pi, "b": math.sqrt(2), "c": math.e / 10**7}
     mixture = Mixture(wanted, block_size=20, resolution=100)
@@ -155,5 +175,6 @@ def test_odd_rows_and_an_empty_table(spark):
     assert_same(mixed_documents(documents, Mixture(keep_share=1)), rows)
     assert schedule_sources(documents, Mixture({})).where("in_mix").count() == 0
     assert mixed_documents(documents.limit(0)).count() == 0
+    assert_same(drop_surplus(documents, Mixture({"a": 1, None: 1})), rows[:5])
     with pytest.raises(ValueError):
         Mixture({"a": -1})

@@ -18,7 +18,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.llm.frames import column, unused_name
+from themeloom.llm.frames import column, joinable, unused_name
 from themeloom.llm.pfair import Period, schedule_period
 from themeloom.operators.ordering import sort_in_ranges, total_before
 from themeloom.operators.sharing import collect_bounded
@@ -160,7 +160,8 @@ def schedule_sources(
     return (
         total_before(ranged, "source_no", "at", "size", "before")
         .withColumn("block", F.explode_outer(F.expr(f"IF(turns > 0, {blocks}, NULL)")))
-        .withColumn("turn", F.expr("block % turns"))
+        # Sources that stay out match no turn; their draws keep them from sharing one join key.
+        .withColumn("turn", F.expr("coalesce(block % turns, at.draw)"))
         .join(turns.joinable, ["source_no", "turn"], "left")
         .withColumn("slot", F.expr(f"{period_start} + slot"))
         .withColumn("start", F.expr(f"greatest(block * {block_size} - before, 0)"))
@@ -181,6 +182,19 @@ def schedule_sources(
     )
 
 
+def _with_places(
+    documents: DataFrame, mixture: Mixture, id_column: str, source_column: str, size: Column | None
+) -> tuple[DataFrame, DataFrame]:
+    """The documents with a key, and each key with its place in the mix, or null for the surplus."""
+    size = _characters() if size is None else size
+    key, place = unused_name(documents, "document_key"), unused_name(documents, "place")
+    identity = F.struct(column(id_column).alias("id"), column(source_column).alias("source"), size)
+    keyed = documents.withColumn(key, F.unhex(F.md5(F.to_json(identity))))
+    position = F.when(F.col("in_mix"), F.col("slot") * mixture.block_size + F.col("offset"))
+    first_parts = schedule_sources(keyed, mixture, key, source_column, size).where("start = 0")
+    return keyed, first_parts.groupBy(key).agg(F.min(position).alias(place))
+
+
 def mixed_documents(
     documents: DataFrame,
     mixture: Mixture = Mixture(),
@@ -193,14 +207,24 @@ def mixed_documents(
     Rows that agree in id, source and size, nulls included, go together at the place of the first.
     See ``schedule_sources`` for the rest.
     """
-    size = _characters() if size is None else size
-    key, place = unused_name(documents, "document_key"), unused_name(documents, "place")
-    identity = F.struct(column(id_column).alias("id"), column(source_column).alias("source"), size)
-    keyed = documents.withColumn(key, F.unhex(F.md5(F.to_json(identity))))
-    places = materialize(
-        schedule_sources(keyed, mixture, key, source_column, size)
-        .where("in_mix AND start = 0")
-        .groupBy(key)
-        .agg(F.min(F.col("slot") * mixture.block_size + F.col("offset")).alias(place))
-    )
-    return keyed.join(places, key).orderBy(place).select(*map(column, documents.columns))
+    keyed, places = _with_places(documents, mixture, id_column, source_column, size)
+    key, place = places.columns
+    mixed = keyed.join(materialize(places.dropna()), key)
+    return mixed.orderBy(place).select(*map(column, documents.columns))
+
+
+def drop_surplus(
+    documents: DataFrame,
+    mixture: Mixture = Mixture(),
+    id_column: str = "doc_id",
+    source_column: str = "source",
+    size: Column | None = None,
+) -> DataFrame:
+    """The rows of ``mixed_documents`` where they lie, for when a later step sets the order.
+
+    No text is shuffled as long as the keys of the surplus fit a broadcast.
+    """
+    keyed, places = _with_places(documents, mixture, id_column, source_column, size)
+    key, place = places.columns
+    surplus = joinable(places.where(F.col(place).isNull()).select(key))
+    return keyed.join(surplus, key, "left_anti").select(*map(column, documents.columns))

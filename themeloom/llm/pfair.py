@@ -2,24 +2,52 @@
 
 A range depends on the earlier ones only through the blocks that still wait when it begins, at most
 one per source. A block that is due after a range's end gets only slots that the blocks due within
-it leave free. So tasks first count the free slots, the waiting blocks are passed from range to
-range by these counts alone, and then every range is scheduled by itself. The result equals that of
-a single run over all slots.
+it leave free. So a range is summed up by its counts of free slots, and successive summaries merge
+into one of the same form. They are merged up a tree, the waiting blocks are handed down it, and
+then every range is scheduled by itself. The result equals that of a single run over all slots, and
+neither the driver nor any task holds anything that grows with the number of blocks.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from heapq import heapify, heappop, heappush, merge
-from itertools import islice
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from themeloom.functions.arrays import Batches
 from themeloom.runtime import materialize
 
+FAN_IN = 32
+
+Summary = Iterable[Sequence[int]]
+
+_NO_BLOCK = -1
 _BATCH_ROWS = 10_000
 # Ranges grow with the number of sources, so that few of their blocks are passed on.
 _RANGE_BLOCKS_PER_SOURCE = 32
+_RANGES_PER_TASK = 64
+_SUMMARIES = "node bigint, summary binary"
+_TURN = ("source_no", "turn", "slot", "release", "deadline")
+
+
+class Ranges(Sequence):
+    """Ranges of slots up to ``end``, held as stretches of equally spaced ``starts``."""
+
+    def __init__(self, stretches: Sequence[range], end: int):
+        self._stretches, self._end = stretches, end
+        self._firsts = [*accumulate(map(len, stretches), initial=0)]
+
+    def __len__(self) -> int:
+        return self._firsts[-1]
+
+    def __getitem__(self, number: int) -> range:
+        at = bisect_right(self._firsts, number) - 1
+        start = self._stretches[at][number - self._firsts[at]]
+        return range(start, min(start + self._stretches[at].step, self._end))
 
 
 class Period:
@@ -35,16 +63,18 @@ class Period:
     def deadline(self, source: int, block: int) -> int:
         return -(-(block + 1) * self.length // self.quotas[source])
 
-    def ranges(self, blocks: int) -> Iterator[range]:
+    def ranges(self, blocks: int) -> Ranges:
         """Successive ranges of slots that release at most ``blocks``, plus one per source."""
         ends = [self.deadline(source, count - 1) for source, count in enumerate(self.turns)]
-        start = 0
-        while rate := sum(quota for quota, end in zip(self.quotas, ends) if end > start):
-            stop = min(start + blocks * self.length // rate, max(ends))
-            yield range(start, stop)
-            start = stop
-
-    def free_slots(self, slots: range) -> Iterator[tuple[int, int | None, int | None]]:
+        stretches, start, rate = [], 0, self.length
+        for end, quota in sorted(zip(ends, self.quotas)):
+            if starts := range(start, end, blocks * self.length // rate):
+                stretches.append(starts)
+                start = starts[-1] + starts.step
+            rate -= quota
+        return Ranges(stretches, max(ends, default=0))
+
+    def free_slots(self, slots: range) -> Summary:
         """The deadline and source of each block that is released in a range and due after it.
 
         Each comes after the number of slots left free since the one before. A last row without a
@@ -59,15 +89,15 @@ class Period:
             else:
                 yield free, deadline, source
                 free = 0
-        yield free + slots.stop - reached, None, None
+        yield free + slots.stop - reached, _NO_BLOCK, _NO_BLOCK
 
-    def waiting(self, free_slots: Iterable[Sequence]) -> Iterator[bytes]:
-        """From the ``free_slots`` of successive ranges, a bit per source that waits after each."""
-        ready = []
+    def waiting(self, free_slots: Summary, slot: int = 0, waiting: bytes = b"") -> Iterator[bytes]:
+        """A bit per source that waits after each of the summed-up ranges from ``slot`` on."""
+        ready = [block[:2] for block in self._ready(slot, waiting)]
         for free, deadline, source in free_slots:
             for _ in range(min(free, len(ready))):
                 heappop(ready)
-            if source is None:
+            if source == _NO_BLOCK:
                 waits = np.zeros(len(self.quotas), bool)
                 waits[[number for _, number in ready]] = True
                 yield np.packbits(waits).tobytes()
@@ -76,11 +106,7 @@ class Period:
 
     def schedule(self, slots: range, waiting: bytes = b"") -> Iterator[tuple[int, int, int]]:
         """The source, block and slot of all that is served in a range."""
-        ready, slot = [], slots.start
-        for source in np.flatnonzero(np.unpackbits(np.frombuffer(waiting, np.uint8))).tolist():
-            block = self._released_before(source, slot) - 1
-            ready.append((self.deadline(source, block), source, block))
-        heapify(ready)
+        ready, slot = self._ready(slots.start, waiting), slots.start
         for arrival in self._arrivals(slots):
             for at in range(slot, min(arrival[0], slot + len(ready))):
                 yield *heappop(ready)[1:], at
@@ -89,6 +115,15 @@ class Period:
         for at in range(slot, min(slots.stop, slot + len(ready))):
             yield *heappop(ready)[1:], at
 
+    def _ready(self, slot: int, waiting: bytes) -> list[tuple[int, int, int]]:
+        """A heap of the deadline, source and block of all that waits when a slot begins."""
+        ready = []
+        for source in np.flatnonzero(np.unpackbits(np.frombuffer(waiting, np.uint8))).tolist():
+            block = self._released_before(source, slot) - 1
+            ready.append((self.deadline(source, block), source, block))
+        heapify(ready)
+        return ready
+
     def _released_before(self, source: int, slot: int) -> int:
         return min(-(-slot * self.quotas[source] // self.length), self.turns[source])
 
@@ -101,35 +136,78 @@ class Period:
         return merge(*map(of, range(len(self.quotas))))
 
 
-def _in_tasks(
-    spark: SparkSession, count: int, rows_of: Callable[[int], Iterable[tuple]], names: list[str]
-) -> DataFrame:
-    """The rows of whole numbers that each number below ``count`` gives, in order."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for n in batch["id"].to_pylist() for row in rows_of(n))
-        while some := list(islice(rows, _BATCH_ROWS)):
-            yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*some)], names)
+def merge_summaries(free_slots: Summary, stop: int) -> Summary:
+    """The ``free_slots`` of successive ranges that end at ``stop``, as those of a single range."""
+    due = spare = 0
+    for free, deadline, source in free_slots:
+        due, spare = max(due - free, 0), spare + max(free - due, 0)
+        if deadline > stop:
+            yield spare, deadline, source
+            spare = 0
+        elif source != _NO_BLOCK:
+            due += 1
+    yield spare, _NO_BLOCK, _NO_BLOCK
 
-    tasks = max(min(count, spark.sparkContext.defaultParallelism), count // 64, 1)
-    schema = ", ".join(f"{name} bigint" for name in names)
-    return spark.range(count, numPartitions=tasks).mapInArrow(run, schema)
 
+def _summary_row(node: int, summary: Summary) -> pa.RecordBatch:
+    return pa.record_batch({"node": [node], "summary": [np.array([*summary], np.int64).tobytes()]})
 
-def schedule_period(spark: SparkSession, period: Period, range_blocks: int) -> DataFrame:
-    """The ``slot``, ``release`` and ``deadline`` of every ``turn`` of every ``source_no``."""
-    ranges = [*period.ranges(max(range_blocks, _RANGE_BLOCKS_PER_SOURCE * len(period.quotas)))]
-    waiting = [b""]
 
-    def free_slots(number: int) -> Iterator[tuple]:
-        return period.free_slots(ranges[number])
+def _read_summaries(nodes: pa.Table) -> Summary:
+    for packed in nodes.sort_by("node")["summary"]:
+        yield from np.frombuffer(packed.as_py(), np.int64).reshape(-1, 3).tolist()
 
-    def turns(number: int) -> Iterator[tuple]:
-        for source, turn, slot in period.schedule(ranges[number], waiting[number]):
-            yield source, turn, slot, period.release(source, turn), period.deadline(source, turn)
 
+def _waiting_blocks(
+    nodes: DataFrame, period: Period, ranges: Ranges, fan_in: int, span: int = 1
+) -> DataFrame:
+    """What is ``waiting`` when each ``node`` begins, from the summaries of ``span`` ranges each."""
+
+    def merge_children(children: pa.Table) -> pa.Table:
+        parent = children["parent"][0].as_py()
+        stop = ranges[min((parent + 1) * fan_in * span, len(ranges)) - 1].stop
+        return pa.table(_summary_row(parent, merge_summaries(_read_summaries(children), stop)))
+
+    def hand_down(children: pa.Table) -> pa.Table:
+        first, before = children["parent"][0].as_py() * fan_in, children["waiting"][0].as_py()
+        after = period.waiting(_read_summaries(children), ranges[first * span].start, before)
+        waiting = [before, *after][:-1]
+        return pa.table({"node": first + np.arange(len(waiting)), "waiting": waiting})
+
+    level = materialize(nodes).withColumn("parent", F.expr(f"node div {fan_in}"))
+    if span * fan_in < len(ranges):
+        parents = level.groupBy("parent").applyInArrow(merge_children, _SUMMARIES)
+        above = _waiting_blocks(parents, period, ranges, fan_in, span * fan_in)
+        level = level.join(above.withColumnRenamed("node", "parent"), "parent")
+    else:
+        level = level.withColumn("waiting", F.expr("X''"))
+    return level.groupBy("parent").applyInArrow(hand_down, "node bigint, waiting binary")
+
+
+def schedule_period(
+    spark: SparkSession, period: Period, range_blocks: int, fan_in: int = FAN_IN
+) -> DataFrame:
+    """The ``slot``, ``release`` and ``deadline`` of every ``turn`` of every ``source_no``."""
+    ranges = period.ranges(max(range_blocks, _RANGE_BLOCKS_PER_SOURCE * len(period.quotas)))
+
+    def summarise(batches: Batches) -> Batches:
+        for node in (node for batch in batches for node in batch["node"].to_pylist()):
+            yield _summary_row(node, period.free_slots(ranges[node]))
+
+    def serve(batches: Batches) -> Batches:
+        turns = (
+            (source, turn, slot, period.release(source, turn), period.deadline(source, turn))
+            for batch in batches
+            for row in batch.to_pylist()
+            for source, turn, slot in period.schedule(ranges[row["node"]], row["waiting"])
+        )
+        while some := list(islice(turns, _BATCH_ROWS)):
+            yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*some)], _TURN)
+
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(min(len(ranges), cores), len(ranges) // _RANGES_PER_TASK, 1)
+    nodes = spark.range(len(ranges), numPartitions=tasks).selectExpr("id AS node", "X'' AS waiting")
     if len(ranges) > 1:
-        free = _in_tasks(spark, len(ranges) - 1, free_slots, ["free", "deadline", "source_no"])
-        waiting += period.waiting(materialize(free).toLocalIterator())
-    names = ["source_no", "turn", "slot", "release", "deadline"]
-    return _in_tasks(spark, len(ranges), turns, names)
+        summaries = nodes.mapInArrow(summarise, _SUMMARIES)
+        nodes = _waiting_blocks(summaries, period, ranges, fan_in).repartition(tasks)
+    return nodes.mapInArrow(serve, ", ".join(f"{name} bigint" for name in _TURN))
