@@ -101,3 +101,8 @@ def test_training_without_labels_or_without_words(spark, labelled):
 def test_the_training_sample_is_bounded(labelled, model, bound):
     bounded = fit_quality_model(*labelled, Training(buckets=2**14, steps=20, **bound))
     assert 0 < bounded.vectors.any(axis=1).sum() < model.vectors.any(axis=1).sum() / 5
+
+
+def test_every_drawn_document_is_learned_however_few_the_steps(labelled, model):
+    brief = fit_quality_model(*labelled, Training(buckets=2**14, steps=1))
+    assert np.array_equal(brief.vectors.any(axis=1), model.vectors.any(axis=1))

@@ -8,6 +8,7 @@ Pieces are known only by their rank, longest first, and sequences with equal con
 as one run. So time and memory depend on the capacity and the groups, not on the number of pieces.
 """
 
+import logging
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Mapping
 from itertools import accumulate, pairwise
@@ -15,11 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 GROUPS = 256
 LARGE_SHARE = 1 / 3
 
 _TOLERANCE = 1e-7
-_PRICING_PASSES = 200
 
 
 class Placement(NamedTuple):
@@ -69,15 +71,23 @@ def optimal_configurations(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Configurations, one per row, and how often to use each so that the fewest are needed.
 
-    This is the simplex method with columns generated by knapsacks (Gilmore and Gomory, 1961).
+    This is the simplex method with columns generated by knapsacks (Gilmore and Gomory, 1961). It
+    runs until no configuration improves the solution. Should rounding stall it before that, the
+    remaining gap is logged.
     """
     basis, inverse = np.diag(capacity // sizes), np.diag(1 / (capacity // sizes))
     # Equal demands would tie at nearly every step.
     wanted = demands * (1 + 1e-9 * np.random.default_rng(0).random(len(sizes)))
-    for _ in range(_PRICING_PASSES):
+    visited = set()
+    while True:
         offered = _richest_configurations(sizes, inverse.sum(axis=0), capacity).T
-        if _times(offered, inverse.sum(axis=0)).max() <= 1 + _TOLERANCE:
+        richest = _times(offered, inverse.sum(axis=0)).max()
+        if richest <= 1 + _TOLERANCE:
+            break
+        if (state := hash(basis.tobytes())) in visited:
+            log.warning("the configurations need up to %.6f times the fewest sequences", richest)
             break
+        visited.add(state)
         for _ in sizes:
             worth = _times(offered, inverse.sum(axis=0))
             if worth.max() <= 1 + _TOLERANCE:

@@ -31,6 +31,7 @@ class Training:
 
     It is fitted on at most ``max_documents`` labelled documents, drawn by a hash of their ids and
     read whole. The draw stops earlier once they have used ``max_features`` buckets between them.
+    Training takes ``steps`` documents in turn, or more if that would leave a drawn one out.
     """
 
     buckets: int = 2**18
@@ -148,15 +149,16 @@ def _descend(examples: pa.Table, training: Training) -> QualityModel:
     output = np.linalg.qr(random.standard_normal((training.dimensions, 2)))[0].T.astype(np.float32)
     bias = np.zeros(2, np.float32)
     labels = to_numpy(examples["label"])
-    epochs = -(-training.steps // max(len(labels), 1))
+    steps = max(training.steps, len(labels))
+    epochs = -(-steps // max(len(labels), 1))
     order = random.permuted(np.tile(np.argsort(to_numpy(examples["draw"])), (epochs, 1)), axis=1)
-    for step, row in enumerate(order.ravel()[: training.steps].tolist()):
+    for step, row in enumerate(order.ravel()[:steps].tolist()):
         buckets, shares = (to_numpy(examples[name][row].values) for name in ("buckets", "shares"))
         used = vectors.take(buckets, axis=0)
         hidden = shares @ used
         logits = output @ hidden + bias
         target = np.array([1 - labels[row], labels[row]], np.float32)
-        rate = training.learning_rate * (1 - step / training.steps)
+        rate = training.learning_rate * (1 - step / steps)
         error = rate * (target - np.exp(logits - np.logaddexp(*logits)))
         # Shares shrink with the length of a document; this scale lets long ones teach as much.
         vectors[buckets] = used + np.outer(shares / (np.sum(shares**2) + 1e-3), error @ output)
