@@ -57,16 +57,12 @@ def trained_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return fit_quality_model(read_table(spark, data_dir, "documents"), labels)
 
 
-def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the sequences, with a checksum of its token ids.
-
-    The tokenizer's folder is by default the one named by the variable ``TOKENIZER_DIR``.
-    """
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer's file, by default in the folder named by the variable ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError(f"pass tokenizer_dir, or set TOKENIZER_DIR, to find {TOKENIZER_FILE}")
-    pieces = cut_into_pieces(documents, os.path.join(folder, TOKENIZER_FILE))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return os.path.join(folder, TOKENIZER_FILE)
 
 
 def mix_sources(spark: SparkSession, data_dir: str, weights: Weights | None = None) -> DataFrame:
@@ -90,8 +86,13 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Pack all documents into sequences of at most 2048 tokens."""
-    return packing_manifest(read_table(spark, data_dir, "documents", spread=True), tokenizer_dir)
+    """Pack all documents into sequences of at most 2048 tokens.
+
+    The result says where each piece lies, with a checksum of its token ids.
+    """
+    documents = read_table(spark, data_dir, "documents", spread=True)
+    pieces = cut_into_pieces(documents, tokenizer_path(tokenizer_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

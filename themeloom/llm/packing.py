@@ -1,6 +1,7 @@
 """Packing tokenised documents into training sequences, cutting only those that are too long."""
 
 import os
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -121,9 +122,12 @@ def pack_pieces(
     )
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``length``, its ``ids`` and the ``offsets`` where pieces begin."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
+def assemble_sequences(packed: DataFrame, listed: Sequence[str] = ()) -> DataFrame:
+    """One row per sequence: its ``length``, its ``ids`` and the ``offsets`` where pieces begin.
+
+    The pieces' values of each ``listed`` column follow in the same order, under its plural.
+    """
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "ids", *listed))).alias("pieces")
     return (
         packed.groupBy("sequence_id")
         .agg(F.sum("length").alias("length"), pieces)
@@ -131,6 +135,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             "length",
             "aggregate(pieces.ids, X'', (so_far, ids) -> concat(so_far, ids)) AS ids",
-            "pieces.offset AS offsets",
+            *(f"pieces.{name} AS {name}s" for name in ("offset", *listed)),
         )
     )
