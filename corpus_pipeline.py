@@ -7,11 +7,12 @@ Every stage reads texts whole, however long, and turns an empty table into an em
 
 from pyspark.sql import DataFrame, SparkSession
 
-from themeloom.llm.jobs import packing_manifest, read_table, trained_quality_model
-from themeloom.llm.mixing import mixed_documents
+from themeloom.llm.jobs import read_table, tokenizer_path, trained_quality_model
+from themeloom.llm.mixing import drop_surplus
 from themeloom.llm.quality_classifier import drop_low_quality
 from themeloom.llm.secret_examples import starter_findings
 from themeloom.llm.secret_scan import fit_forest, redact_secrets
+from themeloom.llm.sequences import training_sequences
 from themeloom.llm.simhash import drop_near_duplicates
 from themeloom.runtime import scratch_path
 from themeloom.sources.tables import table_path
@@ -20,7 +21,8 @@ from themeloom.sources.tables import table_path
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, trained on the folder's labels, scores below 0.3.
 
-    A null text is scored like the empty one, and repeated rows stay or go together.
+    A score of exactly 0.3 stays. A null text is scored like the empty one, and repeated rows stay
+    or go together.
     """
     return drop_low_quality(docs, trained_quality_model(spark, sf_dir))
 
@@ -28,6 +30,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents whose fingerprints differ in 3 bits or fewer.
 
+    The first is that with the smallest id, and a hash of the text decides between equal ids.
     Repeated rows are copies too, and all null and empty texts are one group.
     """
     return drop_near_duplicates(docs)
@@ -36,26 +39,29 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the secrets in every document, and bring its ``n_chars`` up to date.
 
-    No row goes. Those without a secret, null and empty texts among them, pass unchanged.
+    No row goes. Those without a secret, null and empty texts among them, pass unchanged. The
+    forest has an odd number of trees, so its vote never ties.
     """
     return redact_secrets(docs, fit_forest(starter_findings(spark)))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources as evenly as four fifths of the text allow; the surplus goes.
+    """Schedule the sources as evenly as four fifths of the text allow; the surplus goes.
 
     Null is a source of its own, a null or empty text weighs one character, and repeated rows stay
-    or go together.
+    or go together. Equal deadlines go by the sources' names. What stays has the target weights,
+    and the last stage interleaves it.
     """
-    return mixed_documents(docs)
+    return drop_surplus(docs)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of at most 2048 tokens.
+    """Pack the documents into sequences of at most 2048 token ids, in the order of training.
 
-    A null or empty text is its end token alone, and repeated rows are each given a place.
+    After any number of sequences, each source is less than one away from its share. A null or empty
+    text is its end token alone, repeated rows each get a place, and equal lengths go by a hash.
     """
-    return packing_manifest(docs)
+    return training_sequences(docs, tokenizer_path())
 
 
 STAGES = [
