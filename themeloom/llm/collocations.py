@@ -39,12 +39,12 @@ def _standing_alone(counts: DataFrame, absorbed_percent: int) -> DataFrame:
     no phrase around a candidate is more frequent than those of just one more word.
     """
     inner = "array(slice(words, 1, size(words) - 1), slice(words, 2, size(words)))"
-    told = f"posexplode(array_prepend(if(size(words) > 2, {inner}, array()), words)) AS (is_inner, told)"
+    told = f"array_prepend(if(size(words) > 2, {inner}, array()), words)"
     is_free = f"100 * cast(longer AS decimal(19)) < {absorbed_percent:d} * cast(a AS decimal(19))"
     return (
         counts.where(F.col("phrase").contains(" "))
         .selectExpr("lang", "frequency", "split(phrase, ' ') AS words")
-        .selectExpr("lang", "frequency", told)
+        .selectExpr("lang", "frequency", f"posexplode({told}) AS (is_inner, told)")
         .groupBy("lang", F.array_join("told", " ").alias("phrase"))
         .agg(
             F.expr("max(if(is_inner = 0, frequency, NULL)) AS a"),
@@ -74,8 +74,9 @@ def _at_weakest_cut(candidates: DataFrame, counts: DataFrame, max_words: int) ->
         F.expr(f"max(if(side = '{side}' AND k = {k}, frequency, NULL)) AS {side}{k}")
         for side, k in product("lr", cuts)
     )
+    of_parts = counts.withColumnRenamed("phrase", "part")
     return (
-        join_skewed(parts, counts.withColumnRenamed("phrase", "part"), ["lang", "part"], "frequency")
+        join_skewed(parts, of_parts, ["lang", "part"], "frequency")
         .groupBy(*candidates.columns)
         .agg(*columns)
         .withColumn("cut", F.expr(f"array_min(array({', '.join(map(_scored_cut, cuts))}))"))

@@ -88,8 +88,9 @@ def _count_prefixes(texts: DataFrame, so_far: Partitioning, length: int) -> Data
         held = nothing = pa.table({name: np.zeros(0, np.int64) for name in ("prefix", "suffixes")})
         for suffixes in _suffixes(batches, length):
             hashes, lengths = shared.value.prefixes(suffixes)
-            found = pa.table([hashes, suffixes.counts], nothing.column_names).filter(lengths >= length)
-            grouped = pa.concat_tables([held, found]).group_by("prefix", use_threads=False)
+            found = pa.table([hashes, suffixes.counts], nothing.column_names)
+            both = pa.concat_tables([held, found.filter(lengths >= length)])
+            grouped = both.group_by("prefix", use_threads=False)
             held = grouped.aggregate([("suffixes", "sum")]).rename_columns(nothing.column_names)
             if len(held) > _PREFIXES_HELD:
                 yield from held.to_batches()
@@ -111,7 +112,7 @@ def _group_starts(prefixes: DataFrame, portion: int) -> np.ndarray:
 def partition_prefixes(texts: DataFrame, depth: int, budget: int = SUFFIX_BUDGET) -> Partitioning:
     """Divide the suffixes of a frame of ``lang`` and ``text`` into groups of at most ``budget``.
 
-    A prefix may have half the budget, its portion, and a group ends as soon as it has one portion. So
+    A prefix may have half the budget, its portion, and a group ends once it has one portion. So
     there are at most ``suffixes / portion`` groups, and as many split prefixes of each length. If
     that many hashes could not be broadcast, the budget is raised until they can.
     """
