@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from themeloom.llm.components import connected_components
-from themeloom.llm.frames import column, lookup, unused_name
+from themeloom.llm.frames import column, joinable, lookup, unused_name
 from themeloom.llm.texts import end_to_end, map_texts, split_words
 from themeloom.llm.vantage_tree import SHARD_ROWS, hamming_links
 from themeloom.runtime import materialize, materialize_counted
@@ -98,7 +98,8 @@ def drop_near_duplicates(
 
     Rows that share an id are one document, and one of them stays unless all are near copies of
     earlier documents. Rows without an id are compared like all others, and stay only if their
-    group has no row with an id. No column name can clash.
+    group has no row with an id. No column name can clash. As long as the ids that go fit a
+    broadcast, no text is shuffled.
     """
     key, unseen = unused_name(documents, "document_key"), unused_name(documents, "unseen")
     columns = [column(name) for name in documents.columns]
@@ -107,7 +108,7 @@ def drop_near_duplicates(
     keyed = documents.withColumn(key, F.coalesce(column(id_column), above_all_ids))
     groups = near_duplicate_groups(keyed, key, text_column, shingle_words, max_distance)
     of_first = F.when(F.col(key) == F.col("component_id"), F.col("fingerprint"))
-    losing_rows = materialize(
+    losing_rows = joinable(
         groups.groupBy(key)
         .agg(F.min(of_first).alias(unseen), F.count("*").alias("rows"))
         .where(F.col(unseen).isNull() | (F.col("rows") > 1))
