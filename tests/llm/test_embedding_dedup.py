@@ -10,6 +10,7 @@ from tests.llm.samples import with_clashing_columns
 from tests.support import as_tuples, assert_same
 from themeloom.llm import jobs
 from themeloom.llm.embedding_dedup import SignHashing, embedding_groups
+from themeloom.llm.vector_sketches import Sketcher
 from themeloom.runtime import materialize, small_frame
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -34,6 +35,12 @@ def at_cosine(points, cosine, random):
     return cosine * units + math.sqrt(1 - cosine**2) * aside
 
 
+def sharing_a_direction(random, rows, width):
+    """Unit vectors whose mean cosine is about 0.7."""
+    points = math.sqrt(0.7 / 0.3) + random.normal(size=(rows, width))
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
 def test_job_equals_a_comparison_of_all_pairs(spark, corpus):
     points = np.array([row["embedding"] for row in corpus.rows("embeddings")])
     found = jobs.group_similar_embeddings(spark, corpus.path)
@@ -79,3 +86,28 @@ def test_odd_vectors_and_an_empty_table(spark):
 def test_the_promised_recall_holds_at_every_size(rows):
     tables, bits = SignHashing().shape(rows)
     assert (1 - (1 - math.acos(0.9) / math.pi) ** bits) ** tables <= 0.01
+
+
+def test_vectors_that_share_a_direction_get_more_hyperplanes_and_the_same_recall():
+    rows, agreeing = 10**7, 1 - math.acos(0.7) / math.pi
+    tables, bits = SignHashing().shape(rows, [0.7])
+    assert (1 - (1 - math.acos(0.9) / math.pi) ** bits) ** tables <= 0.01
+    assert rows * agreeing**bits < 2000 and tables * agreeing**bits < 0.1
+
+
+def test_recall_on_vectors_that_share_a_direction(spark):
+    random = np.random.default_rng(3)
+    points = sharing_a_direction(random, 5000, 96)
+    points = np.vstack([points, at_cosine(points[:1000], 0.900001, random)])
+    links = np.array(sorted(as_tuples(embedding_groups(frame_of(spark, points)))))[:, 1]
+    expected = (points @ points.T >= 0.9).sum(axis=1) - 1
+    assert (links <= expected).all() and links.sum() > 0.95 * expected.sum()
+
+
+@pytest.mark.parametrize("width", [48, 768])
+def test_sketches_pass_all_linked_pairs_and_few_others(width):
+    random = np.random.default_rng(4)
+    units = sharing_a_direction(random, 600, width)
+    sketcher = Sketcher.fit([units], 0.9, seed=0)
+    near = sketcher.near(sketcher.sketch(units), sketcher.sketch(at_cosine(units, 0.9, random)))
+    assert near.diagonal().all() and near.sum() < 1.2 * len(units)

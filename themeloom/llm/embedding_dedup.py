@@ -1,9 +1,12 @@
 """Near-duplicate embeddings by random-hyperplane hashing (Charikar, 2002).
 
 Each of several tables puts a vector in the bucket named by the signs of its projections. At first
-only a short sketch of further signs goes there. The vectors whose sketch is near another's follow
-and are compared by exact cosine, and a pair counts only in the first table where it meets. Pairs
-never leave a task: it returns each vector's number of links and a spanning star.
+only a short sketch goes there. The vectors whose sketch is near another's follow and are compared
+by exact cosine, and a pair counts only in the first table where it meets. Pairs never leave a task:
+it returns each vector's number of links and a spanning star.
+
+The output of an encoder often shares one direction, so that unrelated vectors agree in most signs.
+A sample shows how often they do, and the tables get as many more hyperplanes as that calls for.
 
 Three things keep crowds cheap. Equal vectors are hashed once. A large bucket is cut into blocks
 that are compared two at a time. And vectors within half the linking angle of one centre are all
@@ -11,9 +14,8 @@ linked to each other by the triangle inequality, so such a ball is counted inste
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +34,11 @@ from themeloom.functions.arrays import (
 )
 from themeloom.llm.components import connected_components, merge_sets
 from themeloom.llm.frames import column, joinable, lookup, lowest_draws
+from themeloom.llm.texts import end_to_end, scramble
+from themeloom.llm.vector_sketches import Sketcher
 from themeloom.runtime import materialize, materialize_counted
 
 NO_BALL = -1
-SKETCH_BITS = 256
 
 _USABLE = (
     "id IS NOT NULL AND exists(vector, x -> x != 0) "
@@ -45,6 +48,9 @@ _DIGEST = ["digest", "second_digest"]
 _BUCKET = ["table_no", "code"]
 _TILE = [*_BUCKET, "low", "high"]
 _MIN_BALL_SAMPLE = 16
+_CODE_BITS = 62
+# Sending a sketch to one more table costs about as much as comparing it with so many others.
+_COMPARISONS_PER_ROW = 1000
 
 
 @dataclass(frozen=True)
@@ -53,8 +59,8 @@ class SignHashing:
 
     A pair exactly at ``threshold`` is found with probability ``recall`` or more, at any size of
     the input; closer pairs are likelier still. Buckets hold about ``bucket_rows`` vectors, and a
-    task compares about ``block_rows`` with as many at a time. Centres of crowds are looked for in
-    a sample of ``sample_rows`` vectors, which affects the work done but loses no link.
+    task compares about ``block_rows`` with as many at a time. Crowds and collisions are measured in
+    a sample of ``sample_rows`` vectors, which affects the work done but not the recall.
     """
 
     threshold: float = 0.9
@@ -68,21 +74,28 @@ class SignHashing:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1):
             raise ValueError("threshold and recall must lie between 0 and 1")
 
-    def shape(self, rows: int) -> tuple[int, int]:
-        """The number of tables, and of hyperplanes in each, for so many vectors."""
-        bits = max(4, math.ceil(math.log2(max(rows, 1) / self.bucket_rows)))
-        meets = (1 - math.acos(self.threshold) / math.pi) ** bits
-        return math.ceil(math.log1p(-self.recall) / math.log1p(-meets)), bits
+    def bucket_bits(self, rows: int) -> int:
+        """The bits that name a bucket, for so many vectors."""
+        return max(4, math.ceil(math.log2(max(rows, 1) / self.bucket_rows)))
 
-    @property
-    def sketch_reach(self) -> int:
-        """The most bits in which linked vectors' sketches differ, but for one pair in a million."""
-        flips = math.acos(self.threshold) / math.pi
-        chances = (
-            math.comb(SKETCH_BITS, bits) * flips**bits * (1 - flips) ** (SKETCH_BITS - bits)
-            for bits in range(SKETCH_BITS + 1)
-        )
-        return sum(so_far < 1 - 1e-6 for so_far in accumulate(chances))
+    def shape(self, rows: int, cosines: Sequence[float] = ()) -> tuple[int, int]:
+        """The cheapest number of tables, and of hyperplanes in each, that keeps the recall.
+
+        ``cosines`` are those of sampled pairs that do not link, and tell how full buckets get.
+        """
+        pairs, edges = np.histogram(cosines, 400, (-1, 1))
+        agreeing = 1 - np.arccos(edges[1:]) / np.pi
+
+        def tables(bits: int) -> int:
+            meets = (1 - math.acos(self.threshold) / math.pi) ** bits
+            return math.ceil(math.log1p(-self.recall) / math.log1p(-meets))
+
+        def cost(bits: int) -> float:
+            neighbours = rows * (pairs @ agreeing**bits) / max(len(cosines), 1)
+            return tables(bits) * (_COMPARISONS_PER_ROW + neighbours)
+
+        bits = min(range(self.bucket_bits(rows), _CODE_BITS + 1), key=cost)
+        return tables(bits), bits
 
     @property
     def ball_cosine(self) -> float:
@@ -104,12 +117,20 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
 
 
-def _crowd_centres(distinct: DataFrame, rows: int, search: SignHashing) -> dict[int, np.ndarray]:
+def _units(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _sample(distinct: DataFrame, rows: int, search: SignHashing) -> list[np.ndarray]:
+    """Unit vectors drawn by hash, as one matrix for each length."""
+    drawn = lowest_draws(distinct.selectExpr("vector", "digest AS draw"), search.sample_rows, rows)
+    return [_units(matrix) for _, matrix in _by_width(contiguous(drawn.toArrow()["vector"]))]
+
+
+def _crowd_centres(sample: list[np.ndarray], search: SignHashing) -> dict[int, np.ndarray]:
     """By length of the vectors, the mean directions of the tight crowds in a sample."""
-    drawn = distinct.selectExpr("vector", "digest AS draw")
-    sample, centres = lowest_draws(drawn, search.sample_rows, rows).toArrow(), {}
-    for _, matrix in _by_width(contiguous(sample["vector"])):
-        units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    centres = {}
+    for units in sample:
         near = units @ units.T >= search.ball_cosine
         while (crowd := near[near.sum(axis=1).argmax()].copy()).sum() >= _MIN_BALL_SAMPLE:
             centres.setdefault(units.shape[1], []).append(units[crowd].mean(axis=0))
@@ -117,33 +138,41 @@ def _crowd_centres(distinct: DataFrame, rows: int, search: SignHashing) -> dict[
     return {width: np.array(found) for width, found in centres.items()}
 
 
-def _hashed(distinct: DataFrame, rows: int, search: SignHashing) -> DataFrame:
+def _hashed(
+    distinct: DataFrame, rows: int, search: SignHashing, sample: list, sketcher: Sketcher
+) -> DataFrame:
     """Add each vector's bucket ``codes``, one per table, its ``sketch``, and its ``ball``."""
-    tables, bits = search.shape(rows)
-    centres = _crowd_centres(distinct, rows, search)
+    cosines = np.concatenate([[], *((units @ units.T).ravel() for units in sample)])
+    tables, bits = search.shape(rows, cosines[cosines < search.threshold])
+    centres, buckets = _crowd_centres(sample, search), 1 << search.bucket_bits(rows)
+
+    def bucket_of(signs: np.ndarray) -> np.ndarray:
+        """Where there are more patterns of signs than buckets, rare patterns share one."""
+        patterns = signs @ (1 << np.arange(bits))
+        shared = 1 << bits > buckets
+        return scramble(patterns.view(np.uint64)).view(np.int64) % buckets if shared else patterns
 
     def add_codes(batches: Batches) -> Batches:
         for batch in batches:
             codes = np.empty((len(batch), tables), np.int64)
-            sketches = np.empty((len(batch), SKETCH_BITS // 8), np.uint8)
-            balls = np.full(len(batch), NO_BALL)
+            sketches, balls = np.empty(len(batch), object), np.full(len(batch), NO_BALL)
             for positions, matrix in _by_width(batch["vector"]):
                 width = matrix.shape[1]
                 random = np.random.default_rng([search.seed, width])
                 for table in range(tables):
                     signs = matrix @ random.standard_normal((width, bits)) > 0
-                    codes[positions, table] = (width << bits) + signs @ (1 << np.arange(bits))
-                signs = matrix @ random.standard_normal((width, SKETCH_BITS)) > 0
-                sketches[positions] = np.packbits(signs, axis=1)
+                    codes[positions, table] = width * buckets + bucket_of(signs)
+                for position, sketch in zip(positions, sketcher.sketch(_units(matrix))):
+                    sketches[position] = sketch.tobytes()
                 if width in centres:
                     inside = _cosines(matrix, centres[width]) >= search.ball_cosine
                     number = width * search.sample_rows + inside.argmax(axis=1)
                     balls[positions] = np.where(inside.any(axis=1), number, NO_BALL)
-            sketch = from_matrix(sketches.view(np.int64))
+            sketch = pa.array(sketches, pa.binary())
             yield with_columns(batch, [], codes=from_matrix(codes), sketch=sketch, ball=balls)
 
     vectors = distinct.select("node", "copies", "vector")
-    added = "codes array<bigint>, sketch array<bigint>, ball bigint"
+    added = "codes array<bigint>, sketch binary, ball bigint"
     return vectors.mapInArrow(add_codes, changed_schema(vectors, [], added))
 
 
@@ -182,31 +211,32 @@ def _tiles(hashed: DataFrame, search: SignHashing) -> DataFrame:
     )
 
 
-def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of a tile's two blocks, and which of their pairs are to be compared."""
+def _pairs(tile: pa.Table, are_close: Callable[..., np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the close pairs between a tile's two blocks, but for those within one ball."""
     balls, blocks = to_numpy(tile["ball"]), to_numpy(tile["block"])
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     lows, highs = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    undecided = (balls[lows, None] != balls[highs]) | (balls[highs] == NO_BALL)
-    return lows, highs, np.triu(undecided, 1) if low == high else undecided
+    rows, columns = np.divmod(np.flatnonzero(are_close(lows, highs)), max(len(highs), 1))
+    left, right = lows[rows], highs[columns]
+    wanted = (balls[left] != balls[right]) | (balls[right] == NO_BALL)
+    wanted &= (left < right) | (low != high)
+    return left[wanted], right[wanted]
 
 
 def _whole_numbers(lists: pa.ChunkedArray) -> np.ndarray:
     return to_numpy(contiguous(lists).flatten()).view(np.uint64).reshape(len(lists), -1)
 
 
-def _screened(tiles: DataFrame, reach: int) -> DataFrame:
-    """The members of each tile whose sketch is within ``reach`` of one that it is to meet."""
+def _screened(tiles: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """The members of each tile whose sketch is near one that it is to meet."""
     places = tiles.drop("sketch", "ball")
     names = places.columns
 
     def screen(tile: pa.Table) -> pa.Table:
-        lows, highs, compared = _sides(tile)
-        distances = np.zeros(compared.shape, np.uint16)
-        for word in _whole_numbers(tile["sketch"]).T:
-            distances += np.bitwise_count(word[lows, None] ^ word[highs])
-        near = compared & (distances <= reach)
-        return tile.select(names).take(np.union1d(lows[near.any(axis=1)], highs[near.any(axis=0)]))
+        data, _ = end_to_end(contiguous(tile["sketch"]))
+        sketches = np.frombuffer(data, np.int8).reshape(len(tile), -1)
+        near = _pairs(tile, lambda lows, highs: sketcher.near(sketches[lows], sketches[highs]))
+        return tile.select(names).take(np.union1d(*near))
 
     return tiles.groupBy(*_TILE).applyInArrow(screen, places.schema.toNullable())
 
@@ -217,9 +247,7 @@ def _verified_links(tiles: DataFrame, threshold: float) -> DataFrame:
     def verify(tile: pa.Table) -> pa.Table:
         nodes, copies = to_numpy(tile["node"]), to_numpy(tile["copies"])
         ((_, matrix),) = _by_width(contiguous(tile["vector"]))
-        lows, highs, compared = _sides(tile)
-        rows, columns = np.nonzero(compared & (_cosines(matrix[lows], matrix[highs]) >= threshold))
-        left, right = lows[rows], highs[columns]
+        left, right = _pairs(tile, lambda a, b: _cosines(matrix[a], matrix[b]) >= threshold)
         for earlier in _whole_numbers(tile["codes"]).T[: tile["table_no"][0].as_py()]:
             new = earlier[left] != earlier[right]
             left, right = left[new], right[new]
@@ -267,8 +295,10 @@ def embedding_groups(
         .groupBy(*_DIGEST, "vector")
         .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     )
-    hashed = materialize(_hashed(distinct, distinct_rows, search))
-    candidates = _screened(_tiles(hashed, search), search.sketch_reach)
+    sample = _sample(distinct, distinct_rows, search)
+    sketcher = Sketcher.fit(sample, search.threshold, search.seed)
+    hashed = materialize(_hashed(distinct, distinct_rows, search, sample, sketcher))
+    candidates = _screened(_tiles(hashed, search), sketcher)
     verified = _verified_links(candidates.join(hashed.drop("sketch"), "node"), search.threshold)
     found = materialize(verified.unionByName(_links_within_balls(hashed)))
     outcome = (
