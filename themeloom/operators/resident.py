@@ -105,9 +105,10 @@ class ResidentBags:
         shared_folder(bags.sparkSession)
         packed = bags.select("token_ids", "counts").mapInArrow(_pack, "block binary").rdd
         self.parts = max(1, packed.getNumPartitions())
-        self._blocks = packed.mapPartitionsWithIndex(
-            lambda part, rows: ((part, pickle.loads(row.block)) for row in rows)
-        ).partitionBy(self.parts)
+        keyed = packed.mapPartitionsWithIndex(lambda part, rows: ((part, r.block) for r in rows))
+        # Unpacking after the shuffle also gives the blocks the serialiser of the steps' results.
+        # With that of the shuffle, each union with those would serialise all bags anew.
+        self._blocks = keyed.partitionBy(self.parts).mapValues(pickle.loads)
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
         self.documents = self._blocks.values().map(lambda block: len(block[1]) - 1).sum()
         self._kept = _Succession() if keeping else None

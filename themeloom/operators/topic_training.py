@@ -32,6 +32,9 @@ SWEEPS = 100
 ASSIGNMENT_ALPHA = 0.1
 ASSIGNMENT_ETA = 0.01
 
+# Starting a task takes about as long as reassigning so many pairs of a document and a term.
+_CELLS_PER_TASK = 125_000
+
 
 class _Evidence(NamedTuple):
     """What one pass over a corpus found."""
@@ -181,10 +184,11 @@ def train_by_assignment(
     The counts of the documents stay beside their bags. A sweep moves only the counts of terms.
     """
     start = starting_terms(dictionary, num_topics, ASSIGNMENT_ETA, seed)
+    (cells,) = dictionary.selectExpr("coalesce(sum(doc_freq), 0)").first()
     table, corpus = run_together(
         bags.sparkSession,
         lambda: TermTable.of(start.withColumnRenamed("weights", "numbers"), num_topics),
-        lambda: ResidentBags(bags, keeping=True),
+        lambda: ResidentBags(bags.coalesce(cells // _CELLS_PER_TASK + 1), keeping=True),
     )
     with closing(table), closing(corpus):
         for _ in range(sweeps if table.totals.any() else 0):
