@@ -123,9 +123,9 @@ def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Place every document in one of 64 shards, and write them to ``output`` if that is given."""
+    """Place every document in one of 64 shards, and write these to ``output`` or a new folder."""
     placed = assign_shards(read_table(spark, data_dir, "documents"), SHARDS)
-    return write_shards(placed, output) if output else placed
+    return write_shards(placed, output or scratch_path(spark, "shards"))
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
