@@ -3,11 +3,12 @@
 import numpy as np
 import pytest
 
-from tests.support import as_tuples, points_frame, report
+from tests.support import as_tuples, interrupt, points_frame, report, versions
 from themeloom.operators import components, subspace
 from themeloom.operators.components import principal_components, project
 from themeloom.plans import embeddings
 from themeloom.runtime import materialize
+from themeloom.sources.store import Store
 
 SPECTRA = {
     "flat": np.ones(300),
@@ -54,3 +55,44 @@ def test_the_job_takes_vectors_of_full_width(spark, folder, output):
     assert reduced @ reduced.T == pytest.approx(centred @ centred.T)
     assert norms == pytest.approx(np.linalg.norm(centred, axis=1))
     assert len(report(output, "reports/unusable_embeddings")) == 2
+
+
+def test_an_extended_subspace_is_exact_while_it_keeps_the_whole_rank(spark):
+    random = np.random.default_rng(3)
+    points = random.normal(size=(90, 5)) @ random.normal(size=(5, 60)) + 1000
+    points[40:] += random.normal(size=60)
+    fitted = subspace.Subspace.empty(60)
+    for part in (points[:40], points[:0], points[40:]):
+        fitted = subspace.extend_subspace(fitted, points_frame(spark, part), 8)
+    scatter = fitted.directions.T * fitted.squares @ fitted.directions
+    assert scatter == pytest.approx(89 * np.cov(points.T), abs=1e-6)
+    assert fitted.mean == pytest.approx(points.mean(axis=0)) and fitted.rows == 90
+    assert fitted.total_squares == pytest.approx(scatter.trace())
+
+
+def test_wide_components_follow_deliveries_corrections_and_a_stop(spark, folder, output):
+    random, size, state = np.random.default_rng(4), 1100, "models/resp_motive/embedding_subspace"
+    points = random.normal(size=(600, size)) * np.arange(1, size + 1) ** -0.5 + 3
+    points[300:] += 0.03 * random.normal(size=size)
+    points = points.astype(np.float32).astype(float)
+    rows = [dict(doc_id=n, embedding=row) for n, row in enumerate(points.tolist())]
+    wrong = [dict(doc_id=n, embedding=[3.5] * size) for n in range(10)]
+    folder.write("phrased_docs", [dict(doc_id=n, app_year=2020 + n // 300) for n in range(600)])
+
+    def run(count=12):
+        return embeddings.incremental_principal_components(spark, folder.path, output, count, size)
+
+    for delivery in (wrong + rows[10:300], rows[:10] + rows[290:]):
+        folder.write("doc_vectors", delivery)
+        run()
+    interrupt(output, state)
+    _, directions, variances, totals = map(np.array, zip(*sorted(as_tuples(run()))))
+    covariance = np.cov(points.T)
+    along = (directions @ covariance @ directions.T).diagonal()
+    assert along.sum() >= 0.99 * np.linalg.eigvalsh(covariance)[-12:].sum()
+    assert variances == pytest.approx(along, rel=0.05) and (np.diff(variances) <= 0).all()
+    assert directions @ directions.T == pytest.approx(np.eye(12), abs=1e-9)
+    assert totals == pytest.approx(covariance.trace())
+    assert len(versions(output, state)) == 3 and Store(spark, output).current(state).rows == 52
+    with pytest.raises(ValueError, match="only 52 directions"):
+        run(53)

@@ -4,6 +4,9 @@ This is randomised subspace iteration (Halko, Martinsson and Tropp 2011). A firs
 rows into a few more directions than are asked for. Each further pass multiplies those directions
 by the covariance, which is a sum over rows, until their variances stop growing. So tasks hold and
 hand on a matrix of width by directions, never one of width by width.
+
+Rows that were seen before need not be read again. Their leading directions and their mean stand in
+for them, as in incremental principal component analysis (Ross, Lim, Lin and Yang 2008).
 """
 
 from collections.abc import Callable, Iterator
@@ -36,6 +39,16 @@ class Subspace(NamedTuple):
     squares: np.ndarray
     total_squares: float
 
+    @classmethod
+    def empty(cls, size: int) -> "Subspace":
+        """The subspace of no embeddings."""
+        return cls(0, np.zeros(size), np.zeros((0, size)), np.zeros(0), 0.0)
+
+    def stand_ins(self, centre: np.ndarray) -> np.ndarray:
+        """A few rows with the sums of products of all, measured from a centre, as far as kept."""
+        spread = np.sqrt(self.squares)[:, None] * self.directions
+        return np.vstack([spread, np.sqrt(self.rows) * (self.mean - centre)])
+
 
 def row_slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
     """A batch of embeddings of ``size`` numbers in parts of bounded memory."""
@@ -57,20 +70,22 @@ def _sum_over_rows(
     return sum_over_tasks(tasks, measure, shape)
 
 
-def _sketch(frame: DataFrame, size: int, height: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """The number of rows, their mean, and ``height`` sums of centred rows with hashed signs."""
+def _sketch(frame: DataFrame, earlier: Subspace, height: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number and mean of all rows, and ``height`` sums of centred ones with hashed signs."""
+    size = len(earlier.mean)
 
     def add(total: np.ndarray, part: pa.RecordBatch) -> None:
         points, draws = to_matrix(part["embedding"], size), to_numpy(part["draw"])
         signs, sums = sum_by_label((draws >> 1) % height, points, (draws & 1) * 2.0 - 1, height)
+        weights = to_numpy(part["weight"])
         total[:height, :size] += sums
         total[:height, size] += signs
-        total[height] += np.append(points.sum(axis=0), len(points))
+        total[height] += np.append((points * weights[:, None]).sum(axis=0), weights.sum())
 
-    drawn = frame.select("embedding", F.xxhash64("embedding").alias("draw"))
+    drawn = frame.withColumn("draw", F.xxhash64("embedding"))
     total = _sum_over_rows(drawn, add, (height + 1, size + 1))
-    rows = int(total[height, size])
-    mean = total[height, :size] / max(rows, 1)
+    rows = earlier.rows + int(total[height, size])
+    mean = (earlier.rows * earlier.mean + total[height, :size]) / max(rows, 1)
     return rows, mean, total[:height, :size] - total[:height, size:] * mean
 
 
@@ -81,11 +96,11 @@ def _times_scatter(
     shared, (height, size) = frame.sparkSession.sparkContext.broadcast(basis), basis.shape
 
     def add(total: np.ndarray, part: pa.RecordBatch) -> None:
-        centred = to_matrix(part["embedding"], size) - mean
-        total[:height] += (shared.value @ centred.T) @ centred
-        total[height, 0] += np.vdot(centred, centred)
+        centred, weights = to_matrix(part["embedding"], size) - mean, to_numpy(part["weight"])
+        total[:height] += (shared.value @ centred.T * weights) @ centred
+        total[height, 0] += weights @ np.vecdot(centred, centred)
 
-    total = _sum_over_rows(frame.select("embedding"), add, (height + 1, size))
+    total = _sum_over_rows(frame, add, (height + 1, size))
     shared.destroy()
     return total[:height], total[height, 0]
 
@@ -99,18 +114,34 @@ def leading_subspace(
     ``tolerance``. The sums of squares are exact for the directions returned, and the coordinates
     along these are uncorrelated. Directions beyond the covariance's rank get a sum of exactly 0.
     """
-    height = min(size, int(count * (1 + _SPARE_SHARE)) + _SPARE_DIRECTIONS)
-    rows, mean, spanning = _sketch(frame, size, height)
-    explained = np.zeros(count)
+    return extend_subspace(Subspace.empty(size), frame, count, tolerance=tolerance)
+
+
+def extend_subspace(
+    earlier: Subspace, frame: DataFrame, count: int, sign: str = "1", tolerance: float = TOLERANCE
+) -> Subspace:
+    """The ``leading_subspace`` with more embeddings added, or taken back where ``sign`` gives -1.
+
+    The mean and the total of squares stay exact. What the earlier rows had outside their kept
+    directions is missing from the squares along the new ones, so keep more than will be asked for.
+    """
+    height = min(len(earlier.mean), int(count * (1 + _SPARE_SHARE)) + _SPARE_DIRECTIONS)
+    frame = frame.selectExpr("embedding", f"double({sign}) AS weight")
+    rows, mean, spanning = _sketch(frame, earlier, height)
+    stand_ins, explained = earlier.stand_ins(mean), np.zeros(count)
+    spanning[: len(stand_ins)] += stand_ins[:height]
     while True:
         basis = np.linalg.qr(spanning.T).Q.T
-        product, total_squares = _times_scatter(frame, mean, basis)
+        product, known_squares = _times_scatter(frame, mean, basis)
+        product += (basis @ stand_ins.T) @ stand_ins
+        known_squares += np.vdot(stand_ins, stand_ins)
         squares, rotation = np.linalg.eigh(product @ basis.T)
         squares = np.where(squares > _NOISE * squares[-1], squares, 0)
         before, explained = explained, np.cumsum(squares[::-1][:count])
-        is_complete = squares.sum() >= (1 - height * _NOISE) * total_squares
+        is_complete = abs(squares.sum() - known_squares) <= height * _NOISE * known_squares
         if is_complete or not (explained > (1 + tolerance) * before).any():
             directions = rotation.T[::-1][:count] @ basis
+            total_squares = known_squares + earlier.total_squares - earlier.squares.sum()
             return Subspace(rows, mean, directions, squares[::-1][:count], total_squares)
         # Unwanted eigenvalues lie between 0 and the least one held; centring damps them most.
         spanning = product - squares[0] / 2 * basis
