@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.samples import ODD_TEXTS, prose, with_clashing_columns
 from tests.support import assert_same
-from themeloom.llm import collocations, jobs, jobs_sql
+from themeloom.llm import collocations, jobs, jobs_sql, phrase_counts
 from themeloom.llm.collocations import Mining, mine_collocations
 from themeloom.llm.phrase_counts import count_phrases, partition_prefixes
 from themeloom.llm.suffix_tree import Suffixes
@@ -71,6 +71,21 @@ def test_counts_are_exact_however_deep_prefixes_are_split(spark, budget):
     assert_same(counted, [(lang, " ".join(words), n) for (lang, words), n in plain if n >= 6])
 
 
+@pytest.mark.parametrize("coded", [0, 20])
+def test_counts_are_exact_however_few_words_have_a_code(spark, monkeypatch, coded):
+    monkeypatch.setattr(phrase_counts, "_CODED_WORDS", coded)
+    counted = count_phrases(small_frame(spark, ROWS, TEXTS).repartition(4), 3, 2, 400)
+    plain = plain_counts(ROWS, 3).items()
+    assert_same(counted, [(lang, " ".join(words), n) for (lang, words), n in plain if n >= 2])
+
+
+def test_only_the_commonest_short_words_get_a_code(spark, monkeypatch):
+    monkeypatch.setattr(phrase_counts, "_CODED_WORDS", 3)
+    text = f"{'x' * 33} " * 9 + "the " * 8 + "of " * 4 + "rare words"
+    plan = partition_prefixes(small_frame(spark, [("en", text)], TEXTS), 3)
+    assert plan.common.to_pylist() == ["", "of", "the"]
+
+
 def test_odd_rows_give_the_plain_collocations(spark):
     documents = with_clashing_columns(small_frame(spark, ROWS, TEXTS), "phrase a words group n")
     mining = Mining(min_count=3)

@@ -6,6 +6,7 @@ prefixes are then packed into groups that fill the memory budget. Each group's s
 on their own, and the count of a phrase is the total of the leaves below its node.
 
 Prefixes are routed by their hashes but counted by their words, so a collision changes no count.
+The first pass also finds the commonest words, which then cross the shuffle as two bytes each.
 """
 
 import logging
@@ -14,12 +15,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import Batches, positions_in, to_numpy
-from themeloom.llm.suffix_tree import PACKETS, Suffixes, SuffixTree, phrase_rows
-from themeloom.llm.texts import scramble, slices, valid_text
+from themeloom.functions.arrays import Batches, contiguous, positions_in, to_numpy
+from themeloom.llm.suffix_tree import PACKETS, SPELLED, Suffixes, SuffixTree, phrase_rows
+from themeloom.llm.texts import encode, scramble, slices, valid_text
 from themeloom.operators.ordering import sort_in_ranges, total_before
 from themeloom.operators.sharing import broadcast_bytes, share
 from themeloom.runtime import materialize
@@ -30,19 +32,24 @@ SUFFIX_BUDGET = 1_000_000
 UNKNOWN_LANGUAGE = "und"
 
 _GROUPS_PER_TASK = 4
-_PREFIXES_HELD = 300_000
+_PREFIXES_HELD = 500_000
+# The words that get a code, besides the empty one, take up 2 MB at most.
+_CODED_WORDS = SPELLED - 1
+_CODED_WORD_BYTES = 32
 
 
 class Partitioning(NamedTuple):
     """Which group each suffix belongs to.
 
     ``split`` holds the hashes of the prefixes that had to be lengthened. All other prefixes lie in
-    the order of their hashes, and a new group begins at each of the ``starts``.
+    the order of their hashes, and a new group begins at each of the ``starts``. The ``common`` words
+    are sent to their groups as codes.
     """
 
     split: np.ndarray
     starts: np.ndarray
     groups: int
+    common: pa.Array
 
     def is_split(self, hashes: np.ndarray) -> np.ndarray:
         """Whether the suffixes with each of these prefixes may lie in several groups."""
@@ -80,25 +87,60 @@ def _suffixes(batches: Batches, depth: int) -> Iterator[Suffixes]:
     pa.default_memory_pool().release_unused()
 
 
+def _open_prefixes(suffixes: Suffixes, so_far: Partitioning) -> pa.Table:
+    """The distinct paths whose shorter prefixes are all split, and how many suffixes each has."""
+    hashes, lengths = so_far.prefixes(suffixes)
+    is_open = lengths >= len(suffixes.symbols) - 1
+    prefixes, numbers = encode(hashes[is_open])
+    totals, words = np.zeros(len(prefixes), np.int64), pa.nulls(len(prefixes), pa.string())
+    np.add.at(totals, numbers, suffixes.counts[is_open])
+    if len(suffixes.symbols) == 2:
+        places = np.zeros(len(prefixes), np.int32)
+        places[numbers] = suffixes.symbols[1]
+        words = suffixes.words.take(places)
+        words = pc.if_else(pc.greater(pc.binary_length(words), _CODED_WORD_BYTES), None, words)
+    return pa.table({"prefix": prefixes, "word": words, "suffixes": totals})
+
+
+def _added_up(tables: list[pa.Table]) -> pa.Table:
+    grouped = pa.concat_tables(tables).group_by(["prefix", "word"], use_threads=False)
+    return grouped.aggregate([("suffixes", "sum")]).rename_columns(tables[0].column_names)
+
+
 def _count_prefixes(texts: DataFrame, so_far: Partitioning, length: int) -> DataFrame:
-    """The ``suffixes`` of every ``prefix`` of this length whose shorter prefixes are all split."""
+    """The ``suffixes`` of every ``prefix`` of this length whose shorter prefixes are all split.
+
+    A prefix of one ``word`` is also spelled out, unless that is too long to get a code.
+    """
     shared = share(texts.sparkSession, so_far)
 
     def count(batches: Batches) -> Batches:
-        held = nothing = pa.table({name: np.zeros(0, np.int64) for name in ("prefix", "suffixes")})
+        held = []
         for suffixes in _suffixes(batches, length):
-            hashes, lengths = shared.value.prefixes(suffixes)
-            found = pa.table([hashes, suffixes.counts], nothing.column_names)
-            both = pa.concat_tables([held, found.filter(lengths >= length)])
-            grouped = both.group_by("prefix", use_threads=False)
-            held = grouped.aggregate([("suffixes", "sum")]).rename_columns(nothing.column_names)
-            if len(held) > _PREFIXES_HELD:
-                yield from held.to_batches()
-                held = nothing
-        yield from held.to_batches()
+            held.append(_open_prefixes(suffixes, shared.value))
+            if sum(map(len, held)) > _PREFIXES_HELD:
+                held = [_added_up(held)]
+                if len(held[0]) > _PREFIXES_HELD // 2:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from _added_up(held).to_batches()
+
+    counts = texts.mapInArrow(count, "prefix bigint, word string, suffixes bigint")
+    return materialize(counts.groupBy("prefix", "word").agg(F.sum("suffixes").alias("suffixes")))
+
 
-    counts = texts.mapInArrow(count, "prefix bigint, suffixes bigint")
-    return materialize(counts.groupBy("prefix").agg(F.sum("suffixes").alias("suffixes")))
+def _commonest(words: DataFrame) -> pa.Array:
+    """The empty word and those that occur most in any language.
+
+    Counts fall into some 500 grades at most. Whole grades are taken from the top while their words
+    fit the codes, so nothing is sorted and no other word is collected.
+    """
+    graded = words.where("word IS NOT NULL").withColumn("grade", F.expr("int(8 * log2(suffixes))"))
+    sizes = sorted(graded.groupBy("grade").count().collect(), reverse=True)
+    fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), _CODED_WORDS, side="right")
+    chosen = graded.where(F.col("grade").isin([grade for grade, _ in sizes[:fitting]]))
+    spelled = contiguous(chosen.select("word").toArrow()["word"]).cast(pa.string())
+    return pa.concat_arrays([pa.array([""]), spelled.unique().sort()])
 
 
 def _group_starts(prefixes: DataFrame, portion: int) -> np.ndarray:
@@ -117,11 +159,11 @@ def partition_prefixes(texts: DataFrame, depth: int, budget: int = SUFFIX_BUDGET
     that many hashes could not be broadcast, the budget is raised until they can.
     """
     none = np.zeros(0, np.int64)
-    plan, fitting = Partitioning(none, none, 1), None
+    plan, fitting = Partitioning(none, none, 1, pa.array([""])), None
     for length in range(1, depth + 1):
         counts = _count_prefixes(texts, plan, length)
         if length == 1:
-            total = counts.agg(F.sum("suffixes")).first()[0] or 0
+            total, common = counts.agg(F.sum("suffixes")).first()[0] or 0, _commonest(counts)
             least = 8 * (depth + 1) * total // broadcast_bytes(texts.sparkSession) + 1
             portion = max(budget // 2, least)
             if portion > budget // 2:
@@ -132,7 +174,8 @@ def partition_prefixes(texts: DataFrame, depth: int, budget: int = SUFFIX_BUDGET
         if not len(too_large):
             break
         plan = plan._replace(split=np.append(plan.split, too_large))
-    return Partitioning(plan.split, _group_starts(fitting, portion), total // portion + 1)
+    starts = _group_starts(fitting.drop("word"), portion)
+    return Partitioning(plan.split, starts, total // portion + 1, common)
 
 
 def count_phrases(
@@ -151,17 +194,12 @@ def count_phrases(
     def deal(batches: Batches) -> Batches:
         for suffixes in _suffixes(batches, max_words):
             distinct = SuffixTree(suffixes).leaves()
-            yield distinct.to_packets(shared.value.groups_of(distinct))
+            yield distinct.to_packets(shared.value.groups_of(distinct), shared.value.common)
 
     def count_group(packets: pa.Table) -> pa.Table:
-        found = []
-        for nodes in SuffixTree(Suffixes.of_packets(packets, max_words)).nodes():
-            # A node above the cut has leaves in other groups too, so any total of it may matter.
-            if len(nodes.symbols) > 1:
-                *_, hashes = nodes.prefix_hashes()
-                nodes = nodes.take((nodes.counts >= min_count) | shared.value.is_split(hashes))
-            found.append(phrase_rows(nodes))
-        return pa.Table.from_batches(found)
+        tree = SuffixTree(Suffixes.of_packets(packets, max_words, shared.value.common))
+        _, cuts = shared.value.prefixes(tree.leaves())
+        return pa.Table.from_batches(map(phrase_rows, tree.nodes(min_count, cuts)))
 
     cores = texts.sparkSession.sparkContext.defaultParallelism
     return (

@@ -7,10 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from themeloom.functions.arrays import contiguous, to_numpy
+from themeloom.functions.arrays import contiguous, positions_in, to_numpy
 from themeloom.llm.texts import encode, end_to_end, hash_strings, scramble
 
-PACKETS = "group bigint, lang string, words string, counts array<int>"
+PACKETS = "group bigint, lang string, codes binary, spelled string, counts binary"
+# A packet names a common word by a code of two bytes. This last code marks one that is spelled out.
+SPELLED = 2**16 - 1
 
 # The characters that end a piece of text, which no phrase crosses, and those between words.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -24,6 +26,13 @@ def _joined(words: pa.Array, ends: np.ndarray) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(ends.astype(np.int32), words), " ")
 
 
+def _packed(rows: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of the rows between each two ends; Spark moves these without looking into them."""
+    offsets = (ends * rows[:1].nbytes).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)
+
+
 class Suffixes(NamedTuple):
     """Weighted paths of equal length: a language, and the words that follow from some place on.
 
@@ -60,14 +69,19 @@ class Suffixes(NamedTuple):
         return cls(names, words, symbols, np.ones(len(starts), np.int64))
 
     @classmethod
-    def of_packets(cls, packets: pa.Table, depth: int) -> "Suffixes":
-        """The paths in rows that ``to_packets`` made."""
+    def of_packets(cls, packets: pa.Table, depth: int, common: pa.Array) -> "Suffixes":
+        """The paths in rows that ``to_packets`` made with the same ``common`` words."""
         names, lang_of_packet = encode(contiguous(packets["lang"]))
-        split = pc.split_pattern(contiguous(packets["words"]), " ").flatten().dictionary_encode()
-        langs = np.repeat(lang_of_packet, to_numpy(pc.list_value_length(packets["counts"])))
-        symbols = np.vstack([langs.astype(np.int32), to_numpy(split.indices).reshape(-1, depth).T])
-        counts = to_numpy(pc.list_flatten(packets["counts"])).astype(np.int64)
-        return cls(names, split.dictionary.cast(pa.string()), symbols, counts)
+        codes, _ = end_to_end(contiguous(packets["codes"]))
+        counts, ends = end_to_end(contiguous(packets["counts"]))
+        spelled = pc.split_pattern(contiguous(packets["spelled"]), " ").flatten()
+        rare, places = encode(spelled.filter(pc.not_equal(spelled, "")).cast(pa.string()))
+        words = np.frombuffer(codes, "<u2").astype(np.int32)
+        words[words == SPELLED] = len(common) + places
+        counts = np.frombuffer(counts, "<u4")
+        langs = np.repeat(lang_of_packet.astype(np.int32), np.diff(ends) // counts.itemsize)
+        symbols = np.vstack([langs, words.reshape(-1, depth).T])
+        return cls(names, pa.concat_arrays([common, rare]), symbols, counts.astype(np.int64))
 
     def take(self, paths: np.ndarray) -> "Suffixes":
         """These paths only."""
@@ -80,18 +94,24 @@ class Suffixes(NamedTuple):
             hashes = scramble(scramble(hashes + np.uint64(1)) ^ of_words[words])
             yield hashes.view(np.int64)
 
-    def to_packets(self, groups: np.ndarray) -> pa.RecordBatch:
-        """One row of ``PACKETS`` for all paths of a group and language, spelled out end to end."""
+    def to_packets(self, groups: np.ndarray, common: pa.Array) -> pa.RecordBatch:
+        """One row of ``PACKETS`` for all paths of a group and language, end to end.
+
+        A word's code is its position in ``common``, which must hold the empty word.
+        """
         labels, numbers = encode(groups * len(self.langs) + self.symbols[0])
         paths = self.take(np.argsort(numbers.astype(np.min_scalar_type(len(labels))), stable=True))
-        ends = np.append(0, np.cumsum(np.bincount(numbers))).astype(np.int32)
+        ends = np.append(0, np.cumsum(np.bincount(numbers)))
         group, lang = np.divmod(to_numpy(labels), len(self.langs))
-        words = paths.symbols[1:]
+        words, places = paths.symbols[1:].T, positions_in(self.words, common)
+        codes = np.where(places < 0, SPELLED, places).astype("<u2")[words]
+        rare = np.nonzero(codes == SPELLED)
         columns = {
             "group": group,
             "lang": self.langs.take(lang),
-            "words": _joined(self.words.take(words.T.ravel()), ends * len(words)),
-            "counts": pa.ListArray.from_arrays(ends, paths.counts.astype(np.int32)),
+            "codes": _packed(codes, ends),
+            "spelled": _joined(self.words.take(words[rare]), np.searchsorted(rare[0], ends)),
+            "counts": _packed(paths.counts.astype("<u4"), ends),
         }
         return pa.record_batch(columns)
 
@@ -116,8 +136,8 @@ class SuffixTree:
         self._leaf_totals = np.zeros(len(self._levels[-1].symbols), np.int64)
         np.add.at(self._leaf_totals, nodes, suffixes.counts)
 
-    def _paths(self, depth: int, totals: np.ndarray) -> Suffixes:
-        symbols, nodes = np.empty((depth + 1, len(totals)), np.int32), slice(None)
+    def _paths(self, depth: int, nodes: np.ndarray | slice, totals: np.ndarray) -> Suffixes:
+        symbols = np.empty((depth + 1, len(totals)), np.int32)
         for level in range(depth, -1, -1):
             symbols[level] = self._levels[level].symbols[nodes]
             nodes = self._levels[level].parents[nodes]
@@ -125,15 +145,20 @@ class SuffixTree:
 
     def leaves(self) -> Suffixes:
         """The distinct paths, those with a common beginning side by side."""
-        return self._paths(len(self._levels) - 1, self._leaf_totals)
+        return self._paths(len(self._levels) - 1, slice(None), self._leaf_totals)
+
+    def nodes(self, min_count: int, cuts: np.ndarray) -> Iterator[Suffixes]:
+        """Level by level from the leaves up: the path to each frequent node, and its leaves' total.
 
-    def nodes(self) -> Iterator[Suffixes]:
-        """Level by level from the leaves up: the path to each node, and its leaves' total."""
+        ``cuts`` gives for each leaf the depth from which its ancestors lie wholly in this tree. A
+        node above that has leaves in other trees too, so it is listed however small its total.
+        """
         totals = self._leaf_totals
         for depth in reversed(range(len(self._levels))):
-            yield self._paths(depth, totals)
+            listed = np.flatnonzero((totals >= min_count) | (depth < cuts))
+            yield self._paths(depth, listed, totals[listed])
             firstborn = np.flatnonzero(np.diff(self._levels[depth].parents, prepend=-1))
-            totals = np.add.reduceat(totals, firstborn)
+            totals, cuts = np.add.reduceat(totals, firstborn), cuts[firstborn]
 
 
 def phrase_rows(paths: Suffixes) -> pa.RecordBatch:
