@@ -65,6 +65,11 @@ _AFTER_CREDENTIAL_NAME = (
 )
 _QUOTED = r"""(?<=")[!#-~]{8,}+(?=")|(?<=')[!-&(-~]{8,}+(?=')"""
 _DOTTED = rf"(?=[.{_VALUE}]{{8}}){_VALUE}++(?:\.{_VALUE}++)*+={{0,2}}"
+# A mark inside a password without quotes, unless it opens the next parameter of a URL.
+_INNER_MARK = r"(?:[.()\[\]{}]|[&?](?!amp;|[\w.\[\]-]++=))"
+# A call, subscript or template, whose bracket closes soon and not in the middle of a word.
+_CODE = r"[$\w.]*+[(\[{][^\n]{0,80}?[)\]}](?!\w)"
+_MARKED = rf"(?!{_CODE})(?=(?:{_INNER_MARK}|{_VALUE}){{8}})(?:{_INNER_MARK}*+{_VALUE}++)++={{0,2}}"
 # The folders of a webhook's address after which its token begins.
 _HOOK_FOLDER = "(?:[Hh]ooks?|com/services)/"
 _HOOK_TOKEN = f"(?<=/)(?<={_HOOK_FOLDER}){_RUN}{{16,}}+"
@@ -73,9 +78,9 @@ _NO_HOOK_AHEAD = f"(?!{_RUN}*?{_HOOK_FOLDER}{_RUN}{{16}})"
 # assigned value, or a long run.
 _SHAPES = (
     rf"eyJ{_RUN}{{8,}}+\.{_RUN}{{8,}}+\.{_RUN}{{8,}}+",
-    rf"{_AFTER_ANY_NAME}[\w!#$%*+/^~-]{{8,}}+(?=@[\w.-]++(?![!#$%*@]))",
-    r"(?<=[\w/]:)[\w!$%&*+.^~-]{8,}+(?=@[\w.-]++(?![!#$%*@]))",
-    rf"{_AFTER_CREDENTIAL_NAME}(?:{_QUOTED}|{_DOTTED})",
+    rf"{_AFTER_ANY_NAME}[\w!#$%*+/^~-]{{8,}}+(?=@[\w.-]++(?![!#$%(*@]))",
+    r"(?<=[\w/]:)[\w!$%&*+.^~-]{8,}+(?=@[\w.-]++(?![!#$%(*@]))",
+    rf"{_AFTER_CREDENTIAL_NAME}(?:{_QUOTED}|{_MARKED}|{_DOTTED})",
     rf"{_AFTER_ANY_NAME}{_VALUE}{{8,}}+={{0,2}}",
     rf"(?={_RUN}{{20}}){_NO_HOOK_AHEAD}{_RUN}++={{0,2}}",
     rf"(?={_RUN}{{16}}){_NO_HOOK_AHEAD}[A-Za-z+/_-]*+\d{_RUN}*+={{0,2}}",
