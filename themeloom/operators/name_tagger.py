@@ -17,10 +17,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import Batches, positions_in, to_lists, to_numpy, with_columns
+from themeloom.functions.arrays import (
+    Batches,
+    changed_schema,
+    from_matrix,
+    positions_in,
+    to_lists,
+    to_matrix,
+    to_numpy,
+    with_columns,
+)
 from themeloom.functions.tagging import (
     BEGIN,
     INSIDE,
@@ -51,6 +60,7 @@ _MIN_SIGHTINGS = 2
 _USAGE = "seen", "shouted", "within", "capitalised_within"
 _TRAITS = "shape", "gap", "casing", "shouting", "hold_back", "hold_on"
 _TRAIT_BITS = 3
+_DESCRIPTION = ["traits", "cues", "tags"]
 
 
 def _parts(batches: Batches) -> Batches:
@@ -147,7 +157,11 @@ def describe_words(texts: DataFrame, names: SideTable) -> DataFrame:
     A cue is the hashed spelling of a word in lower case, such as 'at' or 'of', and 0 for any other.
     """
     marked = scratch_table(with_name_spans(texts.select("response_id", "text"), names))
-    usage = SideTable.of(count_usage(marked))
+    return describe_marked(marked, SideTable.of(count_usage(marked))).drop("spans")
+
+
+def describe_marked(marked: DataFrame, usage: SideTable) -> DataFrame:
+    """Like ``describe_words``, for any rows of ``text`` and listed ``spans``, by a given usage."""
 
     def describe(batches: Batches, table: pa.Table) -> Batches:
         for part in _parts(batches):
@@ -158,9 +172,9 @@ def describe_words(texts: DataFrame, names: SideTable) -> DataFrame:
                 "tags": _listed_tags(words, part["spans"]),
             }
             lists = (to_lists(values, words.owner, len(part)) for values in described.values())
-            yield with_columns(part, ["spans"], **dict(zip(described, lists)))
+            yield with_columns(part, [], **dict(zip(described, lists)))
 
-    schema = "response_id long, text string, traits array<int>, cues array<int>, tags array<byte>"
+    schema = changed_schema(marked, [], "traits array<int>, cues array<int>, tags array<byte>")
     wanted = F.arrow_udf(_usage_keys, "array<bigint>")("text")
     return scratch_table(usage.map(marked, describe, schema, "key", wanted))
 
@@ -228,23 +242,62 @@ def train_tagger(described: DataFrame, passes: int = PASSES) -> np.ndarray:
     return model
 
 
+def tagger_frame(spark: SparkSession, model: np.ndarray) -> DataFrame:
+    """The ``weights`` of each ``feature`` that a tagger uses."""
+    used = np.flatnonzero(model.any(axis=1))
+    return spark.createDataFrame(pa.table({"feature": used, "weights": from_matrix(model[used])}))
+
+
+def read_tagger(frame: DataFrame) -> np.ndarray:
+    """The tagger in a ``tagger_frame``, which has at most one row per feature slot."""
+    table, model = frame.toArrow(), np.zeros((FEATURE_SLOTS + TAGS, TAGS))
+    model[to_numpy(table["feature"])] = to_matrix(table["weights"], TAGS)
+    return model
+
+
+def _favouring_names(spark: SparkSession, model: np.ndarray, name_odds: float) -> Broadcast:
+    corrected = model.copy()
+    corrected[mix(0, CAPITALISED) % FEATURE_SLOTS, OUTSIDE] -= np.log(name_odds)
+    return spark.sparkContext.broadcast(corrected)
+
+
+def _new_spans(model: np.ndarray, part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The row, start and end of each tagged span that listed names do not fill entirely."""
+    if not len(part["tags"].flatten()):
+        return tuple(np.zeros((3, 0), np.int64))
+    firsts, lasts = tagged_runs(best_tags(model, *_features(part)))
+    unlisted = np.append(0, np.cumsum(to_numpy(part["tags"].flatten()) == 0))
+    is_new, words = unlisted[lasts + 1] > unlisted[firsts], Words.of(part["text"])
+    return words.owner[firsts[is_new]], words.starts[firsts[is_new]], words.ends[lasts[is_new]]
+
+
+def with_tagged_spans(
+    described: DataFrame, model: np.ndarray, name_odds: float = NAME_ODDS
+) -> DataFrame:
+    """Replace each essay's description by the spans of ``tag_names``, as the list ``tagged``."""
+    shared = _favouring_names(described.sparkSession, model, name_odds)
+
+    def tag(batches: Batches) -> Batches:
+        for part in _parts(batches):
+            owner, *offsets = _new_spans(shared.value, part)
+            spans = pa.StructArray.from_arrays([side.astype(np.int32) for side in offsets], SPAN)
+            yield with_columns(part, _DESCRIPTION, tagged=to_lists(spans, owner, len(part)))
+
+    added = "tagged array<struct<start_char: int, end_char: int>>"
+    return described.mapInArrow(tag, changed_schema(described, _DESCRIPTION, added))
+
+
 def tag_names(described: DataFrame, model: np.ndarray, name_odds: float = NAME_ODDS) -> DataFrame:
     """One row per tagged span with its ``name``, but for spans that listed names fill entirely.
 
     The unlisted names stood unmarked in training, so the model rates names too low (Elkan and Noto
     2008). ``name_odds`` makes up for that at every capitalised word; more of it raises recall.
     """
-    corrected = model.copy()
-    corrected[mix(0, CAPITALISED) % FEATURE_SLOTS, OUTSIDE] -= np.log(name_odds)
-    shared = described.sparkSession.sparkContext.broadcast(corrected)
+    shared = _favouring_names(described.sparkSession, model, name_odds)
 
     def tag(batches: Batches) -> Batches:
         for part in _parts(batches):
-            firsts, lasts = tagged_runs(best_tags(shared.value, *_features(part)))
-            unlisted = np.append(0, np.cumsum(to_numpy(part["tags"].flatten()) == 0))
-            is_new, words = unlisted[lasts + 1] > unlisted[firsts], Words.of(part["text"])
-            owner, texts = words.owner[firsts[is_new]], part["text"].to_pylist()
-            starts, ends = words.starts[firsts[is_new]], words.ends[lasts[is_new]]
+            (owner, starts, ends), texts = _new_spans(shared.value, part), part["text"].to_pylist()
             found = [texts[row][start:end] for row, start, end in zip(owner, starts, ends)]
             columns = {
                 "response_id": part["response_id"].take(owner),

@@ -6,23 +6,33 @@ and ``exact_case`` are the options of ``normalize_terms``.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.functions.text import has_words, is_placeholder, repair_text, word_count
+from themeloom.operators import name_tagger
 from themeloom.operators.cleaning import distinct_answers
+from themeloom.operators.learned_wording import learned_sentences, prepare_essays
 from themeloom.operators.lemmas import lemmatize, sentence_rows
 from themeloom.operators.lengths import SHORTEST_SHARE, answer_columns, length_cut
 from themeloom.operators.names import fuse_names, respell_with_name_spans
 from themeloom.operators.phrase_joining import join_phrases, phrase_documents, phrase_table
 from themeloom.operators.phrase_mining import MIN_COUNT, THRESHOLD, Counts, accept_phrases
+from themeloom.operators.side_table import SideTable
 from themeloom.plans.cleaning import process_submissions
 from themeloom.runtime import materialize, run_together
 from themeloom.sources.lines import save_lines
-from themeloom.sources.models import load_phrases, model_store, phrases_dataset
+from themeloom.sources.models import (
+    WORD_USAGE,
+    WORDING_TAGGER,
+    load_phrases,
+    load_wording,
+    model_store,
+    phrases_dataset,
+)
 from themeloom.sources.processed import load_processed
 from themeloom.sources.resources import Language
 from themeloom.sources.store import Store
@@ -45,7 +55,10 @@ _SENTENCE_STAGES = ("unigram_sentences", "bigram_sentences", "trigram_sentences"
 
 @dataclass(frozen=True)
 class PhraseRun:
-    """The steps of phrasing one answer column. Each saves its result, so a run can be resumed."""
+    """The steps of phrasing one answer column. Each saves its result, so a run can be resumed.
+
+    With ``learn_wording``, training also finds the names and lemmas that the word lists lack.
+    """
 
     store: Store
     language: Language
@@ -53,6 +66,7 @@ class PhraseRun:
     threshold: float = THRESHOLD
     name: str = MAIN_ANSWER
     split: str = TRAINING
+    learn_wording: bool = False
 
     @property
     def texts(self) -> Store:
@@ -65,6 +79,27 @@ class PhraseRun:
         rewritten = fuse_names(respell_with_name_spans(answers, language.rules, language.names))
         return lemmatize(rewritten.withColumn("rewritten", F.col("text")), language.lemmas)
 
+    def _sentences_with_new_tagger(self, answers: DataFrame) -> DataFrame:
+        models, language = model_store(self.store, self.name), self.language.preloaded()
+        essays = prepare_essays(answers, language.rules, language.names)
+        usage = models.stage(WORD_USAGE, lambda: name_tagger.count_usage(essays))
+        described = name_tagger.describe_marked(essays, SideTable.of(usage.read()))
+
+        def fit() -> DataFrame:
+            return name_tagger.tagger_frame(models.spark, name_tagger.train_tagger(described))
+
+        tagger = name_tagger.read_tagger(models.stage(WORDING_TAGGER, fit).read())
+        return learned_sentences(described, tagger, language.lemmas, language.names)
+
+    def _sentences_as_trained(self, answers: DataFrame, models: str | None) -> DataFrame:
+        wording = load_wording(self.store.spark, models, self.name)
+        if wording is None:
+            return self.to_sentences(answers)
+        (usage, tagger), language = wording, self.language.preloaded()
+        essays = prepare_essays(answers, language.rules, language.names)
+        described = name_tagger.describe_marked(essays, usage)
+        return learned_sentences(described, tagger, language.lemmas, language.names)
+
     def learn(self, sentences: DataFrame, pass_no: int) -> DataFrame:
         """Learn and save the phrases of one pass."""
 
@@ -73,7 +108,8 @@ class PhraseRun:
             accepted = accept_phrases(counts, self.min_count, self.threshold)
             return accepted.select(F.lit(pass_no).alias("pass_no"), "*")
 
-        return model_store(self.store, self.name).stage(phrases_dataset(pass_no), mine).read()
+        models, dataset = model_store(self.store, self.name), phrases_dataset(pass_no)
+        return models.stage(dataset, mine, learned_wording=self.learn_wording).read()
 
     def join(self, sentences: DataFrame, phrases: DataFrame, pass_no: int) -> DataFrame:
         """Join the phrases of one pass within sentences, and save those."""
@@ -117,9 +153,12 @@ class PhraseRun:
         return table.where("answer IS NOT NULL").withColumnRenamed("answer", "text")
 
     def apply(self, answers: DataFrame, models: str | None) -> DataFrame:
-        """Phrase every answer with the saved phrases; none is cut and nothing is learned."""
+        """Phrase every answer with the saved phrases; none is cut and nothing is learned.
+
+        Phrases that were learned with a name tagger are applied with that tagger.
+        """
         phrases = load_phrases(self.store.spark, self.language.data_dir, models, self.name)
-        sentences = self.to_sentences(answers).drop("rewritten")
+        sentences = self._sentences_as_trained(answers, models).drop("rewritten")
         return self.to_documents(sentences, phrases, answers.count())
 
     def train(self, answers: DataFrame, shortest: float = SHORTEST_SHARE) -> DataFrame:
@@ -128,7 +167,8 @@ class PhraseRun:
         if unigrams is None:
             cut = length_cut(answers, word_count("text"), shortest)
             self.texts.report_figures("length_cut", **cut._asdict())
-            sentences = self.to_sentences(answers.where(has_words("text", cut.min_words)))
+            split_up = self._sentences_with_new_tagger if self.learn_wording else self.to_sentences
+            sentences = split_up(answers.where(has_words("text", cut.min_words)))
             unigrams = self.texts.save(_SENTENCE_STAGES[0], sentences, expected_rows=cut.kept)
         sentences = unigrams.read().drop("rewritten")
         _show_examples(_SENTENCE_STAGES[0], sentences)
@@ -182,14 +222,17 @@ def phrase_training_responses(
     ignore_case: bool = True,
     whole_words: bool = True,
     exact_case: Sequence[int] = (),
+    learn_wording: bool = False,
 ) -> DataFrame:
     """Turn the training essays into phrased documents, learning the phrases on the way.
 
     ``processed`` is the output folder of a cleaning job. Without it cleaning runs first.
     ``shortest`` is the share of essays to cut for their length or, from 1 on, the fewest words.
+    ``learn_wording`` goes beyond the word lists, as ``phrase_with_learned_wording`` describes.
     """
     language = Language(spark, data_dir, ignore_case, whole_words, exact_case)
-    run = PhraseRun(Store.open(spark, output), language, min_count, threshold, prefix + column)
+    store, name = Store.open(spark, output), prefix + column
+    run = PhraseRun(store, language, min_count, threshold, name, learn_wording=learn_wording)
     return run.train(run.cleaned_answers(processed, column), shortest)
 
 
@@ -211,6 +254,41 @@ def phrase_inference_responses(
     return run.apply(run.cleaned_answers(processed, column), models)
 
 
+def phrase_with_learned_wording(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    processed: str | None = None,
+    prefix: str = "",
+    column: str = MAIN_ANSWER,
+    ignore_case: bool = True,
+    whole_words: bool = True,
+    exact_case: Sequence[int] = (),
+) -> DataFrame:
+    """Phrase both splits so that names and word forms beyond the word lists split no terms.
+
+    Essays are brought into Unicode form NFKC. A tagger that is learned from the training essays
+    marks unlisted names, and suffix rules give lemmas to unlisted forms. The inference essays
+    teach nothing: they are phrased with what was saved, as by any job that gets ``output`` as its
+    ``models``.
+    """
+    language = Language(spark, data_dir, ignore_case, whole_words, exact_case)
+    run = PhraseRun(Store.open(spark, output), language, name=prefix + column, learn_wording=True)
+    later = replace(run, split=INFERENCE)
+    trained, new_answers = run_together(
+        spark,
+        lambda: run.train(run.cleaned_answers(processed, column)),
+        lambda: later.cleaned_answers(processed, column),
+    )
+    phrased = {TRAINING: trained, INFERENCE: later.apply(new_answers, run.store.root)}
+    keys = trained.drop("phrased_text").columns
+    labelled = (
+        documents.select(*keys, F.lit(split).alias("data_split"), "phrased_text")
+        for split, documents in phrased.items()
+    )
+    return reduce(DataFrame.union, labelled)
+
+
 def phrase_all_answer_columns(
     spark: SparkSession,
     data_dir: str,

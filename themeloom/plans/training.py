@@ -300,19 +300,22 @@ def raw_responses_to_topics(
     ignore_case: bool = True,
     whole_words: bool = True,
     exact_case: Sequence[int] = (),
+    learn_wording: bool = False,
 ) -> DataFrame:
     """Run training from end to end: clean, phrase, train, measure, and describe the topics.
 
     A restart on the same output folder reuses every stage that finished, as long as the input
     tables are unchanged. ``processed`` is the output folder of a cleaning job to start from.
-    The limits on terms are those of ``build_dictionary``.
+    The limits on terms are those of ``build_dictionary``. ``learn_wording`` also finds the names
+    and lemmas that the word lists lack, as in ``phrase_with_learned_wording``.
     """
     _check_settings([num_topics], method)
     essays = f"{processed}/{PROCESSED}" if processed else table_path(data_dir, "responses")
     inputs = [essays, table_path(data_dir, "term_rules"), table_path(data_dir, "word_lists")]
     matching = ignore_case, whole_words, tuple(exact_case)
-    store = Store.open(spark, output).restartable(inputs, matching=matching)
-    run = PhraseRun(store, Language(spark, data_dir, *matching), name=prefix + column)
+    store = Store.open(spark, output).restartable(inputs, matching=matching, learned=learn_wording)
+    language = Language(spark, data_dir, *matching)
+    run = PhraseRun(store, language, name=prefix + column, learn_wording=learn_wording)
     documents = run.train(run.cleaned_answers(processed, column))
     limits = Limits(no_below, no_above, keep_n)
     models = model_store(store, run.name).restartable([], limits=limits, method=method)

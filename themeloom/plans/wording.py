@@ -2,12 +2,9 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import from_matrix
 from themeloom.functions.parsing import parse_year
 from themeloom.operators import name_tagger, names, recognizer, spelling
 from themeloom.operators.cleaning import answer_rows, distinct_answers
@@ -85,12 +82,10 @@ def find_unlisted_names(
     marks = materialize(name_tagger.unlisted(name_tagger.tag_names(described, model), listed))
     spans = load_table(spark, data_dir, "entity_spans")
     scores = name_tagger.score_unlisted(marks, described, spans, listed)
-    used = np.flatnonzero(model.any(axis=1))
-    weights = pa.table({"feature": used, "weights": from_matrix(model[used])})
     run_together(
         spark,
         lambda: store.report("unlisted_names", scores),
-        lambda: model_store(store).save("name_tagger", spark.createDataFrame(weights)),
+        lambda: model_store(store).save("name_tagger", name_tagger.tagger_frame(spark, model)),
     )
     return marks
 

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from themeloom.operators.name_tagger import read_tagger
 from themeloom.operators.sharing import collect_bounded
 from themeloom.operators.side_table import SideTable
 from themeloom.operators.topic_model import TERM_COLUMNS, TopicModel
@@ -18,6 +19,8 @@ from themeloom.sources.store import Store, Version
 from themeloom.sources.tables import MAIN_ANSWER, load_table, table_path
 
 NUM_TOPICS = 20
+# The datasets of a model store that hold what a phrasing run learned about names.
+WORD_USAGE, WORDING_TAGGER = "word_usage", "wording_tagger"
 
 
 def model_store(store: Store, name: str = MAIN_ANSWER) -> Store:
@@ -123,3 +126,14 @@ def load_phrases(
     if saved and saved.latest(phrases_dataset(1)):
         return saved.load(phrases_dataset(1)).unionByName(saved.load(phrases_dataset(2)))
     return load_table(spark, data_dir, "saved_phrases")
+
+
+def load_wording(
+    spark: SparkSession, models: str | None, name: str = MAIN_ANSWER
+) -> tuple[SideTable, np.ndarray] | None:
+    """The word usage and the name tagger that the phrases in use were learned with, if any."""
+    saved = open_models(spark, models, name) if models else None
+    phrases = saved and saved.latest(phrases_dataset(1))
+    if not phrases or not phrases.notes.get("learned_wording"):
+        return None
+    return SideTable.of(saved.load(WORD_USAGE)), read_tagger(saved.load(WORDING_TAGGER))

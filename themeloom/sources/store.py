@@ -150,9 +150,9 @@ class Store:
 
         return self.publish(dataset, write)
 
-    def stage(self, dataset: str, build: Callable[[], DataFrame]) -> Version:
+    def stage(self, dataset: str, build: Callable[[], DataFrame], **notes: object) -> Version:
         """Build and save a table, unless a restart finds it finished."""
-        return self.finished(dataset) or self.save(dataset, build())
+        return self.finished(dataset) or self.save(dataset, build(), **notes)
 
     def save_csv(self, dataset: str, frame: DataFrame, folders: Sequence[str] = ()) -> Version:
         """Save a table of any size as CSV files with a header, apart by the columns ``folders``."""
