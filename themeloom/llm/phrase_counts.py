@@ -32,10 +32,12 @@ SUFFIX_BUDGET = 1_000_000
 UNKNOWN_LANGUAGE = "und"
 
 _GROUPS_PER_TASK = 4
-_PREFIXES_HELD = 500_000
+_PREFIXES_HELD = 600_000
 # The words that get a code, besides the empty one, take up 2 MB at most.
 _CODED_WORDS = SPELLED - 1
 _CODED_WORD_BYTES = 32
+_REPEATS_FOR_CODE = 3
+_COUNTS = pa.schema({"prefix": pa.int64(), "word": pa.string(), "suffixes": pa.int64()})
 
 
 class Partitioning(NamedTuple):
@@ -92,31 +94,37 @@ def _open_prefixes(suffixes: Suffixes, so_far: Partitioning) -> pa.Table:
     hashes, lengths = so_far.prefixes(suffixes)
     is_open = lengths >= len(suffixes.symbols) - 1
     prefixes, numbers = encode(hashes[is_open])
-    totals, words = np.zeros(len(prefixes), np.int64), pa.nulls(len(prefixes), pa.string())
+    totals = np.zeros(len(prefixes), np.int64)
     np.add.at(totals, numbers, suffixes.counts[is_open])
-    if len(suffixes.symbols) == 2:
-        places = np.zeros(len(prefixes), np.int32)
-        places[numbers] = suffixes.symbols[1]
-        words = suffixes.words.take(places)
-        words = pc.if_else(pc.greater(pc.binary_length(words), _CODED_WORD_BYTES), None, words)
-    return pa.table({"prefix": prefixes, "word": words, "suffixes": totals})
+    return pa.table([prefixes, pa.nulls(len(totals), pa.string()), totals], schema=_COUNTS)
+
+
+def _repeated_words(suffixes: Suffixes) -> pa.Table:
+    """The short words of some texts that repeat enough there to be worth a code."""
+    totals = np.bincount(suffixes.symbols[1], minlength=len(suffixes.words))
+    is_short = to_numpy(pc.binary_length(suffixes.words)) <= _CODED_WORD_BYTES
+    words = pa.table([pa.nulls(len(totals), pa.int64()), suffixes.words, totals], schema=_COUNTS)
+    return words.filter(is_short & (totals >= _REPEATS_FOR_CODE))
 
 
 def _added_up(tables: list[pa.Table]) -> pa.Table:
-    grouped = pa.concat_tables(tables).group_by(["prefix", "word"], use_threads=False)
-    return grouped.aggregate([("suffixes", "sum")]).rename_columns(tables[0].column_names)
+    grouped = pa.concat_tables(tables).group_by("prefix", use_threads=False)
+    prefixes, totals = grouped.aggregate([("suffixes", "sum")]).columns
+    return pa.table([prefixes, pa.nulls(len(totals), pa.string()), totals], schema=_COUNTS)
 
 
 def _count_prefixes(texts: DataFrame, so_far: Partitioning, length: int) -> DataFrame:
     """The ``suffixes`` of every ``prefix`` of this length whose shorter prefixes are all split.
 
-    A prefix of one ``word`` is also spelled out, unless that is too long to get a code.
+    For length 1 there are also rows without a prefix, for each ``word`` that may get a code.
     """
     shared = share(texts.sparkSession, so_far)
 
     def count(batches: Batches) -> Batches:
         held = []
         for suffixes in _suffixes(batches, length):
+            if length == 1:
+                yield from _repeated_words(suffixes).to_batches()
             held.append(_open_prefixes(suffixes, shared.value))
             if sum(map(len, held)) > _PREFIXES_HELD:
                 held = [_added_up(held)]
@@ -130,7 +138,7 @@ def _count_prefixes(texts: DataFrame, so_far: Partitioning, length: int) -> Data
 
 
 def _commonest(words: DataFrame) -> pa.Array:
-    """The empty word and those that occur most in any language.
+    """The empty word and those that repeat most.
 
     Counts fall into some 500 grades at most. Whole grades are taken from the top while their words
     fit the codes, so nothing is sorted and no other word is collected.
@@ -140,7 +148,7 @@ def _commonest(words: DataFrame) -> pa.Array:
     fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), _CODED_WORDS, side="right")
     chosen = graded.where(F.col("grade").isin([grade for grade, _ in sizes[:fitting]]))
     spelled = contiguous(chosen.select("word").toArrow()["word"]).cast(pa.string())
-    return pa.concat_arrays([pa.array([""]), spelled.unique().sort()])
+    return pa.concat_arrays([pa.array([""]), spelled.sort()])
 
 
 def _group_starts(prefixes: DataFrame, portion: int) -> np.ndarray:
@@ -163,7 +171,8 @@ def partition_prefixes(texts: DataFrame, depth: int, budget: int = SUFFIX_BUDGET
     for length in range(1, depth + 1):
         counts = _count_prefixes(texts, plan, length)
         if length == 1:
-            total, common = counts.agg(F.sum("suffixes")).first()[0] or 0, _commonest(counts)
+            common, counts = _commonest(counts), counts.where("word IS NULL")
+            total = counts.agg(F.sum("suffixes")).first()[0] or 0
             least = 8 * (depth + 1) * total // broadcast_bytes(texts.sparkSession) + 1
             portion = max(budget // 2, least)
             if portion > budget // 2:
