@@ -110,8 +110,20 @@ def test_sweep_figures_can_be_recomputed_from_the_saved_models(spark, data, fold
     assert len(report(output, "models/trial_resp_motive/reports/quality")) == 2
 
 
+def test_a_sweep_in_chunks_saves_the_model_of_the_chunk_job(spark, folder, tmp_path, output):
+    write_two_planted_themes(folder)
+    settings = dict(min_topics=2, max_topics=3, step=1, method="chunks")
+    rows = training.train_topic_sweep(spark, folder.path, output, **settings).collect()
+    assert sorted(row[:3] for row in rows) == [(2, 40, 20), (3, 40, 20)]
+    training.train_lda_in_chunks(spark, folder.path, str(tmp_path / "alone"), num_topics=2)
+    swept, alone = (load_model(spark, str(path), 2) for path in (output, tmp_path / "alone"))
+    assert_same(swept.terms.frame, as_tuples(alone.terms.frame), 1e-6)
+    assert swept.alpha == pytest.approx(alone.alpha)
+
+
 @pytest.mark.parametrize(
-    "wrong", [{"prefix": None}, {"max_topics": None}, {"min_topics": 30}, {"step": 0}]
+    "wrong",
+    [{"prefix": None}, {"max_topics": None}, {"min_topics": 30}, {"step": 0}, {"method": "other"}],
 )
 def test_sweep_refuses_missing_or_empty_settings(spark, data, wrong):
     with pytest.raises(ValueError):

@@ -5,7 +5,6 @@ per term. Unlike MLlib's LDA, this can go on from a saved model, takes a prior p
 not need the term weights to fit on one machine.
 """
 
-from collections.abc import Callable
 from contextlib import closing
 from dataclasses import replace
 from functools import partial
@@ -196,9 +195,3 @@ def train_by_assignment(
             table.learn(corpus, sweep, lambda _, sums: ASSIGNMENT_ETA + sums, unused=ASSIGNMENT_ETA)
         terms = learned_terms(dictionary, table, F.lit(ASSIGNMENT_ETA), F.col("numbers"))
     return TopicModel(terms, np.full(num_topics, ASSIGNMENT_ALPHA), corpus.documents, sweeps)
-
-
-TRAINERS: dict[str, Callable[[DataFrame, DataFrame, int], TopicModel]] = {
-    "variational": train_variational,
-    "assignment": train_by_assignment,
-}

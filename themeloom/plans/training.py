@@ -2,6 +2,7 @@
 
 ``phrased`` is the output folder of a phrasing job, to train on instead of the data folder's
 documents. ``prefix`` goes before the answer ``column``'s name to keep experiments apart.
+``method`` is one of ``METHODS``, which train as the three ``train_lda_`` jobs do.
 """
 
 import math
@@ -16,7 +17,7 @@ from themeloom.operators.dictionary import NO_BELOW, corpus_frequencies
 from themeloom.operators.topic_chunks import train_in_chunks
 from themeloom.operators.topic_model import TopicModel, frequency_perplexity, predictive_perplexity
 from themeloom.operators.topic_terms import probability_rows, top_term_lists, weight_rows
-from themeloom.operators.topic_training import PASSES, SEED, TRAINERS
+from themeloom.operators.topic_training import PASSES, SEED, train_by_assignment, train_variational
 from themeloom.plans.dictionary import Corpus, Limits
 from themeloom.plans.phrasing import PhraseRun, phrased_documents
 from themeloom.plans.quality import measure_models
@@ -35,6 +36,8 @@ from themeloom.sources.resources import Language
 from themeloom.sources.store import Store
 from themeloom.sources.tables import INFERENCE, MAIN_ANSWER, TRAINING, load_documents, table_path
 
+METHODS = ("variational", "assignment", "chunks")
+
 _CHOICE_SCHEMA = (
     "num_topics int, heldout_occurrences bigint, baseline_perplexity double, "
     "heldout_perplexity double, chosen boolean"
@@ -51,8 +54,17 @@ def _topic_counts(min_topics: int, max_topics: int, step: int) -> range:
 def _check_settings(topic_counts: Sequence[int], method: str = "variational") -> None:
     if not topic_counts or not all(count and count > 0 for count in topic_counts):
         raise ValueError(f"topic counts must be positive numbers, not {list(topic_counts)}")
-    if method not in TRAINERS:
-        raise ValueError(f"the training method must be one of {', '.join(TRAINERS)}")
+    if method not in METHODS:
+        raise ValueError(f"the training method must be one of {', '.join(METHODS)}")
+
+
+def _train(corpus: Corpus, num_topics: int, method: str) -> TopicModel:
+    dictionary = corpus.dictionary.read()
+    if method == "chunks":
+        # The documents' ids enter the draw, so that copies of one essay spread over the chunks.
+        return train_in_chunks(corpus.documents.read(), dictionary, num_topics)[PASSES]
+    trainer = {"variational": train_variational, "assignment": train_by_assignment}[method]
+    return trainer(corpus.bags, dictionary, num_topics)
 
 
 def train_models(
@@ -66,8 +78,7 @@ def train_models(
     def train(num_topics: int) -> TopicModel:
         version = models.finished(topics_dataset(num_topics))
         if version is None:
-            model = TRAINERS[method](corpus.bags, corpus.dictionary.read(), num_topics)
-            version = save_model(models, model)
+            version = save_model(models, _train(corpus, num_topics, method))
         return read_model(version)
 
     return run_together(models.spark, *(partial(train, count) for count in topic_counts))
