@@ -17,6 +17,8 @@ from themeloom.plans import (
     phrases,
     phrases_sql,
 )
+from themeloom.runtime import small_frame
+from themeloom.sources.inbox import batches_of, read_all
 from themeloom.sources.models import load_model
 from themeloom.sources.store import Store
 from themeloom.streaming import documents
@@ -38,6 +40,16 @@ def deliver(spark, job, folder, output, table, *parts):
     return result
 
 
+def test_batches_of_many_deliveries_are_read_in_one_scan(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "batch=7" / "an inbox"))
+    parts = [[(2021, "a"), (-1, "b")], [], [(2021, "a"), (0, None)], [(2022, "c")]]
+    frames = (small_frame(spark, part, "batch int, text string") for part in parts)
+    batches = batches_of([store.save_in_batches("deliveries", frame) for frame in frames])
+    rows = read_all(batches[:-1])
+    assert_same(rows, parts[0] + parts[2])
+    assert rows._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+
+
 def test_late_responses_of_merged_years(spark, data, folder, output):
     parts = halves(data.rows("responses"))
     changes = deliver(spark, cleaning.merge_response_batches, folder, output, "responses", *parts)

@@ -6,11 +6,11 @@ Its rows are stored by batch, such as the year, so that a job reads only what it
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from themeloom.runtime import materialize, materialize_counted
 from themeloom.sources import files
@@ -41,12 +41,17 @@ def batches_of(deliveries: Iterable[Version]) -> list[Batch]:
     return [Batch(found, value) for found in deliveries for value in found.notes["batches"]]
 
 
-def read_all(parts: Iterable[Batch | Version]) -> DataFrame:
-    """The rows of one or more batches or deliveries together."""
-    return reduce(DataFrame.unionByName, (part.read() for part in parts))
+def read_all(batches: Sequence[Batch]) -> DataFrame:
+    """The rows of one or more batches in a single scan, however many deliveries they came in."""
+    first = batches[0].delivery
+    schema = StructType.fromJson(first.notes["schema"])
+    folders = [files.literal(f"{batch.delivery.path}/batch={batch.value}") for batch in batches]
+    value = F.regexp_extract("_metadata.file_path", r"/batch=(-?[0-9]+)/[^/]*$", 1)
+    rows = first.spark.read.schema(schema).parquet(*folders)
+    return rows.withColumn("batch", value.cast(schema["batch"].dataType))
 
 
-def _changes(rows: DataFrame, key: str, earlier: Sequence[Version]) -> DataFrame:
+def _changes(rows: DataFrame, key: str, earlier: Sequence[Batch]) -> DataFrame:
     """The rows that are new with ``sign`` 1, and the stored rows that they correct with -1."""
     rows = rows.withColumns({"content": F.xxhash64(*rows.columns), "sign": F.lit(1)})
     if not earlier:
@@ -98,7 +103,7 @@ class Inbox:
         if not new:
             return batches_of(earlier)
         rows = prepare(spark.read.schema(SCHEMAS[table]).parquet(*map(files.literal, new)))
-        rows = _changes(rows, self.key, earlier) if self.key else rows
+        rows = _changes(rows, self.key, batches_of(earlier)) if self.key else rows
         rows = spread_small_input(rows, table_path(data_dir, table))
         delivery = self.store.save_in_batches(_DATASET, rows, files=list(new.values()))
         return batches_of([*earlier, delivery])
