@@ -71,6 +71,34 @@ def test_the_index_outlives_its_catalog_entry_and_takes_a_delivery_twice(spark,
         spark.sql(f"DROP TABLE {index.table}")
 
 
+def test_a_run_that_stops_between_waves_is_finished_by_the_next(spark, index, monkeypatch):
+    rows, add = [(n, str(n % 30)) for n in range(40)], DigestIndex.add
+
+    def add_and_stop(own, entries):
+        add(own, entries)
+        raise InterruptedError
+
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(DigestIndex, "add", add_and_stop)
+        exact_duplicate_groups(small_frame(spark, rows, DOCUMENTS), index)
+    assert 0 < index.entries().count() < 30
+    verdicts = exact_duplicate_groups(small_frame(spark, rows, DOCUMENTS), index)
+    assert_same(verdicts, plain_verdicts(rows, {}))
+
+
+def test_a_copy_with_more_buckets_goes_on_where_the_index_stood(spark, index, tmp_path):
+    first, second, known = [(n, str(n)) for n in range(99)], [(-1, "5"), (-2, "new")], {}
+    verdicts = exact_duplicate_groups(small_frame(spark, first, DOCUMENTS), index)
+    assert_same(verdicts, plain_verdicts(first, known))
+    for _ in range(2):
+        larger = index.copy_to(str(tmp_path / "larger"), buckets=6)
+        assert len(list(tmp_path.glob("larger/*.parquet"))) == 6
+    verdicts = exact_duplicate_groups(small_frame(spark, second, DOCUMENTS), larger)
+    assert_same(verdicts, plain_verdicts(second, known))
+    assert_same(larger.entries(), known.items())
+    assert index.entries().count() == len(first)
+
+
 def test_the_index_is_sorted_in_buckets_and_joined_where_it_lies(spark, tmp_path):
     index = DigestIndex.open(spark, str(tmp_path), buckets=4)
     verdicts = exact_duplicate_groups(documents_of(spark, map(str, range(400))), index, waves=2)

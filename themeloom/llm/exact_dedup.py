@@ -44,7 +44,7 @@ class DigestIndex:
         """The index in a folder, which is created with so many ``buckets`` if it is not there.
 
         The folder alone is the index: any later session can open it, with or without a metastore.
-        A bucket is read by one task, so allow one for every few million texts to come.
+        A bucket is read by one task, so allow one for every few million texts; see ``copy_to``.
         """
         if buckets < 1:
             raise ValueError(f"an index needs at least one bucket, not {buckets}")
@@ -74,6 +74,16 @@ class DigestIndex:
         """Append those of these distinct entries that are unseen, in at most one file a bucket."""
         self.unseen(entries.select("digest", "keep_id")).write.insertInto(self.table)
 
+    def copy_to(self, folder: str, buckets: int) -> "DigestIndex":
+        """Move on to an index with more ``buckets`` without reading any text; this one stays.
+
+        If the folder holds an index already, that keeps its buckets and entries and gains the rest.
+        So two indexes can be united, and a stopped copy is finished by starting it again.
+        """
+        copy = self.open(self.spark, folder, buckets)
+        copy.add(self.entries())
+        return copy
+
 
 def _waves(groups: DataFrame, waves: int) -> list[Column]:
     """Conditions that cut rows into ranges of ``doc_id`` of like size, lowest first, null last."""
