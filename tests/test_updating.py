@@ -1,9 +1,14 @@
 """Training a saved topic model further."""
 
+from pyspark import Broadcast
+
 from tests.plain_models import PlainModel, texts_of
-from tests.support import assert_same, interrupt, phrased_texts, versions
+from tests.support import as_tuples, assert_same, interrupt, phrased_texts, versions
+from themeloom.operators.topic_model import score_documents
+from themeloom.operators.topic_training import update_model
 from themeloom.plans import updating
 from themeloom.sources.models import load_model
+from themeloom.sources.tables import load_documents
 
 MODELS = "models/resp_motive"
 
@@ -49,3 +54,12 @@ def test_refit_goes_on_after_its_last_finished_pass(spark, data, output):
     resumed = updating.refit_saved_model(spark, data.path, output, passes=3)
     assert_same(resumed, plain.weight_rows(), tolerance=1e-7)
     assert versions(output, f"{MODELS}/refit/pass_1") == first_pass
+
+
+def test_a_model_still_scores_after_an_update_was_made_from_it(spark, data, monkeypatch):
+    # Executors lose the file of a freed broadcast. A local session would keep it.
+    monkeypatch.setattr(Broadcast, "unpersist", Broadcast.destroy)
+    old, documents = load_model(spark, data.path), load_documents(spark, data.path, "inference")
+    before = as_tuples(score_documents(documents, old, "doc_id"))
+    assert update_model(old.encode(documents), old).updates_done == old.updates_done + 1
+    assert_same(score_documents(documents, old, "doc_id"), before)
