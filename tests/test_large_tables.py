@@ -1,6 +1,7 @@
 """The ways that jobs take when tables are too large to broadcast or to sort in one task."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +99,17 @@ def test_top_lists_may_be_long(spark):
     rows = spark.range(5_000).selectExpr("id % 2 AS team", "id")
     top = ordering.top_per_group(rows, ["team"], ["id"], 1_500, "place")
     assert_same(top, [(n % 2, n, n // 2 + 1) for n in range(3_000)])
+
+
+@pytest.mark.parametrize("make_table", [SideTable.of, LargeTable], ids=["small", "large"])
+def test_a_kernel_gets_every_row_whole_in_slices_of_bounded_size(spark, make_table):
+    def describe(batches, _):
+        for batch in batches:
+            lengths = [len(text) for text in batch["text"].to_pylist()]
+            yield pa.record_batch({"bytes": [batch.nbytes], "lengths": [lengths]})
+
+    rows = spark.range(0, 3000, 1, 1).selectExpr("repeat('x', if(id = 7, 3000000, 2000)) AS text")
+    schema, wanted = "bytes bigint, lengths array<bigint>", F.expr("array(0L)")
+    slices = make_table(spark.range(1)).map(rows, describe, schema, "id", wanted).collect()
+    assert sorted(n for part in slices for n in part.lengths) == [2000] * 2999 + [3_000_000]
+    assert [part.lengths for part in slices if part.bytes > 2**20] == [[3_000_000]]
