@@ -1,10 +1,12 @@
 """Training with documents that stay in place: sweeps of assignment, and learning in chunks."""
 
+import pickle
 from collections import Counter
 from contextlib import closing
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from tests.plain_models import dictionary_of, digamma, perplexity_against_frequencies, texts_of
 from tests.support import as_tuples, assert_same, given_tables, report
@@ -14,7 +16,11 @@ from themeloom.operators.resident import Outcome, ResidentBags, TermTable
 from themeloom.operators.sharing import BROADCAST_SETTING
 from themeloom.operators.topic_chunks import draw_chunks, train_in_chunks
 from themeloom.operators.topic_model import predictive_perplexity
-from themeloom.operators.topic_training import starting_terms, train_variational
+from themeloom.operators.topic_training import (
+    starting_terms,
+    train_by_assignment,
+    train_variational,
+)
 from themeloom.plans import scoring, training
 from themeloom.plans.dictionary import Corpus
 from themeloom.runtime import session_settings, small_frame
@@ -126,3 +132,30 @@ def test_chunks_reach_the_batch_trainer_in_fewer_passes(spark, output):
     chunked = train_in_chunks(corpus.documents.read(), corpus.dictionary.read(), 20, [4])[4]
     unseen = batch.encode(load_documents(spark, data.path, "inference"))
     assert predictive_perplexity(unseen, chunked) <= predictive_perplexity(unseen, batch)
+
+
+def assert_collects_within_the_limit(spark, monkeypatch, train):
+    """The term table fits the limit twice over, but not once for each of four steps."""
+    terms = "sequence(0L, 299L) AS token_ids"
+    counts = "transform(sequence(0, 299), term -> int(1 + term * id % 7)) AS counts"
+    bags = spark.range(0, 12, 1, 2).selectExpr("id", terms, counts)
+    dictionary = spark.range(300).selectExpr("id token_id", "string(id) token", "12L doc_freq")
+    expected, sizes, collect = as_tuples(train(bags, dictionary).terms.frame), [], RDD.collect
+
+    def measured(rdd):
+        values = collect(rdd)
+        sizes.append(len(pickle.dumps(values)))
+        return values
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    with session_settings(spark, {BROADCAST_SETTING: 120_000, "spark.sql.shuffle.partitions": 2}):
+        model = train(bags, dictionary)
+    assert 0 < sum(sizes) < 120_000
+    assert_same(model.terms.frame, expected, 1e-6)
+
+
+def test_all_sweeps_together_collect_less_than_the_broadcast_limit(spark, monkeypatch):
+    def train(bags, dictionary):
+        return train_by_assignment(bags, dictionary, 20, sweeps=4)
+
+    assert_collects_within_the_limit(spark, monkeypatch, train)

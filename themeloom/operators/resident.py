@@ -3,7 +3,7 @@
 A DataFrame forgets its partitioning after a Python step, so whatever one step left for the next
 would be shuffled to meet it again. These loops therefore run on co-partitioned RDDs of numpy
 blocks. State is cached after every step and checkpointed at intervals, so a lost executor costs
-the steps since the last checkpoint, for its own partitions.
+at most the steps since the last checkpoint.
 """
 
 import math
@@ -62,6 +62,12 @@ def _by_shard(ids: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     return zip(found.tolist(), np.split(order, starts[1:]))
 
 
+def _free_shuffles(*finished: RDD) -> None:
+    """Left to the garbage collector, the shuffle files of all steps would pile up on disk."""
+    for moved in finished:
+        moved.cleanShuffleDependencies(blocking=True)
+
+
 class _Succession:
     """The versions of an RDD, each made from the one before, of which the newest two are cached."""
 
@@ -122,7 +128,9 @@ class ResidentBags:
             return ((shard, (part, ids[places])) for shard, places in _by_shard(ids, shards))
 
         if shards not in self._requests:
-            self._requests[shards] = self._blocks.mapPartitionsWithIndex(ask).partitionBy(shards)
+            asked = self._blocks.mapPartitionsWithIndex(ask).partitionBy(shards)
+            # As with the blocks, a step after the shuffle spares each union a serialisation.
+            self._requests[shards] = asked.mapValues(tuple).persist(StorageLevel.MEMORY_AND_DISK)
         return self._requests[shards]
 
     def take_step(self, step: Step, rows_of: Callable, answers: RDD | None = None) -> RDD:
@@ -149,7 +157,8 @@ class ResidentBags:
 
     def close(self) -> None:
         """Free the caches."""
-        self._blocks.unpersist()
+        for held in (self._blocks, *self._requests.values()):
+            held.unpersist()
         if self._kept:
             self._kept.close()
 
@@ -160,16 +169,19 @@ class TermTable(ABC):
     totals: np.ndarray
 
     @staticmethod
-    def of(terms: DataFrame, width: int) -> "TermTable":
+    def of(terms: DataFrame, width: int, steps: int = 1) -> "TermTable":
         """Start from ``token_id``, counted from 0, and ``width`` ``numbers`` for each.
 
-        A table that fits the broadcast limit is broadcast for every step. A larger one stays in
-        shards on the executors, which send each partition just the rows that it needs.
+        A broadcast table has its sums collected after each of the ``steps``, so these share the
+        broadcast limit. A table too large for that stays in shards on the executors, which send
+        each partition just the rows that it needs, and the driver only the column sums.
         """
         terms = terms.select("token_id", "numbers")
         (height,) = terms.selectExpr("coalesce(max(token_id) + 1, 0)").first()
-        fits = 8 * height * width <= broadcast_bytes(terms.sparkSession)
-        return (_BroadcastTerms if fits else _ShardedTerms)(terms, height, width)
+        bytes_per_step = broadcast_bytes(terms.sparkSession) // max(steps, 1)
+        if 8 * height * width <= bytes_per_step:
+            return _BroadcastTerms(terms, height, width, bytes_per_step)
+        return _ShardedTerms(terms, height, width)
 
     @abstractmethod
     def learn(
@@ -190,24 +202,26 @@ class TermTable(ABC):
 
 
 class _BroadcastTerms(TermTable):
-    def __init__(self, terms: DataFrame, height: int, width: int):
-        table = terms.toArrow()
+    def __init__(self, terms: DataFrame, height: int, width: int, bytes_per_step: int):
+        table, self._bytes_per_step = terms.toArrow(), bytes_per_step
         self._spark, self._ids = terms.sparkSession, to_numpy(table["token_id"])
         self._rows = np.zeros((height, width))
         self._rows[self._ids] = to_matrix(table["numbers"], width)
-        self._shared, self.totals = None, self._rows.sum(axis=0)
+        self._shared, self.totals = [], self._rows.sum(axis=0)
 
     def learn(
         self, bags: ResidentBags, step: Step, change: Change, unused: float | None = None
     ) -> np.ndarray | float:
-        self.close()
-        shared = self._shared = self._spark.sparkContext.broadcast(self._rows)
+        shared = self._spark.sparkContext.broadcast(self._rows)
+        # Repeating a lost step takes its broadcast, which executors could not read once freed.
+        self._shared.append(shared)
         sums, parts = bags.take_step(step, lambda ids, _: shared.value[ids]), bags.parts
-        while parts * self._rows.nbytes > broadcast_bytes(self._spark):
+        while parts * self._rows.nbytes > self._bytes_per_step:
             parts = math.ceil(parts / SUMS_PER_TASK)
             grouped = sums.map(lambda item: (item[0] // SUMS_PER_TASK, item[1]))
             sums = grouped.reduceByKey(_add, parts)
         total = reduce(_add, sums.values().collect(), None)
+        _free_shuffles(sums)
         if unused is not None:
             self._rows[self._ids] = unused
         if total:
@@ -220,8 +234,8 @@ class _BroadcastTerms(TermTable):
         return self._spark.createDataFrame(table)
 
     def close(self) -> None:
-        if self._shared:
-            self._shared.unpersist()
+        for shared in self._shared:
+            shared.unpersist()
 
 
 class _ShardedTerms(TermTable):
@@ -229,7 +243,8 @@ class _ShardedTerms(TermTable):
 
     def __init__(self, terms: DataFrame, height: int, width: int):
         self._spark, self._shards = terms.sparkSession, _Succession()
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        cores = self._spark.sparkContext.defaultParallelism
+        tasks = min(cores, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
         self._count = max(tasks, math.ceil(8 * height * width / SHARD_BYTES))
 
         def fill(shard: int, entries: Iterable) -> Iterator:
@@ -283,7 +298,9 @@ class _ShardedTerms(TermTable):
             answers.mapPartitionsWithIndex(gather, True),
         )
         arrived = shards.union(sums.flatMap(deal).partitionBy(count))
-        return self._advance(arrived.mapPartitions(update, True))
+        overall = self._advance(arrived.mapPartitions(update, True))
+        _free_shuffles(answers, arrived)
+        return overall
 
     def to_frame(self) -> DataFrame:
         shards = self._shards.newest.values()

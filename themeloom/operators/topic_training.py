@@ -186,7 +186,7 @@ def train_by_assignment(
     (cells,) = dictionary.selectExpr("coalesce(sum(doc_freq), 0)").first()
     table, corpus = run_together(
         bags.sparkSession,
-        lambda: TermTable.of(start.withColumnRenamed("weights", "numbers"), num_topics),
+        lambda: TermTable.of(start.withColumnRenamed("weights", "numbers"), num_topics, sweeps),
         lambda: ResidentBags(bags.coalesce(cells // _CELLS_PER_TASK + 1), keeping=True),
     )
     with closing(table), closing(corpus):
