@@ -19,6 +19,7 @@ from themeloom.functions.word_shapes import Words
 from themeloom.operators import name_tagger
 from themeloom.operators.inflection import Inflections
 from themeloom.operators.names import name_table
+from themeloom.operators.side_table import LargeTable, SideTable
 from themeloom.operators.unicode_forms import joining_characters, moved_offsets
 from themeloom.plans import wording
 from themeloom.runtime import small_frame
@@ -172,3 +173,23 @@ def test_words_are_described_alike_without_broadcasts(spark, data, request):
     broadcast = as_tuples(name_tagger.describe_words(essays, name_table(names)))
     request.getfixturevalue("little_broadcast")
     assert_same(name_tagger.describe_words(essays, name_table(names)), broadcast)
+
+
+def test_a_large_usage_table_is_asked_only_about_capitalised_words(spark):
+    texts = ["we met at Oak Hill and went home", "no name stands here", "", "Oak Hill, at last"]
+    asked = name_tagger._usage_keys(pa.array(texts))
+    assert [len(keys) for keys in asked.to_pylist()] == [5, 0, 0, 3]
+
+    essays = small_frame(spark, enumerate(3 * texts), "response_id bigint, text string")
+    no_spans = "cast(array() AS array<struct<start_char: int, end_char: int>>) AS spans"
+    marked, usage = essays.selectExpr("*", no_spans), name_tagger.count_usage(essays)
+    whole = name_tagger.describe_marked(marked, SideTable.of(usage))
+    assert_same(name_tagger.describe_marked(marked, LargeTable(usage)), as_tuples(whole))
+
+
+def test_the_words_of_many_texts_are_those_of_each_text_alone():
+    texts = [f"Text {n} of É_{n}, SAID we. " * (n % 4 * 500) for n in range(24)]
+    alone = (Words.of(pa.array([text])) for text in texts)
+    placed = [words._replace(owner=words.owner + n) for n, words in enumerate(alone)]
+    for found, expected in zip(Words.of(pa.array(texts)), zip(*placed), strict=True):
+        assert np.array_equal(found, np.concatenate(expected))

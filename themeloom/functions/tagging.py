@@ -6,11 +6,13 @@ one matrix with a column per tag: a row per feature, and then a row per tag befo
 """
 
 import numpy as np
+import pyarrow as pa
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 TAGS = 3
 
 _FORBIDDEN = -50.0
+_ALL_TAGS = np.ones((TAGS, TAGS))
 
 
 def _steps(opens: np.ndarray) -> list[np.ndarray]:
@@ -23,7 +25,7 @@ def _scores(
     model: np.ndarray, features: np.ndarray, opens: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The score of each token's tags and of each pair of tags; an inside needs a begin."""
-    own, moves = model[features].sum(axis=1), model[-TAGS:].copy()
+    own, moves = model.take(features.T, axis=0).sum(axis=0), model[-TAGS:].copy()
     own[opens, INSIDE] += _FORBIDDEN
     moves[OUTSIDE, INSIDE] += _FORBIDDEN
     return own, moves
@@ -44,28 +46,52 @@ def best_tags(model: np.ndarray, features: np.ndarray, opens: np.ndarray) -> np.
 
 
 def _shares(amounts: np.ndarray) -> np.ndarray:
-    return amounts / amounts.sum(axis=1, keepdims=True)
+    return amounts / amounts.dot(_ALL_TAGS)
+
+
+def _side_by_side(opens: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
+    """The tokens ordered by step, longest sequence first, and where each step goes from and to."""
+    firsts = np.flatnonzero(opens)
+    lengths = np.diff(firsts, append=len(opens))
+    widths = len(firsts) - np.bincount(lengths).cumsum()[:-1]
+    starts, step = widths.cumsum() - widths, np.repeat(np.arange(len(widths)), widths)
+    order = firsts[np.argsort(-lengths, kind="stable")][np.arange(len(opens)) - starts[step]] + step
+    links = zip(starts.tolist(), starts[1:].tolist(), widths[1:].tolist())
+    return order, [(slice(last, last + size), slice(now, now + size)) for last, now, size in links]
+
+
+def _forward_backward(
+    own: np.ndarray, moves: np.ndarray, opens: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of each token's tags from the tokens up to it, and from those after it."""
+    order, links = _side_by_side(opens)
+    own, places = own.take(order, axis=0), np.empty_like(order)
+    forward, backward = own.copy(), np.ones_like(own)
+    for last, now in links:
+        forward[now] = _shares(forward[last].dot(moves) * own[now])
+    for last, now in reversed(links):
+        backward[last] = _shares((own[now] * backward[now]).dot(moves.T))
+    places[order] = np.arange(len(order))
+    return forward.take(places, axis=0), backward.take(places, axis=0)
 
 
 def likelihood_gradient(
     model: np.ndarray, features: np.ndarray, opens: np.ndarray, tags: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the model that the tags' log likelihood depends on, and its gradient in them."""
-    (own, moves), steps = _scores(model, features, opens), _steps(opens)
-    own, moves = np.exp(own - own.max(axis=1, keepdims=True)), np.exp(moves)
-    forward, backward = own.copy(), np.ones_like(own)
-    for now in steps[1:]:
-        forward[now] = _shares(forward[now - 1] @ moves * own[now])
-    for now in reversed(steps[1:]):
-        backward[now - 1] = _shares(own[now] * backward[now] @ moves.T)
-
-    marked, later = np.eye(TAGS)[tags], np.flatnonzero(~opens)
-    onward = own[later] * backward[later]
-    onward /= (forward[later - 1] @ moves * onward).sum(axis=1, keepdims=True)
-    of_moves = marked[later - 1].T @ marked[later] - forward[later - 1].T @ onward * moves
-    errors = np.repeat(marked - _shares(forward * backward), features.shape[1], axis=0)
-    rows, places = np.unique(features.ravel(), return_inverse=True)
-    of_features = np.column_stack([np.bincount(places, error) for error in errors.T])
+    own, moves = _scores(model, features, opens)
+    own, moves = np.exp(own - own.T.copy().max(axis=0)[:, None]), np.exp(moves)
+    forward, backward = _forward_backward(own, moves, opens)
+
+    marked, later = np.eye(TAGS).take(tags, axis=0), np.flatnonzero(~opens)
+    so_far, onward = forward.take(later - 1, axis=0), (own * backward).take(later, axis=0)
+    onward /= (so_far @ moves * onward) @ _ALL_TAGS
+    seen_moves = marked.take(later - 1, axis=0).T @ marked.take(later, axis=0)
+    of_moves = seen_moves - so_far.T @ onward * moves
+    errors = np.tile((marked - _shares(forward * backward)).T, features.shape[1])
+    coded = pa.array(features.T.ravel()).dictionary_encode()
+    rows, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+    of_features = np.column_stack([np.bincount(places, error) for error in errors])
     return np.append(rows, np.arange(-TAGS, 0)), np.vstack([of_features, of_moves])
 
 

@@ -11,13 +11,17 @@ BLANK, SPACES, PUNCTUATION, SENTENCE_END = range(4)
 
 _WORD, _UPPER, _DIGIT = 1, 2, 4
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+# Several numbers are held for each character, and for this much text they stay in the cache.
+_BYTES_AT_ONCE = 100_000
 
 
 def mix(*parts: np.ndarray | int) -> np.ndarray:
     """A 64-bit hash of whole numbers, which depends on their order."""
     hashes = np.zeros(1, np.uint64)
     for part in parts:
-        hashes = (hashes + np.asarray(part).astype(np.uint64) + np.uint64(1)) * _BASE
+        hashes = np.add(hashes, np.asarray(part), dtype=np.uint64, casting="unsafe")
+        hashes += np.uint64(1)
+        hashes *= _BASE
         hashes ^= hashes >> np.uint64(29)
     return hashes.view(np.int64)
 
@@ -49,6 +53,10 @@ class Words(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
         """The words of texts that are not null."""
+        if len(texts) > 1 and texts.nbytes > _BYTES_AT_ONCE:
+            half = len(texts) // 2
+            first, second = cls.of(texts[:half]), cls.of(texts[half:])
+            return cls(*map(np.append, first, second._replace(owner=second.owner + half)))
         listed = texts.to_pylist()
         codes = np.frombuffer("\n".join(["", *listed, ""]).encode("utf-32-le"), np.uint32)
         table = np.zeros((3, codes.max() + 1), np.uint32)

@@ -9,9 +9,9 @@ Every task trains on its own essays, and the weights are averaged after each pas
 and Mann 2010). The model has a fixed size, so a pass shuffles no essays.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,6 @@ from themeloom.functions.arrays import (
     Batches,
     changed_schema,
     from_matrix,
-    positions_in,
     to_lists,
     to_matrix,
     to_numpy,
@@ -103,11 +102,35 @@ def count_usage(texts: DataFrame) -> DataFrame:
     return summed.where(f"seen > 0 AND greatest(seen, within) >= {_MIN_SIGHTINGS}")
 
 
+class _Usage(NamedTuple):
+    """Rows of ``count_usage`` sorted once, so that a search costs little however many there are."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table) -> "_Usage":
+        keys, *counts = map(to_numpy, table.select(["key", *_USAGE]).sort_by("key").columns)
+        return cls(keys, np.column_stack(counts))
+
+    def counted(self, keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """A row for each of ``_USAGE``, with 0 for the keys that are unknown or not wanted."""
+        found, asked = np.zeros((len(_USAGE), len(keys)), np.int64), np.flatnonzero(wanted)
+        if len(self.keys):
+            places = np.searchsorted(self.keys, keys[asked]) % len(self.keys)
+            known = self.keys[places] == keys[asked]
+            found[:, asked[known]] = self.counts[places[known]].T
+        return found
+
+
 def _usage_keys(texts: pa.Array) -> pa.Array:
+    """The keys that a text's traits depend on: its capitalised words, and the pairs with one."""
+
     def keys(part: pa.RecordBatch) -> pa.Array:
         words = Words.of(part["text"])
         both = np.column_stack([words.spellings, words.pairs]).ravel()
-        return to_lists(both, np.repeat(words.owner, 2), len(part))
+        wanted = np.column_stack([words.is_capitalised, words.in_name_pair]).ravel()
+        return to_lists(both[wanted], np.repeat(words.owner, 2)[wanted], len(part))
 
     return pa.concat_arrays([*map(keys, _parts([pa.record_batch({"text": texts})]))])
 
@@ -117,15 +140,10 @@ def _share_class(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return classes * (whole >= _MIN_SIGHTINGS)
 
 
-def _packed_traits(words: Words, usage: pa.Table) -> np.ndarray:
+def _packed_traits(words: Words, usage: _Usage) -> np.ndarray:
     """The ``_TRAITS`` of each word in one number."""
-
-    def counted(keys: np.ndarray, *names: str) -> Iterator[np.ndarray]:
-        places = positions_in(pa.array(keys), usage["key"])
-        return (np.append(to_numpy(usage[name]), 0)[places] for name in names)
-
-    seen, shouted, within, capitalised = counted(words.spellings, *_USAGE)
-    together = next(counted(words.pairs, "seen")) * words.in_name_pair
+    seen, shouted, within, capitalised = usage.counted(words.spellings, words.is_capitalised)
+    together, *_ = usage.counted(words.pairs, words.in_name_pair)
     usual = (
         _share_class(capitalised, within),
         _share_class(shouted, seen),
@@ -164,10 +182,11 @@ def describe_marked(marked: DataFrame, usage: SideTable) -> DataFrame:
     """Like ``describe_words``, for any rows of ``text`` and listed ``spans``, by a given usage."""
 
     def describe(batches: Batches, table: pa.Table) -> Batches:
+        searchable = _Usage.of(table)
         for part in _parts(batches):
             words = Words.of(part["text"])
             described = {
-                "traits": _packed_traits(words, table),
+                "traits": _packed_traits(words, searchable),
                 "cues": (words.spellings * (words.shapes == LOWER)).astype(np.int32),
                 "tags": _listed_tags(words, part["spans"]),
             }
@@ -209,7 +228,7 @@ def _features(described: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         (then(cue), then(gap), shape),
     )
     hashes = [mix(number, *template) for number, template in enumerate(templates)]
-    return np.column_stack(hashes) % FEATURE_SLOTS, opens
+    return (np.array(hashes) & FEATURE_SLOTS - 1).T, opens
 
 
 def _train_in_task(start: Broadcast, rate: float, batches: Batches) -> np.ndarray:
