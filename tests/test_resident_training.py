@@ -159,3 +159,11 @@ def test_all_sweeps_together_collect_less_than_the_broadcast_limit(spark, monkey
         return train_by_assignment(bags, dictionary, 20, sweeps=4)
 
     assert_collects_within_the_limit(spark, monkeypatch, train)
+
+
+def test_all_chunks_together_collect_less_than_the_broadcast_limit(spark, monkeypatch):
+    def train(bags, dictionary):
+        return train_in_chunks(bags, dictionary, 20, [2], chunk_size=6)[2]
+
+    monkeypatch.setattr(topic_chunks, "PRECISION", np.float64)
+    assert_collects_within_the_limit(spark, monkeypatch, train)

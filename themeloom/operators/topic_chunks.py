@@ -132,9 +132,10 @@ def train_in_chunks(
         raise ValueError("the passes and the size of a chunk must be positive numbers")
     start = starting_terms(dictionary, num_topics, 1 / num_topics, seed, STARTING_NOISE)
     rows = start.selectExpr("token_id", "concat(array(eta, 0D), weights) AS numbers")
-    placings = (partial(ResidentBags, chunk) for chunk in draw_chunks(bags, chunk_size, seed))
+    placings = [partial(ResidentBags, chunk) for chunk in draw_chunks(bags, chunk_size, seed)]
+    updates = max(after_passes) * len(placings)
     with ExitStack() as held:
-        table = held.enter_context(closing(TermTable.of(rows, num_topics + 2)))
+        table = held.enter_context(closing(TermTable.of(rows, num_topics + 2, updates)))
         placed = run_together(bags.sparkSession, *placings)
         chunks = [held.enter_context(closing(chunk)) for chunk in placed]
         documents, models = sum(chunk.documents for chunk in chunks), {}
