@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from themeloom.functions.arrays import Batches, positions_in, with_columns
+from themeloom.functions.arrays import Batches, in_slices, positions_in, with_columns
 from themeloom.functions.windows import shared_windows
 from themeloom.operators.sharing import collect_bounded
 from themeloom.operators.topic_terms import TOPIC, top_term_lists
@@ -66,7 +66,7 @@ def _count_cells(batches: Batches, cells: pa.RecordBatch, width: int) -> pa.Reco
     distinct_codes, pair_numbers = np.unique(codes, return_inverse=True)
     pairs = np.column_stack(np.divmod(distinct_codes, size))
     shared, windows = np.zeros(len(pairs), dtype=np.int64), 0
-    for batch in batches:
+    for batch in in_slices(batches):
         batch_shared, batch_windows = shared_windows(batch[0], vocabulary, pairs, width)
         shared += batch_shared
         windows += batch_windows
