@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same
 from themeloom.operators.cleaning import application_ledger, surviving_applications
 from themeloom.operators.side_table import SideTable
-from themeloom.plans import answers, cleaning, dictionary, embeddings, scoring, wording
+from themeloom.plans import answers, cleaning, dictionary, embeddings, phrasing, scoring, wording
 from themeloom.runtime import session_settings
 from themeloom.sources import tables
 
@@ -86,3 +86,16 @@ def test_a_pass_with_a_large_model_moves_only_its_weights(spark, little_broadcas
     bags_read, keys_read = (at for at, step in enumerate(steps) if "InMemoryTableScan" in step)
     assert "token_ids" in steps[bags_read] and len(shuffles) == 2
     assert bags_read < shuffles[0] < keys_read < shuffles[1]
+
+
+def test_new_essays_are_phrased_in_a_stage_with_one_python_step(spark, data, monkeypatch, capsys):
+    phrase_documents = phrasing.phrase_documents
+
+    def explained(*arguments):
+        documents = phrase_documents(*arguments)
+        documents.explain()
+        return documents
+
+    monkeypatch.setattr(phrasing, "phrase_documents", explained)
+    phrasing.phrase_inference_responses(spark, data.path)
+    assert capsys.readouterr().out.count("MapInArrow") == 1

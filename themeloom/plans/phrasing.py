@@ -23,7 +23,7 @@ from themeloom.operators.phrase_joining import join_phrases, phrase_documents, p
 from themeloom.operators.phrase_mining import MIN_COUNT, THRESHOLD, Counts, accept_phrases
 from themeloom.operators.side_table import SideTable
 from themeloom.plans.cleaning import process_submissions
-from themeloom.runtime import materialize, run_together
+from themeloom.runtime import materialize, run_together, scratch_table
 from themeloom.sources.lines import save_lines
 from themeloom.sources.models import (
     WORD_USAGE,
@@ -158,7 +158,8 @@ class PhraseRun:
         Phrases that were learned with a name tagger are applied with that tagger.
         """
         phrases = load_phrases(self.store.spark, self.language.data_dir, models, self.name)
-        sentences = self._sentences_as_trained(answers, models).drop("rewritten")
+        # Every Python step in a stage holds a worker of its own per core, so the stage ends here.
+        sentences = scratch_table(self._sentences_as_trained(answers, models).drop("rewritten"))
         return self.to_documents(sentences, phrases, answers.count())
 
     def train(self, answers: DataFrame, shortest: float = SHORTEST_SHARE) -> DataFrame:
