@@ -117,3 +117,16 @@ def test_scores_are_exact_where_products_pass_64_bits(spark, monkeypatch):
 @pytest.mark.parametrize("rows", [[], [(None, None), ("en", " .")]])
 def test_a_table_without_words_gives_no_rows(spark, rows):
     assert mine_collocations(small_frame(spark, rows, TEXTS)).isEmpty()
+
+
+def test_candidates_are_not_cut_twice_when_counts_outgrow_a_broadcast(
+    spark, little_broadcast, monkeypatch, capsys
+):
+    rows = [("en", "red hot pepper. red wine. " * 10)]
+    counts = [(lang, " ".join(words), n) for (lang, words), n in plain_counts(rows, 3).items()]
+    frame = small_frame(spark, counts, "lang string, phrase string, frequency bigint")
+    monkeypatch.setattr(collocations, "count_phrases", lambda *_: frame)
+    mined = mine_collocations(frame)
+    mined.explain()
+    assert capsys.readouterr().out.count("Generate explode(sequence") <= 1
+    assert_same(mined, plain_collocations(rows, Mining()))

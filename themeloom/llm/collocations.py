@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from themeloom.llm.phrase_counts import SUFFIX_BUDGET, count_phrases
 from themeloom.operators.ordering import top_per_group
 from themeloom.operators.sharing import join_skewed
-from themeloom.runtime import materialize
+from themeloom.runtime import materialize, scratch_table
 
 _LISTS_PER_TASK = 16
 
@@ -65,7 +65,8 @@ def _at_weakest_cut(candidates: DataFrame, counts: DataFrame, max_words: int) ->
     """Look up both parts of every cut; a common word may be a part of most candidates."""
     cuts, words = range(1, max_words), "size(split(phrase, ' '))"
     sides = f"stack(2, 'l', k, 'r', k - {words}) AS (side, taken)"
-    parts = (
+    # Stored, since a join with counts too large to broadcast would cut every candidate twice.
+    parts = scratch_table(
         candidates.selectExpr("*", f"explode(sequence(1, {words} - 1)) AS k")
         .selectExpr("*", sides)
         .selectExpr(*candidates.columns, "k", "side", "substring_index(phrase, ' ', taken) AS part")
