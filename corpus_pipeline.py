@@ -14,7 +14,8 @@ from themeloom.llm.secret_examples import starter_findings
 from themeloom.llm.secret_scan import fit_forest, redact_secrets
 from themeloom.llm.sequences import training_sequences
 from themeloom.llm.simhash import drop_near_duplicates
-from themeloom.runtime import scratch_path
+from themeloom.llm.texts import small_batches
+from themeloom.runtime import scratch_path, scratch_table
 from themeloom.sources.tables import table_path
 
 
@@ -22,9 +23,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop the documents that the classifier, trained on the folder's labels, scores below 0.3.
 
     A score of exactly 0.3 stays. A null text is scored like the empty one, and repeated rows stay
-    or go together.
+    or go together. The rows are stored, so that they are scored while the batches are small.
     """
-    return drop_low_quality(docs, trained_quality_model(spark, sf_dir))
+    with small_batches(spark):
+        return scratch_table(drop_low_quality(docs, trained_quality_model(spark, sf_dir)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +35,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     The first is that with the smallest id, and a hash of the text decides between equal ids.
     Repeated rows are copies too, and all null and empty texts are one group.
     """
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +64,8 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     After any number of sequences, each source is less than one away from its share. A null or empty
     text is its end token alone, repeated rows each get a place, and equal lengths go by a hash.
     """
-    return training_sequences(docs, tokenizer_path())
+    with small_batches(spark):
+        return training_sequences(docs, tokenizer_path())
 
 
 STAGES = [

@@ -1,17 +1,20 @@
 """Whole-column helpers for the texts that a task holds: slices, words and hashes."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from themeloom.functions.arrays import Tokens, to_numpy
+from themeloom.runtime import session_settings
 
 SLICE_BYTES = 2 * 1024 * 1024
+BATCH_BYTES = 1024 * 1024
 
 _BASE = 0x9E3779B97F4A7C15
 _SCRAMBLER = np.uint64(0xD6E8FEB86659FD93)
@@ -22,6 +25,15 @@ def valid_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose jobs hand whole rows to Python in batches of about ``BATCH_BYTES``.
+
+    By default a batch holds up to 64 MB. The JVM has several copies of it outside its heap and the
+    worker another, which no slicing within the task can shrink.
+    """
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES})
+
+
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``slice_bytes``, which bound a task's working memory."""
     ends = np.cumsum(to_numpy(pc.binary_length(texts)), dtype=np.int64)
