@@ -1,5 +1,8 @@
 """Components of wide embeddings against the exact eigenvalues."""
 
+import time
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -44,6 +47,23 @@ def test_iteration_explains_what_exact_components_do(spark, monkeypatch, spectru
     assert max(height for height, _ in shapes) < 50
 
 
+def test_passes_leave_no_shuffle_files_behind(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    points = np.random.default_rng(3).normal(size=(200, 100))
+    frame = materialize(points_frame(spark, points).repartition(2))
+    before = shuffle_files()
+    assert subspace.leading_subspace(frame, 100, 10).rows == 200
+    # Spark deletes them in the background.
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+
+
 def test_the_job_takes_vectors_of_full_width(spark, folder, output):
     points = np.random.default_rng(2).normal(size=(6, 7168)).astype(np.float32).astype(float)
     vectors = [*points.tolist(), None, [1.0] * 112]
