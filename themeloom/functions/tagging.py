@@ -5,6 +5,8 @@ their first step together, then their second and so on, so a step is a few array
 one matrix with a column per tag: a row per feature, and then a row per tag before.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
@@ -13,86 +15,140 @@ TAGS = 3
 
 _FORBIDDEN = -50.0
 _ALL_TAGS = np.ones((TAGS, TAGS))
+_EACH_WAY = np.kron(np.eye(2), _ALL_TAGS)
+# Even so many forbidden moves in a row leave a weight far above the smallest double.
+_STEPS_PER_SCALING = 4
+
+
+class Shared(NamedTuple):
+    """Further features that many tokens have alike: a row per kind, and the kind of each token."""
+
+    features: np.ndarray
+    kinds: np.ndarray
+
+    @classmethod
+    def none(cls, tokens: int) -> "Shared":
+        """No further features."""
+        return cls(np.zeros((1, 0), np.intp), np.zeros(tokens, np.intp))
+
+    def within(self, run: slice) -> "Shared":
+        """Those of a run of the tokens, without the kinds that it lacks."""
+        used, kinds = _distinct_rows(self.kinds[run], len(self.features))
+        return Shared(self.features.take(used, axis=0), kinds)
 
 
-def _steps(opens: np.ndarray) -> list[np.ndarray]:
-    """The positions of every sequence's first token, of their second tokens, and so on."""
-    places = np.arange(len(opens)) - np.flatnonzero(opens)[np.cumsum(opens) - 1]
-    return np.split(np.argsort(places, kind="stable"), np.cumsum(np.bincount(places))[:-1])
+def distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers, and the place of each number among them."""
+    coded = pa.array(numbers).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+
+
+def _distinct_rows(rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``distinct``, for numbers below ``size``, which need no hashing."""
+    table, turns = np.empty(size, np.int32), np.arange(len(rows), dtype=np.int32)
+    table[rows] = turns
+    used = rows.compress(table.take(rows) == turns)
+    table[used] = turns[: len(used)]
+    return used, table.take(rows).astype(np.intp)
 
 
 def _scores(
-    model: np.ndarray, features: np.ndarray, opens: np.ndarray
+    model: np.ndarray, features: np.ndarray, opens: np.ndarray, shared: Shared
 ) -> tuple[np.ndarray, np.ndarray]:
     """The score of each token's tags and of each pair of tags; an inside needs a begin."""
     own, moves = model.take(features.T, axis=0).sum(axis=0), model[-TAGS:].copy()
+    own += model.take(shared.features.T, axis=0).sum(axis=0).take(shared.kinds, axis=0)
     own[opens, INSIDE] += _FORBIDDEN
     moves[OUTSIDE, INSIDE] += _FORBIDDEN
     return own, moves
 
 
-def best_tags(model: np.ndarray, features: np.ndarray, opens: np.ndarray) -> np.ndarray:
-    """The likeliest tags of each sequence, by Viterbi's algorithm; ``opens`` marks their starts."""
-    (best, moves), steps = _scores(model, features, opens), _steps(opens)
-    came_from = np.zeros(best.shape, np.int8)
-    for now in steps[1:]:
-        ways = best[now - 1, :, None] + moves
-        came_from[now] = ways.argmax(axis=1)
-        best[now] += ways.max(axis=1)
-    tags = best.argmax(axis=1)
-    for now in reversed(steps[1:]):
-        tags[now - 1] = came_from[now, tags[now]]
-    return tags
-
-
-def _shares(amounts: np.ndarray) -> np.ndarray:
-    return amounts / amounts.dot(_ALL_TAGS)
-
+def _side_by_side(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[slice, slice]]]:
+    """The tokens ordered by step, longest sequence first, and where each step goes from and to.
 
-def _side_by_side(opens: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
-    """The tokens ordered by step, longest sequence first, and where each step goes from and to."""
+    There are two orders: one walks each sequence from its start, the other from its end.
+    """
     firsts = np.flatnonzero(opens)
-    lengths = np.diff(firsts, append=len(opens))
+    lengths = np.append(firsts[1:], len(opens)) - firsts
     widths = len(firsts) - np.bincount(lengths).cumsum()[:-1]
     starts, step = widths.cumsum() - widths, np.repeat(np.arange(len(widths)), widths)
-    order = firsts[np.argsort(-lengths, kind="stable")][np.arange(len(opens)) - starts[step]] + step
-    links = zip(starts.tolist(), starts[1:].tolist(), widths[1:].tolist())
-    return order, [(slice(last, last + size), slice(now, now + size)) for last, now, size in links]
+    sequence = np.argsort(-lengths, kind="stable")[np.arange(len(opens)) - starts[step]]
+    sizes = zip(starts.tolist(), starts[1:].tolist(), widths[1:].tolist())
+    links = [(slice(last, last + size), slice(now, now + size)) for last, now, size in sizes]
+    return firsts[sequence] + step, (firsts + lengths - 1)[sequence] - step, links
+
+
+def _places(order: np.ndarray) -> np.ndarray:
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return places
+
+
+def best_tags(
+    model: np.ndarray, features: np.ndarray, opens: np.ndarray, shared: Shared | None = None
+) -> np.ndarray:
+    """The likeliest tags of each sequence, by Viterbi's algorithm; ``opens`` marks their starts."""
+    own, moves = _scores(model, features, opens, shared or Shared.none(len(opens)))
+    order, _, links = _side_by_side(opens)
+    best = own.take(order, axis=0).T.copy()
+    for last, now in links:
+        best[:, now] += (best[:, None, last] + moves[:, :, None]).max(axis=0)
+    tags = best.argmax(axis=0)
+    for last, now in reversed(links):
+        tags[last] = (best[:, last] + moves.take(tags[now], axis=1)).argmax(axis=0)
+    return tags[_places(order)]
 
 
 def _forward_backward(
     own: np.ndarray, moves: np.ndarray, opens: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weight of each token's tags from the tokens up to it, and from those after it."""
-    order, links = _side_by_side(opens)
-    own, places = own.take(order, axis=0), np.empty_like(order)
-    forward, backward = own.copy(), np.ones_like(own)
-    for last, now in links:
-        forward[now] = _shares(forward[last].dot(moves) * own[now])
-    for last, now in reversed(links):
-        backward[last] = _shares((own[now] * backward[now]).dot(moves.T))
-    places[order] = np.arange(len(order))
-    return forward.take(places, axis=0), backward.take(places, axis=0)
+    """The weight of each token's tags from the tokens up to it, and from the tokens from it on.
+
+    The two walks take their steps together. Only the ratios within a token's weights have meaning.
+    """
+    ahead, back, links = _side_by_side(opens)
+    weights = own.take(np.column_stack([ahead, back]), axis=0).reshape(-1, 2 * TAGS)
+    both_moves = np.zeros_like(_EACH_WAY)
+    both_moves[:TAGS, :TAGS], both_moves[TAGS:, TAGS:] = moves, moves.T
+    for step, (last, now) in enumerate(links, 1):
+        reached = weights[now]
+        reached *= weights[last].dot(both_moves)
+        if step % _STEPS_PER_SCALING == 0:
+            reached /= reached.dot(_EACH_WAY)
+    halves = weights.reshape(-1, TAGS)
+    return halves.take(2 * _places(ahead), axis=0), halves.take(2 * _places(back) + 1, axis=0)
 
 
 def likelihood_gradient(
-    model: np.ndarray, features: np.ndarray, opens: np.ndarray, tags: np.ndarray
+    model: np.ndarray,
+    features: np.ndarray,
+    opens: np.ndarray,
+    tags: np.ndarray,
+    shared: Shared | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the model that the tags' log likelihood depends on, and its gradient in them."""
-    own, moves = _scores(model, features, opens)
+    shared = shared or Shared.none(len(opens))
+    own, moves = _scores(model, features, opens, shared)
     own, moves = np.exp(own - own.T.copy().max(axis=0)[:, None]), np.exp(moves)
-    forward, backward = _forward_backward(own, moves, opens)
-
-    marked, later = np.eye(TAGS).take(tags, axis=0), np.flatnonzero(~opens)
-    so_far, onward = forward.take(later - 1, axis=0), (own * backward).take(later, axis=0)
-    onward /= (so_far @ moves * onward) @ _ALL_TAGS
-    seen_moves = marked.take(later - 1, axis=0).T @ marked.take(later, axis=0)
-    of_moves = seen_moves - so_far.T @ onward * moves
-    errors = np.tile((marked - _shares(forward * backward)).T, features.shape[1])
-    coded = pa.array(features.T.ravel()).dictionary_encode()
-    rows, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-    of_features = np.column_stack([np.bincount(places, error) for error in errors])
-    return np.append(rows, np.arange(-TAGS, 0)), np.vstack([of_features, of_moves])
+    forward, onward = _forward_backward(own, moves, opens)
+
+    marked, firsts = np.eye(TAGS).take(tags, axis=0), np.flatnonzero(opens)
+    before = np.arange(-1, len(opens) - 1)
+    so_far, marked_before = forward.take(before, axis=0), marked.take(before, axis=0)
+    so_far[firsts] = marked_before[firsts] = 0
+    arriving = so_far.dot(moves)
+    arriving[firsts] = 1
+    onward /= (arriving * onward).dot(_ALL_TAGS)
+    of_moves = marked_before.T @ marked - so_far.T @ onward * moves
+
+    rows, places = _distinct_rows(np.concatenate([*features.T, *shared.features.T]), len(model))
+    gradient = np.empty((len(rows) + TAGS, TAGS))
+    gradient[-TAGS:] = of_moves
+    for tag, errors in enumerate((marked - arriving * onward).T.copy()):
+        of_kinds = np.bincount(shared.kinds, errors, len(shared.features))
+        each_use = [errors] * features.shape[1] + [of_kinds] * shared.features.shape[1]
+        gradient[:-TAGS, tag] = np.bincount(places, np.concatenate(each_use))
+    return np.append(rows, np.arange(-TAGS, 0)), gradient
 
 
 def tagged_runs(tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,6 @@
 """The words of one batch of essays with their offsets, and what about them can tell of a name."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -15,14 +16,18 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTES_AT_ONCE = 100_000
 
 
+def _stir(hashes: np.ndarray) -> np.ndarray:
+    hashes += np.uint64(1)
+    hashes *= _BASE
+    hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
 def mix(*parts: np.ndarray | int) -> np.ndarray:
     """A 64-bit hash of whole numbers, which depends on their order."""
     hashes = np.zeros(1, np.uint64)
     for part in parts:
-        hashes = np.add(hashes, np.asarray(part), dtype=np.uint64, casting="unsafe")
-        hashes += np.uint64(1)
-        hashes *= _BASE
-        hashes ^= hashes >> np.uint64(29)
+        hashes = _stir(hashes + np.asarray(part, np.int64).view(np.uint64))
     return hashes.view(np.int64)
 
 
@@ -36,6 +41,81 @@ def _traits(character: str) -> tuple[int, int, int]:
     return 0, SENTENCE_END if character in ".!?…" else PUNCTUATION, 0
 
 
+class _Characters(NamedTuple):
+    """The ``codes`` of texts between line feeds, a ``table`` of traits, and the words' ends."""
+
+    codes: np.ndarray
+    table: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    text_starts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "_Characters":
+        listed = texts.to_pylist()
+        encoded = "\n".join(["", *listed, ""]).encode("utf-32-le")
+        codes = np.frombuffer(encoded, np.uint32).astype(np.intp)
+        present = np.append(np.arange(128), np.unique(codes[codes >= 128]))
+        table = np.zeros((3, present[-1] + 1), np.uint32)
+        table[:, present] = np.transpose([_traits(chr(code)) for code in present.tolist()])
+        in_word = (table[0] > 0).take(codes)
+        edges = np.flatnonzero(np.diff(in_word)) + 1
+        text_starts = np.cumsum([1, *(len(text) + 1 for text in listed)])
+        return cls(codes, table, edges[::2].copy(), edges[1::2].copy(), text_starts)
+
+    def offsets(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The position of each word's text, and its start and end there."""
+        sizes = np.diff(np.searchsorted(self.starts, self.text_starts))
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        offsets = self.text_starts[owner]
+        return owner, self.starts - offsets, self.ends - offsets
+
+    def described(self) -> tuple[np.ndarray, ...]:
+        """The ``offsets`` of each word, its shape, the gap before it and its hashed spelling."""
+        codes, (kinds, strengths, lowered), starts, ends, _ = self
+        gaps = SPACES * (starts - np.append(0, ends)[:-1] > 1)
+        # Most characters are blanks or small letters, which bear on neither gaps nor shapes.
+        telling = np.flatnonzero((strengths | kinds & _UPPER > 0).take(codes))
+        told, following = codes[telling], np.searchsorted(starts, telling, side="right")
+        strongest = np.zeros(len(starts) + 1, strengths.dtype)
+        np.maximum.at(strongest, following, strengths[told])
+        capitals = np.bincount(following[kinds[told] & _UPPER > 0] - 1, minlength=len(starts))
+        initials = kinds[codes[starts]]
+        shapes = np.select(
+            [initials & _DIGIT > 0, capitals == ends - starts, initials & _UPPER > 0],
+            [NUMBER, CAPITALS, CAPITALISED],
+        )
+        origins = np.append(0, starts)
+        letters = np.arange(len(codes))
+        letters -= np.repeat(origins, np.diff(origins, append=len(codes)))
+        letters += mix(lowered).take(codes)
+        sums = _stir(letters.view(np.uint64)).cumsum().view(np.int64)
+        spellings = sums[ends - 1] - sums[starts - 1]
+        return *self.offsets(), shapes, np.maximum(gaps, strongest[:-1]), spellings
+
+
+def _pieces(texts: pa.Array, first: int = 0) -> list[tuple[int, pa.Array]]:
+    if len(texts) < 2 or texts.nbytes <= _BYTES_AT_ONCE:
+        return [(first, texts)]
+    half = len(texts) // 2
+    return _pieces(texts[:half], first) + _pieces(texts[half:], first + half)
+
+
+def _per_word(texts: pa.Array, columns: Callable[[_Characters], tuple]) -> list[np.ndarray]:
+    """Columns that open with the position of each word's text, worked out piece by piece."""
+    found = []
+    for first, piece in _pieces(texts):
+        owner, *others = columns(_Characters.of(piece))
+        found.append((owner + first, *others))
+    return [*map(np.concatenate, zip(*found))]
+
+
+def run_offsets(texts: pa.Array, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The text, start and end of runs of words, which are given by their places in ``Words``."""
+    owner, starts, ends = _per_word(texts, _Characters.offsets)
+    return owner[firsts], starts[firsts], ends[lasts]
+
+
 class Words(NamedTuple):
     """The runs of letters, numbers and underscores in some texts, end to end.
 
@@ -53,35 +133,7 @@ class Words(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
         """The words of texts that are not null."""
-        if len(texts) > 1 and texts.nbytes > _BYTES_AT_ONCE:
-            half = len(texts) // 2
-            first, second = cls.of(texts[:half]), cls.of(texts[half:])
-            return cls(*map(np.append, first, second._replace(owner=second.owner + half)))
-        listed = texts.to_pylist()
-        codes = np.frombuffer("\n".join(["", *listed, ""]).encode("utf-32-le"), np.uint32)
-        table = np.zeros((3, codes.max() + 1), np.uint32)
-        present = np.flatnonzero(np.bincount(codes))
-        table[:, present] = np.transpose([_traits(chr(code)) for code in present])
-        kinds, strengths, lowered = (column[codes] for column in table)
-
-        edges = np.flatnonzero(np.diff(kinds > 0)) + 1
-        starts, ends = edges[::2], edges[1::2]
-        gap_starts = np.append(0, ends)
-        gaps = np.maximum.reduceat(strengths, gap_starts)[:-1]
-        gaps = np.maximum(gaps, SPACES * (starts - gap_starts[:-1] > 1))
-        capitals = np.add.reduceat(kinds & _UPPER, starts) // _UPPER
-        shapes = np.select(
-            [kinds[starts] & _DIGIT > 0, capitals == ends - starts, kinds[starts] & _UPPER > 0],
-            [NUMBER, CAPITALS, CAPITALISED],
-        )
-        origins = np.append(0, starts)
-        places = np.arange(len(codes)) - np.repeat(origins, np.diff(origins, append=len(codes)))
-        spellings = np.add.reduceat(mix(lowered, places) * (kinds > 0), starts)
-
-        text_starts = np.cumsum([1, *(len(text) + 1 for text in listed)])
-        owner = np.searchsorted(text_starts, starts, side="right") - 1
-        offsets = text_starts[owner]
-        return cls(owner, starts - offsets, ends - offsets, shapes, gaps, spellings)
+        return cls(*_per_word(texts, _Characters.described))
 
     @property
     def is_capitalised(self) -> np.ndarray:

@@ -11,13 +11,20 @@ from themeloom.functions.arrays import (
     Tokens,
     changed_schema,
     contiguous,
+    in_slices,
     lower_case,
     split_tokens,
     to_lists,
     to_numpy,
     with_columns,
 )
-from themeloom.functions.text import CAPITALISED, bare_sentences, words
+from themeloom.functions.text import (
+    CAPITALISED,
+    bare_sentences,
+    join_hyphenated,
+    strip_punctuation,
+    words,
+)
 from themeloom.operators.side_table import SideTable
 
 PRONOUN = "-PRON-"
@@ -69,11 +76,23 @@ def lemmatize(frame: DataFrame, lemmas: SideTable, keep_names: bool = False) ->
     return lemmas.map(prepared, look_up, schema, "entry", wanted)
 
 
+def _count_spellings(batches: Batches) -> Batches:
+    for part in in_slices(batches):
+        counts = split_tokens(part["text"]).values.value_counts()
+        yield pa.record_batch(counts.flatten(), ["spelling", "count"])
+
+
 def count_forms(frame: DataFrame) -> DataFrame:
-    """The ``occurrences`` in all ``text`` of each ``entry`` that ``lemmatize`` would look up."""
-    spellings = frame.select(F.explode(words(F.array_join(bare_sentences("text"), " "))))
-    entry = F.regexp_replace(F.lower("col"), _POSSESSIVE, "").alias("entry")
-    forms = spellings.groupBy("col").count().groupBy(entry).agg(F.sum("count").alias("occurrences"))
+    """The ``occurrences`` in all ``text`` of each ``entry`` that ``lemmatize`` would look up.
+
+    No step from a spelling to its entry looks past white space, so spellings are counted first.
+    """
+    texts = frame.select(F.make_valid_utf8("text").alias("text"))
+    counts = texts.mapInArrow(_count_spellings, "spelling string, count bigint")
+    spellings = counts.groupBy("spelling").agg(F.sum("count").alias("count"))
+    bare = strip_punctuation(join_hyphenated("spelling"))
+    entry = F.regexp_replace(F.lower(bare), _POSSESSIVE, "").alias("entry")
+    forms = spellings.groupBy(entry).agg(F.sum("count").alias("occurrences"))
     # Asking for the count as well keeps this filter from being run on every single occurrence.
     return forms.where(F.when(F.col("occurrences") > 0, ~F.col("entry").rlike(_NO_WORD)))
 

@@ -34,11 +34,21 @@ from themeloom.functions.tagging import (
     INSIDE,
     OUTSIDE,
     TAGS,
+    Shared,
     best_tags,
+    distinct,
     likelihood_gradient,
     tagged_runs,
 )
-from themeloom.functions.word_shapes import CAPITALISED, CAPITALS, LOWER, SENTENCE_END, Words, mix
+from themeloom.functions.word_shapes import (
+    CAPITALISED,
+    CAPITALS,
+    LOWER,
+    SENTENCE_END,
+    Words,
+    mix,
+    run_offsets,
+)
 from themeloom.operators.names import SPAN, span_text, valid_spans, with_name_spans
 from themeloom.operators.recognizer import compare_spans, reviewed_texts
 from themeloom.operators.sharing import sum_over_tasks
@@ -59,7 +69,10 @@ _MIN_SIGHTINGS = 2
 _USAGE = "seen", "shouted", "within", "capitalised_within"
 _TRAITS = "shape", "gap", "casing", "shouting", "hold_back", "hold_on"
 _TRAIT_BITS = 3
-_DESCRIPTION = ["traits", "cues", "tags"]
+_WORD_BITS = _TRAIT_BITS * len(_TRAITS)
+# The numbers are stored as bytes, which Spark moves whole rather than one by one in every pass.
+_DESCRIPTION = {"traits": "<i4", "cues": "<i4", "tags": "i1"}
+_MODEL_ROW = np.dtype((np.void, 8 * TAGS))
 
 
 def _parts(batches: Batches) -> Batches:
@@ -68,14 +81,27 @@ def _parts(batches: Batches) -> Batches:
         if "text" in batch.schema.names:
             sizes = to_numpy(pc.binary_length(batch["text"])) / _BYTES_PER_WORD
         else:
-            sizes = to_numpy(pc.list_value_length(batch["tags"]))
+            sizes = to_numpy(pc.binary_length(batch["tags"]))
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _WORDS_AT_ONCE)) + 1
         yield from (batch[first:end] for first, end in pairwise([0, *cuts, len(batch)]))
 
 
+def _packed(name: str, values: np.ndarray, owner: np.ndarray, essays: int) -> pa.Array:
+    """One column of the description: the values of each essay's words as bytes."""
+    numbers = values.astype(_DESCRIPTION[name])
+    offsets = (np.searchsorted(owner, np.arange(essays + 1)) * numbers.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.binary(), essays, buffers)
+
+
+def _unpacked(name: str, described: pa.RecordBatch) -> np.ndarray:
+    """One column of the description as the values of all words, end to end."""
+    return np.frombuffer(b"".join(described[name].to_pylist()), _DESCRIPTION[name])
+
+
 def _usage_of(words: Words) -> pa.RecordBatch:
     pairs, within = words.pairs[words.in_name_pair], words.gaps != SENTENCE_END
-    keys, places = np.unique(np.append(words.spellings, pairs), return_inverse=True)
+    keys, places = distinct(np.append(words.spellings, pairs))
     counted = (
         np.append(words.is_capitalised, np.ones(len(pairs), bool)),
         words.shapes == CAPITALS,
@@ -117,6 +143,8 @@ class _Usage(NamedTuple):
         """A row for each of ``_USAGE``, with 0 for the keys that are unknown or not wanted."""
         found, asked = np.zeros((len(_USAGE), len(keys)), np.int64), np.flatnonzero(wanted)
         if len(self.keys):
+            # Searches in rising order stay in the cache, however large the table is.
+            asked = asked[np.argsort(keys[asked])]
             places = np.searchsorted(self.keys, keys[asked]) % len(self.keys)
             known = self.keys[places] == keys[asked]
             found[:, asked[known]] = self.counts[places[known]].T
@@ -170,7 +198,7 @@ def _listed_tags(words: Words, spans: pa.Array) -> np.ndarray:
 
 
 def describe_words(texts: DataFrame, names: SideTable) -> DataFrame:
-    """Essays with lists that describe their words: ``traits``, ``cues`` and the list's ``tags``.
+    """Essays with numbers that describe each word: ``traits``, ``cues`` and the list's ``tags``.
 
     A cue is the hashed spelling of a word in lower case, such as 'at' or 'of', and 0 for any other.
     """
@@ -187,64 +215,91 @@ def describe_marked(marked: DataFrame, usage: SideTable) -> DataFrame:
             words = Words.of(part["text"])
             described = {
                 "traits": _packed_traits(words, searchable),
-                "cues": (words.spellings * (words.shapes == LOWER)).astype(np.int32),
+                "cues": words.spellings * (words.shapes == LOWER),
                 "tags": _listed_tags(words, part["spans"]),
             }
-            lists = (to_lists(values, words.owner, len(part)) for values in described.values())
-            yield with_columns(part, [], **dict(zip(described, lists)))
+            packed = (_packed(*column, words.owner, len(part)) for column in described.items())
+            yield with_columns(part, [], **dict(zip(described, packed)))
 
-    schema = changed_schema(marked, [], "traits array<int>, cues array<int>, tags array<byte>")
+    schema = changed_schema(marked, [], "traits binary, cues binary, tags binary")
     wanted = F.arrow_udf(_usage_keys, "array<bigint>")("text")
     return scratch_table(usage.map(marked, describe, schema, "key", wanted))
 
 
-def _features(described: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The feature numbers of each word, and whether it opens a sentence."""
-    traits, cue = (to_numpy(described[name].flatten()) for name in ("traits", "cues"))
-    shape, gap, casing, shouting, hold_back, hold_on = (
-        traits >> _TRAIT_BITS * place & 2**_TRAIT_BITS - 1 for place in range(len(_TRAITS))
-    )
-    opens = gap == SENTENCE_END
+def _trait(traits: np.ndarray, name: str) -> np.ndarray:
+    return traits >> _TRAIT_BITS * _TRAITS.index(name) & 2**_TRAIT_BITS - 1
+
+
+def _features(described: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, Shared]:
+    """The features of each word's cues, whether it opens a sentence, and the features of traits.
 
-    def last(values: np.ndarray) -> np.ndarray:
-        return np.where(opens, -1, np.roll(values, 1))
+    A word's traits and its neighbours' come in few combinations, so each is worked out only once.
+    """
+    traits, cue = _unpacked("traits", described), _unpacked("cues", described)
+    opens, wide = _trait(traits, "gap") == SENTENCE_END, traits.astype(np.int64)
+    in_context = wide | np.roll(wide, 1) << _WORD_BITS | np.roll(wide, -1) << 2 * _WORD_BITS
+    own, kinds = distinct(in_context)
+    before, after = own >> _WORD_BITS, own >> 2 * _WORD_BITS
+    shape, gap, casing, shouting, hold_back, _ = (_trait(own, name) for name in _TRAITS)
+    closes = _trait(after, "gap") == SENTENCE_END
+
+    def last(name: str) -> np.ndarray:
+        return np.where(gap == SENTENCE_END, -1, _trait(before, name))
 
-    def then(values: np.ndarray) -> np.ndarray:
-        return np.where(np.roll(opens, -1), -1, np.roll(values, -1))
+    def then(name: str) -> np.ndarray:
+        return np.where(closes, -1, _trait(after, name))
 
     look = mix(shape, gap, casing)
-    templates = (
+    next_look = np.where(closes, -1, mix(then("shape"), then("gap"), then("casing")))
+    of_traits = (
         (shape,),
         (look,),
         (shape, casing),
         (shape, shouting),
-        (look, last(shape), last(casing)),
-        (look, then(look)),
-        (shape, gap, last(shape), hold_back, last(hold_on)),
-        (shape, casing, then(gap), then(shape), then(hold_back)),
-        (cue, then(gap), then(shape)),
-        (cue, gap, last(shape), then(gap), then(shape)),
-        (last(cue), gap, shape),
-        (then(cue), then(gap), shape),
+        (look, last("shape"), last("casing")),
+        (look, next_look),
+        (shape, gap, last("shape"), hold_back, last("hold_on")),
+        (shape, casing, then("gap"), then("shape"), then("hold_back")),
+    )
+    own_shape, own_gap, last_shape, next_shape, next_gap = (
+        values[kinds] for values in (shape, gap, last("shape"), then("shape"), then("gap"))
+    )
+    of_cues = (
+        (cue, next_gap, next_shape),
+        (cue, own_gap, last_shape, next_gap, next_shape),
+        (np.where(opens, -1, np.roll(cue, 1)), own_gap, own_shape),
+        (np.where(closes[kinds], -1, np.roll(cue, -1)), next_gap, own_shape),
     )
-    hashes = [mix(number, *template) for number, template in enumerate(templates)]
-    return (np.array(hashes) & FEATURE_SLOTS - 1).T, opens
+
+    def slots(templates: tuple, first: int) -> np.ndarray:
+        hashes = [mix(number, *template) for number, template in enumerate(templates, first)]
+        return (np.array(hashes) & FEATURE_SLOTS - 1).T
+
+    return slots(of_cues, len(of_traits)), opens, Shared(slots(of_traits, 0).copy(), kinds)
+
+
+def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """Add to distinct rows and return them; written back whole, they cost a fraction of ``+=``."""
+    sums = matrix.take(rows, axis=0) + amounts
+    matrix.view(_MODEL_ROW).put(rows, sums.view(_MODEL_ROW))
+    return sums
 
 
 def _train_in_task(start: Broadcast, rate: float, batches: Batches) -> np.ndarray:
     """One pass of AdaGrad; per feature, the changes times its uses, followed by those uses."""
-    model, effort = start.value.copy(), np.ones_like(start.value)
-    uses = np.zeros((len(model), 1))
+    model, effort = start.value.copy(), np.ones(start.value.shape)
+    uses = np.zeros(len(model), np.int32)
     for batch in _parts(batches):
-        (features, opens), tags = _features(batch), to_numpy(batch["tags"].flatten())
+        (features, opens, shared), tags = _features(batch), _unpacked("tags", batch)
         starts = np.flatnonzero(opens)
         cuts = starts[np.diff(starts // WORDS_PER_UPDATE, prepend=-1) > 0]
         for run in (slice(*ends) for ends in pairwise([*cuts, len(tags)])):
-            rows, gradient = likelihood_gradient(model, features[run], opens[run], tags[run])
-            effort[rows] += np.square(gradient)
-            model[rows] += rate * gradient / np.sqrt(effort[rows])
+            examples = features[run], opens[run], tags[run], shared.within(run)
+            rows, gradient = likelihood_gradient(model, *examples)
+            spent = _add_to_rows(effort, rows, np.square(gradient))
+            _add_to_rows(model, rows, rate * gradient / np.sqrt(spent))
             uses[rows] += 1
-    return np.hstack([uses * (model - start.value), uses])
+    return np.column_stack([uses[:, None] * (model - start.value), uses])
 
 
 def train_tagger(described: DataFrame, passes: int = PASSES) -> np.ndarray:
@@ -253,7 +308,7 @@ def train_tagger(described: DataFrame, passes: int = PASSES) -> np.ndarray:
     A task's change to a weight counts in the average by how often its essays have the feature.
     """
     context, model = described.sparkSession.sparkContext, np.zeros((FEATURE_SLOTS + TAGS, TAGS))
-    examples = described.select("traits", "cues", "tags").where("size(tags) > 0")
+    examples = described.select("traits", "cues", "tags").where("length(tags) > 0")
     for done in range(passes):
         train = partial(_train_in_task, context.broadcast(model), LEARNING_RATE / (1 + done))
         summed = sum_over_tasks(examples, train, (len(model), TAGS + 1))
@@ -282,12 +337,13 @@ def _favouring_names(spark: SparkSession, model: np.ndarray, name_odds: float) -
 
 def _new_spans(model: np.ndarray, part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """The row, start and end of each tagged span that listed names do not fill entirely."""
-    if not len(part["tags"].flatten()):
+    listed = _unpacked("tags", part)
+    if not len(listed):
         return tuple(np.zeros((3, 0), np.int64))
     firsts, lasts = tagged_runs(best_tags(model, *_features(part)))
-    unlisted = np.append(0, np.cumsum(to_numpy(part["tags"].flatten()) == 0))
-    is_new, words = unlisted[lasts + 1] > unlisted[firsts], Words.of(part["text"])
-    return words.owner[firsts[is_new]], words.starts[firsts[is_new]], words.ends[lasts[is_new]]
+    unlisted = np.append(0, np.cumsum(listed == 0))
+    is_new = unlisted[lasts + 1] > unlisted[firsts]
+    return run_offsets(part["text"], firsts[is_new], lasts[is_new])
 
 
 def with_tagged_spans(
@@ -300,10 +356,10 @@ def with_tagged_spans(
         for part in _parts(batches):
             owner, *offsets = _new_spans(shared.value, part)
             spans = pa.StructArray.from_arrays([side.astype(np.int32) for side in offsets], SPAN)
-            yield with_columns(part, _DESCRIPTION, tagged=to_lists(spans, owner, len(part)))
+            yield with_columns(part, [*_DESCRIPTION], tagged=to_lists(spans, owner, len(part)))
 
     added = "tagged array<struct<start_char: int, end_char: int>>"
-    return described.mapInArrow(tag, changed_schema(described, _DESCRIPTION, added))
+    return described.mapInArrow(tag, changed_schema(described, [*_DESCRIPTION], added))
 
 
 def tag_names(described: DataFrame, model: np.ndarray, name_odds: float = NAME_ODDS) -> DataFrame:
@@ -327,7 +383,7 @@ def tag_names(described: DataFrame, model: np.ndarray, name_odds: float = NAME_O
             yield pa.record_batch(columns)
 
     schema = "response_id bigint, start_char int, end_char int, name string"
-    return described.where("size(tags) > 0").mapInArrow(tag, schema)
+    return described.where("length(tags) > 0").mapInArrow(tag, schema)
 
 
 def unlisted(spans: DataFrame, names: SideTable) -> DataFrame:

@@ -8,10 +8,13 @@ from collections.abc import Sequence
 from itertools import product
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from themeloom.functions.text import words
+from themeloom.operators.pair_counts import bucket_count, pick_from_counts
 from themeloom.operators.sharing import broadcast_rows, join_skewed
 from themeloom.operators.vocabulary import SKETCH_BITS
 from themeloom.runtime import materialize, materialize_counted, run_together, small_frame
@@ -31,9 +34,11 @@ class Counts(NamedTuple):
     entries: int
 
     @classmethod
-    def of(cls, documents: DataFrame, connectors: Sequence[str]) -> "Counts":
-        """Count the documents' words and pairs."""
-        return cls(*materialize_counted(count_entries(documents, connectors)))
+    def of(cls, documents: DataFrame, connectors: Sequence[str], more_than: int = 0) -> "Counts":
+        """Count all the documents' words and pairs; store those that occur more than so often."""
+        stored = materialize(count_entries(documents, connectors, more_than))
+        (entries,) = stored.selectExpr("sum(if(first_word IS NULL, occurrences, 1))").first()
+        return cls(stored.where("first_word IS NOT NULL"), entries or 0)
 
     def pairs(self, more_than: int = 0) -> DataFrame:
         """The pairs that occur more than so often, with their counts and their words'."""
@@ -80,9 +85,27 @@ def _count(entry_occurrences: DataFrame) -> DataFrame:
     return entry_occurrences.groupBy(*PAIR).agg(F.count("*").alias("occurrences"))
 
 
-def count_entries(documents: DataFrame, connectors: Sequence[str]) -> DataFrame:
-    """The ``occurrences`` of each pair and, in rows without a ``last_word``, of each word."""
-    return _count(_entry_occurrences(documents, connectors))
+def count_entries(documents: DataFrame, connectors: Sequence[str], more_than: int = 0) -> DataFrame:
+    """The ``occurrences`` of each pair and, in rows without a ``last_word``, of each word.
+
+    Entries that occur no ``more_than`` so often get no row; rows without any word say how many.
+    """
+
+    def common(counts: pa.Table) -> pa.Table:
+        kept = counts.filter(pc.greater(counts["occurrences"], more_than))
+        rare = [{"occurrences": len(counts) - len(kept)}] if len(kept) < len(counts) else []
+        return pa.concat_tables([kept, pa.Table.from_pylist(rare, kept.schema)]).combine_chunks()
+
+    texts = documents.selectExpr("sentence_lines AS lines", "true AS with_words")
+    schema = "entry string, occurrences bigint"
+    counts = pick_from_counts(texts, bucket_count(texts), common, schema, connectors)
+    between = "array_join(slice(tokens, 2, size(tokens) - 2), ' ')"
+    return counts.selectExpr("split(entry, ' ') AS tokens", "occurrences").selectExpr(
+        "get(tokens, 0) AS first_word",
+        f"if(size(tokens) > 1, {between}, null) AS middle",
+        "if(size(tokens) > 1, element_at(tokens, -1), null) AS last_word",
+        "occurrences",
+    )
 
 
 def add_counts(
@@ -126,7 +149,7 @@ def compare_settings(
     settings = list(product(min_counts, thresholds))
     if not 0 < len(settings) < 64 or min(thresholds) < 0:
         raise ValueError("give 1 to 63 settings, none with a negative threshold")
-    counts = Counts.of(documents, connectors)
+    counts = Counts.of(documents, connectors, min(min_counts))
     bits = sum(
         (phrase_score(counts.entries, min_count) > threshold).cast("bigint") * 2**bit
         for bit, (min_count, threshold) in enumerate(settings)

@@ -104,7 +104,7 @@ class PhraseRun:
         """Learn and save the phrases of one pass."""
 
         def mine() -> DataFrame:
-            counts = Counts.of(sentences, self.language.connectors)
+            counts = Counts.of(sentences, self.language.connectors, self.min_count)
             accepted = accept_phrases(counts, self.min_count, self.threshold)
             return accepted.select(F.lit(pass_no).alias("pass_no"), "*")
 
