@@ -3,16 +3,22 @@
 One theme may hold a large part of the corpus, so its document is never put together as one value.
 """
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from themeloom.functions.arrays import contiguous, to_numpy
 from themeloom.functions.text import WORD_CHARACTER
 from themeloom.operators.ordering import number_rows, sort_in_ranges, top_per_group, total_before
-from themeloom.runtime import materialize, run_together
+from themeloom.operators.pair_counts import bucket_count, pick_from_counts
+from themeloom.runtime import materialize, run_together, scratch_table
 
 TOP_WORDS = 10
 MAX_THEME_SHARE = 0.5
 
+_CONTENDER = "entry string, occurrences bigint, holders bigint, squares double"
+
 
 def in_theme_order(essays: DataFrame) -> DataFrame:
     """The essays that have a text, sorted as they stand in the themes' documents."""
@@ -29,14 +35,32 @@ def essay_offsets(ordered: DataFrame) -> DataFrame:
 
 def _pairs_across_essays(tokenised: DataFrame) -> DataFrame:
     """The last token of each essay with the first token of the next essay that has any."""
-    ends = tokenised.selectExpr(
-        "theme", "doc_id", "get(tokens, 0) AS opening", "try_element_at(tokens, -1) AS closing"
-    )
-    worded = materialize(ends).where("opening IS NOT NULL")
+    worded = tokenised.drop("line").where("opening <> ''")
     numbered = number_rows(worded, ["theme", "doc_id"], "place")
     following = numbered.selectExpr("theme", "place - 1 AS place", "opening AS next_opening")
     adjacent = numbered.join(following, ["theme", "place"])
-    return adjacent.selectExpr("theme", "concat(closing, ' ', next_opening) AS word")
+    return adjacent.selectExpr("theme", "concat(closing, ' ', next_opening) AS line")
+
+
+def _contenders(counts: pa.Table, count: int, most_holders: float) -> pa.Table:
+    """The words of one bucket that can be among the first ``count`` of their theme.
+
+    Among a theme's words with equally many ``holders``, weights go by occurrences alone. The most
+    frequent of them carries the sum of the ``squares`` of all their occurrences, for the norm.
+    """
+    words, themes = (
+        to_numpy(contiguous(counts[name]).dictionary_encode("encode").indices).astype(np.int64)
+        for name in ("entry", "theme")
+    )
+    holders, occurrences = np.bincount(words)[words], to_numpy(counts["occurrences"])
+    alike, telling = themes << 32 | holders, np.flatnonzero(holders <= most_holders)
+    order = telling[np.lexsort((-occurrences[telling], alike[telling]))]
+    _, firsts, sizes = np.unique(alike[order], return_index=True, return_counts=True)
+    ranked, squares = occurrences[order], np.zeros(len(order))
+    squares[firsts] = np.add.reduceat(np.square(ranked, dtype=np.float64), firsts)
+    kept = ranked >= np.repeat(ranked[firsts + sizes.clip(1, max(count, 1)) - 1], sizes)
+    found = counts.take(order[kept]).append_column("holders", [holders[order[kept]]])
+    return found.append_column("squares", [squares[kept]])
 
 
 def top_words(
@@ -48,26 +72,34 @@ def top_words(
     theme's weights are scaled to unit length to give the ``score``.
     """
     tokens = F.regexp_extract_all(F.lower("phrased_text"), F.lit(f"{WORD_CHARACTER}{{2,}}"), 0)
-    tokenised = essays.select("theme", "doc_id", tokens.alias("tokens"))
+    # Counting reads the stored lines once, and the pairs across essays read only their ends.
+    tokenised = scratch_table(
+        essays.select("theme", "doc_id", F.array_join(tokens, " ").alias("line")).withColumns(
+            {
+                "opening": F.substring_index("line", " ", 1),
+                "closing": F.substring_index("line", " ", -1),
+            }
+        )
+    )
     themes, across = run_together(
         essays.sparkSession,
-        essays.select("theme").distinct().count,
+        tokenised.select("theme").distinct().count,
         lambda: _pairs_across_essays(tokenised),
     )
-    within = (
-        tokenised.selectExpr("theme", "tokens", "posexplode_outer(tokens) AS (place, token)")
-        .selectExpr("theme", "stack(2, token, concat(token, ' ', get(tokens, place + 1))) AS word")
-        .where("word IS NOT NULL")
+    within = tokenised.selectExpr("theme", "array(line) AS lines", "true AS with_words")
+    texts = within.union(across.selectExpr("theme", "array(line)", "false"))
+    contenders = pick_from_counts(
+        texts,
+        bucket_count(within),
+        lambda counts: _contenders(counts, count, max_share * themes),
+        f"theme {dict(essays.dtypes)['theme']}, {_CONTENDER}",
+        by=["theme"],
     )
-    weighted = materialize(
-        within.unionByName(across)
-        .groupBy("theme", "word")
-        .count()
-        .withColumn("holders", F.count("*").over(Window.partitionBy("word")))
-        .where(F.col("holders") <= max_share * themes)
-        .selectExpr("theme", "word", f"count * (ln({1 + themes} / (1 + holders)) + 1) AS weight")
+    idf = f"(ln({1 + themes} / (1 + holders)) + 1)"
+    weighted = materialize(contenders).selectExpr(
+        "theme", "entry AS word", f"occurrences * {idf} AS weight", f"{idf} AS idf", "squares"
     )
-    norms = weighted.groupBy("theme").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
+    norms = weighted.groupBy("theme").agg(F.expr("sqrt(sum(squares * idf * idf)) AS norm"))
     best = top_per_group(weighted, ["theme"], [F.desc("weight"), "word"], count, "word_rank")
     scored = best.join(norms, "theme").withColumn("score", F.col("weight") / F.col("norm"))
     return scored.select("theme", "word_rank", "word", "score")
